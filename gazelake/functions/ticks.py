@@ -1,21 +1,15 @@
 """Tick sets: which milliseconds of a 1,024 ms bucket of a session's clock hold a sample.
 
-A tick set is the bucket's start and one bit per millisecond. It is built by an aggregate of fixed size that
-combines before the shuffle and ignores repeated rows. Questions about the clock alone (is there a sample at
-this marker? how many follow that instant?) are then answered from a thousandth of the rows.
+A tick set is a start time and one mark per millisecond from there on, so 500 Hz reads ``101010...``. It is
+built by an aggregate of fixed size that combines before the shuffle and ignores repeated rows. Questions
+about the clock alone (is there a sample at this marker? how many follow that instant?) are then answered
+from a thousandth of the rows.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from gazelake.schemas import LONG, schema
 
 BUCKET_MS = 1024
-TICK_SET = schema(start_ms=LONG, words=ArrayType(LONG))
-
-_WORD_BITS = 64
-_WORDS = range(BUCKET_MS // _WORD_BITS)
 
 
 def bucket_of(time: Column) -> Column:
@@ -23,81 +17,66 @@ def bucket_of(time: Column) -> Column:
     return time.bitwiseAND(-BUCKET_MS)
 
 
-def collect_ticks(time: Column) -> Column:
-    """Aggregate the times of one bucket into its tick set."""
-    word, bit = _place(time)
-    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    words = [F.bit_or(F.when(word == index, mark).otherwise(0)) for index in _WORDS]
-    return _tick_set(bucket_of(F.min(time)), F.array(*words))
-
-
-def merge_ticks(ticks: Column) -> Column:
-    """Aggregate tick sets of one bucket into their union."""
-    return _tick_set(F.min(ticks["start_ms"]), F.array(*[F.bit_or(ticks["words"][index]) for index in _WORDS]))
+def collect_ticks(time: str) -> Column:
+    """Aggregate a column of times within one bucket into its tick set, by way of sixteen 64-bit words."""
+    offset = f"int({time} & {BUCKET_MS - 1})"
+    words = [
+        f"lpad(bin(bit_or(if({offset} >> 6 = {word}, shiftleft(1L, 63 - ({offset} & 63)), 0L))), 64, '0')"
+        for word in range(BUCKET_MS // 64)
+    ]
+    return _tick_set(bucket_of(F.min(time)), F.expr(" || ".join(words)))
 
 
 def has_tick(ticks: Column, time: Column) -> Column:
-    """Whether the tick set of the bucket of ``time`` holds that time."""
-    word, bit = _place(time)
-    return F.getbit(F.get(ticks["words"], word), bit) == 1
+    """Whether the tick set of the whole bucket of ``time`` holds that time."""
+    return F.substring(ticks["marks"], (time - ticks["start_ms"] + 1).cast("int"), 1) == "1"
 
 
-def ticks_between(ticks: Column, first: Column | None = None, last: Column | None = None) -> Column:
-    """The ticks from ``first`` through ``last``. A limit that is absent or null leaves that side open."""
-    low, high = _offset(ticks, first, 0), _offset(ticks, last, BUCKET_MS)
-    ones = F.lit(-1).cast("long")
+def ticks_from(ticks: Column, time: Column) -> Column:
+    """The ticks at or after ``time``."""
+    start = F.greatest(ticks["start_ms"], time)
+    return _tick_set(start, F.substr(ticks["marks"], _position(ticks, start)))
 
-    def masked(word: Column, index: Column) -> Column:
-        cut_low = F.greatest(low - index * _WORD_BITS, F.lit(0))
-        cut_high = F.greatest((index + 1) * _WORD_BITS - 1 - high, F.lit(0))
-        from_low = F.call_function("shiftleft", ones, cut_low)
-        to_high = F.call_function("shiftrightunsigned", ones, cut_high)
-        return F.when(cut_low + cut_high < _WORD_BITS, word.bitwiseAND(from_low).bitwiseAND(to_high)).otherwise(0)
 
-    return _tick_set(ticks["start_ms"], F.transform(ticks["words"], masked))
+def ticks_through(ticks: Column, time: Column) -> Column:
+    """The ticks at or before ``time``; all of them if it is null."""
+    kept = F.when(time < ticks["start_ms"], 0).otherwise(_position(ticks, time))
+    return _tick_set(ticks["start_ms"], F.left(ticks["marks"], kept))
 
 
 def tick_count(ticks: Column) -> Column:
-    return F.aggregate(ticks["words"], F.lit(0).cast("long"), lambda total, word: total + F.bit_count(word))
+    return F.octet_length(F.replace(ticks["marks"], F.lit("0"))).cast("long")
 
 
 def first_tick(ticks: Column) -> Column:
     """The earliest time in the set, null if it is empty."""
-
-    def lowest(word: Column, index: Column) -> Column:
-        return F.when(word != 0, index * _WORD_BITS + F.instr(F.reverse(F.bin(word)), "1") - 1)
-
-    return ticks["start_ms"] + F.array_min(F.transform(ticks["words"], lowest))
+    return _time_at(ticks, F.instr(ticks["marks"], "1"))
 
 
 def last_tick(ticks: Column) -> Column:
     """The latest time in the set, null if it is empty."""
+    return _time_at(ticks, F.octet_length(F.rtrim(ticks["marks"], F.lit("0"))))
 
-    def highest(word: Column, index: Column) -> Column:
-        return F.when(word != 0, index * _WORD_BITS + F.length(F.bin(word)) - 1)
 
-    return ticks["start_ms"] + F.array_max(F.transform(ticks["words"], highest))
+def tick_times(ticks: Column) -> Column:
+    """All times in the set, as an array."""
+    marks = F.split(ticks["marks"], "")
+    return F.array_compact(F.transform(marks, lambda mark, offset: F.when(mark == "1", ticks["start_ms"] + offset)))
 
 
-def tick_steps(words: Column) -> Column:
-    """The differences between consecutive ticks. They depend on the words of a set alone, not on its start."""
-    bits = F.array_join(F.transform(words, lambda word: F.rpad(F.reverse(F.bin(word)), _WORD_BITS, "0")), "")
-    return F.transform(F.regexp_extract_all(bits, F.lit("10*+(?=1)"), 0), lambda step: F.length(step).cast("long"))
+def tick_steps(marks: Column) -> Column:
+    """The differences between consecutive ticks. They depend on the marks alone, not on their start."""
+    return F.transform(F.regexp_extract_all(marks, F.lit("10*+(?=1)"), 0), lambda step: F.length(step).cast("long"))
 
 
-def _tick_set(start: Column, words: Column) -> Column:
-    return F.named_struct(F.lit("start_ms"), start, F.lit("words"), words)
+def _tick_set(start: Column, marks: Column) -> Column:
+    return F.named_struct(F.lit("start_ms"), start, F.lit("marks"), marks)
 
 
-def _place(time: Column) -> tuple[Column, Column]:
-    offset = time.bitwiseAND(BUCKET_MS - 1).cast("int")
-    return F.shiftright(offset, 6), offset.bitwiseAND(_WORD_BITS - 1)
+def _position(ticks: Column, time: Column) -> Column:
+    """Where the mark of a time stands, from 1; just past the marks if the time is null or later still."""
+    return F.least(F.try_subtract(time, ticks["start_ms"]), F.lit(BUCKET_MS)).cast("int") + 1
 
 
-def _offset(ticks: Column, time: Column | None, when_open: int) -> Column:
-    """``time`` relative to the bucket's start, or just outside the bucket if it lies farther away."""
-    if time is None:
-        return F.lit(when_open)
-    start = ticks["start_ms"]
-    offset = F.when(time < start, -1).when(bucket_of(time) > start, BUCKET_MS).otherwise(time - start)
-    return F.coalesce(offset.cast("int"), F.lit(when_open))
+def _time_at(ticks: Column, position: Column) -> Column:
+    return ticks["start_ms"] + (F.nullif(position, F.lit(0)) - 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazelake.functions.ticks import bucket_of, first_tick, has_tick, last_tick, tick_count, ticks_between
+from gazelake.functions.ticks import bucket_of, first_tick, has_tick, last_tick, tick_count, ticks_from, ticks_through
 from gazelake.operators.columns import compute_once
 from gazelake.operators.markers import trial_markers
 from gazelake.operators.sequences import EVENT_CHUNK_BITS, fill_forward, with_chunk
@@ -39,25 +39,26 @@ def align(samples: DataFrame, trial_log: DataFrame, settings: StudySettings = St
     shares_its_sample = F.lit(exact) & is_marker & (next_ms == F.col("from_ms"))
     spans = events.withColumn("to_ms", F.when(shares_its_sample, next_ms).otherwise(next_ms - 1))
     spans = spans.where(~F.col("marker.block").contains("off"))
-    spans = compute_once(spans, "ticks", ticks_between(F.col("clock.ticks"), F.col("from_ms"), F.col("to_ms")))
-    stretches = spans.select(
+    ticks = F.col("ticks")
+    own_ticks = ticks_from(ticks_through(F.col("clock.ticks"), F.col("to_ms")), F.col("from_ms"))
+    stretches = compute_once(spans, "ticks", own_ticks).select(
         "session_id",
         "marker.*",
         *inherited,
         "bucket",
-        first_tick(F.col("ticks")).alias("first_ms"),
-        last_tick(F.col("ticks")).alias("last_ms"),
-        tick_count(F.col("ticks")).alias("samples"),
+        first_tick(ticks).alias("first_ms"),
+        last_tick(ticks).alias("last_ms"),
+        tick_count(ticks).alias("samples"),
         "ticks",
-        "clock.has_repeats",
+        "clock.repeats",
     )
-    return Timeline.store(samples, stretches.where("samples > 0"), shared=(), distinguishing=("row_no", "block"))
+    return Timeline.store(samples, stretches.dropna(subset="first_ms"))
 
 
 def _events(samples: DataFrame, markers: DataFrame) -> DataFrame:
     """Every instant at which a stretch can start, a marker or the opening of a bucket, with that bucket's ticks."""
     openings = clock_buckets(samples).select(
-        "session_id", F.col("bucket").alias("from_ms"), F.struct("ticks", "has_repeats").alias("clock")
+        "session_id", F.col("bucket").alias("from_ms"), F.struct("ticks", "repeats").alias("clock")
     )
     logged = markers.where(F.col("marker_ms").isNotNull()).withColumn("from_ms", F.col("marker_ms"))
     events = with_chunk(logged.unionByName(openings, allowMissingColumns=True), "from_ms", EVENT_CHUNK_BITS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gazelake.functions.gaze import looks_at
 from gazelake.functions.numbers import whole_quotient
 from gazelake.functions.statistics import DESCRIPTIVES
-from gazelake.functions.ticks import tick_count, ticks_between
+from gazelake.functions.ticks import tick_count, ticks_from
 from gazelake.operators.columns import across, relocate
 from gazelake.operators.groups import join_groups, top_rows
 from gazelake.operators.sequences import ROW_CHUNK_BITS, running_count, with_chunk
@@ -45,7 +45,7 @@ def with_missing_samples(
 ) -> DataFrame:
     """Add how many fixation samples were passed over to fill each window; negative if it stayed short."""
     carried = [name for name in baselines.columns if name not in (*keys, "window_start_ms")]
-    since_window_start = tick_count(ticks_between(F.col("ticks"), first=F.col("window_start_ms")))
+    since_window_start = tick_count(ticks_from(F.col("ticks"), F.col("window_start_ms")))
     return (
         join_groups(fixation.stretches.select(*TRIAL, "ticks"), baselines, TRIAL)
         .groupBy(*keys)

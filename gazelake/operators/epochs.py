@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazelake.functions.numbers import whole_quotient
-from gazelake.functions.ticks import BUCKET_MS, last_tick, tick_count, ticks_between
+from gazelake.functions.ticks import BUCKET_MS, last_tick, tick_count, ticks_through
 from gazelake.operators.baselines import DIVISORS, RATIO_KINDS
 from gazelake.operators.columns import across, stack
 from gazelake.operators.groups import join_groups
@@ -46,7 +46,7 @@ def epoch_layouts(stimulus: Timeline, widths: Sequence[int]) -> DataFrame:
     endings = stimulus.stretches.select(*TRIAL, "samples", "ticks", recency.alias("recency"))
     endings = endings.where(F.col("recency") <= max(widths) // BUCKET_MS + 3)
 
-    in_full_epochs = ticks_between(F.col("ticks"), last=F.col("full_until_ms"))
+    in_full_epochs = ticks_through(F.col("ticks"), F.col("full_until_ms"))
     return (
         endings.join(spans, TRIAL)
         .groupBy(spans.columns)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazelake.functions.ticks import bucket_of, first_tick, ticks_between
+from gazelake.functions.ticks import bucket_of, first_tick, ticks_from
 from gazelake.operators.groups import join_groups, top_rows
 from gazelake.operators.markers import log_rows, trial_markers, trial_rows, unpivot_markers
 from gazelake.operators.sequences import EVENT_CHUNK_BITS, ROW_CHUNK_BITS, nearest_values, running_count, with_chunk
@@ -61,7 +61,7 @@ def marker_matches(samples: DataFrame, trial_log: DataFrame, layout: LogLayout =
         "session_id",
         "marker_ms",
         "sharing",
-        F.when(marker.isNotNull(), first_tick(ticks_between(F.col("ticks"), first=marker))).alias("next_in_bucket"),
+        first_tick(ticks_from(F.col("ticks"), marker)).alias("next_in_bucket"),
         F.posexplode(F.array("first_ms", "marker_ms")).alias("is_marker", "time"),
     ).where(F.col("time").isNotNull())
     next_opening = F.when(F.col("is_marker") == 0, F.col("time"))

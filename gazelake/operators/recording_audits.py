@@ -24,8 +24,8 @@ _EDGE_TOLERANCE_PX = 1e-6
 
 def sample_counts(samples: DataFrame) -> DataFrame:
     """Per session, its distinct samples and the rows that merely repeat one."""
-    repeats = F.sum(F.col("rows") - F.col("samples"))
-    return clock_buckets(samples).groupBy(SESSION).agg(F.sum("samples").alias("samples"), repeats.alias("repeated_samples"))
+    totals = [F.sum("samples").alias("samples"), F.sum("repeats").alias("repeated_samples")]
+    return clock_buckets(samples).groupBy(SESSION).agg(*totals)
 
 
 def inventory(
@@ -59,9 +59,9 @@ def clock_audit(samples: DataFrame, recordings: DataFrame) -> DataFrame:
     # A steady clock repeats one pattern of ticks, so the steps are read off each distinct pattern only once.
     entry_step = F.col("first_ms") - F.col("previous_ms")
     steps = materialize(
-        linked.groupBy("session_id", F.col("ticks.words").alias("words"), entry_step.alias("entry_step"))
+        linked.groupBy("session_id", "ticks.marks", entry_step.alias("entry_step"))
         .count()
-        .withColumn("step", F.explode(F.array_append(tick_steps(F.col("words")), F.col("entry_step"))))
+        .withColumn("step", F.explode(F.array_append(tick_steps(F.col("marks")), F.col("entry_step"))))
         .where(step.isNotNull())
         .groupBy("session_id", "step")
         .agg(F.sum(count).alias("count"))

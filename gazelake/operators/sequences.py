@@ -23,7 +23,8 @@ def with_chunk(rows: DataFrame, position: str = "timestamp_ms", bits: int = SAMP
 
     The presets give a minute of samples, a quarter of an hour of sparse events, or 4,096 numbered rows.
     """
-    return rows.withColumn("chunk", F.shiftright(position, bits))
+    # A key that cannot be null gets no inferred filter, so a table and its side table share their upstream work.
+    return rows.withColumn("chunk", F.coalesce(F.shiftright(position, bits), F.lit(0)))
 
 
 def _preceding(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -51,7 +52,7 @@ def nearest_values(
     carried = rows.groupBy(chunk).agg(*edges).select(*chunk, F.struct(*beyond).alias("carried"))
     return (
         rows.withColumns(within)
-        .join(carried, chunk, "left")
+        .join(carried, chunk)
         .withColumns({name: F.coalesce(name, f"carried.{name}") for name in within})
         .drop("carried")
     )
@@ -89,7 +90,7 @@ def running_count(
     )
     return (
         rows.withColumn("preceding", sum_before(F.lit(weight), _preceding(chunk, order)))
-        .join(chunks, chunk, "left")
+        .join(chunks, chunk)
         .withColumn("preceding", F.col("preceding") + F.col("in_earlier_chunks"))
         .drop("in_earlier_chunks")
     )

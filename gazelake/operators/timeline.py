@@ -23,27 +23,32 @@ from gazelake.scratch import materialize
 BROADCAST_LIMIT_BYTES = 256 * 2**20
 
 # Allowance per stretch for everything but text: its own numbers and those that get attached to it.
-_FIXED_BYTES_PER_STRETCH = 320
+_FIXED_BYTES_PER_STRETCH = 256
 
-STRETCH_COLUMNS = ("bucket", "first_ms", "last_ms", "samples", "ticks", "has_repeats")
+# A bucket with more repeated rows than this is too much for one task.
+FLOOD_ROWS = 1_000_000
+
+BUCKET = ["session_id", "bucket"]
+STRETCH_COLUMNS = ("bucket", "first_ms", "last_ms", "samples", "ticks", "repeats")
 
 
 def clock_buckets(samples: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """One row per session, bucket and combination of ``labels``, from a pass that reads no measure.
 
-    ``samples`` counts the distinct times, and ``rows`` the rows with their repeats.
+    ``samples`` counts the distinct times, and ``repeats`` the further rows at those times.
     """
-    time = F.col("timestamp_ms")
+    ticks = collect_ticks("timestamp_ms")
     return (
-        samples.groupBy("session_id", bucket_of(time).alias("bucket"), *labels)
+        samples.groupBy("session_id", bucket_of(F.col("timestamp_ms")).alias("bucket"), *labels)
         .agg(
-            F.min(time).alias("first_ms"),
-            F.max(time).alias("last_ms"),
-            collect_ticks(time).alias("ticks"),
+            F.min("timestamp_ms").alias("first_ms"),
+            F.max("timestamp_ms").alias("last_ms"),
+            ticks.alias("ticks"),
             F.count("*").alias("rows"),
         )
         .withColumn("samples", tick_count(F.col("ticks")))
-        .withColumn("has_repeats", F.col("rows") > F.col("samples"))
+        .withColumn("repeats", F.col("rows") - F.col("samples"))
+        .drop("rows")
     )
 
 
@@ -52,33 +57,31 @@ class Timeline:
     """``samples`` may hold repeated rows. ``stretches`` has ``session_id``, the labels and ``STRETCH_COLUMNS``.
 
     A sample belongs to every stretch that spans its time and agrees with it on the ``shared`` labels, which
-    both tables hold. The ``distinguishing`` labels tell apart the stretches that one sample is in.
+    both tables hold.
     """
 
     samples: DataFrame
     stretches: DataFrame
     shared: tuple[str, ...]
-    distinguishing: tuple[str, ...]
+    repeating_buckets: DataFrame
+    most_repeats: int
     fits_broadcast: bool
-    has_repeats: bool
 
     @classmethod
     def of(cls, samples: DataFrame, labels: Sequence[str] = ()) -> Timeline:
         """The timeline of samples that carry their labels already, none of them null, or that need none."""
-        return cls.store(samples, clock_buckets(samples, labels).drop("rows"), labels, labels)
+        return cls.store(samples, clock_buckets(samples, labels), labels)
 
     @classmethod
-    def store(
-        cls, samples: DataFrame, stretches: DataFrame, shared: Sequence[str], distinguishing: Sequence[str]
-    ) -> Timeline:
+    def store(cls, samples: DataFrame, stretches: DataFrame, shared: Sequence[str] = ()) -> Timeline:
         """Compute the stretches once, and measure them to see whether they may be broadcast."""
         stored = materialize(stretches)
         text = [name for name, kind in stored.dtypes if kind == "string"]
         row_bytes = _FIXED_BYTES_PER_STRETCH + F.octet_length(F.concat_ws("", *text))
-        size, has_repeats = stored.agg(F.sum(row_bytes), F.bool_or("has_repeats")).first()
+        size, most_repeats = stored.agg(F.sum(row_bytes), F.max("repeats")).first()
         allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         fits = allowed and (size or 0) <= BROADCAST_LIMIT_BYTES
-        return cls(samples, stored, tuple(shared), tuple(distinguishing), fits, bool(has_repeats))
+        return cls(samples, stored, tuple(shared), stored.where("repeats > 0").select(BUCKET), most_repeats or 0, fits)
 
     def where(self, condition: Column) -> Timeline:
         """Keep the stretches whose labels meet the condition."""
@@ -92,26 +95,33 @@ class Timeline:
         return replace(self, stretches=join_groups(self.stretches, table, keys, "left"))
 
     def rows(self, condition: Column | None = None) -> DataFrame:
-        """The samples with their labels, repeats counting once.
-
-        Only buckets that are known to hold repeats pay for deduplication. Pass a filter on the measures as
-        ``condition``, so that the buckets with and without repeats can share one exchange.
-        """
-        time = F.col("timestamp_ms")
-        samples = self.samples if condition is None else self.samples.where(condition)
+        """The samples whose measures meet the condition, each once, with their labels."""
         stretches = self.stretches.hint("broadcast" if self.fits_broadcast else "shuffle_hash")
-        labelled = (
-            samples.withColumn("bucket", bucket_of(time))
-            .join(stretches, ["session_id", "bucket", *self.shared])
-            .where(time.between(F.col("first_ms"), F.col("last_ms")))
+        return (
+            self.distinct_samples(condition)
+            .join(stretches, [*BUCKET, *self.shared])
+            .where("timestamp_ms BETWEEN first_ms AND last_ms")
+            .drop(*STRETCH_COLUMNS)
         )
-        single = labelled.where(~F.col("has_repeats")).drop(*STRETCH_COLUMNS)
-        if not self.has_repeats:
-            return single
-        repeated = labelled.where("has_repeats").drop(*STRETCH_COLUMNS)
-        return single.unionByName(repeated.dropDuplicates(["session_id", "timestamp_ms", *self.distinguishing]))
+
+    def distinct_samples(self, condition: Column | None = None) -> DataFrame:
+        """The samples without labels but with their ``bucket``, rid of repeats in the cheapest safe way."""
+        samples = self.samples if condition is None else self.samples.where(condition)
+        samples = samples.withColumn("bucket", bucket_of(F.col("timestamp_ms")))
+        identity = [*BUCKET, *self.shared, "timestamp_ms"]
+        if self.most_repeats == 0:
+            return samples
+        if self.fits_broadcast:
+            # Only the rows of buckets with repeats are shuffled.
+            repeating = F.broadcast(self.repeating_buckets)
+            repeated = samples.join(repeating, BUCKET, "left_semi")
+            return samples.join(repeating, BUCKET, "left_anti").unionByName(repeated.dropDuplicates(identity))
+        if self.most_repeats <= FLOOD_ROWS:
+            # The exchange that the join needs anyway brings all copies together.
+            samples = samples.repartition(*BUCKET, *self.shared)
+        return samples.dropDuplicates(identity)
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Whole recordings with every repeated sample counted once."""
-    return Timeline.of(samples).rows()
+    return Timeline.of(samples).distinct_samples().drop("bucket")

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gazelake.functions.ticks import TICK_SET, has_tick, merge_ticks
+from gazelake.functions.ticks import tick_times
 from gazelake.operators.sequences import with_chunk
-from gazelake.operators.timeline import Timeline
-from gazelake.schemas import LONG, schema
+from gazelake.operators.timeline import BUCKET, Timeline
 from gazelake.sources.keyed_tables import KeyedTable
 from gazelake.sources.outputs import Output, Version
 
@@ -54,18 +53,15 @@ class StreamJob(ABC):
 
 
 class SeenSamples:
-    """Remembers every sample ever seen in one bit, so that a repeat is known however late it comes."""
+    """Remembers the tick of every sample ever seen, so that a repeat is known however late it comes."""
 
     def __init__(self, output: Output) -> None:
         self._ticks = KeyedTable(output, "seen", MINUTE, accumulates=True)
 
     def admit(self, samples: DataFrame, version: Version) -> DataFrame:
         """Record the samples of a batch, and return those that are new, each once."""
-        bucket = ["session_id", "bucket"]
         timeline = Timeline.of(samples)
-        arrived = with_chunk(timeline.stretches.select(*bucket, "ticks"), "bucket")
-        self._ticks.write(version, arrived)
-        earlier = self._ticks.lookup(arrived, schema(session_id=LONG, bucket=LONG, ticks=TICK_SET))
-        seen = earlier.groupBy(bucket).agg(merge_ticks(F.col("ticks")).alias("seen"))
-        is_repeat = has_tick(F.col("seen"), F.col("timestamp_ms")).eqNullSafe(True)
-        return timeline.attach(seen, bucket).rows().where(~is_repeat).drop("seen")
+        arrived = self._ticks.write(version, with_chunk(timeline.stretches.select(*BUCKET, "ticks"), "bucket"))
+        earlier = self._ticks.lookup(arrived, arrived.schema).join(arrived, BUCKET, "left_semi")
+        seen = earlier.select("session_id", F.explode(tick_times(F.col("ticks"))).alias("timestamp_ms"))
+        return timeline.distinct_samples().drop("bucket").join(seen, seen.columns, "left_anti")
