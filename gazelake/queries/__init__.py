@@ -5,3 +5,23 @@ job's main table. To choose the folder or the settings, call the job in ``gazela
 
 Where plain SQL can state what a query returns, the statement lies in ``sql/`` under the query's name.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """All queries by name: the public functions of this package's modules."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__) if not found.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

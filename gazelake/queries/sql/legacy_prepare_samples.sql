@@ -14,8 +14,8 @@ WITH numeric_text AS (
 numbers AS (
     SELECT
         session_id, timestamp_ms, trial, block, stimuli, group_label, key_resp_corr, correct_ans,
-        nullif(nullif(nullif(
-            try_cast(COLUMNS('^(average_|left_|right_|key_resp_rt)') AS DOUBLE), 'NaN'), 'Infinity'), '-Infinity')
+        if(isfinite(key_resp_rt), key_resp_rt, NULL) AS key_resp_rt,
+        nullif(nullif(try_cast(COLUMNS('^(average|left|right)_') AS DOUBLE), 'Infinity'), '-Infinity')
     FROM numeric_text
 )
 SELECT

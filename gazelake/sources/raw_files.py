@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from gazelake.operators.groups import first_row, join_groups
 from gazelake.scratch import materialize
 
+SAMPLE_FILES = "*_et.csv"
+LOG_FILES = "*_stim.csv"
+
 
 def read_raw_files(
     spark: SparkSession,
     root: str,
-    sample_files: str = "*_et.csv",
-    log_files: str = "*_stim.csv",
+    sample_files: str = SAMPLE_FILES,
+    log_files: str = LOG_FILES,
     session_pattern: str = r"([0-9]+)[^0-9/]*$",
 ) -> tuple[DataFrame, DataFrame]:
     """The deliveries and their sample lines below ``root``.
