@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ from gazelake.plans.resume import ResumableRun
 from gazelake.plans.study import Study
 from gazelake.queries import catalogue
 from gazelake.session import build_session
-from gazelake.settings import LegacySettings, StudySettings
+from gazelake.settings import SCREEN, STIMULUS_AREA, LegacySettings, LogLayout, Region, StudySettings
 from gazelake.sources.outputs import Output
 from gazelake.sources.raw_files import LOG_FILES, SAMPLE_FILES, read_raw_files
 from gazelake.sources.tables import read_table, read_tables
@@ -19,8 +20,15 @@ Arguments = argparse.Namespace
 
 
 def _settings(arguments: Arguments) -> StudySettings:
-    match = "asof" if arguments.as_of else "exact"
-    return StudySettings(arguments.baseline_window, arguments.epoch_ms, match=match, inherit_attributes=not arguments.as_of)
+    return StudySettings(
+        baseline_window=arguments.baseline_window,
+        epoch_ms=arguments.epoch_ms,
+        screen=Region(*arguments.screen),
+        stimulus_area=Region(*arguments.stimulus_area),
+        match="asof" if arguments.as_of else "exact",
+        inherit_attributes=not arguments.as_of,
+        log=LogLayout(arguments.trial_column, tuple(arguments.markers), tuple(arguments.attributes)),
+    )
 
 
 def _legacy_settings(arguments: Arguments) -> LegacySettings:
@@ -93,6 +101,12 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--baseline-window", type=int, default=StudySettings.baseline_window, metavar="SAMPLES")
     study.add_argument("--epoch-ms", type=int, default=StudySettings.epoch_ms)
     study.add_argument("--as-of", action="store_true", help="lose no marker and inherit no attribute")
+    edges = ("X_MIN", "X_MAX", "Y_MIN", "Y_MAX")
+    study.add_argument("--screen", type=float, nargs=4, default=astuple(SCREEN), metavar=edges)
+    study.add_argument("--stimulus-area", type=float, nargs=4, default=astuple(STIMULUS_AREA), metavar=edges)
+    study.add_argument("--trial-column", default=LogLayout.trial, metavar="COLUMN")
+    study.add_argument("--markers", nargs="+", default=LogLayout.markers, metavar="COLUMN")
+    study.add_argument("--attributes", nargs="+", default=LogLayout.attributes, metavar="COLUMN")
 
     command(_preprocess, study).add_argument("--save-samples", action="store_true", help="save the samples as CSV too")
     command(_resume, study).add_argument("--waves", type=int, default=8)

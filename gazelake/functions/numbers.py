@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"\A[ \t]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t]*+\z"
 _SHORT_INTEGER = r"\A[0-9]{1,18}\z"
+_DIGITS_OF_LARGEST_DOUBLE = 309
 
 
 def finite(value: Column) -> Column:
@@ -16,8 +17,18 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The value of a finite decimal number, padded or not. Lost values (``.``, ``NA``) and junk are null."""
-    # The remainder leaves a finite number as it is and makes NaN of an overflow, with a single cast.
-    return F.when(text.rlike(_DECIMAL), F.nanvl(text.cast("double") % math.inf, F.lit(None)))
+    # A cast is far cheaper than the pattern, but too lenient: it takes "1d", hexadecimal and control
+    # characters. With an exponent appended it takes plain decimals only, so few cells are left for the pattern.
+    looks_plain = text.between("-", ":") & (F.octet_length(text) < _DIGITS_OF_LARGEST_DOUBLE)
+    plain = F.when(looks_plain, F.concat(text, F.lit("e0")).try_cast("double"))
+    # The lambda keeps the rare case out of the generated code, which would grow too large for the JVM to compile.
+    unusual = F.transform(F.array(text), lambda cell: F.when(cell.rlike(_DECIMAL), finite(cell.cast("double"))))[0]
+    return F.when(text != ".", F.coalesce(plain, unusual))
+
+
+def parse_flag(text: Column) -> Column:
+    """True for a number other than zero, false for zero, and null for anything else."""
+    return F.when(text == "0", False).otherwise(parse_number(text) != 0)
 
 
 def parse_whole_number(text: Column) -> Column:

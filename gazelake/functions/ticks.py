@@ -1,9 +1,9 @@
 """Tick sets: which milliseconds of a 1,024 ms bucket of a session's clock hold a sample.
 
-A tick set is a start time and one mark per millisecond from there on, so 500 Hz reads ``101010...``. It is
-built by an aggregate of fixed size that combines before the shuffle and ignores repeated rows. Questions
-about the clock alone (is there a sample at this marker? how many follow that instant?) are then answered
-from a thousandth of the rows.
+A tick set is the bucket's start and one bit per millisecond, in sixteen 64-bit words. It is built by
+aggregates of fixed size that combine before the shuffle and ignore repeated rows. Questions about the clock
+alone (is there a sample at this marker? how many follow that instant?) are then answered from a thousandth
+of the rows.
 """
 
 from pyspark.sql import Column
@@ -11,72 +11,100 @@ from pyspark.sql import functions as F
 
 BUCKET_MS = 1024
 
+_WORD_MS = 64
+_WORDS = BUCKET_MS // _WORD_MS
+
 
 def bucket_of(time: Column) -> Column:
     """The start of the bucket that holds ``time``."""
     return time.bitwiseAND(-BUCKET_MS)
 
 
-def collect_ticks(time: str) -> Column:
-    """Aggregate a column of times within one bucket into its tick set, by way of sixteen 64-bit words."""
-    offset = f"int({time} & {BUCKET_MS - 1})"
-    words = [
-        f"lpad(bin(bit_or(if({offset} >> 6 = {word}, shiftleft(1L, 63 - ({offset} & 63)), 0L))), 64, '0')"
-        for word in range(BUCKET_MS // 64)
-    ]
-    return _tick_set(bucket_of(F.min(time)), F.expr(" || ".join(words)))
+def word_of(time: Column) -> Column:
+    """The start of the word that holds ``time``."""
+    return time.bitwiseAND(-_WORD_MS)
+
+
+def collect_word(time: Column) -> Column:
+    """Aggregate the times within one word into its bits."""
+    return F.bit_or(_shifted(1, time))
+
+
+def collect_ticks(word_start: str, bits: str) -> Column:
+    """Aggregate the words within one bucket, given as two columns, into its tick set."""
+    offsets = range(0, BUCKET_MS, _WORD_MS)
+    words = [f"bit_or(if({word_start} & {BUCKET_MS - 1} = {offset}, {bits}, 0))" for offset in offsets]
+    return _tick_set(bucket_of(F.min(word_start)), F.expr(f"array({', '.join(words)})"))
 
 
 def has_tick(ticks: Column, time: Column) -> Column:
-    """Whether the tick set of the whole bucket of ``time`` holds that time."""
-    return F.substring(ticks["marks"], (time - ticks["start_ms"] + 1).cast("int"), 1) == "1"
+    """Whether the tick set of the bucket of ``time`` holds that time."""
+    return F.get(ticks["words"], _word_index(_offset(ticks, time))).bitwiseAND(_shifted(1, time)) != 0
 
 
 def ticks_from(ticks: Column, time: Column) -> Column:
     """The ticks at or after ``time``."""
-    start = F.greatest(ticks["start_ms"], time)
-    return _tick_set(start, F.substr(ticks["marks"], _position(ticks, start)))
+    words, dropped = ticks["words"], F.greatest(_offset(ticks, time), F.lit(0))
+    index = _word_index(dropped)
+    cut_word = F.coalesce(F.get(words, index).bitwiseAND(_shifted(-1, dropped)), F.lit(0))
+    kept = F.concat(F.array_repeat(F.lit(0).cast("long"), index), F.array(cut_word), F.slice(words, index + 2, _WORDS))
+    return _tick_set(ticks["start_ms"], kept)
 
 
 def ticks_through(ticks: Column, time: Column) -> Column:
     """The ticks at or before ``time``; all of them if it is null."""
-    kept = F.when(time < ticks["start_ms"], 0).otherwise(_position(ticks, time))
-    return _tick_set(ticks["start_ms"], F.left(ticks["marks"], kept))
+    words, kept = ticks["words"], _offset(ticks, time) + 1
+    index = _word_index(kept)
+    cut_word = F.coalesce(F.get(words, index).bitwiseAND(F.bitwise_not(_shifted(-1, kept))), F.lit(0))
+    return _tick_set(ticks["start_ms"], F.concat(F.slice(words, 1, index), F.array(cut_word)))
 
 
 def tick_count(ticks: Column) -> Column:
-    return F.octet_length(F.replace(ticks["marks"], F.lit("0"))).cast("long")
+    return F.aggregate(ticks["words"], F.lit(0), lambda total, word: total + F.bit_count(word)).cast("long")
 
 
 def first_tick(ticks: Column) -> Column:
     """The earliest time in the set, null if it is empty."""
-    return _time_at(ticks, F.instr(ticks["marks"], "1"))
+    words = ticks["words"]
+    word = F.get(F.array_remove(words, 0), 0)
+    return _time_of(ticks, F.array_position(words, word) - 1, F.instr(F.reverse(F.bin(word)), "1") - 1)
 
 
 def last_tick(ticks: Column) -> Column:
     """The latest time in the set, null if it is empty."""
-    return _time_at(ticks, F.octet_length(F.rtrim(ticks["marks"], F.lit("0"))))
+    backwards = F.reverse(ticks["words"])
+    word = F.get(F.array_remove(backwards, 0), 0)
+    return _time_of(ticks, F.size(backwards) - F.array_position(backwards, word), F.length(F.bin(word)) - 1)
+
+
+def tick_offsets(words: Column) -> Column:
+    """The milliseconds from a bucket's start to each of its ticks, in order."""
+
+    def in_word(word: Column, index: Column) -> Column:
+        offsets = F.sequence(index * _WORD_MS, (index + 1) * _WORD_MS - 1)
+        return F.filter(offsets, lambda offset: word.bitwiseAND(_shifted(1, offset)) != 0)
+
+    return F.flatten(F.transform(words, in_word))
 
 
-def tick_times(ticks: Column) -> Column:
-    """All times in the set, as an array."""
-    marks = F.split(ticks["marks"], "")
-    return F.array_compact(F.transform(marks, lambda mark, offset: F.when(mark == "1", ticks["start_ms"] + offset)))
+def _tick_set(start: Column, words: Column) -> Column:
+    return F.named_struct(F.lit("start_ms"), start, F.lit("words"), words)
 
 
-def tick_steps(marks: Column) -> Column:
-    """The differences between consecutive ticks. They depend on the marks alone, not on their start."""
-    return F.transform(F.regexp_extract_all(marks, F.lit("10*+(?=1)"), 0), lambda step: F.length(step).cast("long"))
+def _offset(ticks: Column, time: Column) -> Column:
+    """``time`` from the bucket's start. An earlier time gives -1; a later or null one, the bucket's length."""
+    start = ticks["start_ms"]
+    return F.when(time < start, -1).otherwise(F.least(F.try_subtract(time, start), F.lit(BUCKET_MS)).cast("int"))
 
 
-def _tick_set(start: Column, marks: Column) -> Column:
-    return F.named_struct(F.lit("start_ms"), start, F.lit("marks"), marks)
+def _word_index(offset: Column) -> Column:
+    return F.shiftright(offset, _WORD_MS.bit_length() - 1)
 
 
-def _position(ticks: Column, time: Column) -> Column:
-    """Where the mark of a time stands, from 1; just past the marks if the time is null or later still."""
-    return F.least(F.try_subtract(time, ticks["start_ms"]), F.lit(BUCKET_MS)).cast("int") + 1
+def _shifted(pattern: int, time: Column) -> Column:
+    """A pattern of bits, moved up to where ``time`` stands in its word."""
+    return F.call_function("shiftleft", F.lit(pattern).cast("long"), time.bitwiseAND(_WORD_MS - 1).cast("int"))
 
 
-def _time_at(ticks: Column, position: Column) -> Column:
-    return ticks["start_ms"] + (F.nullif(position, F.lit(0)) - 1)
+def _time_of(ticks: Column, word_index: Column, bit: Column) -> Column:
+    return ticks["start_ms"] + (word_index * _WORD_MS + bit)

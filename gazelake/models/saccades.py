@@ -34,9 +34,15 @@ def movement_features(samples: DataFrame, carried: tuple[str, ...] = ()) -> Data
     """
     time, (x, y) = F.col("timestamp_ms"), gaze("comb")
     in_chunk = Window.partitionBy("session_id", "chunk").orderBy(time)
+    moving = {"dx": x, "dy": y, "elapsed": time}
+    moves = {
+        f"{name}_{neighbour}": value - F.lag(value, offset).over(in_chunk)
+        for neighbour, offset in (("in", 1), ("out", -1))
+        for name, value in moving.items()
+    }
 
-    def speed(offset: int) -> Column:
-        dx, dy, elapsed = (value - F.lag(value, offset).over(in_chunk) for value in (x, y, time))
+    def speed(neighbour: str) -> Column:
+        dx, dy, elapsed = (F.col(f"{name}_{neighbour}") for name in moving)
         return F.when(F.abs(elapsed) <= NEIGHBOUR_REACH_MS, F.sqrt(dx * dx + dy * dy) / F.abs(elapsed))
 
     def chunk_at(offset_ms: int) -> Column:
@@ -44,13 +50,14 @@ def movement_features(samples: DataFrame, carried: tuple[str, ...] = ()) -> Data
 
     before, after = chunk_at(-NEIGHBOUR_REACH_MS), chunk_at(NEIGHBOUR_REACH_MS)
     levels = {
-        "speed_in": _level(speed(1), 2**-4, 2**5, per_octave=2),
-        "speed_out": _level(speed(-1), 2**-4, 2**5, per_octave=2),
+        "speed_in": _level(speed("in"), 2**-4, 2**5, per_octave=2),
+        "speed_out": _level(speed("out"), 2**-4, 2**5, per_octave=2),
         "acceleration": _level(F.abs("comb_acceleration_x"), 2**4, 2**14, per_octave=1),
     }
     return (
         samples.where(is_tracked())
         .withColumn("chunk", F.explode(F.when(before == after, F.array(before)).otherwise(F.array(before, after))))
+        .withColumns(moves)
         .withColumns(levels)
         .where(F.col("chunk") == chunk_at(0))
         .select("session_id", time, *carried, *_FEATURES)

@@ -10,14 +10,11 @@ from pyspark.sql.types import StructType
 
 from gazelake.functions.statistics import varies
 from gazelake.models.iteration import until_settled
-from gazelake.operators.distributions import describe
-from gazelake.operators.groups import join_groups
+from gazelake.operators.distributions import MAX_VALUES_PER_TASK, describe
+from gazelake.operators.groups import join_groups, split_by_size
 from gazelake.schemas import DOUBLE, INT, LONG, schema
 from gazelake.scratch import materialize
 
-# A histogram of up to this many values is trimmed within one task.
-MAX_VALUES_PER_TASK = 200_000
-
 # Keeps rounding noise from removing a value that lies exactly on the limit.
 _SLACK = 1e-9
 
@@ -33,28 +30,29 @@ def trim_outliers(
     trimming happens in one go. A histogram that is too large for that is trimmed by one Spark pass at a time.
     """
     keys = list(keys)
-    counts = materialize(counts.dropna(subset="value"))
-    large = counts.groupBy(keys).count().where(F.col("count") > max_values_per_task).select(keys)
-    if large.isEmpty():
-        return _trim_in_tasks(counts, keys, deviations)
-    in_tasks = _trim_in_tasks(join_groups(counts, large, keys, "left_anti"), keys, deviations)
-    return in_tasks.unionByName(_trim_in_passes(join_groups(counts, large, keys, "left_semi"), keys, deviations))
+    small, large = split_by_size(counts.dropna(subset="value"), keys, max_values_per_task)
+    trimmed = _trim_in_tasks(small, keys, deviations)
+    return trimmed if large is None else trimmed.unionByName(_trim_in_passes(large, keys, deviations))
 
 
 def _trim_in_tasks(counts: DataFrame, keys: list[str], deviations: float) -> DataFrame:
-    def trim(key: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
-        values, weights = histogram["value"].to_numpy(), histogram["count"].to_numpy()
+    def trim(values: np.ndarray, weights: np.ndarray) -> tuple:
         n, removals = weights.sum(), 0
         while True:
             kept, lowest = weights.sum(), values.min()
-            mean = lowest + (values - lowest) @ weights / kept
-            sd = np.sqrt((values - mean) ** 2 @ weights / max(kept - 1, 1))
+            mean = lowest + np.average(values - lowest, weights=weights)
+            sd = np.sqrt((weights * (values - mean) ** 2).sum() / max(kept - 1, 1))
             stays = np.abs(values - mean) <= deviations * sd + _SLACK
             if stays.all():
-                return pd.DataFrame([(*key, n, removals, kept, lowest, values.max(), mean, sd if kept > 1 else None)])
+                return n, removals, kept, lowest, values.max(), mean, sd if kept > 1 else None
             values, weights, removals = values[stays], weights[stays], removals + 1
 
-    return counts.groupBy(keys).applyInPandas(trim, StructType([*counts.select(keys).schema, *_FIGURES]))
+    @F.pandas_udf(_FIGURES)
+    def trim_each(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(trim, values, weights), columns=_FIGURES.names)
+
+    histograms = counts.groupBy(keys).agg(F.collect_list(F.struct("value", "count")).alias("bars"))
+    return histograms.withColumn("figures", trim_each("bars.value", "bars.count")).select(*keys, "figures.*")
 
 
 def _trim_in_passes(counts: DataFrame, keys: list[str], deviations: float) -> DataFrame:

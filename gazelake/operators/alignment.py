@@ -40,8 +40,8 @@ def align(samples: DataFrame, trial_log: DataFrame, settings: StudySettings = St
     spans = events.withColumn("to_ms", F.when(shares_its_sample, next_ms).otherwise(next_ms - 1))
     spans = spans.where(~F.col("marker.block").contains("off"))
     ticks = F.col("ticks")
-    own_ticks = ticks_from(ticks_through(F.col("clock.ticks"), F.col("to_ms")), F.col("from_ms"))
-    stretches = compute_once(spans, "ticks", own_ticks).select(
+    spans = compute_once(spans, "ticks", ticks_through(F.col("clock.ticks"), F.col("to_ms")))
+    stretches = compute_once(spans, "ticks", ticks_from(ticks, F.col("from_ms"))).select(
         "session_id",
         "marker.*",
         *inherited,

@@ -20,10 +20,17 @@ from gazelake.settings import SCREEN, Region
 RATIO_KINDS = {"med": "median", "mean": "mean"}
 DIVISORS = [f"fix_{stat}_{eye}_pupil_size" for eye in EYES for stat in RATIO_KINDS.values()]
 
+_PARTS_OF_LONG_TRIAL = 1024
+
 
 def last_samples(rows: DataFrame, count: int) -> DataFrame:
     """The last ``count`` rows of each trial; ``place`` counts back from its end."""
-    return top_rows(rows, TRIAL, [F.desc("timestamp_ms")], count)
+    latest_first = [F.desc("timestamp_ms")]
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark does not apply so large a limit before the shuffle, so a long trial is thinned in parts first.
+        salted = rows.withColumn("salt", F.pmod(F.hash("timestamp_ms"), _PARTS_OF_LONG_TRIAL))
+        rows = top_rows(salted, [*TRIAL, "salt"], latest_first, count).drop("salt")
+    return top_rows(rows, TRIAL, latest_first, count)
 
 
 def baseline_window(fixation: Timeline, size: int, screen: Region = SCREEN, eye: str = "comb") -> DataFrame:

@@ -26,7 +26,7 @@ def gaze_density(samples: DataFrame, eye: str = "average", points: int = DENSITY
     """
     axes = [F.col(f"{eye}_gaze_{axis}").alias(axis) for axis in "xy"]
     positions = samples.unpivot(SESSION, axes, "axis", "value").dropna()
-    counts = materialize(value_counts(positions, _CURVE, "value"))
+    counts = value_counts(positions, _CURVE, "value")
     curves = materialize(_curve_settings(counts, points))
 
     value, count, origin = F.col("value"), F.col("count"), F.col("origin")

@@ -1,21 +1,25 @@
 """Exact medians, quartiles and moments of groups of any size.
 
 Spark's exact percentile gathers a group's values in the memory of one task. Here equal values are counted
-before the shuffle, and the distinct ones are ranked in slices of the number line, so that even a group with
-a third of all rows is spread over the cluster.
+before the shuffle, and only the distinct ones are ranked. A group that still has too many for one task is
+ranked in slices of the number line, so that even one with a third of all rows is spread over the cluster.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazelake.functions.statistics import varies
+from gazelake.operators.groups import split_by_size
 from gazelake.operators.sequences import running_count
+from gazelake.scratch import materialize
 
 Position = Callable[[Column], Column]
 
-_SLICES_PER_OCTAVE_AND_PARTITION = 8
+MAX_VALUES_PER_TASK = 200_000
+
+_SLICES_PER_OCTAVE_AND_PARTITION = 32
 _SMALLEST_EXPONENT = -1075
 
 
@@ -34,9 +38,9 @@ def upper_hinge(n: Column) -> Column:
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
-    """How often each ``value`` occurs in each group, in ``count``. Null counts as a value."""
+    """A stored table of how often each ``value`` occurs in each group, in ``count``. Null counts as a value."""
     value = F.col(value) if isinstance(value, str) else value
-    return rows.groupBy(*keys, value.alias("value")).count()
+    return materialize(rows.groupBy(*keys, value.alias("value")).count())
 
 
 def describe(counts: DataFrame, keys: Sequence[str], **positions: Position) -> DataFrame:
@@ -45,12 +49,38 @@ def describe(counts: DataFrame, keys: Sequence[str], **positions: Position) -> D
     Each of ``positions`` adds the value that stands there in sorted order. Nulls are counted and otherwise
     skipped. Values must be finite and keys not null.
     """
-    value, n = F.col("value"), F.col("total")
-    weight = F.when(value.isNotNull(), F.col("count")).otherwise(0)
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = counts.withColumn("chunk", _slice(value, partitions)).repartition(*keys, "chunk")
-    ranked = running_count(sliced, keys, ["value"], weight, value_sum=value * weight)
+    small, large = split_by_size(counts, keys, MAX_VALUES_PER_TASK)
+    described = _describe_ranked(_rank_whole(small, keys), keys, positions)
+    return described if large is None else described.union(_describe_ranked(_rank_in_slices(large, keys), keys, positions))
+
+
+def _weight() -> Column:
+    return F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
+
+
+def _rank_whole(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    weight, in_order = _weight(), Window.partitionBy(*keys).orderBy("value")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {
+            "preceding": F.sum(weight).over(so_far) - weight,
+            "total": F.sum(weight).over(whole),
+            "value_sum": F.sum(F.col("value") * weight).over(whole),
+        }
+    )
 
+
+def _rank_in_slices(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The slices are logarithmic, so that they suit any unit, and get finer with the partitions to be filled."""
+    value, partitions = F.col("value"), int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    octaves = F.signum(value) * (F.log2(F.abs(value)) - _SMALLEST_EXPONENT)
+    chunk = F.coalesce(F.floor(octaves * (_SLICES_PER_OCTAVE_AND_PARTITION * partitions)), F.lit(0))
+    return running_count(counts.withColumn("chunk", chunk), keys, ["value"], _weight(), value_sum=value * _weight())
+
+
+def _describe_ranked(ranked: DataFrame, keys: Sequence[str], positions: dict[str, Position]) -> DataFrame:
+    value, weight, n = F.col("value"), _weight(), F.col("total")
     mean = F.try_divide("value_sum", n)
     variance = F.try_divide(F.sum(weight * (value - mean) * (value - mean)), F.max(n) - 1)
     return ranked.groupBy(*keys).agg(
@@ -64,13 +94,6 @@ def describe(counts: DataFrame, keys: Sequence[str], **positions: Position) -> D
     )
 
 
-def _slice(value: Column, partitions: int) -> Column:
-    """A slice number that grows with the value. The scale is logarithmic, so that it suits any unit, and
-    it gets finer with the number of shuffle partitions that there are to fill."""
-    octaves = F.log2(F.abs(value)) - _SMALLEST_EXPONENT
-    return F.coalesce(F.floor(F.signum(value) * octaves * (_SLICES_PER_OCTAVE_AND_PARTITION * partitions)), F.lit(0))
-
-
 def _value_at(position: Column) -> Column:
     """Aggregate: the value at a position, interpolated between its neighbours if the position is not whole."""
     below = F.max(F.when(F.col("preceding") < F.floor(position), F.col("value")))

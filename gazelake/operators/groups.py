@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazelake.scratch import materialize
+
 
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table of per-group figures to the rows of those groups. Null is a key like any other.
@@ -17,6 +19,18 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``limit`` rows, and those of the larger groups if there are any.
+
+    The sizes are counted right away, so ``rows`` should be a stored table.
+    """
+    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    if large.isEmpty():
+        return rows, None
+    large = materialize(large)
+    return join_groups(rows, large, keys, "left_anti"), join_groups(rows, large, keys, "left_semi")
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 

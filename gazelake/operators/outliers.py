@@ -22,11 +22,12 @@ def _by_eye(template: str) -> dict[str, Column]:
     return {label: F.col(template.format(eye=eye)) for eye, label in EYE_LABELS.items()}
 
 
-def pupil_box_summary(normalized: DataFrame, skip_nulls: bool = False) -> DataFrame:
+def pupil_box_summary(normalized: DataFrame, skip_nulls: bool = False, interpolate: bool = False) -> DataFrame:
     """Tukey's hinges, median, whiskers and outlier counts per session, measure and eye.
 
     The normalised measures use only rows in which all three eyes have one, so that the eyes are comparable.
-    A group with a null size has no outlier counts unless ``skip_nulls`` is set.
+    A group with a null size has no outlier counts unless ``skip_nulls`` is set. With ``interpolate``, the box
+    spans the interpolated quartiles instead of the hinges.
     """
     box = ["session_id", "measure", "eye"]
     measures = {
@@ -40,8 +41,9 @@ def pupil_box_summary(normalized: DataFrame, skip_nulls: bool = False) -> DataFr
         .where((F.col("measure") == "raw") | (combined & left & right))
         .unpivot(["session_id", "measure"], None, "eye", "value")
     )
-    counts = materialize(value_counts(sizes, box, "value"))
-    hinges = describe(counts, box, lower=lower_hinge, upper=upper_hinge).drop("mean", "sd", "min", "max")
+    counts = value_counts(sizes, box, "value")
+    lower, upper = (quantile(0.25), quantile(0.75)) if interpolate else (lower_hinge, upper_hinge)
+    hinges = materialize(describe(counts, box, lower=lower, upper=upper).drop("mean", "sd", "min", "max"))
 
     value, (low_fence, high_fence) = F.col("value"), _fences("lower", "upper")
     within_fences = F.when(value.between(low_fence, high_fence), value)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import gaze, inside, is_tracked, looks_at
 from gazelake.functions.statistics import pearson
-from gazelake.functions.ticks import tick_steps
+from gazelake.functions.ticks import tick_offsets
 from gazelake.operators.baselines import baseline_window
 from gazelake.operators.distributions import describe, value_counts
 from gazelake.operators.groups import join_groups
@@ -49,6 +49,13 @@ def inventory(
     return joined.fillna(0, counts).fillna(False, ["registered"])
 
 
+def empty_columns(samples: DataFrame) -> DataFrame:
+    """One row per session and column in which it has no value at all, as when only one eye was recorded."""
+    columns = samples.drop("session_id", "timestamp_ms").columns
+    filled = samples.groupBy(SESSION).agg(*[F.count(name).alias(name) for name in columns])
+    return filled.unpivot(SESSION, columns, "column_name", "filled").where(F.col("filled") == 0).drop("filled")
+
+
 def clock_audit(samples: DataFrame, recordings: DataFrame) -> DataFrame:
     """Each recording's usual step between samples, its gaps, and whether the registered rate agrees."""
     step, count = F.col("step"), F.col("count")
@@ -58,10 +65,15 @@ def clock_audit(samples: DataFrame, recordings: DataFrame) -> DataFrame:
     )
     # A steady clock repeats one pattern of ticks, so the steps are read off each distinct pattern only once.
     entry_step = F.col("first_ms") - F.col("previous_ms")
+
+    def step_to(offset: Column, index: Column) -> Column:
+        return F.coalesce(offset - F.get("offsets", index - 1), "entry_step")
+
     steps = materialize(
-        linked.groupBy("session_id", "ticks.marks", entry_step.alias("entry_step"))
+        linked.groupBy("session_id", "ticks.words", entry_step.alias("entry_step"))
         .count()
-        .withColumn("step", F.explode(F.array_append(tick_steps(F.col("marks")), F.col("entry_step"))))
+        .withColumn("offsets", tick_offsets(F.col("words")))
+        .withColumn("step", F.explode(F.transform("offsets", step_to)))
         .where(step.isNotNull())
         .groupBy("session_id", "step")
         .agg(F.sum(count).alias("count"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import distance_from_center
-from gazelake.functions.numbers import finite, parse_number
+from gazelake.functions.numbers import finite, parse_flag, parse_number
 from gazelake.operators.columns import pick_columns, require_columns
 from gazelake.schemas import BOOKKEEPING, LEGACY_ATTRIBUTES, TRACKER_MEASURES, is_flag
 from gazelake.settings import SCREEN, Region
@@ -31,14 +31,13 @@ def type_legacy_samples(samples: DataFrame, screen: Region = SCREEN) -> DataFram
     """Parse the archived text measures, and put unlabelled samples into trial 0 and block ``instructions``."""
     labels = ["session_id", "timestamp_ms", "trials_this_n", "block", *LEGACY_ATTRIBUTES]
     require_columns(samples, [*labels, *TRACKER_MEASURES], "the legacy samples")
-    numbers = {name: parse_number(F.col(name)) for name in TRACKER_MEASURES}
     return samples.select(
         "session_id",
         "timestamp_ms",
         F.coalesce("trials_this_n", F.lit(0)).alias("trial"),
         F.coalesce("block", F.lit("instructions")).alias("block"),
         *LEGACY_ATTRIBUTES,
-        *[(number != 0 if is_flag(name) else number).alias(name) for name, number in numbers.items()],
+        *[(parse_flag if is_flag(name) else parse_number)(F.col(name)).alias(name) for name in TRACKER_MEASURES],
     ).withColumns(
         {"key_resp_rt": finite(F.col("key_resp_rt")), "average_gaze_dist": distance_from_center(screen, "average")}
     )

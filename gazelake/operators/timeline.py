@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazelake.functions.ticks import bucket_of, collect_ticks, tick_count
+from gazelake.functions.ticks import bucket_of, collect_ticks, collect_word, word_of
 from gazelake.operators.groups import join_groups
 from gazelake.schemas import TRIAL
 from gazelake.scratch import materialize
@@ -37,18 +37,20 @@ def clock_buckets(samples: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
 
     ``samples`` counts the distinct times, and ``repeats`` the further rows at those times.
     """
-    ticks = collect_ticks("timestamp_ms")
-    return (
-        samples.groupBy("session_id", bucket_of(F.col("timestamp_ms")).alias("bucket"), *labels)
-        .agg(
-            F.min("timestamp_ms").alias("first_ms"),
-            F.max("timestamp_ms").alias("last_ms"),
-            ticks.alias("ticks"),
-            F.count("*").alias("rows"),
-        )
-        .withColumn("samples", tick_count(F.col("ticks")))
-        .withColumn("repeats", F.col("rows") - F.col("samples"))
-        .drop("rows")
+    time = F.col("timestamp_ms")
+    words = samples.groupBy("session_id", word_of(time).alias("word"), *labels).agg(
+        F.min(time).alias("first_ms"),
+        F.max(time).alias("last_ms"),
+        collect_word(time).alias("bits"),
+        F.count("*").alias("rows"),
+    )
+    distinct_times = F.sum(F.bit_count("bits"))
+    return words.groupBy("session_id", bucket_of(F.col("word")).alias("bucket"), *labels).agg(
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        distinct_times.alias("samples"),
+        collect_ticks("word", "bits").alias("ticks"),
+        (F.sum("rows") - distinct_times).alias("repeats"),
     )
 
 
@@ -112,10 +114,11 @@ class Timeline:
         if self.most_repeats == 0:
             return samples
         if self.fits_broadcast:
-            # Only the rows of buckets with repeats are shuffled.
-            repeating = F.broadcast(self.repeating_buckets)
-            repeated = samples.join(repeating, BUCKET, "left_semi")
-            return samples.join(repeating, BUCKET, "left_anti").unionByName(repeated.dropDuplicates(identity))
+            # Only the rows of buckets with repeats are shuffled. A hash is the quickest key to look them up by.
+            repeating = F.broadcast(self.repeating_buckets.select(F.xxhash64(*BUCKET).alias("repeating")))
+            may_repeat = F.xxhash64(*BUCKET) == F.col("repeating")
+            repeated = samples.join(repeating, may_repeat, "left_semi").dropDuplicates(identity)
+            return samples.join(repeating, may_repeat, "left_anti").union(repeated)
         if self.most_repeats <= FLOOD_ROWS:
             # The exchange that the join needs anyway brings all copies together.
             samples = samples.repartition(*BUCKET, *self.shared)

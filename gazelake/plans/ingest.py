@@ -2,15 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazelake.operators.columns import relocate
+from gazelake.operators.groups import join_groups
 from gazelake.operators.sequences import with_chunk
 from gazelake.plans.study import Study
 from gazelake.schemas import SESSION
 from gazelake.scratch import materialize, side_by_side
-from gazelake.settings import StudySettings
+from gazelake.settings import LogLayout, StudySettings
 from gazelake.sources.deliveries import LogFiles, SampleFiles, latest_deliveries
 from gazelake.sources.keyed_tables import KeyedTable
 from gazelake.sources.outputs import Output, Version
@@ -30,10 +31,10 @@ def quarantine_lines(deliveries: DataFrame, lines: DataFrame, output_folder: str
     return version
 
 
-def ingest_logs(deliveries: DataFrame, output_folder: str) -> Version:
+def ingest_logs(deliveries: DataFrame, output_folder: str, layout: LogLayout = LogLayout()) -> Version:
     """Publish the typed ``trial_log`` of all deliveries, and the ``rejected_records``."""
     with Output(deliveries.sparkSession, output_folder).publish() as version:
-        _write_logs(LogFiles(deliveries), version)
+        _write_logs(LogFiles(deliveries, layout), version)
     return version
 
 
@@ -65,11 +66,12 @@ def process_deliveries(
     chosen: DataFrame, lines: DataFrame, version: Version, settings: StudySettings = StudySettings()
 ) -> ProcessedDeliveries:
     """Load one delivery per session into a version, rejects included, and set up the main job on it."""
-
-    def load_samples() -> tuple[DataFrame, DataFrame]:
-        return _write_samples(SampleFiles(chosen, lines.join(chosen, "delivery_id", "left_semi")), version)
-
-    (samples, rejected), trial_log = side_by_side(version.spark, load_samples, lambda: _write_logs(LogFiles(chosen), version))
+    their_lines = join_groups(lines, chosen, ["delivery_id"], "left_semi")
+    (samples, rejected), trial_log = side_by_side(
+        version.spark,
+        lambda: _write_samples(SampleFiles(chosen, their_lines), version),
+        lambda: _write_logs(LogFiles(chosen, settings.log), version),
+    )
     epochs = Study.of(samples, trial_log, settings).epochs().join(chosen.select("session_id", "delivery_id"), SESSION)
     return ProcessedDeliveries(samples, rejected, trial_log, relocate(epochs, {"epoch": ["delivery_id"]}))
 
@@ -100,9 +102,9 @@ def _why_no_epochs(deliveries: DataFrame, processed: ProcessedDeliveries) -> Dat
 class EpochStore:
     """The study's epoch table, in which newly delivered recordings replace whole sessions."""
 
-    def __init__(self, output: Output) -> None:
-        self._output = output
-        self._table = KeyedTable(output, "epochs", SESSION)
+    def __init__(self, spark: SparkSession, output_folder: str) -> None:
+        self._output = Output(spark, output_folder)
+        self._table = KeyedTable(self._output, "epochs", SESSION)
 
     def load(self, epochs: DataFrame) -> None:
         """Store epochs that came from no delivery, such as those of the main job."""

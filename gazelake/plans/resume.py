@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazelake.operators.groups import join_groups
 from gazelake.operators.markers import log_rows
 from gazelake.operators.recording_audits import sample_counts
 from gazelake.plans.study import Study
@@ -59,8 +60,10 @@ class ResumableRun:
     def _run_wave(self, sessions: DataFrame, in_wave: Column, start_number: int) -> None:
         with self._output.publish() as version:
             # Samples without a log give no rows, so narrowing the log is enough to skip finished sessions.
-            study = Study.of(self._samples.where(in_wave), self._trial_log.join(sessions, SESSION, "left_semi"), self._settings)
-            saved = version.write_all({"combined": study.combined, "baselines": study.baselines, "epochs": study.epochs})
+            trial_log = join_groups(self._trial_log, sessions, SESSION, "left_semi")
+            study = Study.of(self._samples.where(in_wave), trial_log, self._settings)
+            saved = version.write_all({"combined": study.combined, "baselines": study.baselines})
+            saved["epochs"] = version.write("epochs", study.using_baselines(saved["baselines"]).epochs())
             version.write("ledger", _ledger(sessions, saved).withColumn("finished_in_run", F.lit(start_number)))
 
 

@@ -49,6 +49,11 @@ def sample_clock_audit(spark: SparkSession, folder: str) -> DataFrame:
     return recording_audits.clock_audit(*read_tables(spark, folder, "gaze_samples", "recordings"))
 
 
+def empty_sample_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures for which a stored recording has no value at all."""
+    return recording_audits.empty_columns(clean_samples(read_table(spark, folder, "gaze_samples")))
+
+
 def binocular_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How often each eye was tracked in a recording, and how well the two agree."""
     return recording_audits.binocular_agreement(distinct_samples(clean_samples(read_table(spark, folder, "gaze_samples"))))

@@ -7,7 +7,6 @@ from gazelake.plans.study import Study
 from gazelake.schemas import EPOCH
 from gazelake.scratch import fresh_folder
 from gazelake.sources.deliveries import LogFiles, SampleFiles, column_profile, header_fields
-from gazelake.sources.outputs import Output
 from gazelake.sources.tables import read_table, read_tables
 
 _INPUTS = ("deliveries", "delivery_lines")
@@ -52,7 +51,7 @@ def preprocess_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_delivered_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The study's stored epochs after delivered recordings have replaced or added whole sessions."""
-    store = ingest.EpochStore(Output(spark, fresh_folder(spark, "epoch-store")))
+    store = ingest.EpochStore(spark, fresh_folder(spark, "epoch-store"))
     store.load(Study.load(spark, folder).epochs())
     store.merge(*read_tables(spark, folder, *_INPUTS))
     return store.read().select(

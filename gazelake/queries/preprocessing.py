@@ -54,6 +54,11 @@ def align_samples_asof(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def preprocess_study_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """The epoch summary under as-of labelling, which keeps the trials whose markers fall between two samples."""
+    return Study.load(spark, folder, AS_OF).epochs()
+
+
 def fixation_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Each trial's resting pupil size, from the last on-screen samples of its fixation block."""
     return Study.load(spark, folder).baselines()

@@ -1,20 +1,6 @@
 -- Tukey's five numbers and the outlier counts.
--- builds on: eye_samples
-WITH sizes AS (
-    SELECT
-        session_id,
-        eye_label AS eye,
-        unnest(['raw', 'mean_norm', 'med_norm']) AS measure,
-        unnest([pupil_size, mean_norm, med_norm]) AS size,
-        unnest([
-            0,
-            mean_comb_pupil_norm_fix + mean_left_pupil_norm_fix + mean_right_pupil_norm_fix,
-            med_comb_pupil_norm_fix + med_left_pupil_norm_fix + med_right_pupil_norm_fix
-        ]) IS NOT NULL AS is_taken
-    FROM eye_samples
-    WHERE block = 'stimulus' AND comb_gaze_x BETWEEN 0 AND 1920 AND comb_gaze_y BETWEEN 0 AND 1080
-),
-hinges AS (
+-- builds on: boxed_sizes
+WITH hinges AS (
     SELECT
         *,
         (n + 3) // 2 / 2 AS h,
@@ -27,7 +13,7 @@ hinges AS (
             count(size) = count(*) AS is_complete,
             median(size) AS med,
             list(size ORDER BY size) FILTER (size IS NOT NULL) AS sorted
-        FROM sizes
+        FROM boxed_sizes
         WHERE is_taken
         GROUP BY ALL
     )

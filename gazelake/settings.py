@@ -6,7 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+from pyspark.sql.types import StructType
+
 from gazelake.operators.columns import pick_columns
+from gazelake.schemas import INT, LOG_FILE, LONG, TEXT, schema
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,12 @@ class LogLayout:
         """The block that each marker starts: ``et_fixationtime`` starts ``fixation``."""
         return tuple(marker.replace("et_", "", 1).replace("time", "", 1) for marker in self.markers)
 
+    @property
+    def file_schema(self) -> StructType:
+        """What to read from a raw log: the standard columns, then this layout's own, its attributes as text."""
+        own = {self.trial: INT} | dict.fromkeys(self.markers, LONG) | dict.fromkeys(self.attributes, TEXT)
+        return StructType([*LOG_FILE, *(field for field in schema(**own) if field.name not in LOG_FILE.names)])
+
 
 def require_positive(**values: int) -> None:
     for name, value in values.items():

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from gazelake.functions import csv_text
-from gazelake.functions.numbers import parse_number, parse_whole_number
+from gazelake.functions.numbers import parse_flag, parse_number, parse_whole_number
 from gazelake.operators.columns import compute_once, require_columns
-from gazelake.operators.groups import first_row
-from gazelake.schemas import DOUBLE, LOG_FILE, SESSION, TEXT, TRACKER_MEASURES, is_flag
+from gazelake.operators.groups import first_row, join_groups
+from gazelake.schemas import DOUBLE, SESSION, TEXT, TRACKER_MEASURES, is_flag
 from gazelake.scratch import materialize
 from gazelake.settings import LogLayout
 
@@ -69,10 +69,11 @@ class SampleFiles:
 
     def samples(self) -> DataFrame:
         """The accepted lines as typed samples. A measure that is absent, lost or junk is null."""
-        numbers = {name: parse_number(_cell(name)) for name in TRACKER_MEASURES}
-        return self._accepted(
-            *[((number != 0).cast("int") if is_flag(name) else number).alias(name) for name, number in numbers.items()]
-        )
+
+        def typed(name: str) -> Column:
+            return (parse_flag(_cell(name)).cast("int") if is_flag(name) else parse_number(_cell(name))).alias(name)
+
+        return self._accepted(*map(typed, TRACKER_MEASURES))
 
     def rejected(self, samples: DataFrame | None = None) -> DataFrame:
         """The other lines, each with the first reason that applies. Saved ``samples`` spare a second parse."""
@@ -86,7 +87,8 @@ class SampleFiles:
         return self._accepted(_filled_pattern()).select("delivery_id", F.lit("samples").alias("kind"), "filled")
 
     def _screened(self, lines: DataFrame) -> DataFrame:
-        lines = compute_once(lines.join(self._files, "delivery_id", "left"), "cells", csv_text.split_fields(F.col("line_text")))
+        lines = join_groups(lines, self._files, ["delivery_id"], "left")
+        lines = compute_once(lines, "cells", csv_text.split_fields(F.col("line_text")))
         fault = (
             F.when(F.col("session_id").isNull(), "unknown_delivery")
             .when(F.col("width").isNull(), "no_header")
@@ -105,10 +107,11 @@ class SampleFiles:
 class LogFiles:
     """The experiment's trial logs. Records are numbered before any is set aside."""
 
-    def __init__(self, deliveries: DataFrame) -> None:
+    def __init__(self, deliveries: DataFrame, layout: LogLayout = LogLayout()) -> None:
         require_columns(deliveries, ["delivery_id", "session_id", "log_csv"], "the deliveries")
+        self._schema, self._trial = layout.file_schema, layout.trial
         files = compute_once(deliveries, "records", csv_text.split_records(F.col("log_csv")))
-        self._files = _with_names(files, F.get("records", 0), LOG_FILE.names)
+        self._files = _with_names(files, F.get("records", 0), self._schema.names)
         records = self._files.select("*", F.posexplode("records").alias("row_no", "record")).where(F.col("row_no") > 0)
         records = records.withColumn("row_no", F.col("row_no").cast("long"))
         self._records = compute_once(records, "cells", csv_text.split_fields(F.col("record")))
@@ -118,7 +121,7 @@ class LogFiles:
 
     def trial_log(self) -> DataFrame:
         """The records that fit their header and hold anything, as typed log rows."""
-        return self._accepted().select("delivery_id", "row_no", "session_id", *map(self._typed, LOG_FILE))
+        return self._accepted().select("delivery_id", "row_no", "session_id", *map(self._typed, self._schema))
 
     def rejected(self) -> DataFrame:
         """The records with more or fewer fields than their header."""
@@ -127,7 +130,7 @@ class LogFiles:
 
     def filled_patterns(self) -> DataFrame:
         """Per record within the trial loop, which of its cells hold a value."""
-        trials = self._accepted().where(self._typed(LOG_FILE[LogLayout.trial]).isNotNull())
+        trials = self._accepted().where(self._typed(self._schema[self._trial]).isNotNull())
         return trials.select("delivery_id", F.lit("log").alias("kind"), _filled_pattern())
 
     def _accepted(self) -> DataFrame:

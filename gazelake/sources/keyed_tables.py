@@ -38,7 +38,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The whole table as of the last complete version."""
-        return self._current(self.output.read_all(self.name), self.output.read_all(self._key_list))
+        rows = self.output.read_all(self.name)
+        if len(self.output.versions()) == 1:
+            return rows.drop("version")
+        return self._current(rows, self.output.read_all(self._key_list))
 
     def lookup(self, wanted: DataFrame, schema: StructType) -> DataFrame:
         """The given columns of the rows that agree with a row of ``wanted`` on the key columns that it has.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gazelake.functions.ticks import tick_times
+from gazelake.functions.ticks import tick_offsets
 from gazelake.operators.sequences import with_chunk
 from gazelake.operators.timeline import BUCKET, Timeline
 from gazelake.sources.keyed_tables import KeyedTable
@@ -63,5 +63,6 @@ class SeenSamples:
         timeline = Timeline.of(samples)
         arrived = self._ticks.write(version, with_chunk(timeline.stretches.select(*BUCKET, "ticks"), "bucket"))
         earlier = self._ticks.lookup(arrived, arrived.schema).join(arrived, BUCKET, "left_semi")
-        seen = earlier.select("session_id", F.explode(tick_times(F.col("ticks"))).alias("timestamp_ms"))
+        offsets = earlier.withColumn("offset", F.explode(tick_offsets(F.col("ticks.words"))))
+        seen = offsets.select("session_id", (F.col("bucket") + F.col("offset")).alias("timestamp_ms"))
         return timeline.distinct_samples().drop("bucket").join(seen, seen.columns, "left_anti")

@@ -46,7 +46,7 @@ class EpochTable(StreamJob):
         arrived = self._samples.write(version, cleaned.select("session_id", "timestamp_ms", *measures))
         sessions = self._samples.touched(version)
         samples = self._samples.lookup(sessions, arrived.schema).unionByName(arrived)
-        timeline = align(samples, self._trial_log.join(sessions, SESSION, "left_semi"), self._settings)
+        timeline = align(samples, join_groups(self._trial_log, sessions, SESSION, "left_semi"), self._settings)
         self._epochs.write(version, Study(timeline, self._settings).epochs(), sessions)
 
     def result(self) -> DataFrame:
@@ -67,7 +67,7 @@ class RunningBaselines(StreamJob):
 
     def update(self, batch: DataFrame, version: Version) -> None:
         size, pupil = self._settings.baseline_window, F.col("comb_pupil_size")
-        trial_log = self._trial_log.join(batch.select(SESSION).distinct(), SESSION, "left_semi")
+        trial_log = join_groups(self._trial_log, batch.select(SESSION).distinct(), SESSION, "left_semi")
         fixation = align(clean_samples(batch), trial_log, self._settings).blocks("fixation")
         arrived = baselines.baseline_window(fixation, size, self._settings.screen).select(*TRIAL, "timestamp_ms", pupil)
 

@@ -1,7 +1,8 @@
 """Column functions and general operators against plain Python."""
 
 import math
-from itertools import accumulate, pairwise
+import operator
+from itertools import accumulate
 from random import Random
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from gazelake.functions import student, ticks
 from gazelake.functions.hexgrid import HexGrid
 from gazelake.functions.numbers import percent
-from gazelake.operators import timeline
+from gazelake.operators import distributions, timeline
 from gazelake.operators.distributions import describe, quantile, value_counts
 from gazelake.operators.runs import collapse_runs, place_samples
 from gazelake.operators.sequences import fill_forward, nearest_values, running_count, with_chunk
@@ -47,15 +48,15 @@ def test_student_distribution_matches_closed_forms_and_tables():
 @pytest.mark.parametrize("start", [-1024, 0, 2**63 - 1024, -(2**63)])
 def test_tick_sets_behave_like_sets(spark, start):
     times = [start + offset for offset in (0, 1, 63, 64, 500, 1023)]
-    bucket = spark.createDataFrame([(time,) for time in times * 2], ["time"]).agg(ticks.collect_ticks("time").alias("all"))
-    limits = sorted({-(2**63), start + 2, start + 64, start + 1023, 2**63 - 1})
-    cases = bucket.withColumn("limit", F.explode(F.lit(limits)))
-    for cut, keeps in ((ticks.ticks_from, int.__ge__), (ticks.ticks_through, int.__le__)):
-        facts = [fact(F.col("cut")).alias(fact.__name__) for fact in (ticks.tick_times, ticks.tick_count, ticks.first_tick, ticks.last_tick)]
-        found = values(cases.withColumn("cut", cut(F.col("all"), F.col("limit"))).select("limit", *facts))
-        kept = {limit: [time for time in times if keeps(time, limit)] for limit in limits}
-        assert found == [(limit, rest, len(rest), min(rest, default=None), max(rest, default=None)) for limit, rest in kept.items()]
-    assert bucket.select(ticks.tick_steps(F.col("all.marks"))).first()[0] == [later - earlier for earlier, later in pairwise(times)]
+    bucket = timeline.clock_buckets(spark.createDataFrame([(1, time) for time in times * 2], ["session_id", "timestamp_ms"]))
+    assert values(bucket.drop("ticks")) == [(1, start, start, start + 1023, 6, 6)]
+    limits = sorted({-(2**63), start + 2, start + 63, start + 64, start + 1023, 2**63 - 1})
+    cases, rest = bucket.withColumn("limit", F.explode(F.lit(limits))), F.col("rest")
+    facts = [ticks.tick_offsets(rest["words"]), ticks.tick_count(rest), ticks.first_tick(rest), ticks.last_tick(rest)]
+    for cut, keeps in ((ticks.ticks_from, operator.ge), (ticks.ticks_through, operator.le)):
+        for limit, *found in cases.withColumn("rest", cut(F.col("ticks"), F.col("limit"))).select("limit", *facts).collect():
+            kept = [time for time in times if keeps(time, limit)]
+            assert found == [[time - start for time in kept], len(kept), min(kept, default=None), max(kept, default=None)]
 
 
 def test_ordered_passes_cross_chunks(spark):
@@ -86,7 +87,9 @@ def test_runs_are_joined_over_chunks_and_only_where_unbroken(spark):
     assert values(runs, "start_ms", "end_ms", "samples", "first_level", "last_level") == expected
 
 
-def test_describe_is_exact(spark):
+@pytest.mark.parametrize("max_values_per_task", [0, 50, 10**6])
+def test_describe_is_exact(spark, monkeypatch, max_values_per_task):
+    monkeypatch.setattr(distributions, "MAX_VALUES_PER_TASK", max_values_per_task)
     random = np.random.default_rng(2)
     groups = [random.normal(size=3001), random.integers(-3, 4, 500), 1e9 + random.normal(size=40), 10.0 ** random.uniform(-99, 99, 60), [0.1] * 7]
     rows = [(key, float(value)) for key, group in enumerate(groups) for value in group] + [(0, None), (5, None), (6, 2.0)]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from gazelake import cli
 from gazelake.plans import ingest
 from gazelake.plans.study import Study
 from gazelake.queries import ingestion
@@ -64,7 +65,8 @@ def test_delivered_sessions_replace_stored_ones(spark, stored_study):
 
 
 def test_a_merge_can_die_and_be_repeated(spark, odd_study, tmp_path):
-    store, inputs = ingest.EpochStore(Output(spark, str(tmp_path))), read_tables(spark, odd_study, "deliveries", "delivery_lines")
+    store = ingest.EpochStore(spark, str(tmp_path))
+    inputs = read_tables(spark, odd_study, "deliveries", "delivery_lines")
     store.load(Study.load(spark, odd_study).epochs())
     with dying_after("epochs_keys"), pytest.raises(Died):
         store.merge(*inputs)
@@ -74,6 +76,19 @@ def test_a_merge_can_die_and_be_repeated(spark, odd_study, tmp_path):
         assert_same(store.read(), merged_epochs(odd_study, store.read().columns))
 
 
+def test_raw_files_of_another_experiment_from_the_command_line(spark, tmp_path, capsys):
+    folder = tmp_path / "lab" / "p_41" / "raw"
+    folder.mkdir(parents=True)
+    lines = [f"{time},900,300,{400 if time < 300 else 500}" for time in range(700)]
+    (folder / "p_41_et.csv").write_text("\n".join(["TIMESTAMP,AVERAGE_GAZE_X,AVERAGE_GAZE_Y,AVERAGE_PUPIL_SIZE", *lines]))
+    (folder / "p_41_stim.csv").write_text("stimuli,Valence,loop.thisN,et_fixationtime,et_stimulustime\na.png,sad,0.0,0,300\n")
+    layout = ["--trial-column", "loop_this_n", "--attributes", "stimuli", "valence"]
+    cli.main(["raw-files", str(tmp_path / "lab"), str(tmp_path / "output"), *layout])
+    epochs = spark.read.parquet(capsys.readouterr().out.strip() + "/epochs")
+    found = values(epochs, "session_id", "epoch", "valence", "stim_n", "stim_med_comb_pupil_norm_fix")
+    assert found == [(41, 1, "sad", 201, 1.25), (41, 2, "sad", 199, 1.25)]
+
+
 def test_files_on_disk_are_numbered_across_splits(spark, tmp_path):
     lines = ["timestamp,note", *(f"{time},é" for time in range(3000)), "", "last"]
     for session, line_end in (("007", "\n"), ("12", "\r\n")):

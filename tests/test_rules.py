@@ -9,10 +9,13 @@ from gazelake.operators import baselines, blocks, epochs, outliers, tracking
 from gazelake.operators.columns import MissingColumnsError
 from gazelake.plans.legacy import LegacyStudy
 from gazelake.plans.study import Study
+from gazelake.queries.preprocessing import preprocess_study_asof
 from gazelake.settings import AS_OF, STIMULUS_AREA, LegacySettings, LogLayout, Region, StudySettings
 from gazelake.sources.tables import read_tables
 from tests.building import logged, sample, study_of, table, values
-from tests.comparing import assert_same
+from tests.comparing import assert_same, by_sql
+from tests.frames import frame
+from tests.odd_study import arrow_table
 
 SHAKY_FIXATION = [sample(1, 10.0), sample(2, 20.0), sample(3, 30.0), sample(4, 40.0, x=None), sample(5, 50.0), sample(6, 60.0, x=2000.0)]
 
@@ -116,6 +119,21 @@ def test_ratios_ignore_row_order_repeats_other_sessions_and_the_unit(spark, odd_
     assert_same(Study.of(alone, log).epochs().select(figures), Study.of(samples, log).epochs().where("session_id = 3").select(figures))
 
 
+def test_as_of_epochs_are_the_exact_ones_of_a_log_moved_onto_the_samples(spark, study):
+    """Gives every run of as-of labels a log row of its own, with one marker on the first sample of the run."""
+    labels = frame("align_samples_asof", study)[["session_id", "timestamp_ms", "trial", "block"]]
+    clock = frame("clean_samples", study)[["session_id", "timestamp_ms"]].merge(labels, how="left")
+    clock = clock.fillna({"trial": 0, "block": "fix_off"}).sort_values(["session_id", "timestamp_ms"], ignore_index=True)
+    run = clock[["session_id", "trial", "block"]]
+    moved = [
+        logged(int(trial), **{block: time}) | {"session_id": session, "row_no": row_no}
+        for row_no, session, time, trial, block in clock[(run != run.shift()).any(axis=1)].itertuples()
+    ]
+    expected = by_sql("preprocess_study", study, trial_log=arrow_table("trial_log", moved))
+    attributes = list(LogLayout.attributes)
+    assert_same(preprocess_study_asof(spark, study).drop(*attributes), expected.drop_columns(attributes))
+
+
 def test_log_of_another_experiment(spark):
     columns = ["session_id", "row_no", "stimuli", "valence", "loop_n", "et_cuetime", "et_cue_off", "answer_rt", "notes"]
     layout = LogLayout.detect(columns, trial="loop_n")
