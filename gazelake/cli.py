@@ -90,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gazelake", description="Gaze and pupil analytics for whole studies.")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(job: Callable[[SparkSession, Arguments], None], *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        job: Callable[[SparkSession, Arguments], None], *options: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__.strip("_").replace("_", "-"), help=job.__doc__, parents=options)
         added.add_argument("input", help="the folder to read")
         added.add_argument("output", help="the folder to publish in")

@@ -79,7 +79,9 @@ def fit_growth_curves(observations: DataFrame, degree: int = 2, tolerance: float
 
     Rows without a participant or a picture are left out. A null cohort or trial type has a curve of its own.
     """
-    observations = materialize(observations.select(*_FACTORS, *_CURVE, "epoch", "dilation").dropna(subset=list(_FACTORS)))
+    observations = materialize(
+        observations.select(*_FACTORS, *_CURVE, "epoch", "dilation").dropna(subset=list(_FACTORS))
+    )
     curves = observations.select(_CURVE).distinct().orderBy(_CURVE).take(MAX_CURVES + 1)
     if len(curves) > MAX_CURVES:
         raise ValueError(f"more than {MAX_CURVES} combinations of cohort and trial type: are these really conditions?")
@@ -112,7 +114,9 @@ def fit_growth_curves(observations: DataFrame, degree: int = 2, tolerance: float
         table.select(F.col("level").cast(observations.schema[factor].dataType).alias(factor), effect.alias("effect"))
         for factor, table in zip(_FACTORS, effects)
     )
-    spreads = dict(zip(("participant_sd", "picture_sd", "residual_sd"), map(F.lit, np.sqrt([*variances, noise]).tolist())))
+    spreads = dict(
+        zip(("participant_sd", "picture_sd", "residual_sd"), map(F.lit, np.sqrt([*variances, noise]).tolist()))
+    )
     return GrowthCurves(
         _curve_table(observations, design, coefficients, covariance).withColumns(spreads),
         _coefficient_table(observations, design, coefficients, covariance),
@@ -184,7 +188,9 @@ def _refit_factor(
     """One factor's effects given the other's, adding up to zero, and a measure of their size per column."""
     explained = dict.fromkeys(columns, F.lit(0.0))
     if other_effects is not None:
-        known = other_effects.select(F.col("level").cast(cells.schema[other].dataType).alias(other), F.struct(*columns).alias("other"))
+        known = other_effects.select(
+            F.col("level").cast(cells.schema[other].dataType).alias(other), F.struct(*columns).alias("other")
+        )
         cells = join_groups(cells, known, [other])
         explained = {name: F.col("n") * F.col("other")[name] for name in columns}
     levels = materialize(
@@ -213,7 +219,9 @@ def _absorbed_products(effects: DataFrame, columns: list[str]) -> np.ndarray:
     return np.reshape([values for _, *values in sorted(rows)], (-1, len(columns)))
 
 
-def _curve_table(observations: DataFrame, design: _Design, coefficients: np.ndarray, covariance: np.ndarray) -> DataFrame:
+def _curve_table(
+    observations: DataFrame, design: _Design, coefficients: np.ndarray, covariance: np.ndarray
+) -> DataFrame:
     powers = design.powers()
     variance = sum(
         design.entry(np.diagonal(covariance, abs(row - column)), min(row, column)) * powers[row] * powers[column]
@@ -228,7 +236,9 @@ def _curve_table(observations: DataFrame, design: _Design, coefficients: np.ndar
     )
 
 
-def _coefficient_table(observations: DataFrame, design: _Design, coefficients: np.ndarray, covariance: np.ndarray) -> DataFrame:
+def _coefficient_table(
+    observations: DataFrame, design: _Design, coefficients: np.ndarray, covariance: np.ndarray
+) -> DataFrame:
     errors = np.sqrt(np.abs(np.diagonal(covariance)))
     terms = {
         f"log_epoch^{term}": {"estimate": design.entry(coefficients, term), "std_error": design.entry(errors, term)}

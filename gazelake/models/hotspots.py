@@ -53,7 +53,9 @@ def _grid_centers(points: DataFrame, spots: int, seed: int) -> DataFrame:
         return pd.DataFrame({"stimuli": key[0], "x": centers[:, 0], "y": centers[:, 1]}).round(_DECIMALS)
 
     return (
-        points.groupBy("stimuli", F.floor(F.col("x") / _GRID_PX).alias("column"), F.floor(F.col("y") / _GRID_PX).alias("row"))
+        points.groupBy(
+            "stimuli", F.floor(F.col("x") / _GRID_PX).alias("column"), F.floor(F.col("y") / _GRID_PX).alias("row")
+        )
         .agg(*[F.round(_mean(axis), _DECIMALS).alias(axis) for axis in "xy"], F.sum("count").alias("count"))
         .groupBy("stimuli")
         .applyInPandas(cluster, "stimuli string, x double, y double")
@@ -62,7 +64,9 @@ def _grid_centers(points: DataFrame, spots: int, seed: int) -> DataFrame:
     )
 
 
-def _kmeans(positions: np.ndarray, weights: np.ndarray, spots: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _kmeans(
+    positions: np.ndarray, weights: np.ndarray, spots: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and the centres of weighted k-means from k-means++ seeds."""
 
     def distances(centers: np.ndarray) -> np.ndarray:
@@ -99,7 +103,9 @@ def _lloyd_pass(points: DataFrame, state: DataFrame, spots: int) -> DataFrame:
     clusters = assigned.groupBy("stimuli", "center").agg(
         F.sum("count").alias("samples"),
         F.sqrt(_mean("squared")).alias("spread"),
-        F.when(F.hypot(mean["x"] - F.col("center.x"), mean["y"] - F.col("center.y")) > _SETTLED_WITHIN_PX, mean).alias("moved"),
+        F.when(
+            F.hypot(mean["x"] - F.col("center.x"), mean["y"] - F.col("center.y")) > _SETTLED_WITHIN_PX, mean
+        ).alias("moved"),
         F.when(F.count("*") > 1, F.max(F.struct("squared", F.struct("x", "y").alias("point")))).alias("remotest"),
     )
     added = F.when(F.count("*") < spots, F.max("remotest")["point"])

@@ -27,7 +27,11 @@ def _generator(*entropy: int) -> np.random.Generator:
 
 
 def bootstrap_bands(
-    courses: DataFrame, resamples: int = 5000, level: float = 0.95, seed: int = 0, block_size: int = PARTICIPANTS_PER_TASK
+    courses: DataFrame,
+    resamples: int = 5000,
+    level: float = 0.95,
+    seed: int = 0,
+    block_size: int = PARTICIPANTS_PER_TASK,
 ) -> DataFrame:
     """Percentile bands around the mean of the participants' ``dilation``, per cohort, trial type and epoch."""
     keys = ["cohort", "trial_type", "epoch"]
@@ -56,7 +60,13 @@ def bootstrap_bands(
         courses.groupBy("group", *keys)
         .agg(F.count("*").alias("participant_count"), F.avg("dilation").alias("mean_dilation"))
         .join(bands, "group", "left")
-        .select(*keys, "participant_count", "mean_dilation", F.col("band")[0].alias("ci_low"), F.col("band")[1].alias("ci_high"))
+        .select(
+            *keys,
+            "participant_count",
+            "mean_dilation",
+            F.col("band")[0].alias("ci_low"),
+            F.col("band")[1].alias("ci_high"),
+        )
     )
 
 
@@ -97,7 +107,9 @@ def cluster_test(
     variance = observed_variance + 4 * kept * flipped / (n * (n - 1))
     deviation = F.when(variance > 1e-14 * observed_variance, F.sqrt(variance))
     relabelled = sums.join(contrast, "epoch").withColumn("t", t_statistic((kept - flipped) / n, deviation, n))
-    largest = _clusters(relabelled, ["relabelling"], threshold).groupBy("relabelling").agg(F.max(F.abs("mass")).alias("mass"))
+    largest = (
+        _clusters(relabelled, ["relabelling"], threshold).groupBy("relabelling").agg(F.max(F.abs("mass")).alias("mass"))
+    )
 
     as_massive = F.size(F.filter("by_chance", lambda mass: mass >= F.abs("mass") - _MASS_TOLERANCE))
     return (

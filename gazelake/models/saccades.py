@@ -89,7 +89,13 @@ def fit_saccade_classifier(samples: DataFrame, held_out: Column) -> SaccadeFit:
         .dropna(subset="in_saccade")
         .withColumn("held_out", held_out)
     )
-    counts = materialize(flagged.groupBy(*_FEATURES, "in_saccade", "held_out").count().repartition(1).sortWithinPartitions(*_FEATURES, "in_saccade"))
+    # These few rows go into one sorted file, which makes the fit the same in every run.
+    counts = materialize(
+        flagged.groupBy(*_FEATURES, "in_saccade", "held_out")
+        .count()
+        .repartition(1)
+        .sortWithinPartitions(*_FEATURES, "in_saccade")
+    )
     training = counts.where(~F.col("held_out")).withColumn("label", F.col("in_saccade").cast("double"))
     model = None
     if training.select("label").distinct().count() == 2:

@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gazelake.functions.statistics import varies
 from gazelake.models.iteration import until_settled
@@ -81,6 +80,8 @@ def _trim_in_passes(counts: DataFrame, keys: list[str], deviations: float) -> Da
             .withColumn("settled", stays(F.col("kept_min")) & stays(F.col("kept_max")))
         )
 
-    untrimmed = describe(counts, keys).withColumnsRenamed({stat: f"kept_{stat}" for stat in ("min", "max", "mean", "sd")})
+    untrimmed = describe(counts, keys).withColumnsRenamed(
+        {stat: f"kept_{stat}" for stat in ("min", "max", "mean", "sd")}
+    )
     untrimmed = materialize(untrimmed.withColumns({"rounds": F.lit(0), "kept": F.col("n")}))
     return until_settled(untrimmed, remove_once).select(*keys, *_FIGURES.names)

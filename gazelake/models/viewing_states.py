@@ -61,21 +61,34 @@ class ViewingModel:
 
     def states_table(self, spark: SparkSession) -> DataFrame:
         rows = [
-            (state + 1, float(self.start[state]), float(np.expm1(duration)), float(np.expm1(jump)), *np.sqrt(variances).tolist())
+            (
+                state + 1,
+                float(self.start[state]),
+                float(np.expm1(duration)),
+                float(np.expm1(jump)),
+                *np.sqrt(variances).tolist(),
+            )
             for state, ((duration, jump), variances) in enumerate(zip(self.means, self.variances))
         ]
         figures = ("start_probability", "typical_duration_ms", "typical_jump_px", "log_duration_sd", "log_jump_sd")
-        return spark.createDataFrame(pd.DataFrame(rows), ", ".join(["state int", *(f"{name} double" for name in figures)]))
+        return spark.createDataFrame(
+            pd.DataFrame(rows), ", ".join(["state int", *(f"{name} double" for name in figures)])
+        )
 
     def transitions_table(self, spark: SparkSession) -> DataFrame:
-        rows = [(origin + 1, target + 1, float(chance)) for (origin, target), chance in np.ndenumerate(self.transitions)]
+        rows = [
+            (origin + 1, target + 1, float(chance)) for (origin, target), chance in np.ndenumerate(self.transitions)
+        ]
         return spark.createDataFrame(pd.DataFrame(rows), "from_state int, to_state int, probability double")
 
 
 def scan_paths(dwells: DataFrame, origin: tuple[float, float]) -> DataFrame:
     """One row per trial with its ``dwells`` in order. The first jump starts at ``origin``, the fixation cross."""
     departures = dwells.select(
-        *TRIAL, (F.col("dwell_no") + 1).alias("dwell_no"), F.col("mean_x").alias("from_x"), F.col("mean_y").alias("from_y")
+        *TRIAL,
+        (F.col("dwell_no") + 1).alias("dwell_no"),
+        F.col("mean_x").alias("from_x"),
+        F.col("mean_y").alias("from_y"),
     )
     jump = F.hypot(F.col("mean_x") - F.col("from_x"), F.col("mean_y") - F.col("from_y"))
     dwell = F.struct(
@@ -106,12 +119,16 @@ def fit_viewing_model(paths: DataFrame, states: int = 3, tolerance: float = 1e-3
         means = (totals["sums"].reshape(states, -1) + _PRIOR * model.means) / weight
         squares = (totals["squares"].reshape(states, -1) + _PRIOR * (model.variances + model.means**2)) / weight
         moves = totals["moves"].reshape(states, states)
-        model = ViewingModel(_shares(totals["starts"]), _shares(moves), means, np.maximum(squares - means**2, _MIN_VARIANCE))
+        model = ViewingModel(
+            _shares(totals["starts"]), _shares(moves), means, np.maximum(squares - means**2, _MIN_VARIANCE)
+        )
         previous, likelihood = likelihood, totals["likelihood"][0] / totals["weight"].sum()
         if likelihood - previous < tolerance:
             break
     order = np.argsort(model.means[:, _FEATURES.index("log_jump")], kind="stable")
-    return ViewingModel(model.start[order], model.transitions[np.ix_(order, order)], model.means[order], model.variances[order])
+    return ViewingModel(
+        model.start[order], model.transitions[np.ix_(order, order)], model.means[order], model.variances[order]
+    )
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
@@ -142,7 +159,9 @@ def _expected_counts(paths: DataFrame, model: ViewingModel) -> dict[str, np.ndar
                 "squares": chances.T @ features**2,
                 "likelihood": likelihood,
             }
-            yield pd.DataFrame([(name, *entry) for name, values in counts.items() for entry in enumerate(np.ravel(values))])
+            yield pd.DataFrame(
+                [(name, *entry) for name, values in counts.items() for entry in enumerate(np.ravel(values))]
+            )
 
     totals = (
         paths.select(*[F.col("dwells")[name].alias(name) for name in _FEATURES])
@@ -160,13 +179,17 @@ def label_dwells(paths: DataFrame, model: ViewingModel) -> DataFrame:
     @F.pandas_udf("array<array<double>>")
     def state_chances(durations: pd.Series, jumps: pd.Series) -> pd.Series:
         features, lengths = _observations(durations, jumps)
-        return pd.Series([list(path) for path in np.split(model.posteriors(features, lengths)[0], np.cumsum(lengths)[:-1])])
+        return pd.Series(
+            [list(path) for path in np.split(model.posteriors(features, lengths)[0], np.cumsum(lengths)[:-1])]
+        )
 
     chances = state_chances(*[F.col("dwells")[name] for name in _FEATURES])
     best = F.array_max("chances")
     return (
         paths.withColumn("chances", chances)
         .select(*TRIAL, F.inline(F.arrays_zip("dwells", "chances")))
-        .select(*TRIAL, "dwells.*", F.array_position("chances", best).cast("int").alias("state"), best.alias("probability"))
+        .select(
+            *TRIAL, "dwells.*", F.array_position("chances", best).cast("int").alias("state"), best.alias("probability")
+        )
         .drop(*_FEATURES)
     )

@@ -33,7 +33,10 @@ def pick_columns(
     return [
         name
         for name in columns
-        if name in span or name.startswith(starts_with) or name.endswith(ends_with) or any(part in name for part in parts)
+        if name in span
+        or name.startswith(starts_with)
+        or name.endswith(ends_with)
+        or any(part in name for part in parts)
     ]
 
 

@@ -51,7 +51,9 @@ def describe(counts: DataFrame, keys: Sequence[str], **positions: Position) -> D
     """
     small, large = split_by_size(counts, keys, MAX_VALUES_PER_TASK)
     described = _describe_ranked(_rank_whole(small, keys), keys, positions)
-    return described if large is None else described.union(_describe_ranked(_rank_in_slices(large, keys), keys, positions))
+    if large is None:
+        return described
+    return described.union(_describe_ranked(_rank_in_slices(large, keys), keys, positions))
 
 
 def _weight() -> Column:

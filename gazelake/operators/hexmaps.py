@@ -14,7 +14,6 @@ from gazelake.functions.hexgrid import HexGrid
 from gazelake.functions.statistics import clamp
 from gazelake.operators.columns import stack
 from gazelake.operators.distributions import describe, value_counts
-from gazelake.operators.groups import join_groups
 from gazelake.schemas import EYES, SESSION
 from gazelake.scratch import materialize
 
@@ -111,7 +110,9 @@ def clamp_maps(maps: DataFrame, margin: float = 0.2) -> DataFrame:
     inset = margin * (highest - lowest)
     return (
         maps.unpivot([*_EYE_MAP, "measure", "cell_id"], ["pupil_med", "pupil_sd"], "statistic", "value")
-        .select(*map_keys, "cell_id", "value", (lowest + inset).alias("limit_low"), (highest - inset).alias("limit_high"))
+        .select(
+            *map_keys, "cell_id", "value", (lowest + inset).alias("limit_low"), (highest - inset).alias("limit_high")
+        )
         .withColumn("clamped", clamp(F.col("value"), F.col("limit_low"), F.col("limit_high")))
     )
 

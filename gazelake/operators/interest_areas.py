@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import gaze, is_tracked
 from gazelake.operators.distributions import describe
-from gazelake.operators.groups import join_groups
 from gazelake.operators.sequences import nearest_values, with_chunk
 from gazelake.schemas import TRIAL
 from gazelake.scratch import materialize
@@ -24,7 +23,9 @@ def area_dwell(rows: DataFrame, baselines: DataFrame, areas: DataFrame) -> DataF
     """Per showing of a picture and each of its areas: how much and how soon it was looked at, and the median
     pupil size there relative to the trial's baseline. Areas that were never looked at have a row too."""
     visit = [*TRIAL, "area_id"]
-    showings = rows.groupBy(_SHOWING).agg(F.count_if(is_tracked()).alias("tracked"), F.min("timestamp_ms").alias("onset_ms"))
+    showings = rows.groupBy(_SHOWING).agg(
+        F.count_if(is_tracked()).alias("tracked"), F.min("timestamp_ms").alias("onset_ms")
+    )
     sizes = materialize(
         _hits(rows, areas)
         .groupBy(*visit, F.col("comb_pupil_size").alias("value"))

@@ -56,7 +56,9 @@ def marker_matches(samples: DataFrame, trial_log: DataFrame, layout: LogLayout =
     markers = trial_markers(trial_log, layout)
     instants = markers.where(marker.isNotNull()).groupBy("session_id", "marker_ms").agg(F.count("*").alias("sharing"))
     # A full join keeps the buckets without markers, one of which can hold the next sample.
-    events = instants.withColumn("bucket", bucket_of(marker)).join(clock_buckets(samples), ["session_id", "bucket"], "full")
+    events = instants.withColumn("bucket", bucket_of(marker)).join(
+        clock_buckets(samples), ["session_id", "bucket"], "full"
+    )
     events = events.select(
         "session_id",
         "marker_ms",
@@ -69,7 +71,9 @@ def marker_matches(samples: DataFrame, trial_log: DataFrame, layout: LogLayout =
     waits = (
         nearest_values(events, SESSION, ["time", "is_marker"], later={"next_opening": next_opening})
         .where(F.col("is_marker") == 1)
-        .select("session_id", marker, "sharing", (F.coalesce("next_in_bucket", "next_opening") - marker).alias("wait_ms"))
+        .select(
+            "session_id", marker, "sharing", (F.coalesce("next_in_bucket", "next_opening") - marker).alias("wait_ms")
+        )
     )
     status = (
         F.when(marker.isNull(), "unlogged")
@@ -98,7 +102,9 @@ def log_problems(trial_log: DataFrame, pictures: DataFrame, layout: LogLayout =
     """One row per log row and problem with its trial number, its markers or its picture."""
     rows = trial_rows(trial_log, layout)
     trials = rows.groupBy(TRIAL).agg(F.min("row_no").alias("first_row_no"))
-    successors = trials.select("session_id", (F.col("trial").cast("long") + 1).alias("trial"), F.lit(True).alias("follows"))
+    successors = trials.select(
+        "session_id", (F.col("trial").cast("long") + 1).alias("trial"), F.lit(True).alias("follows")
+    )
     rows = join_groups(join_groups(rows, trials, TRIAL), successors, TRIAL, "left")
     rows = rows.join(pictures.select("stimuli", F.lit(True).alias("is_known")), "stimuli", "left")
 

@@ -60,7 +60,9 @@ def bridge_pupil_gaps(samples: DataFrame, max_bridge_ms: int = MAX_BRIDGE_MS) ->
     The estimate is null if those lie more than ``max_bridge_ms`` apart, or at the ends of a recording.
     """
     time, size = F.col("timestamp_ms"), F.col("size")
-    sizes = samples.select("session_id", time, F.when(F.col("comb_pupil_size") > 0, F.col("comb_pupil_size")).alias("size"))
+    sizes = samples.select(
+        "session_id", time, F.when(F.col("comb_pupil_size") > 0, F.col("comb_pupil_size")).alias("size")
+    )
     measured_at = F.when(size.isNotNull(), time)
     gaps = nearest_values(
         with_chunk(sizes),

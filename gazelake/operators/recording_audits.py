@@ -29,7 +29,11 @@ def sample_counts(samples: DataFrame) -> DataFrame:
 
 
 def inventory(
-    samples: DataFrame, trial_log: DataFrame, recordings: DataFrame, deliveries: DataFrame, layout: LogLayout = LogLayout()
+    samples: DataFrame,
+    trial_log: DataFrame,
+    recordings: DataFrame,
+    deliveries: DataFrame,
+    layout: LogLayout = LogLayout(),
 ) -> DataFrame:
     """One row per session known to any of the tables, with what each of them has for it."""
     holdings = [
@@ -106,7 +110,9 @@ def binocular_agreement(samples: DataFrame) -> DataFrame:
     (left_x, left_y), (right_x, right_y) = gaze("left"), gaze("right")
     disparities = value_counts(samples, SESSION, F.hypot(left_x - right_x, left_y - right_y))
     medians = describe(disparities, SESSION).select("session_id", F.col("median").alias("median_disparity"))
-    states = {"both_eyes": left & right, "left_only": left & ~right, "right_only": ~left & right, "neither": ~left & ~right}
+    states = {
+        "both_eyes": left & right, "left_only": left & ~right, "right_only": ~left & right, "neither": ~left & ~right
+    }
     return (
         samples.groupBy(SESSION)
         .agg(

@@ -95,7 +95,11 @@ def preprocess_deliveries(
 def _why_no_epochs(deliveries: DataFrame, processed: ProcessedDeliveries) -> DataFrame:
     for name, rows in (("log_rows", processed.trial_log), ("samples", processed.samples)):
         deliveries = deliveries.join(rows.groupBy("delivery_id").agg(F.count("*").alias(name)), "delivery_id", "left")
-    reason = F.when(F.col("samples").isNull(), "no_samples").when(F.col("log_rows").isNull(), "no_log").otherwise("no_epochs")
+    reason = (
+        F.when(F.col("samples").isNull(), "no_samples")
+        .when(F.col("log_rows").isNull(), "no_log")
+        .otherwise("no_epochs")
+    )
     return deliveries.select("session_id", "delivery_id", reason.alias("reason"))
 
 

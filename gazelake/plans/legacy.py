@@ -116,8 +116,12 @@ def preprocess_legacy(samples: DataFrame, output_folder: str, settings: LegacySe
 
 
 def _write_preprocessed(study: LegacyStudy, version: Version) -> None:
-    stages = (study.raw_epochs, study.fixation_baselines, study.prefixation_baselines)
-    raw, fixation, prefixation = side_by_side(version.spark, *[lambda stage=stage: materialize(stage()) for stage in stages])
+    raw, fixation, prefixation = side_by_side(
+        version.spark,
+        partial(materialize, study.raw_epochs()),
+        partial(materialize, study.fixation_baselines()),
+        partial(materialize, study.prefixation_baselines()),
+    )
     normalized = epochs.normalize_legacy_epochs(raw, fixation, prefixation)
     tables = {"epochs": normalized, "fixation": fixation, "prefixation": prefixation}
     side_by_side(

@@ -43,7 +43,7 @@ def learn_trial_decoder(study: Study, output_folder: str) -> Version:
 
 
 def learn_saccades(samples: DataFrame, output_folder: str) -> Version:
-    """Publish the ``predictions``, the ``held_out`` precision and recall on a fifth of the sessions, and the ``model``."""
+    """Publish the ``model``, its ``predictions``, and its precision and recall on the ``held_out`` sessions."""
     with Output(samples.sparkSession, output_folder).publish() as version:
         fit = saccades.fit_saccade_classifier(distinct_samples(clean_samples(samples)), F.pmod("session_id", 5) == 1)
         version.write_all({"predictions": fit.predictions, "held_out": fit.scores})
@@ -69,7 +69,7 @@ def learn_viewing_states(study: Study, output_folder: str, states: int = 3) -> V
 
 
 def learn_growth_curves(study: Study, recordings: DataFrame, participants: DataFrame, output_folder: str) -> Version:
-    """Publish the fitted ``curves``, their ``coefficients``, the ``participant_effects`` and the ``picture_effects``."""
+    """Publish the fitted ``curves`` and ``coefficients``, and the ``participant_effects`` and ``picture_effects``."""
     with Output(study.spark, output_folder).publish() as version:
         people = responses.with_cohort(recordings.select("session_id", "participant_id"), participants)
         fit = growth_curves.fit_growth_curves(responses.dilations(study.epochs()).join(people, SESSION))

@@ -34,14 +34,20 @@ def preprocess(
 
 
 def combine(
-    samples: DataFrame, trial_log: DataFrame, output_folder: str | None = None, settings: StudySettings = StudySettings()
+    samples: DataFrame,
+    trial_log: DataFrame,
+    output_folder: str | None = None,
+    settings: StudySettings = StudySettings(),
 ) -> DataFrame:
     """The labelled samples. Given an output folder, they are published there as CSV per session."""
     return _publish_stage("combined", Study.of(samples, trial_log, settings).combined(), output_folder)
 
 
 def normalize(
-    samples: DataFrame, trial_log: DataFrame, output_folder: str | None = None, settings: StudySettings = StudySettings()
+    samples: DataFrame,
+    trial_log: DataFrame,
+    output_folder: str | None = None,
+    settings: StudySettings = StudySettings(),
 ) -> DataFrame:
     """The normalised samples. Given an output folder, they are published there as CSV per session."""
     return _publish_stage("normalized", Study.of(samples, trial_log, settings).normalized(), output_folder)
@@ -71,7 +77,9 @@ def _publish_stage(stage: str, rows: DataFrame, output_folder: str | None) -> Da
 
 
 def _save_stages(version: Version, stages: dict[str, DataFrame]) -> None:
-    side_by_side(version.spark, *[partial(write_session_csv, rows, version.path(stage)) for stage, rows in stages.items()])
+    side_by_side(
+        version.spark, *[partial(write_session_csv, rows, version.path(stage)) for stage, rows in stages.items()]
+    )
 
 
 def _manifest(rows: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ class ResumableRun:
                 self._run_wave(pending.where(in_wave), in_wave, earlier_starts + 1)
 
     def _sessions(self) -> DataFrame:
-        logged = log_rows(self._trial_log, self._settings.log).groupBy(SESSION).agg(F.count("trial").alias("trial_rows"))
+        logged = (
+            log_rows(self._trial_log, self._settings.log).groupBy(SESSION).agg(F.count("trial").alias("trial_rows"))
+        )
         return sample_counts(self._samples).join(logged, SESSION, "full")
 
     def _waves(self, pending: DataFrame, waves: int) -> list[Column]:
@@ -53,7 +55,8 @@ class ResumableRun:
         if ends is None:
             return [] if self._output.versions() else [F.lit(True)]
         return [
-            (F.lit(True) if after is None else session > after) & (F.lit(True) if through is None else session <= through)
+            (F.lit(True) if after is None else session > after)
+            & (F.lit(True) if through is None else session <= through)
             for after, through in pairwise([None, *sorted(set(ends))[:-1], None])
         ]
 
@@ -78,4 +81,6 @@ def _ledger(sessions: DataFrame, saved: dict[str, DataFrame]) -> DataFrame:
         .when(F.col("epoch_rows") == 0, "no_epochs")
         .otherwise("done")
     )
-    return sessions.fillna(0, ["samples", "trial_rows", *counted]).select("session_id", status.alias("status"), "samples", *counted)
+    return sessions.fillna(0, ["samples", "trial_rows", *counted]).select(
+        "session_id", status.alias("status"), "samples", *counted
+    )

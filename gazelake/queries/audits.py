@@ -56,7 +56,8 @@ def empty_sample_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def binocular_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How often each eye was tracked in a recording, and how well the two agree."""
-    return recording_audits.binocular_agreement(distinct_samples(clean_samples(read_table(spark, folder, "gaze_samples"))))
+    samples = clean_samples(read_table(spark, folder, "gaze_samples"))
+    return recording_audits.binocular_agreement(distinct_samples(samples))
 
 
 def calibration_offset(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,9 @@ def hex_dense_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The stimulus samples in well-visited cells, each with its cell's centre, count and share."""
     rows = Study.load(spark, folder).stimulus_rows(STIMULUS_AREA)
     sample = ["session_id", "timestamp_ms", "row_no", "trial", "comb_gaze_x", "comb_gaze_y", "comb_pupil_size"]
-    return hexmaps.dense_samples(rows, _PICTURE_GRID).select(*sample, "cell_id", "hex_x", "hex_y", "count", "hex_ncount")
+    return hexmaps.dense_samples(rows, _PICTURE_GRID).select(
+        *sample, "cell_id", "hex_x", "hex_y", "count", "hex_ncount"
+    )
 
 
 def hex_pupil_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,4 +58,5 @@ def mixed_growth_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 def gaze_state_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every dwell with the hidden viewing state that it most likely belongs to."""
-    return modelling.learn_viewing_states(Study.load(spark, folder), fresh_folder(spark, "viewing-states")).read("dwells")
+    version = modelling.learn_viewing_states(Study.load(spark, folder), fresh_folder(spark, "viewing-states"))
+    return version.read("dwells")

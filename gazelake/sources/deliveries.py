@@ -134,7 +134,9 @@ class LogFiles:
         return trials.select("delivery_id", F.lit("log").alias("kind"), _filled_pattern())
 
     def _accepted(self) -> DataFrame:
-        return self._records.where((F.array_size("cells") == F.col("width")) & F.array_contains(_filled_pattern(), True))
+        return self._records.where(
+            (F.array_size("cells") == F.col("width")) & F.array_contains(_filled_pattern(), True)
+        )
 
     @staticmethod
     def _typed(field: StructField) -> Column:
@@ -156,7 +158,10 @@ def column_profile(samples: SampleFiles, logs: LogFiles) -> DataFrame:
         .count()
         .select("*", F.posexplode("filled").alias("index", "is_filled"))
         .groupBy("delivery_id", "kind", (F.col("index") + 1).alias("position"))
-        .agg(F.sum("count").alias("records"), F.sum(F.col("count") * F.col("is_filled").cast("int")).alias("filled_cells"))
+        .agg(
+            F.sum("count").alias("records"),
+            F.sum(F.col("count") * F.col("is_filled").cast("int")).alias("filled_cells"),
+        )
     )
     return (
         header_fields(samples, logs)

@@ -55,7 +55,9 @@ class KeyedTable:
         numbers = set(self._in_force(listings).agg(F.collect_set("version")).first()[0])
         if not numbers:
             return self._nothing(schema)
-        rows = self.output.spark.read.parquet(*[version.path(self.name) for version in versions if version.number in numbers])
+        rows = self.output.spark.read.parquet(
+            *[version.path(self.name) for version in versions if version.number in numbers]
+        )
         return self._current(self._matching(rows, wanted), listings).select(schema.names)
 
     def known_keys(self, wanted: DataFrame, schema: StructType) -> DataFrame:

@@ -52,7 +52,9 @@ def read_raw_files(
 
 def _text_files(spark: SparkSession, root: str, names: str, whole: bool) -> DataFrame:
     text = spark.read.text(root, wholetext=whole, pathGlobFilter=names, recursiveFileLookup=True)
-    return text.withColumns({"file": F.col("_metadata.file_path"), "modified": F.col("_metadata.file_modification_time")})
+    return text.withColumns(
+        {"file": F.col("_metadata.file_path"), "modified": F.col("_metadata.file_modification_time")}
+    )
 
 
 def _parent(path: Column) -> Column:

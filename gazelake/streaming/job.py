@@ -43,7 +43,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job, or go on where it stopped. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.output.folder}/checkpoint")
+        checkpoint = f"{self.output.folder}/checkpoint"
+        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -38,7 +38,12 @@ class TrackingWindows(StreamJob):
     """Gaze loss, blinks and mean pupil size in sliding windows of each session's clock."""
 
     def __init__(
-        self, spark: SparkSession, output_folder: str, slide_ms: int = 1000, slides_per_window: int = 2, screen: Region = SCREEN
+        self,
+        spark: SparkSession,
+        output_folder: str,
+        slide_ms: int = 1000,
+        slides_per_window: int = 2,
+        screen: Region = SCREEN,
     ) -> None:
         super().__init__(spark, output_folder)
         require_positive(slide_ms=slide_ms, slides_per_window=slides_per_window)
@@ -100,7 +105,9 @@ class LossAlerts(StreamJob):
     """Stretches without gaze. Lost samples at most ``max_step_ms`` apart are one stretch, even with tracked
     samples between them, and a stretch of ``min_duration_ms`` raises an alert."""
 
-    def __init__(self, spark: SparkSession, output_folder: str, max_step_ms: int = 50, min_duration_ms: int = 300) -> None:
+    def __init__(
+        self, spark: SparkSession, output_folder: str, max_step_ms: int = 50, min_duration_ms: int = 300
+    ) -> None:
         super().__init__(spark, output_folder)
         self._max_step_ms, self._min_duration_ms = max_step_ms, min_duration_ms
         self._lost = KeyedTable(self.output, "lost_samples", MINUTE, accumulates=True)
@@ -117,7 +124,8 @@ class LossAlerts(StreamJob):
         sessions = revised.select(SESSION)
         unchanged = self._pieces.lookup(sessions, revised.schema).join(revised, list(MINUTE), "left_anti")
         stretches = join_pieces(revised.unionByName(unchanged), SESSION, self._max_step_ms)
-        self._alerts.write(version, stretches.where(F.col("end_ms") - F.col("start_ms") >= self._min_duration_ms), sessions)
+        alerts = stretches.where(F.col("end_ms") - F.col("start_ms") >= self._min_duration_ms)
+        self._alerts.write(version, alerts, sessions)
 
     def result(self) -> DataFrame:
         return self._alerts.read().withColumnRenamed("samples", "lost_samples")

@@ -176,7 +176,9 @@ class DeliveryInbox(StreamJob):
 
         stored = self._status.lookup(arrived, StructType([DELIVERIES["delivery_id"], *self._FIGURES]))
         figures = self._figures(chosen, processed, epochs).unionByName(stored.join(chosen, "delivery_id", "left_anti"))
-        self._status.write(version, standing.join(figures, "delivery_id").select(*standing.columns, *self._FIGURES.names))
+        self._status.write(
+            version, standing.join(figures, "delivery_id").select(*standing.columns, *self._FIGURES.names)
+        )
 
     @staticmethod
     def _figures(chosen: DataFrame, processed: ProcessedDeliveries, epochs: DataFrame) -> DataFrame:

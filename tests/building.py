@@ -17,7 +17,10 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
 def sample(time: int, pupil: float | None = 500.0, x: float | None = 960.0, y: float | None = 300.0) -> dict:
     """A sample of session 1 in which all eyes agree."""
     measures = {"gaze_x": x, "gaze_y": y, "pupil_size": pupil}
-    return {"session_id": 1, "timestamp_ms": time} | {f"{eye}_{name}": value for eye in TRACKER_EYES for name, value in measures.items()}
+    return (
+        {"session_id": 1, "timestamp_ms": time}
+        | {f"{eye}_{name}": value for eye in TRACKER_EYES for name, value in measures.items()}
+    )
 
 
 def logged(trial: int, **values: object) -> dict:
@@ -27,7 +30,9 @@ def logged(trial: int, **values: object) -> dict:
     return keys | {columns.get(name, name): value for name, value in values.items()}
 
 
-def study_of(spark: SparkSession, samples: Iterable[dict], log: Iterable[dict], settings: StudySettings = StudySettings()) -> Study:
+def study_of(
+    spark: SparkSession, samples: Iterable[dict], log: Iterable[dict], settings: StudySettings = StudySettings()
+) -> Study:
     return Study.of(table(spark, "gaze_samples", samples), table(spark, "trial_log", log), settings)
 
 

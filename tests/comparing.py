@@ -35,7 +35,9 @@ def by_sql(name: str, folder: str, **replaced: pa.Table) -> pa.Table:
         return database.sql(sql.statement(name)).to_arrow_table()
 
 
-def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict], tolerance: float = 1e-9) -> None:
+def assert_same(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict], tolerance: float = 1e-9
+) -> None:
     """Equal names, types and rows. Doubles may differ by the tolerance, but a null is never a NaN."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     if isinstance(expected, list):

@@ -25,4 +25,7 @@ def stimulus_rows(folder: str, region: Region) -> pd.DataFrame:
 
 def distance_pupil_pairs(folder: str) -> dict[int, np.ndarray]:
     rows = within(frame("legacy_prepare_samples", folder), SCREEN, "average").dropna(subset="average_pupil_size")
-    return {session: pairs[["average_gaze_dist", "average_pupil_size"]].to_numpy().T for session, pairs in rows.groupby("session_id")}
+    return {
+        session: pairs[["average_gaze_dist", "average_pupil_size"]].to_numpy().T
+        for session, pairs in rows.groupby("session_id")
+    }

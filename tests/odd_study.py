@@ -15,7 +15,18 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import TimestampNTZType
 
-from gazelake.schemas import DELIVERIES, DOUBLE, GAZE_SAMPLES, INT, LOG_FILE, LONG, TEXT, TRACKER_MEASURES, TRIAL_LOG, schema
+from gazelake.schemas import (
+    DELIVERIES,
+    DOUBLE,
+    GAZE_SAMPLES,
+    INT,
+    LOG_FILE,
+    LONG,
+    TEXT,
+    TRACKER_MEASURES,
+    TRIAL_LOG,
+    schema,
+)
 from gazelake.settings import LogLayout
 
 SCHEMAS = {
@@ -35,10 +46,14 @@ SCHEMAS = {
     ),
     "deliveries": DELIVERIES,
     "delivery_lines": schema(delivery_id=LONG, line_no=LONG, line_text=TEXT),
-    "recordings": schema(session_id=LONG, participant_id=LONG, site=TEXT, sample_rate_hz=INT, recorded_at=TimestampNTZType()),
+    "recordings": schema(
+        session_id=LONG, participant_id=LONG, site=TEXT, sample_rate_hz=INT, recorded_at=TimestampNTZType()
+    ),
     "participants": schema(participant_id=LONG, cohort=TEXT),
     "pictures": schema(stimuli=TEXT, category=TEXT, luminance=DOUBLE),
-    "interest_areas": schema(area_id=LONG, stimuli=TEXT, area_name=TEXT, x_min=DOUBLE, x_max=DOUBLE, y_min=DOUBLE, y_max=DOUBLE),
+    "interest_areas": schema(
+        area_id=LONG, stimuli=TEXT, area_name=TEXT, x_min=DOUBLE, x_max=DOUBLE, y_min=DOUBLE, y_max=DOUBLE
+    ),
 }
 
 PICTURES = ["face.png", "scène, été.png", 'say "hi".png']
@@ -46,8 +61,12 @@ ODD_NAMES = [None, None, "", "NA", " face.png ", "FACE.png", "two\nlines\r\nand\
 LOST = [None, math.nan, math.inf, -math.inf]
 JUNK = [".", "", "NA", "NaN", "Infinity", "1e999", "0x1F", "1d", "1_0", "١٢", "--", "1.2.3", "e5", "+", "1 2"]
 ODD_NUMBERS = [" 512.5\t", "+6e2", "550.", ".5E3", "0", "-0"]
-ODD_CLOCKS = ["12.0", "1.3e1", "140e-1", " 15 ", "16.5", "17.00000000000000000001", "0e99", "-3", "1e19", "1e-400", "", "x"]
-ODD_CLOCKS += ["9007199254740993", "9007199254740992", "9223372036854775807", "9223372036854775808", "-9223372036854775808"]
+ODD_CLOCKS = [
+    "12.0", "1.3e1", "140e-1", " 15 ", "16.5", "17.00000000000000000001", "0e99", "-3", "1e19", "1e-400", "", "x"
+]
+ODD_CLOCKS += [
+    "9007199254740993", "9007199254740992", "9223372036854775807", "9223372036854775808", "-9223372036854775808"
+]
 
 Rows = list[dict]
 
@@ -73,7 +92,12 @@ def odd_tables(seed: int = 0) -> dict[str, Rows]:
         log += logged if session != 9 else []
     only_response = {"session_id": 20, "row_no": 1, "remember_loop_this_trial_n": 3, "et_responsetime": 7}
     only_negative = {"session_id": 21, "row_no": 1, "remember_loop_this_trial_n": -3, "et_fixationtime": 7}
-    log += [only_response, only_negative, {"session_id": 22, "row_no": 1}, only_response | {"session_id": 23, "et_responsetime": 8}]
+    log += [
+        only_response,
+        only_negative,
+        {"session_id": 22, "row_no": 1},
+        only_response | {"session_id": 23, "et_responsetime": 8},
+    ]
     samples += [{"session_id": session, "timestamp_ms": 7} for session in range(20, 24)]
 
     deliveries, lines = _deliveries(random)
@@ -97,7 +121,11 @@ def _gaze(random: Random, times: range) -> Rows:
             state = random.choices(["rest", "saccade", "blink", "away", "one eye", "gap"], [14, 3, 2, 1, 1, 1])[0]
             until = time + random.choice([8, 11, 50, 61, 130, 330])
             x = random.choice([540.0, 1380.0, *[round(random.uniform(500, 1400), 1) for _ in range(8)]])
-            y = 1100.0 if state == "away" else random.choice([0.0, 540.0, *[round(random.uniform(0, 600), 1) for _ in range(8)]])
+            y = (
+                1100.0
+                if state == "away"
+                else random.choice([0.0, 540.0, *[round(random.uniform(0, 600), 1) for _ in range(8)]])
+            )
         if state == "gap":
             continue
         size += random.uniform(-1, 1)
@@ -105,10 +133,17 @@ def _gaze(random: Random, times: range) -> Rows:
         row = {"timestamp_ms": time, "average_acceleration_x": random.choice([0.0, 12.5, math.nan])}
         for eye, shift in (("average", 0), ("left", -2), ("right", 3)):
             lost = state == "blink" or (state == "one eye" and eye != "right")
-            pupil = random.choices([round(size + shift * random.random()), 0, -5, None, 3 * round(size)], [600, 2, 1, 1, 2])[0]
-            values = {"gaze_x": x + shift, "gaze_y": y + shift if random.random() > 0.002 else None, "pupil_size": pupil}
+            pupil = random.choices(
+                [round(size + shift * random.random()), 0, -5, None, 3 * round(size)], [600, 2, 1, 1, 2]
+            )[0]
+            values = {
+                "gaze_x": x + shift, "gaze_y": y + shift if random.random() > 0.002 else None, "pupil_size": pupil
+            }
             row |= {f"{eye}_{name}": random.choice(LOST) if lost else value for name, value in values.items()}
-            row |= {f"{eye}_in_{kind}": 2 * (state == kind) if random.random() > 0.01 else None for kind in ("blink", "saccade")}
+            row |= {
+                f"{eye}_in_{kind}": 2 * (state == kind) if random.random() > 0.01 else None
+                for kind in ("blink", "saccade")
+            }
         rows.append(row)
     return rows
 
@@ -118,11 +153,19 @@ def _recording(random: Random, session: int, origin: int, period: int, trials: i
     first_row, trial = (4093, 4092) if session == 0 else (1, -2 if session == 1 else -1)
     for row_no in range(first_row, first_row + trials):
         markers, start = [], time
-        for duration in (random.choice([60, 300, 900]), 20, random.choice([100, 400, 404, 500, 504, 780, 1000]), 20, 60):
-            markers.append(random.choices([time, None, time + 1, *markers[-1:], start - 60], [20, 1, 1, 1, 1][: 4 + bool(markers)])[0])
+        for duration in (
+            random.choice([60, 300, 900]), 20, random.choice([100, 400, 404, 500, 504, 780, 1000]), 20, 60
+        ):
+            markers.append(
+                random.choices(
+                    [time, None, time + 1, *markers[-1:], start - 60], [20, 1, 1, 1, 1][: 4 + bool(markers)]
+                )[0]
+            )
             time += duration
         recorded = _gaze(random, range(start, time, period))
-        fault = random.choice([{}] * 8 + [{"average_pupil_size": 0.0}, {"average_gaze_x": None}, {"left_pupil_size": None}])
+        fault = random.choice(
+            [{}] * 8 + [{"average_pupil_size": 0.0}, {"average_gaze_x": None}, {"left_pupil_size": None}]
+        )
         fault_ends = random.choice([time, (start + time) // 2])
         samples += [row | fault if row["timestamp_ms"] < fault_ends else row for row in recorded]
         trial += random.choice([1, 1, 1, 1, 0, 2])
@@ -154,19 +197,33 @@ def _legacy_samples(random: Random) -> Rows:
     rows = []
     for session in range(4):
         time = -1500
-        screens = [(None, None)] + [(trial, block) for trial in range(session * 2) for block in ("fixationtime", "stimulustime", "texttime")]
+        screens = (
+            [(None, None)]
+            + [(trial, block) for trial in range(session * 2) for block in ("fixationtime", "stimulustime", "texttime")]
+        )
         for trial, block in screens:
-            labels = {"trials_this_n": random.choice([trial] * 15 + [None]), "block": random.choice([block] * 15 + [None, "Texttime"])}
-            attributes = {"stimuli": random.choice(PICTURES + ODD_NAMES), "correct_ans": "left", "key_resp_rt": random.choice([0.5, math.nan])}
+            labels = {
+                "trials_this_n": random.choice([trial] * 15 + [None]),
+                "block": random.choice([block] * 15 + [None, "Texttime"]),
+            }
+            attributes = {
+                "stimuli": random.choice(PICTURES + ODD_NAMES),
+                "correct_ans": "left",
+                "key_resp_rt": random.choice([0.5, math.nan]),
+            }
             times = range(time, time + random.choice([80, 320, 610]), 1 + session % 2)
             for row in _gaze(random, times):
                 if random.random() < 0.003:
-                    attributes |= random.choice([{"stimuli": None}, {"group_label": "b"}, {"key_resp_rt": 0.25}, {"key_resp_corr": 1}])
+                    attributes |= random.choice(
+                        [{"stimuli": None}, {"group_label": "b"}, {"key_resp_rt": 0.25}, {"key_resp_corr": 1}]
+                    )
                 measures = {name: _as_text(random, row[name]) for name in TRACKER_MEASURES}
                 rows.append({"session_id": session, **row, **labels, **attributes, **measures})
             time = times.stop
     # Too few pairs, just enough, a constant distance, a constant pupil, an exact line, and a far outlier.
-    pairs = [[(1, 5), (2, 7)], [(1, 5), (2, 7), (3, 6)], [(4, 5), (4, 7), (4, 6), (4, 9)], [(1, 5), (2, 5), (3, 5), (7, 5)]]
+    pairs = [
+        [(1, 5), (2, 7)], [(1, 5), (2, 7), (3, 6)], [(4, 5), (4, 7), (4, 6), (4, 9)], [(1, 5), (2, 5), (3, 5), (7, 5)]
+    ]
     pairs += [[(x / 10, 500 + 3 * x / 10) for x in range(9)], [(x % 3 / 10, 500 + x) for x in range(40)] + [(9000, 1)]]
     for session, points in enumerate(pairs, start=10):
         for time, (distance, size) in enumerate(points):
@@ -195,18 +252,29 @@ def _sample_file(random: Random, samples: Rows) -> list[str]:
     lines = [_header(random, names)]
     for clock, row in zip(clocks, samples * 2):
         cells = {name: _as_text(random, row[name]) for name in TRACKER_MEASURES}
-        cells |= {"timestamp": clock, "message": random.choice([".", ".", 'a, "b"', "x" * 5000 + '"' * 5000 if clock == "12.0" else "."])}
+        cells |= {
+            "timestamp": clock,
+            "message": random.choice([".", ".", 'a, "b"', "x" * 5000 + '"' * 5000 if clock == "12.0" else "."]),
+        }
         lines.append(_record([cells.get(name, random.choice(["", " NA"])) for name in names[:-1]] + [1]))
     sound = lines[9]
-    return lines + ["", " ,\t,", "," * 20, lines[0], sound[:30], sound + sound, '"' + sound, sound + ',"open, quote', 'a"b,"c"d']
+    return (
+        lines
+        + ["", " ,\t,", "," * 20, lines[0], sound[:30], sound + sound, '"' + sound, sound + ',"open, quote', 'a"b,"c"d']
+    )
 
 
 def _log_file(random: Random, log: Rows) -> str:
     names = random.sample([*LOG_FILE.names, "", "notes"], 15)
     records = [_header(random, names), "", "," * 14, "NA, " * 14, "cut, off", " "]
     for row in log:
-        cells = {name: f"{value}.0" if isinstance(value, int) and random.random() < 0.5 else value for name, value in row.items()}
-        cells |= {"notes": random.choice([" NA", 'one\r\n"two", three', "[]"]), "frame_rate": random.choice(["None", "6e1"])}
+        cells = {
+            name: f"{value}.0" if isinstance(value, int) and random.random() < 0.5 else value
+            for name, value in row.items()
+        }
+        cells |= {
+            "notes": random.choice([" NA", 'one\r\n"two", three', "[]"]), "frame_rate": random.choice(["None", "6e1"])
+        }
         cells["key_resp_corr"] = random.choice([cells["key_resp_corr"]] * 3 + ["1.5", "3000000000"])
         records.append(_record([cells.get(name) for name in names]))
     line_end = random.choice(["\n", "\r\n"])
@@ -219,27 +287,58 @@ def _deliveries(random: Random) -> tuple[Rows, Rows]:
         samples, log = _recording(random, 30, origin=2**16 - 1200, period=4, trials=3)
         files.append((session, day, _log_file(random, log), _sample_file(random, samples)))
     _, _, log, lines = files[0]
-    files += [(1, 9, None, lines[:50]), (2, 9, log, [""] + lines[1:9]), (32, 0, "", ["a,b", "1,2"]), (33, 0, "\n\nstimuli\nx", [])]
+    files += [
+        (1, 9, None, lines[:50]),
+        (2, 9, log, [""] + lines[1:9]),
+        (32, 0, "", ["a,b", "1,2"]),
+        (33, 0, "\n\nstimuli\nx", []),
+    ]
     deliveries = [
-        {"delivery_id": index, "session_id": session, "delivered_at": datetime(2030, 1, 1 + day), "folder": "inbox", "log_csv": log}
+        {
+            "delivery_id": index,
+            "session_id": session,
+            "delivered_at": datetime(2030, 1, 1 + day),
+            "folder": "inbox",
+            "log_csv": log,
+        }
         for index, (session, day, log, _) in enumerate(files)
     ]
-    numbered = [(index, line_no, text) for index, (*_, lines) in enumerate(files) for line_no, text in enumerate(lines, start=1)]
+    numbered = [
+        (index, line_no, text) for index, (*_, lines) in enumerate(files) for line_no, text in enumerate(lines, start=1)
+    ]
     numbered += [(len(files) - 1, 2, "no header"), (99, 1, "timestamp"), (99, 2, "1")]
     return deliveries, [dict(zip(SCHEMAS["delivery_lines"].names, line)) for line in numbered]
 
 
 def _registers(random: Random) -> dict[str, Rows]:
     recordings = [
-        (session, None if session == 7 else session % 4, random.choice(["a", "a", "A", None]), random.choice([1000, 500, None]), when)
+        (
+            session,
+            None if session == 7 else session % 4,
+            random.choice(["a", "a", "A", None]),
+            random.choice([1000, 500, None]),
+            when,
+        )
         for session in range(-1, 12)
         for when in [None if session == 6 else datetime(2030, 1, 1) + timedelta(random.randrange(2))]
     ]
-    rectangles = [(500.0, 1000.0, 0.0, 300.0), (900.0, 1380.0, 0.0, 540.0), (540.0, 950.0, 250.0, 700.0), (0.0, 1.0, 0.0, 1.0)]
+    rectangles = [
+        (500.0, 1000.0, 0.0, 300.0), (900.0, 1380.0, 0.0, 540.0), (540.0, 950.0, 250.0, 700.0), (0.0, 1.0, 0.0, 1.0)
+    ]
     tables = {
         "recordings": recordings,
         "participants": [(0, "control"), (1, "control"), (2, None), (9, "patient")],
-        "pictures": [*zip([*PICTURES, "FACE.png", "unseen.png"], ["face", None, "text", "face", "face"], [0.2, 0.5, 0.9, math.nan, 0.1])],
-        "interest_areas": [(10 * index - side, name, "area", *box) for index, name in enumerate(PICTURES[:2]) for side, box in enumerate(rectangles)],
+        "pictures": [
+            *zip(
+                [*PICTURES, "FACE.png", "unseen.png"],
+                ["face", None, "text", "face", "face"],
+                [0.2, 0.5, 0.9, math.nan, 0.1],
+            )
+        ],
+        "interest_areas": [
+            (10 * index - side, name, "area", *box)
+            for index, name in enumerate(PICTURES[:2])
+            for side, box in enumerate(rectangles)
+        ],
     }
     return {name: [dict(zip(SCHEMAS[name].names, row)) for row in rows] for name, rows in tables.items()}

@@ -103,7 +103,11 @@ class LoadedDeliveries:
             accepted[time] = cells
             numbers = {name: number(by_name.get(name)) for name in TRACKER_MEASURES}
             flags = {name: int(value != 0) for name, value in numbers.items() if is_flag(name) and value is not None}
-            self.samples.append({"delivery_id": delivery, "timestamp_ms": time, "session_id": session, "line_no": line_no} | numbers | flags)
+            self.samples.append(
+                {"delivery_id": delivery, "timestamp_ms": time, "session_id": session, "line_no": line_no}
+                | numbers
+                | flags
+            )
         if session is not None:
             self._describe(delivery, "samples", header, list(accepted.values()))
 
@@ -126,7 +130,9 @@ class LoadedDeliveries:
             field = {"delivery_id": delivery, "kind": kind, "position": index + 1}
             filled = sum(cells[index] not in ("", "NA") for cells in usable)
             self.headers.append(field | {"raw_name": raw, "clean_name": name})
-            self.profile.append(field | {"clean_name": name, "records": len(usable), "filled_cells": filled, "is_empty": not filled})
+            self.profile.append(
+                field | {"clean_name": name, "records": len(usable), "filled_cells": filled, "is_empty": not filled}
+            )
 
 
 loaded = cache(LoadedDeliveries)

@@ -22,14 +22,23 @@ from tests.building import values
 
 def test_percent_sends_halves_to_even(spark):
     ratios = spark.createDataFrame([(1, 32), (3, 32), (2, 3), (0, 0)], ["part", "whole"])
-    assert values(ratios.select(percent(F.col("part"), F.col("whole")).alias("percent"))) == [(None,), (3.12,), (9.38,), (66.67,)]
+    assert (
+        values(ratios.select(percent(F.col("part"), F.col("whole")).alias("percent")))
+        == [(None,), (3.12,), (9.38,), (66.67,)]
+    )
 
 
 def test_a_points_cell_has_the_nearest_centre(spark):
     random, grid = Random(0), HexGrid(SCREEN)
     points = [(random.uniform(0, 1920), random.uniform(0, 1080)) for _ in range(2000)] + [(0.0, 0.0), (1920.0, 1080.0)]
-    found = np.array(values(spark.createDataFrame(points, ["x", "y"]).select("x", "y", *grid.center(grid.cell(F.col("x"), F.col("y"))))))
-    centres = np.array([(column + row % 2 / 2, row * math.sqrt(3) / 2) for row in range(37) for column in range(31)]) / 30
+    found = np.array(
+        values(
+            spark.createDataFrame(points, ["x", "y"]).select("x", "y", *grid.center(grid.cell(F.col("x"), F.col("y"))))
+        )
+    )
+    centres = (
+        np.array([(column + row % 2 / 2, row * math.sqrt(3) / 2) for row in range(37) for column in range(31)]) / 30
+    )
     unit_square = found / (1920, 1080, 1920, 1080)
     nearest = np.linalg.norm(unit_square[:, None, :2] - centres, axis=2).argmin(axis=1)
     assert unit_square[:, 2:] == pytest.approx(centres[nearest])
@@ -48,22 +57,34 @@ def test_student_distribution_matches_closed_forms_and_tables():
 @pytest.mark.parametrize("start", [-1024, 0, 2**63 - 1024, -(2**63)])
 def test_tick_sets_behave_like_sets(spark, start):
     times = [start + offset for offset in (0, 1, 63, 64, 500, 1023)]
-    bucket = timeline.clock_buckets(spark.createDataFrame([(1, time) for time in times * 2], ["session_id", "timestamp_ms"]))
+    bucket = timeline.clock_buckets(
+        spark.createDataFrame([(1, time) for time in times * 2], ["session_id", "timestamp_ms"])
+    )
     assert values(bucket.drop("ticks")) == [(1, start, start, start + 1023, 6, 6)]
     limits = sorted({-(2**63), start + 2, start + 63, start + 64, start + 1023, 2**63 - 1})
     cases, rest = bucket.withColumn("limit", F.explode(F.lit(limits))), F.col("rest")
     facts = [ticks.tick_offsets(rest["words"]), ticks.tick_count(rest), ticks.first_tick(rest), ticks.last_tick(rest)]
     for cut, keeps in ((ticks.ticks_from, operator.ge), (ticks.ticks_through, operator.le)):
-        for limit, *found in cases.withColumn("rest", cut(F.col("ticks"), F.col("limit"))).select("limit", *facts).collect():
+        for limit, *found in cases.withColumn(
+            "rest", cut(F.col("ticks"), F.col("limit"))
+        ).select("limit", *facts).collect():
             kept = [time for time in times if keeps(time, limit)]
-            assert found == [[time - start for time in kept], len(kept), min(kept, default=None), max(kept, default=None)]
+            assert (
+                found == [[time - start for time in kept], len(kept), min(kept, default=None), max(kept, default=None)]
+            )
 
 
 def test_ordered_passes_cross_chunks(spark):
     random = Random(1)
     positions = sorted(random.sample(range(-300, 300), 200))
     marks = [random.choice([None] * 9 + [position]) for position in positions]
-    rows = with_chunk(spark.createDataFrame([(key, *row) for key in "ab" for row in zip(positions, marks)], "key string, at long, mark long"), "at", 3)
+    rows = with_chunk(
+        spark.createDataFrame(
+            [(key, *row) for key in "ab" for row in zip(positions, marks)], "key string, at long, mark long"
+        ),
+        "at",
+        3,
+    )
 
     def filled(sequence: list) -> list:
         return list(accumulate(sequence, lambda last, mark: last if mark is None else mark))
@@ -71,7 +92,10 @@ def test_ordered_passes_cross_chunks(spark):
     near = nearest_values(rows, ["key"], ["at"], earlier={"before": F.col("mark")}, later={"after": F.col("mark")})
     expected = list(zip(positions, [None, *filled(marks)], [*filled(marks[::-1])[-2::-1], None]))
     assert values(near.where("key = 'b'"), "at", "before", "after") == expected
-    assert values(fill_forward(rows, ["key"], ["at"], ["mark"]).where("key = 'a'"), "at", "mark") == list(zip(positions, filled(marks)))
+    assert (
+        values(fill_forward(rows, ["key"], ["at"], ["mark"]).where("key = 'a'"), "at", "mark")
+        == list(zip(positions, filled(marks)))
+    )
     counted = running_count(rows, ["key"], ["at"], 2).where("key = 'a'")
     assert values(counted, "at", "preceding", "total") == [(at, 2 * index, 400) for index, at in enumerate(positions)]
 
@@ -80,9 +104,16 @@ def test_runs_are_joined_over_chunks_and_only_where_unbroken(spark):
     chunk = 2**16
     outsiders, step = {3 * chunk, 4 * chunk - 4096}, 4096
     times = [time for time in range(-chunk - step, 6 * chunk, step) if time != 5 * chunk]
-    samples = spark.createDataFrame([(1, time, time not in outsiders, time) for time in times], ["key", "timestamp_ms", "member", "level"])
+    samples = spark.createDataFrame(
+        [(1, time, time not in outsiders, time) for time in times], ["key", "timestamp_ms", "member", "level"]
+    )
     runs = collapse_runs(place_samples(samples, ["key"]).where("member"), ["key"], step, ends=["level"])
-    spans = [(-chunk - step, 3 * chunk - step), (3 * chunk + step, 4 * chunk - 2 * step), (4 * chunk, 5 * chunk - step), (5 * chunk + step, 6 * chunk - step)]
+    spans = [
+        (-chunk - step, 3 * chunk - step),
+        (3 * chunk + step, 4 * chunk - 2 * step),
+        (4 * chunk, 5 * chunk - step),
+        (5 * chunk + step, 6 * chunk - step),
+    ]
     expected = [(start, end, (end - start) // step + 1, start, end) for start, end in spans]
     assert values(runs, "start_ms", "end_ms", "samples", "first_level", "last_level") == expected
 
@@ -91,9 +122,19 @@ def test_runs_are_joined_over_chunks_and_only_where_unbroken(spark):
 def test_describe_is_exact(spark, monkeypatch, max_values_per_task):
     monkeypatch.setattr(distributions, "MAX_VALUES_PER_TASK", max_values_per_task)
     random = np.random.default_rng(2)
-    groups = [random.normal(size=3001), random.integers(-3, 4, 500), 1e9 + random.normal(size=40), 10.0 ** random.uniform(-99, 99, 60), [0.1] * 7]
-    rows = [(key, float(value)) for key, group in enumerate(groups) for value in group] + [(0, None), (5, None), (6, 2.0)]
-    described = values(describe(value_counts(spark.createDataFrame(rows, ["key", "x"]), ["key"], "x"), ["key"], decile=quantile(0.1)))
+    groups = [
+        random.normal(size=3001),
+        random.integers(-3, 4, 500),
+        1e9 + random.normal(size=40),
+        10.0 ** random.uniform(-99, 99, 60),
+        [0.1] * 7,
+    ]
+    rows = (
+        [(key, float(value)) for key, group in enumerate(groups) for value in group] + [(0, None), (5, None), (6, 2.0)]
+    )
+    described = values(
+        describe(value_counts(spark.createDataFrame(rows, ["key", "x"]), ["key"], "x"), ["key"], decile=quantile(0.1))
+    )
     for key, group in enumerate(groups):
         moments = (np.mean(group), np.std(group, ddof=1), *np.quantile(group, [0, 1, 0.5, 0.1]))
         assert described[key] == pytest.approx((key, len(group), int(key == 0), *moments), rel=1e-9)

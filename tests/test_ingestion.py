@@ -48,7 +48,9 @@ def test_misfit_log_records_are_set_aside(spark, odd_study, tmp_path):
 
 
 def test_sessions_without_epochs_are_listed(spark, odd_study, tmp_path):
-    version = ingest.preprocess_deliveries(*read_tables(spark, odd_study, "deliveries", "delivery_lines"), str(tmp_path))
+    version = ingest.preprocess_deliveries(
+        *read_tables(spark, odd_study, "deliveries", "delivery_lines"), str(tmp_path)
+    )
     listed = values(version.read("sessions_without_epochs"), "session_id", "reason")
     assert listed == [(1, "no_log"), (2, "no_samples"), (32, "no_samples"), (33, "no_samples")]
 
@@ -80,8 +82,12 @@ def test_raw_files_of_another_experiment_from_the_command_line(spark, tmp_path,
     folder = tmp_path / "lab" / "p_41" / "raw"
     folder.mkdir(parents=True)
     lines = [f"{time},900,300,{400 if time < 300 else 500}" for time in range(700)]
-    (folder / "p_41_et.csv").write_text("\n".join(["TIMESTAMP,AVERAGE_GAZE_X,AVERAGE_GAZE_Y,AVERAGE_PUPIL_SIZE", *lines]))
-    (folder / "p_41_stim.csv").write_text("stimuli,Valence,loop.thisN,et_fixationtime,et_stimulustime\na.png,sad,0.0,0,300\n")
+    (folder / "p_41_et.csv").write_text(
+        "\n".join(["TIMESTAMP,AVERAGE_GAZE_X,AVERAGE_GAZE_Y,AVERAGE_PUPIL_SIZE", *lines])
+    )
+    (folder / "p_41_stim.csv").write_text(
+        "stimuli,Valence,loop.thisN,et_fixationtime,et_stimulustime\na.png,sad,0.0,0,300\n"
+    )
     layout = ["--trial-column", "loop_this_n", "--attributes", "stimuli", "valence"]
     cli.main(["raw-files", str(tmp_path / "lab"), str(tmp_path / "output"), *layout])
     epochs = spark.read.parquet(capsys.readouterr().out.strip() + "/epochs")

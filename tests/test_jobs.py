@@ -64,29 +64,49 @@ def test_quality_report_writes_every_table(spark, odd_study, tmp_path):
 
 
 def test_excluded_trials_are_listed(spark, odd_study, tmp_path):
-    version = reports.screen_trials(Study.load(spark, odd_study), read_table(spark, odd_study, "trial_log"), str(tmp_path))
-    assert_same(version.read("excluded"), [row for row in by_sql("usable_trials", odd_study).to_pylist() if row["status"] != "usable"])
+    version = reports.screen_trials(
+        Study.load(spark, odd_study), read_table(spark, odd_study, "trial_log"), str(tmp_path)
+    )
+    assert_same(
+        version.read("excluded"),
+        [row for row in by_sql("usable_trials", odd_study).to_pylist() if row["status"] != "usable"],
+    )
 
 
 def test_legacy_job_writes_three_csv_tables(spark, odd_study, tmp_path):
     version = legacy.preprocess_legacy(read_table(spark, odd_study, "legacy_samples"), str(tmp_path))
-    definitions = {"epochs": "legacy_preprocess", "fixation": "legacy_fixation_baseline", "prefixation": "legacy_prefixation_baseline"}
+    definitions = {
+        "epochs": "legacy_preprocess",
+        "fixation": "legacy_fixation_baseline",
+        "prefixation": "legacy_prefixation_baseline",
+    }
     for name, definition in definitions.items():
         expected = spark.createDataFrame(by_sql(definition, odd_study))
         assert_same(read_csv(spark, version.path(f"preprocessed/{name}"), expected.schema), as_csv_holds_it(expected))
 
 
-SAVED_BY_RESUMABLE_RUN = {"combined": "combine_recording", "baselines": "fixation_baseline", "epochs": "preprocess_study"}
+SAVED_BY_RESUMABLE_RUN = {
+    "combined": "combine_recording", "baselines": "fixation_baseline", "epochs": "preprocess_study"
+}
 
 
 def expected_ledger(folder: str) -> list[dict]:
-    combined, baselines, epochs = (Counter(by_sql(name, folder)["session_id"].to_pylist()) for name in SAVED_BY_RESUMABLE_RUN.values())
+    combined, baselines, epochs = (
+        Counter(by_sql(name, folder)["session_id"].to_pylist()) for name in SAVED_BY_RESUMABLE_RUN.values()
+    )
     ledger = []
     for held in by_sql("study_inventory", folder).to_pylist():
         session = held["session_id"]
-        hurdles = {"no_samples": held["samples"], "no_log": held["logged_trials"], "not_aligned": combined[session], "no_epochs": epochs[session]}
+        hurdles = {
+            "no_samples": held["samples"],
+            "no_log": held["logged_trials"],
+            "not_aligned": combined[session],
+            "no_epochs": epochs[session],
+        }
         status = next((hurdle for hurdle, count in hurdles.items() if not count), "done")
-        counts = {"combined_rows": combined[session], "baseline_rows": baselines[session], "epoch_rows": epochs[session]}
+        counts = {
+            "combined_rows": combined[session], "baseline_rows": baselines[session], "epoch_rows": epochs[session]
+        }
         if held["samples"] or held["log_rows"]:
             ledger.append({"session_id": session, "status": status, "samples": held["samples"]} | counts)
     return ledger

@@ -30,7 +30,12 @@ def trimmed(sizes: pd.Series) -> dict:
     kept, removals = sizes, 0
     while (far := (kept - kept.mean()).abs() > 3 * kept.std() + 1e-9).any():
         kept, removals = kept[~far], removals + 1
-    figures = {"kept_min": kept.min(), "kept_max": kept.max(), "kept_mean": kept.mean(), "kept_sd": kept.std() if len(kept) > 1 else None}
+    figures = {
+        "kept_min": kept.min(),
+        "kept_max": kept.max(),
+        "kept_mean": kept.mean(),
+        "kept_sd": kept.std() if len(kept) > 1 else None,
+    }
     return {"n": len(sizes), "rounds": removals, "kept": len(kept)} | figures
 
 
@@ -47,8 +52,12 @@ def test_trimming_of_a_study(spark, study):
 @pytest.mark.parametrize("max_values_per_task", [0, 20])
 def test_trimming_of_histograms_too_large_for_a_task(spark, max_values_per_task):
     groups = [np.random.default_rng(4).standard_t(3, 400).round(2), [7.0], [0.1] * 30 + [1e9], np.arange(50.0)]
-    rows = spark.createDataFrame([(key, float(size)) for key, group in enumerate(groups) for size in group], ["key", "size"])
-    found = trimming.trim_outliers(value_counts(rows, ["key"], "size"), ["key"], max_values_per_task=max_values_per_task)
+    rows = spark.createDataFrame(
+        [(key, float(size)) for key, group in enumerate(groups) for size in group], ["key", "size"]
+    )
+    found = trimming.trim_outliers(
+        value_counts(rows, ["key"], "size"), ["key"], max_values_per_task=max_values_per_task
+    )
     assert_same(found, [{"key": key} | trimmed(pd.Series(group)) for key, group in enumerate(groups)])
 
 
@@ -67,8 +76,14 @@ def test_robust_line_reaches_the_least_loss(spark, study):
             weights = cutoff / np.maximum(np.abs(residuals), cutoff)
             residuals = pupil - np.polyval(np.polyfit(distance, pupil, 1, w=np.sqrt(weights)), distance)
         line = found.pop(session)
-        assert (line.n, line.cutoff, line.loss) == pytest.approx((len(pupil), cutoff, huber_loss(residuals, cutoff)), rel=1e-9, abs=1e-9)
-        assert huber_loss(pupil - line.intercept - line.slope * distance, cutoff) == pytest.approx(line.loss, rel=1e-9, abs=1e-9)
+        assert (
+            (line.n, line.cutoff, line.loss)
+            == pytest.approx((len(pupil), cutoff, huber_loss(residuals, cutoff)), rel=1e-9, abs=1e-9)
+        )
+        assert (
+            huber_loss(pupil - line.intercept - line.slope * distance, cutoff)
+            == pytest.approx(line.loss, rel=1e-9, abs=1e-9)
+        )
     assert not found
 
 
@@ -96,7 +111,9 @@ def test_hotspots_of_few_or_crowded_positions_are_repeatable(spark):
         "one cell": np.random.default_rng(5).uniform(600, 603.9, (80, 2)).tolist(),
         "even": [(600.0 + 3 * x, 3.0 * y) for x in range(12) for y in range(12)],
     }
-    rows = pd.DataFrame([(name, *point) for name, points in pictures.items() for point in points], columns=["stimuli", *GAZE])
+    rows = pd.DataFrame(
+        [(name, *point) for name, points in pictures.items() for point in points], columns=["stimuli", *GAZE]
+    )
     found = hotspots.gaze_hotspots(spark.createDataFrame(rows))
     assert_are_stable_clusters(found.toPandas(), rows)
     assert_same(hotspots.gaze_hotspots(spark.createDataFrame(rows[::-1]).repartition(3)), found)
@@ -118,9 +135,18 @@ def test_position_correction_of_a_study(spark, study):
 
 def test_position_correction_where_gaze_keeps_to_a_line(spark):
     x = np.linspace(100, 1500, 300)
-    shapes = [(x, 0 * x + 300.1), (0 * x + 0.1, x / 2), (x, 0.3 * x + 7), (x, (0.3 * x).round(1)), (np.arange(300) % 2 * 50.0, x / 2)]
+    shapes = [
+        (x, 0 * x + 300.1),
+        (0 * x + 0.1, x / 2),
+        (x, 0.3 * x + 7),
+        (x, (0.3 * x).round(1)),
+        (np.arange(300) % 2 * 50.0, x / 2),
+    ]
     sizes = np.random.default_rng(6).normal(500 + x / 50, 5)
-    sessions = [pd.DataFrame({"session_id": key, "row": range(300), **dict(zip(GAZE, shape)), "comb_pupil_size": sizes}) for key, shape in enumerate(shapes)]
+    sessions = [
+        pd.DataFrame({"session_id": key, "row": range(300), **dict(zip(GAZE, shape)), "comb_pupil_size": sizes})
+        for key, shape in enumerate(shapes)
+    ]
     rows, expected = spark.createDataFrame(pd.concat(sessions)), pd.concat(map(with_surface, sessions))
     found = pupil_surface.with_correction(rows.join(pupil_surface.fit_surfaces(rows), "session_id"))
     assert_same(found.select(*expected.columns), expected.to_dict("records"), tolerance=1e-7)
@@ -134,7 +160,9 @@ def planted_courses(trials: int = 700) -> pd.DataFrame:
     random = np.random.default_rng(7)
     rows = pd.DataFrame(itertools.product(range(trials), range(1, 6)), columns=["trial", "epoch"])
     is_old, level = rows.trial % 2 == 0, random.normal(1, 0.02, trials)[rows.trial]
-    dilation = level + 0.01 * rows.epoch * is_old + random.normal(0, 0.02, len(rows)) + 40 * (random.random(len(rows)) < 0.004)
+    dilation = (
+        level + 0.01 * rows.epoch * is_old + random.normal(0, 0.02, len(rows)) + 40 * (random.random(len(rows)) < 0.004)
+    )
     return rows.assign(session_id=rows.trial // 10 - 20, trial_type=np.where(is_old, "old", "new"), dilation=dilation)
 
 
@@ -161,10 +189,14 @@ def test_decoder_of_a_study_is_saved_for_later_sessions(spark, stored_study, tmp
     study = Study.load(spark, stored_study)
     version = modelling.learn_trial_decoder(study, str(tmp_path))
     trials = frame("trial_pupil_response", stored_study).query("trial_type in ('old', 'new')")
-    expected = trials.assign(is_old=trials.trial_type == "old", fold=trials.session_id % 5)[["session_id", "trial", "is_old", "fold"]]
+    expected = trials.assign(is_old=trials.trial_type == "old", fold=trials.session_id % 5)[
+        ["session_id", "trial", "is_old", "fold"]
+    ]
     assert_same(version.read("scores").drop("score"), expected.to_dict("records"))
     assert version.read("held_out").first().auc > 0.5
-    later = decoding.score_trials(decoding.trial_features(responses.dilations(study.epochs())), PipelineModel.load(version.path("model")))
+    later = decoding.score_trials(
+        decoding.trial_features(responses.dilations(study.epochs())), PipelineModel.load(version.path("model"))
+    )
     assert later.toPandas().score.between(0, 1).all()
 
 
@@ -175,7 +207,11 @@ def f1_score(actual: pd.Series, predicted: pd.Series) -> float:
 def test_saccade_classifier_beats_a_speed_limit_on_held_out_sessions(spark, study, tmp_path):
     samples = read_table(spark, study, "gaze_samples")
     version = modelling.learn_saccades(samples, str(tmp_path))
-    rows = frame("clean_samples", study).dropna(subset=[*GAZE, "comb_in_saccade"]).sort_values(["session_id", "timestamp_ms"])
+    rows = (
+        frame("clean_samples", study)
+        .dropna(subset=[*GAZE, "comb_in_saccade"])
+        .sort_values(["session_id", "timestamp_ms"])
+    )
     found = rows.merge(version.read("predictions").toPandas(), how="outer", validate="1:1")
     assert len(found) == len(rows) and (found.in_saccade == found.comb_in_saccade).all()
     assert (found.held_out == (found.session_id % 5 == 1)).all()
@@ -215,7 +251,11 @@ def test_forward_backward_equals_the_sum_over_all_state_paths():
     chances, moves, total = np.zeros((5, 2)), np.zeros((2, 2)), 0
     for states in itertools.product(range(2), repeat=5):
         steps = list(itertools.pairwise(states[1:]))
-        chance = model.start[list(states[:2])].prod() * np.prod([model.transitions[step] for step in steps]) * density[range(5), states].prod()
+        chance = (
+            model.start[list(states[:2])].prod()
+            * np.prod([model.transitions[step] for step in steps])
+            * density[range(5), states].prod()
+        )
         chances[range(5), states] += chance
         np.add.at(moves, tuple(zip(*steps)), chance)
         total += chance
@@ -232,10 +272,15 @@ def test_viewing_model_recovers_planted_states(spark):
             duration, jump = np.expm1(random.normal(truth.means[state], 0.4))
             x, chances = x + jump, truth.transitions[state]
             rows.append((1, trial, dwell, 0, int(duration), float(x), 0.0, int(state) + 1))
-    dwells = spark.createDataFrame(rows, ["session_id", "trial", "dwell_no", "start_ms", "end_ms", "mean_x", "mean_y", "planted"])
+    dwells = spark.createDataFrame(
+        rows, ["session_id", "trial", "dwell_no", "start_ms", "end_ms", "mean_x", "mean_y", "planted"]
+    )
     paths = viewing_states.scan_paths(dwells, (0.0, 0.0))
     model = viewing_states.fit_viewing_model(paths, states=2)
-    assert model.transitions == pytest.approx(truth.transitions, abs=0.05) and model.means == pytest.approx(truth.means, abs=0.05)
+    assert (
+        model.transitions == pytest.approx(truth.transitions, abs=0.05)
+        and model.means == pytest.approx(truth.means, abs=0.05)
+    )
     labelled = viewing_states.label_dwells(paths, model).toPandas()
     assert len(labelled) == len(rows) and (labelled.state == labelled.planted).mean() > 0.99
 
@@ -254,7 +299,9 @@ def test_growth_curves_equal_dense_generalised_least_squares(spark):
     noise = random.normal(0, 0.04, 60)[person] + random.normal(0, 0.03, 25)[picture] + random.normal(0, 0.02, 1500)
     dilation = 1 + (0.03 + 0.02 * is_old) * np.log(epoch) + noise
     labels = {"cohort": np.where(person % 2, "patient", None), "trial_type": np.where(is_old, "old", "new")}
-    rows = pd.DataFrame({"participant_id": person, "stimuli": picture.astype(str), **labels, "epoch": epoch, "dilation": dilation})
+    rows = pd.DataFrame(
+        {"participant_id": person, "stimuli": picture.astype(str), **labels, "epoch": epoch, "dilation": dilation}
+    )
     fit = growth_curves.fit_growth_curves(spark.createDataFrame(rows))
     found = rows.merge(fit.curves.toPandas(), how="left")
     spreads = found.loc[0, ["participant_sd", "picture_sd", "residual_sd"]].to_numpy(float)

@@ -15,7 +15,9 @@ DEFINED_IN_SQL = sorted(sql.names() & set(QUERIES))
 
 
 @pytest.fixture(scope="module")
-def results(request: pytest.FixtureRequest, spark: SparkSession, large_scale: SparkSession) -> Iterator[dict[tuple, Future]]:
+def results(
+    request: pytest.FixtureRequest, spark: SparkSession, large_scale: SparkSession
+) -> Iterator[dict[tuple, Future]]:
     """The results for all selected tests, several at a time. The stored study takes the plans for large data."""
 
     def run(name: str, session: SparkSession, folder: str) -> pa.Table:
@@ -25,7 +27,10 @@ def results(request: pytest.FixtureRequest, spark: SparkSession, large_scale: Sp
     with ThreadPoolExecutor(5) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(
-                run, case["name"], large_scale if case["tables"] == "stored_study" else spark, request.getfixturevalue(case["tables"])
+                run,
+                case["name"],
+                large_scale if case["tables"] == "stored_study" else spark,
+                request.getfixturevalue(case["tables"]),
             )
             for case in cases
         }

@@ -17,7 +17,14 @@ from tests.comparing import assert_same, by_sql
 from tests.frames import frame
 from tests.odd_study import arrow_table
 
-SHAKY_FIXATION = [sample(1, 10.0), sample(2, 20.0), sample(3, 30.0), sample(4, 40.0, x=None), sample(5, 50.0), sample(6, 60.0, x=2000.0)]
+SHAKY_FIXATION = [
+    sample(1, 10.0),
+    sample(2, 20.0),
+    sample(3, 30.0),
+    sample(4, 40.0, x=None),
+    sample(5, 50.0),
+    sample(6, 60.0, x=2000.0),
+]
 
 
 @pytest.mark.parametrize(("settings", "last_block"), [(StudySettings(), "fixation"), (AS_OF, "stimulus")])
@@ -28,7 +35,10 @@ def test_marker_between_samples_is_lost_only_to_exact_matching(spark, settings,
 
 def test_tied_markers_each_get_the_sample(spark):
     study = study_of(spark, map(sample, (1024, 1024, 1025)), [logged(0, fixation=1024, stimulus=1024)])
-    assert values(study.combined(), "timestamp_ms", "block") == [(1024, "fixation"), (1024, "stimulus"), (1025, "stimulus")]
+    assert (
+        values(study.combined(), "timestamp_ms", "block")
+        == [(1024, "fixation"), (1024, "stimulus"), (1025, "stimulus")]
+    )
 
 
 @pytest.mark.parametrize(("inherit", "second"), [(True, 0.5), (False, None)])
@@ -47,7 +57,10 @@ def test_baseline_skips_samples_that_are_off_screen(spark, window, expected):
 
 def test_legacy_baseline_slices_before_it_filters(spark):
     labels = {"session_id": 1, "block": "fixationtime"}
-    as_text = [{name: str(value) for name, value in row.items()} | labels | {"timestamp_ms": row["timestamp_ms"]} for row in SHAKY_FIXATION]
+    as_text = [
+        {name: str(value) for name, value in row.items()} | labels | {"timestamp_ms": row["timestamp_ms"]}
+        for row in SHAKY_FIXATION
+    ]
     study = LegacyStudy.of(table(spark, "legacy_samples", as_text), LegacySettings(fixation_window=3))
     assert values(study.fixation_baselines(), "fix_median_average_pupil_size", "fix_n") == [(55, 2)]
 
@@ -85,8 +98,14 @@ def test_region_includes_its_edges(spark):
 
 def test_missing_blocks_are_named(spark):
     tracked = [(5, 0), (0, 5), (0, 0), (0,), (5,)]
-    rows = [(1, trial, block, count) for trial, counts in enumerate(tracked) for block, count in zip(tracking.JUDGED_BLOCKS, counts)]
-    labels = tracking.missing_block_labels(spark.createDataFrame(rows, ["session_id", "trial", "block", "comb_tracked"]))
+    rows = [
+        (1, trial, block, count)
+        for trial, counts in enumerate(tracked)
+        for block, count in zip(tracking.JUDGED_BLOCKS, counts)
+    ]
+    labels = tracking.missing_block_labels(
+        spark.createDataFrame(rows, ["session_id", "trial", "block", "comb_tracked"])
+    )
     assert values(labels, "trial", "missing") == [(0, "stimulus"), (1, "fixation"), (2, "everything"), (3, None)]
 
 
@@ -116,14 +135,19 @@ def test_ratios_ignore_row_order_repeats_other_sessions_and_the_unit(spark, odd_
     alone = samples.where("session_id = 3")
     alone = alone.union(alone).repartition(7).withColumn("average_pupil_size", F.col("average_pupil_size") * 3.7)
     figures = ["trial", "epoch", "stim_n", "stim_med_comb_pupil_norm_fix", "stim_sd_mean_comb_pupil_norm_fix"]
-    assert_same(Study.of(alone, log).epochs().select(figures), Study.of(samples, log).epochs().where("session_id = 3").select(figures))
+    assert_same(
+        Study.of(alone, log).epochs().select(figures),
+        Study.of(samples, log).epochs().where("session_id = 3").select(figures),
+    )
 
 
 def test_as_of_epochs_are_the_exact_ones_of_a_log_moved_onto_the_samples(spark, study):
     """Gives every run of as-of labels a log row of its own, with one marker on the first sample of the run."""
     labels = frame("align_samples_asof", study)[["session_id", "timestamp_ms", "trial", "block"]]
     clock = frame("clean_samples", study)[["session_id", "timestamp_ms"]].merge(labels, how="left")
-    clock = clock.fillna({"trial": 0, "block": "fix_off"}).sort_values(["session_id", "timestamp_ms"], ignore_index=True)
+    clock = clock.fillna({"trial": 0, "block": "fix_off"}).sort_values(
+        ["session_id", "timestamp_ms"], ignore_index=True
+    )
     run = clock[["session_id", "trial", "block"]]
     moved = [
         logged(int(trial), **{block: time}) | {"session_id": session, "row_no": row_no}
@@ -139,10 +163,15 @@ def test_log_of_another_experiment(spark):
     layout = LogLayout.detect(columns, trial="loop_n")
     assert layout == LogLayout("loop_n", ("et_cuetime", "et_cue_off"), ("stimuli", "valence", "answer_rt"))
     log = spark.createDataFrame([(1, 1, "a.png", "sad", 0, 1, 3, 0.4, "")], columns)
-    samples = table(spark, "gaze_samples", map(sample, range(5))).withColumns({"ip_index": F.lit(1), "average_velocity_x": F.lit(2.0)})
+    samples = table(spark, "gaze_samples", map(sample, range(5))).withColumns(
+        {"ip_index": F.lit(1), "average_velocity_x": F.lit(2.0)}
+    )
     combined = Study.of(samples, log, StudySettings(log=layout)).combined()
     assert "ip_index" not in combined.columns
-    assert values(combined, "timestamp_ms", "block", "valence", "comb_velocity_x") == [(1, "cue", "sad", 2), (2, "cue", "sad", 2)]
+    assert (
+        values(combined, "timestamp_ms", "block", "valence", "comb_velocity_x")
+        == [(1, "cue", "sad", 2), (2, "cue", "sad", 2)]
+    )
 
 
 def test_missing_columns_are_named(spark):
@@ -153,7 +182,9 @@ def test_missing_columns_are_named(spark):
         Study.of(samples, log.drop("stimuli", "et_stim_off"))
 
 
-@pytest.mark.parametrize("make", [lambda: StudySettings(epoch_ms=0), lambda: StudySettings(match="near"), lambda: Region(5, 5, 0, 1)])
+@pytest.mark.parametrize(
+    "make", [lambda: StudySettings(epoch_ms=0), lambda: StudySettings(match="near"), lambda: Region(5, 5, 0, 1)]
+)
 def test_senseless_settings_are_refused(make):
     with pytest.raises(ValueError):
         make()

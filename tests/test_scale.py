@@ -68,7 +68,9 @@ def test_a_hot_group_is_split_although_an_aggregate_on_its_key_follows(large_sca
 
 
 def test_a_long_baseline_window_is_thinned_in_parts(spark):
-    rows = spark.range(5000).select(F.lit(1).alias("session_id"), (F.col("id") % 2).alias("trial"), F.col("id").alias("timestamp_ms"))
+    rows = spark.range(5000).select(
+        F.lit(1).alias("session_id"), (F.col("id") % 2).alias("trial"), F.col("id").alias("timestamp_ms")
+    )
     window = last_samples(rows, 1500)
     assert "salt" in plan_of(window)
     assert values(window, "timestamp_ms") == [(time,) for time in range(2000, 5000)]

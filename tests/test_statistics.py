@@ -28,9 +28,13 @@ def test_central_gaze_and_correlation(spark, study):
             t = r * np.sqrt((n - 2) / (1 - r**2))
             test |= {"t": t, "p_value": max(two_sided_tail(np.array([t]), np.array([n - 2.0]))[0], 1e-12)}
             if n > 3:
-                test |= zip(["conf_low", "conf_high"], np.tanh(np.arctanh(r) + np.array([-1, 1]) * 1.959964 / np.sqrt(n - 3)))
+                test |= zip(
+                    ["conf_low", "conf_high"], np.tanh(np.arctanh(r) + np.array([-1, 1]) * 1.959964 / np.sqrt(n - 3))
+                )
         central = len(within(tracked, LEGACY_STIMULUS_AREA, "average")) / len(tracked) if len(tracked) else None
-        expected.append({"session_id": session, "tracked_n": len(tracked), "center_fraction": central, "pair_n": n, "r": r} | test)
+        expected.append(
+            {"session_id": session, "tracked_n": len(tracked), "center_fraction": central, "pair_n": n, "r": r} | test
+        )
     assert_same(legacy.legacy_exploration(spark, study), expected)
 
 
@@ -51,14 +55,21 @@ def test_least_squares_band(spark, study):
         error = np.linalg.norm(pupil - intercept - slope * distance) / np.sqrt(n - 2)
         reach = critical_value(0.95, np.array([n - 2.0]))[0] * error
         for point, at in enumerate(np.linspace(distance.min(), distance.max(), 80), start=1):
-            fitted, half = intercept + slope * at, reach * np.sqrt(1 / n + (at - distance.mean()) ** 2 / (n * distance.var()))
+            fitted, half = (
+                intercept + slope * at,
+                reach * np.sqrt(1 / n + (at - distance.mean()) ** 2 / (n * distance.var())),
+            )
             line = {"session_id": session, "point": point, "n": n, "intercept": intercept, "slope": slope}
-            expected.append(line | {"distance": at, "fitted": fitted, "band_low": fitted - half, "band_high": fitted + half})
+            expected.append(
+                line | {"distance": at, "fitted": fitted, "band_low": fitted - half, "band_high": fitted + half}
+            )
     assert_same(legacy.gaze_pupil_fit(spark, study), expected)
 
 
 def test_density_is_within_a_hundredth_of_the_exact_peak(spark, study):
-    curves = dict(list(legacy.gaze_density(spark, study).toPandas().sort_values("point").groupby(["session_id", "axis"])))
+    curves = dict(
+        list(legacy.gaze_density(spark, study).toPandas().sort_values("point").groupby(["session_id", "axis"]))
+    )
     samples = frame("legacy_prepare_samples", study).query("block != 'instructions'").dropna(subset="average_gaze_x")
     for session, rows in samples.groupby("session_id"):
         both = rows[["average_gaze_x", "average_gaze_y"]]
@@ -69,7 +80,10 @@ def test_density_is_within_a_hundredth_of_the_exact_peak(spark, study):
                 continue
             quartile_range = positions.quantile(0.75) - positions.quantile(0.25)
             bandwidth = 0.9 * min(positions.std(), quartile_range / 1.34 or np.inf) * len(positions) ** -0.2
-            exact = np.exp(-(((grid[:, None] - positions.to_numpy()) / bandwidth) ** 2) / 2).mean(axis=1) / (bandwidth * np.sqrt(2 * np.pi))
+            exact = (
+                np.exp(-(((grid[:, None] - positions.to_numpy()) / bandwidth) ** 2) / 2).mean(axis=1)
+                / (bandwidth * np.sqrt(2 * np.pi))
+            )
             curve = curves.pop((session, axis))
             assert np.allclose(curve.location, grid) and np.allclose(curve.bandwidth, bandwidth)
             assert curve.density.min() >= 0 and np.abs(curve.density - exact).max() <= 0.01 * exact.max()
@@ -103,14 +117,20 @@ def test_bootstrap_has_the_rows_of_the_grand_average(spark, study):
     assert_same(bands.select(range(5)), by_sql("grand_average_time_course", study).select(bands.column_names[:5]))
     for row in bands.to_pylist():
         alone = row["participant_count"] == 1
-        assert row["ci_low"] is row["ci_high"] is None if alone else row["ci_low"] <= row["mean_dilation"] <= row["ci_high"]
+        assert (
+            row["ci_low"] is row["ci_high"] is None
+            if alone
+            else row["ci_low"] <= row["mean_dilation"] <= row["ci_high"]
+        )
 
 
 @pytest.mark.parametrize("block_size", [2, 256])
 def test_bootstrap_band_matches_all_possible_resamples(spark, block_size):
     dilations = [0.9, 1.0, 1.01, 1.07, 1.2, 1.33, 2.5]
     rows = [(None, "old", 1, person, value) for person, value in enumerate(dilations, start=-3)]
-    courses = spark.createDataFrame(rows, "cohort string, trial_type string, epoch int, participant_id long, dilation double")
+    courses = spark.createDataFrame(
+        rows, "cohort string, trial_type string, epoch int, participant_id long, dilation double"
+    )
     band = resampling.bootstrap_bands(courses, block_size=block_size).first()
     limits = np.quantile(sum(np.ix_(*[dilations] * 7)) / 7, [0.01, 0.04, 0.96, 0.99], method="inverted_cdf")
     assert limits[0] <= band.ci_low <= limits[1] and limits[2] <= band.ci_high <= limits[3]
@@ -119,14 +139,24 @@ def test_bootstrap_band_matches_all_possible_resamples(spark, block_size):
 
 
 def clusters_of(differences: pd.DataFrame) -> list[tuple[int, int, float]]:
-    t = (differences.mean() / differences.sem().where(differences.std() >= 1e-12)).reindex(range(differences.columns.max() + 1))
-    runs = [(side, list(run)) for side, run in itertools.groupby(t.index, lambda epoch: int(t[epoch] > 2) - int(t[epoch] < -2))]
+    t = (differences.mean() / differences.sem().where(differences.std() >= 1e-12)).reindex(
+        range(differences.columns.max() + 1)
+    )
+    runs = [
+        (side, list(run))
+        for side, run in itertools.groupby(t.index, lambda epoch: int(t[epoch] > 2) - int(t[epoch] < -2))
+    ]
     return [(run[0], run[-1], t[run].sum()) for side, run in runs if side]
 
 
 def assert_close_to_the_exact_test(found: list, differences: pd.DataFrame) -> None:
     relabellings = itertools.product([1, -1], repeat=len(differences))
-    largest = np.array([max((abs(mass) for *_, mass in clusters_of(differences.mul(signs, axis=0))), default=0) for signs in relabellings])
+    largest = np.array(
+        [
+            max((abs(mass) for *_, mass in clusters_of(differences.mul(signs, axis=0))), default=0)
+            for signs in relabellings
+        ]
+    )
     assert [tuple(row[:3]) for row in sorted(found)] == [pytest.approx(cluster) for cluster in clusters_of(differences)]
     for row in found:
         assert row.p_value == pytest.approx((largest >= abs(row.mass) - 1e-9).mean(), abs=0.02)
@@ -135,16 +165,22 @@ def assert_close_to_the_exact_test(found: list, differences: pd.DataFrame) -> No
 @pytest.mark.parametrize("block_size", [3, 256])
 def test_cluster_p_values_match_all_possible_relabellings(spark, block_size):
     effects = {1: 0, 2: 1.2, 3: 1.5, 4: -1.8, 5: 0, 7: 1.4, 8: 1.4, 9: 1.1, 11: 2}
-    differences = pd.DataFrame(np.random.default_rng(3).normal(list(effects.values()), 1, (8, 9)), columns=list(effects))
+    differences = pd.DataFrame(
+        np.random.default_rng(3).normal(list(effects.values()), 1, (8, 9)), columns=list(effects)
+    )
     differences.loc[:2, 9] = np.nan
     differences.loc[0, 12], differences.loc[:1, 13], differences.loc[:1, 15] = 1.0, 0.25, [0.3, 0.4]
     long = differences.stack().dropna().rename_axis(["participant_id", "epoch"]).reset_index(name="difference")
-    found = resampling.cluster_test(spark.createDataFrame(long, "participant_id long, epoch int, difference double"), block_size=block_size).collect()
+    found = resampling.cluster_test(
+        spark.createDataFrame(long, "participant_id long, epoch int, difference double"), block_size=block_size
+    ).collect()
     assert len(found) >= 4
     assert_close_to_the_exact_test(found, differences)
 
 
 def test_cluster_test_of_a_study(spark, stored_study):
-    courses = frame("participant_courses", stored_study).pivot(index="participant_id", columns=["trial_type", "epoch"], values="dilation")
+    courses = frame("participant_courses", stored_study).pivot(
+        index="participant_id", columns=["trial_type", "epoch"], values="dilation"
+    )
     found = responses.cluster_permutation_test(spark, stored_study).collect()
     assert_close_to_the_exact_test(found, courses["old"] - courses["new"])

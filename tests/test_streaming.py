@@ -28,7 +28,11 @@ def in_three_parts(folder: str, name: str) -> list[pa.Table]:
     rest = rows.slice(2 * third)
     is_last = pc.less(rest["session_id"], 4)
     second = pa.concat_tables([rows.slice(third, third), rest.filter(pc.invert(is_last))])
-    return [rows.slice(0, third), second, pa.concat_tables([rest.filter(is_last), rows.slice(0, third // 4).filter(pc.field("session_id") < 4)])]
+    return [
+        rows.slice(0, third),
+        second,
+        pa.concat_tables([rest.filter(is_last), rows.slice(0, third // 4).filter(pc.field("session_id") < 4)]),
+    ]
 
 
 def deliver(inbox: Path, name: str, rows: pa.Table) -> None:
@@ -48,7 +52,9 @@ def deliver(inbox: Path, name: str, rows: pa.Table) -> None:
         ("stream_epoch_summary", EpochTable, "trial_log", "samples_keys"),
     ],
 )
-def test_sample_stream_ends_as_if_all_had_come_at_once(spark, odd_study, tmp_path, definition, job_class, fixed_table, last_written):
+def test_sample_stream_ends_as_if_all_had_come_at_once(
+    spark, odd_study, tmp_path, definition, job_class, fixed_table, last_written
+):
     def start_anew():
         job = job_class(read_table(spark, odd_study, fixed_table) if fixed_table else spark, str(tmp_path / "output"))
         return job.catch_up(stream_table(spark, str(tmp_path), "gaze_samples", files_per_batch=1))
@@ -66,10 +72,14 @@ def test_sample_stream_ends_as_if_all_had_come_at_once(spark, odd_study, tmp_pat
 
 def test_labels_follow_a_log_that_comes_before_and_after_its_samples(spark, odd_study, tmp_path):
     samples, log = in_three_parts(odd_study, "gaze_samples"), in_three_parts(odd_study, "trial_log")
-    for new_samples, new_log in ((samples[0], log[0]), (pa.concat_tables(samples[1:]), log[1]), (samples[0][:0], log[2])):
+    for new_samples, new_log in (
+        (samples[0], log[0]), (pa.concat_tables(samples[1:]), log[1]), (samples[0][:0], log[2])
+    ):
         deliver(tmp_path, "gaze_samples", new_samples)
         deliver(tmp_path, "trial_log", new_log)
-        arrivals = LabelledSamples.interleave(*(stream_table(spark, str(tmp_path), name) for name in ("gaze_samples", "trial_log")))
+        arrivals = LabelledSamples.interleave(
+            *(stream_table(spark, str(tmp_path), name) for name in ("gaze_samples", "trial_log"))
+        )
         result = LabelledSamples(spark, str(tmp_path / "output")).catch_up(arrivals)
     assert_same(result, by_sql("stream_label_samples", odd_study))
 
@@ -99,7 +109,10 @@ def test_a_batch_delivered_twice_changes_nothing(spark, tmp_path):
 
 
 def test_epochs_of_untouched_sessions_are_not_rewritten(spark, odd_study, tmp_path):
-    job, samples = EpochTable(read_table(spark, odd_study, "trial_log"), str(tmp_path)), read_table(spark, odd_study, "gaze_samples")
+    job, samples = (
+        EpochTable(read_table(spark, odd_study, "trial_log"), str(tmp_path)),
+        read_table(spark, odd_study, "gaze_samples"),
+    )
     for batch_id, session in enumerate((3, 4)):
         job.process(samples.where(samples.session_id == session), batch_id)
     assert set(values(job.output.latest().read("epochs"), "session_id")) == {(4,)}
@@ -116,7 +129,9 @@ def expected_status(folder: str) -> list[dict]:
     accepted, rejected = (Counter(row["delivery_id"] for row in rows) for rows in (files.samples, files.rejected))
     status = []
     for session, delivery in files.latest().items():
-        dilations = [row["stim_med_comb_pupil_norm_fix"] for row in delivered_epochs(folder) if row["session_id"] == session]
+        dilations = [
+            row["stim_med_comb_pupil_norm_fix"] for row in delivered_epochs(folder) if row["session_id"] == session
+        ]
         known = [dilation for dilation in dilations if dilation is not None]
         status.append(
             {
