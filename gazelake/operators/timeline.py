@@ -65,7 +65,7 @@ class Timeline:
     samples: DataFrame
     stretches: DataFrame
     shared: tuple[str, ...]
-    repeating_buckets: DataFrame
+    repeating_slots: DataFrame
     most_repeats: int
     fits_broadcast: bool
 
@@ -83,7 +83,8 @@ class Timeline:
         size, most_repeats = stored.agg(F.sum(row_bytes), F.max("repeats")).first()
         allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         fits = allowed and (size or 0) <= BROADCAST_LIMIT_BYTES
-        return cls(samples, stored, tuple(shared), stored.where("repeats > 0").select(BUCKET), most_repeats or 0, fits)
+        repeating_slots = stored.where("repeats > 0").select(_slot(F.col("bucket")).alias("slot"))
+        return cls(samples, stored, tuple(shared), repeating_slots, most_repeats or 0, fits)
 
     def where(self, condition: Column) -> Timeline:
         """Keep the stretches whose labels meet the condition."""
@@ -98,33 +99,45 @@ class Timeline:
 
     def rows(self, condition: Column | None = None) -> DataFrame:
         """The samples whose measures meet the condition, each once, with their labels."""
-        stretches = self.stretches.hint("broadcast" if self.fits_broadcast else "shuffle_hash")
+        stretches = self.stretches.withColumn("slot", _slot(F.col("bucket"))).drop("session_id")
         return (
-            self.distinct_samples(condition)
-            .join(stretches, [*BUCKET, *self.shared])
+            self._distinct_samples(condition)
+            .join(stretches.hint("broadcast" if self.fits_broadcast else "shuffle_hash"), ["slot", *self.shared])
             .where("timestamp_ms BETWEEN first_ms AND last_ms")
-            .drop(*STRETCH_COLUMNS)
+            .drop("slot", *STRETCH_COLUMNS)
         )
 
-    def distinct_samples(self, condition: Column | None = None) -> DataFrame:
-        """The samples without labels but with their ``bucket``, rid of repeats in the cheapest safe way."""
+    def unlabelled_rows(self) -> DataFrame:
+        """All samples, each once, whether or not a stretch holds them. For timelines made by :meth:`of`."""
+        return self._distinct_samples(None).drop("slot")
+
+    def _distinct_samples(self, condition: Column | None) -> DataFrame:
+        """The samples with their ``slot``, rid of repeats in the cheapest way that is safe."""
         samples = self.samples if condition is None else self.samples.where(condition)
-        samples = samples.withColumn("bucket", bucket_of(F.col("timestamp_ms")))
-        identity = [*BUCKET, *self.shared, "timestamp_ms"]
+        samples = samples.withColumn("slot", _slot(bucket_of(F.col("timestamp_ms"))))
+        identity = ["slot", *self.shared, "session_id", "timestamp_ms"]
         if self.most_repeats == 0:
             return samples
         if self.fits_broadcast:
-            # Only the rows of buckets with repeats are shuffled. A hash is the quickest key to look them up by.
-            repeating = F.broadcast(self.repeating_buckets.select(F.xxhash64(*BUCKET).alias("repeating")))
-            may_repeat = F.xxhash64(*BUCKET) == F.col("repeating")
-            repeated = samples.join(repeating, may_repeat, "left_semi").dropDuplicates(identity)
-            return samples.join(repeating, may_repeat, "left_anti").union(repeated)
+            # Only the rows of buckets with repeats are shuffled.
+            repeating = F.broadcast(self.repeating_slots)
+            repeated = samples.join(repeating, "slot", "left_semi").dropDuplicates(identity)
+            return samples.join(repeating, "slot", "left_anti").union(repeated)
         if self.most_repeats <= FLOOD_ROWS:
             # The exchange that the join needs anyway brings all copies together.
-            samples = samples.repartition(*BUCKET, *self.shared)
+            samples = samples.repartition("slot", *self.shared)
         return samples.dropDuplicates(identity)
 
 
+def _slot(bucket: Column) -> Column:
+    """Session and bucket in one number, by which Spark joins much faster than by two.
+
+    Different buckets can share a slot, but the join also compares times, and within one bucket no two
+    sessions share one.
+    """
+    return F.xxhash64(bucket.cast("long")).bitwiseXOR(F.col("session_id"))
+
+
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Whole recordings with every repeated sample counted once."""
-    return Timeline.of(samples).distinct_samples().drop("bucket")
+    return Timeline.of(samples).unlabelled_rows()

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from gazelake.functions.gaze import looks_at
 from gazelake.operators import baselines, density, epochs, regression
-from gazelake.operators.columns import relocate
 from gazelake.operators.groups import join_groups
 from gazelake.operators.samples import type_legacy_samples
 from gazelake.operators.timeline import Timeline
@@ -59,7 +58,7 @@ class LegacyStudy:
 
     def samples(self) -> DataFrame:
         """Every sample once, typed."""
-        return relocate(self.timeline.rows(), {"session_id": ["timestamp_ms"]})
+        return self.timeline.unlabelled_rows()
 
     def fixation_baselines(self) -> DataFrame:
         return baselines.legacy_fixation_baselines(self.timeline, self.settings.fixation_window)

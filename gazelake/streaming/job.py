@@ -66,4 +66,4 @@ class SeenSamples:
         earlier = self._ticks.lookup(arrived, arrived.schema).join(arrived, BUCKET, "left_semi")
         offsets = earlier.withColumn("offset", F.explode(tick_offsets(F.col("ticks.words"))))
         seen = offsets.select("session_id", (F.col("bucket") + F.col("offset")).alias("timestamp_ms"))
-        return timeline.distinct_samples().drop("bucket").join(seen, seen.columns, "left_anti")
+        return timeline.unlabelled_rows().join(seen, seen.columns, "left_anti")

@@ -25,13 +25,13 @@ def large_study(large_scale, odd_study) -> Study:
 
 def test_labelling_shuffles_the_samples_once_and_never_by_session_alone(large_study):
     plan = plan_of(large_study.combined().drop("recording_session_label"))
-    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan) == ["session_id, bucket"] * 2
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan) == ["slot"] * 2
     assert not re.search("Window|Sort|Broadcast", plan)
 
 
 def test_normalising_adds_no_join_to_the_samples(large_study):
     top_join = next(line for line in plan_of(large_study.normalized()).splitlines() if "Join" in line)
-    assert "[session_id, bucket]" in top_join
+    assert "[slot]" in top_join
 
 
 def test_main_job_stays_in_the_jvm_and_limits_each_trial_before_it_shuffles(large_study):
