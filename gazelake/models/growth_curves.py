@@ -8,6 +8,7 @@ keeps the rare late epochs of overlong trials from bending it.
 Likelihood methods for crossed effects cost more than linear time. Here the variances come from moments
 (Gao and Owen, 2017) and the generalised least-squares fit from centred backfitting (Ghosh, Hastie and Owen,
 2022). Every step is a join and an aggregate; only matrices of the size of the fixed effects are collected.
+Below, X is the matrix of fixed effects and y the dilation. Backfitting treats all columns of [X y] alike.
 """
 
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ MAX_CURVES = 64
 MAX_SWEEPS = 100
 
 _CURVE = ["cohort", "trial_type"]
-_FACTORS = ("participant_id", "stimuli")
+_FACTORS = ["participant_id", "stimuli"]
 
 
 @dataclass(frozen=True)
@@ -37,18 +38,17 @@ class GrowthCurves:
 
 @dataclass(frozen=True)
 class _Design:
-    """The fixed effects: ``terms`` powers of log time for each curve that occurs."""
+    """The columns of X: ``terms`` powers of log time for each curve that occurs."""
 
     curves: list[tuple]
     terms: int
 
     @property
-    def columns(self) -> list[str]:
-        """One name per fixed effect, then one for the response. Backfitting treats them all alike."""
-        return [f"column_{index}" for index in range(len(self.curves) * self.terms + 1)]
+    def size(self) -> int:
+        return len(self.curves) * self.terms
 
     def first_column(self) -> Column:
-        """Where the fixed effects of a row's curve begin."""
+        """Where the columns of a row's curve begin."""
         starts = [
             F.when(F.col("cohort").eqNullSafe(cohort) & F.col("trial_type").eqNullSafe(trial_type), index * self.terms)
             for index, (cohort, trial_type) in enumerate(self.curves)
@@ -58,30 +58,36 @@ class _Design:
     def powers(self) -> list[Column]:
         return [F.log("epoch") ** power for power in range(self.terms)]
 
-    def values(self) -> list[Column]:
-        fixed = [
-            F.when(F.col("first_column") == index * self.terms, power).otherwise(0.0)
-            for index in range(len(self.curves))
-            for power in self.powers()
-        ]
-        return [*fixed, F.col("dilation")]
+    def row(self) -> Column:
+        """An observation's row of [X y]."""
+        before, after = F.col("first_column"), self.size - self.terms - F.col("first_column")
+        zeros_before, zeros_after = (F.array_repeat(F.lit(0.0), count) for count in (before, after))
+        return F.concat(zeros_before, F.array(*self.powers()), zeros_after, F.array("dilation"))
 
     def entry(self, vector: np.ndarray, term: int) -> Column:
-        """The entry of a vector over the fixed effects that belongs to a term of a row's curve."""
-        return F.get(F.lit(vector.tolist()).cast("array<double>"), F.col("first_column") + term)
+        """The entry of a vector over the columns of X that belongs to a term of a row's curve."""
+        return F.get(_literal(vector), F.col("first_column") + term)
 
     def fitted(self, coefficients: np.ndarray) -> Column:
         return sum(self.entry(coefficients, term) * power for term, power in enumerate(self.powers()))
 
+    def standard_error(self, covariance: np.ndarray) -> Column:
+        """That of a row's fitted value."""
+        powers = list(enumerate(self.powers()))
+        variance = sum(
+            self.entry(np.diagonal(covariance, abs(term - other)), min(term, other)) * power * other_power
+            for term, power in powers
+            for other, other_power in powers
+        )
+        return F.sqrt(F.abs(variance))
+
 
 def fit_growth_curves(observations: DataFrame, degree: int = 2, tolerance: float = 1e-5) -> GrowthCurves:
     """Fit rows of ``participant_id``, ``stimuli``, ``cohort``, ``trial_type``, ``epoch`` and ``dilation``.
 
     Rows without a participant or a picture are left out. A null cohort or trial type has a curve of its own.
     """
-    observations = materialize(
-        observations.select(*_FACTORS, *_CURVE, "epoch", "dilation").dropna(subset=list(_FACTORS))
-    )
+    observations = materialize(observations.select(*_FACTORS, *_CURVE, "epoch", "dilation").dropna(subset=_FACTORS))
     curves = observations.select(_CURVE).distinct().orderBy(_CURVE).take(MAX_CURVES + 1)
     if len(curves) > MAX_CURVES:
         raise ValueError(f"more than {MAX_CURVES} combinations of cohort and trial type: are these really conditions?")
@@ -89,47 +95,44 @@ def fit_growth_curves(observations: DataFrame, degree: int = 2, tolerance: float
     observations = observations.withColumn("first_column", design.first_column())
 
     products = _raw_products(observations, design)
-    residual = F.col("dilation") - design.fitted(_solve(products))
-    cells = materialize(
-        observations.groupBy(*_FACTORS).agg(
-            F.count("*").cast("double").alias("n"),
-            F.sum(residual).alias("residual"),
-            F.sum(residual * residual).alias("squares"),
-            *[F.sum(value).alias(name) for name, value in zip(design.columns, design.values())],
-        )
-    )
+    cells = materialize(_cells(observations, design, _solve(products)))
     variances, noise, level_counts = _variance_components(cells)
-    effects = _backfit(cells, design.columns, variances / noise, tolerance)
+    effects = _backfit(cells, design.size + 1, (variances / noise).tolist(), tolerance)
 
-    products -= _absorbed_products(effects[0].union(effects[1]), design.columns)
+    products -= _absorbed_products(effects, design.size + 1)
     coefficients = _solve(products)
     # Centring moved the uncertainty about the mean of the random effects out of the fit; all intercepts share it.
-    is_intercept = np.arange(len(coefficients)) % design.terms == 0
+    is_intercept = np.arange(design.size) % design.terms == 0
     shared = (variances / np.maximum(level_counts, 1)).sum() * np.outer(is_intercept, is_intercept)
     covariance = noise * _inverse(products) + shared
 
-    *fixed, response = map(F.col, design.columns)
-    effect = response - sum(weight * column for weight, column in zip(coefficients.tolist(), fixed))
-    participants, pictures = (
-        table.select(F.col("level").cast(observations.schema[factor].dataType).alias(factor), effect.alias("effect"))
-        for factor, table in zip(_FACTORS, effects)
-    )
-    spreads = dict(
-        zip(("participant_sd", "picture_sd", "residual_sd"), map(F.lit, np.sqrt([*variances, noise]).tolist()))
-    )
+    # Backfitting is linear, so the effect on the residual y - Xb is the same blend of the effects on the columns.
+    blend = F.zip_with("effects", _literal(np.append(-coefficients, 1)), lambda effect, weight: effect * weight)
+    effect = F.aggregate(blend, F.lit(0.0), lambda total, part: total + part).alias("effect")
+    spreads = zip(("participant_sd", "picture_sd", "residual_sd"), np.sqrt([*variances, noise]).tolist())
+    fit = {"fitted_dilation": design.fitted(coefficients), "std_error": design.standard_error(covariance)}
     return GrowthCurves(
-        _curve_table(observations, design, coefficients, covariance).withColumns(spreads),
-        _coefficient_table(observations, design, coefficients, covariance),
-        participants,
-        pictures,
+        _curve_table(observations, fit | {name: F.lit(spread) for name, spread in spreads}),
+        _coefficient_table(observations, design, coefficients, np.sqrt(np.abs(np.diagonal(covariance)))),
+        *(effects[factor].select(factor, effect) for factor in _FACTORS),
     )
 
 
+def _literal(vector: np.ndarray) -> Column:
+    return F.lit(vector.tolist()).cast("array<double>")
+
+
+def _vector_sum(entry: str, width: int) -> Column:
+    """Aggregate: an array of sums. ``entry`` is a SQL expression in which ``{i}`` stands for the position."""
+    sums = ", ".join(f"sum({entry.format(i=position)})" for position in range(width))
+    return F.expr(f"array({sums})")
+
+
 def _raw_products(observations: DataFrame, design: _Design) -> np.ndarray:
     """X'[X y]. Curves share no rows, so each contributes one block."""
-    powers, size = design.powers(), len(design.columns)
+    powers = design.powers()
     sums = [F.sum(power * other) for power in powers for other in (*powers, F.col("dilation"))]
-    products = np.zeros((size - 1, size))
+    products = np.zeros((design.size, design.size + 1))
     for first, *values in observations.groupBy("first_column").agg(*sums).collect():
         own = np.arange(first, first + design.terms)
         products[np.ix_(own, [*own, -1])] = np.reshape(values, (design.terms, -1))
@@ -144,9 +147,27 @@ def _solve(products: np.ndarray) -> np.ndarray:
     return _inverse(products) @ products[:, -1]
 
 
+def _cells(observations: DataFrame, design: _Design, ordinary_fit: np.ndarray) -> DataFrame:
+    """Per participant and picture: the ``totals`` of [X y], and the sums of the least-squares residuals."""
+    residual = F.col("residual")
+    return (
+        observations.withColumns({"row": design.row(), "residual": F.col("dilation") - design.fitted(ordinary_fit)})
+        .groupBy(_FACTORS)
+        .agg(
+            F.count("*").cast("double").alias("n"),
+            F.sum(residual).alias("residual"),
+            F.sum(residual * residual).alias("squares"),
+            _vector_sum("row[{i}]", design.size + 1).alias("totals"),
+        )
+    )
+
+
 def _variance_components(cells: DataFrame) -> tuple[np.ndarray, float, np.ndarray]:
-    """The variances of the two factors and of the noise at which three sums of squares equal their
-    expectations (within participants, within pictures, in total), and the factors' numbers of levels."""
+    """The variances of the two factors and of the noise, and the factors' numbers of levels.
+
+    They are those at which three sums of squares equal their expectations: within participants, within
+    pictures, and in total.
+    """
     n, residual = F.col("n"), F.col("residual")
     levels = cells.groupingSets([[factor] for factor in _FACTORS], *_FACTORS).agg(
         F.grouping(_FACTORS[0]).alias("factor"),
@@ -167,81 +188,69 @@ def _variance_components(cells: DataFrame) -> tuple[np.ndarray, float, np.ndarra
     return np.maximum(variances, 0.0), max(noise, 1e-6 * squares / rows, 1e-24), level_counts
 
 
-def _backfit(cells: DataFrame, columns: list[str], variance_ratios: np.ndarray, tolerance: float) -> list[DataFrame]:
-    """Per factor, each level's ``totals`` of the columns and its shrunken effect on each of them."""
-    effects: list[DataFrame | None] = [None, None]
-    size = np.zeros((2, len(columns)))
+def _backfit(cells: DataFrame, width: int, variance_ratios: list[float], tolerance: float) -> dict[str, DataFrame]:
+    """Per factor, each level's ``totals`` of the columns and its shrunken ``effects`` on them."""
+    effects: dict[str, DataFrame] = {}
+    sizes = np.zeros((2, width))
     for _ in range(MAX_SWEEPS):
-        previous = size.copy()
-        for own, other in ((0, 1), (1, 0)):
-            effects[own], size[own] = _refit_factor(
-                cells, columns, _FACTORS[own], _FACTORS[other], effects[other], float(variance_ratios[own])
-            )
-        if np.all(np.abs(size - previous) <= tolerance * size.sum(axis=0)):
+        previous = sizes.copy()
+        for index, (factor, other) in enumerate((_FACTORS, _FACTORS[::-1])):
+            if other in effects:
+                explained = join_groups(cells, effects[other].select(other, "effects"), [other])
+            else:
+                explained = cells.withColumn("effects", _literal(np.zeros(width)))
+            effects[factor], sizes[index] = _refit_factor(explained, factor, width, variance_ratios[index])
+        if np.all(np.abs(sizes - previous) <= tolerance * sizes.sum(axis=0)):
             return effects
     raise RuntimeError(f"the random effects have not settled after {MAX_SWEEPS} sweeps")
 
 
-def _refit_factor(
-    cells: DataFrame, columns: list[str], factor: str, other: str, other_effects: DataFrame | None, ratio: float
-) -> tuple[DataFrame, np.ndarray]:
-    """One factor's effects given the other's, adding up to zero, and a measure of their size per column."""
-    explained = dict.fromkeys(columns, F.lit(0.0))
-    if other_effects is not None:
-        known = other_effects.select(
-            F.col("level").cast(cells.schema[other].dataType).alias(other), F.struct(*columns).alias("other")
-        )
-        cells = join_groups(cells, known, [other])
-        explained = {name: F.col("n") * F.col("other")[name] for name in columns}
+def _refit_factor(cells: DataFrame, factor: str, width: int, ratio: float) -> tuple[DataFrame, np.ndarray]:
+    """One factor's effects, adding up to zero, from cells that carry the other's; and their size per column."""
     levels = materialize(
-        cells.groupBy(F.col(factor).cast("string").alias("level")).agg(
+        cells.groupBy(factor).agg(
             (ratio / (F.sum("n") * ratio + 1)).alias("shrinkage"),
-            F.array(*map(F.sum, columns[:-1])).cast("array<double>").alias("totals"),
-            *[F.sum(F.col(name) - explained[name]).alias(name) for name in columns],
+            _vector_sum("totals[{i}]", width).alias("totals"),
+            _vector_sum("totals[{i}] - n * effects[{i}]", width).alias("unexplained"),
         )
     )
-    shrinkage = F.col("shrinkage")
-    centers = [F.try_divide(F.sum(shrinkage * F.col(name)), F.sum(shrinkage)) for name in columns]
-    sizes = [F.sum(shrinkage * F.col(name) * F.col(name)) for name in columns]
-    center, size = np.nan_to_num(np.array(levels.agg(*centers, *sizes).first(), float)).reshape(2, -1)
-    effects = [(shrinkage * (F.col(name) - mean)).alias(name) for name, mean in zip(columns, center.tolist())]
-    return levels.select("level", "totals", *effects), size
+    weight, weighted, size = levels.agg(
+        F.sum("shrinkage"),
+        _vector_sum("shrinkage * unexplained[{i}]", width),
+        _vector_sum("shrinkage * pow(unexplained[{i}], 2)", width),
+    ).first()
+    center, size = (np.divide(weighted, weight), np.array(size)) if weight else np.zeros((2, width))
+    effects = F.zip_with("unexplained", _literal(center), lambda part, mean: F.col("shrinkage") * (part - mean))
+    return levels.select(factor, "totals", effects.alias("effects")), size
 
 
-def _absorbed_products(effects: DataFrame, columns: list[str]) -> np.ndarray:
+def _absorbed_products(effects: dict[str, DataFrame], width: int) -> np.ndarray:
     """The part of X'[X y] that the random effects account for."""
+    participants, pictures = (effects[factor].drop(factor) for factor in _FACTORS)
     rows = (
-        effects.select(*columns, F.posexplode("totals").alias("row", "total"))
-        .groupBy("row")
-        .agg(*[F.sum(F.col("total") * F.col(name)) for name in columns])
+        participants.union(pictures)
+        .select("effects", F.posexplode(F.slice("totals", 1, width - 1)).alias("position", "total"))
+        .groupBy("position")
+        .agg(_vector_sum("total * effects[{i}]", width))
         .collect()
     )
-    return np.reshape([values for _, *values in sorted(rows)], (-1, len(columns)))
+    return np.reshape([sums for _, sums in sorted(rows)], (-1, width))
 
 
-def _curve_table(
-    observations: DataFrame, design: _Design, coefficients: np.ndarray, covariance: np.ndarray
-) -> DataFrame:
-    powers = design.powers()
-    variance = sum(
-        design.entry(np.diagonal(covariance, abs(row - column)), min(row, column)) * powers[row] * powers[column]
-        for row in range(design.terms)
-        for column in range(design.terms)
-    )
+def _curve_table(observations: DataFrame, fit: dict[str, Column]) -> DataFrame:
     return (
         observations.groupBy(*_CURVE, "epoch", "first_column")
         .agg(F.count("*").alias("trial_count"), F.avg("dilation").alias("observed_dilation"))
-        .withColumns({"fitted_dilation": design.fitted(coefficients), "std_error": F.sqrt(F.abs(variance))})
+        .withColumns(fit)
         .drop("first_column")
     )
 
 
 def _coefficient_table(
-    observations: DataFrame, design: _Design, coefficients: np.ndarray, covariance: np.ndarray
+    observations: DataFrame, design: _Design, estimates: np.ndarray, errors: np.ndarray
 ) -> DataFrame:
-    errors = np.sqrt(np.abs(np.diagonal(covariance)))
     terms = {
-        f"log_epoch^{term}": {"estimate": design.entry(coefficients, term), "std_error": design.entry(errors, term)}
+        f"log_epoch^{term}": {"estimate": design.entry(estimates, term), "std_error": design.entry(errors, term)}
         for term in range(design.terms)
     }
     return observations.select(*_CURVE, "first_column").distinct().select(*_CURVE, stack("term", terms))

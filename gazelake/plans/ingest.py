@@ -1,7 +1,5 @@
 """Jobs that start from delivered CSV files."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +11,15 @@ from gazelake.schemas import SESSION
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import LogLayout, StudySettings
 from gazelake.sources.deliveries import LogFiles, SampleFiles, latest_deliveries
-from gazelake.sources.keyed_tables import KeyedTable
+from gazelake.sources.keyed_tables import KeyedTable, compact
 from gazelake.sources.outputs import Output, Version
 
 
 def ingest_samples(deliveries: DataFrame, lines: DataFrame, output_folder: str) -> Version:
     """Publish the typed ``samples`` of all deliveries, and the ``rejected_lines`` with their reasons."""
     with Output(lines.sparkSession, output_folder).publish() as version:
-        _write_samples(SampleFiles(deliveries, lines), version)
+        files = SampleFiles(deliveries, lines)
+        version.write("rejected_lines", files.rejected(_write_samples(files, version)))
     return version
 
 
@@ -38,7 +37,7 @@ def ingest_logs(deliveries: DataFrame, output_folder: str, layout: LogLayout = L
     return version
 
 
-def _write_samples(files: SampleFiles, version: Version) -> tuple[DataFrame, DataFrame]:
+def _write_samples(files: SampleFiles, version: Version) -> DataFrame:
     # Stored in time order, so that later jobs can aggregate whole stretches of a recording before they shuffle.
     ordered = (
         with_chunk(files.samples())
@@ -46,34 +45,38 @@ def _write_samples(files: SampleFiles, version: Version) -> tuple[DataFrame, Dat
         .drop("chunk")
         .sortWithinPartitions("delivery_id", "timestamp_ms")
     )
-    samples = version.write("samples", ordered)
-    return samples, version.write("rejected_lines", files.rejected(samples))
+    return version.write("samples", ordered)
 
 
 def _write_logs(files: LogFiles, version: Version) -> DataFrame:
     return version.write_all({"trial_log": files.trial_log, "rejected_records": files.rejected})["trial_log"]
 
 
-@dataclass(frozen=True)
-class ProcessedDeliveries:
-    samples: DataFrame
-    rejected_lines: DataFrame
-    trial_log: DataFrame
-    epochs: DataFrame
-
-
 def process_deliveries(
     chosen: DataFrame, lines: DataFrame, version: Version, settings: StudySettings = StudySettings()
-) -> ProcessedDeliveries:
-    """Load one delivery per session into a version, rejects included, and set up the main job on it."""
-    their_lines = join_groups(lines, chosen, ["delivery_id"], "left_semi")
-    (samples, rejected), trial_log = side_by_side(
+) -> DataFrame:
+    """The epochs of one delivery per session. The typed and the rejected input are saved in the version."""
+    files = SampleFiles(chosen, join_groups(lines, chosen, ["delivery_id"], "left_semi"))
+    samples, trial_log = side_by_side(
         version.spark,
-        lambda: _write_samples(SampleFiles(chosen, their_lines), version),
+        lambda: _write_samples(files, version),
         lambda: _write_logs(LogFiles(chosen, settings.log), version),
     )
-    epochs = Study.of(samples, trial_log, settings).epochs().join(chosen.select("session_id", "delivery_id"), SESSION)
-    return ProcessedDeliveries(samples, rejected, trial_log, relocate(epochs, {"epoch": ["delivery_id"]}))
+    study, _ = side_by_side(
+        version.spark,
+        lambda: Study.of(samples, trial_log, settings),
+        lambda: version.write("rejected_lines", files.rejected(samples)),
+    )
+    epochs = study.epochs().join(chosen.select("session_id", "delivery_id"), SESSION)
+    return relocate(epochs, {"epoch": ["delivery_id"]})
+
+
+def with_row_counts(deliveries: DataFrame, version: Version, **tables: str) -> DataFrame:
+    """Add a column per named table of the version, with the number of rows that each delivery has in it."""
+    for name, table in tables.items():
+        counts = version.read(table).groupBy("delivery_id").agg(F.count("*").alias(name))
+        deliveries = deliveries.join(counts, "delivery_id", "left")
+    return deliveries.fillna(0, list(tables))
 
 
 def preprocess_deliveries(
@@ -86,23 +89,13 @@ def preprocess_deliveries(
     """
     with Output(lines.sparkSession, output_folder).publish() as version:
         chosen = materialize(latest_deliveries(deliveries))
-        processed = process_deliveries(chosen, lines, version, settings)
-        epochs = version.write("epochs", processed.epochs)
-        version.write("sessions_without_epochs", _why_no_epochs(chosen.join(epochs, SESSION, "left_anti"), processed))
+        epochs = version.write("epochs", process_deliveries(chosen, lines, version, settings))
+        barren = with_row_counts(chosen.join(epochs, SESSION, "left_anti"), version, samples="samples", log="trial_log")
+        reason = F.when(F.col("samples") == 0, "no_samples").when(F.col("log") == 0, "no_log").otherwise("no_epochs")
+        version.write("sessions_without_epochs", barren.select("session_id", "delivery_id", reason.alias("reason")))
     return version
 
 
-def _why_no_epochs(deliveries: DataFrame, processed: ProcessedDeliveries) -> DataFrame:
-    for name, rows in (("log_rows", processed.trial_log), ("samples", processed.samples)):
-        deliveries = deliveries.join(rows.groupBy("delivery_id").agg(F.count("*").alias(name)), "delivery_id", "left")
-    reason = (
-        F.when(F.col("samples").isNull(), "no_samples")
-        .when(F.col("log_rows").isNull(), "no_log")
-        .otherwise("no_epochs")
-    )
-    return deliveries.select("session_id", "delivery_id", reason.alias("reason"))
-
-
 class EpochStore:
     """The study's epoch table, in which newly delivered recordings replace whole sessions."""
 
@@ -110,20 +103,19 @@ class EpochStore:
         self._output = Output(spark, output_folder)
         self._table = KeyedTable(self._output, "epochs", SESSION)
 
-    def load(self, epochs: DataFrame) -> None:
-        """Store epochs that came from no delivery, such as those of the main job."""
-        rows = relocate(epochs.withColumn("delivery_id", F.lit(None).cast("long")), {"epoch": ["delivery_id"]})
-        with self._output.publish() as version:
-            self._table.write(version, rows)
-
-    def merge(self, deliveries: DataFrame, lines: DataFrame, settings: StudySettings = StudySettings()) -> None:
-        """Replace or add each session whose latest delivery gives epochs; all others stay as they are.
+    def merge(self, epochs: DataFrame) -> None:
+        """Replace or add each session that has rows in ``epochs``; all others stay as they are.
 
-        The merge takes effect at once or not at all, and repeating it changes nothing.
+        The merge takes effect at once or not at all, and repeating it changes nothing. Epochs that came from
+        no delivery, such as those of the main job, get a null ``delivery_id``.
         """
+        if "delivery_id" not in epochs.columns:
+            epochs = epochs.withColumn("delivery_id", F.lit(None).cast("long"))
         with self._output.publish() as version:
-            chosen = materialize(latest_deliveries(deliveries))
-            self._table.write(version, process_deliveries(chosen, lines, version, settings).epochs)
+            self._table.write(version, relocate(epochs, {"epoch": ["delivery_id"]}))
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def compact(self) -> None:
+        compact(self._output, [self._table])

@@ -12,7 +12,7 @@ from gazelake.plans.study import Study
 from gazelake.schemas import SESSION
 from gazelake.scratch import materialize, scratch_scope
 from gazelake.settings import StudySettings, require_positive
-from gazelake.sources.outputs import Output
+from gazelake.sources.outputs import Output, Version
 
 
 class ResumableRun:
@@ -65,15 +65,18 @@ class ResumableRun:
             # Samples without a log give no rows, so narrowing the log is enough to skip finished sessions.
             trial_log = join_groups(self._trial_log, sessions, SESSION, "left_semi")
             study = Study.of(self._samples.where(in_wave), trial_log, self._settings)
-            saved = version.write_all({"combined": study.combined, "baselines": study.baselines})
-            saved["epochs"] = version.write("epochs", study.using_baselines(saved["baselines"]).epochs())
-            version.write("ledger", _ledger(sessions, saved).withColumn("finished_in_run", F.lit(start_number)))
 
+            def epochs() -> DataFrame:
+                return study.using_baselines(version.write("baselines", study.baselines())).epochs()
 
-def _ledger(sessions: DataFrame, saved: dict[str, DataFrame]) -> DataFrame:
+            version.write_all({"combined": study.combined, "epochs": epochs})
+            version.write("ledger", _ledger(sessions, version).withColumn("finished_in_run", F.lit(start_number)))
+
+
+def _ledger(sessions: DataFrame, version: Version) -> DataFrame:
     counted = {"combined_rows": "combined", "baseline_rows": "baselines", "epoch_rows": "epochs"}
     for name, table in counted.items():
-        sessions = sessions.join(saved[table].groupBy(SESSION).agg(F.count("*").alias(name)), SESSION, "left")
+        sessions = sessions.join(version.read(table).groupBy(SESSION).agg(F.count("*").alias(name)), SESSION, "left")
     status = (
         F.when(F.col("samples") == 0, "no_samples")
         .when(F.col("trial_rows") == 0, "no_log")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gazelake.plans import ingest
 from gazelake.plans.study import Study
 from gazelake.schemas import EPOCH
-from gazelake.scratch import fresh_folder
+from gazelake.scratch import fresh_folder, side_by_side
 from gazelake.sources.deliveries import LogFiles, SampleFiles, column_profile, header_fields
 from gazelake.sources.tables import read_table, read_tables
 
@@ -52,8 +52,12 @@ def preprocess_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_delivered_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The study's stored epochs after delivered recordings have replaced or added whole sessions."""
     store = ingest.EpochStore(spark, fresh_folder(spark, "epoch-store"))
-    store.load(Study.load(spark, folder).epochs())
-    store.merge(*read_tables(spark, folder, *_INPUTS))
+    _, delivered = side_by_side(
+        spark,
+        lambda: store.merge(Study.load(spark, folder).epochs()),
+        lambda: preprocess_delivered_files(spark, folder),
+    )
+    store.merge(delivered)
     return store.read().select(
         *EPOCH, "delivery_id", "stimuli", "stim_n", "stim_med_comb_pupil_size", "stim_med_comb_pupil_norm_fix"
     )

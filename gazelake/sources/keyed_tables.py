@@ -85,3 +85,13 @@ class KeyedTable:
         if not self.accumulates:
             rows = join_groups(rows, self._in_force(listings), [*self.keys, "version"], "left_semi")
         return rows.drop("version")
+
+
+def compact(output: Output, tables: Sequence[KeyedTable]) -> None:
+    """Fold all versions of an output's tables into one snapshot, while nothing else writes there.
+
+    Lookups slow down as versions pile up. After this, the older versions are unused and can be cleared away.
+    """
+    with output.publish(output.latest().number, snapshot=True) as snapshot:
+        for table in tables:
+            table.write(snapshot, table.read())

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from gazelake.scratch import hadoop_path, scratch_scope, side_by_side
 
 _COMPLETE = "_COMPLETE"
+_SNAPSHOT = ".snapshot"
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,14 @@ class Version:
 
     spark: SparkSession
     folder: str
-    number: int
+
+    @property
+    def number(self) -> int:
+        return int(self.folder.split("-")[-2])
+
+    @property
+    def is_snapshot(self) -> bool:
+        return self.folder.endswith(_SNAPSHOT)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -62,11 +71,11 @@ class Output:
     folder: str
 
     def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
+        """The complete versions from the last snapshot on, oldest first."""
         files, pattern = hadoop_path(self.spark, f"{self.folder}/version-*/{_COMPLETE}")
-        folders = [marker.getPath().getParent() for marker in files.globStatus(pattern)]
-        versions = [Version(self.spark, folder.toString(), int(folder.getName().split("-")[1])) for folder in folders]
-        return sorted(versions, key=lambda version: version.number)
+        folders = [marker.getPath().getParent().toString() for marker in files.globStatus(pattern)]
+        versions = sorted((Version(self.spark, folder) for folder in folders), key=attrgetter("number", "is_snapshot"))
+        return versions[max((index for index, version in enumerate(versions) if version.is_snapshot), default=0) :]
 
     def latest(self) -> Version:
         """The result of a job that replaces its output with every run."""
@@ -83,11 +92,15 @@ class Output:
         return versions
 
     @contextmanager
-    def publish(self, number: int | None = None) -> Iterator[Version]:
-        """Open the next version, or the one with the given number. It counts once the block ends well."""
+    def publish(self, number: int | None = None, snapshot: bool = False) -> Iterator[Version]:
+        """Open the next version, or the one with the given number. It counts once the block ends well.
+
+        A snapshot stands for all versions up to its number, which are not read again.
+        """
         if number is None:
             number = max((version.number for version in self.versions()), default=-1) + 1
-        version = Version(self.spark, f"{self.folder}/version-{number:06d}-{uuid.uuid4().hex[:8]}", number)
+        attempt = uuid.uuid4().hex[:8] + (_SNAPSHOT if snapshot else "")
+        version = Version(self.spark, f"{self.folder}/version-{number:06d}-{attempt}")
         with scratch_scope():
             yield version
         files, marker = hadoop_path(self.spark, version.path(_COMPLETE))

@@ -6,6 +6,7 @@ the state of the keys that it touches and publishes their new state as one versi
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gazelake.functions.ticks import tick_offsets
 from gazelake.operators.sequences import with_chunk
 from gazelake.operators.timeline import BUCKET, Timeline
-from gazelake.sources.keyed_tables import KeyedTable
+from gazelake.sources.keyed_tables import KeyedTable, compact
 from gazelake.sources.outputs import Output, Version
 
 # State is filed by session and minute, so a batch pays for the minutes it touches and not for the session.
@@ -26,6 +27,12 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         self.output = Output(spark, output_folder)
+        self._tables: list[KeyedTable] = []
+
+    def table(self, name: str, keys: Sequence[str], accumulates: bool = False) -> KeyedTable:
+        """Declare one of the tables that hold the job's state."""
+        self._tables.append(KeyedTable(self.output, name, keys, accumulates))
+        return self._tables[-1]
 
     @abstractmethod
     def update(self, batch: DataFrame, version: Version) -> None:
@@ -37,7 +44,7 @@ class StreamJob(ABC):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch unless it has been applied before, as happens when Spark repeats one after a stop."""
-        if all(version.number != batch_id for version in self.output.versions()):
+        if all(version.number < batch_id for version in self.output.versions()):
             with self.output.publish(batch_id) as version:
                 self.update(batch, version)
 
@@ -52,12 +59,16 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def compact(self) -> None:
+        """Fold the batches so far into one version. Do this now and then, while the job is stopped."""
+        compact(self.output, self._tables)
+
 
 class SeenSamples:
     """Remembers the tick of every sample ever seen, so that a repeat is known however late it comes."""
 
-    def __init__(self, output: Output) -> None:
-        self._ticks = KeyedTable(output, "seen", MINUTE, accumulates=True)
+    def __init__(self, job: StreamJob) -> None:
+        self._ticks = job.table("seen", MINUTE, accumulates=True)
 
     def admit(self, samples: DataFrame, version: Version) -> DataFrame:
         """Record the samples of a batch, and return those that are new, each once."""

@@ -27,11 +27,16 @@ def _add_totals(table: KeyedTable, increments: DataFrame, groups: list[str], ver
 class SampleStore(StreamJob):
     """Stores every arriving sample once, cleaned."""
 
+    def __init__(self, spark: SparkSession, output_folder: str) -> None:
+        super().__init__(spark, output_folder)
+        self._seen = SeenSamples(self)
+        self._samples = self.table("samples", SESSION, accumulates=True)
+
     def update(self, batch: DataFrame, version: Version) -> None:
-        version.write("samples", SeenSamples(self.output).admit(clean_samples(batch), version))
+        self._samples.write(version, self._seen.admit(clean_samples(batch), version))
 
     def result(self) -> DataFrame:
-        return self.output.read_all("samples")
+        return self._samples.read()
 
 
 class TrackingWindows(StreamJob):
@@ -48,7 +53,8 @@ class TrackingWindows(StreamJob):
         super().__init__(spark, output_folder)
         require_positive(slide_ms=slide_ms, slides_per_window=slides_per_window)
         self._slide_ms, self._slides_per_window, self._screen = slide_ms, slides_per_window, screen
-        self._windows = KeyedTable(self.output, "windows", MINUTE)
+        self._seen = SeenSamples(self)
+        self._windows = self.table("windows", MINUTE)
 
     def update(self, batch: DataFrame, version: Version) -> None:
         time = F.col("timestamp_ms")
@@ -63,8 +69,7 @@ class TrackingWindows(StreamJob):
         # Samples are summed per slide first; only those sums are copied into the windows that overlap there.
         starts = F.array(*[F.col("slide") - back * self._slide_ms for back in range(self._slides_per_window)])
         increments = (
-            SeenSamples(self.output)
-            .admit(clean_samples(batch), version)
+            self._seen.admit(clean_samples(batch), version)
             .groupBy("session_id", (time - F.pmod(time, self._slide_ms)).alias("slide"))
             .agg(*[total.alias(name) for name, total in sums.items()])
             .select("session_id", F.explode(starts).alias("window_start_ms"), *sums)
@@ -82,13 +87,13 @@ class SiteGazeMaps(StreamJob):
     def __init__(self, recordings: DataFrame, output_folder: str, grid: HexGrid = HexGrid(SCREEN)) -> None:
         super().__init__(recordings.sparkSession, output_folder)
         self._sites, self._grid = recordings.select("session_id", "site"), grid
-        self._maps = KeyedTable(self.output, "maps", ["site"])
+        self._seen = SeenSamples(self)
+        self._maps = self.table("maps", ["site"])
 
     def update(self, batch: DataFrame, version: Version) -> None:
         on_screen = clean_samples(batch).where(looks_at(self._grid.region))
         increments = (
-            SeenSamples(self.output)
-            .admit(on_screen, version)
+            self._seen.admit(on_screen, version)
             .groupBy("session_id", self._grid.cell(*gaze("comb")).alias("cell_id"))
             .count()
             .join(self._sites, SESSION, "left")
@@ -110,9 +115,9 @@ class LossAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, output_folder)
         self._max_step_ms, self._min_duration_ms = max_step_ms, min_duration_ms
-        self._lost = KeyedTable(self.output, "lost_samples", MINUTE, accumulates=True)
-        self._pieces = KeyedTable(self.output, "pieces", MINUTE)
-        self._alerts = KeyedTable(self.output, "alerts", SESSION)
+        self._lost = self.table("lost_samples", MINUTE, accumulates=True)
+        self._pieces = self.table("pieces", MINUTE)
+        self._alerts = self.table("alerts", SESSION)
 
     def update(self, batch: DataFrame, version: Version) -> None:
         """Find the stretches anew within the touched minutes, then join them to those of the other minutes."""

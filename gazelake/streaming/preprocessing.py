@@ -6,18 +6,17 @@ from pyspark.sql.types import ArrayType, StructType
 
 from gazelake.operators import baselines
 from gazelake.operators.alignment import align
-from gazelake.operators.columns import pick_columns
+from gazelake.operators.columns import pick_columns, relocate
 from gazelake.operators.groups import join_groups
 from gazelake.operators.responses import DILATION
 from gazelake.operators.samples import clean_samples
 from gazelake.operators.sequences import SAMPLE_CHUNK_BITS, with_chunk
-from gazelake.plans.ingest import ProcessedDeliveries, process_deliveries
+from gazelake.plans.ingest import process_deliveries, with_row_counts
 from gazelake.plans.study import Study
-from gazelake.schemas import DELIVERIES, DOUBLE, INT, LONG, SESSION, TRIAL, schema
+from gazelake.schemas import DOUBLE, INT, LONG, SESSION, TRIAL, schema
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import AS_OF, StudySettings
 from gazelake.sources.deliveries import latest_deliveries
-from gazelake.sources.keyed_tables import KeyedTable
 from gazelake.sources.outputs import Version
 from gazelake.streaming.job import MINUTE, StreamJob
 
@@ -37,8 +36,8 @@ class EpochTable(StreamJob):
     def __init__(self, trial_log: DataFrame, output_folder: str, settings: StudySettings = StudySettings()) -> None:
         super().__init__(trial_log.sparkSession, output_folder)
         self._trial_log, self._settings = trial_log, settings
-        self._samples = KeyedTable(self.output, "samples", SESSION, accumulates=True)
-        self._epochs = KeyedTable(self.output, "epochs", SESSION)
+        self._samples = self.table("samples", SESSION, accumulates=True)
+        self._epochs = self.table("epochs", SESSION)
 
     def update(self, batch: DataFrame, version: Version) -> None:
         cleaned = clean_samples(batch)
@@ -63,7 +62,7 @@ class RunningBaselines(StreamJob):
         super().__init__(trial_log.sparkSession, output_folder)
         _require_as_of(settings)
         self._trial_log, self._settings = trial_log, settings
-        self._baselines = KeyedTable(self.output, "baselines", TRIAL)
+        self._baselines = self.table("baselines", TRIAL)
 
     def update(self, batch: DataFrame, version: Version) -> None:
         size, pupil = self._settings.baseline_window, F.col("comb_pupil_size")
@@ -100,9 +99,9 @@ class LabelledSamples(StreamJob):
         super().__init__(spark, output_folder)
         _require_as_of(settings)
         self._settings = settings
-        self._samples = KeyedTable(self.output, "samples", MINUTE, accumulates=True)
-        self._trial_log = KeyedTable(self.output, "trial_log", SESSION, accumulates=True)
-        self._labelled = KeyedTable(self.output, "labelled", MINUTE)
+        self._samples = self.table("samples", MINUTE, accumulates=True)
+        self._trial_log = self.table("trial_log", SESSION, accumulates=True)
+        self._labelled = self.table("labelled", MINUTE)
 
     @staticmethod
     def interleave(samples: DataFrame, trial_log: DataFrame) -> DataFrame:
@@ -149,20 +148,17 @@ class DeliveryInbox(StreamJob):
     The result is each session's status; :meth:`epochs` is the epoch table.
     """
 
-    _FIGURES = schema(accepted_lines=LONG, rejected_lines=LONG, epoch_rows=LONG, mean_dilation=DOUBLE)
-    _RECEIPT = StructType([DELIVERIES[name] for name in ("session_id", "delivery_id", "delivered_at")])
-
     def __init__(self, lines: DataFrame, output_folder: str, settings: StudySettings = StudySettings()) -> None:
         super().__init__(lines.sparkSession, output_folder)
         self._lines, self._settings = lines, settings
-        self._receipts = KeyedTable(self.output, "receipts", SESSION, accumulates=True)
-        self._epochs = KeyedTable(self.output, "epochs", SESSION)
-        self._status = KeyedTable(self.output, "status", SESSION)
+        self._receipts = self.table("receipts", SESSION, accumulates=True)
+        self._epochs = self.table("epochs", SESSION)
+        self._status = self.table("status", SESSION)
 
     def update(self, batch: DataFrame, version: Version) -> None:
-        arrived = self._receipts.write(version, batch.select(self._RECEIPT.names))
+        arrived = self._receipts.write(version, batch.select("session_id", "delivery_id", "delivered_at"))
         standing = (
-            self._receipts.lookup(arrived, self._RECEIPT)
+            self._receipts.lookup(arrived, arrived.schema)
             .unionByName(arrived)
             .groupBy(SESSION)
             .agg(
@@ -171,26 +167,14 @@ class DeliveryInbox(StreamJob):
             )
         )
         chosen = materialize(latest_deliveries(batch).join(standing, "delivery_id", "left_semi"))
-        processed = process_deliveries(chosen, self._lines, version, self._settings)
-        epochs = self._epochs.write(version, processed.epochs, chosen)
-
-        stored = self._status.lookup(arrived, StructType([DELIVERIES["delivery_id"], *self._FIGURES]))
-        figures = self._figures(chosen, processed, epochs).unionByName(stored.join(chosen, "delivery_id", "left_anti"))
-        self._status.write(
-            version, standing.join(figures, "delivery_id").select(*standing.columns, *self._FIGURES.names)
-        )
-
-    @staticmethod
-    def _figures(chosen: DataFrame, processed: ProcessedDeliveries, epochs: DataFrame) -> DataFrame:
-        rows = F.count("*")
-        figures = chosen.select("delivery_id")
-        for table, totals in (
-            (processed.samples, [rows.alias("accepted_lines")]),
-            (processed.rejected_lines, [rows.alias("rejected_lines")]),
-            (epochs, [rows.alias("epoch_rows"), F.avg(DILATION).alias("mean_dilation")]),
-        ):
-            figures = figures.join(table.groupBy("delivery_id").agg(*totals), "delivery_id", "left")
-        return figures.fillna(0, ["accepted_lines", "rejected_lines", "epoch_rows"])
+        epochs = self._epochs.write(version, process_deliveries(chosen, self._lines, version, self._settings), chosen)
+
+        counted = {"accepted_lines": "samples", "rejected_lines": "rejected_lines", "epoch_rows": "epochs"}
+        dilations = epochs.groupBy("delivery_id").agg(F.avg(DILATION).alias("mean_dilation"))
+        new = with_row_counts(chosen.select("delivery_id"), version, **counted).join(dilations, "delivery_id", "left")
+        kept = self._status.lookup(arrived, new.schema).join(chosen, "delivery_id", "left_anti")
+        status = standing.join(new.unionByName(kept), "delivery_id")
+        self._status.write(version, relocate(status, {"session_id": ["delivery_id"]}))
 
     def result(self) -> DataFrame:
         return self._status.read()

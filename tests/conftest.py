@@ -10,7 +10,11 @@ from tests.odd_study import write_odd_study
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -68,14 +68,14 @@ def test_delivered_sessions_replace_stored_ones(spark, stored_study):
 
 def test_a_merge_can_die_and_be_repeated(spark, odd_study, tmp_path):
     store = ingest.EpochStore(spark, str(tmp_path))
-    inputs = read_tables(spark, odd_study, "deliveries", "delivery_lines")
-    store.load(Study.load(spark, odd_study).epochs())
+    delivered = ingestion.preprocess_delivered_files(spark, odd_study)
+    store.merge(Study.load(spark, odd_study).epochs())
     with dying_after("epochs_keys"), pytest.raises(Died):
-        store.merge(*inputs)
+        store.merge(delivered)
     assert_same(store.read().drop("delivery_id"), by_sql("preprocess_study", odd_study))
-    for _ in range(2):
-        store.merge(*inputs)
-        assert_same(store.read(), merged_epochs(odd_study, store.read().columns))
+    for step in (lambda: store.merge(delivered), store.compact, lambda: store.merge(delivered)):
+        step()
+        assert_same(store.read(), merged_epochs(odd_study, delivered.columns))
 
 
 def test_raw_files_of_another_experiment_from_the_command_line(spark, tmp_path, capsys):

@@ -108,6 +108,18 @@ def test_a_batch_delivered_twice_changes_nothing(spark, tmp_path):
     assert values(job.result(), "timestamp_ms") == [(1,), (2,)]
 
 
+def test_a_compacted_job_goes_on_from_its_snapshot_alone(spark, tmp_path):
+    job = TrackingWindows(spark, str(tmp_path))
+    batches = [table(spark, "gaze_samples", map(sample, times)) for times in ((1, 500_000), (1, 2), (2, 3))]
+    job.process(batches[0], 0)
+    job.process(batches[1], 1)
+    job.compact()
+    for batch_id in (0, 2):
+        job.process(batches[batch_id], batch_id)
+    assert [(version.number, version.is_snapshot) for version in job.output.versions()] == [(1, True), (2, False)]
+    assert values(job.result(), "window_start_ms", "n") == [(-1000, 3), (0, 3), (499_000, 1), (500_000, 1)]
+
+
 def test_epochs_of_untouched_sessions_are_not_rewritten(spark, odd_study, tmp_path):
     job, samples = (
         EpochTable(read_table(spark, odd_study, "trial_log"), str(tmp_path)),
