@@ -1,6 +1,6 @@
 """Labelling samples with the trial and block that the log says they fall in."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazelake.functions.ticks import bucket_of, first_tick, has_tick, last_tick, tick_count, ticks_from, ticks_through
@@ -27,36 +27,23 @@ def align(samples: DataFrame, trial_log: DataFrame, settings: StudySettings = St
     exact = settings.match == "exact"
     inherited = settings.log.attributes if settings.inherit_attributes else ()
     own = [name for name in settings.log.attributes if name not in inherited]
-    is_marker = F.col("row_no").isNotNull()
 
-    events = _events(samples, trial_markers(trial_log, settings.log))
+    events = clock_events(samples, trial_markers(trial_log, settings.log))
     if exact:
-        events = events.where(~is_marker | has_tick(F.col("clock.ticks"), F.col("from_ms")))
-    events = events.withColumn("marker", F.when(is_marker, F.struct("row_no", "block", "trial", "marker_ms", *own)))
+        events = events.where(~_is_marker() | has_tick(F.col("clock.ticks"), F.col("from_ms")))
+    events = events.withColumn("marker", F.when(_is_marker(), F.struct("row_no", "block", "trial", "marker_ms", *own)))
     events = fill_forward(events, SESSION, _EVENT_ORDER, ["marker", *inherited])
+    spans = _until_next_event(events, ties_share_their_sample=exact).where(~F.col("marker.block").contains("off"))
+    return Timeline.store(samples, _stretches(spans, ["marker.*", *inherited]))
 
-    next_ms = F.lead("from_ms").over(Window.partitionBy("session_id", "chunk").orderBy(*_EVENT_ORDER))
-    shares_its_sample = F.lit(exact) & is_marker & (next_ms == F.col("from_ms"))
-    spans = events.withColumn("to_ms", F.when(shares_its_sample, next_ms).otherwise(next_ms - 1))
-    spans = spans.where(~F.col("marker.block").contains("off"))
-    ticks = F.col("ticks")
-    spans = compute_once(spans, "ticks", ticks_through(F.col("clock.ticks"), F.col("to_ms")))
-    stretches = compute_once(spans, "ticks", ticks_from(ticks, F.col("from_ms"))).select(
-        "session_id",
-        "marker.*",
-        *inherited,
-        "bucket",
-        first_tick(ticks).alias("first_ms"),
-        last_tick(ticks).alias("last_ms"),
-        tick_count(ticks).alias("samples"),
-        "ticks",
-        "clock.repeats",
-    )
-    return Timeline.store(samples, stretches.dropna(subset="first_ms"))
+
+def _is_marker() -> Column:
+    return F.col("row_no").isNotNull()
 
 
-def _events(samples: DataFrame, markers: DataFrame) -> DataFrame:
-    """Every instant at which a stretch can start, a marker or the opening of a bucket, with that bucket's ticks."""
+def clock_events(samples: DataFrame, markers: DataFrame) -> DataFrame:
+    """The markers and the openings of all buckets with samples, in chunks. Each has its time in ``from_ms`` and
+    its bucket's ticks in ``clock``."""
     openings = clock_buckets(samples).select(
         "session_id", F.col("bucket").alias("from_ms"), F.struct("ticks", "repeats").alias("clock")
     )
@@ -68,3 +55,29 @@ def _events(samples: DataFrame, markers: DataFrame) -> DataFrame:
         .withColumn("bucket", bucket_of(F.col("from_ms")))
         .withColumn("clock", F.first("clock", ignorenulls=True).over(same_bucket))
     )
+
+
+def _until_next_event(events: DataFrame, ties_share_their_sample: bool) -> DataFrame:
+    """Add ``to_ms``, the last instant that an event governs; null for the last event of a chunk."""
+    next_ms = F.col("next_ms")
+    keeps_its_instant = F.lit(ties_share_their_sample) & _is_marker() & (next_ms == F.col("from_ms"))
+    in_order = Window.partitionBy("session_id", "chunk").orderBy(*_EVENT_ORDER)
+    events = events.withColumn("next_ms", F.lead("from_ms").over(in_order))
+    return events.withColumn("to_ms", F.when(keeps_its_instant, next_ms).otherwise(next_ms - 1))
+
+
+def _stretches(spans: DataFrame, labels: list[str]) -> DataFrame:
+    """Cut each span's own ticks out of its bucket's, and drop the spans that have none."""
+    ticks = F.col("ticks")
+    spans = compute_once(spans, "ticks", ticks_through(F.col("clock.ticks"), F.col("to_ms")))
+    spans = compute_once(spans, "ticks", ticks_from(ticks, F.col("from_ms")))
+    return spans.select(
+        "session_id",
+        *labels,
+        "bucket",
+        first_tick(ticks).alias("first_ms"),
+        last_tick(ticks).alias("last_ms"),
+        tick_count(ticks).alias("samples"),
+        "ticks",
+        "clock.repeats",
+    ).dropna(subset="first_ms")

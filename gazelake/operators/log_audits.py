@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazelake.functions.ticks import bucket_of, first_tick, ticks_from
+from gazelake.functions.ticks import first_tick, ticks_from
+from gazelake.operators.alignment import clock_events
 from gazelake.operators.groups import join_groups, top_rows
 from gazelake.operators.markers import log_rows, trial_markers, trial_rows, unpivot_markers
 from gazelake.operators.sequences import EVENT_CHUNK_BITS, ROW_CHUNK_BITS, nearest_values, running_count, with_chunk
-from gazelake.operators.timeline import Timeline, clock_buckets
+from gazelake.operators.timeline import Timeline
 from gazelake.schemas import SESSION, TRIAL
 from gazelake.settings import LogLayout
 
@@ -55,25 +56,13 @@ def marker_matches(samples: DataFrame, trial_log: DataFrame, layout: LogLayout =
     marker = F.col("marker_ms")
     markers = trial_markers(trial_log, layout)
     instants = markers.where(marker.isNotNull()).groupBy("session_id", "marker_ms").agg(F.count("*").alias("sharing"))
-    # A full join keeps the buckets without markers, one of which can hold the next sample.
-    events = instants.withColumn("bucket", bucket_of(marker)).join(
-        clock_buckets(samples), ["session_id", "bucket"], "full"
-    )
-    events = events.select(
-        "session_id",
-        "marker_ms",
-        "sharing",
-        first_tick(ticks_from(F.col("ticks"), marker)).alias("next_in_bucket"),
-        F.posexplode(F.array("first_ms", "marker_ms")).alias("is_marker", "time"),
-    ).where(F.col("time").isNotNull())
-    next_opening = F.when(F.col("is_marker") == 0, F.col("time"))
-    events = with_chunk(events, "time", EVENT_CHUNK_BITS)
+    # An event that has no further sample in its own bucket waits for that of the next event which has one.
+    in_own_bucket = first_tick(ticks_from(F.col("clock.ticks"), F.col("from_ms")))
+    events = clock_events(samples, instants).withColumn("next_ms", in_own_bucket)
     waits = (
-        nearest_values(events, SESSION, ["time", "is_marker"], later={"next_opening": next_opening})
-        .where(F.col("is_marker") == 1)
-        .select(
-            "session_id", marker, "sharing", (F.coalesce("next_in_bucket", "next_opening") - marker).alias("wait_ms")
-        )
+        nearest_values(events, SESSION, ["from_ms"], later={"later_ms": F.col("next_ms")})
+        .where(marker.isNotNull())
+        .select("session_id", marker, "sharing", (F.coalesce("next_ms", "later_ms") - marker).alias("wait_ms"))
     )
     status = (
         F.when(marker.isNull(), "unlogged")

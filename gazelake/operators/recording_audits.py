@@ -60,28 +60,33 @@ def empty_columns(samples: DataFrame) -> DataFrame:
     return filled.unpivot(SESSION, columns, "column_name", "filled").where(F.col("filled") == 0).drop("filled")
 
 
-def clock_audit(samples: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Each recording's usual step between samples, its gaps, and whether the registered rate agrees."""
-    step, count = F.col("step"), F.col("count")
-    buckets = materialize(clock_buckets(samples))
-    linked = nearest_values(
-        with_chunk(buckets, "bucket", EVENT_CHUNK_BITS), SESSION, ["bucket"], earlier={"previous_ms": F.col("last_ms")}
-    )
-    # A steady clock repeats one pattern of ticks, so the steps are read off each distinct pattern only once.
-    entry_step = F.col("first_ms") - F.col("previous_ms")
+def _step_counts(buckets: DataFrame) -> DataFrame:
+    """How often each step between consecutive samples occurs in each session.
+
+    A steady clock repeats one pattern of ticks, so the steps are read off each distinct pattern only once.
+    """
 
     def step_to(offset: Column, index: Column) -> Column:
         return F.coalesce(offset - F.get("offsets", index - 1), "entry_step")
 
-    steps = materialize(
-        linked.groupBy("session_id", "ticks.words", entry_step.alias("entry_step"))
+    chunked = with_chunk(buckets, "bucket", EVENT_CHUNK_BITS)
+    return (
+        nearest_values(chunked, SESSION, ["bucket"], earlier={"previous_ms": F.col("last_ms")})
+        .groupBy("session_id", "ticks.words", (F.col("first_ms") - F.col("previous_ms")).alias("entry_step"))
         .count()
         .withColumn("offsets", tick_offsets(F.col("words")))
         .withColumn("step", F.explode(F.transform("offsets", step_to)))
-        .where(step.isNotNull())
+        .dropna(subset="step")
         .groupBy("session_id", "step")
-        .agg(F.sum(count).alias("count"))
+        .agg(F.sum("count").alias("count"))
     )
+
+
+def clock_audit(samples: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Each recording's usual step between samples, its gaps, and whether the registered rate agrees."""
+    step, count = F.col("step"), F.col("count")
+    buckets = materialize(clock_buckets(samples))
+    steps = materialize(_step_counts(buckets))
     periods = steps.groupBy(SESSION).agg(F.max_by(step, F.struct(count, -step)).alias("period_ms"))
     excess = F.greatest(step - F.col("period_ms"), F.lit(0))
     rhythm = (
@@ -111,7 +116,10 @@ def binocular_agreement(samples: DataFrame) -> DataFrame:
     disparities = value_counts(samples, SESSION, F.hypot(left_x - right_x, left_y - right_y))
     medians = describe(disparities, SESSION).select("session_id", F.col("median").alias("median_disparity"))
     states = {
-        "both_eyes": left & right, "left_only": left & ~right, "right_only": ~left & right, "neither": ~left & ~right
+        "both_eyes": left & right,
+        "left_only": left & ~right,
+        "right_only": ~left & right,
+        "neither": ~left & ~right,
     }
     return (
         samples.groupBy(SESSION)
@@ -130,7 +138,7 @@ def calibration_offsets(timeline: Timeline, settings: StudySettings) -> DataFram
     (x, y), (cross_x, cross_y) = gaze("comb"), settings.screen.center
     window = baseline_window(timeline.blocks("fixation"), settings.baseline_window, settings.screen)
     resting = materialize(window.groupBy(TRIAL).agg(F.median(x).alias("median_x"), F.median(y).alias("median_y")))
-    corrected: tuple[Column, Column] = x - (F.col("median_x") - cross_x), y - (F.col("median_y") - cross_y)
+    corrected = x - (F.col("median_x") - cross_x), y - (F.col("median_y") - cross_y)
     counts = (
         timeline.blocks("stimulus")
         .attach(resting)

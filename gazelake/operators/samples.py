@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gazelake.functions.gaze import distance_from_center
 from gazelake.functions.numbers import finite, parse_flag, parse_number
 from gazelake.operators.columns import pick_columns, require_columns
-from gazelake.schemas import BOOKKEEPING, LEGACY_ATTRIBUTES, TRACKER_MEASURES, is_flag
+from gazelake.schemas import BOOKKEEPING, LEGACY_ATTRIBUTES, SAMPLE, TRACKER_MEASURES, is_flag
 from gazelake.settings import SCREEN, Region
 
 
@@ -15,10 +15,9 @@ def clean_samples(samples: DataFrame) -> DataFrame:
 
     Columns that the library does not know follow the standard measures. Repeated rows stay.
     """
-    keys = ["session_id", "timestamp_ms"]
-    require_columns(samples, [*keys, *TRACKER_MEASURES], "the gaze samples")
+    require_columns(samples, [*SAMPLE, *TRACKER_MEASURES], "the gaze samples")
     types = dict(samples.drop(*BOOKKEEPING, *pick_columns(samples.columns, starts_with="ip")).dtypes)
-    known = [name for name in (*keys, "recording_session_label", *TRACKER_MEASURES) if name in types]
+    known = [name for name in (*SAMPLE, "recording_session_label", *TRACKER_MEASURES) if name in types]
 
     def cleaned(name: str) -> Column:
         value = finite(F.col(name)) if types[name] in ("double", "float") else F.col(name)
@@ -29,11 +28,10 @@ def clean_samples(samples: DataFrame) -> DataFrame:
 
 def type_legacy_samples(samples: DataFrame, screen: Region = SCREEN) -> DataFrame:
     """Parse the archived text measures, and put unlabelled samples into trial 0 and block ``instructions``."""
-    labels = ["session_id", "timestamp_ms", "trials_this_n", "block", *LEGACY_ATTRIBUTES]
+    labels = [*SAMPLE, "trials_this_n", "block", *LEGACY_ATTRIBUTES]
     require_columns(samples, [*labels, *TRACKER_MEASURES], "the legacy samples")
     return samples.select(
-        "session_id",
-        "timestamp_ms",
+        *SAMPLE,
         F.coalesce("trials_this_n", F.lit(0)).alias("trial"),
         F.coalesce("block", F.lit("instructions")).alias("block"),
         *LEGACY_ATTRIBUTES,

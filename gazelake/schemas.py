@@ -13,6 +13,7 @@ from pyspark.sql.types import (
 )
 
 SESSION = ["session_id"]
+SAMPLE = ["session_id", "timestamp_ms"]
 TRIAL = ["session_id", "trial"]
 EPOCH = ["session_id", "trial", "epoch"]
 

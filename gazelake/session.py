@@ -10,8 +10,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share most of their stages, and Spark's cache of 100 compiled classes is too small for them.
     "spark.sql.codegen.cache.maxEntries": "5000",
-    # Without a class loader of its own, a restarted stream finds its stages in that cache.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

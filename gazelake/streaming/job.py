@@ -34,15 +34,23 @@ class StreamJob(ABC):
         self._tables.append(KeyedTable(self.output, name, keys, accumulates))
         return self._tables[-1]
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The job's work on single rows. It runs on the stream, where its filters and columns reach the scan."""
+        return rows
+
     @abstractmethod
     def update(self, batch: DataFrame, version: Version) -> None:
-        """Write what one batch changes."""
+        """Write what one prepared batch changes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        """Feed one batch by hand, in place of a stream. Batch ids must rise."""
+        self._apply(self.prepare(rows), batch_id)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch unless it has been applied before, as happens when Spark repeats one after a stop."""
         if all(version.number < batch_id for version in self.output.versions()):
             with self.output.publish(batch_id) as version:
@@ -51,7 +59,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job, or go on where it stopped. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         checkpoint = f"{self.output.folder}/checkpoint"
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._apply).option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from gazelake.functions.hexgrid import HexGrid
 from gazelake.operators.runs import join_pieces, place_samples, run_pieces
 from gazelake.operators.samples import clean_samples
 from gazelake.operators.sequences import with_chunk
-from gazelake.schemas import SESSION
+from gazelake.schemas import SAMPLE, SESSION
 from gazelake.scratch import materialize
 from gazelake.settings import SCREEN, Region, require_positive
 from gazelake.sources.keyed_tables import KeyedTable
@@ -32,8 +32,11 @@ class SampleStore(StreamJob):
         self._seen = SeenSamples(self)
         self._samples = self.table("samples", SESSION, accumulates=True)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return clean_samples(rows)
+
     def update(self, batch: DataFrame, version: Version) -> None:
-        self._samples.write(version, self._seen.admit(clean_samples(batch), version))
+        self._samples.write(version, self._seen.admit(batch, version))
 
     def result(self) -> DataFrame:
         return self._samples.read()
@@ -56,6 +59,9 @@ class TrackingWindows(StreamJob):
         self._seen = SeenSamples(self)
         self._windows = self.table("windows", MINUTE)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return clean_samples(rows).select(*SAMPLE, *gaze("comb"), "comb_in_blink", "comb_pupil_size")
+
     def update(self, batch: DataFrame, version: Version) -> None:
         time = F.col("timestamp_ms")
         sums = {
@@ -69,7 +75,7 @@ class TrackingWindows(StreamJob):
         # Samples are summed per slide first; only those sums are copied into the windows that overlap there.
         starts = F.array(*[F.col("slide") - back * self._slide_ms for back in range(self._slides_per_window)])
         increments = (
-            self._seen.admit(clean_samples(batch), version)
+            self._seen.admit(batch, version)
             .groupBy("session_id", (time - F.pmod(time, self._slide_ms)).alias("slide"))
             .agg(*[total.alias(name) for name, total in sums.items()])
             .select("session_id", F.explode(starts).alias("window_start_ms"), *sums)
@@ -90,10 +96,12 @@ class SiteGazeMaps(StreamJob):
         self._seen = SeenSamples(self)
         self._maps = self.table("maps", ["site"])
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return clean_samples(rows).where(looks_at(self._grid.region)).select(*SAMPLE, *gaze("comb"))
+
     def update(self, batch: DataFrame, version: Version) -> None:
-        on_screen = clean_samples(batch).where(looks_at(self._grid.region))
         increments = (
-            self._seen.admit(on_screen, version)
+            self._seen.admit(batch, version)
             .groupBy("session_id", self._grid.cell(*gaze("comb")).alias("cell_id"))
             .count()
             .join(self._sites, SESSION, "left")
@@ -119,10 +127,12 @@ class LossAlerts(StreamJob):
         self._pieces = self.table("pieces", MINUTE)
         self._alerts = self.table("alerts", SESSION)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return clean_samples(rows).where(~is_tracked()).select(SAMPLE)
+
     def update(self, batch: DataFrame, version: Version) -> None:
         """Find the stretches anew within the touched minutes, then join them to those of the other minutes."""
-        lost = clean_samples(batch).where(~is_tracked()).select("session_id", "timestamp_ms").distinct()
-        lost = self._lost.write(version, with_chunk(lost))
+        lost = self._lost.write(version, with_chunk(batch.distinct()))
         placed = place_samples(self._lost.lookup(lost, lost.schema).unionByName(lost), SESSION)
         revised = self._pieces.write(version, run_pieces(placed, SESSION, self._max_step_ms))
 

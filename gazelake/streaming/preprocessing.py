@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from gazelake.functions.gaze import looks_at
 from gazelake.operators import baselines
 from gazelake.operators.alignment import align
 from gazelake.operators.columns import pick_columns, relocate
@@ -13,7 +14,7 @@ from gazelake.operators.samples import clean_samples
 from gazelake.operators.sequences import SAMPLE_CHUNK_BITS, with_chunk
 from gazelake.plans.ingest import process_deliveries, with_row_counts
 from gazelake.plans.study import Study
-from gazelake.schemas import DOUBLE, INT, LONG, SESSION, TRIAL, schema
+from gazelake.schemas import DOUBLE, INT, LONG, MEASURES, SAMPLE, SESSION, TRIAL, schema
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import AS_OF, StudySettings
 from gazelake.sources.deliveries import latest_deliveries
@@ -39,10 +40,12 @@ class EpochTable(StreamJob):
         self._samples = self.table("samples", SESSION, accumulates=True)
         self._epochs = self.table("epochs", SESSION)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        measures = pick_columns(MEASURES, ends_with=("gaze_x", "gaze_y", "pupil_size"))
+        return clean_samples(rows).select(*SAMPLE, *measures)
+
     def update(self, batch: DataFrame, version: Version) -> None:
-        cleaned = clean_samples(batch)
-        measures = pick_columns(cleaned.columns, ends_with=("gaze_x", "gaze_y", "pupil_size"))
-        arrived = self._samples.write(version, cleaned.select("session_id", "timestamp_ms", *measures))
+        arrived = self._samples.write(version, batch)
         sessions = self._samples.touched(version)
         samples = self._samples.lookup(sessions, arrived.schema).unionByName(arrived)
         timeline = align(samples, join_groups(self._trial_log, sessions, SESSION, "left_semi"), self._settings)
@@ -64,11 +67,15 @@ class RunningBaselines(StreamJob):
         self._trial_log, self._settings = trial_log, settings
         self._baselines = self.table("baselines", TRIAL)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        on_screen = clean_samples(rows).where(looks_at(self._settings.screen))
+        return on_screen.select(*SAMPLE, "comb_pupil_size")
+
     def update(self, batch: DataFrame, version: Version) -> None:
         size, pupil = self._settings.baseline_window, F.col("comb_pupil_size")
         trial_log = join_groups(self._trial_log, batch.select(SESSION).distinct(), SESSION, "left_semi")
-        fixation = align(clean_samples(batch), trial_log, self._settings).blocks("fixation")
-        arrived = baselines.baseline_window(fixation, size, self._settings.screen).select(*TRIAL, "timestamp_ms", pupil)
+        fixation = align(batch, trial_log, self._settings).blocks("fixation")
+        arrived = baselines.last_samples(fixation.rows(), size).select(*TRIAL, "timestamp_ms", pupil)
 
         window = ArrayType(schema(timestamp_ms=LONG, comb_pupil_size=DOUBLE))
         stored = self._baselines.lookup(fixation.stretches, schema(session_id=LONG, trial=INT, window=window))
@@ -106,7 +113,7 @@ class LabelledSamples(StreamJob):
     @staticmethod
     def interleave(samples: DataFrame, trial_log: DataFrame) -> DataFrame:
         """Both streams as one, so that a batch advances them together under a single checkpoint."""
-        pupils = clean_samples(samples).select("session_id", "timestamp_ms", "comb_pupil_size")
+        pupils = clean_samples(samples).select(*SAMPLE, "comb_pupil_size")
         return pupils.select(F.struct("*").alias("sample")).unionByName(
             trial_log.select(F.struct("*").alias("log_row")), allowMissingColumns=True
         )
