@@ -33,8 +33,13 @@ def align(samples: DataFrame, trial_log: DataFrame, settings: StudySettings = St
         events = events.where(~_is_marker() | has_tick(F.col("clock.ticks"), F.col("from_ms")))
     events = events.withColumn("marker", F.when(_is_marker(), F.struct("row_no", "block", "trial", "marker_ms", *own)))
     events = fill_forward(events, SESSION, _EVENT_ORDER, ["marker", *inherited])
-    spans = _until_next_event(events, ties_share_their_sample=exact).where(~F.col("marker.block").contains("off"))
-    return Timeline.store(samples, _stretches(spans, ["marker.*", *inherited]))
+    spans = _until_next_event(events, ties_share_their_sample=exact)
+    spans = spans.where(_is_kept(F.col("marker.block")) | (F.col("clock.repeats") > 0))
+    return Timeline.store(samples, _stretches(spans, ["marker.*", *inherited])).where(_is_kept(F.col("block")))
+
+
+def _is_kept(block: Column) -> Column:
+    return ~block.contains("off")
 
 
 def _is_marker() -> Column:

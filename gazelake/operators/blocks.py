@@ -22,11 +22,12 @@ def summarize_blocks(
     ``measures`` is a regular expression that is searched for in the samples' column names. Besides the
     defaults, ``n`` and ``nulls`` are statistics. Medians are exact however long a block runs on.
     """
-    columns = [name for name in timeline.samples.columns if re.search(measures, name)]
+    rows = timeline.rows()
+    columns = [name for name in rows.columns if re.search(measures, name)]
     if not columns:
         raise ValueError(f"no sample column matches {measures!r}")
     block = [*TRIAL, "block"]
     extents = timeline.stretches.groupBy(block).agg(
         F.sum("samples").alias("n"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
     )
-    return extents.join(summarize_columns(timeline.rows(), block, columns, statistics, template), block)
+    return extents.join(summarize_columns(rows, block, columns, statistics, template), block)

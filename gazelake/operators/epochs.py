@@ -16,7 +16,7 @@ from gazelake.operators.baselines import DIVISORS, RATIO_KINDS
 from gazelake.operators.columns import across, stack
 from gazelake.operators.groups import join_groups
 from gazelake.operators.timeline import Timeline
-from gazelake.schemas import EPOCH, EYES, TRACKER_EYES, TRIAL
+from gazelake.schemas import EPOCH, EYES, SUMMARIZED, TRACKER_EYES, TRIAL
 
 _EPOCH_STATISTICS = {"mean": F.avg, "med": F.median, "sd": F.stddev_samp}
 
@@ -86,7 +86,7 @@ def summarize_epochs(rows: DataFrame, attributes: Sequence[str], eyes: Sequence[
 
     An epoch spans less than two widths of the clock, so exact medians are cheap.
     """
-    measures = [f"{eye}_{measure}" for measure in ("gaze_x", "gaze_y", "pupil_size") for eye in eyes]
+    measures = [f"{eye}_{measure}" for measure in SUMMARIZED for eye in eyes]
     return rows.groupBy(EPOCH).agg(
         *[F.min(name).alias(name) for name in attributes],
         *across(measures, _EPOCH_STATISTICS, "stim_{stat}_{column}"),

@@ -9,7 +9,8 @@ long session or endless trial can make large.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gazelake.functions.ticks import bucket_of, collect_ticks, collect_word, word_of
 from gazelake.operators.groups import join_groups
-from gazelake.schemas import TRIAL
+from gazelake.schemas import SAMPLE, TRIAL
 from gazelake.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 256 * 2**20
@@ -76,7 +77,10 @@ class Timeline:
 
     @classmethod
     def store(cls, samples: DataFrame, stretches: DataFrame, shared: Sequence[str] = ()) -> Timeline:
-        """Compute the stretches once, and measure them to see whether they may be broadcast."""
+        """Compute the stretches once, and measure them to see whether they may be broadcast.
+
+        Every bucket with repeats must be among them.
+        """
         stored = materialize(stretches)
         text = [name for name, kind in stored.dtypes if kind == "string"]
         row_bytes = _FIXED_BYTES_PER_STRETCH + F.octet_length(F.concat_ws("", *text))
@@ -84,6 +88,7 @@ class Timeline:
         allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         fits = allowed and (size or 0) <= BROADCAST_LIMIT_BYTES
         repeating_slots = stored.where("repeats > 0").select(_slot(F.col("bucket")).alias("slot"))
+        samples = samples.withColumn("slot", _slot(bucket_of(F.col("timestamp_ms"))))
         return cls(samples, stored, tuple(shared), repeating_slots, most_repeats or 0, fits)
 
     def where(self, condition: Column) -> Timeline:
@@ -108,14 +113,38 @@ class Timeline:
         )
 
     def unlabelled_rows(self) -> DataFrame:
-        """All samples, each once, whether or not a stretch holds them. For timelines made by :meth:`of`."""
+        """All samples, each once, whether or not a stretch holds them."""
         return self._distinct_samples(None).drop("slot")
 
+    @contextmanager
+    def for_several_passes(self, columns: Sequence[str]) -> Iterator[Timeline]:
+        """The timeline of just these sample columns, for a job that reads them several times within the block.
+
+        If the stretches cannot be broadcast, every pass would shuffle the samples. They are shuffled once
+        instead and cached in that arrangement; a lost part is rebuilt from the input.
+        """
+        narrow = replace(self, samples=self.samples.select("slot", *self.shared, *SAMPLE, *columns))
+        if self.fits_broadcast:
+            yield narrow
+            return
+        arranged = narrow._distinct_samples(None)
+        if not self._repeats_meet_in_join:
+            arranged = arranged.repartition("slot", *self.shared)
+        try:
+            arranged.persist().count()
+            yield replace(self, samples=arranged, most_repeats=0)
+        finally:
+            arranged.unpersist()
+
+    @property
+    def _repeats_meet_in_join(self) -> bool:
+        """Whether the exchange of a shuffled join can bring the copies together, or there are too many for it."""
+        return 0 < self.most_repeats <= FLOOD_ROWS
+
     def _distinct_samples(self, condition: Column | None) -> DataFrame:
-        """The samples with their ``slot``, rid of repeats in the cheapest way that is safe."""
+        """The samples, rid of repeats in the cheapest way that is safe."""
         samples = self.samples if condition is None else self.samples.where(condition)
-        samples = samples.withColumn("slot", _slot(bucket_of(F.col("timestamp_ms"))))
-        identity = ["slot", *self.shared, "session_id", "timestamp_ms"]
+        identity = ["slot", *self.shared, *SAMPLE]
         if self.most_repeats == 0:
             return samples
         if self.fits_broadcast:
@@ -123,8 +152,7 @@ class Timeline:
             repeating = F.broadcast(self.repeating_slots)
             repeated = samples.join(repeating, "slot", "left_semi").dropDuplicates(identity)
             return samples.join(repeating, "slot", "left_anti").union(repeated)
-        if self.most_repeats <= FLOOD_ROWS:
-            # The exchange that the join needs anyway brings all copies together.
+        if self._repeats_meet_in_join:
             samples = samples.repartition("slot", *self.shared)
         return samples.dropDuplicates(identity)
 
@@ -140,4 +168,5 @@ def _slot(bucket: Column) -> Column:
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Whole recordings with every repeated sample counted once."""
-    return Timeline.of(samples).unlabelled_rows()
+    repeating = clock_buckets(samples).where("repeats > 0").select(*BUCKET, "repeats")
+    return Timeline.store(samples, repeating).unlabelled_rows()

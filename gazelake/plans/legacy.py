@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +16,7 @@ from gazelake.operators import baselines, density, epochs, regression
 from gazelake.operators.groups import join_groups
 from gazelake.operators.samples import type_legacy_samples
 from gazelake.operators.timeline import Timeline
-from gazelake.schemas import DOUBLE, EPOCH, INT, LEGACY_ATTRIBUTES, LONG, TEXT, TRACKER_EYES, TRIAL, schema
+from gazelake.schemas import DOUBLE, EPOCH, INT, LEGACY_ATTRIBUTES, LONG, SUMMARIZED, TEXT, TRACKER_EYES, TRIAL, schema
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import LegacySettings, StudySettings
 from gazelake.sources.outputs import Output, Version
@@ -32,7 +34,7 @@ EPOCH_CSV: StructType = schema(
     correct_ans=TEXT,
     **{
         f"stim_{stat}_{eye}_{measure}": DOUBLE
-        for measure in ("gaze_x", "gaze_y", "pupil_size")
+        for measure in SUMMARIZED
         for eye in TRACKER_EYES
         for stat in ("mean", "med", "sd")
     },
@@ -56,6 +58,14 @@ class LegacyStudy:
     def load(cls, spark: SparkSession, folder: str, settings: LegacySettings = LegacySettings()) -> LegacyStudy:
         return cls.of(read_table(spark, folder, "legacy_samples"), settings)
 
+    @contextmanager
+    def for_several_passes(self) -> Iterator[LegacyStudy]:
+        """The study's attributes, gaze and pupil sizes, set up so that the stages in the block share one shuffle."""
+        measures = [f"{eye}_{measure}" for measure in SUMMARIZED for eye in TRACKER_EYES]
+        columns = [*LEGACY_ATTRIBUTES, *measures, "average_gaze_dist"]
+        with self.timeline.for_several_passes(columns) as timeline:
+            yield LegacyStudy(timeline, self.settings)
+
     def samples(self) -> DataFrame:
         """Every sample once, typed."""
         return self.timeline.unlabelled_rows()
@@ -109,8 +119,9 @@ def preprocess_legacy(samples: DataFrame, output_folder: str, settings: LegacySe
 
     ``settings`` holds both baseline windows and the epoch width.
     """
-    with Output(samples.sparkSession, output_folder).publish() as version:
-        _write_preprocessed(LegacyStudy.of(samples, settings), version)
+    output = Output(samples.sparkSession, output_folder)
+    with output.publish() as version, LegacyStudy.of(samples, settings).for_several_passes() as study:
+        _write_preprocessed(study, version)
     return version
 
 
@@ -141,8 +152,8 @@ def saved_epoch_series(version: Version) -> DataFrame:
 def explore_legacy(samples: DataFrame, output_folder: str, settings: LegacySettings = LegacySettings()) -> Version:
     """Publish each session's ``figures`` on central gaze and pupil correlation, its ``gaze_density`` curves,
     its ``pupil_fit`` line and, beside the preprocessed tables, the ``epoch_series``."""
-    with Output(samples.sparkSession, output_folder).publish() as version:
-        study = LegacyStudy.of(samples, settings)
+    output = Output(samples.sparkSession, output_folder)
+    with output.publish() as version, LegacyStudy.of(samples, settings).for_several_passes() as study:
 
         def figures() -> DataFrame:
             return regression.center_gaze_and_correlation(study.samples(), settings.screen, settings.stimulus_area)

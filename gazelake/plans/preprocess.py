@@ -27,7 +27,8 @@ def preprocess(
     """
     with Output(samples.sparkSession, output_folder).publish() as version:
         study = Study.of(samples, trial_log, settings)
-        version.write_all({"epochs": study.epochs, "quality": lambda: tracking.headline_figures(study.block_counts())})
+        with study.for_several_passes() as shared:
+            version.write_all({"epochs": shared.epochs, "quality": tracking.headline_figures(shared.block_counts())})
         if save_samples:
             _save_stages(version, {"combined": study.combined(), "normalized": study.normalized()})
     return version

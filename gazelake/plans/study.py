@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from gazelake.operators.columns import relocate
 from gazelake.operators.groups import join_groups
 from gazelake.operators.samples import clean_samples
 from gazelake.operators.timeline import Timeline
-from gazelake.schemas import EPOCH, EYES, TRIAL
+from gazelake.schemas import EPOCH, EYES, GAZE_AND_PUPIL, TRIAL
 from gazelake.settings import Region, StudySettings, require_positive
 from gazelake.sources.tables import read_table
 
@@ -49,6 +50,12 @@ class Study:
         """Let later stages read a saved copy of :meth:`baselines` instead of computing them again."""
         return replace(self, saved_baselines=saved)
 
+    @contextmanager
+    def for_several_passes(self) -> Iterator[Study]:
+        """The study's gaze and pupil sizes, set up so that the stages within the block share one shuffle."""
+        with self.timeline.for_several_passes(GAZE_AND_PUPIL) as timeline:
+            yield replace(self, timeline=timeline)
+
     def combined(self) -> DataFrame:
         """Every sample within a trial, with its log row, block, trial and trial attributes."""
         return self._labels_first(self.timeline.rows())

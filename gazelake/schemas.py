@@ -33,13 +33,12 @@ def is_flag(column: str) -> bool:
     return column.endswith(("in_blink", "in_saccade"))
 
 
-def _measures(eyes: tuple[str, ...]) -> list[str]:
-    per_eye = ("gaze_x", "gaze_y", "in_blink", "in_saccade", "pupil_size")
-    return [f"{eyes[0]}_acceleration_x", *(f"{eye}_{measure}" for eye in eyes for measure in per_eye)]
+_PER_EYE = ("gaze_x", "gaze_y", "in_blink", "in_saccade", "pupil_size")
+TRACKER_MEASURES = ["average_acceleration_x", *(f"{eye}_{measure}" for eye in TRACKER_EYES for measure in _PER_EYE)]
 
-
-TRACKER_MEASURES = _measures(TRACKER_EYES)
-MEASURES = _measures(EYES)
+# The measures that the main job and the reports summarise, in the order of their result columns.
+SUMMARIZED = ("gaze_x", "gaze_y", "pupil_size")
+GAZE_AND_PUPIL = [f"{eye}_{measure}" for measure in SUMMARIZED for eye in EYES]
 
 # Columns that the tracker exports for its own bookkeeping; so are all those that start with "ip".
 BOOKKEEPING = (

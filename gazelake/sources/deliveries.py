@@ -12,6 +12,7 @@ from gazelake.functions import csv_text
 from gazelake.functions.numbers import parse_flag, parse_number, parse_whole_number
 from gazelake.operators.columns import compute_once, require_columns
 from gazelake.operators.groups import first_row, join_groups
+from gazelake.operators.sequences import ROW_CHUNK_BITS, with_chunk
 from gazelake.schemas import DOUBLE, SESSION, TEXT, TRACKER_MEASURES, is_flag
 from gazelake.scratch import materialize
 from gazelake.settings import LogLayout
@@ -114,6 +115,8 @@ class LogFiles:
         self._files = _with_names(files, F.get("records", 0), self._schema.names)
         records = self._files.select("*", F.posexplode("records").alias("row_no", "record")).where(F.col("row_no") > 0)
         records = records.withColumn("row_no", F.col("row_no").cast("long"))
+        # A log comes as one value, but the records of a long one are parsed by many tasks.
+        records = with_chunk(records, "row_no", ROW_CHUNK_BITS).repartition("delivery_id", "chunk")
         self._records = compute_once(records, "cells", csv_text.split_fields(F.col("record")))
 
     def headers(self) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql.types import ArrayType, StructType
 from gazelake.functions.gaze import looks_at
 from gazelake.operators import baselines
 from gazelake.operators.alignment import align
-from gazelake.operators.columns import pick_columns, relocate
+from gazelake.operators.columns import relocate
 from gazelake.operators.groups import join_groups
 from gazelake.operators.responses import DILATION
 from gazelake.operators.samples import clean_samples
 from gazelake.operators.sequences import SAMPLE_CHUNK_BITS, with_chunk
 from gazelake.plans.ingest import process_deliveries, with_row_counts
 from gazelake.plans.study import Study
-from gazelake.schemas import DOUBLE, INT, LONG, MEASURES, SAMPLE, SESSION, TRIAL, schema
+from gazelake.schemas import DOUBLE, GAZE_AND_PUPIL, INT, LONG, SAMPLE, SESSION, TRIAL, schema
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import AS_OF, StudySettings
 from gazelake.sources.deliveries import latest_deliveries
@@ -41,8 +41,7 @@ class EpochTable(StreamJob):
         self._epochs = self.table("epochs", SESSION)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        measures = pick_columns(MEASURES, ends_with=("gaze_x", "gaze_y", "pupil_size"))
-        return clean_samples(rows).select(*SAMPLE, *measures)
+        return clean_samples(rows).select(*SAMPLE, *GAZE_AND_PUPIL)
 
     def update(self, batch: DataFrame, version: Version) -> None:
         arrived = self._samples.write(version, batch)

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazelake.operators import timeline
 from gazelake.operators.baselines import last_samples
 from gazelake.operators.groups import join_groups
 from gazelake.plans.study import Study
 from gazelake.queries import catalogue
-from tests.building import values
+from tests.building import logged, sample, study_of, values
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -29,6 +30,22 @@ def test_labelling_shuffles_the_samples_once_and_never_by_session_alone(large_st
     assert not re.search("Window|Sort|Broadcast", plan)
 
 
+def test_several_passes_share_one_shuffle_and_leave_nothing_cached(large_study):
+    with large_study.for_several_passes() as shared:
+        counts = shared.block_counts()
+        counts.collect()
+        between_join_and_samples = plan_of(counts).split("ShuffledHashJoin")[1].split("InMemoryTableScan")[0]
+        assert shared.timeline.samples.is_cached and "Exchange" not in between_join_and_samples
+    assert not shared.timeline.samples.is_cached
+
+
+def test_a_flood_of_copies_is_combined_before_the_shuffle_even_outside_any_trial(large_scale, monkeypatch):
+    monkeypatch.setattr(timeline, "FLOOD_ROWS", 50)
+    rows = study_of(large_scale, map(sample, [0] * 99 + [5000, 5000]), [logged(0, stimulus=5000)]).stimulus_rows()
+    assert "REPARTITION_BY_COL" not in plan_of(rows)
+    assert values(rows, "timestamp_ms") == [(5000,)]
+
+
 def test_normalising_adds_no_join_to_the_samples(large_study):
     top_join = next(line for line in plan_of(large_study.normalized()).splitlines() if "Join" in line)
     assert "[slot]" in top_join
