@@ -14,10 +14,24 @@ from gazelake.session import build_session
 from gazelake.settings import SCREEN, STIMULUS_AREA, LegacySettings, LogLayout, Region, StudySettings
 from gazelake.sources.outputs import Output
 from gazelake.sources.raw_files import LOG_FILES, SAMPLE_FILES, read_raw_files
-from gazelake.sources.tables import read_table, read_tables
+from gazelake.sources.tables import read_table, read_tables, stream_table
+from gazelake.streaming.monitoring import LossAlerts, SampleStore, SiteGazeMaps, TrackingWindows
+from gazelake.streaming.preprocessing import DeliveryInbox, EpochTable, LabelledSamples, RunningBaselines
 
 Arguments = argparse.Namespace
 
+# Each streaming job with the table that it takes as fixed, if any, and those that it reads as streams.
+_STREAMS = {
+    "samples": (SampleStore, None, ["gaze_samples"]),
+    "tracking": (TrackingWindows, None, ["gaze_samples"]),
+    "alerts": (LossAlerts, None, ["gaze_samples"]),
+    "maps": (SiteGazeMaps, "recordings", ["gaze_samples"]),
+    "labels": (LabelledSamples, None, ["gaze_samples", "trial_log"]),
+    "baselines": (RunningBaselines, "trial_log", ["gaze_samples"]),
+    "epochs": (EpochTable, "trial_log", ["gaze_samples"]),
+    "inbox": (DeliveryInbox, "delivery_lines", ["deliveries"]),
+}
+
 
 def _settings(arguments: Arguments) -> StudySettings:
     return StudySettings(
@@ -80,6 +94,15 @@ def _legacy(spark: SparkSession, arguments: Arguments) -> None:
     job(read_table(spark, arguments.input, "legacy_samples"), arguments.output, _legacy_settings(arguments))
 
 
+def _stream(spark: SparkSession, arguments: Arguments) -> None:
+    """a streaming job on the tables' new files, going on where it stopped"""
+    job_class, fixed_table, streamed_tables = _STREAMS[arguments.name]
+    job = job_class(read_table(spark, arguments.input, fixed_table) if fixed_table else spark, arguments.output)
+    streams = [stream_table(spark, arguments.input, name) for name in streamed_tables]
+    trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
+    job.start(*streams, **trigger).awaitTermination()
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """any ready-made query, saved under its name"""
     with Output(spark, arguments.output).publish() as version:
@@ -123,12 +146,15 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--prefixation-window", type=int, default=LegacySettings.prefixation_window, metavar="SAMPLES")
     archive.add_argument("--epoch-ms", type=int, default=LegacySettings.epoch_ms)
     archive.add_argument("--explore", action="store_true", help="add the exploratory statistics")
+    stream = command(_stream)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, for instance every '10 seconds'")
     command(_query).add_argument("name", choices=sorted(catalogue()), metavar="name", help="one of %(choices)s")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print the folder in which its tables lie."""
+    """Run one job, and print the last version folder that it published."""
     arguments = _parser().parse_args(argv)
     spark = build_session()
     arguments.job(spark, arguments)

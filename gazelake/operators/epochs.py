@@ -59,7 +59,8 @@ def epoch_layouts(stimulus: Timeline, widths: Sequence[int]) -> DataFrame:
 
 
 def _full_epoch(time: Column) -> Column:
-    return F.least(whole_quotient(time - F.col("onset_ms"), F.col("stim_w")) + 1, "full_epochs").cast("int")
+    """Null beyond the range of an integer, so that one corrupt clock value does not stop a whole study."""
+    return F.least(whole_quotient(time - F.col("onset_ms"), F.col("stim_w")) + 1, "full_epochs").try_cast("int")
 
 
 def _with_epoch(rows: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def stream_gaze_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_label_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Samples labelled while both they and the trial log are still arriving."""
-    arrivals = LabelledSamples.interleave(_samples(spark, folder), stream_table(spark, folder, "trial_log"))
-    return LabelledSamples(spark, fresh_folder(spark, "labels")).catch_up(arrivals)
+    job = LabelledSamples(spark, fresh_folder(spark, "labels"))
+    return job.catch_up(_samples(spark, folder), stream_table(spark, folder, "trial_log"))
 
 
 def stream_fixation_baseline(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,8 +34,12 @@ class StreamJob(ABC):
         self._tables.append(KeyedTable(self.output, name, keys, accumulates))
         return self._tables[-1]
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """The job's work on single rows. It runs on the stream, where its filters and columns reach the scan."""
+    def prepare(self, *inputs: DataFrame) -> DataFrame:
+        """The job's work on single rows, which makes one stream of its inputs.
+
+        It runs before the rows are batched, where its filters and its choice of columns still reach the scan.
+        """
+        (rows,) = inputs
         return rows
 
     @abstractmethod
@@ -46,9 +50,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
+    def process(self, *inputs: DataFrame, batch_id: int) -> None:
         """Feed one batch by hand, in place of a stream. Batch ids must rise."""
-        self._apply(self.prepare(rows), batch_id)
+        self._apply(self.prepare(*inputs), batch_id)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch unless it has been applied before, as happens when Spark repeats one after a stop."""
@@ -56,15 +60,15 @@ class StreamJob(ABC):
             with self.output.publish(batch_id) as version:
                 self.update(batch, version)
 
-    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+    def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the job, or go on where it stopped. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         checkpoint = f"{self.output.folder}/checkpoint"
-        writer = self.prepare(stream).writeStream.foreachBatch(self._apply).option("checkpointLocation", checkpoint)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._apply).option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived so far, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(*streams, availableNow=True).awaitTermination()
         return self.result()
 
     def compact(self) -> None:

@@ -95,7 +95,7 @@ class RunningBaselines(StreamJob):
 
 
 class LabelledSamples(StreamJob):
-    """Labelled samples while both the samples and the trial log arrive; run it on :meth:`interleave`.
+    """Labelled samples while both the samples and the trial log arrive; it takes those two streams.
 
     A batch relabels the minutes that got samples, and a session's stored minutes from its earliest new
     marker on.
@@ -109,8 +109,7 @@ class LabelledSamples(StreamJob):
         self._trial_log = self.table("trial_log", SESSION, accumulates=True)
         self._labelled = self.table("labelled", MINUTE)
 
-    @staticmethod
-    def interleave(samples: DataFrame, trial_log: DataFrame) -> DataFrame:
+    def prepare(self, samples: DataFrame, trial_log: DataFrame) -> DataFrame:
         """Both streams as one, so that a batch advances them together under a single checkpoint."""
         pupils = clean_samples(samples).select(*SAMPLE, "comb_pupil_size")
         return pupils.select(F.struct("*").alias("sample")).unionByName(

@@ -1,7 +1,9 @@
 """Every query against its SQL definition, and on tables without rows."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -50,3 +52,8 @@ def test_query_equals_its_definition(request, results, name, tables):
 def test_query_copes_with_empty_tables(results, name, tables):
     one_row_per_measure = 2 if name == "retest_reliability" else 0
     assert results[name, tables].result().num_rows == one_row_per_measure
+
+
+def test_every_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(QUERIES)

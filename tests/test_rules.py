@@ -84,6 +84,11 @@ def test_epoch_sizes(spark, times, width, sizes):
     assert found == dict(enumerate(sizes, start=1))
 
 
+def test_a_corrupt_clock_value_has_no_epoch_but_stops_nothing(spark):
+    study = study_of(spark, map(sample, (0, 1, 10**15)), [logged(0, stimulus=0)])
+    assert values(study.epochs(), "epoch", "stim_n") == [(None, 1), (1, 2)]
+
+
 def test_mean_normalised_epoch_figure_is_a_median(spark):
     samples = [sample(time, pupil) for time, pupil in enumerate((30.0, 30.0, 30.0, 120.0))]
     study = study_of(spark, samples, [logged(0, fixation=0, stimulus=1)])

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gazelake import cli
 from gazelake.queries import streams
 from gazelake.settings import StudySettings
 from gazelake.sources.tables import read_table, stream_table
@@ -77,10 +78,8 @@ def test_labels_follow_a_log_that_comes_before_and_after_its_samples(spark, odd_
     ):
         deliver(tmp_path, "gaze_samples", new_samples)
         deliver(tmp_path, "trial_log", new_log)
-        arrivals = LabelledSamples.interleave(
-            *(stream_table(spark, str(tmp_path), name) for name in ("gaze_samples", "trial_log"))
-        )
-        result = LabelledSamples(spark, str(tmp_path / "output")).catch_up(arrivals)
+        arrivals = [stream_table(spark, str(tmp_path), name) for name in ("gaze_samples", "trial_log")]
+        result = LabelledSamples(spark, str(tmp_path / "output")).catch_up(*arrivals)
     assert_same(result, by_sql("stream_label_samples", odd_study))
 
 
@@ -88,34 +87,34 @@ def test_a_late_off_marker_removes_labels(spark, tmp_path):
     job = LabelledSamples(spark, str(tmp_path))
     batches = [(map(sample, (5, 500_000)), [logged(0, stimulus=0)]), ([], [logged(1, fix_off=9)])]
     for batch_id, (samples, log) in enumerate(batches):
-        job.process(job.interleave(table(spark, "gaze_samples", samples), table(spark, "trial_log", log)), batch_id)
+        job.process(table(spark, "gaze_samples", samples), table(spark, "trial_log", log), batch_id=batch_id)
     assert values(job.result(), "timestamp_ms", "block") == [(5, "stimulus")]
 
 
 def test_a_late_sample_joins_two_alerts(spark, tmp_path):
     job, border = LossAlerts(spark, str(tmp_path)), 2**16
     lost = [sample(time, x=None) for time in range(border - 400, border + 401, 50)]
-    job.process(table(spark, "gaze_samples", lost[:8] + lost[9:]), 0)
+    job.process(table(spark, "gaze_samples", lost[:8] + lost[9:]), batch_id=0)
     assert job.result().count() == 2
-    job.process(table(spark, "gaze_samples", [lost[8]]), 1)
+    job.process(table(spark, "gaze_samples", [lost[8]]), batch_id=1)
     assert values(job.result()) == [(1, border - 400, border + 400, 17)]
 
 
 def test_a_batch_delivered_twice_changes_nothing(spark, tmp_path):
     job, batch = SampleStore(spark, str(tmp_path)), table(spark, "gaze_samples", map(sample, (1, 2, 2)))
     for batch_id in (0, 0, 1):
-        job.process(batch, batch_id)
+        job.process(batch, batch_id=batch_id)
     assert values(job.result(), "timestamp_ms") == [(1,), (2,)]
 
 
 def test_a_compacted_job_goes_on_from_its_snapshot_alone(spark, tmp_path):
     job = TrackingWindows(spark, str(tmp_path))
     batches = [table(spark, "gaze_samples", map(sample, times)) for times in ((1, 500_000), (1, 2), (2, 3))]
-    job.process(batches[0], 0)
-    job.process(batches[1], 1)
+    job.process(batches[0], batch_id=0)
+    job.process(batches[1], batch_id=1)
     job.compact()
     for batch_id in (0, 2):
-        job.process(batches[batch_id], batch_id)
+        job.process(batches[batch_id], batch_id=batch_id)
     assert [(version.number, version.is_snapshot) for version in job.output.versions()] == [(1, True), (2, False)]
     assert values(job.result(), "window_start_ms", "n") == [(-1000, 3), (0, 3), (499_000, 1), (500_000, 1)]
 
@@ -126,11 +125,16 @@ def test_epochs_of_untouched_sessions_are_not_rewritten(spark, odd_study, tmp_pa
         read_table(spark, odd_study, "gaze_samples"),
     )
     for batch_id, session in enumerate((3, 4)):
-        job.process(samples.where(samples.session_id == session), batch_id)
+        job.process(samples.where(samples.session_id == session), batch_id=batch_id)
     assert set(values(job.output.latest().read("epochs"), "session_id")) == {(4,)}
     assert set(values(job.result(), "session_id")) == {(3,), (4,)}
 
 
+def test_a_stream_from_the_command_line(spark, odd_study, tmp_path):
+    cli.main(["stream", odd_study, str(tmp_path), "alerts"])
+    assert_same(LossAlerts(spark, str(tmp_path)).result(), by_sql("stream_loss_alerts", odd_study))
+
+
 def test_running_baselines_refuse_exact_matching(spark, tmp_path):
     with pytest.raises(ValueError, match="asof"):
         RunningBaselines(table(spark, "trial_log", []), str(tmp_path), StudySettings())
