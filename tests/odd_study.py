@@ -64,7 +64,7 @@ ODD_NUMBERS = [" 512.5\t", "+6e2", "550.", ".5E3", "0", "-0"]
 ODD_CLOCKS = [
     "12.0", "1.3e1", "140e-1", " 15 ", "16.5", "17.00000000000000000001", "0e99", "-3", "1e19", "1e-400", "", "x"
 ]
-ODD_CLOCKS += [
+HUGE_CLOCKS = [
     "9007199254740993", "9007199254740992", "9223372036854775807", "9223372036854775808", "-9223372036854775808"
 ]
 
@@ -148,19 +148,21 @@ def _gaze(random: Random, times: range) -> Rows:
     return rows
 
 
+def _marker(random: Random, time: int, trial_start: int, earlier: list) -> int | None:
+    """Mostly on time, but also missing, between two samples, tied with the last marker or running backwards."""
+    faults = [None, time + 1, *earlier[-1:], trial_start - 60]
+    return random.choices([time, *faults], [20] + [1] * len(faults))[0]
+
+
 def _recording(random: Random, session: int, origin: int, period: int, trials: int) -> tuple[Rows, Rows]:
+    """A session's samples and log. Trial numbers repeat and skip, and now and then the clock leaps ahead."""
     samples, log, time = _gaze(random, range(origin - 40, origin, period)), [], origin
     first_row, trial = (4093, 4092) if session == 0 else (1, -2 if session == 1 else -1)
     for row_no in range(first_row, first_row + trials):
         markers, start = [], time
-        for duration in (
-            random.choice([60, 300, 900]), 20, random.choice([100, 400, 404, 500, 504, 780, 1000]), 20, 60
-        ):
-            markers.append(
-                random.choices(
-                    [time, None, time + 1, *markers[-1:], start - 60], [20, 1, 1, 1, 1][: 4 + bool(markers)]
-                )[0]
-            )
+        fixation_ms, stimulus_ms = random.choice([60, 300, 900]), random.choice([100, 400, 404, 500, 504, 780, 1000])
+        for duration in (fixation_ms, 20, stimulus_ms, 20, 60):
+            markers.append(_marker(random, time, start, markers))
             time += duration
         recorded = _gaze(random, range(start, time, period))
         fault = random.choice(
@@ -248,7 +250,7 @@ def _header(random: Random, names: list[str]) -> str:
 
 def _sample_file(random: Random, samples: Rows) -> list[str]:
     names = random.sample(["timestamp", "message", "", "2nd", "K", *TRACKER_MEASURES[1:]], 20) + ["left_pupil_size"]
-    clocks = [row["timestamp_ms"] for row in samples] + ODD_CLOCKS + [samples[5]["timestamp_ms"]]
+    clocks = [row["timestamp_ms"] for row in samples] + ODD_CLOCKS + HUGE_CLOCKS + [samples[5]["timestamp_ms"]]
     lines = [_header(random, names)]
     for clock, row in zip(clocks, samples * 2):
         cells = {name: _as_text(random, row[name]) for name in TRACKER_MEASURES}
