@@ -1,50 +1,62 @@
-"""Turning text and tracker values into clean numbers."""
+"""Turning text and tracker values into clean numbers.
 
-import math
+The conversions take a column name or a SQL expression. They are applied to dozens of columns at a time, and
+one SQL text is much quicker to build than a tree of column objects.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A[ \t]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t]*+\z"
-_SHORT_INTEGER = r"\A[0-9]{1,18}\z"
+_DECIMAL = r"r'\A[ \t]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t]*+\z'"
+_SHORT_INTEGER = r"r'\A[0-9]{1,18}\z'"
 _DIGITS_OF_LARGEST_DOUBLE = 309
 
 
-def finite(value: Column) -> Column:
+def _finite(value: str) -> str:
+    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
+
+
+def finite(value: str) -> Column:
     """Null for NaN and the infinities. Spark sorts NaN above infinity, so one comparison covers all three."""
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(_finite(value))
 
 
-def parse_number(text: Column) -> Column:
-    """The value of a finite decimal number, padded or not. Lost values (``.``, ``NA``) and junk are null."""
+def _number(text: str) -> str:
     # A cast is far cheaper than the pattern, but too lenient: it takes "1d", hexadecimal and control
     # characters. With an exponent appended it takes plain decimals only, so few cells are left for the pattern.
-    looks_plain = text.between("-", ":") & (F.octet_length(text) < _DIGITS_OF_LARGEST_DOUBLE)
-    plain = F.when(looks_plain, F.concat(text, F.lit("e0")).try_cast("double"))
+    looks_plain = f"{text} >= '-' AND {text} < ':' AND octet_length({text}) < {_DIGITS_OF_LARGEST_DOUBLE}"
+    plain = f"if({looks_plain}, try_cast({text} || 'e0' AS double), NULL)"
     # The lambda keeps the rare case out of the generated code, which would grow too large for the JVM to compile.
-    unusual = F.transform(F.array(text), lambda cell: F.when(cell.rlike(_DECIMAL), finite(cell.cast("double"))))[0]
-    return F.when(text != ".", F.coalesce(plain, unusual))
+    unusual = f"transform(array({text}), cell -> if(cell RLIKE {_DECIMAL}, {_finite('double(cell)')}, NULL))[0]"
+    return f"if({text} != '.', coalesce({plain}, {unusual}), NULL)"
+
+
+def parse_number(text: str) -> Column:
+    """The value of a finite decimal number, padded or not. Lost values (``.``, ``NA``) and junk are null."""
+    return F.expr(_number(text))
 
 
-def parse_flag(text: Column) -> Column:
+def parse_flag(text: str) -> Column:
     """True for a number other than zero, false for zero, and null for anything else."""
-    return F.when(text == "0", False).otherwise(parse_number(text) != 0)
+    return F.expr(f"if({text} = '0', false, {_number(text)} != 0)")
 
 
-def parse_whole_number(text: Column) -> Column:
+def parse_whole_number(text: str) -> Column:
     """The value of a decimal number that is whole and fits 64 bits, such as ``3``, ``3.0`` or ``0.3e1``.
 
     Wholeness is read off the digits, because a double cannot tell large clock values apart.
     """
-    digits = F.regexp_replace(text, r"[eE].*|[^0-9]", "")
-    significant_length = F.length(F.rtrim(digits, F.lit("0")))
-    integer_length = F.length(F.regexp_extract(text, r"\A[ \t+-]*([0-9]*)", 1))
-    exponent = F.coalesce(F.regexp_substr(text, F.lit(r"(?<=[eE])[+-]?[0-9]+")), F.lit("0")).cast("double")
-    return (
-        F.when(text.rlike(_SHORT_INTEGER), text.cast("long"))
-        .when(~text.rlike(_DECIMAL), None)
-        .when(significant_length == 0, 0)
-        .when(significant_length <= integer_length + exponent, text.try_cast("decimal(38,0)").try_cast("long"))
+    significant_length = f"length(trim(TRAILING '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', '')))"
+    integer_length = f"length(regexp_extract({text}, '^[^0-9.]*([0-9]*)', 1))"
+    exponent = f"coalesce(double(regexp_substr({text}, '(?<=[eE])[+-]?[0-9]+')), 0)"
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE {_SHORT_INTEGER} THEN bigint({text})
+            WHEN NOT {text} RLIKE {_DECIMAL} THEN NULL
+            WHEN {significant_length} = 0 THEN 0
+            WHEN {significant_length} <= {integer_length} + {exponent}
+                THEN try_cast(try_cast({text} AS decimal(38, 0)) AS bigint)
+        END"""
     )
 
 

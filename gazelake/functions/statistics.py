@@ -1,20 +1,10 @@
 """Aggregates that give null, instead of failing or rounding noise, where a statistic is undefined."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Statistic = Callable[[Column], Column]
-
 # For groups of bounded size only: Spark's exact median holds a group's distinct values in memory.
-DESCRIPTIVES: dict[str, Statistic] = {
-    "mean": F.avg,
-    "median": F.median,
-    "min": F.min,
-    "max": F.max,
-    "sd": F.stddev_samp,
-}
+DESCRIPTIVES = {"mean": "avg", "median": "median", "min": "min", "max": "max", "sd": "stddev_samp"}
 
 
 def varies(value: Column) -> Column:

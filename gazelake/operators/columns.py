@@ -1,6 +1,6 @@
 """Choosing, checking and rearranging columns by name."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +47,15 @@ def relocate(table: DataFrame, after: Mapping[str, Sequence[str]]) -> DataFrame:
     return table.select(*[name for anchor in staying for name in (anchor, *after.get(anchor, ()))])
 
 
-def across(columns: Iterable[str], statistics: Mapping[str, Callable[[Column], Column]], template: str) -> list[Column]:
-    """Every statistic of every column, named by a template with ``{stat}`` and ``{column}``."""
+def across(columns: Iterable[str], statistics: Mapping[str, str], template: str) -> list[Column]:
+    """Every statistic of every column, named by a template with ``{stat}`` and ``{column}``.
+
+    ``statistics`` maps each ``stat`` to the name of a SQL aggregate function.
+    """
     return [
-        statistic(F.col(column)).alias(template.format(stat=stat, column=column))
+        F.expr(f"{function}(`{column}`) AS `{template.format(stat=stat, column=column)}`")
         for column in columns
-        for stat, statistic in statistics.items()
+        for stat, function in statistics.items()
     ]
 
 

@@ -18,7 +18,7 @@ from gazelake.operators.groups import join_groups
 from gazelake.operators.timeline import Timeline
 from gazelake.schemas import EPOCH, EYES, SUMMARIZED, TRACKER_EYES, TRIAL
 
-_EPOCH_STATISTICS = {"mean": F.avg, "med": F.median, "sd": F.stddev_samp}
+_EPOCH_STATISTICS = {"mean": "avg", "med": "median", "sd": "stddev_samp"}
 
 # What a sample must know about its trial to find its epoch.
 _CUT = ["stim_w", "onset_ms", "full_epochs", "full_until_ms", "na_rep"]
@@ -101,19 +101,18 @@ def normalize_epochs(epochs: DataFrame, baselines: DataFrame) -> DataFrame:
     All samples of an epoch share their divisor, so the statistics are divided instead of the samples.
     ``stim_mean_*_pupil_norm_fix`` is thus a median too: that of the mean-normalised sizes.
     """
-    ratios = []
-    for kind, stat in RATIO_KINDS.items():
-        divisors = {eye: F.col(f"fix_{stat}_{eye}_pupil_size") for eye in EYES}
-        ratios += [
-            F.try_divide(f"stim_med_{eye}_pupil_size", divisor).alias(f"stim_{kind}_{eye}_pupil_norm_fix")
-            for eye, divisor in divisors.items()
-        ]
-        ratios += [
-            F.try_divide(f"stim_sd_{eye}_pupil_size", F.abs(divisor)).alias(f"stim_sd_{kind}_{eye}_pupil_norm_fix")
-            for eye, divisor in divisors.items()
-        ]
+    figures = (
+        "try_divide(stim_med_{eye}_pupil_size, {baseline}) AS stim_{kind}_{eye}_pupil_norm_fix",
+        "try_divide(stim_sd_{eye}_pupil_size, abs({baseline})) AS stim_sd_{kind}_{eye}_pupil_norm_fix",
+    )
+    ratios = [
+        figure.format(kind=kind, eye=eye, baseline=f"fix_{stat}_{eye}_pupil_size")
+        for kind, stat in RATIO_KINDS.items()
+        for figure in figures
+        for eye in EYES
+    ]
     joined = join_groups(epochs, baselines.select(*TRIAL, *DIVISORS), TRIAL, "left")
-    return joined.select(*epochs.drop("stim_n").columns, *ratios, "stim_n")
+    return joined.selectExpr(f"* EXCEPT (stim_n, {', '.join(DIVISORS)})", *ratios, "stim_n")
 
 
 def normalize_legacy_epochs(epochs: DataFrame, fixation: DataFrame, prefixation: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def log_rows(trial_log: DataFrame, layout: LogLayout = LogLayout()) -> DataFrame
     require_columns(trial_log, [*keys, layout.trial, *layout.markers, *layout.attributes], "the trial log")
     types = dict(trial_log.dtypes)
     attributes = [
-        finite(F.col(name)).alias(name) if types[name] in ("double", "float") else name for name in layout.attributes
+        finite(f"`{name}`").alias(name) if types[name] in ("double", "float") else name for name in layout.attributes
     ]
     return trial_log.select(*keys, F.col(layout.trial).alias("trial"), *layout.markers, *attributes).distinct()
 

@@ -182,7 +182,7 @@ def picture_effects(trials: DataFrame, pictures: DataFrame) -> DataFrame:
         F.count_distinct("session_id").alias("session_count"),
         F.avg("mean_dilation").alias("mean_dilation"),
     )
-    catalogue = pictures.select("stimuli", "category", finite(F.col("luminance")).alias("luminance"))
+    catalogue = pictures.select("stimuli", "category", finite("luminance").alias("luminance"))
     effects = materialize(catalogue.join(shown, "stimuli", "left").fillna(0, ["trials", "session_count"]))
     luminance, dilation = F.col("luminance"), F.col("mean_dilation")
     slope, mean_luminance = (

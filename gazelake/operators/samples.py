@@ -20,7 +20,7 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     known = [name for name in (*SAMPLE, "recording_session_label", *TRACKER_MEASURES) if name in types]
 
     def cleaned(name: str) -> Column:
-        value = finite(F.col(name)) if types[name] in ("double", "float") else F.col(name)
+        value = finite(f"`{name}`") if types[name] in ("double", "float") else F.col(name)
         return (value.cast("boolean") if is_flag(name) else value).alias(name.replace("average", "comb", 1))
 
     return samples.select(*map(cleaned, [*known, *(name for name in types if name not in known)]))
@@ -35,7 +35,7 @@ def type_legacy_samples(samples: DataFrame, screen: Region = SCREEN) -> DataFram
         F.coalesce("trials_this_n", F.lit(0)).alias("trial"),
         F.coalesce("block", F.lit("instructions")).alias("block"),
         *LEGACY_ATTRIBUTES,
-        *[(parse_flag if is_flag(name) else parse_number)(F.col(name)).alias(name) for name in TRACKER_MEASURES],
+        *[(parse_flag if is_flag(name) else parse_number)(name).alias(name) for name in TRACKER_MEASURES],
     ).withColumns(
-        {"key_resp_rt": finite(F.col("key_resp_rt")), "average_gaze_dist": distance_from_center(screen, "average")}
+        {"key_resp_rt": finite("key_resp_rt"), "average_gaze_dist": distance_from_center(screen, "average")}
     )

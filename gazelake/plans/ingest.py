@@ -53,21 +53,32 @@ def _write_logs(files: LogFiles, version: Version) -> DataFrame:
 
 
 def process_deliveries(
-    chosen: DataFrame, lines: DataFrame, version: Version, settings: StudySettings = StudySettings()
+    deliveries: DataFrame,
+    lines: DataFrame,
+    version: Version,
+    settings: StudySettings = StudySettings(),
+    superseded: DataFrame | None = None,
 ) -> DataFrame:
-    """The epochs of one delivery per session. The typed and the rejected input are saved in the version."""
-    files = SampleFiles(chosen, join_groups(lines, chosen, ["delivery_id"], "left_semi"))
+    """Save the deliveries' typed and rejected input in the version, and return their epochs.
+
+    Those that are ``superseded`` are only validated. Of the others, no two may be of the same session.
+    """
+
+    def in_force(rows: DataFrame) -> DataFrame:
+        return rows if superseded is None else join_groups(rows, superseded, ["delivery_id"], "left_anti")
+
+    files = SampleFiles(deliveries, join_groups(lines, deliveries, ["delivery_id"], "left_semi"))
     samples, trial_log = side_by_side(
         version.spark,
         lambda: _write_samples(files, version),
-        lambda: _write_logs(LogFiles(chosen, settings.log), version),
+        lambda: _write_logs(LogFiles(deliveries, settings.log), version),
     )
     study, _ = side_by_side(
         version.spark,
-        lambda: Study.of(samples, trial_log, settings),
+        lambda: Study.of(in_force(samples), in_force(trial_log), settings),
         lambda: version.write("rejected_lines", files.rejected(samples)),
     )
-    epochs = study.epochs().join(chosen.select("session_id", "delivery_id"), SESSION)
+    epochs = study.epochs().join(in_force(deliveries).select("session_id", "delivery_id"), SESSION)
     return relocate(epochs, {"epoch": ["delivery_id"]})
 
 

@@ -31,12 +31,13 @@ def _with_names(files: DataFrame, header: Column, wanted: list[str]) -> DataFram
     files = compute_once(files, "raw_names", F.transform(csv_text.split_fields(header), csv_text.unpadded))
     files = compute_once(files, "names", F.transform("raw_names", csv_text.snake_case))
     files = compute_once(files, "names", csv_text.number_repeats(F.col("names")))
-    places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in wanted]
+    places = [F.expr(f"int(array_position(names, '{name}') - 1) AS `{name}`") for name in wanted]
     return files.withColumns({"width": F.array_size("names"), "places": F.struct(*places)})
 
 
-def _cell(name: str) -> Column:
-    return F.get("cells", F.col("places")[name])
+def _cell(name: str) -> str:
+    """SQL for a record's cell in a wanted column; null if its file lacks the column."""
+    return f"get(cells, places.`{name}`)"
 
 
 def _header_fields(files: DataFrame, kind: str) -> DataFrame:
@@ -143,7 +144,9 @@ class LogFiles:
 
     @staticmethod
     def _typed(field: StructField) -> Column:
-        parse = {TEXT: csv_text.cell_value, DOUBLE: parse_number}.get(field.dataType, parse_whole_number)
+        if field.dataType == TEXT:
+            return csv_text.cell_value(F.expr(_cell(field.name))).alias(field.name)
+        parse = parse_number if field.dataType == DOUBLE else parse_whole_number
         return parse(_cell(field.name)).try_cast(field.dataType).alias(field.name)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gazelake.operators.groups import join_groups
-from gazelake.sources.outputs import Output, Version
+from gazelake.sources.outputs import Output, Version, read_versions
 
 
 @dataclass(frozen=True)
@@ -37,11 +37,12 @@ class KeyedTable:
         return version.read(self._key_list).drop("version")
 
     def read(self) -> DataFrame:
-        """The whole table as of the last complete version."""
-        rows = self.output.read_all(self.name)
-        if len(self.output.versions()) == 1:
+        """The whole table as of the last complete version, even if a writer finishes another meanwhile."""
+        versions = self.output.require_versions()
+        rows = read_versions(versions, self.name)
+        if len(versions) == 1:
             return rows.drop("version")
-        return self._current(rows, self.output.read_all(self._key_list))
+        return self._current(rows, read_versions(versions, self._key_list))
 
     def lookup(self, wanted: DataFrame, schema: StructType) -> DataFrame:
         """The given columns of the rows that agree with a row of ``wanted`` on the key columns that it has.
@@ -51,13 +52,11 @@ class KeyedTable:
         versions = self.output.versions()
         if not versions:
             return self._nothing(schema)
-        listings = self._matching(self.output.read_all(self._key_list), wanted)
+        listings = self._matching(read_versions(versions, self._key_list), wanted)
         numbers = set(self._in_force(listings).agg(F.collect_set("version")).first()[0])
         if not numbers:
             return self._nothing(schema)
-        rows = self.output.spark.read.parquet(
-            *[version.path(self.name) for version in versions if version.number in numbers]
-        )
+        rows = read_versions([version for version in versions if version.number in numbers], self.name)
         return self._current(self._matching(rows, wanted), listings).select(schema.names)
 
     def known_keys(self, wanted: DataFrame, schema: StructType) -> DataFrame:

@@ -7,7 +7,7 @@ An output folder takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -63,6 +63,10 @@ class Version:
         return rows if session_id is None else rows.where(F.col("session_id") == session_id)
 
 
+def read_versions(versions: Sequence[Version], table: str) -> DataFrame:
+    return versions[0].spark.read.parquet(*[version.path(table) for version in versions])
+
+
 @dataclass(frozen=True)
 class Output:
     """A folder of versions, on any file system that Spark can write to. It is created when first needed."""
@@ -79,13 +83,13 @@ class Output:
 
     def latest(self) -> Version:
         """The result of a job that replaces its output with every run."""
-        return self._some_versions()[-1]
+        return self.require_versions()[-1]
 
     def read_all(self, table: str) -> DataFrame:
         """A table to which every version adds rows."""
-        return self.spark.read.parquet(*[version.path(table) for version in self._some_versions()])
+        return read_versions(self.require_versions(), table)
 
-    def _some_versions(self) -> list[Version]:
+    def require_versions(self) -> list[Version]:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"no run has completed in {self.folder}")

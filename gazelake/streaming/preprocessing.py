@@ -17,7 +17,6 @@ from gazelake.plans.study import Study
 from gazelake.schemas import DOUBLE, GAZE_AND_PUPIL, INT, LONG, SAMPLE, SESSION, TRIAL, schema
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import AS_OF, StudySettings
-from gazelake.sources.deliveries import latest_deliveries
 from gazelake.sources.outputs import Version
 from gazelake.streaming.job import MINUTE, StreamJob
 
@@ -148,7 +147,7 @@ class LabelledSamples(StreamJob):
 
 
 class DeliveryInbox(StreamJob):
-    """Runs the main job on each arriving delivery that is later than the one its session has.
+    """Validates every arriving delivery, and runs the main job on those that are their session's latest.
 
     The result is each session's status; :meth:`epochs` is the epoch table.
     """
@@ -161,6 +160,7 @@ class DeliveryInbox(StreamJob):
         self._status = self.table("status", SESSION)
 
     def update(self, batch: DataFrame, version: Version) -> None:
+        batch = materialize(batch.dropDuplicates(["delivery_id"]))
         arrived = self._receipts.write(version, batch.select("session_id", "delivery_id", "delivered_at"))
         standing = (
             self._receipts.lookup(arrived, arrived.schema)
@@ -171,8 +171,10 @@ class DeliveryInbox(StreamJob):
                 F.count_distinct("delivery_id").alias("delivery_count"),
             )
         )
-        chosen = materialize(latest_deliveries(batch).join(standing, "delivery_id", "left_semi"))
-        epochs = self._epochs.write(version, process_deliveries(chosen, self._lines, version, self._settings), chosen)
+        superseded = materialize(arrived.join(standing, "delivery_id", "left_anti"))
+        chosen = arrived.join(superseded, "delivery_id", "left_anti")
+        epochs = process_deliveries(batch, self._lines, version, self._settings, superseded)
+        epochs = self._epochs.write(version, epochs, chosen)
 
         counted = {"accepted_lines": "samples", "rejected_lines": "rejected_lines", "epoch_rows": "epochs"}
         dilations = epochs.groupBy("delivery_id").agg(F.avg(DILATION).alias("mean_dilation"))

@@ -21,8 +21,7 @@ def test_numbers(spark):
     long_ones = [
         "9" * 308, "9" * 309, "0" * 400 + "7", "7." + "0" * 400, "0." + "0" * 400 + "7", "1" + "0" * 50 + "e-49"
     ]
-    text = F.col("text")
-    parsed = random_texts(spark, pieces, 6, *long_ones).select(text, parse_number(text), parse_whole_number(text))
+    parsed = random_texts(spark, pieces, 6, *long_ones).select("text", parse_number("text"), parse_whole_number("text"))
     for cell, number, whole in parsed.collect():
         assert (number, whole) == (plain_csv.number(cell.strip(" \t")), plain_csv.whole(cell.strip(" \t"))), repr(cell)
 
