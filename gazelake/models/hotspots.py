@@ -40,8 +40,9 @@ def gaze_hotspots(rows: DataFrame, spots: int = 4, seed: int = 0) -> DataFrame:
     )
 
 
-def _mean(value: Column | str) -> Column:
-    return F.sum(F.col("count") * (F.col(value) if isinstance(value, str) else value)) / F.sum("count")
+def _mean(column: str) -> Column:
+    """Aggregate: the mean over samples, each position weighing its ``count``."""
+    return F.sum(F.col("count") * F.col(column)) / F.sum("count")
 
 
 def _grid_centers(points: DataFrame, spots: int, seed: int) -> DataFrame:
@@ -52,10 +53,9 @@ def _grid_centers(points: DataFrame, spots: int, seed: int) -> DataFrame:
         _, centers = min((_kmeans(positions, weights, spots, random) for _ in range(_RESTARTS)), key=lambda fit: fit[0])
         return pd.DataFrame({"stimuli": key[0], "x": centers[:, 0], "y": centers[:, 1]}).round(_DECIMALS)
 
+    column, row = (F.floor(F.col(axis) / _GRID_PX) for axis in "xy")
     return (
-        points.groupBy(
-            "stimuli", F.floor(F.col("x") / _GRID_PX).alias("column"), F.floor(F.col("y") / _GRID_PX).alias("row")
-        )
+        points.groupBy("stimuli", column.alias("column"), row.alias("row"))
         .agg(*[F.round(_mean(axis), _DECIMALS).alias(axis) for axis in "xy"], F.sum("count").alias("count"))
         .groupBy("stimuli")
         .applyInPandas(cluster, "stimuli string, x double, y double")
@@ -100,12 +100,11 @@ def _lloyd_pass(points: DataFrame, state: DataFrame, spots: int) -> DataFrame:
     assigned = join_groups(points, state, ["stimuli"]).withColumns({"center": nearest, "squared": F.array_min(squared)})
 
     mean = F.struct(*[F.round(_mean(axis), _DECIMALS).alias(axis) for axis in "xy"])
+    shift = F.hypot(mean["x"] - F.col("center.x"), mean["y"] - F.col("center.y"))
     clusters = assigned.groupBy("stimuli", "center").agg(
         F.sum("count").alias("samples"),
         F.sqrt(_mean("squared")).alias("spread"),
-        F.when(
-            F.hypot(mean["x"] - F.col("center.x"), mean["y"] - F.col("center.y")) > _SETTLED_WITHIN_PX, mean
-        ).alias("moved"),
+        F.when(shift > _SETTLED_WITHIN_PX, mean).alias("moved"),
         F.when(F.count("*") > 1, F.max(F.struct("squared", F.struct("x", "y").alias("point")))).alias("remotest"),
     )
     added = F.when(F.count("*") < spots, F.max("remotest")["point"])

@@ -60,26 +60,21 @@ class ViewingModel:
         return forward * backward, moves, float((np.log(scale) + peak).sum())
 
     def states_table(self, spark: SparkSession) -> DataFrame:
-        rows = [
-            (
-                state + 1,
-                float(self.start[state]),
-                float(np.expm1(duration)),
-                float(np.expm1(jump)),
-                *np.sqrt(variances).tolist(),
-            )
-            for state, ((duration, jump), variances) in enumerate(zip(self.means, self.variances))
-        ]
-        figures = ("start_probability", "typical_duration_ms", "typical_jump_px", "log_duration_sd", "log_jump_sd")
-        return spark.createDataFrame(
-            pd.DataFrame(rows), ", ".join(["state int", *(f"{name} double" for name in figures)])
-        )
+        (durations, jumps), (duration_spreads, jump_spreads) = np.expm1(self.means).T, np.sqrt(self.variances).T
+        states = {
+            "state": np.arange(len(self.start)) + 1,
+            "start_probability": self.start,
+            "typical_duration_ms": durations,
+            "typical_jump_px": jumps,
+            "log_duration_sd": duration_spreads,
+            "log_jump_sd": jump_spreads,
+        }
+        return spark.createDataFrame(pd.DataFrame(states))
 
     def transitions_table(self, spark: SparkSession) -> DataFrame:
-        rows = [
-            (origin + 1, target + 1, float(chance)) for (origin, target), chance in np.ndenumerate(self.transitions)
-        ]
-        return spark.createDataFrame(pd.DataFrame(rows), "from_state int, to_state int, probability double")
+        origins, targets = np.indices(self.transitions.shape).reshape(2, -1) + 1
+        moves = {"from_state": origins, "to_state": targets, "probability": self.transitions.ravel()}
+        return spark.createDataFrame(pd.DataFrame(moves))
 
 
 def scan_paths(dwells: DataFrame, origin: tuple[float, float]) -> DataFrame:
@@ -115,13 +110,7 @@ def fit_viewing_model(paths: DataFrame, states: int = 3, tolerance: float = 1e-3
         totals = _expected_counts(paths, model)
         if not totals:
             break
-        weight = totals["weight"][:, None] + _PRIOR
-        means = (totals["sums"].reshape(states, -1) + _PRIOR * model.means) / weight
-        squares = (totals["squares"].reshape(states, -1) + _PRIOR * (model.variances + model.means**2)) / weight
-        moves = totals["moves"].reshape(states, states)
-        model = ViewingModel(
-            _shares(totals["starts"]), _shares(moves), means, np.maximum(squares - means**2, _MIN_VARIANCE)
-        )
+        model = _reestimated(model, totals)
         previous, likelihood = likelihood, totals["likelihood"][0] / totals["weight"].sum()
         if likelihood - previous < tolerance:
             break
@@ -131,6 +120,15 @@ def fit_viewing_model(paths: DataFrame, states: int = 3, tolerance: float = 1e-3
     )
 
 
+def _reestimated(model: ViewingModel, totals: dict[str, np.ndarray]) -> ViewingModel:
+    """The model under which the expected counts are most likely."""
+    weight, shape = totals["weight"][:, None] + _PRIOR, model.means.shape
+    means = (totals["sums"].reshape(shape) + _PRIOR * model.means) / weight
+    squares = (totals["squares"].reshape(shape) + _PRIOR * (model.variances + model.means**2)) / weight
+    transitions = _shares(totals["moves"].reshape(model.transitions.shape))
+    return ViewingModel(_shares(totals["starts"]), transitions, means, np.maximum(squares - means**2, _MIN_VARIANCE))
+
+
 def _shares(counts: np.ndarray) -> np.ndarray:
     return (counts + _PRIOR) / (counts + _PRIOR).sum(axis=-1, keepdims=True)
 
@@ -179,9 +177,8 @@ def label_dwells(paths: DataFrame, model: ViewingModel) -> DataFrame:
     @F.pandas_udf("array<array<double>>")
     def state_chances(durations: pd.Series, jumps: pd.Series) -> pd.Series:
         features, lengths = _observations(durations, jumps)
-        return pd.Series(
-            [list(path) for path in np.split(model.posteriors(features, lengths)[0], np.cumsum(lengths)[:-1])]
-        )
+        per_dwell, _, _ = model.posteriors(features, lengths)
+        return pd.Series([list(path) for path in np.split(per_dwell, np.cumsum(lengths)[:-1])])
 
     chances = state_chances(*[F.col("dwells")[name] for name in _FEATURES])
     best = F.array_max("chances")

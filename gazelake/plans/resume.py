@@ -84,6 +84,5 @@ def _ledger(sessions: DataFrame, version: Version) -> DataFrame:
         .when(F.col("epoch_rows") == 0, "no_epochs")
         .otherwise("done")
     )
-    return sessions.fillna(0, ["samples", "trial_rows", *counted]).select(
-        "session_id", status.alias("status"), "samples", *counted
-    )
+    sessions = sessions.fillna(0, ["samples", "trial_rows", *counted])
+    return sessions.select("session_id", status.alias("status"), "samples", *counted)
