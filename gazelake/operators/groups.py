@@ -19,6 +19,21 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], spread: Sequence[Column | str], how: str = "inner"
+) -> DataFrame:
+    """Join per-group figures to the rows of those groups, with every group split over the shuffle partitions.
+
+    The rows are salted by the ``spread`` columns, and a group's figures are copied once for each salt that
+    its rows really have. So a huge group reaches all tasks, while a small one costs no more than its rows.
+    The keys and ``spread`` columns of ``rows`` are read twice. Null is a key like any other.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
+    copies = join_groups(salted.select(*keys, "salt").distinct(), per_group, keys)
+    return join_groups(salted, copies, [*keys, "salt"], how).drop("salt")
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups with at most ``limit`` rows, and those of the larger groups if there are any.
 

@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,10 +46,13 @@ def materialize(table: DataFrame) -> DataFrame:
     This cuts the lineage, lets later readers prune columns, and tells the planner the table's true size.
     The files go when the enclosing :func:`scratch_scope` ends, or else when the application does.
     """
+    return _store(table, _scope.get())
+
+
+def _store(table: DataFrame, scope: ExitStack | None) -> DataFrame:
     spark = table.sparkSession
     folder = fresh_folder(spark, "scratch")
     files, written = hadoop_path(spark, folder)
-    scope = _scope.get()
     if scope is None:
         files.deleteOnExit(written)
     else:
@@ -58,10 +62,25 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release the tables materialised within the block at its end, as a stream must after every batch."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables materialised within the block at its end, as a stream must after every batch.
+
+    The block is given a function that materialises a table which is to outlive it.
+    """
+    keep = partial(_store, scope=_scope.get())
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
+        yield keep
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the user has not set."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                restore.callback(spark.conf.unset, name)
         yield
 
 
