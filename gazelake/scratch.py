@@ -49,16 +49,25 @@ def materialize(table: DataFrame) -> DataFrame:
     return _store(table, _scope.get())
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh folder whose files go at the same time as those of :func:`materialize`."""
+    return _released_with(spark, _scope.get())
+
+
 def _store(table: DataFrame, scope: ExitStack | None) -> DataFrame:
-    spark = table.sparkSession
+    folder = _released_with(table.sparkSession, scope)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def _released_with(spark: SparkSession, scope: ExitStack | None) -> str:
     folder = fresh_folder(spark, "scratch")
     files, written = hadoop_path(spark, folder)
     if scope is None:
         files.deleteOnExit(written)
     else:
         scope.callback(files.delete, written, True)
-    table.write.parquet(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    return folder
 
 
 @contextmanager
