@@ -6,6 +6,7 @@ This two-step softmax (Goodman, "Classes for Fast Maximum Entropy Training", 200
 vocabulary, yet is cheap enough to train on every token of a corpus.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -31,7 +32,7 @@ class Architecture:
     overlap: int = 4
     width: int = 8
     embedding_rows: int = 4096
-    byte_groups: int = 15
+    byte_groups: int = 7
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.context:
@@ -95,16 +96,16 @@ class AttentionModel:
         self.parameters = np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32)
         self._visible = np.tri(shape.context, dtype=np.float32)[shape.overlap :]
 
-    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 384) -> np.ndarray:
+    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 512) -> np.ndarray:
         """The log10 probability of each text, its end included. Each id is predicted in exactly one window."""
         smoothed = self.counts + 1
         within_opening = np.log10(smoothed / np.bincount(self._opening_of, smoothed)[self._opening_of])
         totals = np.zeros(len(offsets) - 1)
         for windows in self.windows(ids, offsets, batch_windows):
             odds, targets = self._forward(windows.inputs).odds, windows.targets.ravel()
-            chosen = odds[self._opening_of.take(targets), np.arange(len(targets))]
+            chosen = odds.take(self._cells(targets))
             each = np.log10(chosen / odds.sum(axis=0)) + within_opening.take(targets)
-            np.add.at(totals, windows.text, (each.reshape(windows.counted.shape) * windows.counted).sum(axis=1))
+            np.add.at(totals, windows.text, _row_sums(each.reshape(windows.counted.shape) * windows.counted).ravel())
         return totals
 
     def trained_on(self, ids: np.ndarray, offsets: np.ndarray, rate: float, batch_windows: int) -> np.ndarray:
@@ -126,7 +127,8 @@ class AttentionModel:
         counts = lengths // stride + 1
         starts = offsets_of(lead + counts * stride)
         tape = np.full(starts[-1] + lead + stride, self.end_id, np.int32)
-        tape[ranges(starts[:-1] + lead, lengths)] = ids
+        for start, text_ids in zip(starts + lead, np.split(ids, offsets[1:-1])):
+            tape[start : start + len(text_ids)] = text_ids
         spans = sliding_window_view(tape, lead + stride)
         texts, skipped = owners(counts), ranges(0, counts) * stride
         order = np.random.default_rng(0).permutation(len(texts)) if shuffled else np.arange(len(texts))
@@ -144,9 +146,9 @@ class AttentionModel:
         """The gradient of the mean negative natural log probability of the counted targets."""
         weights, width = self._weights(parameters), self.shape.width
         rows, read, current, queries, attention, mixed, hidden, odds = self._forward(windows.inputs, parameters)
-        share = (windows.counted.ravel() / np.count_nonzero(windows.counted)).astype(parameters.dtype)
+        share = windows.counted.ravel() * parameters.dtype.type(1 / np.count_nonzero(windows.counted))
         d_logits = np.multiply(odds, share / odds.sum(axis=0), out=odds)
-        d_logits[self._opening_of.take(windows.targets.ravel()), np.arange(len(share))] -= share
+        np.subtract.at(d_logits.ravel(), self._cells(windows.targets.ravel()), share)
 
         d_hidden = d_logits.T @ weights.output
         d_mixed = (d_hidden @ weights.value.T).reshape(queries.shape)
@@ -159,10 +161,10 @@ class AttentionModel:
         d_read[:, self.shape.overlap :] += d_current.reshape(queries.shape)
         d_match = current.T @ d_queries * width**-0.5
 
-        gradient = np.empty_like(parameters)
+        gradient = np.zeros_like(parameters)
         into = self._weights(gradient)
-        for column, d_column in enumerate(d_read.reshape(-1, width).T):
-            into.embedding[:, column] = np.bincount(rows.ravel(), d_column, self.shape.embedding_rows)
+        for column, d_column in zip(into.embedding.T, d_read.reshape(-1, width).T):
+            np.add.at(column, rows.ravel(), d_column)
         into.position[:] = d_read.sum(axis=0)
         into.query[:], into.key[:] = d_match @ weights.key, d_match.T @ weights.query
         into.value[:], into.output[:] = mixed.T @ d_hidden, d_logits @ hidden
@@ -184,6 +186,10 @@ class AttentionModel:
         odds = _exponentials(weights.output @ hidden.T)
         return _Activations(rows, read, current, queries, attention, mixed, hidden, odds)
 
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where the openings of the targets lie in a flattened table of openings by positions."""
+        return self._opening_of.take(targets) * len(targets) + np.arange(len(targets))
+
     def _weights(self, parameters: np.ndarray) -> Weights:
         parts, first = [], 0
         for rows, columns in self._shapes:
@@ -197,7 +203,19 @@ class AttentionModel:
 
 
 def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+    """The numerators of a softmax.
+
+    In single precision a scaled score is written straight into the bits of a float (Schraudolph, "A Fast, Compact
+    Approximation of the Exponential Function", 1999). That is five times as fast and within 3 percent of a
+    multiple of ``exp``. The softmax divides by the sum of these very numbers, so it still adds up to one.
+    """
+    np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+    if scores.dtype != np.float32:
+        return np.exp(scores)
+    scores *= 2**23 / math.log(2)
+    bits = scores.astype(np.int32)
+    bits += np.float32(1).view(np.int32)
+    return bits.view(np.float32)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ class Training:
     shape: Architecture = Architecture()
     epochs: int = 1
     rate: float = 0.02
-    batch_windows: int = 384
+    batch_windows: int = 512
     shard_bytes: int = 4 * MIB
 
 

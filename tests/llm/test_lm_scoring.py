@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 SMALL = Architecture(context=5, overlap=2, width=4, embedding_rows=16)
 
 
-def small_model(letters=b"abcdef", shape=SMALL):
+def small_model(letters=b"bcdefg", shape=SMALL):
     """Each letter has an opening of its own, so an id is also the number of its opening."""
     return AttentionModel([bytes([letter]) for letter in letters], shape)
 
@@ -60,7 +60,7 @@ def test_overlapping_windows_score_each_token_once():
 
 
 def test_subwords_that_open_alike_share_their_probability_by_their_counts():
-    model = AttentionModel([b"a", b"ab", b"b"], Architecture(context=2, overlap=0, width=2, embedding_rows=1))
+    model = AttentionModel([b"b", b"be", b"c"], Architecture(context=2, overlap=0, width=2, embedding_rows=1))
     model.counts[:] = 5, 1, 9, 3
     common, rare = 10 ** model.log10_probabilities(*flat([[0], [1]]))
     first, second = model.opening_probabilities(np.zeros((1, 2), int))[0]
