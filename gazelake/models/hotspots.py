@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import gaze
 from gazelake.models.iteration import until_settled
-from gazelake.operators.groups import join_groups
+from gazelake.operators.groups import arranged_for_joins
 from gazelake.scratch import materialize
 
 _GRID_PX = 4
@@ -28,7 +28,8 @@ def gaze_hotspots(rows: DataFrame, spots: int = 4, seed: int = 0) -> DataFrame:
     x, y = gaze("comb")
     points = materialize(rows.groupBy("stimuli", x.alias("x"), y.alias("y")).count())
     start = materialize(_grid_centers(points, spots, seed))
-    pictures = until_settled(start, lambda state: _lloyd_pass(points, state.select("stimuli", "centers"), spots))
+    with arranged_for_joins(points, start, ["stimuli"], ["x", "y"]) as join_points:
+        pictures = until_settled(start, lambda now: _lloyd_pass(join_points(now.select("stimuli", "centers")), spots))
     return pictures.select("*", F.posexplode("clusters").alias("index", "cluster")).select(
         "stimuli",
         (F.col("index") + 1).alias("hotspot"),
@@ -87,8 +88,8 @@ def _kmeans(
         centers = sums[mass > 0] / mass[mass > 0, None]
 
 
-def _lloyd_pass(points: DataFrame, state: DataFrame, spots: int) -> DataFrame:
-    """Assign all points to their nearest centres, and propose the next centres.
+def _lloyd_pass(points: DataFrame, spots: int) -> DataFrame:
+    """Assign all points to the nearest of the ``centers`` that they carry, and propose the next centres.
 
     A centre that is far from its points' mean moves there, and one without points goes. While a picture has
     too few, the most remote point of a cluster with several positions becomes one.
@@ -97,7 +98,7 @@ def _lloyd_pass(points: DataFrame, state: DataFrame, spots: int) -> DataFrame:
     offsets = [(F.col("x") - center["x"], F.col("y") - center["y"]) for center in centers]
     squared = F.array(*[dx * dx + dy * dy for dx, dy in offsets])
     nearest = F.get("centers", (F.array_position(squared, F.array_min(squared)) - 1).cast("int"))
-    assigned = join_groups(points, state, ["stimuli"]).withColumns({"center": nearest, "squared": F.array_min(squared)})
+    assigned = points.withColumns({"center": nearest, "squared": F.array_min(squared)})
 
     mean = F.struct(*[F.round(_mean(axis), _DECIMALS).alias(axis) for axis in "xy"])
     shift = F.hypot(mean["x"] - F.col("center.x"), mean["y"] - F.col("center.y"))

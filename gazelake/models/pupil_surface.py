@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import gaze
-from gazelake.operators.groups import join_groups
+from gazelake.operators.groups import join_salted
 from gazelake.schemas import SESSION
 from gazelake.scratch import materialize
 
@@ -20,6 +20,9 @@ MIN_POSITIONS = 100
 # Variation below this share of the whole is rounding noise.
 _NEGLIGIBLE = 1e-12
 
+# A long session's positions are spread over the tasks in patches of this size.
+_PATCH_PX = 4
+
 
 def _terms() -> list[Column]:
     """The six monomials, in coordinates that are centred, uncorrelated and scaled for the session. The
@@ -63,7 +66,7 @@ def fit_surfaces(rows: DataFrame, min_positions: int = MIN_POSITIONS) -> DataFra
         return pd.Series(list(np.einsum("sij,sj->si", np.linalg.pinv(gram, _NEGLIGIBLE, hermitian=True), right)))
 
     return (
-        join_groups(positions, frames, SESSION)
+        join_salted(positions, materialize(frames), SESSION, [F.floor(axis / _PATCH_PX) for axis in (x, y)])
         .groupBy(frames.columns)
         .agg(solve(products, targets).alias("coefficients"))
     )

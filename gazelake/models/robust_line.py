@@ -1,12 +1,16 @@
 """Huber regression of pupil size on gaze distance, so that blink artefacts do not pull the line."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.functions.statistics import clamp
 from gazelake.models.iteration import until_settled
-from gazelake.operators.groups import join_groups
+from gazelake.operators.groups import arranged_for_joins
 from gazelake.operators.regression import least_squares_lines
+from gazelake.operators.sequences import with_chunk
 from gazelake.schemas import SESSION
 from gazelake.scratch import materialize
 
@@ -25,7 +29,7 @@ def huber_lines(pairs: DataFrame) -> DataFrame:
     known. Where a step raises the loss, the next pass takes a reweighted least-squares step instead, which
     cannot.
     """
-    pairs = materialize(pairs)
+    pairs = materialize(with_chunk(pairs).drop("timestamp_ms"))
     fixed = ["session_id", "n", "cutoff", "mean_distance"]
     level, slope, cutoff = F.col("line.level"), F.col("line.slope"), F.col("cutoff")
     centered = F.col("distance") - F.col("mean_distance")
@@ -45,10 +49,10 @@ def huber_lines(pairs: DataFrame) -> DataFrame:
     loss = F.sum(F.abs(pull) * (F.abs(residual) - F.abs(pull) / 2))
     overshot = loss > F.col("loss_to_beat")
 
-    def improve(state: DataFrame) -> DataFrame:
+    def improve(join_pairs: Callable[[DataFrame], DataFrame], state: DataFrame) -> DataFrame:
         trials = state.select(*fixed, F.col("next_line").alias("line"), "fallback", F.col("loss").alias("loss_to_beat"))
         return (
-            join_groups(pairs, trials, SESSION)
+            join_pairs(trials)
             .groupBy(trials.columns)
             .agg(
                 loss.alias("loss"),
@@ -69,7 +73,9 @@ def huber_lines(pairs: DataFrame) -> DataFrame:
         }
     )
     intercept = level - slope * F.col("mean_distance")
-    fitted = until_settled(materialize(start), improve)
+    start = materialize(start)
+    with arranged_for_joins(pairs, start, SESSION, ["chunk"]) as join_pairs:
+        fitted = until_settled(start, partial(improve, join_pairs))
     return fitted.select("session_id", "n", "cutoff", "loss", intercept.alias("intercept"), slope.alias("slope"))
 
 

@@ -1,5 +1,7 @@
 """Labelling samples with the trial and block that the log says they fall in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,41 +17,49 @@ from gazelake.settings import StudySettings
 _EVENT_ORDER = ["from_ms", "row_no", "block_pos"]
 
 
-def align(samples: DataFrame, trial_log: DataFrame, settings: StudySettings = StudySettings()) -> Timeline:
+def align(
+    samples: DataFrame, trial_log: DataFrame, settings: StudySettings = StudySettings(), clock: DataFrame | None = None
+) -> Timeline:
     """Give each sample the last marker at or before it: ``row_no``, ``block``, ``trial``, ``marker_ms`` and
     the trial attributes. Samples before the first marker or in an ``off`` block belong to no stretch.
 
     With exact matching, a marker between two samples is lost and the block before it runs on, and the
     sample under tied markers belongs to each of them. With as-of matching the last tied marker wins.
 
-    No sample is sorted for this: markers are carried forward over buckets, not over samples.
+    No sample is sorted for this: markers are carried forward over buckets, not over samples. The samples'
+    ``clock`` buckets are computed unless they are given.
     """
-    exact = settings.match == "exact"
     inherited = settings.log.attributes if settings.inherit_attributes else ()
     own = [name for name in settings.log.attributes if name not in inherited]
+    clock = clock_buckets(samples) if clock is None else clock
+    stretches = label_clock(clock, trial_markers(trial_log, settings.log), settings.match == "exact", own, inherited)
+    return Timeline.store(samples, stretches.where(is_kept_block() | (F.col("repeats") > 0))).where(is_kept_block())
+
 
-    events = clock_events(samples, trial_markers(trial_log, settings.log))
+def label_clock(
+    clock: DataFrame, markers: DataFrame, exact: bool, own: Sequence[str], inherited: Sequence[str] = ()
+) -> DataFrame:
+    """Cut clock buckets into stretches by the markers, with their ``own`` columns and the ``inherited`` ones."""
+    events = clock_events(clock, markers)
     if exact:
         events = events.where(~_is_marker() | has_tick(F.col("clock.ticks"), F.col("from_ms")))
     events = events.withColumn("marker", F.when(_is_marker(), F.struct("row_no", "block", "trial", "marker_ms", *own)))
     events = fill_forward(events, SESSION, _EVENT_ORDER, ["marker", *inherited])
-    spans = _until_next_event(events, ties_share_their_sample=exact)
-    spans = spans.where(_is_kept(F.col("marker.block")) | (F.col("clock.repeats") > 0))
-    return Timeline.store(samples, _stretches(spans, ["marker.*", *inherited])).where(_is_kept(F.col("block")))
+    return _stretches(_until_next_event(events, ties_share_their_sample=exact), ["marker.*", *inherited])
 
 
-def _is_kept(block: Column) -> Column:
-    return ~block.contains("off")
+def is_kept_block() -> Column:
+    return ~F.col("block").contains("off")
 
 
 def _is_marker() -> Column:
     return F.col("row_no").isNotNull()
 
 
-def clock_events(samples: DataFrame, markers: DataFrame) -> DataFrame:
+def clock_events(clock: DataFrame, markers: DataFrame) -> DataFrame:
     """The markers and the openings of all buckets with samples, in chunks. Each has its time in ``from_ms`` and
     its bucket's ticks in ``clock``."""
-    openings = clock_buckets(samples).select(
+    openings = clock.select(
         "session_id", F.col("bucket").alias("from_ms"), F.struct("ticks", "repeats").alias("clock")
     )
     logged = markers.where(F.col("marker_ms").isNotNull()).withColumn("from_ms", F.col("marker_ms"))

@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from gazelake.functions.gaze import looks_at
 from gazelake.functions.numbers import whole_quotient
 from gazelake.functions.statistics import DESCRIPTIVES
-from gazelake.functions.ticks import tick_count, ticks_from
+from gazelake.functions.ticks import tick_count, ticks_through
 from gazelake.operators.columns import across, relocate
 from gazelake.operators.groups import join_groups, top_rows
 from gazelake.operators.sequences import ROW_CHUNK_BITS, running_count, with_chunk
 from gazelake.operators.timeline import Timeline
 from gazelake.schemas import EYES, SESSION, TRACKER_EYES, TRIAL
+from gazelake.scratch import materialize
 from gazelake.settings import SCREEN, Region
 
 # The prefix of each kind of ratio, and the baseline statistic that it divides by.
 RATIO_KINDS = {"med": "median", "mean": "mean"}
-DIVISORS = [f"fix_{stat}_{eye}_pupil_size" for eye in EYES for stat in RATIO_KINDS.values()]
 
 _PARTS_OF_LONG_TRIAL = 1024
 
 
+def divisors(eyes: Sequence[str] = EYES) -> list[str]:
+    """The baseline columns that the eyes' pupil sizes are divided by."""
+    return [f"fix_{stat}_{eye}_pupil_size" for eye in eyes for stat in RATIO_KINDS.values()]
+
+
 def last_samples(rows: DataFrame, count: int) -> DataFrame:
     """The last ``count`` rows of each trial; ``place`` counts back from its end."""
     latest_first = [F.desc("timestamp_ms")]
@@ -43,38 +48,44 @@ def _pupil_statistics(prefix: str, eyes: Sequence[str]) -> list[Column]:
 
 
 def summarize_baselines(window: DataFrame, keys: Sequence[str] = TRIAL, eyes: Sequence[str] = EYES) -> DataFrame:
-    """Five pupil statistics per eye over each baseline window, and the time at which the window starts."""
-    return window.groupBy(*keys).agg(*_pupil_statistics("fix", eyes), F.min("timestamp_ms").alias("window_start_ms"))
+    """Five pupil statistics per eye over each baseline window, the time at which the window starts, and how many
+    of its rows have that time. Tied markers give a sample several rows, of which the window may hold only some.
+    """
+    times, start = F.collect_list("timestamp_ms"), F.min("timestamp_ms")
+    rows_at_start = F.size(times) - F.size(F.array_remove(times, start))
+    return window.groupBy(*keys).agg(
+        *_pupil_statistics("fix", eyes), start.alias("window_start_ms"), rows_at_start.alias("rows_at_start")
+    )
 
 
 def with_missing_samples(
     baselines: DataFrame, fixation: Timeline, size: Column | int, keys: Sequence[str] = TRIAL
 ) -> DataFrame:
     """Add how many fixation samples were passed over to fill each window; negative if it stayed short."""
-    carried = [name for name in baselines.columns if name not in (*keys, "window_start_ms")]
-    since_window_start = tick_count(ticks_from(F.col("ticks"), F.col("window_start_ms")))
+    carried = [name for name in baselines.columns if name not in (*keys, "window_start_ms", "rows_at_start")]
+    after_start = F.col("samples") - tick_count(ticks_through(F.col("ticks"), F.col("window_start_ms")))
     return (
-        join_groups(fixation.stretches.select(*TRIAL, "ticks"), baselines, TRIAL)
+        join_groups(fixation.stretches.select(*TRIAL, "samples", "ticks"), baselines, TRIAL)
         .groupBy(*keys)
         .agg(
             *[F.first(name).alias(name) for name in carried],
-            (F.sum(since_window_start) - size).alias("missing_samples"),
+            (F.first("rows_at_start") + F.sum(after_start) - size).alias("missing_samples"),
         )
     )
 
 
-def with_pupil_ratios(rows: DataFrame) -> DataFrame:
-    """Divide each eye's pupil size by the trial's ``DIVISORS``, which the rows hold and then lose.
+def with_pupil_ratios(rows: DataFrame, eyes: Sequence[str] = EYES) -> DataFrame:
+    """Divide each eye's pupil size by the trial's :func:`divisors`, which the rows hold and then lose.
 
     A baseline that is absent or zero gives null.
     """
     ratios = {
         f"{kind}_{eye}_pupil_norm_fix": F.try_divide(f"{eye}_pupil_size", f"fix_{stat}_{eye}_pupil_size")
-        for eye in EYES
+        for eye in eyes
         for kind, stat in RATIO_KINDS.items()
     }
-    places = {f"{eye}_pupil_size": [f"{kind}_{eye}_pupil_norm_fix" for kind in RATIO_KINDS] for eye in EYES}
-    return relocate(rows.withColumns(ratios).drop(*DIVISORS), places)
+    places = {f"{eye}_pupil_size": [f"{kind}_{eye}_pupil_norm_fix" for kind in RATIO_KINDS] for eye in eyes}
+    return relocate(rows.withColumns(ratios).drop(*divisors(eyes)), places)
 
 
 def _legacy_baselines(rows: DataFrame, size: int, prefix: str) -> DataFrame:
@@ -95,7 +106,7 @@ def legacy_prefixation_baselines(timeline: Timeline, size: int) -> DataFrame:
     """
     screens = timeline.blocks("instructions", "texttime")
     next_trial = F.when(F.col("block") == "instructions", 0).otherwise(F.col("trial").cast("long") + 1)
-    endings = screens.stretches.groupBy(SESSION).agg(F.max(next_trial).alias("unplayed_trial"))
+    endings = materialize(screens.stretches.groupBy(SESSION).agg(F.max(next_trial).alias("unplayed_trial")))
     rows = screens.attach(endings, SESSION).where(next_trial < F.col("unplayed_trial")).rows()
     return _legacy_baselines(rows.withColumn("trial", next_trial.cast("int")), size, "pf")
 

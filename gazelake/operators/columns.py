@@ -27,9 +27,10 @@ def pick_columns(
     contains: Patterns = (),
     between: tuple[str, str] | None = None,
 ) -> list[str]:
-    """The columns that meet any of the criteria, in table order. ``between`` includes both its ends."""
+    """The columns that meet any of the criteria, in table order. ``between`` includes both ends, in any order."""
     parts = (contains,) if isinstance(contains, str) else contains
-    span = columns[columns.index(between[0]) : columns.index(between[1]) + 1] if between else ()
+    first, last = sorted(map(columns.index, between)) if between else (0, -1)
+    span = columns[first : last + 1]
     return [
         name
         for name in columns

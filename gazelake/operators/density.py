@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazelake.operators.distributions import describe, quantile, value_counts
-from gazelake.operators.groups import join_groups
+from gazelake.operators.groups import join_salted
 from gazelake.schemas import SESSION
 from gazelake.scratch import materialize
 
@@ -34,7 +34,7 @@ def gaze_density(samples: DataFrame, eye: str = "average", points: int = DENSITY
     # On a grid coarser than the kernel, grid points sit in the kernels' steep tails and need finer bins.
     bin_width = bandwidth / _BINS_PER_BANDWIDTH * F.least(bandwidth / step, F.lit(1.0))
     bins = (
-        join_groups(counts, curves, _CURVE)
+        join_salted(counts, curves, _CURVE, ["value"])
         .groupBy(*curves.columns, F.rint(value / bin_width).alias("bin"))
         .agg(F.sum(count).alias("count"), (F.sum(value * count) / F.sum(count)).alias("value"))
     )

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from gazelake.functions.numbers import whole_quotient
 from gazelake.functions.ticks import BUCKET_MS, last_tick, tick_count, ticks_through
-from gazelake.operators.baselines import DIVISORS, RATIO_KINDS
+from gazelake.operators.baselines import RATIO_KINDS, divisors
 from gazelake.operators.columns import across, stack
 from gazelake.operators.groups import join_groups
 from gazelake.operators.timeline import Timeline
-from gazelake.schemas import EPOCH, EYES, SUMMARIZED, TRACKER_EYES, TRIAL
+from gazelake.schemas import EPOCH, EYES, TRACKER_EYES, TRIAL, gaze_and_pupil
 
 _EPOCH_STATISTICS = {"mean": "avg", "med": "median", "sd": "stddev_samp"}
 
@@ -54,12 +54,22 @@ def epoch_layouts(stimulus: Timeline, widths: Sequence[int]) -> DataFrame:
             F.sum(F.col("samples") - tick_count(in_full_epochs)).alias("num_na"),
             _full_epoch(F.max(last_tick(in_full_epochs))).alias("max_epoch"),
         )
-        .withColumn("na_rep", F.col("max_epoch") + (2 * F.col("num_na") > F.col("stim_w")).cast("int"))
+        .withColumn("na_rep", F.try_add("max_epoch", (2 * F.col("num_na") > F.col("stim_w")).cast("int")))
     )
 
 
+def unnumbered_trials(stimulus: Timeline, width: int) -> DataFrame:
+    """The trials with more epochs than an integer can number, with their span and that ``reason``.
+
+    Only a corrupt clock value makes a stimulus last that long. It must not stop a whole study, and no sample is
+    dropped for it: the samples beyond the last number have a null ``epoch``.
+    """
+    reason = F.lit("epoch_number_out_of_range").alias("reason")
+    return epoch_layouts(stimulus, [width]).where(F.col("na_rep").isNull()).select(*TRIAL, "span_ms", reason)
+
+
 def _full_epoch(time: Column) -> Column:
-    """Null beyond the range of an integer, so that one corrupt clock value does not stop a whole study."""
+    """Null in the far part of :func:`unnumbered_trials`."""
     return F.least(whole_quotient(time - F.col("onset_ms"), F.col("stim_w")) + 1, "full_epochs").try_cast("int")
 
 
@@ -87,15 +97,21 @@ def summarize_epochs(rows: DataFrame, attributes: Sequence[str], eyes: Sequence[
 
     An epoch spans less than two widths of the clock, so exact medians are cheap.
     """
-    measures = [f"{eye}_{measure}" for measure in SUMMARIZED for eye in eyes]
+    types = dict(rows.dtypes)
     return rows.groupBy(EPOCH).agg(
-        *[F.min(name).alias(name) for name in attributes],
-        *across(measures, _EPOCH_STATISTICS, "stim_{stat}_{column}"),
+        *[(_least_by_name if types[name].startswith("array") else F.min)(name).alias(name) for name in attributes],
+        *across(gaze_and_pupil(eyes), _EPOCH_STATISTICS, "stim_{stat}_{column}"),
         F.count("*").alias("stim_n"),
     )
 
 
-def normalize_epochs(epochs: DataFrame, baselines: DataFrame) -> DataFrame:
+def _least_by_name(listed: str) -> Column:
+    """Aggregate: for a list of ``name`` and ``value`` per row, each name with its least value."""
+    seen = F.array_distinct(F.flatten(F.sort_array(F.collect_set(listed))))
+    return F.filter(seen, lambda one: F.forall(seen, lambda other: (one["name"] != other["name"]) | (one <= other)))
+
+
+def normalize_epochs(epochs: DataFrame, baselines: DataFrame, eyes: Sequence[str] = EYES) -> DataFrame:
     """Add the median and the deviation of the samples' ratios to the baseline median and to the baseline mean.
 
     All samples of an epoch share their divisor, so the statistics are divided instead of the samples.
@@ -109,10 +125,10 @@ def normalize_epochs(epochs: DataFrame, baselines: DataFrame) -> DataFrame:
         figure.format(kind=kind, eye=eye, baseline=f"fix_{stat}_{eye}_pupil_size")
         for kind, stat in RATIO_KINDS.items()
         for figure in figures
-        for eye in EYES
+        for eye in eyes
     ]
-    joined = join_groups(epochs, baselines.select(*TRIAL, *DIVISORS), TRIAL, "left")
-    return joined.selectExpr(f"* EXCEPT (stim_n, {', '.join(DIVISORS)})", *ratios, "stim_n")
+    joined = join_groups(epochs, baselines.select(*TRIAL, *divisors(eyes)), TRIAL, "left")
+    return joined.selectExpr(f"* EXCEPT (stim_n, {', '.join(divisors(eyes))})", *ratios, "stim_n")
 
 
 def normalize_legacy_epochs(epochs: DataFrame, fixation: DataFrame, prefixation: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Joins and per-group limits that stay parallel when one group holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gazelake.scratch import materialize
@@ -19,21 +20,58 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """The planner's own test, which only stored tables and their projections pass."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= broadcast_limit(table.sparkSession)
+
+
+def _with_salt(rows: DataFrame, spread: Sequence[Column | str]) -> DataFrame:
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
+
+
 def join_salted(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], spread: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
-    """Join per-group figures to the rows of those groups, with every group split over the shuffle partitions.
+    """:func:`join_groups`, with every group split over the shuffle partitions unless Spark broadcasts the figures.
 
     The rows are salted by the ``spread`` columns, and a group's figures are copied once for each salt that
     its rows really have. So a huge group reaches all tasks, while a small one costs no more than its rows.
-    The keys and ``spread`` columns of ``rows`` are read twice. Null is a key like any other.
+    The keys and ``spread`` columns of ``rows`` are read twice.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
+    if _will_be_broadcast(per_group):
+        return join_groups(rows, per_group, keys, how)
+    salted = _with_salt(rows, spread)
     copies = join_groups(salted.select(*keys, "salt").distinct(), per_group, keys)
     return join_groups(salted, copies, [*keys, "salt"], how).drop("salt")
 
 
+@contextmanager
+def arranged_for_joins(
+    rows: DataFrame, like: DataFrame, keys: Sequence[str], spread: Sequence[Column | str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that does :func:`join_salted` for one table after another, each about as large as ``like``.
+
+    The rows are shuffled once and cached in that arrangement; a lost part is rebuilt. Keys must not be null.
+    """
+    if _will_be_broadcast(like):
+        yield lambda per_group: rows.join(per_group, list(keys))
+        return
+    salted = _with_salt(rows, spread).repartition(*keys, "salt").persist()
+    try:
+        salted.count()
+        parts = materialize(salted.select(*keys, "salt").distinct())
+        yield lambda per_group: salted.join(join_groups(parts, per_group, keys).hint("shuffle_hash"), parts.columns)
+    finally:
+        salted.unpersist()
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups with at most ``limit`` rows, and those of the larger groups if there are any.
 

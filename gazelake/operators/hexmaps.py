@@ -14,6 +14,8 @@ from gazelake.functions.hexgrid import HexGrid
 from gazelake.functions.statistics import clamp
 from gazelake.operators.columns import stack
 from gazelake.operators.distributions import describe, value_counts
+from gazelake.operators.groups import join_groups
+from gazelake.operators.sequences import EVENT_CHUNK_BITS, with_chunk
 from gazelake.schemas import EYES, SESSION
 from gazelake.scratch import materialize
 
@@ -53,9 +55,16 @@ def gaze_maps(rows: DataFrame, grid: HexGrid, eyes: Sequence[str] = EYES, min_sh
 
 
 def dense_samples(rows: DataFrame, grid: HexGrid, eye: str = "comb", min_share: float = MIN_SHARE) -> DataFrame:
-    """Of rows whose gaze lies on the grid, those in dense cells, each with its cell's centre, count and share."""
-    cells = materialize(gaze_maps(rows, grid, [eye], min_share).drop("eye"))
-    return rows.withColumn("cell_id", grid.cell(*gaze(eye))).join(cells, ["session_id", "cell_id"])
+    """Of rows whose gaze lies on the grid, those in dense cells, each with its cell's centre, count and share.
+
+    A cell's figures are copied to each quarter of an hour in which it was looked at, and joined by that, so
+    that the favourite cell of a long session is spread over many tasks.
+    """
+    cell = ["session_id", "cell_id"]
+    placed = with_chunk(rows, bits=EVENT_CHUNK_BITS).withColumn("cell_id", grid.cell(*gaze(eye)))
+    visits = materialize(placed.groupBy(*cell, "chunk").count())
+    cells = dense_cells(visits.groupBy(*cell).agg(F.sum("count").alias("count")), grid, SESSION, min_share)
+    return placed.join(materialize(join_groups(visits.drop("count"), cells, cell)), [*cell, "chunk"]).drop("chunk")
 
 
 def picture_maps(rows: DataFrame, grid: HexGrid, min_share: float = MIN_SHARE) -> DataFrame:

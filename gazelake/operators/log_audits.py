@@ -10,7 +10,7 @@ from gazelake.operators.alignment import clock_events
 from gazelake.operators.groups import join_groups, top_rows
 from gazelake.operators.markers import log_rows, trial_markers, trial_rows, unpivot_markers
 from gazelake.operators.sequences import EVENT_CHUNK_BITS, ROW_CHUNK_BITS, nearest_values, running_count, with_chunk
-from gazelake.operators.timeline import Timeline
+from gazelake.operators.timeline import Timeline, clock_buckets
 from gazelake.schemas import SESSION, TRIAL
 from gazelake.settings import LogLayout
 
@@ -58,7 +58,7 @@ def marker_matches(samples: DataFrame, trial_log: DataFrame, layout: LogLayout =
     instants = markers.where(marker.isNotNull()).groupBy("session_id", "marker_ms").agg(F.count("*").alias("sharing"))
     # An event that has no further sample in its own bucket waits for that of the next event which has one.
     in_own_bucket = first_tick(ticks_from(F.col("clock.ticks"), F.col("from_ms")))
-    events = clock_events(samples, instants).withColumn("next_ms", in_own_bucket)
+    events = clock_events(clock_buckets(samples), instants).withColumn("next_ms", in_own_bucket)
     waits = (
         nearest_values(events, SESSION, ["from_ms"], later={"later_ms": F.col("next_ms")})
         .where(marker.isNotNull())

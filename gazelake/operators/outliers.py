@@ -1,17 +1,26 @@
 """The spread of pupil sizes in a session, and the samples that lie outside it."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazelake.functions.gaze import looks_at
+from gazelake.operators.baselines import RATIO_KINDS, divisors
 from gazelake.operators.columns import stack
 from gazelake.operators.distributions import describe, lower_hinge, quantile, upper_hinge, value_counts
-from gazelake.operators.groups import join_groups
-from gazelake.schemas import EYE_LABELS
+from gazelake.operators.groups import join_groups, join_salted
+from gazelake.operators.timeline import Timeline
+from gazelake.schemas import EYE_LABELS, SESSION, TRIAL
 from gazelake.scratch import materialize
+from gazelake.settings import Region
 
 # A value is an outlier if it lies more than this many box heights beyond the box.
 WHISKER_REACH = 1.5
 
+_BOX = ["session_id", "measure", "eye"]
+
 
 def _fences(lower: str, upper: str) -> tuple[Column, Column]:
     reach = WHISKER_REACH * (F.col(upper) - F.col(lower))
@@ -22,28 +31,43 @@ def _by_eye(template: str) -> dict[str, Column]:
     return {label: F.col(template.format(eye=eye)) for eye, label in EYE_LABELS.items()}
 
 
-def pupil_box_summary(normalized: DataFrame, skip_nulls: bool = False, interpolate: bool = False) -> DataFrame:
+def _box_counts(rows: DataFrame, baselines: DataFrame) -> DataFrame:
+    """How often each raw and normalised size occurs. Sizes are counted per trial, and only then divided."""
+    sizes, size = _by_eye("{eye}_pupil_size"), F.col("size")
+
+    def all_known(values: list[Column]) -> Column:
+        return reduce(operator.and_, [value.isNotNull() for value in values])
+
+    def normalized(stat: str) -> dict[str, Column]:
+        by_eye = _by_eye(f"fix_{stat}_{{eye}}_pupil_size")
+        own = F.coalesce(*[F.when(F.col("eye") == eye, divisor) for eye, divisor in by_eye.items()])
+        usable = F.col("complete") & all_known([F.nullifzero(divisor) for divisor in by_eye.values()])
+        return {"usable": usable, "value": F.try_divide(size, own)}
+
+    measures = {f"{kind}_norm": normalized(stat) for kind, stat in RATIO_KINDS.items()}
+    per_eye = stack("eye", {eye: {"size": own} for eye, own in sizes.items()})
+    counted = rows.select(*TRIAL, all_known(list(sizes.values())).alias("complete"), per_eye)
+    return materialize(
+        join_groups(counted.groupBy(counted.columns).count(), baselines.select(*TRIAL, *divisors()), TRIAL, "left")
+        .select("*", stack("measure", {"raw": {"usable": F.lit(True), "value": size}, **measures}))
+        .where("usable")
+        .groupBy(*_BOX, "value")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def pupil_box_summary(
+    rows: DataFrame, baselines: DataFrame, skip_nulls: bool = False, interpolate: bool = False
+) -> DataFrame:
     """Tukey's hinges, median, whiskers and outlier counts per session, measure and eye.
 
     The normalised measures use only rows in which all three eyes have one, so that the eyes are comparable.
     A group with a null size has no outlier counts unless ``skip_nulls`` is set. With ``interpolate``, the box
     spans the interpolated quartiles instead of the hinges.
     """
-    box = ["session_id", "measure", "eye"]
-    measures = {
-        "raw": _by_eye("{eye}_pupil_size"),
-        "mean_norm": _by_eye("mean_{eye}_pupil_norm_fix"),
-        "med_norm": _by_eye("med_{eye}_pupil_norm_fix"),
-    }
-    combined, left, right = (F.col(label).isNotNull() for label in EYE_LABELS.values())
-    sizes = (
-        normalized.select("session_id", stack("measure", measures))
-        .where((F.col("measure") == "raw") | (combined & left & right))
-        .unpivot(["session_id", "measure"], None, "eye", "value")
-    )
-    counts = value_counts(sizes, box, "value")
+    counts = _box_counts(rows, baselines)
     lower, upper = (quantile(0.25), quantile(0.75)) if interpolate else (lower_hinge, upper_hinge)
-    hinges = materialize(describe(counts, box, lower=lower, upper=upper).drop("mean", "sd", "min", "max"))
+    hinges = materialize(describe(counts, _BOX, lower=lower, upper=upper).drop("mean", "sd", "min", "max"))
 
     value, (low_fence, high_fence) = F.col("value"), _fences("lower", "upper")
     within_fences = F.when(value.between(low_fence, high_fence), value)
@@ -52,8 +76,8 @@ def pupil_box_summary(normalized: DataFrame, skip_nulls: bool = False, interpola
         return F.when(F.lit(skip_nulls) | (F.max("nulls") == 0), F.sum(is_beyond.cast("int") * F.col("count")))
 
     return (
-        join_groups(counts, hinges, box)
-        .groupBy(box)
+        join_salted(counts, hinges, _BOX, ["value"])
+        .groupBy(_BOX)
         .agg(
             F.max("n").alias("n"),
             outliers(value > high_fence).alias("pos"),
@@ -67,16 +91,28 @@ def pupil_box_summary(normalized: DataFrame, skip_nulls: bool = False, interpola
     )
 
 
-def pupil_quartile_outliers(combined: DataFrame) -> DataFrame:
-    """The samples whose raw pupil size lies beyond the fences of their session's interpolated quartiles."""
-    group = ["session_id", "eye"]
-    eyes = [size.alias(label) for label, size in _by_eye("{eye}_pupil_size").items()]
-    sizes = combined.unpivot(["session_id", "timestamp_ms", "row_no", "trial"], eyes, "eye", "pupil_size")
-    described = describe(value_counts(sizes, group, "pupil_size"), group, q1=quantile(0.25), q3=quantile(0.75))
-    quartiles = materialize(described.select(*group, "q1", F.col("median").alias("med"), "q3"))
+def pupil_quartile_outliers(timeline: Timeline, screen: Region) -> DataFrame:
+    """The on-screen samples whose raw pupil size lies beyond the fences of their session's interpolated quartiles.
+
+    The quartiles are attached to the timeline, so the samples are never joined by session.
+    """
+    group, eyes = ["session_id", "eye"], _by_eye("{eye}_pupil_size")
+    sizes = timeline.rows(looks_at(screen)).unpivot(SESSION, [eyes[eye].alias(eye) for eye in eyes], "eye", "size")
+    described = describe(value_counts(sizes, group, "size"), group, q1=quantile(0.25), q3=quantile(0.75))
+    box = F.struct("q1", F.col("median").alias("med"), "q3")
+    figures = {(eye, name): f"{eye}_{name}" for eye in eyes for name in ("q1", "med", "q3")}
+    boxes = described.groupBy(SESSION).agg(
+        *[F.max(F.when(F.col("eye") == eye, box[name])).alias(column) for (eye, name), column in figures.items()]
+    )
+    per_eye = {
+        eye: {"pupil_size": size, **{name: F.col(figures[eye, name]) for name in ("q1", "med", "q3")}}
+        for eye, size in eyes.items()
+    }
     size, (low_fence, high_fence) = F.col("pupil_size"), _fences("q1", "q3")
     return (
-        sizes.join(quartiles, group)
+        timeline.attach(materialize(boxes), SESSION)
+        .rows(looks_at(screen))
+        .select("session_id", "timestamp_ms", "row_no", "trial", stack("eye", per_eye))
         .withColumn("side", F.when(size > high_fence, "pos").when(size < low_fence, "neg"))
         .where(F.col("side").isNotNull())
         .select(*group, "timestamp_ms", "row_no", "trial", "pupil_size", "side", "q1", "med", "q3")

@@ -47,7 +47,7 @@ def distance_pupil_pairs(timeline: Timeline, screen: Region) -> DataFrame:
     """The ``distance`` and ``pupil`` of each legacy sample that is on screen and has a pupil size."""
     pupil = F.col("average_pupil_size")
     rows = timeline.rows(looks_at(screen, "average") & pupil.isNotNull())
-    return rows.select("session_id", F.col("average_gaze_dist").alias("distance"), pupil.alias("pupil"))
+    return rows.select("session_id", "timestamp_ms", F.col("average_gaze_dist").alias("distance"), pupil.alias("pupil"))
 
 
 def least_squares_lines(pairs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import gaze
 from gazelake.operators.columns import stack
+from gazelake.operators.timeline import Timeline
 from gazelake.schemas import EYES, SESSION
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -16,7 +17,7 @@ _QUANTILE_ACCURACY = 5000
 _DISTINCT_SKETCH_BITS = 14
 
 
-def pupil_quantiles(samples: DataFrame, recordings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
+def pupil_quantiles(timeline: Timeline, recordings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Approximate quantiles of pupil size per site and eye. Sessions without a known site form one group."""
     probabilities = [percent / 100 for percent in percents]
     eyes = {
@@ -27,7 +28,8 @@ def pupil_quantiles(samples: DataFrame, recordings: DataFrame, percents: Sequenc
         for eye in EYES
     }
     return (
-        samples.join(recordings.select("session_id", "site"), SESSION, "left")
+        timeline.attach(recordings.select("session_id", "site"), SESSION)
+        .rows()
         .groupBy("site")
         .agg(stack("eye", eyes))
         .select("*", F.posexplode("sizes").alias("index", "pupil_size"))

@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.functions.ticks import bucket_of, collect_ticks, collect_word, word_of
-from gazelake.operators.groups import join_groups
-from gazelake.schemas import SAMPLE, TRIAL
+from gazelake.operators.columns import compute_once
+from gazelake.operators.groups import broadcast_limit, join_groups, join_salted
+from gazelake.operators.sequences import EVENT_CHUNK_BITS
+from gazelake.schemas import SAMPLE, SESSION, TRIAL
 from gazelake.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 256 * 2**20
-
-# Allowance per stretch for everything but text: its own numbers and those that get attached to it.
-_FIXED_BYTES_PER_STRETCH = 256
+# What a row takes in a broadcast hash table besides its columns, and what each column takes besides any text.
+_ROW_BYTES, _COLUMN_BYTES = 64, 8
 
 # A bucket with more repeated rows than this is too much for one task.
 FLOOD_ROWS = 1_000_000
@@ -32,6 +32,8 @@ FLOOD_ROWS = 1_000_000
 BUCKET = ["session_id", "bucket"]
 STRETCH_COLUMNS = ("bucket", "first_ms", "last_ms", "samples", "ticks", "repeats")
 
+_WITHIN_STRETCH = "timestamp_ms BETWEEN first_ms AND last_ms"
+
 
 def clock_buckets(samples: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """One row per session, bucket and combination of ``labels``, from a pass that reads no measure.
@@ -60,7 +62,8 @@ class Timeline:
     """``samples`` may hold repeated rows. ``stretches`` has ``session_id``, the labels and ``STRETCH_COLUMNS``.
 
     A sample belongs to every stretch that spans its time and agrees with it on the ``shared`` labels, which
-    both tables hold.
+    both tables hold. The stretches are broadcast if their measured size, with all that was attached to them,
+    is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
     """
 
     samples: DataFrame
@@ -68,7 +71,9 @@ class Timeline:
     shared: tuple[str, ...]
     repeating_slots: DataFrame
     most_repeats: int
-    fits_broadcast: bool
+    stretch_count: int
+    stretch_bytes: int
+    is_arranged: bool = False
 
     @classmethod
     def of(cls, samples: DataFrame, labels: Sequence[str] = ()) -> Timeline:
@@ -82,14 +87,18 @@ class Timeline:
         Every bucket with repeats must be among them.
         """
         stored = materialize(stretches)
-        text = [name for name, kind in stored.dtypes if kind == "string"]
-        row_bytes = _FIXED_BYTES_PER_STRETCH + F.octet_length(F.concat_ws("", *text))
-        size, most_repeats = stored.agg(F.sum(row_bytes), F.max("repeats")).first()
-        allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        fits = allowed and (size or 0) <= BROADCAST_LIMIT_BYTES
+        row_bytes = _ROW_BYTES + _column_bytes(stored.drop("ticks"))
+        count, size, most_repeats = stored.agg(F.count("*"), F.sum(row_bytes), F.max("repeats")).first()
         repeating_slots = stored.where("repeats > 0").select(_slot(F.col("bucket")).alias("slot"))
-        samples = samples.withColumn("slot", _slot(bucket_of(F.col("timestamp_ms"))))
-        return cls(samples, stored, tuple(shared), repeating_slots, most_repeats or 0, fits)
+        return cls(_with_slot(samples), stored, tuple(shared), repeating_slots, most_repeats or 0, count, size or 0)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.stretch_bytes <= broadcast_limit(self.samples.sparkSession)
+
+    def over(self, samples: DataFrame) -> Timeline:
+        """The same stretches with another part of the samples from whose clock they were made."""
+        return replace(self, samples=_with_slot(samples))
 
     def where(self, condition: Column) -> Timeline:
         """Keep the stretches whose labels meet the condition."""
@@ -99,8 +108,16 @@ class Timeline:
         return self.where(F.col("block").isin(*names))
 
     def attach(self, table: DataFrame, keys: Sequence[str] = TRIAL) -> Timeline:
-        """Add the numbers of a table with at most one row per key to the labels; null where it has none."""
-        return replace(self, stretches=join_groups(self.stretches, table, keys, "left"))
+        """Add the columns of a table with at most one row per key to the labels; null where it has none."""
+        width = _COLUMN_BYTES * len(table.drop(*keys).columns)
+        if _variable_columns(table.drop(*keys)):
+            table = materialize(table)
+            width = table.agg(F.max(_column_bytes(table.drop(*keys)))).first()[0] or width
+        if list(keys) == SESSION:
+            stretches = join_salted(self.stretches, table, keys, [F.shiftright("bucket", EVENT_CHUNK_BITS)], "left")
+        else:
+            stretches = join_groups(self.stretches, table, keys, "left")
+        return replace(self, stretches=stretches, stretch_bytes=self.stretch_bytes + self.stretch_count * width)
 
     def rows(self, condition: Column | None = None) -> DataFrame:
         """The samples whose measures meet the condition, each once, with their labels."""
@@ -108,7 +125,7 @@ class Timeline:
         return (
             self._distinct_samples(condition)
             .join(stretches.hint("broadcast" if self.fits_broadcast else "shuffle_hash"), ["slot", *self.shared])
-            .where("timestamp_ms BETWEEN first_ms AND last_ms")
+            .where(_WITHIN_STRETCH)
             .drop("slot", *STRETCH_COLUMNS)
         )
 
@@ -116,26 +133,47 @@ class Timeline:
         """All samples, each once, whether or not a stretch holds them."""
         return self._distinct_samples(None).drop("slot")
 
+    def shuffled_once(self, columns: Sequence[str] | None = None, condition: Column | None = None) -> Timeline:
+        """The timeline for one query that reads the samples in several places, which then share one exchange.
+
+        Only the given sample columns, by default all, and the samples that meet the condition are shuffled.
+        """
+        if self.fits_broadcast or self.is_arranged:
+            return self
+        identity = ["slot", *self.shared, *SAMPLE]
+        samples = self.samples if condition is None else self.samples.where(condition)
+        packed = samples.select(*identity, F.struct(*columns or samples.drop(*identity).columns).alias("packed"))
+        # Unpacked by a generator, no reader's filter or choice of columns gets below the exchange and sets it apart.
+        arranged = compute_once(replace(self, samples=packed)._arranged_samples(), "packed", F.col("packed"))
+        return replace(self, samples=arranged.select(*identity, "packed.*"), most_repeats=0, is_arranged=True)
+
     @contextmanager
     def for_several_passes(self, columns: Sequence[str]) -> Iterator[Timeline]:
-        """The timeline of just these sample columns, for a job that reads them several times within the block.
+        """The timeline of just these sample columns, for a job that runs several queries within the block.
 
         If the stretches cannot be broadcast, every pass would shuffle the samples. They are shuffled once
-        instead and cached in that arrangement; a lost part is rebuilt from the input.
+        instead, and those within a stretch are cached in that arrangement; a lost part is rebuilt from the input.
         """
         narrow = replace(self, samples=self.samples.select("slot", *self.shared, *SAMPLE, *columns))
         if self.fits_broadcast:
             yield narrow
             return
-        arranged = narrow._distinct_samples(None)
-        if not self._repeats_meet_in_join:
-            arranged = arranged.repartition("slot", *self.shared)
+        keys = ["slot", *self.shared]
+        spans = self.stretches.select(_slot(F.col("bucket")), *self.shared, "first_ms", "last_ms")
+        spans = spans.toDF(*[f"span_{key}" for key in keys], "first_ms", "last_ms").hint("shuffle_hash")
+        within = [F.col(key) == F.col(f"span_{key}") for key in keys] + [F.expr(_WITHIN_STRETCH)]
+        arranged = narrow._arranged_samples().join(spans, within, "left_semi")
         try:
             arranged.persist().count()
-            yield replace(self, samples=arranged, most_repeats=0)
+            yield replace(self, samples=arranged, most_repeats=0, is_arranged=True)
         finally:
             arranged.unpersist()
 
+    def _arranged_samples(self) -> DataFrame:
+        """The distinct samples, partitioned for the join with the stretches."""
+        distinct = self._distinct_samples(None)
+        return distinct if self._repeats_meet_in_join else distinct.repartition("slot", *self.shared)
+
     @property
     def _repeats_meet_in_join(self) -> bool:
         """Whether the exchange of a shuffled join can bring the copies together, or there are too many for it."""
@@ -157,6 +195,20 @@ class Timeline:
         return samples.dropDuplicates(identity)
 
 
+def _variable_columns(table: DataFrame) -> dict[str, str]:
+    return {name: kind for name, kind in table.dtypes if kind.startswith(("string", "array", "map", "struct"))}
+
+
+def _column_bytes(table: DataFrame) -> Column:
+    """About how much a row's values take. A nested value is measured by its JSON text."""
+    texts = [name if kind == "string" else F.to_json(name) for name, kind in _variable_columns(table).items()]
+    return _COLUMN_BYTES * len(table.columns) + F.octet_length(F.concat_ws("", *texts))
+
+
+def _with_slot(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("slot", _slot(bucket_of(F.col("timestamp_ms"))))
+
+
 def _slot(bucket: Column) -> Column:
     """Session and bucket in one number, by which Spark joins much faster than by two.
 

@@ -20,7 +20,7 @@ def preprocess(
     settings: StudySettings = StudySettings(),
     save_samples: bool = False,
 ) -> Version:
-    """Publish ``epochs`` and each session's ``quality`` figures.
+    """Publish ``epochs``, each session's ``quality`` figures, and any ``unnumbered_trials``.
 
     ``settings`` holds the baseline window and the epoch width. With ``save_samples``, the ``combined`` and the
     ``normalized`` samples are saved as well, as CSV per session.
@@ -28,7 +28,13 @@ def preprocess(
     with Output(samples.sparkSession, output_folder).publish() as version:
         study = Study.of(samples, trial_log, settings)
         with study.for_several_passes() as shared:
-            version.write_all({"epochs": shared.epochs, "quality": tracking.headline_figures(shared.block_counts())})
+            version.write_all(
+                {
+                    "epochs": shared.epochs,
+                    "quality": lambda: tracking.headline_figures(shared.block_counts()),
+                    "unnumbered_trials": study.unnumbered_trials,
+                }
+            )
         if save_samples:
             _save_stages(version, {"combined": study.combined(), "normalized": study.normalized()})
     return version

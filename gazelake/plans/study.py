@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import looks_at
-from gazelake.operators import baselines, epochs, tracking
+from gazelake.operators import baselines, epochs, outliers, tracking
 from gazelake.operators.alignment import align
 from gazelake.operators.columns import relocate
 from gazelake.operators.groups import join_groups
 from gazelake.operators.samples import clean_samples
 from gazelake.operators.timeline import Timeline
-from gazelake.schemas import EPOCH, EYES, GAZE_AND_PUPIL, TRIAL
+from gazelake.schemas import EPOCH, EYES, TRIAL, gaze_and_pupil
 from gazelake.settings import Region, StudySettings, require_positive
 from gazelake.sources.tables import read_table
 
@@ -25,8 +25,8 @@ from gazelake.sources.tables import read_table
 class Study:
     """Samples aligned with their trial logs.
 
-    Creating a study runs the alignment, which reads the samples' clock only. The stages are lazy, and each
-    reads just the measures that its consumer asks for.
+    Creating a study runs the alignment, which reads the samples' clock only. The stages are lazy, and none
+    shuffles the samples more than once. Where a stage takes ``eyes``, they must include the combined one.
     """
 
     timeline: Timeline
@@ -51,9 +51,9 @@ class Study:
         return replace(self, saved_baselines=saved)
 
     @contextmanager
-    def for_several_passes(self) -> Iterator[Study]:
+    def for_several_passes(self, eyes: Sequence[str] = EYES) -> Iterator[Study]:
         """The study's gaze and pupil sizes, set up so that the stages within the block share one shuffle."""
-        with self.timeline.for_several_passes(GAZE_AND_PUPIL) as timeline:
+        with self.timeline.for_several_passes(gaze_and_pupil(eyes)) as timeline:
             yield replace(self, timeline=timeline)
 
     def combined(self) -> DataFrame:
@@ -73,11 +73,11 @@ class Study:
         """The counts per trial and block from which all tracking tables follow."""
         return tracking.block_counts(self.timeline.rows(), self.settings.screen, self.settings.stimulus_area, eyes)
 
-    def baseline_statistics(self) -> DataFrame:
+    def baseline_statistics(self, eyes: Sequence[str] = EYES) -> DataFrame:
         """Each trial's pupil statistics over its baseline window."""
         if self.saved_baselines is not None:
             return self.saved_baselines
-        return baselines.summarize_baselines(self._baseline_window(self.settings.baseline_window))
+        return baselines.summarize_baselines(self._baseline_window(self.settings.baseline_window), eyes=eyes)
 
     def baselines(self) -> DataFrame:
         """:meth:`baseline_statistics` with the number of samples that each window passed over."""
@@ -88,21 +88,33 @@ class Study:
 
     def normalized(self) -> DataFrame:
         """The combined rows with each eye's pupil size relative to the trial's baseline median and mean."""
-        divisors = self.baselines().select(*TRIAL, *baselines.DIVISORS, "missing_samples")
-        return baselines.with_pupil_ratios(self._labels_first(self.timeline.attach(divisors).rows()))
+        study = replace(self, timeline=self.timeline.shuffled_once())
+        divisors = study.baselines().select(*TRIAL, *baselines.divisors(), "missing_samples")
+        return baselines.with_pupil_ratios(self._labels_first(study.timeline.attach(divisors).rows()))
+
+    def normalized_stimulus_rows(self, gaze_within: Region | None = None, eyes: Sequence[str] = EYES) -> DataFrame:
+        """The gaze and pupil sizes of :meth:`stimulus_rows`, with the pupil ratios."""
+        study = self._shuffled_once(eyes, gaze_within)
+        divisors = study.baseline_statistics(eyes).select(*TRIAL, *baselines.divisors(eyes))
+        stimulus = study.timeline.blocks("stimulus").attach(divisors)
+        return baselines.with_pupil_ratios(stimulus.rows(_gaze_filter(gaze_within)), eyes)
+
+    def epochs(self, eyes: Sequence[str] = EYES) -> DataFrame:
+        """Gaze and pupil statistics per stimulus epoch, over the samples in which gaze was on the picture."""
+        settings, study = self.settings, self._shuffled_once(eyes, self.settings.stimulus_area)
+        rows = epochs.epoch_rows(study.timeline.blocks("stimulus"), settings.epoch_ms, looks_at(settings.stimulus_area))
+        summary = epochs.summarize_epochs(rows, settings.log.attributes, eyes)
+        return epochs.normalize_epochs(summary, study.baseline_statistics(eyes), eyes)
 
-    def normalized_stimulus_rows(self, gaze_within: Region | None = None) -> DataFrame:
-        """:meth:`stimulus_rows` with the pupil ratios."""
-        divisors = self.baseline_statistics().select(*TRIAL, *baselines.DIVISORS)
-        stimulus = self.timeline.blocks("stimulus").attach(divisors)
-        return baselines.with_pupil_ratios(stimulus.rows(_gaze_filter(gaze_within)))
+    def unnumbered_trials(self) -> DataFrame:
+        """The trials whose clock is so corrupt that some of their samples have no epoch, with the reason."""
+        return epochs.unnumbered_trials(self.timeline.blocks("stimulus"), self.settings.epoch_ms)
 
-    def epochs(self) -> DataFrame:
-        """Gaze and pupil statistics per stimulus epoch, over the samples in which gaze was on the picture."""
-        settings = self.settings
-        rows = epochs.epoch_rows(self.timeline.blocks("stimulus"), settings.epoch_ms, looks_at(settings.stimulus_area))
-        summary = epochs.summarize_epochs(rows, settings.log.attributes)
-        return epochs.normalize_epochs(summary, self.baseline_statistics())
+    def pupil_boxes(self, skip_nulls: bool = False, interpolate: bool = False) -> DataFrame:
+        """Box summaries of the raw and normalised pupil sizes of the on-screen stimulus rows."""
+        study = self._shuffled_once(EYES, self.settings.screen)
+        rows = study.stimulus_rows(self.settings.screen)
+        return outliers.pupil_box_summary(rows, study.baseline_statistics(), skip_nulls, interpolate)
 
     def sweep(self, windows: Sequence[int], widths: Sequence[int]) -> DataFrame:
         """The combined eye's epochs for every baseline window ``fix_l`` and epoch width ``stim_w``.
@@ -112,14 +124,14 @@ class Study:
         """
         windows, widths = sorted(set(windows)), sorted(set(widths))
         require_positive(window=windows[0], width=widths[0])
-        per_window = [*TRIAL, "fix_l"]
-        samples = self._baseline_window(windows[-1]).withColumn("fix_l", F.explode(F.lit(windows)))
+        per_window, study = [*TRIAL, "fix_l"], self._shuffled_once(["comb"], self.settings.stimulus_area)
+        samples = study._baseline_window(windows[-1]).withColumn("fix_l", F.explode(F.lit(windows)))
         resting = baselines.summarize_baselines(samples.where(F.col("place") <= F.col("fix_l")), per_window, ["comb"])
         resting = baselines.with_missing_samples(resting, self.timeline.blocks("fixation"), F.col("fix_l"), per_window)
 
         on_picture = looks_at(self.settings.stimulus_area)
         summary = (
-            epochs.epoch_rows_by_width(self.timeline.blocks("stimulus"), widths, on_picture)
+            epochs.epoch_rows_by_width(study.timeline.blocks("stimulus"), widths, on_picture)
             .groupBy("stim_w", *EPOCH)
             .agg(F.count("*").alias("stim_n"), F.median("comb_pupil_size").alias("stim_med_comb_pupil_size"))
             .select(F.explode(F.lit(windows)).alias("fix_l"), "*")
@@ -129,6 +141,13 @@ class Study:
             *summary.columns, ratio.alias("stim_med_comb_pupil_norm_fix"), "missing_samples"
         )
 
+    def _shuffled_once(self, eyes: Sequence[str], gaze_within: Region | None) -> Study:
+        """The study for a stage that reads the baseline windows, and the samples with gaze in a region or all."""
+        if self.saved_baselines is not None:
+            return self
+        needed = None if gaze_within is None else looks_at(self.settings.screen) | looks_at(gaze_within)
+        return replace(self, timeline=self.timeline.shuffled_once(gaze_and_pupil(eyes), needed))
+
     def _baseline_window(self, size: int) -> DataFrame:
         return baselines.baseline_window(self.timeline.blocks("fixation"), size, self.settings.screen)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazelake.operators import log_audits, recording_audits, sketches
 from gazelake.operators.samples import clean_samples
-from gazelake.operators.timeline import distinct_samples
+from gazelake.operators.timeline import Timeline, distinct_samples
 from gazelake.plans import reports
 from gazelake.plans.study import Study
 from gazelake.scratch import fresh_folder
@@ -69,4 +69,4 @@ def calibration_offset(spark: SparkSession, folder: str) -> DataFrame:
 def approx_pupil_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of all pupil sizes per site and eye, to compare trackers."""
     samples, recordings = read_tables(spark, folder, "gaze_samples", "recordings")
-    return sketches.pupil_quantiles(distinct_samples(clean_samples(samples)), recordings)
+    return sketches.pupil_quantiles(Timeline.of(clean_samples(samples)), recordings)

@@ -1,5 +1,7 @@
 """Column names and declared schemas of the study's tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -38,7 +40,11 @@ TRACKER_MEASURES = ["average_acceleration_x", *(f"{eye}_{measure}" for eye in TR
 
 # The measures that the main job and the reports summarise, in the order of their result columns.
 SUMMARIZED = ("gaze_x", "gaze_y", "pupil_size")
-GAZE_AND_PUPIL = [f"{eye}_{measure}" for measure in SUMMARIZED for eye in EYES]
+
+
+def gaze_and_pupil(eyes: Sequence[str] = EYES) -> list[str]:
+    return [f"{eye}_{measure}" for measure in SUMMARIZED for eye in eyes]
+
 
 # Columns that the tracker exports for its own bookkeeping; so are all those that start with "ip".
 BOOKKEEPING = (

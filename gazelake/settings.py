@@ -38,6 +38,10 @@ SCREEN = Region(0, 1920, 0, 1080)
 STIMULUS_AREA = Region(540, 1380, 0, 540)
 LEGACY_STIMULUS_AREA = Region(540, 1380, 270, 810)
 
+# How the names of a log's markers start, and what the names of its columns about the answer contain.
+MARKER_PREFIX = "et_"
+ANSWER_NAME_PARTS = ("et_", "key", "_rt", "correct")
+
 
 @dataclass(frozen=True)
 class LogLayout:
@@ -60,14 +64,14 @@ class LogLayout:
         Markers start with ``et_``. Attributes are the condition columns, which stand between ``stimuli``
         and the trial number, and the columns about the answer.
         """
-        markers = pick_columns(columns, starts_with="et_")
-        described = pick_columns(columns, between=("stimuli", trial), contains=("et_", "key", "_rt", "correct"))
+        markers = pick_columns(columns, starts_with=MARKER_PREFIX)
+        described = pick_columns(columns, between=("stimuli", trial), contains=ANSWER_NAME_PARTS)
         return cls(trial, tuple(markers), tuple(name for name in described if name not in (trial, *markers)))
 
     @property
     def blocks(self) -> tuple[str, ...]:
         """The block that each marker starts: ``et_fixationtime`` starts ``fixation``."""
-        return tuple(marker.replace("et_", "", 1).replace("time", "", 1) for marker in self.markers)
+        return tuple(marker.replace(MARKER_PREFIX, "", 1).replace("time", "", 1) for marker in self.markers)
 
     @property
     def file_schema(self) -> StructType:

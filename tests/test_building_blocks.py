@@ -144,7 +144,8 @@ def test_describe_is_exact(spark, monkeypatch, max_values_per_task):
 
 @pytest.mark.parametrize(("broadcast_limit", "flood"), [(10**9, 10**6), (0, 10**6), (0, 10)])
 def test_every_way_of_dropping_repeats_gives_the_same_rows(spark, monkeypatch, broadcast_limit, flood):
-    monkeypatch.setattr(timeline, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     monkeypatch.setattr(timeline, "FLOOD_ROWS", flood)
     rows = [(1, time, time / 2) for time in range(0, 5000, 7)]
     samples = spark.createDataFrame(rows + rows[3:5] * 200, ["session_id", "timestamp_ms", "size"])

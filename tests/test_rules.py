@@ -55,6 +55,15 @@ def test_baseline_skips_samples_that_are_off_screen(spark, window, expected):
     assert values(study.baselines(), *figures, "missing_samples") == [pytest.approx(expected)]
 
 
+@pytest.mark.parametrize(("times", "missing"), [(200, 0), (199, 0), (198, -1)])
+def test_a_window_that_starts_among_tied_rows_passes_over_none(spark, times, missing):
+    log = [logged(0, fixation=0), logged(0, fixation=0, stimulus=times) | {"row_no": 2}]
+    study = study_of(spark, map(sample, range(times + 1)), log)
+    resting = study.baselines()
+    for rows in (resting, study.normalized(), baselines.baseline_panels(resting), study.sweep([200], [200])):
+        assert set(values(rows, "missing_samples")) == {(missing,)}
+
+
 def test_legacy_baseline_slices_before_it_filters(spark):
     labels = {"session_id": 1, "block": "fixationtime"}
     as_text = [
@@ -84,9 +93,10 @@ def test_epoch_sizes(spark, times, width, sizes):
     assert found == dict(enumerate(sizes, start=1))
 
 
-def test_a_corrupt_clock_value_has_no_epoch_but_stops_nothing(spark):
+def test_a_corrupt_clock_value_is_reported_but_stops_nothing(spark):
     study = study_of(spark, map(sample, (0, 1, 10**15)), [logged(0, stimulus=0)])
     assert values(study.epochs(), "epoch", "stim_n") == [(None, 1), (1, 2)]
+    assert values(study.unnumbered_trials()) == [(1, 0, 10**15, "epoch_number_out_of_range")]
 
 
 def test_mean_normalised_epoch_figure_is_a_median(spark):
@@ -121,11 +131,12 @@ def test_panels_span_equal_ranges_of_position(spark):
 
 def test_hinges_and_quartiles_differ(spark):
     samples = [sample(time, pupil) for time, pupil in enumerate((1.0, 2.0, 3.0, 4.0, 5.0, 100.0, None))]
-    rows = study_of(spark, samples, [logged(0, stimulus=0)]).normalized_stimulus_rows()
+    study = study_of(spark, samples, [logged(0, stimulus=0)])
     box = ("min", "lower", "med", "upper", "max", "pos", "neg")
-    assert values(outliers.pupil_box_summary(rows), *box) == [(1, 2, 3.5, 5, 5, None, None)] * 3
-    assert values(outliers.pupil_box_summary(rows, skip_nulls=True), *box) == [(1, 2, 3.5, 5, 5, 1, 0)] * 3
-    assert values(outliers.pupil_quartile_outliers(rows), "pupil_size", "q1", "q3") == [(100, 2.25, 4.75)] * 3
+    assert values(study.pupil_boxes(), *box) == [(1, 2, 3.5, 5, 5, None, None)] * 3
+    assert values(study.pupil_boxes(skip_nulls=True), *box) == [(1, 2, 3.5, 5, 5, 1, 0)] * 3
+    beyond = outliers.pupil_quartile_outliers(study.timeline, study.settings.screen)
+    assert values(beyond, "pupil_size", "q1", "q3") == [(100, 2.25, 4.75)] * 3
 
 
 def test_block_summary_follows_the_callers_choices(spark):

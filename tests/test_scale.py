@@ -3,20 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.operators import timeline
 from gazelake.operators.baselines import last_samples
-from gazelake.operators.groups import join_groups
+from gazelake.operators.groups import arranged_for_joins, join_groups, join_salted
 from gazelake.plans.study import Study
 from gazelake.queries import catalogue
 from tests.building import logged, sample, study_of, values
-
-
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan without expression ids; once the rows have been collected, as it finally ran."""
-    return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString()).split("== Initial Plan ==")[0]
+from tests.plans import exchanges_below_scans, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +34,49 @@ def test_several_passes_share_one_shuffle_and_leave_nothing_cached(large_study):
     assert not shared.timeline.samples.is_cached
 
 
+@pytest.mark.parametrize("stage", [Study.epochs, Study.normalized, Study.normalized_stimulus_rows])
+def test_baselines_and_their_consumers_share_one_scan_and_one_exchange(large_study, stage):
+    rows = stage(large_study)
+    rows.collect()
+    assert exchanges_below_scans(plan_of(rows), "average_pupil_size") == ["slot"]
+    assert "ReusedExchange" in plan_of(rows)
+
+
+@pytest.mark.parametrize(
+    ("query", "keys"),
+    [
+        ("approx_pupil_quantiles", ["slot"]),
+        ("pupil_quartile_outliers", ["slot"]),
+        ("pupil_position_correction", ["slot"]),
+        ("hex_dense_samples", ["slot", "session_id, cell_id, chunk"]),
+    ],
+)
+def test_samples_are_never_shuffled_by_a_key_that_a_long_session_makes_hot(large_scale, odd_study, query, keys):
+    assert exchanges_below_scans(plan_of(catalogue()[query](large_scale, odd_study)), "average_pupil_size") == keys
+
+
+def test_the_broadcast_limit_is_the_sessions_and_counts_what_is_attached(spark):
+    session = spark.newSession()
+    stretches = study_of(session, map(sample, range(0, 20_000, 500)), [logged(0, stimulus=0)]).timeline
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    notes = session.createDataFrame([(1, 0, "n" * 1000)], "session_id long, trial int, note string")
+    assert stretches.fits_broadcast and not stretches.attach(notes).fits_broadcast
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    assert not stretches.fits_broadcast
+
+
+def test_salted_joins_spread_a_hot_group_and_iterations_shuffle_its_rows_once(large_scale):
+    rows = large_scale.range(9000).withColumn("key", F.expr("if(id % 3 = 0, -1, id % 50)"))
+    sizes = rows.groupBy("key").count()
+    salted = join_salted(rows, sizes, ["key"], ["id"])
+    assert values(salted) == values(join_groups(rows, sizes, ["key"]))
+    assert "salt" in next(line for line in plan_of(salted).splitlines() if "Exchange" in line)
+    with arranged_for_joins(rows, sizes, ["key"], ["id"]) as join_rows:
+        joined = join_rows(sizes)
+        assert len(joined.collect()) == 9000
+        assert "Exchange" not in plan_of(joined).split("ShuffledHashJoin")[1].split("InMemoryTableScan")[0]
+
+
 def test_a_flood_of_copies_is_combined_before_the_shuffle_even_outside_any_trial(large_scale, monkeypatch):
     monkeypatch.setattr(timeline, "FLOOD_ROWS", 50)
     rows = study_of(large_scale, map(sample, [0] * 99 + [5000, 5000]), [logged(0, stimulus=5000)]).stimulus_rows()
