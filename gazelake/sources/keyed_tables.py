@@ -1,96 +1,120 @@
 """Tables that are updated a few keys at a time, each version of an output holding only what changed."""
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gazelake.operators.groups import join_groups
-from gazelake.sources.outputs import Output, Version, read_versions
+from gazelake.sources.outputs import Output, Version
+
+# Stored rows are partitioned into this many shelves by a hash of their key. Existing outputs depend on the number.
+SHELVES = 16
+
+# When this many versions of about the same size have piled up, they are folded into one.
+FOLD = 8
+
+_BOOKKEEPING = ("version", "cleared", "shelf")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A version holds the rows of the keys that it touched, and the list of those keys.
+    """The rows of a key are those of the last version that touched it, which may be none.
 
-    The rows of a key are those of the last version that lists it, which may be none. If the table
-    ``accumulates``, they are those of all versions. An update costs what it touches, not what is stored.
+    If the table ``accumulates``, they are those of all versions. Rows are partitioned by a hash of the keys
+    ``shelved_by``, by default all, and sorted by key. A lookup opens only the shelves of the wanted keys, and
+    within those only the row groups and pages whose range of keys can hold one.
     """
 
     output: Output
     name: str
     keys: Sequence[str]
     accumulates: bool = False
+    shelved_by: Sequence[str] = ()
 
     def write(self, version: Version, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Save the new rows of the ``touched`` keys, by default the keys of those rows, and return them."""
-        number = F.lit(version.number)
-        saved = version.write(self.name, rows.withColumn("version", number)).drop("version")
-        listed = (saved if touched is None else touched).select(*self.keys).distinct()
-        version.write(self._key_list, listed.withColumn("version", number))
-        return saved
-
-    def touched(self, version: Version) -> DataFrame:
-        """The keys that a version lists."""
-        return version.read(self._key_list).drop("version")
+        entries = rows.withColumn("cleared", F.lit(False))
+        if touched is not None:
+            entries = entries.unionByName(touched.select(*self.keys, F.lit(True).alias("cleared")).distinct(), True)
+        saved = self._save(version, entries.withColumns({"version": F.lit(version.number), "shelf": self._shelf()}))
+        return saved.where(~F.col("cleared")).drop(*_BOOKKEEPING)
 
     def read(self) -> DataFrame:
         """The whole table as of the last complete version, even if a writer finishes another meanwhile."""
-        versions = self.output.require_versions()
-        rows = read_versions(versions, self.name)
-        if len(versions) == 1:
-            return rows.drop("version")
-        return self._current(rows, read_versions(versions, self._key_list))
+        return self._current(self.output.require_versions()).where(~F.col("cleared")).drop(*_BOOKKEEPING)
 
     def lookup(self, wanted: DataFrame, schema: StructType) -> DataFrame:
         """The given columns of the rows that agree with a row of ``wanted`` on the key columns that it has.
 
-        Only the versions that hold such keys are opened. Before the first version there are no rows.
+        Those must include the keys that the table is shelved by. Before the first version there are no rows.
         """
         versions = self.output.versions()
         if not versions:
-            return self._nothing(schema)
-        listings = self._matching(read_versions(versions, self._key_list), wanted)
-        numbers = set(self._in_force(listings).agg(F.collect_set("version")).first()[0])
-        if not numbers:
-            return self._nothing(schema)
-        rows = read_versions([version for version in versions if version.number in numbers], self.name)
-        return self._current(self._matching(rows, wanted), listings).select(schema.names)
-
-    def known_keys(self, wanted: DataFrame, schema: StructType) -> DataFrame:
-        """The whole keys that a :meth:`lookup` by part of the key would find, without opening their rows."""
-        if not self.output.versions():
-            return self._nothing(schema)
-        return self._matching(self.output.read_all(self._key_list), wanted).select(schema.names).distinct()
-
-    @property
-    def _key_list(self) -> str:
-        return f"{self.name}_keys"
-
-    def _nothing(self, schema: StructType) -> DataFrame:
-        # The limit lets the optimizer see that the table is empty and drop the joins with it.
-        return self.output.spark.createDataFrame([], schema).limit(0)
-
-    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        keys = [key for key in self.keys if key in wanted.columns]
-        return join_groups(rows, wanted.select(keys).distinct(), keys, "left_semi")
-
-    def _in_force(self, listings: DataFrame) -> DataFrame:
-        return listings if self.accumulates else listings.groupBy(*self.keys).agg(F.max("version").alias("version"))
+            # The limit lets the optimizer see that the table is empty and drop the joins with it.
+            return self.output.spark.createDataFrame([], schema).limit(0)
+        wanted = wanted.select([key for key in self.keys if key in wanted.columns])
+        rows = self._current(versions, self._within_reach(wanted)).where(~F.col("cleared"))
+        return join_groups(rows, wanted.distinct(), wanted.columns, "left_semi").select(schema.names)
+
+    def fold(self, versions: Sequence[Version], snapshot: Version, holds_all: bool) -> None:
+        """Save what is in force of the versions. A cleared key must be remembered while older versions remain."""
+        entries = self._current(versions).where(~(F.col("cleared") & holds_all))
+        self._save(snapshot, entries.hint("rebalance", "shelf"))
+
+    def _shelf(self) -> Column:
+        return F.pmod(F.hash(*[F.col(key).cast("string") for key in self.shelved_by or self.keys]), F.lit(SHELVES))
+
+    def _save(self, version: Version, entries: DataFrame) -> DataFrame:
+        # A partitioned table without rows has no file that could tell its schema.
+        version.write_note(f"{self.name}.schema", entries.schema.json())
+        return version.write(self.name, entries.sortWithinPartitions("shelf", *self.keys), "shelf")
+
+    def _within_reach(self, wanted: DataFrame) -> Column:
+        """A filter of literals, which reaches the scan: the keys' shelves, and the range of each key column."""
+        limits = [F.struct(F.min(key), F.max(key), F.bool_or(F.col(key).isNull())) for key in wanted.columns]
+        shelves, *ranges = wanted.agg(F.collect_set(self._shelf()), *limits).first()
+        condition = F.col("shelf").isin(shelves)
+        for key, (lowest, highest, has_null) in zip(wanted.columns, ranges):
+            if not has_null:
+                condition &= F.col(key).between(lowest, highest)
+        return condition
+
+    def _current(self, versions: Sequence[Version], condition: Column | str = "true") -> DataFrame:
+        reader = self.output.spark.read.schema(
+            StructType.fromJson(json.loads(versions[-1].read_note(f"{self.name}.schema")))
+        )
+        entries = reduce(DataFrame.union, [reader.parquet(version.path(self.name)) for version in versions])
+        entries = entries.where(condition)
+        if self.accumulates or len(versions) == 1:
+            return entries
+        last_touched = entries.groupBy(*self.keys).agg(F.max("version").alias("version"))
+        return join_groups(entries, last_touched, last_touched.columns, "left_semi")
+
+
+def compact(output: Output, tables: Sequence[KeyedTable], newest: int | None = None) -> None:
+    """Fold the ``newest`` versions of an output's tables, by default all, into one snapshot.
+
+    Nothing else may write there meanwhile. After this, the folded versions are unused and can be cleared away.
+    """
+    standing = output.require_versions()
+    versions = standing[-(newest or 0) :]
+    with output.publish(versions[-1].number, versions[0].since, versions[-1].writer) as snapshot:
+        for table in tables:
+            table.fold(versions, snapshot, holds_all=versions == standing)
 
-    def _current(self, rows: DataFrame, listings: DataFrame) -> DataFrame:
-        if not self.accumulates:
-            rows = join_groups(rows, self._in_force(listings), [*self.keys, "version"], "left_semi")
-        return rows.drop("version")
 
+def compact_when_due(output: Output, tables: Sequence[KeyedTable]) -> None:
+    """Fold versions like the digits of a counter. After n batches, about log n versions are in force, and each
+    row has been rewritten about log n times."""
 
-def compact(output: Output, tables: Sequence[KeyedTable]) -> None:
-    """Fold all versions of an output's tables into one snapshot, while nothing else writes there.
+    def rank(version: Version) -> int:
+        return int(math.log(version.number - version.since + 1.5, FOLD))
 
-    Lookups slow down as versions pile up. After this, the older versions are unused and can be cleared away.
-    """
-    with output.publish(output.latest().number, snapshot=True) as snapshot:
-        for table in tables:
-            table.write(snapshot, table.read())
+    while len(versions := output.versions()) >= FOLD and rank(versions[-FOLD]) <= rank(versions[-1]):
+        compact(output, tables, FOLD)

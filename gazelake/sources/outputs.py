@@ -7,11 +7,10 @@ An output folder takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,30 +18,47 @@ from pyspark.sql import functions as F
 from gazelake.scratch import hadoop_path, scratch_scope, side_by_side
 
 _COMPLETE = "_COMPLETE"
-_SNAPSHOT = ".snapshot"
+_SINCE = ".since"
+
+
+class CheckpointMismatchError(RuntimeError):
+    """A stream's checkpoint does not belong to the output that it is about to write to."""
 
 
 @dataclass(frozen=True)
 class Version:
-    """The tables of one run, or of one batch of a stream."""
+    """The tables of one run or one batch of a stream, or a snapshot that stands for the versions ``since`` one."""
 
     spark: SparkSession
     folder: str
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
     @property
     def number(self) -> int:
-        return int(self.folder.split("-")[-2])
+        return int(self.name.split("-")[1])
 
     @property
     def is_snapshot(self) -> bool:
-        return self.folder.endswith(_SNAPSHOT)
+        return _SINCE in self.name
+
+    @property
+    def since(self) -> int:
+        return int(self.name.partition(_SINCE)[2] or self.number)
+
+    @property
+    def writer(self) -> str:
+        """The id of the stream that wrote the version; empty if it was no stream."""
+        return self.read_note(_COMPLETE)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Save a table as Parquet and return it from there."""
-        rows.write.parquet(self.path(table))
+        rows.write.partitionBy(*partition_by).parquet(self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -57,29 +73,39 @@ class Version:
 
         return dict(zip(tables, side_by_side(self.spark, *[partial(save, table) for table in tables])))
 
-    def read(self, table: str, session_id: int | None = None) -> DataFrame:
-        """A saved table, or its rows of one session."""
+    def read(self, table: str, **wanted: int | str) -> DataFrame:
+        """A saved table, or its rows with the given values, such as ``session_id=7``."""
         rows = self.spark.read.parquet(self.path(table))
-        return rows if session_id is None else rows.where(F.col("session_id") == session_id)
+        for column, value in wanted.items():
+            rows = rows.where(F.col(column) == value)
+        return rows
 
+    def write_note(self, name: str, text: str) -> None:
+        """Save a short text beside the tables."""
+        files, path = hadoop_path(self.spark, self.path(name))
+        with closing(files.create(path, False)) as stream:
+            stream.write(text.encode())
 
-def read_versions(versions: Sequence[Version], table: str) -> DataFrame:
-    return versions[0].spark.read.parquet(*[version.path(table) for version in versions])
+    def read_note(self, name: str) -> str:
+        files, path = hadoop_path(self.spark, self.path(name))
+        with closing(files.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
 
-@dataclass(frozen=True)
 class Output:
     """A folder of versions, on any file system that Spark can write to. It is created when first needed."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self._remembered: list[Version] | None = None
 
     def versions(self) -> list[Version]:
-        """The complete versions from the last snapshot on, oldest first."""
+        """The complete versions for which no snapshot stands, oldest first."""
+        if self._remembered is not None:
+            return list(self._remembered)
         files, pattern = hadoop_path(self.spark, f"{self.folder}/version-*/{_COMPLETE}")
         folders = [marker.getPath().getParent().toString() for marker in files.globStatus(pattern)]
-        versions = sorted((Version(self.spark, folder) for folder in folders), key=attrgetter("number", "is_snapshot"))
-        return versions[max((index for index, version in enumerate(versions) if version.is_snapshot), default=0) :]
+        return _in_force([Version(self.spark, folder) for folder in folders])
 
     def latest(self) -> Version:
         """The result of a job that replaces its output with every run."""
@@ -87,7 +113,7 @@ class Output:
 
     def read_all(self, table: str) -> DataFrame:
         """A table to which every version adds rows."""
-        return read_versions(self.require_versions(), table)
+        return self.spark.read.parquet(*[version.path(table) for version in self.require_versions()])
 
     def require_versions(self) -> list[Version]:
         versions = self.versions()
@@ -96,16 +122,58 @@ class Output:
         return versions
 
     @contextmanager
-    def publish(self, number: int | None = None, snapshot: bool = False) -> Iterator[Version]:
+    def publish(self, number: int | None = None, since: int | None = None, writer: str = "") -> Iterator[Version]:
         """Open the next version, or the one with the given number. It counts once the block ends well.
 
-        A snapshot stands for all versions up to its number, which are not read again.
+        With ``since`` it is a snapshot, and the versions from that number on are not read again.
         """
         if number is None:
             number = max((version.number for version in self.versions()), default=-1) + 1
-        attempt = uuid.uuid4().hex[:8] + (_SNAPSHOT if snapshot else "")
+        attempt = uuid.uuid4().hex[:8] + ("" if since is None else f"{_SINCE}{since}")
         version = Version(self.spark, f"{self.folder}/version-{number:06d}-{attempt}")
         with scratch_scope():
             yield version
+        # The marker gets its name only once it has its content.
+        version.write_note(f"{_COMPLETE}.unfinished", writer)
         files, marker = hadoop_path(self.spark, version.path(_COMPLETE))
-        files.create(marker, False).close()
+        if not files.rename(marker.suffix(".unfinished"), marker):
+            raise OSError(f"could not mark {version.folder} as complete")
+        if self._remembered is not None:
+            self._remembered[:] = _in_force([*self._remembered, version])
+
+    @contextmanager
+    def remembering(self, versions: list[Version]) -> Iterator[None]:
+        """Within the block, take the versions from this list and keep it current, instead of listing the folder."""
+        self._remembered = versions
+        try:
+            yield
+        finally:
+            self._remembered = None
+
+    def has_batch(self, batch_id: int, writer: str) -> bool:
+        """Whether a batch is stored already, as when Spark repeats the last one after a stop.
+
+        Batch numbers mean something only within one checkpoint. If that was lost, replaced or set back, new input
+        would pass for old. So this raises ``CheckpointMismatchError`` unless the batch goes on from what is stored.
+        """
+        versions = self.versions()
+        last = versions[-1].number if versions else -1
+        if (versions and versions[-1].writer != writer) or (writer and batch_id not in (last, last + 1)):
+            raise CheckpointMismatchError(
+                f"batch {batch_id} does not go on from the {last + 1} batches in {self.folder}: "
+                "restore the checkpoint that wrote them, or start in a new folder"
+            )
+        return batch_id <= last
+
+
+def running_stream_id(batch: DataFrame) -> str:
+    """Within ``foreachBatch``, the id that the stream got when its checkpoint was made."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _in_force(versions: list[Version]) -> list[Version]:
+    standing: list[Version] = []
+    for version in sorted(versions, key=lambda version: (-version.number, version.since, not version.is_snapshot)):
+        if not standing or version.number < standing[-1].since:
+            standing.append(version)
+    return standing[::-1]

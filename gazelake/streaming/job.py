@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gazelake.functions.ticks import tick_offsets
 from gazelake.operators.sequences import with_chunk
 from gazelake.operators.timeline import BUCKET, Timeline
-from gazelake.sources.keyed_tables import KeyedTable, compact
-from gazelake.sources.outputs import Output, Version
+from gazelake.sources.keyed_tables import KeyedTable, compact, compact_when_due
+from gazelake.sources.outputs import Output, Version, running_stream_id
 
 # State is filed by session and minute, so a batch pays for the minutes it touches and not for the session.
 MINUTE = ("session_id", "chunk")
@@ -29,9 +29,11 @@ class StreamJob(ABC):
         self.output = Output(spark, output_folder)
         self._tables: list[KeyedTable] = []
 
-    def table(self, name: str, keys: Sequence[str], accumulates: bool = False) -> KeyedTable:
+    def table(
+        self, name: str, keys: Sequence[str], accumulates: bool = False, shelved_by: Sequence[str] = ()
+    ) -> KeyedTable:
         """Declare one of the tables that hold the job's state."""
-        self._tables.append(KeyedTable(self.output, name, keys, accumulates))
+        self._tables.append(KeyedTable(self.output, name, keys, accumulates, shelved_by))
         return self._tables[-1]
 
     def prepare(self, *inputs: DataFrame) -> DataFrame:
@@ -51,19 +53,27 @@ class StreamJob(ABC):
         """The job's table as of the last finished batch."""
 
     def process(self, *inputs: DataFrame, batch_id: int) -> None:
-        """Feed one batch by hand, in place of a stream. Batch ids must rise."""
-        self._apply(self.prepare(*inputs), batch_id)
+        """Feed one batch by hand, in a folder that no stream writes to. A batch id that does not rise is a repeat."""
+        self._apply(self.prepare(*inputs), batch_id, writer="")
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch unless it has been applied before, as happens when Spark repeats one after a stop."""
-        if all(version.number < batch_id for version in self.output.versions()):
-            with self.output.publish(batch_id) as version:
+    def _apply(self, batch: DataFrame, batch_id: int, writer: str) -> None:
+        if not self.output.has_batch(batch_id, writer):
+            with self.output.publish(batch_id, writer=writer) as version:
                 self.update(batch, version)
+        compact_when_due(self.output, self._tables)
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start the job, or go on where it stopped. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        checkpoint = f"{self.output.folder}/checkpoint"
-        writer = self.prepare(*streams).writeStream.foreachBatch(self._apply).option("checkpointLocation", checkpoint)
+        """Start the job, or go on where it stopped. ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+        The stream fails with ``CheckpointMismatchError`` if its checkpoint is not the one that wrote the output.
+        """
+        versions, checkpoint = self.output.versions(), f"{self.output.folder}/checkpoint"
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            with self.output.remembering(versions):
+                self._apply(batch, batch_id, running_stream_id(batch))
+
+        writer = self.prepare(*streams).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -72,7 +82,7 @@ class StreamJob(ABC):
         return self.result()
 
     def compact(self) -> None:
-        """Fold the batches so far into one version. Do this now and then, while the job is stopped."""
+        """Fold all batches so far into one version, while the job is stopped. A running job folds by itself."""
         compact(self.output, self._tables)
 
 

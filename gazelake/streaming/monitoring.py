@@ -124,7 +124,7 @@ class LossAlerts(StreamJob):
         super().__init__(spark, output_folder)
         self._max_step_ms, self._min_duration_ms = max_step_ms, min_duration_ms
         self._lost = self.table("lost_samples", MINUTE, accumulates=True)
-        self._pieces = self.table("pieces", MINUTE)
+        self._pieces = self.table("pieces", MINUTE, shelved_by=SESSION)
         self._alerts = self.table("alerts", SESSION)
 
     def prepare(self, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The stages of the main job, kept current while their input arrives."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -12,9 +14,10 @@ from gazelake.operators.groups import join_groups
 from gazelake.operators.responses import DILATION
 from gazelake.operators.samples import clean_samples
 from gazelake.operators.sequences import SAMPLE_CHUNK_BITS, with_chunk
+from gazelake.operators.timeline import Timeline, clock_buckets
 from gazelake.plans.ingest import process_deliveries, with_row_counts
 from gazelake.plans.study import Study
-from gazelake.schemas import DOUBLE, GAZE_AND_PUPIL, INT, LONG, SAMPLE, SESSION, TRIAL, schema
+from gazelake.schemas import DOUBLE, INT, LONG, SAMPLE, SESSION, TRIAL, gaze_and_pupil, schema
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import AS_OF, StudySettings
 from gazelake.sources.outputs import Version
@@ -29,25 +32,50 @@ def _require_as_of(settings: StudySettings) -> None:
 class EpochTable(StreamJob):
     """The epoch summary of a stream of samples, with the trial log fixed.
 
-    A late sample can make a lost marker count and so relabel everything after it. A session with new
-    samples is therefore summarised anew from all its stored samples; other sessions are not read.
+    A late sample can make a lost marker count and so relabel everything after it. A batch therefore aligns the
+    stored clock of its sessions anew, which is a thousandth of their samples. Only the trials whose stretches
+    have changed are summarised again, and only their minutes of samples are read.
     """
 
     def __init__(self, trial_log: DataFrame, output_folder: str, settings: StudySettings = StudySettings()) -> None:
         super().__init__(trial_log.sparkSession, output_folder)
         self._trial_log, self._settings = trial_log, settings
-        self._samples = self.table("samples", SESSION, accumulates=True)
-        self._epochs = self.table("epochs", SESSION)
+        self._samples = self.table("samples", MINUTE, accumulates=True)
+        self._clock = self.table("clock", MINUTE, shelved_by=SESSION)
+        self._trials = self.table("trials", TRIAL, shelved_by=SESSION)
+        self._epochs = self.table("epochs", TRIAL, shelved_by=SESSION)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return clean_samples(rows).select(*SAMPLE, *GAZE_AND_PUPIL)
+        return clean_samples(rows).select(*SAMPLE, *gaze_and_pupil())
 
     def update(self, batch: DataFrame, version: Version) -> None:
-        arrived = self._samples.write(version, batch)
-        sessions = self._samples.touched(version)
-        samples = self._samples.lookup(sessions, arrived.schema).unionByName(arrived)
-        timeline = align(samples, join_groups(self._trial_log, sessions, SESSION, "left_semi"), self._settings)
-        self._epochs.write(version, Study(timeline, self._settings).epochs(), sessions)
+        arrived = self._samples.write(version, with_chunk(batch))
+        timeline, sessions = self._realigned(arrived, version)
+        changed = self._changed_trials(timeline, sessions, version)
+        timeline = replace(timeline, stretches=join_groups(timeline.stretches, changed, TRIAL, "left_semi"))
+        stored = self._samples.lookup(with_chunk(timeline.stretches, "bucket"), arrived.schema)
+        study = Study(timeline.over(stored.unionByName(arrived)), self._settings)
+        self._epochs.write(version, study.epochs(), changed)
+
+    def _realigned(self, arrived: DataFrame, version: Version) -> tuple[Timeline, DataFrame]:
+        """The fixation and stimulus stretches of the sessions with new samples, and those sessions."""
+        times = arrived.select(*MINUTE, "timestamp_ms")
+        buckets = clock_buckets(self._samples.lookup(times, times.schema).unionByName(times))
+        revised = self._clock.write(version, with_chunk(buckets, "bucket"))
+        sessions = revised.select(SESSION).distinct()
+        clock = self._clock.lookup(sessions, revised.schema).join(revised, list(MINUTE), "left_anti")
+        trial_log = join_groups(self._trial_log, sessions, SESSION, "left_semi")
+        timeline = align(arrived, trial_log, self._settings, clock.unionByName(revised))
+        return timeline.blocks("fixation", "stimulus"), sessions
+
+    def _changed_trials(self, timeline: Timeline, sessions: DataFrame, version: Version) -> DataFrame:
+        """The trials that are new, gone or different. Samples only ever arrive, so their number tells a change."""
+        stretch = F.struct("row_no", "block", *self._settings.log.attributes, "first_ms", "last_ms", "samples")
+        now = timeline.stretches.groupBy(TRIAL).agg(F.bit_xor(F.xxhash64(F.to_json(stretch))).alias("fingerprint"))
+        both = now.unionByName(self._trials.lookup(sessions, now.schema))
+        changed = materialize(both.groupBy(both.columns).count().where("count = 1").select(TRIAL).distinct())
+        self._trials.write(version, join_groups(now, changed, TRIAL, "left_semi"), changed)
+        return changed
 
     def result(self) -> DataFrame:
         return self._epochs.read()
@@ -105,6 +133,7 @@ class LabelledSamples(StreamJob):
         _require_as_of(settings)
         self._settings = settings
         self._samples = self.table("samples", MINUTE, accumulates=True)
+        self._minutes = self.table("minutes", MINUTE, shelved_by=SESSION)
         self._trial_log = self.table("trial_log", SESSION, accumulates=True)
         self._labelled = self.table("labelled", MINUTE)
 
@@ -121,7 +150,7 @@ class LabelledSamples(StreamJob):
             lambda: self._samples.write(version, with_chunk(batch.dropna(subset="sample").select("sample.*"))),
             lambda: self._trial_log.write(version, batch.dropna(subset="log_row").select("log_row.*")),
         )
-        minutes = self._samples.touched(version)
+        minutes = self._minutes.write(version, new_samples.select(*MINUTE).distinct())
         minutes = materialize(minutes.unionByName(self._minutes_after(new_log, minutes.schema)).distinct())
         samples = self._samples.lookup(minutes, new_samples.schema).unionByName(new_samples)
         trial_log = self._trial_log.lookup(minutes, new_log.schema).unionByName(new_log)
@@ -139,7 +168,7 @@ class LabelledSamples(StreamJob):
     def _minutes_after(self, new_log: DataFrame, key_schema: StructType) -> DataFrame:
         earliest = F.shiftright(F.min(F.array_min(F.array(*self._settings.log.markers))), SAMPLE_CHUNK_BITS)
         changes = new_log.groupBy(SESSION).agg(earliest.alias("first_changed"))
-        stored = join_groups(self._samples.known_keys(changes, key_schema), changes, SESSION)
+        stored = join_groups(self._minutes.lookup(changes, key_schema), changes, SESSION)
         return stored.where(F.col("chunk") >= F.col("first_changed")).select(*MINUTE)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The streaming jobs on input that comes shuffled, repeated and late, with a crash and restarts in between."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from statistics import fmean
@@ -9,11 +10,16 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gazelake import cli
 from gazelake.queries import streams
 from gazelake.settings import StudySettings
+from gazelake.sources import keyed_tables
+from gazelake.sources.keyed_tables import KeyedTable, compact
+from gazelake.sources.outputs import CheckpointMismatchError, Output
 from gazelake.sources.tables import read_table, stream_table
+from gazelake.streaming.job import MINUTE
 from gazelake.streaming.monitoring import LossAlerts, SampleStore, SiteGazeMaps, TrackingWindows
 from gazelake.streaming.preprocessing import DeliveryInbox, EpochTable, LabelledSamples, RunningBaselines
 from tests.building import logged, sample, table, values
@@ -46,11 +52,11 @@ def deliver(inbox: Path, name: str, rows: pa.Table) -> None:
     ("definition", "job_class", "fixed_table", "last_written"),
     [
         ("stream_sample_store", SampleStore, None, "samples"),
-        ("stream_tracking_windows", TrackingWindows, None, "windows_keys"),
+        ("stream_tracking_windows", TrackingWindows, None, "windows"),
         ("stream_loss_alerts", LossAlerts, None, "alerts"),
-        ("stream_gaze_map", SiteGazeMaps, "recordings", "maps_keys"),
-        ("stream_fixation_baseline", RunningBaselines, "trial_log", "baselines_keys"),
-        ("stream_epoch_summary", EpochTable, "trial_log", "samples_keys"),
+        ("stream_gaze_map", SiteGazeMaps, "recordings", "maps"),
+        ("stream_fixation_baseline", RunningBaselines, "trial_log", "baselines"),
+        ("stream_epoch_summary", EpochTable, "trial_log", "samples"),
     ],
 )
 def test_sample_stream_ends_as_if_all_had_come_at_once(
@@ -130,6 +136,77 @@ def test_epochs_of_untouched_sessions_are_not_rewritten(spark, odd_study, tmp_pa
     assert set(values(job.result(), "session_id")) == {(3,), (4,)}
 
 
+def rows_scanned(rows) -> int:
+    """How many rows the file scans of a query deliver, once partitions, row groups and pages are skipped."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_lookup_after_compaction_reads_one_shelf_and_skips_other_minutes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    state = KeyedTable(Output(session, str(tmp_path)), "state", MINUTE)
+    minutes = session.range(1600).select(F.lit(1).alias("session_id"), F.col("id").alias("chunk"))
+    for part in (minutes.where("chunk < 800"), minutes.where("chunk BETWEEN 700 AND 1598")):
+        with state.output.publish() as version:
+            state.write(version, part)
+    compact(state.output, [state])
+    stored, new = (state.lookup(minutes.where(F.col("chunk") == chunk), minutes.schema) for chunk in (750, 1599))
+    assert re.search(r"PartitionFilters: \[[^]]*shelf", stored._jdf.queryExecution().executedPlan().toString())
+    assert values(stored) == [(1, 750)] and rows_scanned(stored) < 200 and rows_scanned(new) == 0
+
+
+def test_versions_fold_by_themselves_and_a_cleared_key_stays_cleared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "FOLD", 2)
+    state = KeyedTable(Output(spark, str(tmp_path)), "state", ["id"])
+    for number in range(7):
+        with state.output.publish() as version:
+            state.write(version, spark.range(number, number + 1), touched=spark.range(2 if number == 4 else 0))
+        keyed_tables.compact_when_due(state.output, [state])
+    assert [(version.since, version.number) for version in state.output.versions()] == [(0, 3), (4, 5), (6, 6)]
+    assert values(state.read()) == [(2,), (3,), (4,), (5,), (6,)]
+
+
+def test_a_stream_refuses_batches_that_its_checkpoint_did_not_write(spark, odd_study, tmp_path):
+    job = SampleStore(spark, str(tmp_path))
+    job.process(table(spark, "gaze_samples", [sample(1)]), batch_id=0)
+    with pytest.raises(StreamingQueryException, match="CheckpointMismatchError"):
+        job.catch_up(stream_table(spark, odd_study, "gaze_samples"))
+
+
+def test_only_the_same_stream_may_repeat_its_last_batch_or_add_the_next(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    with output.publish(4, writer="one"):
+        pass
+    assert output.has_batch(4, "one") and not output.has_batch(5, "one")
+    for batch_id, writer in ((4, "another"), (5, ""), (2, "one"), (6, "one")):
+        with pytest.raises(CheckpointMismatchError):
+            output.has_batch(batch_id, writer)
+
+
+def test_a_new_trial_of_a_long_session_reads_no_earlier_measures(spark, tmp_path, monkeypatch):
+    starts = [trial * 10**6 for trial in range(4)]
+    log = [logged(trial, fixation=start, stimulus=start + 2, stim_off=start + 4) for trial, start in enumerate(starts)]
+    samples = [sample(start + step, 100.0 + step) for start in starts for step in range(5)]
+    job = EpochTable(table(spark, "trial_log", log), str(tmp_path))
+    job.process(table(spark, "gaze_samples", samples[:15]), batch_id=0)
+
+    lookup, looked_up = KeyedTable.lookup, Counter()
+
+    def counting_lookup(state, wanted, schema):
+        rows = lookup(state, wanted, schema)
+        looked_up[state.name] += rows.count()
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "lookup", counting_lookup)
+    job.process(table(spark, "gaze_samples", samples[15:]), batch_id=1)
+    assert looked_up["samples"] == 0 and looked_up["clock"] == 3
+    assert set(values(job.output.latest().read("epochs"), "trial")) == {(3,)}
+    assert values(job.result(), "trial", "stim_med_comb_pupil_size") == [(trial, 102.5) for trial in range(4)]
+
+
 def test_a_stream_from_the_command_line(spark, odd_study, tmp_path):
     cli.main(["stream", odd_study, str(tmp_path), "alerts"])
     assert_same(LossAlerts(spark, str(tmp_path)).result(), by_sql("stream_loss_alerts", odd_study))
