@@ -7,19 +7,18 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazelake.functions.statistics import clamp
 from gazelake.operators.sequences import running_count
 from gazelake.schemas import TRIAL
 from gazelake.scratch import materialize, side_by_side
 
 FOLDS = 5
 
-# Pupils do not change by more than this within a trial; beyond it, a blink has spoilt epoch or baseline.
-_PLAUSIBLE_CHANGE = 0.25
-_FEATURES = ("mean_change", "first_change", "last_change", "peak_change", "trend")
+# Changes well beyond this, as when a blink has spoilt an epoch or a baseline, are compressed but keep their order.
+_USUAL_CHANGE = 0.25
+_FEATURES = ("change_of_mean", "mean_change", "first_change", "last_change", "peak_change", "trend")
 
 
 @dataclass(frozen=True)
@@ -30,10 +29,16 @@ class Decoding:
     model: PipelineModel | None
 
 
+def _compressed_change(dilation: Column) -> Column:
+    """Strictly increasing, so that no difference between two trials is erased."""
+    return (dilation - 1) / (1 + F.abs(dilation - 1) / _USUAL_CHANGE)
+
+
 def trial_features(course: DataFrame) -> DataFrame:
     """The shape of each trial's course of dilations, which is all that a model gets to see."""
-    change = clamp(F.col("dilation") - 1, F.lit(-_PLAUSIBLE_CHANGE), F.lit(_PLAUSIBLE_CHANGE))
+    change = _compressed_change(F.col("dilation"))
     shape = (
+        _compressed_change(F.avg("dilation")),
         F.avg(change),
         F.min_by(change, "epoch"),
         F.max_by(change, "epoch"),

@@ -1,27 +1,31 @@
-"""Growth curves of dilation, with crossed random intercepts for participants and pictures.
+"""Growth curves of dilation, with random intercepts for participants, pictures and trials.
 
-    dilation = curve(cohort, trial type, epoch) + participant effect + picture effect + noise
+    dilation = curve(cohort, trial type, epoch) + participant effect + picture effect + trial effect + noise
 
 Each curve is a polynomial in the logarithm of the epoch number, which follows the pupil's quick rise and
-keeps the rare late epochs of overlong trials from bending it.
+keeps the rare late epochs of overlong trials from bending it. The epochs of a trial share an effect because
+they are all divided by one baseline.
 
 Likelihood methods for crossed effects cost more than linear time. Here the variances come from moments
-(Gao and Owen, 2017) and the generalised least-squares fit from centred backfitting (Ghosh, Hastie and Owen,
-2022). Every step is a join and an aggregate; only matrices of the size of the fixed effects are collected.
-Below, X is the matrix of fixed effects and y the dilation. Backfitting treats all columns of [X y] alike.
+(Gao and Owen, 2017). Trials lie within the other factors, so their effects are absorbed in closed form, as a
+weight per trial. The generalised least-squares fit then comes from centred backfitting (Ghosh, Hastie and Owen,
+2022). Below, X is the matrix of fixed effects and y the dilation. Backfitting treats all columns of [X y]
+alike, and holds them as rows keyed by ``column``. So any number of curves can be fitted, and only the
+coefficients and their covariance are collected.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.operators.columns import stack
-from gazelake.operators.groups import join_groups
-from gazelake.scratch import materialize
+from gazelake.operators.groups import join_groups, join_salted
+from gazelake.schemas import TRIAL
+from gazelake.scratch import materialize, side_by_side
 
-MAX_CURVES = 64
 MAX_SWEEPS = 100
 
 _CURVE = ["cohort", "trial_type"]
@@ -36,221 +40,237 @@ class GrowthCurves:
     picture_effects: DataFrame
 
 
+@dataclass(frozen=True)
+class _Variances:
+    """Those of the two crossed factors, of the trials and of the noise, and how many levels the factors have."""
+
+    factors: np.ndarray
+    trial: float
+    noise: float
+    levels: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Design:
-    """The columns of X: ``terms`` powers of log time for each curve that occurs."""
+    """The columns of [X y]: ``terms`` powers of log time for each of the ``curves``, and last the dilation.
+
+    ``trials`` has each trial's ``n`` epochs, the ``sums`` of its own terms and dilation, and their ``products``.
+    """
 
+    trials: DataFrame
     curves: list[tuple]
     terms: int
 
+    @classmethod
+    def of(cls, observations: DataFrame, terms: int) -> "_Design":
+        values = [*_powers(terms), F.col("dilation")]
+        trials = materialize(
+            observations.groupBy(*TRIAL, *_FACTORS, *_CURVE).agg(
+                F.count("*").cast("double").alias("n"),
+                F.array(*map(F.sum, values)).alias("sums"),
+                F.array(*[F.sum(one * other) for one in values for other in values]).alias("products"),
+            )
+        )
+        return cls(trials, sorted(map(tuple, trials.select(_CURVE).distinct().collect()), key=repr), terms)
+
     @property
     def size(self) -> int:
         return len(self.curves) * self.terms
 
-    def first_column(self) -> Column:
-        """Where the columns of a row's curve begin."""
-        starts = [
-            F.when(F.col("cohort").eqNullSafe(cohort) & F.col("trial_type").eqNullSafe(trial_type), index * self.terms)
-            for index, (cohort, trial_type) in enumerate(self.curves)
+    def with_curve_table(self, rows: DataFrame, **lists: np.ndarray) -> DataFrame:
+        """Join each curve's ``first_column``, and its share of each of the arrays, to the rows of that curve."""
+        shares = [values.reshape(len(self.curves), -1).tolist() for values in lists.values() if self.curves]
+        table = [(*curve, number * self.terms, *own) for number, (curve, *own) in enumerate(zip(self.curves, *shares))]
+        schema = "cohort string, trial_type string, first_column int" + "".join(f", {n} array<double>" for n in lists)
+        return join_groups(rows, rows.sparkSession.createDataFrame(table, schema), _CURVE)
+
+    def normal_equations(self, trial_ratio: float = 0.0) -> np.ndarray:
+        """X'W[X y], where W discounts what the epochs of a trial share. Each curve contributes one block."""
+        shared, width = trial_ratio / (1 + F.col("n") * trial_ratio), self.terms + 1
+        sums, products = F.col("sums"), F.col("products")
+        entries = [
+            F.sum(products[row * width + column] - shared * sums[row] * sums[column])
+            for row in range(self.terms)
+            for column in range(width)
         ]
-        return F.coalesce(*starts, F.lit(None).cast("int"))
-
-    def powers(self) -> list[Column]:
-        return [F.log("epoch") ** power for power in range(self.terms)]
-
-    def row(self) -> Column:
-        """An observation's row of [X y]."""
-        before, after = F.col("first_column"), self.size - self.terms - F.col("first_column")
-        zeros_before, zeros_after = (F.array_repeat(F.lit(0.0), count) for count in (before, after))
-        return F.concat(zeros_before, F.array(*self.powers()), zeros_after, F.array("dilation"))
-
-    def entry(self, vector: np.ndarray, term: int) -> Column:
-        """The entry of a vector over the columns of X that belongs to a term of a row's curve."""
-        return F.get(_literal(vector), F.col("first_column") + term)
-
-    def fitted(self, coefficients: np.ndarray) -> Column:
-        return sum(self.entry(coefficients, term) * power for term, power in enumerate(self.powers()))
-
-    def standard_error(self, covariance: np.ndarray) -> Column:
-        """That of a row's fitted value."""
-        powers = list(enumerate(self.powers()))
-        variance = sum(
-            self.entry(np.diagonal(covariance, abs(term - other)), min(term, other)) * power * other_power
-            for term, power in powers
-            for other, other_power in powers
-        )
-        return F.sqrt(F.abs(variance))
+        blocks = {row[:2]: row[2:] for row in self.trials.groupBy(_CURVE).agg(*entries).collect()}
+        equations = np.zeros((self.size, self.size + 1))
+        for own, curve in zip(np.arange(self.size).reshape(-1, self.terms), self.curves):
+            equations[np.ix_(own, [*own, -1])] = np.reshape(blocks[curve], (self.terms, width))
+        return equations
 
 
 def fit_growth_curves(observations: DataFrame, degree: int = 2, tolerance: float = 1e-5) -> GrowthCurves:
-    """Fit rows of ``participant_id``, ``stimuli``, ``cohort``, ``trial_type``, ``epoch`` and ``dilation``.
+    """Fit the ``dilation`` of rows per session, trial and epoch, by their ``participant_id``, ``stimuli``,
+    ``cohort`` and ``trial_type``.
 
-    Rows without a participant or a picture are left out. A null cohort or trial type has a curve of its own.
+    Rows without a participant, a picture or an epoch are left out. A null cohort or trial type has its own curve.
     """
-    observations = materialize(observations.select(*_FACTORS, *_CURVE, "epoch", "dilation").dropna(subset=_FACTORS))
-    curves = observations.select(_CURVE).distinct().orderBy(_CURVE).take(MAX_CURVES + 1)
-    if len(curves) > MAX_CURVES:
-        raise ValueError(f"more than {MAX_CURVES} combinations of cohort and trial type: are these really conditions?")
-    design = _Design([tuple(curve) for curve in curves], degree + 1)
-    observations = observations.withColumn("first_column", design.first_column())
-
-    products = _raw_products(observations, design)
-    cells = materialize(_cells(observations, design, _solve(products)))
-    variances, noise, level_counts = _variance_components(cells)
-    effects = _backfit(cells, design.size + 1, (variances / noise).tolist(), tolerance)
-
-    products -= _absorbed_products(effects, design.size + 1)
-    coefficients = _solve(products)
+    known = observations.dropna(subset=[*_FACTORS, "epoch"])
+    observations = materialize(known.select(*TRIAL, *_FACTORS, *_CURVE, "epoch", "dilation"))
+    design = _Design.of(observations, degree + 1)
+    variances = _variance_components(design, _solve(design.normal_equations())[0])
+
+    trial_ratio = variances.trial / variances.noise
+    cells, totals = _weighted_tables(design, trial_ratio)
+    effects = _backfit(cells, totals, design.size + 1, (variances.factors / variances.noise).tolist(), tolerance)
+    coefficients, inverse = _solve(design.normal_equations(trial_ratio) - _absorbed(totals, effects, design.size))
     # Centring moved the uncertainty about the mean of the random effects out of the fit; all intercepts share it.
-    is_intercept = np.arange(design.size) % design.terms == 0
-    shared = (variances / np.maximum(level_counts, 1)).sum() * np.outer(is_intercept, is_intercept)
-    covariance = noise * _inverse(products) + shared
+    own = np.arange(design.size).reshape(-1, design.terms)
+    covariances = variances.noise * inverse[own[:, :, None], own[:, None, :]]
+    covariances[:, 0, 0] += (variances.factors / np.maximum(variances.levels, 1)).sum()
 
+    points = observations.groupBy(*_CURVE, "epoch").agg(
+        F.count("*").alias("trial_count"), F.avg("dilation").alias("observed_dilation")
+    )
+    fitted = design.with_curve_table(points, estimates=coefficients, covariance=covariances)
     # Backfitting is linear, so the effect on the residual y - Xb is the same blend of the effects on the columns.
-    blend = F.zip_with("effects", _literal(np.append(-coefficients, 1)), lambda effect, weight: effect * weight)
-    effect = F.aggregate(blend, F.lit(0.0), lambda total, part: total + part).alias("effect")
-    spreads = zip(("participant_sd", "picture_sd", "residual_sd"), np.sqrt([*variances, noise]).tolist())
-    fit = {"fitted_dilation": design.fitted(coefficients), "std_error": design.standard_error(covariance)}
+    effect = F.sum(F.col("effect") * _entry(np.append(-coefficients, 1))).alias("effect")
     return GrowthCurves(
-        _curve_table(observations, fit | {name: F.lit(spread) for name, spread in spreads}),
-        _coefficient_table(observations, design, coefficients, np.sqrt(np.abs(np.diagonal(covariance)))),
-        *(effects[factor].select(factor, effect) for factor in _FACTORS),
+        fitted.select(*points.columns, *_curve_figures(design.terms, variances)),
+        _coefficient_table(fitted, design.terms),
+        *(effects[factor].groupBy(factor).agg(effect) for factor in _FACTORS),
     )
 
 
-def _literal(vector: np.ndarray) -> Column:
-    return F.lit(vector.tolist()).cast("array<double>")
-
+def _powers(terms: int) -> list[Column]:
+    return [F.log("epoch") ** power for power in range(terms)]
 
-def _vector_sum(entry: str, width: int) -> Column:
-    """Aggregate: an array of sums. ``entry`` is a SQL expression in which ``{i}`` stands for the position."""
-    sums = ", ".join(f"sum({entry.format(i=position)})" for position in range(width))
-    return F.expr(f"array({sums})")
 
+def _entry(vector: np.ndarray) -> Column:
+    """The entry for a row's ``column``."""
+    return F.get(F.lit(vector.astype(float)), "column")
 
-def _raw_products(observations: DataFrame, design: _Design) -> np.ndarray:
-    """X'[X y]. Curves share no rows, so each contributes one block."""
-    powers = design.powers()
-    sums = [F.sum(power * other) for power in powers for other in (*powers, F.col("dilation"))]
-    products = np.zeros((design.size, design.size + 1))
-    for first, *values in observations.groupBy("first_column").agg(*sums).collect():
-        own = np.arange(first, first + design.terms)
-        products[np.ix_(own, [*own, -1])] = np.reshape(values, (design.terms, -1))
-    return products
 
+def _quadratic_form(matrix: Column, vector: list[Column]) -> Column:
+    pairs = [(one, other) for one in vector for other in vector]
+    return sum(matrix[place] * one * other for place, (one, other) in enumerate(pairs))
 
-def _inverse(products: np.ndarray) -> np.ndarray:
-    return np.linalg.pinv(products[:, :-1], 1e-12)
 
+def _solve(equations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients and the inverse of the left side. What too few epochs leave open is set to zero."""
+    inverse = np.linalg.pinv(equations[:, :-1], 1e-12)
+    return inverse @ equations[:, -1], inverse
 
-def _solve(products: np.ndarray) -> np.ndarray:
-    return _inverse(products) @ products[:, -1]
 
+def _variance_components(design: _Design, ordinary_fit: np.ndarray) -> _Variances:
+    """The variances at which four sums of squared residuals equal their expectations.
 
-def _cells(observations: DataFrame, design: _Design, ordinary_fit: np.ndarray) -> DataFrame:
-    """Per participant and picture: the ``totals`` of [X y], and the sums of the least-squares residuals."""
-    residual = F.col("residual")
-    return (
-        observations.withColumns({"row": design.row(), "residual": F.col("dilation") - design.fitted(ordinary_fit)})
+    One is within trials. The others are of the trials' means: within participants, within pictures, and in total.
+    """
+    blend = [-F.col("estimates")[term] for term in range(design.terms)] + [F.lit(1.0)]
+    n, mean, count = F.col("n"), F.col("mean"), F.col("count")
+    sums = {"count": F.lit(1.0), "mean": mean, "squares": mean * mean, "n": n, "reciprocal": 1 / n}
+    sums["within"] = _quadratic_form(F.col("products"), blend) - n * mean * mean
+    levels = (
+        design.with_curve_table(design.trials, estimates=ordinary_fit)
+        .withColumn("mean", sum(F.col("sums")[place] * weight for place, weight in enumerate(blend)) / n)
         .groupBy(_FACTORS)
+        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        .groupingSets([[factor] for factor in _FACTORS], *_FACTORS)
         .agg(
-            F.count("*").cast("double").alias("n"),
-            F.sum(residual).alias("residual"),
-            F.sum(residual * residual).alias("squares"),
-            _vector_sum("row[{i}]", design.size + 1).alias("totals"),
+            F.grouping(_FACTORS[0]).alias("factor"),
+            F.sum(count * count).alias("cell_pairs"),
+            *[F.sum(name).alias(name) for name in sums],
         )
     )
-
-
-def _variance_components(cells: DataFrame) -> tuple[np.ndarray, float, np.ndarray]:
-    """The variances of the two factors and of the noise, and the factors' numbers of levels.
-
-    They are those at which three sums of squares equal their expectations: within participants, within
-    pictures, and in total.
-    """
-    n, residual = F.col("n"), F.col("residual")
-    levels = cells.groupingSets([[factor] for factor in _FACTORS], *_FACTORS).agg(
-        F.grouping(_FACTORS[0]).alias("factor"),
-        F.sum(n * n).alias("cell_pairs"),
-        *[F.sum(name).alias(name) for name in ("n", "residual", "squares")],
-    )
-    figures = [F.lit(1), n, n * n, F.col("cell_pairs") / n, residual, residual * residual / n, F.col("squares")]
-    totals = sorted(levels.groupBy("factor").agg(*map(F.sum, figures)).collect())
-    if not totals:
-        return np.zeros(2), 1.0, np.zeros(2)
-    _, level_counts, (rows, _), pairs, cell_pairs, (total, _), between, (squares, _) = np.array(totals, float).T
+    figures = [F.lit(1), count * count, F.col("cell_pairs") / count, mean * mean / count, *sums]
+    totals = np.array(sorted(levels.groupBy("factor").agg(*map(F.sum, figures)).collect()), float)
+    if not len(totals):
+        return _Variances(np.zeros(2), 0.0, 1.0, np.zeros(2))
+    level_counts, pairs, cell_pairs, between = totals.T[1:5]
+    trials, total, squares, epochs, reciprocals, within = totals[0, 5:]
     expectations = [
-        [0, rows - cell_pairs[0], rows - level_counts[0]],
-        [rows - cell_pairs[1], 0, rows - level_counts[1]],
-        [*(rows - pairs / rows), rows - 1],
+        [0, trials - cell_pairs[0], trials - level_counts[0]],
+        [trials - cell_pairs[1], 0, trials - level_counts[1]],
+        [*(trials - pairs / trials), trials - 1],
+    ]
+    *factors, of_means = np.linalg.lstsq(expectations, [*(squares - between), squares - total**2 / trials])[0]
+    noise = max(within / (epochs - trials) if epochs > trials else of_means, 1e-6 * squares / trials, 1e-24)
+    trial = max(of_means - noise * reciprocals / trials, 0.0)
+    return _Variances(np.maximum(factors, 0.0), float(trial), float(noise), level_counts)
+
+
+def _weighted_tables(design: _Design, trial_ratio: float) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The ``weight`` of each pair of participant and picture, and per factor each level's ``total`` by ``column``."""
+    discount = 1 / (1 + F.col("n") * trial_ratio)
+    column = F.when(F.col("term") < design.terms, F.col("first_column") + F.col("term")).otherwise(design.size)
+    entries = design.with_curve_table(design.trials).select("*", F.posexplode("sums").alias("term", "sum"))
+    tables = [design.trials.groupBy(_FACTORS).agg(F.sum(F.col("n") * discount).alias("weight"))] + [
+        entries.groupBy(factor, column.alias("column")).agg(F.sum(F.col("sum") * discount).alias("total"))
+        for factor in _FACTORS
     ]
-    *variances, noise = np.linalg.lstsq(expectations, [*(squares - between), squares - total**2 / rows])[0]
-    return np.maximum(variances, 0.0), max(noise, 1e-6 * squares / rows, 1e-24), level_counts
+    cells, *totals = side_by_side(entries.sparkSession, *[partial(materialize, table) for table in tables])
+    return cells, dict(zip(_FACTORS, totals))
 
 
-def _backfit(cells: DataFrame, width: int, variance_ratios: list[float], tolerance: float) -> dict[str, DataFrame]:
-    """Per factor, each level's ``totals`` of the columns and its shrunken ``effects`` on them."""
-    effects: dict[str, DataFrame] = {}
-    sizes = np.zeros((2, width))
+def _backfit(
+    cells: DataFrame, totals: dict[str, DataFrame], columns: int, variance_ratios: list[float], tolerance: float
+) -> dict[str, DataFrame]:
+    """Per factor, each level's shrunken ``effect`` on each ``column``."""
+    nothing = [F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column"), F.lit(0.0).alias("effect")]
+    effects = {"stimuli": materialize(cells.select("stimuli").distinct().select("*", *nothing))}
+    sizes = np.zeros((2, columns))
     for _ in range(MAX_SWEEPS):
         previous = sizes.copy()
         for index, (factor, other) in enumerate((_FACTORS, _FACTORS[::-1])):
-            if other in effects:
-                explained = join_groups(cells, effects[other].select(other, "effects"), [other])
-            else:
-                explained = cells.withColumn("effects", _literal(np.zeros(width)))
-            effects[factor], sizes[index] = _refit_factor(explained, factor, width, variance_ratios[index])
+            explained = join_salted(cells, effects[other], [other], [factor])
+            effects[factor], sizes[index] = _refit_factor(
+                explained, totals[factor], factor, variance_ratios[index], columns
+            )
         if np.all(np.abs(sizes - previous) <= tolerance * sizes.sum(axis=0)):
             return effects
     raise RuntimeError(f"the random effects have not settled after {MAX_SWEEPS} sweeps")
 
 
-def _refit_factor(cells: DataFrame, factor: str, width: int, ratio: float) -> tuple[DataFrame, np.ndarray]:
+def _refit_factor(
+    explained: DataFrame, totals: DataFrame, factor: str, ratio: float, columns: int
+) -> tuple[DataFrame, np.ndarray]:
     """One factor's effects, adding up to zero, from cells that carry the other's; and their size per column."""
+    shrinkage, left = F.col("shrinkage"), F.col("unexplained")
     levels = materialize(
-        cells.groupBy(factor).agg(
-            (ratio / (F.sum("n") * ratio + 1)).alias("shrinkage"),
-            _vector_sum("totals[{i}]", width).alias("totals"),
-            _vector_sum("totals[{i}] - n * effects[{i}]", width).alias("unexplained"),
-        )
+        explained.select(factor, "column", "weight", (-F.col("weight") * F.col("effect")).alias("total"))
+        .unionByName(totals, allowMissingColumns=True)
+        .groupBy(factor, "column")
+        .agg((ratio / (F.sum("weight") * ratio + 1)).alias("shrinkage"), F.sum("total").alias("unexplained"))
     )
-    weight, weighted, size = levels.agg(
-        F.sum("shrinkage"),
-        _vector_sum("shrinkage * unexplained[{i}]", width),
-        _vector_sum("shrinkage * pow(unexplained[{i}], 2)", width),
-    ).first()
-    center, size = (np.divide(weighted, weight), np.array(size)) if weight else np.zeros((2, width))
-    effects = F.zip_with("unexplained", _literal(center), lambda part, mean: F.col("shrinkage") * (part - mean))
-    return levels.select(factor, "totals", effects.alias("effects")), size
-
-
-def _absorbed_products(effects: dict[str, DataFrame], width: int) -> np.ndarray:
-    """The part of X'[X y] that the random effects account for."""
-    participants, pictures = (effects[factor].drop(factor) for factor in _FACTORS)
-    rows = (
-        participants.union(pictures)
-        .select("effects", F.posexplode(F.slice("totals", 1, width - 1)).alias("position", "total"))
-        .groupBy("position")
-        .agg(_vector_sum("total * effects[{i}]", width))
-        .collect()
-    )
-    return np.reshape([sums for _, sums in sorted(rows)], (-1, width))
-
-
-def _curve_table(observations: DataFrame, fit: dict[str, Column]) -> DataFrame:
-    return (
-        observations.groupBy(*_CURVE, "epoch", "first_column")
-        .agg(F.count("*").alias("trial_count"), F.avg("dilation").alias("observed_dilation"))
-        .withColumns(fit)
-        .drop("first_column")
+    mean = F.coalesce(F.try_divide(F.sum(shrinkage * left), F.sum(shrinkage)), F.lit(0.0))
+    center, size = np.zeros((2, columns))
+    for column, *figures in levels.groupBy("column").agg(mean, F.sum(shrinkage * left * left)).collect():
+        center[column], size[column] = figures
+    return levels.select(factor, "column", (shrinkage * (left - _entry(center))).alias("effect")), size
+
+
+def _absorbed(totals: dict[str, DataFrame], effects: dict[str, DataFrame], size: int) -> np.ndarray:
+    """The part of X'W[X y] that the effects of participants and pictures account for."""
+    participants, pictures = (
+        join_groups(totals[factor].withColumnRenamed("column", "row"), effects[factor], [factor]).drop(factor)
+        for factor in _FACTORS
     )
+    summed = participants.union(pictures).groupBy("row", "column").agg(F.sum(F.col("total") * F.col("effect")))
+    rows, columns, values = (column.to_numpy() for column in summed.toArrow().columns)
+    absorbed = np.zeros((size + 1, size + 1))
+    absorbed[rows, columns] = values
+    return absorbed[:-1]
+
+
+def _curve_figures(terms: int, variances: _Variances) -> list[Column]:
+    powers = _powers(terms)
+    names = ("participant_sd", "picture_sd", "trial_sd", "residual_sd")
+    spreads = np.sqrt([*variances.factors, variances.trial, variances.noise]).tolist()
+    return [
+        sum(F.col("estimates")[term] * power for term, power in enumerate(powers)).alias("fitted_dilation"),
+        F.sqrt(F.abs(_quadratic_form(F.col("covariance"), powers))).alias("std_error"),
+        *[F.lit(spread).alias(name) for name, spread in zip(names, spreads)],
+    ]
 
 
-def _coefficient_table(
-    observations: DataFrame, design: _Design, estimates: np.ndarray, errors: np.ndarray
-) -> DataFrame:
-    terms = {
-        f"log_epoch^{term}": {"estimate": design.entry(estimates, term), "std_error": design.entry(errors, term)}
-        for term in range(design.terms)
+def _coefficient_table(fitted: DataFrame, terms: int) -> DataFrame:
+    figures = {
+        f"log_epoch^{term}": {
+            "estimate": F.col("estimates")[term],
+            "std_error": F.sqrt(F.abs(F.col("covariance")[term * (terms + 1)])),
+        }
+        for term in range(terms)
     }
-    return observations.select(*_CURVE, "first_column").distinct().select(*_CURVE, stack("term", terms))
+    return fitted.select(*_CURVE, "estimates", "covariance").distinct().select(*_CURVE, stack("term", figures))

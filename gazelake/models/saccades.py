@@ -5,17 +5,15 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import gaze, is_tracked
 from gazelake.functions.statistics import clamp
-from gazelake.operators.sequences import SAMPLE_CHUNK_BITS
+from gazelake.operators.sequences import nearest_values, with_chunk
+from gazelake.schemas import SESSION
 from gazelake.scratch import materialize
 
-# A neighbouring sample that is farther away says nothing about the speed of gaze.
-NEIGHBOUR_REACH_MS = 50
-
 _FEATURES = ["speed_in", "speed_out", "acceleration"]
 
 
@@ -29,39 +27,22 @@ class SaccadeFit:
 
 
 def movement_features(samples: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
-    """For each distinct tracked sample, coarse levels of its speed from and to its neighbours and of its
-    acceleration. Samples near a chunk's border are lent to the next chunk, so one shuffle finds all neighbours.
+    """For each distinct tracked sample, coarse levels of its acceleration and of its speed from the sample
+    before and to the sample after it, however far away those are.
     """
-    time, (x, y) = F.col("timestamp_ms"), gaze("comb")
-    in_chunk = Window.partitionBy("session_id", "chunk").orderBy(time)
-    moving = {"dx": x, "dy": y, "elapsed": time}
-    moves = {
-        f"{name}_{neighbour}": value - F.lag(value, offset).over(in_chunk)
-        for neighbour, offset in (("in", 1), ("out", -1))
-        for name, value in moving.items()
-    }
+    x, y = gaze("comb")
+    here = F.struct(x.alias("x"), y.alias("y"), "timestamp_ms")
+    tracked = samples.where(is_tracked()).select("session_id", "timestamp_ms", x, y, "comb_acceleration_x", *carried)
+    neighboured = nearest_values(with_chunk(tracked), SESSION, ["timestamp_ms"], {"before": here}, {"after": here})
 
     def speed(neighbour: str) -> Column:
-        dx, dy, elapsed = (F.col(f"{name}_{neighbour}") for name in moving)
-        return F.when(F.abs(elapsed) <= NEIGHBOUR_REACH_MS, F.sqrt(dx * dx + dy * dy) / F.abs(elapsed))
-
-    def chunk_at(offset_ms: int) -> Column:
-        return F.shiftright(F.try_add(time, F.lit(offset_ms)), SAMPLE_CHUNK_BITS)
-
-    before, after = chunk_at(-NEIGHBOUR_REACH_MS), chunk_at(NEIGHBOUR_REACH_MS)
-    levels = {
-        "speed_in": _level(speed("in"), 2**-4, 2**5, per_octave=2),
-        "speed_out": _level(speed("out"), 2**-4, 2**5, per_octave=2),
-        "acceleration": _level(F.abs("comb_acceleration_x"), 2**4, 2**14, per_octave=1),
-    }
-    return (
-        samples.where(is_tracked())
-        .withColumn("chunk", F.explode(F.when(before == after, F.array(before)).otherwise(F.array(before, after))))
-        .withColumns(moves)
-        .withColumns(levels)
-        .where(F.col("chunk") == chunk_at(0))
-        .select("session_id", time, *carried, *_FEATURES)
-    )
+        elapsed = F.try_subtract("timestamp_ms", f"{neighbour}.timestamp_ms").cast("double")
+        dx, dy = x - F.col(f"{neighbour}.x"), y - F.col(f"{neighbour}.y")
+        return _level(F.sqrt(dx * dx + dy * dy) / F.abs(elapsed), 2**-4, 2**5, per_octave=2)
+
+    acceleration = _level(F.abs("comb_acceleration_x"), 2**4, 2**14, per_octave=1)
+    levels = [level.alias(name) for level, name in zip((speed("before"), speed("after"), acceleration), _FEATURES)]
+    return neighboured.select("session_id", "timestamp_ms", *carried, *levels)
 
 
 def _level(value: Column, lowest: float, highest: float, per_octave: int) -> Column:

@@ -3,25 +3,34 @@
 Each dwell is described by its duration and by the length of the jump that led to it, both on a logarithmic
 scale and Gaussian within a state. Short dwells after long jumps are known as ambient viewing, and long ones
 after short jumps as focal viewing. States are numbered by their typical jump, shortest first.
+
+A scan path is stored in *legs* of bounded size, but always judged whole. Each leg of a long trial is reduced to
+a transfer matrix, from the state before it to its last state. Multiplied up, these tell every leg what all
+earlier and all later dwells say.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import reduce
+from itertools import accumulate, groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazelake.models.iteration import MAX_PASSES
+from gazelake.operators.groups import join_groups
 from gazelake.schemas import TRIAL
+from gazelake.scratch import materialize
 
-# The chain starts afresh after this many dwells, so that a trial without end fits into rows of bounded size.
-MAX_DWELLS_PER_PATH = 256
+# The dwells in one row, and the matrices that one task multiplies. It changes no result.
+LEG_LENGTH = 256
 
 _FEATURES = ("log_duration", "log_jump")
+_SIDES = ("before", "after")
 _MIN_VARIANCE = 1e-3
 
 # Pseudo-count that keeps a state or transition which the data never use well defined.
@@ -35,30 +44,57 @@ class ViewingModel:
     means: np.ndarray
     variances: np.ndarray
 
-    def posteriors(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Forward-backward over many paths at once, whose dwells are the consecutive rows of ``features``.
-
+    def posteriors(
+        self,
+        features: np.ndarray,
+        lengths: np.ndarray,
+        before: np.ndarray | None = None,
+        after: np.ndarray | None = None,
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        """Forward-backward over many legs at once, whose dwells are the consecutive rows of ``features``.
+
+        Per leg, ``before`` has the state probabilities of the dwell before it given all up to there, or zeros if it
+        starts its trial. ``after`` is proportional to the likelihood of all later dwells, by the leg's last state.
         Gives each dwell's state probabilities, the expected transition counts and the log-likelihood.
         """
-        deviations = (features[:, None, :] - self.means) ** 2 / self.variances
-        log_density = -(deviations + np.log(2 * np.pi * self.variances)).sum(axis=2) / 2
-        peak = log_density.max(axis=1, keepdims=True)
-        density = np.exp(log_density - peak)
-        firsts = np.cumsum(lengths) - lengths
-        steps = [firsts[lengths > step] + step for step in range(lengths.max())]
+        density, peak = self._densities(features)
+        before = np.zeros((len(lengths), len(self.start))) if before is None else before
+        lasts = np.cumsum(lengths) - 1
+        steps = [(lasts - lengths + 1)[lengths > step] + step for step in range(lengths.max())]
 
+        entering = np.where(before.any(axis=1, keepdims=True), before @ self.transitions, self.start)
         forward, scale = np.empty_like(density), np.empty_like(peak)
         for step, rows in enumerate(steps):
-            joint = density[rows] * (forward[rows - 1] @ self.transitions if step else self.start)
+            joint = density[rows] * (forward[rows - 1] @ self.transitions if step else entering)
             scale[rows] = joint.sum(axis=1, keepdims=True)
             forward[rows] = joint / scale[rows]
         backward, moves = np.ones_like(density), np.zeros_like(self.transitions)
-        for rows in reversed(steps[1:]):
+        if after is not None:
+            backward[lasts] = after / (forward[lasts] * after).sum(axis=1, keepdims=True)
+        for step, rows in reversed(list(enumerate(steps))):
             evidence = density[rows] * backward[rows] / scale[rows]
-            backward[rows - 1] = evidence @ self.transitions.T
-            moves += self.transitions * (forward[rows - 1].T @ evidence)
+            moves += self.transitions * ((forward[rows - 1] if step else before).T @ evidence)
+            if step:
+                backward[rows - 1] = evidence @ self.transitions.T
         return forward * backward, moves, float((np.log(scale) + peak).sum())
 
+    def transfers(self, features: np.ndarray, lengths: np.ndarray, starts_trial: np.ndarray) -> np.ndarray:
+        """Per leg, by the state before it and by its last state: the likelihood of its dwells, up to a factor."""
+        density, _ = self._densities(features)
+        firsts = np.cumsum(lengths) - lengths
+        matrices = np.where(starts_trial[:, None, None], self.start, self.transitions) * density[firsts, None]
+        for step in range(1, lengths.max()):
+            going = lengths > step
+            matrices[going] = _product(matrices[going], self.transitions * density[firsts[going] + step, None])
+        return matrices
+
+    def _densities(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each dwell's density in each state relative to its highest, and the logarithm of that."""
+        deviations = (features[:, None, :] - self.means) ** 2 / self.variances
+        log_density = -(deviations + np.log(2 * np.pi * self.variances)).sum(axis=2) / 2
+        peak = log_density.max(axis=1, keepdims=True)
+        return np.exp(log_density - peak), peak
+
     def states_table(self, spark: SparkSession) -> DataFrame:
         (durations, jumps), (duration_spreads, jump_spreads) = np.expm1(self.means).T, np.sqrt(self.variances).T
         states = {
@@ -77,8 +113,74 @@ class ViewingModel:
         return spark.createDataFrame(pd.DataFrame(moves))
 
 
-def scan_paths(dwells: DataFrame, origin: tuple[float, float]) -> DataFrame:
-    """One row per trial with its ``dwells`` in order. The first jump starts at ``origin``, the fixation cross."""
+def _product(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Of two transfer matrices, or two stacks of them, scaled so that it cannot underflow."""
+    product = first @ second
+    return product / product.sum(axis=(-2, -1), keepdims=True)
+
+
+@dataclass(frozen=True)
+class ScanPaths:
+    """Stored rows of ``dwells`` in order, per trial and ``leg`` from 0. ``legs`` says how many the trial has."""
+
+    rows: DataFrame
+    most_legs: int
+    leg_length: int
+
+    def in_context(self, model: ViewingModel) -> DataFrame:
+        """The legs with the products of the transfer matrices ``before`` and ``after`` them; null for none."""
+        if self.most_legs <= 1:
+            return _without_context(self.rows)
+
+        @F.pandas_udf("array<double>")
+        def transfer(leg: pd.Series, durations: pd.Series, jumps: pd.Series) -> pd.Series:
+            matrices = model.transfers(*_observations(durations, jumps), leg.to_numpy() == 0)
+            return pd.Series(list(matrices.reshape(len(leg), -1)))
+
+        long = self.rows.where("legs > 1")
+        matrices = long.select(*TRIAL, "leg", transfer("leg", *_feature_lists()).alias("matrix"))
+        placed = long.join(self._products_around(matrices, self.most_legs, len(model.start)), [*TRIAL, "leg"])
+        return _without_context(self.rows.where("legs = 1")).unionByName(placed)
+
+    def _products_around(self, matrices: DataFrame, most_legs: int, states: int) -> DataFrame:
+        """Multiply up within blocks of legs. Where a trial has several blocks, those are treated as legs in turn."""
+        ids = ", ".join(f"{name} {kind}" for name, kind in matrices.select(*TRIAL, "leg").dtypes)
+
+        def in_order(block: pd.DataFrame) -> list[np.ndarray]:
+            return [_matrix(entries, states) for entries in block.sort_values("leg").matrix]
+
+        def as_one_leg(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame([(*key, reduce(_product, in_order(block)).ravel())])
+
+        def around_each_leg(block: pd.DataFrame) -> pd.DataFrame:
+            own = in_order(block)
+            outer_before, outer_after = (_matrix(block[side].iloc[0], states) for side in _SIDES)
+            before = accumulate(own[:-1], _product, initial=outer_before)
+            after = [*accumulate(own[:0:-1], lambda later, matrix: _product(matrix, later), initial=outer_after)][::-1]
+            products = {side: [matrix.ravel() for matrix in found] for side, found in zip(_SIDES, (before, after))}
+            return block.sort_values("leg")[[*TRIAL, "leg"]].assign(**products)
+
+        blocked = matrices.withColumn("block", F.floor(F.col("leg") / self.leg_length))
+        if most_legs > self.leg_length:
+            blocks = blocked.groupBy(*TRIAL, "block").applyInPandas(as_one_leg, f"{ids}, matrix array<double>")
+            outer = self._products_around(blocks, -(-most_legs // self.leg_length), states)
+            blocked = blocked.join(outer.withColumnRenamed("leg", "block"), [*TRIAL, "block"])
+        else:
+            blocked = _without_context(blocked)
+        schema = f"{ids}, before array<double>, after array<double>"
+        return blocked.groupBy(*TRIAL, "block").applyInPandas(around_each_leg, schema)
+
+
+def _without_context(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(_SIDES, F.lit(None).cast("array<double>")))
+
+
+def _matrix(entries: np.ndarray | None, states: int) -> np.ndarray:
+    return np.eye(states) if entries is None else entries.reshape(states, states)
+
+
+def scan_paths(dwells: DataFrame, origin: tuple[float, float], leg_length: int = LEG_LENGTH) -> ScanPaths:
+    """Each trial's dwells with their features. The first jump starts at ``origin``, the fixation cross."""
     departures = dwells.select(
         *TRIAL,
         (F.col("dwell_no") + 1).alias("dwell_no"),
@@ -91,29 +193,50 @@ def scan_paths(dwells: DataFrame, origin: tuple[float, float]) -> DataFrame:
         F.log1p(F.col("end_ms") - F.col("start_ms")).alias("log_duration"),
         F.log1p(jump).alias("log_jump"),
     )
-    return (
+    lengths = dwells.groupBy(TRIAL).agg(F.ceil(F.max("dwell_no") / leg_length).alias("legs"))
+    legs = (
         dwells.join(departures, [*TRIAL, "dwell_no"], "left")
         .fillna(dict(zip(("from_x", "from_y"), origin)))
-        .groupBy(*TRIAL, F.ceil(F.col("dwell_no") / MAX_DWELLS_PER_PATH).alias("leg"))
+        .groupBy(*TRIAL, F.floor((F.col("dwell_no") - 1) / leg_length).alias("leg"))
         .agg(F.sort_array(F.collect_list(dwell)).alias("dwells"))
     )
+    rows = materialize(join_groups(legs, lengths, TRIAL))
+    return ScanPaths(rows, rows.agg(F.max("legs")).first()[0] or 0, leg_length)
+
+
+def _feature_lists() -> list[Column]:
+    return [F.col("dwells")[name].alias(name) for name in _FEATURES]
 
 
 def _observations(*features: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([np.concatenate(paths.to_list()) for paths in features]), features[0].map(len).to_numpy()
 
 
-def fit_viewing_model(paths: DataFrame, states: int = 3, tolerance: float = 1e-3, max_passes: int = 50) -> ViewingModel:
-    """Baum-Welch: each pass sums expected counts over all paths, until the likelihood per dwell stops rising."""
-    model, likelihood = _initial_model(paths, states), -np.inf
+def _posteriors(model: ViewingModel, legs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """Forward-backward for a batch of :meth:`ScanPaths.in_context`."""
+    before, after = (np.array([_matrix(entries, len(model.start)) for entries in legs[side]]) for side in _SIDES)
+    reached = before[:, 0] / before[:, 0].sum(axis=1, keepdims=True) * (legs.leg.to_numpy() > 0)[:, None]
+    return model.posteriors(*_observations(*[legs[name] for name in _FEATURES]), reached, after.sum(axis=2))
+
+
+def fit_viewing_model(
+    paths: ScanPaths, states: int = 3, tolerance: float = 1e-3, max_passes: int = MAX_PASSES
+) -> ViewingModel:
+    """Baum-Welch: each pass sums expected counts over all paths, until the likelihood per dwell stops rising.
+
+    Raises ``RuntimeError`` rather than return a model that has not converged.
+    """
+    model, likelihood = _initial_model(paths.rows, states), -np.inf
     for _ in range(max_passes):
-        totals = _expected_counts(paths, model)
+        totals = expected_counts(paths, model)
         if not totals:
             break
         model = _reestimated(model, totals)
         previous, likelihood = likelihood, totals["likelihood"][0] / totals["weight"].sum()
         if likelihood - previous < tolerance:
             break
+    else:
+        raise RuntimeError(f"the viewing model has not converged after {max_passes} passes")
     order = np.argsort(model.means[:, _FEATURES.index("log_jump")], kind="stable")
     return ViewingModel(
         model.start[order], model.transitions[np.ix_(order, order)], model.means[order], model.variances[order]
@@ -142,15 +265,15 @@ def _initial_model(paths: DataFrame, states: int) -> ViewingModel:
     return ViewingModel(_shares(np.zeros(states)), _shares(np.zeros((states, states))), means, variances)
 
 
-def _expected_counts(paths: DataFrame, model: ViewingModel) -> dict[str, np.ndarray]:
+def expected_counts(paths: ScanPaths, model: ViewingModel) -> dict[str, np.ndarray]:
     """The sufficient statistics by name: a few dozen numbers, whatever the number of paths."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             features, lengths = _observations(*[batch[name] for name in _FEATURES])
-            chances, moves, likelihood = model.posteriors(features, lengths)
+            chances, moves, likelihood = _posteriors(model, batch)
             counts = {
-                "starts": chances[np.cumsum(lengths) - lengths].sum(axis=0),
+                "starts": chances[(np.cumsum(lengths) - lengths)[batch.leg == 0]].sum(axis=0),
                 "moves": moves,
                 "weight": chances.sum(axis=0),
                 "sums": chances.T @ features,
@@ -162,7 +285,8 @@ def _expected_counts(paths: DataFrame, model: ViewingModel) -> dict[str, np.ndar
             )
 
     totals = (
-        paths.select(*[F.col("dwells")[name].alias(name) for name in _FEATURES])
+        paths.in_context(model)
+        .select("leg", *_SIDES, *_feature_lists())
         .mapInPandas(count, "name string, position long, value double")
         .groupBy("name", "position")
         .agg(F.sum("value").alias("value"))
@@ -171,19 +295,19 @@ def _expected_counts(paths: DataFrame, model: ViewingModel) -> dict[str, np.ndar
     return {name: np.array([row.value for row in rows]) for name, rows in groupby(sorted(totals), lambda row: row.name)}
 
 
-def label_dwells(paths: DataFrame, model: ViewingModel) -> DataFrame:
+def label_dwells(paths: ScanPaths, model: ViewingModel) -> DataFrame:
     """Each dwell with its most probable ``state`` given its whole path, and that state's ``probability``."""
 
     @F.pandas_udf("array<array<double>>")
-    def state_chances(durations: pd.Series, jumps: pd.Series) -> pd.Series:
-        features, lengths = _observations(durations, jumps)
-        per_dwell, _, _ = model.posteriors(features, lengths)
-        return pd.Series([list(path) for path in np.split(per_dwell, np.cumsum(lengths)[:-1])])
+    def state_chances(legs: pd.DataFrame) -> pd.Series:
+        per_dwell, _, _ = _posteriors(model, legs)
+        return pd.Series([list(leg) for leg in np.split(per_dwell, legs.log_jump.map(len).cumsum()[:-1])])
 
-    chances = state_chances(*[F.col("dwells")[name] for name in _FEATURES])
+    chances = state_chances(F.struct("leg", *_SIDES, *_feature_lists()))
     best = F.array_max("chances")
     return (
-        paths.withColumn("chances", chances)
+        paths.in_context(model)
+        .withColumn("chances", chances)
         .select(*TRIAL, F.inline(F.arrays_zip("dwells", "chances")))
         .select(
             *TRIAL, "dwells.*", F.array_position("chances", best).cast("int").alias("state"), best.alias("probability")

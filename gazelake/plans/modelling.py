@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import looks_at
-from gazelake.models import decoding, growth_curves, pupil_surface, saccades, viewing_states
+from gazelake.models import cohorts, decoding, growth_curves, pupil_surface, saccades, viewing_states
 from gazelake.operators import movements, responses
 from gazelake.operators.samples import clean_samples
 from gazelake.operators.timeline import distinct_samples
 from gazelake.plans.study import Study
-from gazelake.schemas import SESSION
+from gazelake.schemas import SESSION, TRIAL
 from gazelake.scratch import materialize
 from gazelake.sources.outputs import Output, Version
 
@@ -35,7 +35,7 @@ def correct_pupils(study: Study, surfaces: DataFrame) -> DataFrame:
 def learn_trial_decoder(study: Study, output_folder: str) -> Version:
     """Publish every trial's held-out ``scores``, their area under the curve in ``held_out``, and the ``model``."""
     with Output(study.spark, output_folder).publish() as version:
-        fit = decoding.cross_validate(responses.dilations(study.epochs()))
+        fit = decoding.cross_validate(responses.dilations(study.epochs(["comb"])))
         version.write("held_out", decoding.area_under_curve(version.write("scores", fit.scores)))
         if fit.model is not None:
             fit.model.save(version.path("model"))
@@ -55,8 +55,8 @@ def learn_saccades(samples: DataFrame, output_folder: str) -> Version:
 def learn_viewing_states(study: Study, output_folder: str, states: int = 3) -> Version:
     """Publish the hidden viewing ``states``, their ``transitions``, and the ``dwells`` labelled with them."""
     with Output(study.spark, output_folder).publish() as version:
-        dwells = movements.gaze_dwells(study.stimulus_rows())
-        paths = materialize(viewing_states.scan_paths(dwells, study.settings.screen.center))
+        dwells = materialize(movements.gaze_dwells(study.stimulus_rows()))
+        paths = viewing_states.scan_paths(dwells, study.settings.screen.center)
         model = viewing_states.fit_viewing_model(paths, states)
         version.write_all(
             {
@@ -72,6 +72,18 @@ def learn_growth_curves(study: Study, recordings: DataFrame, participants: DataF
     """Publish the fitted ``curves`` and ``coefficients``, and the ``participant_effects`` and ``picture_effects``."""
     with Output(study.spark, output_folder).publish() as version:
         people = responses.with_cohort(recordings.select("session_id", "participant_id"), participants)
-        fit = growth_curves.fit_growth_curves(responses.dilations(study.epochs()).join(people, SESSION))
+        fit = growth_curves.fit_growth_curves(responses.dilations(study.epochs(["comb"])).join(people, SESSION))
         version.write_all(vars(fit))
     return version
+
+
+def compare_cohorts(study: Study, recordings: DataFrame, participants: DataFrame, output_folder: str) -> Version:
+    """Publish the ``participants``, each reduced to one line from their usable trials, and their ``comparison``."""
+    with Output(study.spark, output_folder).publish() as version, study.for_several_passes(["comb"]) as shared:
+        resting = materialize(shared.baseline_statistics(["comb"]))
+        trials = responses.trial_dilations(responses.dilations(shared.using_baselines(resting).epochs(["comb"])))
+        verdicts = responses.trial_usability(resting, shared.block_counts(["comb"]), resting)
+        usable = trials.join(verdicts.where(F.col("status") == "usable"), TRIAL, "left_semi").join(resting, TRIAL)
+        people = version.write("participants", cohorts.participant_measures(usable, recordings, participants))
+        version.write("comparison", cohorts.compare_allowing_for_age(people))
+    return version

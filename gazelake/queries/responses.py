@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from gazelake.models import resampling
 from gazelake.operators import baselines, responses
 from gazelake.operators.markers import trial_rows
+from gazelake.plans import modelling
 from gazelake.plans.study import Study
 from gazelake.schemas import SESSION
-from gazelake.sources.tables import read_table
+from gazelake.scratch import fresh_folder
+from gazelake.sources.tables import read_table, read_tables
 
 
 def _dilations(spark: SparkSession, folder: str) -> DataFrame:
-    return responses.dilations(Study.load(spark, folder).epochs())
+    return responses.dilations(Study.load(spark, folder).epochs(["comb"]))
 
 
 def _participant_courses(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +55,7 @@ def retest_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """How well resting pupil size and dilation repeat from a person's first session to their second."""
     study = Study.load(spark, folder)
     resting = baselines.baseline_drift(study.baseline_statistics())
-    trials = responses.trial_dilations(responses.dilations(study.epochs()))
+    trials = responses.trial_dilations(responses.dilations(study.epochs(["comb"])))
     sessions = resting.select("session_id", F.col("mean_baseline").alias("baseline")).join(
         trials.groupBy(SESSION).agg(F.avg("mean_dilation").alias("dilation")), SESSION, "left"
     )
@@ -74,3 +76,10 @@ def bootstrap_time_course(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_permutation_test(spark: SparkSession, folder: str) -> DataFrame:
     """The spans of epochs in which old and new pictures differ, corrected for testing many epochs."""
     return resampling.cluster_test(responses.old_new_differences(_participant_courses(spark, folder)))
+
+
+def cohort_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients against controls in resting pupil size, dilation and the old-new effect, allowing for age."""
+    people = read_tables(spark, folder, "recordings", "participants")
+    version = modelling.compare_cohorts(Study.load(spark, folder), *people, fresh_folder(spark, "cohorts"))
+    return version.read("comparison")

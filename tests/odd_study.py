@@ -49,7 +49,7 @@ SCHEMAS = {
     "recordings": schema(
         session_id=LONG, participant_id=LONG, site=TEXT, sample_rate_hz=INT, recorded_at=TimestampNTZType()
     ),
-    "participants": schema(participant_id=LONG, cohort=TEXT),
+    "participants": schema(participant_id=LONG, cohort=TEXT, age_years=INT),
     "pictures": schema(stimuli=TEXT, category=TEXT, luminance=DOUBLE),
     "interest_areas": schema(
         area_id=LONG, stimuli=TEXT, area_name=TEXT, x_min=DOUBLE, x_max=DOUBLE, y_min=DOUBLE, y_max=DOUBLE
@@ -329,7 +329,7 @@ def _registers(random: Random) -> dict[str, Rows]:
     ]
     tables = {
         "recordings": recordings,
-        "participants": [(0, "control"), (1, "control"), (2, None), (9, "patient")],
+        "participants": [(0, "control", 31), (1, "control", None), (2, None, 58), (9, "patient", 44)],
         "pictures": [
             *zip(
                 [*PICTURES, "FACE.png", "unseen.png"],

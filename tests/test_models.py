@@ -8,7 +8,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from gazelake.functions import student
 from gazelake.models import decoding, growth_curves, hotspots, pupil_surface, saccades, trimming, viewing_states
+from gazelake.models.cohorts import MEASURES, compare_allowing_for_age
 from gazelake.operators import responses
 from gazelake.operators.distributions import value_counts
 from gazelake.operators.samples import clean_samples
@@ -179,6 +181,13 @@ def test_decoder_beats_mean_dilation_without_seeing_its_own_fold(spark):
     assert_same(*(table.where("fold = 2").drop("is_old") for table in (relabelled, scores)), tolerance=1e-7)
 
 
+def test_decoder_keeps_differences_between_large_dilations(spark):
+    course = planted_courses()
+    noise = np.random.default_rng(11).normal(0, 0.01, len(course))
+    course["dilation"] = np.where(course.trial_type == "old", 1.41, 1.31) + noise
+    assert decoding.area_under_curve(decoding.cross_validate(spark.createDataFrame(course)).scores).first().auc == 1
+
+
 def test_decoder_is_undecided_without_both_types(spark):
     course = planted_courses(20).query("session_id == -20 or trial_type == 'old'")
     scores = decoding.cross_validate(spark.createDataFrame(course)).scores
@@ -237,6 +246,17 @@ def test_movement_is_seen_across_chunks_and_one_class_trains_nothing(spark):
     assert values(saccades.fit_saccade_classifier(samples, F.lit(False)).predictions, "predicted") == [(False,)] * 4
 
 
+def test_saccades_are_found_between_samples_that_lie_far_apart(spark):
+    rows = [
+        sample(100 * step, x=100.0 + 700 * (step // 4 % 2))
+        | {"session_id": session, "average_in_saccade": int(step > 0 and step % 4 == 0)}
+        for session in (1, 2)
+        for step in range(1400)
+    ]
+    fit = saccades.fit_saccade_classifier(clean_samples(table(spark, "gaze_samples", rows)), F.col("session_id") == 1)
+    assert values(fit.scores, "precision", "recall") == [(1, 1)]
+
+
 PLANTED_VIEWING = viewing_states.ViewingModel(
     start=np.array([0.2, 0.8]),
     transitions=np.array([[0.9, 0.1], [0.4, 0.6]]),
@@ -263,6 +283,38 @@ def test_forward_backward_equals_the_sum_over_all_state_paths():
     assert all(map(np.allclose, found, (chances / total, moves / total, np.log(total))))
 
 
+def doubtful_dwells(spark, lengths):
+    """Dwells between the planted states, which only their neighbours can decide, and their features."""
+    random = np.random.default_rng(12)
+    rows = pd.DataFrame([(1, trial, dwell + 1) for trial, length in enumerate(lengths) for dwell in range(length)])
+    rows.columns = ["session_id", "trial", "dwell_no"]
+    durations, jumps = random.integers(150, 260, len(rows)), random.integers(50, 70, len(rows))
+    positions = pd.Series(jumps, dtype=float).groupby(rows.trial).cumsum()
+    dwells = spark.createDataFrame(rows.assign(start_ms=0, end_ms=durations, mean_x=positions, mean_y=0.0))
+    return dwells, np.log1p(np.column_stack([durations, jumps]))
+
+
+@pytest.mark.parametrize("leg_length", [viewing_states.LEG_LENGTH, 9])
+def test_a_long_trial_is_judged_as_if_it_were_stored_in_one_piece(spark, leg_length):
+    lengths = np.array([600, 1, 18, 10])
+    dwells, features = doubtful_dwells(spark, lengths)
+    chances, moves, likelihood = PLANTED_VIEWING.posteriors(features, lengths)
+    paths = viewing_states.scan_paths(dwells, (0.0, 0.0), leg_length)
+    counts = viewing_states.expected_counts(paths, PLANTED_VIEWING)
+    assert counts["moves"] == pytest.approx(moves.ravel(), rel=0, abs=1e-9)
+    assert counts["starts"] == pytest.approx(chances[np.cumsum(lengths) - lengths].sum(axis=0), rel=0, abs=1e-9)
+    assert counts["likelihood"] == pytest.approx([likelihood], rel=0, abs=1e-9)
+    labelled = values(viewing_states.label_dwells(paths, PLANTED_VIEWING), "trial", "dwell_no", "state", "probability")
+    expected = np.column_stack([chances.argmax(axis=1) + 1, chances.max(axis=1)])
+    assert np.array(labelled)[:, 2:] == pytest.approx(expected, rel=0, abs=1e-9)
+
+
+def test_an_unconverged_viewing_model_is_refused(spark):
+    paths = viewing_states.scan_paths(doubtful_dwells(spark, [30])[0], (0.0, 0.0))
+    with pytest.raises(RuntimeError, match="not converged"):
+        viewing_states.fit_viewing_model(paths, tolerance=1e-12, max_passes=2)
+
+
 def test_viewing_model_recovers_planted_states(spark):
     random, truth, rows = np.random.default_rng(9), PLANTED_VIEWING, []
     for trial, length in enumerate([1, 600, *[8] * 200]):
@@ -292,31 +344,34 @@ def test_every_dwell_of_a_study_gets_a_state(spark, odd_study, tmp_path):
     assert np.allclose(version.read("transitions").toPandas().groupby("from_state").probability.sum(), 1)
 
 
-def test_growth_curves_equal_dense_generalised_least_squares(spark):
-    random = np.random.default_rng(10)
-    person, picture, epoch = random.integers(0, 60, 1500), random.zipf(1.3, 1500) % 25, random.integers(1, 7, 1500)
-    is_old = random.random(1500) < 0.5
-    noise = random.normal(0, 0.04, 60)[person] + random.normal(0, 0.03, 25)[picture] + random.normal(0, 0.02, 1500)
-    dilation = 1 + (0.03 + 0.02 * is_old) * np.log(epoch) + noise
-    labels = {"cohort": np.where(person % 2, "patient", None), "trial_type": np.where(is_old, "old", "new")}
-    rows = pd.DataFrame(
-        {"participant_id": person, "stimuli": picture.astype(str), **labels, "epoch": epoch, "dilation": dilation}
-    )
+@pytest.mark.parametrize("trial_types", [2, 100])
+def test_growth_curves_equal_dense_generalised_least_squares(spark, trial_types):
+    random, trials = np.random.default_rng(10), 600
+    trial, epoch = np.array([(n, e) for n in range(trials) for e in random.permutation(6)[: 3 + n % 2] + 1]).T
+    person = (2 * random.integers(0, 30, trials) + np.arange(trials) % 2)[trial]
+    picture, kind = (random.zipf(1.3, trials) % 25)[trial], trial // 2 % trial_types
+    planted = {"participant_sd": 0.04, "picture_sd": 0.03, "trial_sd": 0.03, "residual_sd": 0.02}
+    levels = [person, picture, trial, np.arange(len(trial))]
+    noise = sum(random.normal(0, spread, len(trial))[level] for spread, level in zip(planted.values(), levels))
+    dilation = 1 + (0.03 + 0.02 * (kind % 2)) * np.log(epoch) + noise
+    labels = {"stimuli": picture.astype(str), "cohort": np.where(person % 2, "patient", None), "trial_type": kind}
+    keys = {"session_id": person, "trial": trial, "epoch": epoch, "participant_id": person}
+    rows = pd.DataFrame(keys | labels | {"dilation": dilation}).astype({"trial_type": str})
     fit = growth_curves.fit_growth_curves(spark.createDataFrame(rows))
     found = rows.merge(fit.curves.toPandas(), how="left")
-    spreads = found.loc[0, ["participant_sd", "picture_sd", "residual_sd"]].to_numpy(float)
-    assert spreads == pytest.approx([0.04, 0.03, 0.02], rel=0.35)
+    spreads = found.loc[0, list(planted)].to_numpy(float)
+    assert spreads == pytest.approx(list(planted.values()), rel=0.35 if trial_types == 2 else 0.6)
 
-    fixed = np.hstack([np.eye(4)[person % 2 * 2 + is_old] * np.log(epoch)[:, None] ** power for power in range(3)])
-    sharing = [person[:, None] == person, picture[:, None] == picture, np.eye(1500)]
-    precision = np.linalg.inv(sum(spread**2 * shared for spread, shared in zip(spreads, sharing)))
+    curve = np.eye(2 * trial_types)[2 * kind + person % 2]
+    fixed = np.hstack([curve * np.log(epoch)[:, None] ** power for power in range(3)])
+    precision = np.linalg.inv(sum(spread**2 * (level[:, None] == level) for spread, level in zip(spreads, levels)))
     covariance = np.linalg.inv(fixed.T @ precision @ fixed)
-    fitted = fixed @ covariance @ fixed.T @ precision @ dilation
+    fitted = fixed @ (covariance @ (fixed.T @ (precision @ dilation)))
     assert found.fitted_dilation.to_numpy() == pytest.approx(fitted, abs=1e-5)
     assert found.std_error.to_numpy() == pytest.approx(np.sqrt(((fixed @ covariance) * fixed).sum(axis=1)), rel=1e-3)
     effects = spreads[0] ** 2 * np.bincount(person, precision @ (dilation - fitted))
     assert [effect for _, effect in values(fit.participant_effects)] == pytest.approx(effects, abs=1e-5)
-    assert fit.coefficients.count() == 12 and fit.picture_effects.count() == 25
+    assert fit.coefficients.count() == 6 * trial_types and fit.picture_effects.count() == 25
 
 
 def test_growth_curves_of_a_study_with_sparse_conditions(spark, odd_study):
@@ -324,3 +379,24 @@ def test_growth_curves_of_a_study_with_sparse_conditions(spark, odd_study):
     assert curves.cohort.isna().any() and not curves.duplicated(["cohort", "trial_type", "epoch"]).any()
     assert np.isfinite(curves.select_dtypes("number")).all(axis=None)
     assert np.average((curves.fitted_dilation - curves.observed_dilation).abs(), weights=curves.trial_count) < 0.05
+
+
+def test_cohort_comparison_equals_least_squares_and_gives_no_test_where_there_is_none(spark):
+    random = np.random.default_rng(13)
+    is_patient, age = np.arange(20) % 2, random.integers(20, 80, 20)
+    baseline = 500 - 30 * is_patient - 2 * age + random.normal(0, 25, 20)
+    rows = [
+        (["control", "patient"][patient], years, float(size), 1 + patient / 10 + years / 100, patient * 0.5 or None)
+        for patient, years, size in zip(is_patient.tolist(), age.tolist(), baseline)
+    ]
+    people = spark.createDataFrame([*rows, ("control", None, 1.0, None, None)], ["cohort", "age_years", *MEASURES])
+    noisy, perfect, one_sided = values(compare_allowing_for_age(people))
+
+    design = np.column_stack([np.ones(20), is_patient, age])
+    (_, difference, _), (squares,), *_ = np.linalg.lstsq(design, baseline)
+    error = np.sqrt(squares / 17 * np.linalg.inv(design.T @ design)[1, 1])
+    (p_value,) = student.two_sided_tail(np.array([difference / error]), np.array([17.0]))
+    means = baseline[1::2].mean(), (baseline[::2].sum() + 1) / 11
+    assert noisy == pytest.approx(("baseline", 10, 11, *means, 20, difference, error, p_value))
+    assert perfect[5:] == pytest.approx((20, 0.1, 0, None))
+    assert one_sided == ("old_new_effect", 10, 0, 0.5, None, 10, None, None, None)
