@@ -6,14 +6,14 @@ from dataclasses import astuple
 
 from pyspark.sql import SparkSession
 
-from gazelake.plans import ingest, legacy, preprocess, reports
+from gazelake.plans import ingest, legacy, preprocess, raw_study, reports
 from gazelake.plans.resume import ResumableRun
 from gazelake.plans.study import Study
 from gazelake.queries import catalogue
 from gazelake.session import build_session
 from gazelake.settings import SCREEN, STIMULUS_AREA, LegacySettings, LogLayout, Region, StudySettings
 from gazelake.sources.outputs import Output
-from gazelake.sources.raw_files import LOG_FILES, SAMPLE_FILES, read_raw_files
+from gazelake.sources.raw_files import LOG_SUFFIX, SAMPLE_SUFFIX, FilePair, find_file_pairs
 from gazelake.sources.tables import read_table, read_tables, stream_table
 from gazelake.streaming.monitoring import LossAlerts, SampleStore, SiteGazeMaps, TrackingWindows
 from gazelake.streaming.preprocessing import DeliveryInbox, EpochTable, LabelledSamples, RunningBaselines
@@ -72,9 +72,15 @@ def _deliveries(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _raw_files(spark: SparkSession, arguments: Arguments) -> None:
-    """the main job on a tree of raw CSV files"""
-    inputs = read_raw_files(spark, arguments.input, arguments.sample_files, arguments.log_files)
-    ingest.preprocess_deliveries(*inputs, arguments.output, _settings(arguments))
+    """the main job and the report on a tree of raw CSV files, each read under its own header"""
+    pairs = find_file_pairs(spark, arguments.input, arguments.sample_suffix, arguments.log_suffix)
+    raw_study.preprocess_file_pairs(spark, pairs, arguments.output, _settings(arguments), arguments.save_combined)
+
+
+def _file_pair(spark: SparkSession, arguments: Arguments) -> None:
+    """the same for one participant, whose sample file is the input"""
+    pair = FilePair(arguments.participant, arguments.input, arguments.log)
+    raw_study.preprocess_file_pairs(spark, [pair], arguments.output, _settings(arguments), arguments.save_combined)
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
@@ -122,23 +128,30 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    study = argparse.ArgumentParser(add_help=False)
-    study.add_argument("--baseline-window", type=int, default=StudySettings.baseline_window, metavar="SAMPLES")
-    study.add_argument("--epoch-ms", type=int, default=StudySettings.epoch_ms)
-    study.add_argument("--as-of", action="store_true", help="lose no marker and inherit no attribute")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--baseline-window", type=int, default=StudySettings.baseline_window, metavar="SAMPLES")
+    rules.add_argument("--epoch-ms", type=int, default=StudySettings.epoch_ms)
+    rules.add_argument("--as-of", action="store_true", help="lose no marker and inherit no attribute")
     edges = ("X_MIN", "X_MAX", "Y_MIN", "Y_MAX")
-    study.add_argument("--screen", type=float, nargs=4, default=astuple(SCREEN), metavar=edges)
-    study.add_argument("--stimulus-area", type=float, nargs=4, default=astuple(STIMULUS_AREA), metavar=edges)
-    study.add_argument("--trial-column", default=LogLayout.trial, metavar="COLUMN")
+    rules.add_argument("--screen", type=float, nargs=4, default=astuple(SCREEN), metavar=edges)
+    rules.add_argument("--stimulus-area", type=float, nargs=4, default=astuple(STIMULUS_AREA), metavar=edges)
+    rules.add_argument("--trial-column", default=LogLayout.trial, metavar="COLUMN")
+    study = argparse.ArgumentParser(add_help=False, parents=[rules])
     study.add_argument("--markers", nargs="+", default=LogLayout.markers, metavar="COLUMN")
     study.add_argument("--attributes", nargs="+", default=LogLayout.attributes, metavar="COLUMN")
+    files = argparse.ArgumentParser(add_help=False, parents=[rules])
+    files.add_argument("--save-combined", action="store_true", help="save the labelled samples beside their input")
+    files.set_defaults(markers=(), attributes=())
 
     command(_preprocess, study).add_argument("--save-samples", action="store_true", help="save the samples as CSV too")
     command(_resume, study).add_argument("--waves", type=int, default=8)
     command(_deliveries, study)
-    files = command(_raw_files, study)
-    files.add_argument("--sample-files", default=SAMPLE_FILES, metavar="PATTERN")
-    files.add_argument("--log-files", default=LOG_FILES, metavar="PATTERN")
+    tree = command(_raw_files, files)
+    tree.add_argument("--sample-suffix", default=SAMPLE_SUFFIX)
+    tree.add_argument("--log-suffix", default=LOG_SUFFIX)
+    pair = command(_file_pair, files)
+    pair.add_argument("--log", required=True, metavar="FILE", help="the participant's trial log")
+    pair.add_argument("--participant", required=True, metavar="ID")
     command(_export, study)
     command(_report, study).add_argument("--combined-eye", action="store_true", help="the short report")
     archive = command(_legacy)

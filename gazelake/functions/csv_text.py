@@ -1,4 +1,4 @@
-"""Splitting CSV text whose columns differ from file to file, which a reader with one schema cannot do."""
+"""CSV text whose columns differ from file to file, which a reader or writer with one schema cannot handle."""
 
 import string
 
@@ -34,6 +34,16 @@ def _unquote(field: Column) -> Column:
     return F.concat(F.replace(within_quotes, F.lit('""'), F.lit('"')), F.regexp_replace(field, rf"\A{_QUOTED}", ""))
 
 
+def join_fields(cells: Column) -> Column:
+    """A record of an array of texts, with quotes where they are needed and ``NA`` for null."""
+
+    def field(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
+
+    return F.array_join(F.transform(cells, field), ",", "NA")
+
+
 def unpadded(cell: Column) -> Column:
     return F.btrim(cell, F.lit(" \t"))
 

@@ -21,7 +21,8 @@ def finite(value: str) -> Column:
     return F.expr(_finite(value))
 
 
-def _number(text: str) -> str:
+def number_sql(text: str) -> str:
+    """:func:`parse_number` as SQL, for use within a lambda."""
     # A cast is far cheaper than the pattern, but too lenient: it takes "1d", hexadecimal and control
     # characters. With an exponent appended it takes plain decimals only, so few cells are left for the pattern.
     looks_plain = f"{text} >= '-' AND {text} < ':' AND octet_length({text}) < {_DIGITS_OF_LARGEST_DOUBLE}"
@@ -33,12 +34,12 @@ def _number(text: str) -> str:
 
 def parse_number(text: str) -> Column:
     """The value of a finite decimal number, padded or not. Lost values (``.``, ``NA``) and junk are null."""
-    return F.expr(_number(text))
+    return F.expr(number_sql(text))
 
 
 def parse_flag(text: str) -> Column:
     """True for a number other than zero, false for zero, and null for anything else."""
-    return F.expr(f"if({text} = '0', false, {_number(text)} != 0)")
+    return F.expr(f"if({text} = '0', false, {number_sql(text)} != 0)")
 
 
 def parse_whole_number(text: str) -> Column:

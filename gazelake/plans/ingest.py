@@ -5,28 +5,33 @@ from pyspark.sql import functions as F
 
 from gazelake.operators.columns import relocate
 from gazelake.operators.groups import join_groups
-from gazelake.operators.sequences import with_chunk
 from gazelake.plans.study import Study
 from gazelake.schemas import SESSION
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import LogLayout, StudySettings
-from gazelake.sources.deliveries import LogFiles, SampleFiles, latest_deliveries
-from gazelake.sources.keyed_tables import KeyedTable, compact
+from gazelake.sources.deliveries import (
+    LogFiles,
+    SampleFiles,
+    accepted_lines,
+    latest_deliveries,
+    rejected_lines,
+    standard_measures,
+)
+from gazelake.sources.keyed_tables import KeyedTable, compact, compact_when_due
 from gazelake.sources.outputs import Output, Version
 
 
 def ingest_samples(deliveries: DataFrame, lines: DataFrame, output_folder: str) -> Version:
     """Publish the typed ``samples`` of all deliveries, and the ``rejected_lines`` with their reasons."""
     with Output(lines.sparkSession, output_folder).publish() as version:
-        files = SampleFiles(deliveries, lines)
-        version.write("rejected_lines", files.rejected(_write_samples(files, version)))
+        _write_samples(SampleFiles(deliveries, lines), version)
     return version
 
 
 def quarantine_lines(deliveries: DataFrame, lines: DataFrame, output_folder: str) -> Version:
     """Publish the ``rejected_lines`` alone. No measure is parsed for this."""
     with Output(lines.sparkSession, output_folder).publish() as version:
-        version.write("rejected_lines", SampleFiles(deliveries, lines).rejected())
+        version.write("rejected_lines", rejected_lines(SampleFiles(deliveries, lines).classified()))
     return version
 
 
@@ -38,14 +43,9 @@ def ingest_logs(deliveries: DataFrame, output_folder: str, layout: LogLayout = L
 
 
 def _write_samples(files: SampleFiles, version: Version) -> DataFrame:
-    # Stored in time order, so that later jobs can aggregate whole stretches of a recording before they shuffle.
-    ordered = (
-        with_chunk(files.samples())
-        .repartition("delivery_id", "chunk")
-        .drop("chunk")
-        .sortWithinPartitions("delivery_id", "timestamp_ms")
-    )
-    return version.write("samples", ordered)
+    # The lines come in time order, so that later jobs can aggregate whole stretches before they shuffle.
+    lines = materialize(files.classified(*standard_measures()))
+    return version.write_all({"samples": accepted_lines(lines), "rejected_lines": rejected_lines(lines)})["samples"]
 
 
 def _write_logs(files: LogFiles, version: Version) -> DataFrame:
@@ -73,11 +73,7 @@ def process_deliveries(
         lambda: _write_samples(files, version),
         lambda: _write_logs(LogFiles(deliveries, settings.log), version),
     )
-    study, _ = side_by_side(
-        version.spark,
-        lambda: Study.of(in_force(samples), in_force(trial_log), settings),
-        lambda: version.write("rejected_lines", files.rejected(samples)),
-    )
+    study = Study.of(in_force(samples), in_force(trial_log), settings)
     epochs = study.epochs().join(in_force(deliveries).select("session_id", "delivery_id"), SESSION)
     return relocate(epochs, {"epoch": ["delivery_id"]})
 
@@ -124,6 +120,7 @@ class EpochStore:
             epochs = epochs.withColumn("delivery_id", F.lit(None).cast("long"))
         with self._output.publish() as version:
             self._table.write(version, relocate(epochs, {"epoch": ["delivery_id"]}))
+        compact_when_due(self._output, [self._table])
 
     def read(self) -> DataFrame:
         return self._table.read()

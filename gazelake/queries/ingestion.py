@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gazelake.plans import ingest
+from gazelake.plans import ingest, raw_study
 from gazelake.plans.study import Study
 from gazelake.schemas import EPOCH
 from gazelake.scratch import fresh_folder, side_by_side
@@ -61,3 +61,9 @@ def upsert_delivered_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().select(
         *EPOCH, "delivery_id", "stimuli", "stim_n", "stim_med_comb_pupil_size", "stim_med_comb_pupil_norm_fix"
     )
+
+
+def combine_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery's labelled samples, with whichever markers, attributes and measures its own files have."""
+    version = raw_study.combine_deliveries(*read_tables(spark, folder, *_INPUTS), fresh_folder(spark, "combined"))
+    return version.read("combined")

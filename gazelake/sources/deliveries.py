@@ -4,18 +4,20 @@ A delivery is one upload of a session's two files. ``deliveries`` holds the tria
 holds the sample file line by line, so a sample file of any size is parsed in parallel.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from gazelake.functions import csv_text
-from gazelake.functions.numbers import parse_flag, parse_number, parse_whole_number
+from gazelake.functions.numbers import number_sql, parse_flag, parse_number, parse_whole_number
 from gazelake.operators.columns import compute_once, require_columns
 from gazelake.operators.groups import first_row, join_groups
-from gazelake.operators.sequences import ROW_CHUNK_BITS, with_chunk
-from gazelake.schemas import DOUBLE, SESSION, TEXT, TRACKER_MEASURES, is_flag
+from gazelake.operators.sequences import ROW_CHUNK_BITS, SAMPLE_CHUNK_BITS, with_chunk
+from gazelake.schemas import BOOKKEEPING, DOUBLE, SESSION, TEXT, TRACKER_MEASURES, is_flag
 from gazelake.scratch import materialize
-from gazelake.settings import LogLayout
+from gazelake.settings import ANSWER_NAME_PARTS, MARKER_PREFIX, LogLayout
 
 _LINE = ["delivery_id", "line_no"]
 _HEADER_FIELD = ["delivery_id", "kind", "position"]
@@ -64,46 +66,98 @@ class SampleFiles:
         first_lines = lines.where(F.col("line_no") == 1).select("delivery_id", "line_text").distinct()
         files = deliveries.select("delivery_id", "session_id").join(first_lines, "delivery_id", "left")
         header = F.nullif(csv_text.without_bom(F.col("line_text")), F.lit(""))
-        self._files = materialize(_with_names(files, header, ["timestamp", *TRACKER_MEASURES]).drop("line_text"))
+        files = _with_names(files, header, ["timestamp", *TRACKER_MEASURES]).drop("line_text")
+        self._files = materialize(files.withColumn("own_measures", _own_measures()))
 
     def headers(self) -> DataFrame:
         return _header_fields(self._files, "samples")
 
-    def samples(self) -> DataFrame:
-        """The accepted lines as typed samples. A measure that is absent, lost or junk is null."""
+    def measure_names(self) -> DataFrame:
+        """Per delivery, the ``measure_names`` that its own header has."""
+        return self._files.select("delivery_id", F.col("own_measures.name").alias("measure_names"))
+
+    def classified(self, *values: Column) -> DataFrame:
+        """Every data line once, with the given values of its ``cells``. A rejected one has the first ``reason``
+        that applies and its ``line_text``.
+
+        The lines are shuffled twice, never by their file alone. In blocks of line numbers they meet their header
+        and their copies, and are parsed. By the minute of their clock they then meet the lines with the same time.
+        A clock that is stuck sends only one line per block to that minute.
+        """
+        block, time, reason = ["delivery_id", "chunk"], F.col("timestamp_ms"), F.col("reason")
+        lines = with_chunk(self._data_lines, "line_no", ROW_CHUNK_BITS)
+        headers = join_groups(lines.select(block).distinct(), self._files, ["delivery_id"])
+        lines = lines.repartition(*block).distinct().join(headers, block, "left")
+        parsed = _screened(lines).select(*block, time, "session_id", "line_no", *values, reason, "line_text")
+        minute = F.when(reason.isNull(), F.shiftright(time, SAMPLE_CHUNK_BITS)).otherwise(F.col("chunk"))
+        judged = _without_later_times(_without_later_times(parsed).withColumn("chunk", minute)).drop("chunk")
+        return judged.withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
 
-        def typed(name: str) -> Column:
-            return (parse_flag(_cell(name)).cast("int") if is_flag(name) else parse_number(_cell(name))).alias(name)
+    def filled_patterns(self) -> DataFrame:
+        """Per accepted line, which of its cells hold a value."""
+        lines = accepted_lines(self.classified(_filled_pattern()))
+        return lines.select("delivery_id", F.lit("samples").alias("kind"), "filled")
 
-        return self._accepted(*map(typed, TRACKER_MEASURES))
 
-    def rejected(self, samples: DataFrame | None = None) -> DataFrame:
-        """The other lines, each with the first reason that applies. Saved ``samples`` spare a second parse."""
-        accepted = self._accepted() if samples is None else samples
-        others = self._data_lines.join(accepted.select(_LINE), _LINE, "left_anti").distinct()
-        reason = F.coalesce("fault", F.lit("repeated_timestamp"))
-        return self._screened(others).select(*_LINE, reason.alias("reason"), "line_text")
+def standard_measures() -> list[Column]:
+    """For :meth:`SampleFiles.classified`: the tracker's usual measures, null if absent, lost or junk."""
+
+    def typed(name: str) -> Column:
+        return (parse_flag(_cell(name)).cast("int") if is_flag(name) else parse_number(_cell(name))).alias(name)
+
+    return [typed(name) for name in TRACKER_MEASURES]
 
-    def filled_patterns(self) -> DataFrame:
-        """Per accepted line, which of its cells hold a value."""
-        return self._accepted(_filled_pattern()).select("delivery_id", F.lit("samples").alias("kind"), "filled")
-
-    def _screened(self, lines: DataFrame) -> DataFrame:
-        lines = join_groups(lines, self._files, ["delivery_id"], "left")
-        lines = compute_once(lines, "cells", csv_text.split_fields(F.col("line_text")))
-        fault = (
-            F.when(F.col("session_id").isNull(), "unknown_delivery")
-            .when(F.col("width").isNull(), "no_header")
-            .when(~F.col("line_text").rlike(r"[^, \t]"), "empty")
-            .when(F.array_size("cells") != F.col("width"), "field_count")
-            .when(F.col("timestamp_ms").isNull(), "bad_timestamp")
-        )
-        return compute_once(lines, "timestamp_ms", parse_whole_number(_cell("timestamp"))).withColumn("fault", fault)
 
-    def _accepted(self, *values: Column) -> DataFrame:
-        sound = self._screened(self._data_lines).where(F.col("width").isNotNull() & F.col("fault").isNull())
-        sound = sound.select("delivery_id", "timestamp_ms", "session_id", "line_no", *values)
-        return first_row(sound, ["delivery_id", "timestamp_ms"], ["line_no"])
+def all_measures() -> Column:
+    """For :meth:`SampleFiles.classified`: ``name`` and ``value`` of each measure that the line has, flags as 0 or 1."""
+    numbers = f"transform(own_measures, own -> {number_sql('get(cells, own.place)')})"
+    value = "if(own.is_flag, double(number != 0), number)"
+    named = f"zip_with(own_measures, {numbers}, (own, number) -> named_struct('name', own.name, 'value', {value}))"
+    return F.expr(f"filter({named}, measure -> measure.value IS NOT NULL) AS measures")
+
+
+def accepted_lines(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).drop("reason", "line_text")
+
+
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select(*_LINE, "reason", "line_text")
+
+
+def _screened(lines: DataFrame) -> DataFrame:
+    lines = compute_once(lines, "cells", csv_text.split_fields(F.col("line_text")))
+    fault = (
+        F.when(F.col("session_id").isNull(), "unknown_delivery")
+        .when(F.col("width").isNull(), "no_header")
+        .when(~F.col("line_text").rlike(r"[^, \t]"), "empty")
+        .when(F.array_size("cells") != F.col("width"), "field_count")
+        .when(F.col("timestamp_ms").isNull(), "bad_timestamp")
+    )
+    return compute_once(lines, "timestamp_ms", parse_whole_number(_cell("timestamp"))).withColumn("reason", fault)
+
+
+def _without_later_times(lines: DataFrame) -> DataFrame:
+    """Reject the sound lines whose time an earlier sound line of their chunk has."""
+    sound_time = F.when(F.col("reason").isNull(), F.col("timestamp_ms"))
+    repeated = sound_time == F.lag(sound_time).over(
+        Window.partitionBy("delivery_id", "chunk").orderBy(sound_time, "line_no")
+    )
+    return lines.withColumn("reason", F.when(repeated, "repeated_timestamp").otherwise(F.col("reason")))
+
+
+def _header_columns(wanted: Callable[[Column, Column], Column]) -> Column:
+    """The ``name`` and ``place`` of the columns of a header that are wanted, judging by those two."""
+    columns = F.transform("names", lambda name, place: F.struct(name.alias("name"), place.alias("place")))
+    return F.filter(columns, lambda column: wanted(column["name"], column["place"]))
+
+
+def _own_measures() -> Column:
+    def described(column: Column) -> Column:
+        name = F.regexp_replace(column["name"], "^(.*?)average", "$1comb")
+        return column.withField("name", name).withField("is_flag", name.rlike("in_blink|in_saccade"))
+
+    no_measures = ("timestamp", "recording_session_label", *BOOKKEEPING)
+    return F.transform(_header_columns(lambda name, _: ~name.isin(*no_measures) & ~name.startswith("ip")), described)
 
 
 class LogFiles:
@@ -127,6 +181,39 @@ class LogFiles:
         """The records that fit their header and hold anything, as typed log rows."""
         return self._accepted().select("delivery_id", "row_no", "session_id", *map(self._typed, self._schema))
 
+    def own_markers(self) -> DataFrame:
+        """The markers of all trials, whichever each log's header has. ``block_pos`` is a marker's place there."""
+        markers = _header_columns(lambda name, _: name.startswith(MARKER_PREFIX))
+        return self._trials().select("delivery_id", "row_no", "trial", "cells", F.inline(markers)).select(
+            *["delivery_id", "row_no", "trial"],
+            F.regexp_replace("name", f"^{MARKER_PREFIX}(?:(.*?)time)?", "$1").alias("block"),
+            (F.col("place") + 1).alias("block_pos"),
+            parse_whole_number("get(cells, place)").alias("marker_ms"),
+        )
+
+    def own_attributes(self) -> DataFrame:
+        """The attributes of all trials, whichever each log's header has: ``place``, ``name`` and text ``value``."""
+        cells = self._trials().select("delivery_id", "row_no", "cells", F.inline(self._attribute_columns()))
+        return cells.withColumn("value", csv_text.cell_value(F.get("cells", "place"))).drop("cells")
+
+    def attribute_names(self) -> DataFrame:
+        """Per delivery, the ``attribute_names`` that its own header has."""
+        return self._files.select("delivery_id", self._attribute_columns()["name"].alias("attribute_names"))
+
+    def _attribute_columns(self) -> Column:
+        """The rule of :meth:`LogLayout.detect`, for one header per row."""
+        stimuli, trial = F.col("places.stimuli"), F.col("places")[self._trial]
+
+        def is_attribute(name: Column, place: Column) -> Column:
+            is_condition = (stimuli >= 0) & place.between(F.least(stimuli, trial), F.greatest(stimuli, trial))
+            described = is_condition | name.rlike("|".join(ANSWER_NAME_PARTS))
+            return described & ~name.startswith(MARKER_PREFIX) & (place != trial)
+
+        return _header_columns(is_attribute)
+
+    def _trials(self) -> DataFrame:
+        return self._accepted().withColumn("trial", self._typed(self._schema[self._trial])).dropna(subset="trial")
+
     def rejected(self) -> DataFrame:
         """The records with more or fewer fields than their header."""
         misfits = self._records.where(F.array_size("cells") != F.col("width"))
@@ -134,8 +221,7 @@ class LogFiles:
 
     def filled_patterns(self) -> DataFrame:
         """Per record within the trial loop, which of its cells hold a value."""
-        trials = self._accepted().where(self._typed(self._schema[self._trial]).isNotNull())
-        return trials.select("delivery_id", F.lit("log").alias("kind"), _filled_pattern())
+        return self._trials().select("delivery_id", F.lit("log").alias("kind"), _filled_pattern())
 
     def _accepted(self) -> DataFrame:
         return self._records.where(

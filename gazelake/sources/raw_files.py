@@ -1,76 +1,97 @@
-"""Raw CSV files on disk, as the ``deliveries`` and ``lines`` that the delivery jobs read.
+"""Raw CSV files on disk: each participant's sample file and trial log, paired by folder and name."""
 
-Each folder that holds a sample file is one delivery. The trial log, if there is one, lies beside it.
-"""
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gazelake.operators.groups import first_row, join_groups
+from gazelake.operators.groups import join_groups
 from gazelake.scratch import materialize
+from gazelake.sources.named_files import qualified
 
-SAMPLE_FILES = "*_et.csv"
-LOG_FILES = "*_stim.csv"
+SAMPLE_SUFFIX = "_et.csv"
+LOG_SUFFIX = "_stim.csv"
 
 
-def read_raw_files(
-    spark: SparkSession,
-    root: str,
-    sample_files: str = SAMPLE_FILES,
-    log_files: str = LOG_FILES,
-    session_pattern: str = r"([0-9]+)[^0-9/]*$",
-) -> tuple[DataFrame, DataFrame]:
-    """The deliveries and their sample lines below ``root``.
+class AmbiguousParticipantError(ValueError):
+    """Files in different places claim one participant id."""
 
-    The first group of ``session_pattern`` finds the session id in a sample file's path; by default it is the
-    last number in the file's name. A file's modification time is the time of its delivery.
+
+class FilePair(NamedTuple):
+    """A participant's id, which is any text, and the paths of their two files. One of them may be missing."""
+
+    participant: str
+    sample_file: str | None
+    log_file: str | None
+
+
+def find_file_pairs(
+    spark: SparkSession, root: str, sample_suffix: str = SAMPLE_SUFFIX, log_suffix: str = LOG_SUFFIX
+) -> list[FilePair]:
+    """The pairs below ``root``. A participant's id is the whole name before the suffix, and partners share a folder."""
+    partners: dict[str, dict[str, str]] = defaultdict(dict)
+    for listed in spark.read.text(_literally(root), recursiveFileLookup=True).inputFiles():
+        path = unquote(listed).replace(":///", ":/")
+        for suffix in (sample_suffix, log_suffix):
+            if path.endswith(suffix):
+                partners[path.removesuffix(suffix)][suffix] = path
+    return [
+        FilePair(stem.rpartition("/")[2], files.get(sample_suffix), files.get(log_suffix))
+        for stem, files in sorted(partners.items())
+    ]
+
+
+def read_file_pairs(spark: SparkSession, pairs: Sequence[FilePair]) -> tuple[DataFrame, DataFrame]:
+    """The pairs as deliveries with their ``participant``, ``sample_file`` and ``log_file``, and the sample lines.
+
+    A pair's number is both its ``delivery_id`` and its ``session_id``. Raises ``AmbiguousParticipantError`` before
+    reading anything if two pairs have one participant.
     """
-    pieces = materialize(
-        _text_files(spark, root, sample_files, whole=False).select(
-            "*", F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("serial")
-        )
-    )
-    logs = _text_files(spark, root, log_files, whole=True).withColumn("folder", _parent(F.col("file")))
-    logs = first_row(logs, ["folder"], [F.desc("modified"), "file"]).select("folder", F.col("value").alias("log_csv"))
-
-    session = F.regexp_extract(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), session_pattern, 1)
-    no_session = F.raise_error(F.concat(F.lit("no session id in the path "), "file"))
-    deliveries = (
-        pieces.select("file", "modified")
-        .distinct()
-        .select(
-            F.xxhash64("file", "modified").alias("delivery_id"),
-            F.coalesce(session.try_cast("long"), no_session).alias("session_id"),
-            F.col("modified").cast("timestamp_ntz").alias("delivered_at"),
-            _parent(F.col("file")).alias("folder"),
-        )
-        .join(logs, "folder", "left")
-        .select("delivery_id", "session_id", "delivered_at", "folder", "log_csv")
+    numbered = {}
+    for participant, *paths in pairs:
+        paths = [path and qualified(spark, path) for path in paths]
+        if participant in numbered:
+            claims = " and ".join(path for path in (*numbered[participant][2:], *paths) if path)
+            raise AmbiguousParticipantError(f"participant {participant!r} is claimed by more than one pair: {claims}")
+        numbered[participant] = (len(numbered), participant, *paths)
+    schema = "delivery_id long, participant string, sample_file string, log_file string"
+    files = materialize(spark.createDataFrame(list(numbered.values()), schema))
+
+    logs = _text_files(spark, [pair.log_file for pair in pairs], whole=True)
+    deliveries = files.withColumn("session_id", F.col("delivery_id")).join(
+        logs.select(F.col("file").alias("log_file"), F.col("value").alias("log_csv")), "log_file", "left"
     )
-    return deliveries, _numbered_lines(pieces)
+    pieces = _text_files(spark, [pair.sample_file for pair in pairs], whole=False)
+    pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
+    return materialize(deliveries), _numbered_lines(pieces, files)
 
 
-def _text_files(spark: SparkSession, root: str, names: str, whole: bool) -> DataFrame:
-    text = spark.read.text(root, wholetext=whole, pathGlobFilter=names, recursiveFileLookup=True)
-    return text.withColumns(
-        {"file": F.col("_metadata.file_path"), "modified": F.col("_metadata.file_modification_time")}
-    )
+def _literally(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def _parent(path: Column) -> Column:
-    return F.regexp_replace(path, "/[^/]*$", "")
+def _text_files(spark: SparkSession, paths: Sequence[str | None], whole: bool) -> DataFrame:
+    """Each line or whole text as ``value``, with its ``file`` and the ``split`` of it that it was read in."""
+    text = spark.read.text([_literally(path) for path in dict.fromkeys(paths) if path], wholetext=whole)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    file = F.replace(path, F.lit(":///"), F.lit(":/"))
+    return text.select("value", file.alias("file"), F.col("_metadata.file_block_start").alias("split"))
 
 
-def _numbered_lines(pieces: DataFrame) -> DataFrame:
+def _numbered_lines(pieces: DataFrame, files: DataFrame) -> DataFrame:
     """Number the lines of files that were read in splits. Within a split, serial numbers are consecutive."""
     earlier_splits = Window.partitionBy("file").orderBy("split")
     offsets = (
         pieces.groupBy("file", "split")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select("file", "split", (F.sum("lines").over(earlier_splits) - F.col("last_serial")).alias("offset"))
+        .join(files.select("delivery_id", F.col("sample_file").alias("file")), "file")
     )
-    return join_groups(pieces, offsets, ["file", "split"]).select(
-        F.xxhash64("file", "modified").alias("delivery_id"),
-        (F.col("serial") + F.col("offset")).alias("line_no"),
-        F.col("value").alias("line_text"),
+    return join_groups(pieces, materialize(offsets), ["file", "split"]).select(
+        "delivery_id", (F.col("serial") + F.col("offset")).alias("line_no"), F.col("value").alias("line_text")
     )

@@ -8,7 +8,8 @@ from functools import cache
 
 import pyarrow.parquet as pq
 
-from gazelake.schemas import DOUBLE, EPOCH, INT, LOG_FILE, TEXT, TRACKER_MEASURES, is_flag
+from gazelake.schemas import BOOKKEEPING, DOUBLE, EPOCH, INT, LOG_FILE, TEXT, TRACKER_MEASURES, is_flag
+from gazelake.settings import LogLayout
 from tests.comparing import by_sql
 from tests.odd_study import arrow_table
 
@@ -67,6 +68,7 @@ class LoadedDeliveries:
         self.deliveries = pq.read_table(f"{folder}/deliveries.parquet").to_pylist()
         self.headers, self.profile, self.samples, self.rejected, self.log = [], [], [], [], []
         self.misfit_records = 0
+        self.usable: dict[tuple[int, str], tuple[list[str], dict[int, list[str]]]] = {}
         files = defaultdict(dict)
         for line in pq.read_table(f"{folder}/delivery_lines.parquet").to_pylist():
             files[line["delivery_id"]][line["line_no"]] = line["line_text"]
@@ -109,11 +111,11 @@ class LoadedDeliveries:
                 | flags
             )
         if session is not None:
-            self._describe(delivery, "samples", header, list(accepted.values()))
+            self._describe(delivery, "samples", header, accepted)
 
     def _load_log(self, delivery: int, session: int, text: str) -> None:
         header, *rest = records(text.removeprefix(BOM)) or [[]]
-        trials = []
+        trials = {}
         for row_no, cells in enumerate(rest, start=1):
             by_name = {name: cell for name, cell in zip(clean_names(header), cells) if cell not in ("", "NA")}
             self.misfit_records += len(cells) != len(header)
@@ -122,13 +124,14 @@ class LoadedDeliveries:
             parsers = {TEXT: lambda cell: cell, DOUBLE: number, INT: lambda cell: whole(cell, 32)}
             row = {field.name: parsers.get(field.dataType, whole)(by_name.get(field.name)) for field in LOG_FILE}
             self.log.append({"delivery_id": delivery, "row_no": row_no, "session_id": session} | row)
-            trials += [cells] if row["remember_loop_this_trial_n"] is not None else []
+            trials |= {row_no: cells} if row[LogLayout.trial] is not None else {}
         self._describe(delivery, "log", header, trials)
 
-    def _describe(self, delivery: int, kind: str, header: list[str], usable: list[list[str]]) -> None:
+    def _describe(self, delivery: int, kind: str, header: list[str], usable: dict[int, list[str]]) -> None:
+        self.usable[delivery, kind] = clean_names(header), usable
         for index, (raw, name) in enumerate(zip(header, clean_names(header))):
             field = {"delivery_id": delivery, "kind": kind, "position": index + 1}
-            filled = sum(cells[index] not in ("", "NA") for cells in usable)
+            filled = sum(cells[index] not in ("", "NA") for cells in usable.values())
             self.headers.append(field | {"raw_name": raw, "clean_name": name})
             self.profile.append(
                 field | {"clean_name": name, "records": len(usable), "filled_cells": filled, "is_empty": not filled}
@@ -151,3 +154,55 @@ def delivered_epochs(folder: str) -> list[dict]:
         {key: row[key] for key in EPOCH} | {"delivery_id": latest[row["session_id"]]} | row
         for row in by_sql("preprocess_study", folder, **inputs).to_pylist()
     ]
+
+
+@cache
+def combined_under_own_headers(folder: str) -> list[dict]:
+    """Every delivery's labelled samples, walking through its clock one sample at a time."""
+    files, combined = loaded(folder), []
+    for delivery in files.deliveries:
+        (columns, samples), (names, trials) = (
+            files.usable.get((delivery["delivery_id"], kind), ([], {})) for kind in ("samples", "log")
+        )
+        markers = defaultdict(list)
+        for row_no, cells in trials.items():
+            for place in (place for place, name in enumerate(names) if name.startswith("et_")):
+                markers[whole(cells[place])].append((row_no, place))
+        known, in_force = {}, []
+        for time, cells in sorted(samples.items()):
+            in_force = markers.get(time) or in_force[-1:]
+            for row_no, place in in_force:
+                record = trials[row_no]
+                known |= {at: record[at] for at in _attribute_places(tuple(names)) if record[at] not in ("", "NA")}
+                keys = {"delivery_id": delivery["delivery_id"], "timestamp_ms": time, "row_no": row_no}
+                row = keys | {
+                    "marker_pos": place + 1,
+                    "session_id": delivery["session_id"],
+                    "trial": whole(record[names.index(LogLayout.trial)]),
+                    "block": names[place].removeprefix("et_").replace("time", "", 1),
+                    "attributes": [{"name": names[at], "value": value} for at, value in sorted(known.items())],
+                    "measures": _own_measures(columns, cells),
+                }
+                combined += [] if "off" in row["block"] else [row]
+    return combined
+
+
+@cache
+def _attribute_places(names: tuple[str, ...]) -> list[int]:
+    ends = sorted(names.index(name) for name in ("stimuli", LogLayout.trial) if name in names)
+    return [
+        place
+        for place, name in enumerate(names)
+        if (ends[0] <= place <= ends[-1] or re.search("et_|key|_rt|correct", name))
+        and not (name.startswith("et_") or name == LogLayout.trial)
+    ]
+
+
+def _own_measures(names: list[str], cells: list[str]) -> list[dict]:
+    measures = []
+    for name, value in zip(names, map(number, cells)):
+        if value is None or name in ("timestamp", "recording_session_label", *BOOKKEEPING) or name.startswith("ip"):
+            continue
+        flag = "in_blink" in name or "in_saccade" in name
+        measures.append({"name": name.replace("average", "comb", 1), "value": float(value != 0) if flag else value})
+    return measures

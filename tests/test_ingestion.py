@@ -2,17 +2,17 @@
 
 import pytest
 
-from gazelake import cli
 from gazelake.plans import ingest
 from gazelake.plans.study import Study
 from gazelake.queries import ingestion
+from gazelake.sources.deliveries import SampleFiles
 from gazelake.sources.outputs import Output
-from gazelake.sources.raw_files import read_raw_files
 from gazelake.sources.tables import read_table, read_tables
 from tests.building import values
 from tests.comparing import assert_same, by_sql
 from tests.failing import Died, dying_after
 from tests.plain_csv import delivered_epochs, loaded
+from tests.plans import exchanges_below_scans, plan_of
 
 
 @pytest.mark.parametrize(
@@ -70,7 +70,7 @@ def test_a_merge_can_die_and_be_repeated(spark, odd_study, tmp_path):
     store = ingest.EpochStore(spark, str(tmp_path))
     delivered = ingestion.preprocess_delivered_files(spark, odd_study)
     store.merge(Study.load(spark, odd_study).epochs())
-    with dying_after("epochs_keys"), pytest.raises(Died):
+    with dying_after("epochs"), pytest.raises(Died):
         store.merge(delivered)
     assert_same(store.read().drop("delivery_id"), by_sql("preprocess_study", odd_study))
     for step in (lambda: store.merge(delivered), store.compact, lambda: store.merge(delivered)):
@@ -78,34 +78,16 @@ def test_a_merge_can_die_and_be_repeated(spark, odd_study, tmp_path):
         assert_same(store.read(), merged_epochs(odd_study, delivered.columns))
 
 
-def test_raw_files_of_another_experiment_from_the_command_line(spark, tmp_path, capsys):
-    folder = tmp_path / "lab" / "p_41" / "raw"
-    folder.mkdir(parents=True)
-    lines = [f"{time},900,300,{400 if time < 300 else 500}" for time in range(700)]
-    (folder / "p_41_et.csv").write_text(
-        "\n".join(["TIMESTAMP,AVERAGE_GAZE_X,AVERAGE_GAZE_Y,AVERAGE_PUPIL_SIZE", *lines])
-    )
-    (folder / "p_41_stim.csv").write_text(
-        "stimuli,Valence,loop.thisN,et_fixationtime,et_stimulustime\na.png,sad,0.0,0,300\n"
+def test_lines_are_shuffled_twice_and_never_by_their_file_alone(large_scale, odd_study):
+    lines = SampleFiles(*read_tables(large_scale, odd_study, "deliveries", "delivery_lines")).classified()
+    assert exchanges_below_scans(plan_of(lines), "line_text") == ["delivery_id, chunk"] * 2
+
+
+def test_a_time_counts_once_however_many_lines_lie_between_its_repeats(spark):
+    lines = [(1, 1, "timestamp"), (1, 9, "5"), (1, 9, "5"), (1, 10, "5.0"), (1, 10**6, "5"), (1, 2, "5,")]
+    files = SampleFiles(
+        spark.createDataFrame([(1, 1)], ["delivery_id", "session_id"]),
+        spark.createDataFrame(lines, ["delivery_id", "line_no", "line_text"]),
     )
-    layout = ["--trial-column", "loop_this_n", "--attributes", "stimuli", "valence"]
-    cli.main(["raw-files", str(tmp_path / "lab"), str(tmp_path / "output"), *layout])
-    epochs = spark.read.parquet(capsys.readouterr().out.strip() + "/epochs")
-    found = values(epochs, "session_id", "epoch", "valence", "stim_n", "stim_med_comb_pupil_norm_fix")
-    assert found == [(41, 1, "sad", 201, 1.25), (41, 2, "sad", 199, 1.25)]
-
-
-def test_files_on_disk_are_numbered_across_splits(spark, tmp_path):
-    lines = ["timestamp,note", *(f"{time},é" for time in range(3000)), "", "last"]
-    for session, line_end in (("007", "\n"), ("12", "\r\n")):
-        folder = tmp_path / f"lab 1+{session}" / "raw"
-        folder.mkdir(parents=True)
-        (folder / f"visit {session}_et.csv").write_bytes(line_end.join(lines).encode())
-    (folder / "visit_stim.csv").write_text('stimuli\n"a\nb"\n')
-    small_splits = spark.newSession()
-    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-
-    deliveries, numbered = read_raw_files(small_splits, str(tmp_path))
-    assert values(deliveries, "session_id", "log_csv") == [(7, None), (12, 'stimuli\n"a\nb"\n')]
-    found = values(numbered.join(deliveries, "delivery_id"), "session_id", "line_no", "line_text")
-    assert found == [(session, *line) for session in (7, 12) for line in enumerate(lines, start=1)]
+    reasons = [(2, "field_count"), (9, None), (10, "repeated_timestamp"), (10**6, "repeated_timestamp")]
+    assert values(files.classified(), "line_no", "reason") == reasons

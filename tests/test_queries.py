@@ -50,7 +50,7 @@ def test_query_equals_its_definition(request, results, name, tables):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("tables", ["empty_study"])
 def test_query_copes_with_empty_tables(results, name, tables):
-    one_row_per_measure = 2 if name == "retest_reliability" else 0
+    one_row_per_measure = {"retest_reliability": 2, "cohort_comparison": 3}.get(name, 0)
     assert results[name, tables].result().num_rows == one_row_per_measure
 
 
