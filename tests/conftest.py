@@ -32,6 +32,8 @@ def large_scale(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def stored_study() -> str:
     """The folder of a study of realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
