@@ -2,24 +2,22 @@
 
 The packing is that of Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Each shard of the
 corpus becomes one uncompressed ``.npz`` file, a *block*, and a Parquet index says where every piece lies.
+A block appears whole or not at all, and a task that runs twice writes the same one twice.
 """
 
 import io
-import re
-import uuid
 import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from gazelake.llm.corpus import MIB, Shards, id_and_text, ship
 from gazelake.llm.pieces import PIECE_SCHEMA, Piece, TokenizedShard
 from gazelake.llm.tokenization import BpeTokenizer
-from gazelake.scratch import hadoop_path
+from gazelake.sources.named_files import qualified, read_file, write_file
 from gazelake.sources.outputs import Output, Version
 
 
@@ -51,19 +49,13 @@ class Block:
         return cls(input_ids, lengths, cu_seqlens, np.packbits(resets, axis=1))
 
     @classmethod
-    def read(cls, uri: str) -> "Block":
-        files, path = _file_system(uri)
-        with files.open_input_stream(path) as stream:
-            return cls(**np.load(io.BytesIO(stream.read())))
-
-    def write(self, uri: str) -> None:
-        """Write the file whole or not at all. A task that runs twice writes the same arrays twice."""
-        files, path = _file_system(uri)
-        content, unfinished = io.BytesIO(), f"{path}.{uuid.uuid4().hex}.unfinished"
+    def read(cls, path: str) -> "Block":
+        return cls(**np.load(io.BytesIO(read_file(path))))
+
+    def write(self, path: str) -> None:
+        content = io.BytesIO()
         np.savez(content, **vars(self))
-        with files.open_output_stream(unfinished) as stream:
-            stream.write(content.getbuffer())
-        files.move(unfinished, path)
+        write_file(path, [content.getbuffer()])
 
     def position_ids(self) -> np.ndarray:
         """Each id's position within its segment."""
@@ -90,16 +82,14 @@ def write_token_files(
     shipped = ship(spark, tokenizer)
     padding = np.uint16(end_id) if max(tokenizer.size - 1, end_id) < 2**16 else np.uint32(end_id)
     with Output(spark, folder).publish() as version:
-        files, blocks = hadoop_path(spark, version.path("blocks"))
-        files.mkdirs(blocks)
-        blocks_uri = files.makeQualified(blocks).toUri().toASCIIString()
+        blocks = qualified(spark, version.path("blocks"))
 
         def write_block(texts: pa.Table) -> pa.Table:
             shard = TokenizedShard(texts, shipped.value, end_id)
             sequences = best_fit_decreasing(shard.pieces(context), context)
             segments = [[shard.ids(piece) for piece in pieces] for pieces in sequences]
             name, layout = f"block-{shard.number:08d}.npz", shard.layout(sequences)
-            Block.of(segments, context, padding).write(f"{blocks_uri}/{name}")
+            Block.of(segments, context, padding).write(f"{blocks}/{name}")
             checksums = [zlib.crc32(ids) for row in segments for ids in row]
             block_row = layout["sequence_id"] - layout["sequence_id"][0]
             return pa.table(layout | {"ids_crc32": checksums, "block": [name] * len(checksums), "block_row": block_row})
@@ -159,7 +149,3 @@ class _RoomTree:
         self._largest[node] = room if self._sequences[room] else 0
         while node := node // 2:
             self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
