@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gazelake.llm.corpus import whole_text
 from gazelake.operators.groups import join_salted
 from gazelake.scratch import materialize, session_settings
-from gazelake.sources.outputs import Output
+from gazelake.sources.outputs import Output, running_stream_id
 
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,7 +65,13 @@ class StreamingDeduplicator:
         timed = arrivals.withColumn("arrived", F.current_timestamp())
         state = timed.groupBy("digest").agg(F.min(F.struct("arrived", "doc_id", "locator")).alias("first"))
         writer = arrivals.unionByName(state, allowMissingColumns=True).writeStream.outputMode("update")
-        writer = writer.foreachBatch(self._record).option("checkpointLocation", self._checkpoint)
+        versions = self._output.versions()
+
+        def record(batch: DataFrame, batch_id: int) -> None:
+            with self._output.remembering(versions):
+                self._record(batch, batch_id)
+
+        writer = writer.foreachBatch(record).option("checkpointLocation", self._checkpoint)
         with session_settings(self._spark, _DISK_BACKED_STATE):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -108,11 +114,12 @@ class StreamingDeduplicator:
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         """Enter a batch into the ledger. It has the rows that arrived, and the state of their digests."""
-        if any(version.number == batch_id for version in self._output.versions()):
+        stream_id = running_stream_id(batch)
+        if self._output.has_batch(batch_id, stream_id):
             # The stream died between the ledger and its own commit. Running the batch again restores the state.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with self._output.publish(batch_id) as version:
+        with self._output.publish(batch_id, writer=stream_id) as version:
             batch = materialize(batch)
             arrivals = batch.where(F.col("first").isNull()).drop("first")
             state = batch.where(F.col("first").isNotNull()).select("digest", "first")
