@@ -18,6 +18,9 @@ def labelled_sample(
     column is ignored, and of several labels for one document the worst counts.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min(F.col("quality").cast("int")) > 0).alias("good")).dropna()
-    drawn = statistics.join(verdicts, "doc_id").orderBy(F.xxhash64("doc_id"), *features).limit(limit)
+    labelled, draw = statistics.join(verdicts, "doc_id"), F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
+    # Thinning first bounds what all tasks send together, not only what each one sends.
+    share = (1.1 * limit + 100) / max(labelled.count(), 1)
+    drawn = labelled.where(draw < share).orderBy(draw, *features).limit(limit)
     rows = np.array(drawn.select("good", *features).collect(), float).reshape(-1, 1 + len(features))
     return rows[:, 1:], rows[:, 0] > 0
