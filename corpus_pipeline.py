@@ -9,8 +9,8 @@ gives an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazelake.llm.corpus import row_key, workspace
-from gazelake.llm.exact_dedup import StreamingDeduplicator
+from gazelake.llm.corpus import row_key
+from gazelake.llm.exact_dedup import StreamingDeduplicator, as_source
 from gazelake.llm.jaccard_join import near_duplicate_classes
 from gazelake.llm.queries import END_ID, standard_scanner, standard_tokenizer, with_checksum
 from gazelake.llm.secret_scan import redact_secrets
@@ -37,14 +37,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep exactly one row of each text, that with the largest id. A null id is the smallest; a tie leaves one row.
-
-    The deduplicator is a stream over files, so the documents are first written to the shared folder.
-    """
-    with workspace(spark) as keep:
-        inbox = scratch_folder(spark)
-        docs.select(*DOCUMENT_COLUMNS).write.parquet(inbox)
-        return keep(StreamingDeduplicator(spark, inbox, scratch_folder(spark)).catch_up().survivors())
+    """Keep one row of each text, that with the largest id. A null id is the smallest, and a tie leaves one row."""
+    stream = StreamingDeduplicator(spark, as_source(docs), scratch_folder(spark))
+    return stream.catch_up().survivors().select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

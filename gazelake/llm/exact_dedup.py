@@ -6,6 +6,7 @@ shuffle. A document that hits a digest is compared, byte for byte, with the text
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gazelake.llm.corpus import whole_text
 from gazelake.operators.groups import join_salted
-from gazelake.scratch import materialize, session_settings
+from gazelake.scratch import materialize, scratch_folder, session_settings
 from gazelake.sources.outputs import Output, running_stream_id
 
 _DISK_BACKED_STATE = {
@@ -142,6 +143,18 @@ class StreamingDeduplicator:
         return pairs.where(differing).select("locator", "variant")
 
 
+def as_source(docs: DataFrame) -> str:
+    """A folder from which a table can be streamed: its own if it is one whole Parquet folder, or else a copy."""
+    spark = docs.sparkSession
+    for file in docs.inputFiles()[:1]:
+        folder = unquote(file).rpartition("/")[0]
+        if spark.read.schema(docs.schema).parquet(folder).sameSemantics(docs):
+            return folder
+    copy = scratch_folder(spark)
+    docs.write.parquet(copy)
+    return copy
+
+
 def _locator(documents: DataFrame) -> Column:
     origin = documents.metadataColumn("_metadata")
     # Listings spell one and the same file as file:/a or as file:///a.

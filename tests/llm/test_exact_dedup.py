@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gazelake.llm import queries, sql
-from gazelake.llm.exact_dedup import StreamingDeduplicator
+from gazelake.llm.exact_dedup import StreamingDeduplicator, as_source
 from tests.comparing import assert_same
 from tests.llm.corpora import ODD_ROWS, bag, documents, stored_corpus
 
@@ -67,3 +67,10 @@ def test_a_batch_that_was_recorded_but_not_committed_counts_once(spark, tmp_path
     deliver(spark, [(1, "x")], tmp_path / "inbox")
     stream = StreamingDeduplicator(*place).catch_up()
     assert bag(stream.ledger().select("doc_id", "first_id")) == bag([(3, 3), (4, 3), (1, 3)])
+
+
+def test_only_a_whole_folder_is_streamed_in_place(spark, tmp_path):
+    deliver(spark, [(1, "x"), (2, "y")], tmp_path / "in box")
+    stored = spark.read.parquet(str(tmp_path / "in box"))
+    assert as_source(stored).endswith("/in box")
+    assert bag(spark.read.parquet(as_source(stored.where("doc_id = 2"))).select("doc_id")) == {(2,): 1}
