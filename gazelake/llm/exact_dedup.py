@@ -145,10 +145,10 @@ class StreamingDeduplicator:
 
 def as_source(docs: DataFrame) -> str:
     """A folder from which a table can be streamed: its own if it is one whole Parquet folder, or else a copy."""
-    spark = docs.sparkSession
-    for file in docs.inputFiles()[:1]:
-        folder = unquote(file).rpartition("/")[0]
-        if spark.read.schema(docs.schema).parquet(folder).sameSemantics(docs):
+    spark, files, plan = docs.sparkSession, docs.inputFiles(), docs._jdf.queryExecution().analyzed()
+    if files and plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet":
+        folder = unquote(files[0]).rpartition("/")[0]
+        if set(spark.read.schema(docs.schema).parquet(folder).inputFiles()) == set(files):
             return folder
     copy = scratch_folder(spark)
     docs.write.parquet(copy)
