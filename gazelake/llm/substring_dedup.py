@@ -32,7 +32,8 @@ from gazelake.llm.totals import with_corpus_totals
 from gazelake.scratch import materialize
 
 _ROW = ["doc_id", "row_key"]
-_SPAN_SCHEMA = "doc_id long, row_key long, start long, end long"
+_SPANS = "array<struct<start:long,end:long>>"
+_SPAN_SCHEMA = f"doc_id long, row_key long, spans {_SPANS}"
 
 
 def remove_repeated_substrings(
@@ -57,10 +58,9 @@ def remove_repeated_substrings(
         passages = with_corpus_totals(Shards.of(texts, shard_bytes), tally, "int", ANCHOR_FIGURES, PASSAGE_SCHEMA)
         # A suffix array takes about four times as much memory per byte as the other steps.
         spans = _repeated_spans(materialize(passages), length, max(shard_bytes // 4, 1))
-        spans = keep(spans.groupBy(*_ROW).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+        spans = keep(spans.groupBy(*_ROW).agg(F.flatten(F.collect_list("spans")).alias("spans")))
     marked = texts.select("*", row_key()).join(spans, _ROW, "left")
-    schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, remaining binary"
-    return map_texts(marked, _cut_out, schema)
+    return map_texts(marked, _cut_out, f"doc_id long, n_bytes long, removed {_SPANS}, remaining binary")
 
 
 def _repeated_spans(passages: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -97,8 +97,7 @@ def _search_shard(passages: pa.Table, length: int, buckets: int) -> pa.Table:
     removed[order[repeated]] = True
     positions = np.flatnonzero(removed)
     runs = run_offsets(positions - np.arange(len(positions)), passage_at[positions])
-    spans = origin(positions[runs[:-1]])
-    spans["end"] = spans["start"] + np.diff(runs) + length - 1
+    spans = _spans_by_document(origin(positions[runs[:-1]]), np.diff(runs) + length - 1)
 
     left, bucket = _by_bucket(data, order[~repeated & passages["spread"].to_numpy()[passage]], length, buckets)
     records = np.empty(len(left), _window_record(length))
@@ -107,7 +106,7 @@ def _search_shard(passages: pa.Table, length: int, buckets: int) -> pa.Table:
         records[name] = values
     runs = run_offsets(bucket)
     lists = {"bucket": bucket[runs[:-1]], "windows": binary_column(records, runs)}
-    return pa.concat_tables([pa.table(spans), pa.table(lists)], promote_options="default")
+    return pa.concat_tables([spans, pa.table(lists)], promote_options="default")
 
 
 def _by_bucket(data: np.ndarray, positions: np.ndarray, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +124,19 @@ def _merge_shards(lists: pa.Table, length: int) -> pa.Table:
     runs = [np.frombuffer(windows, _window_record(length)) for windows in lists["windows"].to_pylist()]
     merged = merge_sorted(runs, "window")
     repeats = merged[_after_the_earliest(merged["doc_id"], run_offsets(merged["window"]))]
-    return pa.table({**{name: repeats[name].copy() for name in (*_ROW, "start")}, "end": repeats["start"] + length})
+    return _spans_by_document(repeats, length)
+
+
+def _spans_by_document(origins: dict[str, np.ndarray] | np.ndarray, sizes: np.ndarray | int) -> pa.Table:
+    """One row per document, for spans of the given sizes that begin at ``doc_id``, ``row_key`` and ``start``."""
+    order = np.lexsort([origins[name] for name in _ROW])
+    runs = run_offsets(*[origins[name][order] for name in _ROW])
+    spans = _span_lists(origins["start"][order], (origins["start"] + sizes)[order], runs)
+    return pa.table({**{name: origins[name][order[runs[:-1]]] for name in _ROW}, "spans": spans})
+
+
+def _span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return list_column(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), offsets)
 
 
 def _after_the_earliest(doc_ids: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -144,10 +155,9 @@ def _cut_out(marked: pa.RecordBatch) -> dict[str, pa.Array | np.ndarray]:
     borders = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))
     span_offsets = np.searchsorted(rows, np.arange(len(offsets)))
-    removed = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
     return {
         "doc_id": marked["doc_id"],
         "n_bytes": np.diff(offsets),
-        "removed": list_column(removed, span_offsets),
+        "removed": _span_lists(starts - offsets[rows], ends - offsets[rows], span_offsets),
         "remaining": binary_column(data[stays], offsets - offsets_of(ends - starts)[span_offsets]),
     }
