@@ -88,7 +88,8 @@ class AttentionModel:
         self.counts = np.zeros(self.end_id + 1, np.int64)
         openings = [self._opening(spelling) for spelling in spellings]
         # Openings that no subword has are left out, or they would take probability from the others.
-        used, self._opening_of = np.unique([*openings, shape.openings - 1], return_inverse=True)
+        used, opening_of = np.unique([*openings, shape.openings - 1], return_inverse=True)
+        self._opening_of = opening_of.astype(np.int32)
         square = (shape.width, shape.width)
         self._shapes = [(shape.embedding_rows, shape.width), (shape.context, shape.width), square, square, square]
         self._shapes.append((len(used), shape.width))
@@ -99,18 +100,19 @@ class AttentionModel:
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 512) -> np.ndarray:
         """The log10 probability of each text, its end included. Each id is predicted in exactly one window."""
         smoothed = self.counts + 1
-        within_opening = np.log10(smoothed / np.bincount(self._opening_of, smoothed)[self._opening_of])
+        within_opening = (smoothed / np.bincount(self._opening_of, smoothed)[self._opening_of]).astype(np.float32)
         totals = np.zeros(len(offsets) - 1)
         for windows in self.windows(ids, offsets, batch_windows):
             odds, targets = self._forward(windows.inputs).odds, windows.targets.ravel()
-            chosen = odds.take(self._cells(targets))
-            each = np.log10(chosen / odds.sum(axis=0)) + within_opening.take(targets)
-            np.add.at(totals, windows.text, _row_sums(each.reshape(windows.counted.shape) * windows.counted).ravel())
-        return totals
+            logs = np.log(odds.take(self._cells(targets)) / odds.sum(axis=0) * within_opening.take(targets))
+            per_window = _row_sums(logs.reshape(windows.counted.shape) * windows.counted)
+            np.add.at(totals, windows.text, per_window.ravel().astype(np.float64))
+        return totals / math.log(10)
 
     def trained_on(self, ids: np.ndarray, offsets: np.ndarray, rate: float, batch_windows: int) -> np.ndarray:
         """The parameters after one pass of Adam over all windows of the texts, in random order."""
-        parameters = self.parameters.copy()
+        # An unpickled array brings its own dtype object, with which ``ufunc.at`` is twenty times slower.
+        parameters = self.parameters.copy().view(np.float32)
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
         for step, windows in enumerate(self.windows(ids, offsets, batch_windows, shuffled=True), 1):
             gradient = self.gradient(windows, parameters)
@@ -126,16 +128,15 @@ class AttentionModel:
         lengths = np.diff(offsets)
         counts = lengths // stride + 1
         starts = offsets_of(lead + counts * stride)
-        tape = np.full(starts[-1] + lead + stride, self.end_id, np.int32)
+        tape = np.full(starts[-1], self.end_id, np.min_scalar_type(self.end_id))
         for start, text_ids in zip(starts + lead, np.split(ids, offsets[1:-1])):
             tape[start : start + len(text_ids)] = text_ids
-        spans = sliding_window_view(tape, lead + stride)
-        texts, skipped = owners(counts), ranges(0, counts) * stride
-        order = np.random.default_rng(0).permutation(len(texts)) if shuffled else np.arange(len(texts))
-        for first in range(0, len(order), batch):
-            text, skip = texts[order[first : first + batch]], skipped[order[first : first + batch]]
-            span = spans[starts[text] + skip]
-            yield Windows(span[:, :-1], span[:, lead:], np.arange(stride) <= (lengths[text] - skip)[:, None], text)
+        order = np.random.default_rng(0).permutation(counts.sum()) if shuffled else slice(None)
+        texts, skipped = owners(counts)[order], ranges(0, counts)[order] * stride
+        spans = sliding_window_view(tape, lead + stride)[starts[texts] + skipped]
+        counted = np.tri(stride, dtype=bool).take(lengths[texts] - skipped, axis=0, mode="clip")
+        for chosen in (slice(first, first + batch) for first in range(0, len(texts), batch)):
+            yield Windows(spans[chosen, :-1], spans[chosen, lead:].astype(np.intp), counted[chosen], texts[chosen])
 
     def opening_probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """By window, predicted position and opening: the probability that the next subword opens that way."""
@@ -188,7 +189,7 @@ class AttentionModel:
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
         """Where the openings of the targets lie in a flattened table of openings by positions."""
-        return self._opening_of.take(targets) * len(targets) + np.arange(len(targets))
+        return self._opening_of.take(targets) * len(targets) + np.arange(len(targets), dtype=np.int32)
 
     def _weights(self, parameters: np.ndarray) -> Weights:
         parts, first = [], 0
