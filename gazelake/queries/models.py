@@ -50,7 +50,7 @@ def saccade_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_growth_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """The fitted pupil course of each cohort and trial type, allowing for participants and pictures."""
+    """The fitted pupil course of each cohort and trial type, allowing for participants, pictures and trials."""
     people = read_tables(spark, folder, "recordings", "participants")
     version = modelling.learn_growth_curves(Study.load(spark, folder), *people, fresh_folder(spark, "growth-curves"))
     return version.read("curves")

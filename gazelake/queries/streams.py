@@ -47,7 +47,7 @@ def stream_fixation_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_epoch_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The epochs' pupil medians, revised for each session that new or late samples change."""
+    """The epochs' pupil medians, revised for each trial that new or late samples change."""
     job = EpochTable(read_table(spark, folder, "trial_log"), fresh_folder(spark, "epochs"))
     medians = [f"stim_med_{eye}_pupil_{measure}" for measure in ("size", "norm_fix") for eye in EYES]
     return job.catch_up(_samples(spark, folder)).select(*EPOCH, "stim_n", *medians)
