@@ -1,30 +1,40 @@
 """Scoring documents by how probable they are under models of the corpus itself.
 
-The model proper is the causal self-attention model of ``attention``. A word unigram model gives a baseline.
-Both read texts with A to Z in lower case, and both learn from every document that is not held out.
+The model proper is the causal self-attention model of ``attention``, and a word unigram model gives a baseline.
+Both read a text as its words, with A to Z in lower case, and both learn from every document that is not held out.
+The corpus is tokenized once into a stored table, from which the attention model is trained and then scores.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazelake.llm.arrays import owners
+from gazelake.llm.arrays import (
+    ArrowColumn,
+    binary_column,
+    flat_bytes,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    run_offsets,
+)
 from gazelake.llm.attention import Architecture, AttentionModel
-from gazelake.llm.corpus import MIB, Shards, id_and_text, map_texts, row_key, ship, workspace
+from gazelake.llm.corpus import MIB, Shards, id_and_text, map_texts, ship, workspace
 from gazelake.llm.tokenization import BpeTokenizer
 from gazelake.llm.totals import with_corpus_totals
 from gazelake.llm.words import Words
-from gazelake.operators.groups import join_groups
+from gazelake.scratch import materialize
 
 # Parameters are summed as whole multiples of one over this, so that the order of the sum does not matter.
-_FIXED_POINT = 2**20
+_FIXED_POINT = 2**16
 
 
 @dataclass(frozen=True)
@@ -40,124 +50,153 @@ class Training:
 
 def score_corpus(
     docs: DataFrame, tokenizer: BpeTokenizer, held_out: Column, training: Training = Training()
-) -> DataFrame:
-    """Learn both models from the documents that are not ``held_out``, and score all documents.
+) -> tuple[DataFrame, AttentionModel]:
+    """Learn both models from the documents that are not ``held_out``, and return all scores and the attention model.
+
+    A text's ``n_tokens`` are its words and one end, of which training has ``n_known`` among its ``train_tokens``.
+    ``base_score`` is their log10 probability by their counts with one added to each, all unknown words counting as
+    one more word. ``score`` is the log10 probability of the text under the attention model.
 
-    Returns the columns of :func:`unigram_scores` but ``row_key``, and the attention model's ``score``.
     Every row gives one row and is learned from, be it repeated or without an id, and an empty table gives none.
-    A row for which ``held_out`` is null is not held out. A null or empty text is just its end, and a very long one
-    is scored whole. Equal texts get equal scores. Other columns are ignored.
+    A row for which ``held_out`` is null is not held out; if all are, the model stays as it was drawn. A null or empty
+    text is just its end, and a very long one is scored whole. Equal texts tie. Other columns are ignored.
     """
-    held_out = F.coalesce(held_out, F.lit(False))
-    model = train_attention_model(docs.where(~held_out), tokenizer, training)
-    row = ["doc_id", "row_key"]
-    scores = attention_scores(docs, tokenizer, model).dropDuplicates(row)
-    return join_groups(unigram_scores(docs, held_out, training.shard_bytes), scores, row).drop("row_key")
-
+    with workspace(docs.sparkSession) as keep:
+        encoded = _encode_and_count(docs, tokenizer, held_out, training.shard_bytes)
+        model = AttentionModel(tokenizer.spellings[: tokenizer.size].to_pylist(), training.shape)
+        _train(model, encoded, training)
+        return keep(_with_attention_scores(_with_unigram_scores(encoded.rows), model)), model
 
-def train_attention_model(docs: DataFrame, tokenizer: BpeTokenizer, training: Training = Training()) -> AttentionModel:
-    """Train on every token of the texts. Without texts, the model stays as it was drawn.
 
-    Shards train copies of the model side by side, and the copies are averaged. An average is only good among
-    copies that start from a trained model, so an epoch takes one shard first, then a few, then all the rest.
-    """
-    model = AttentionModel(tokenizer.spellings[: tokenizer.size].to_pylist(), training.shape)
+def score_texts(docs: DataFrame, tokenizer: BpeTokenizer, model: AttentionModel) -> DataFrame:
+    """``doc_id`` and ``score`` of further documents, under a model from :func:`score_corpus`. Nothing is shuffled."""
     shipped = ship(docs.sparkSession, tokenizer)
-    shards = Shards.of(id_and_text(docs), training.shard_bytes)
-    borders = sorted({0, 1, math.isqrt(shards.count), shards.count})
-    with workspace(docs.sparkSession):
-        for _ in range(training.epochs):
-            model.counts[:] = 0
-            for first, end in zip(borders, borders[1:]):
-                wave = Shards(shards.rows.where(F.col("shard").between(first, end - 1)), shards.count)
-                _train_side_by_side(model, wave, shipped, training)
-    return model
-
-
-def _train_side_by_side(model: AttentionModel, shards: Shards, tokenizer: Broadcast, training: Training) -> None:
-    """Replace the model's parameters by the shards' average, and add their subword counts to its own."""
-
-    def train(shard: pa.Table) -> pa.Table:
-        ids, offsets = tokenizer.value.encode(pc.ascii_lower(shard["text"]))
-        parameters = model.trained_on(ids, offsets, training.rate, training.batch_windows)
-        counts = np.append(np.bincount(ids, minlength=model.end_id), shard.num_rows)
-        report = np.concatenate([[1], np.rint(parameters * _FIXED_POINT).astype(np.int64), counts])
-        return pa.table({"slot": np.flatnonzero(report), "value": report[report != 0]})
-
-    summed = shards.apply(train, "slot long, value long").groupBy("slot").agg(F.sum("value").alias("total")).toArrow()
-    totals = np.zeros(1 + len(model.parameters) + len(model.counts), np.int64)
-    totals[summed["slot"].to_numpy()] = summed["total"].to_numpy()
-    copies, parameters, counts = np.split(totals, [1, 1 + len(model.parameters)])
-    if copies[0]:
-        model.parameters = (parameters / (copies * _FIXED_POINT)).astype(np.float32)
-        model.counts += counts
 
+    def score(texts: pa.RecordBatch) -> dict[str, pa.Array | np.ndarray]:
+        ids, offsets = _subword_ids(Words.of(texts["text"]), shipped.value)
+        return {"doc_id": texts["doc_id"], "score": model.log10_probabilities(ids, offsets)}
 
-def attention_scores(docs: DataFrame, tokenizer: BpeTokenizer, model: AttentionModel) -> DataFrame:
-    """Per row ``doc_id``, ``row_key`` and the ``score``, the log10 probability of the text. Nothing is shuffled."""
-    shipped = ship(docs.sparkSession, tokenizer)
+    return map_texts(id_and_text(docs), score, "doc_id long, score double")
 
-    def score(texts: pa.RecordBatch) -> dict[str, pa.Array | np.ndarray]:
-        scores = model.log10_probabilities(*shipped.value.encode(pc.ascii_lower(texts["text"])))
-        return {"doc_id": texts["doc_id"], "row_key": texts["row_key"], "score": scores}
 
-    return map_texts(id_and_text(docs, row_key()), score, "doc_id long, row_key long, score double")
+def _subword_ids(words: Words, tokenizer: BpeTokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts' words, each with a space before it, and their offsets."""
+    ids, offsets = tokenizer.encode(pc.binary_join_element_wise(b" ", words.vocabulary, b""))
+    lengths = np.diff(offsets).take(words.codes)
+    ids = ids.astype(np.min_scalar_type(tokenizer.size))[ranges(offsets.take(words.codes), lengths)]
+    return ids, offsets_of(lengths)[offsets_of(words.counts)]
 
 
-def unigram_scores(docs: DataFrame, held_out: Column, shard_bytes: int = 4 * MIB) -> DataFrame:
-    """Score each text's tokens, its words and one end, by their counts in training with one added to each.
+def _stored_ids(column: ArrowColumn, model: AttentionModel) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(column)
+    kind = np.min_scalar_type(model.end_id)
+    return data.view(kind), offsets // kind.itemsize
 
-    Returns ``doc_id``, ``row_key``, ``held_out``, ``n_tokens``, the ``n_known`` of them that training has, the
-    number of ``train_tokens``, and the log10 probability ``base_score``. All unknown words count as one more word.
-    """
+
+def _encode_and_count(docs: DataFrame, tokenizer: BpeTokenizer, held_out: Column, shard_bytes: int) -> Shards:
+    """Store each document's subword ``ids``, and what the corpus-wide counts say about its words."""
     shards = Shards.of(id_and_text(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")), shard_bytes)
+    shipped = ship(docs.sparkSession, tokenizer)
     figures = {"uses": ("long", np.add), "first_shard": ("int", np.minimum)}
-    schema = "doc_id long, row_key long, held_out boolean, words long, known long, log_counts double, vocabulary long"
-    with workspace(docs.sparkSession) as keep:
-        counted = keep(with_corpus_totals(shards, _WordTally, "binary", figures, schema))
-    learned = ~F.col("held_out")
-    totals = counted.agg(F.count_if(learned), F.sum(F.when(learned, F.col("words"))), F.sum("vocabulary")).first()
-    ends, words, vocabulary = (total or 0 for total in totals)
-    end_known, tokens = min(ends, 1), F.col("words") + 1
-    log_denominator = math.log10(words + ends + vocabulary + end_known + 1)
-    return counted.select(
-        *["doc_id", "row_key", "held_out"],
-        tokens.alias("n_tokens"),
-        (F.col("known") + end_known).alias("n_known"),
-        F.lit(words + ends).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + math.log10(ends + 1) - tokens * log_denominator).alias("base_score"),
-    )
+    sums = "words long, known long, log_counts double, vocabulary long"
+    schema = f"doc_id long, shard long, held_out boolean, {sums}, ids binary"
+    encoded = with_corpus_totals(shards, lambda shard: _WordTally(shard, shipped.value), "binary", figures, schema)
+    return Shards(materialize(encoded), shards.count)
 
 
 class _WordTally:
     """How often a shard's training texts use each of the shard's words."""
 
-    def __init__(self, shard: pa.Table) -> None:
-        self._shard, self._number = shard, shard["shard"][0].as_py()
+    def __init__(self, shard: pa.Table, tokenizer: BpeTokenizer) -> None:
+        self._shard, self._number, self._tokenizer = shard, shard["shard"][0].as_py(), tokenizer
         self._words = Words.of(shard["text"])
-        self._rows = owners(self._words.counts)
 
     def partials(self) -> tuple[np.ndarray, pa.RecordBatch]:
-        learned = ~self._shard["held_out"].to_numpy()[self._rows]
+        learned = np.repeat(~self._shard["held_out"].to_numpy(), self._words.counts)
         uses = np.bincount(self._words.codes[learned], minlength=len(self._words.vocabulary))
         figures = {"uses": uses, "first_shard": np.full(len(uses), self._number, np.int32)}
         return self._words.hashes(), pa.record_batch({"key": self._words.vocabulary, **figures})
 
     def finish(self, totals: Mapping[str, np.ndarray]) -> pa.Table:
         """Sums per document. The first row also has the known words that no earlier shard has, as ``vocabulary``."""
+        rows, known = owners(self._words.counts), totals["uses"] > 0
 
         def per_document(per_word: np.ndarray, kind: type) -> np.ndarray:
-            return np.bincount(self._rows, per_word[self._words.codes], self._shard.num_rows).astype(kind)
+            return np.bincount(rows, per_word.take(self._words.codes), self._shard.num_rows).astype(kind)
 
-        known = totals["uses"] > 0
         vocabulary = np.zeros(self._shard.num_rows, np.int64)
         vocabulary[0] = np.count_nonzero(known & (totals["first_shard"] == self._number))
         return pa.table(
             {
-                **{name: self._shard[name] for name in ("doc_id", "row_key", "held_out")},
+                **{name: self._shard[name] for name in ("doc_id", "shard", "held_out")},
                 "words": self._words.counts,
                 "known": per_document(known, np.int64),
                 "log_counts": per_document(np.log10(totals["uses"] + 1), np.float64),
                 "vocabulary": vocabulary,
+                "ids": binary_column(*_subword_ids(self._words, self._tokenizer)),
             }
         )
+
+
+def _with_unigram_scores(encoded: DataFrame) -> DataFrame:
+    learned = ~F.col("held_out")
+    totals = encoded.agg(F.count_if(learned), F.sum(F.when(learned, F.col("words"))), F.sum("vocabulary")).first()
+    ends, words, vocabulary = (total or 0 for total in totals)
+    end_known, tokens = min(ends, 1), F.col("words") + 1
+    log_denominator = math.log10(words + ends + vocabulary + end_known + 1)
+    return encoded.select(
+        *["doc_id", "held_out"],
+        tokens.alias("n_tokens"),
+        (F.col("known") + end_known).alias("n_known"),
+        F.lit(words + ends).cast("long").alias("train_tokens"),
+        (F.col("log_counts") + math.log10(ends + 1) - tokens * log_denominator).alias("base_score"),
+        "ids",
+    )
+
+
+def _train(model: AttentionModel, encoded: Shards, training: Training) -> None:
+    """Shards train copies of the model side by side, and the copies are averaged.
+
+    An average is only good among copies that start from a trained model, so an epoch takes one shard first,
+    then a few, then all the rest.
+    """
+    borders = sorted({0, 1, math.isqrt(encoded.count), encoded.count})
+    for _ in range(training.epochs):
+        model.counts[:] = 0
+        for first, end in pairwise(borders):
+            wave = encoded.rows.where(~F.col("held_out") & F.col("shard").between(first, end - 1))
+            _train_side_by_side(model, wave.select("shard", "ids"), training)
+
+
+def _train_side_by_side(model: AttentionModel, wave: DataFrame, training: Training) -> None:
+    """Replace the parameters by the shards' average, weighted by their steps, and add up the subword counts."""
+    slots = 1 + len(model.parameters) + len(model.counts)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        report = np.zeros(slots, np.int64)
+        runs = (batch[slice(*run)] for batch in batches for run in pairwise(run_offsets(batch["shard"].to_numpy())))
+        for _, parts in groupby(runs, lambda run: run["shard"][0].as_py()):
+            ids, offsets = _stored_ids(pa.Table.from_batches(parts)["ids"], model)
+            parameters = model.trained_on(ids, offsets, training.rate, training.batch_windows)
+            steps = 1 + len(ids) // (training.batch_windows * model.shape.stride)
+            weighted = steps * np.rint(parameters * _FIXED_POINT).astype(np.int64)
+            report += np.concatenate([[steps], weighted, np.bincount(ids, minlength=model.end_id), [len(offsets) - 1]])
+        yield pa.record_batch({"slot": np.flatnonzero(report), "value": report[report != 0]})
+
+    summed = wave.mapInArrow(train, "slot long, value long").groupBy("slot").agg(F.sum("value").alias("sum")).toArrow()
+    totals = np.zeros(slots, np.int64)
+    totals[summed["slot"].to_numpy()] = summed["sum"].to_numpy()
+    steps, parameters, counts = np.split(totals, [1, 1 + len(model.parameters)])
+    if steps[0]:
+        model.parameters = (parameters / (steps * _FIXED_POINT)).astype(np.float32)
+        model.counts += counts
+
+
+def _with_attention_scores(encoded: DataFrame, model: AttentionModel) -> DataFrame:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in portions(flat_bytes(batch["ids"])[1], 4 * MIB):
+                scores = model.log10_probabilities(*_stored_ids(batch["ids"][portion], model))
+                yield batch[portion].drop_columns("ids").append_column("score", pa.array(scores))
+
+    return encoded.mapInArrow(score, f"{encoded.drop('ids').schema.toNullable().toDDL()}, score double")

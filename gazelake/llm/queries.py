@@ -96,7 +96,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a unigram and an attention model, with a seventh held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    return score_corpus(read_table(spark, folder, "documents"), standard_tokenizer(), held_out)
+    scores, _ = score_corpus(read_table(spark, folder, "documents"), standard_tokenizer(), held_out)
+    return scores
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gazelake.llm.arrays import offsets_of
 from gazelake.llm.attention import Architecture, AttentionModel
-from gazelake.llm.lm_scoring import Training, score_corpus, train_attention_model
+from gazelake.llm.lm_scoring import Training, score_corpus, score_texts
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 
 SMALL = Architecture(context=5, overlap=2, width=4, embedding_rows=16)
@@ -78,8 +78,9 @@ def test_attention_learns_what_the_last_token_alone_cannot_tell():
 
 def test_training_reads_every_token_however_the_input_is_partitioned(spark, tokenizer, library_tokenizer):
     rows, training = [(number, prose(number, 80)) for number in range(100)], Training(shard_bytes=10_000)
-    one, other = (train_attention_model(documents(spark, rows).repartition(n), tokenizer, training) for n in (1, 4))
-    assert one.counts.sum() == sum(len(library_tokenizer.encode(text).ids) + 1 for _, text in rows)
+    docs = documents(spark, rows)
+    (_, one), (_, other) = (score_corpus(docs.repartition(n), tokenizer, F.lit(False), training) for n in (1, 4))
+    assert one.counts.sum() == sum(len(library_tokenizer.encode(f" {text}").ids) + 1 for _, text in rows)
     assert np.array_equal(one.parameters, other.parameters)
 
 
@@ -88,10 +89,11 @@ def test_held_out_text_in_order_beats_the_same_words_shuffled(spark, tokenizer):
     rows = [(number, " ".join(words[number % 13 :])) for number in range(300)]
     rows += [(-1, " ".join(words)), (-2, " ".join(draw.sample(words, len(words))))]
     training = Training(batch_windows=16, shard_bytes=40_000)
-    scored = score_corpus(documents(spark, rows), tokenizer, F.col("doc_id") < 0, training)
+    scored, model = score_corpus(documents(spark, rows), tokenizer, F.col("doc_id") < 0, training)
     shuffled, ordered, *_ = sorted(scored.collect())
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert 0 > ordered.score > shuffled.score + 50
+    assert score_texts(documents(spark, rows[-1:]), tokenizer, model).first().score == pytest.approx(shuffled.score)
 
 
 @pytest.mark.parametrize(
@@ -105,6 +107,6 @@ def test_every_row_is_scored_and_the_baseline_is_that_of_plain_counts(spark, tok
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
         expected.append((doc_id, held_out, len(own), sum(token in counts for token in own), total, round(base, 5)))
     held_out = F.col("doc_id") >= held_out_from
-    scored = score_corpus(documents(spark, rows), tokenizer, held_out, Training(shard_bytes=60_000)).collect()
+    scored = score_corpus(documents(spark, rows), tokenizer, held_out, Training(shard_bytes=60_000))[0].collect()
     assert Counter((*row[:5], round(row.base_score, 5)) for row in scored) == Counter(expected)
     assert all(-math.inf < row.score < 0 for row in scored)
