@@ -9,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from gazelake.llm.arrays import flat_bytes, portions
@@ -49,11 +49,20 @@ class Shards:
     @classmethod
     def of(cls, texts: DataFrame, shard_bytes: int) -> "Shards":
         count = shard_count(texts, "text", shard_bytes)
-        return cls(texts.select("*", row_key()).withColumn("shard", F.pmod("row_key", F.lit(count))), count)
+        shard = F.pmod("row_key", F.lit(count)).cast("int")
+        return cls(texts.select("*", row_key()).withColumn("shard", shard), count)
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run a function on each shard that has rows."""
-        return self.rows.groupBy("shard").applyInArrow(lambda shard: function(in_stable_order(shard)), schema)
+        shards = grouped_evenly(self.rows, "shard", self.count)
+        return shards.applyInArrow(lambda shard: function(in_stable_order(shard)), schema)
+
+
+def grouped_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by an int column from 0 to below ``count``. The groups are dealt to the tasks in turn, because
+    hashing so few keys would give some tasks several times their share."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(count, partitions), number).groupBy(number)
 
 
 def shard_count(rows: DataFrame, content: str, shard_bytes: int) -> int:

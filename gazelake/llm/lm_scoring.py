@@ -99,7 +99,7 @@ def _encode_and_count(docs: DataFrame, tokenizer: BpeTokenizer, held_out: Column
     shipped = ship(docs.sparkSession, tokenizer)
     figures = {"uses": ("long", np.add), "first_shard": ("int", np.minimum)}
     sums = "words long, known long, log_counts double, vocabulary long"
-    schema = f"doc_id long, shard long, held_out boolean, {sums}, ids binary"
+    schema = f"doc_id long, shard int, held_out boolean, {sums}, ids binary"
     encoded = with_corpus_totals(shards, lambda shard: _WordTally(shard, shipped.value), "binary", figures, schema)
     return Shards(materialize(encoded), shards.count)
 

@@ -25,7 +25,7 @@ from gazelake.llm.arrays import (
     run_offsets,
     scramble,
 )
-from gazelake.llm.corpus import MIB, Shards, id_and_text, map_texts, row_key, shard_count, workspace
+from gazelake.llm.corpus import MIB, Shards, grouped_evenly, id_and_text, map_texts, row_key, shard_count, workspace
 from gazelake.llm.passages import ANCHOR_FIGURES, PASSAGE_SCHEMA, AnchorTally
 from gazelake.llm.suffix_arrays import common_prefixes, merge_sorted, suffix_array
 from gazelake.llm.totals import with_corpus_totals
@@ -65,10 +65,11 @@ def remove_repeated_substrings(
 
 def _repeated_spans(passages: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     shards = shard_count(passages, "content", shard_bytes)
-    sharded = passages.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards))).drop("home").groupBy("shard")
-    schema = f"{_SPAN_SCHEMA}, bucket long, windows binary"
+    dealt = passages.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards)).cast("int")).drop("home")
+    sharded = grouped_evenly(dealt, "shard", shards)
+    schema = f"{_SPAN_SCHEMA}, bucket int, windows binary"
     searched = materialize(sharded.applyInArrow(lambda shard: _search_shard(shard, length, shards), schema))
-    lists = searched.where(F.col("bucket").isNotNull()).select("bucket", "windows").groupBy("bucket")
+    lists = grouped_evenly(searched.where(F.col("bucket").isNotNull()).select("bucket", "windows"), "bucket", shards)
     across = lists.applyInArrow(lambda bucket: _merge_shards(bucket, length), _SPAN_SCHEMA)
     return searched.where(F.col("bucket").isNull()).select(*across.columns).union(across)
 
@@ -114,7 +115,7 @@ def _by_bucket(data: np.ndarray, positions: np.ndarray, length: int, buckets: in
     words, hashes = eight_byte_words(data), np.zeros(len(positions), np.uint64)
     for distance in range(0, length, 8):
         hashes = scramble(hashes + (words[positions + distance] & np.uint64(256 ** min(length - distance, 8) - 1)))
-    bucket = (hashes % buckets).astype(np.int64)
+    bucket = (hashes % buckets).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     return positions[order], bucket[order]
 

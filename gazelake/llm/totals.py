@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gazelake.llm.arrays import flat_values, list_column, run_offsets
-from gazelake.llm.corpus import Shards, in_stable_order
+from gazelake.llm.corpus import Shards, grouped_evenly, in_stable_order
 
 # For each figure its Spark type, and np.add or np.minimum. A sum stops at the largest value of its type.
 Figures = Mapping[str, tuple[str, np.ufunc]]
@@ -46,8 +46,8 @@ def with_corpus_totals(
         order, bucket = by_bucket(hashes)
         offsets = run_offsets(bucket)
         lists = {name: list_column(partials[name].take(order), offsets) for name in ("key", *figures)}
-        sender = np.full(len(offsets) - 1, shard["shard"][0].as_py())
-        return pa.table({"shard": sender, "bucket": bucket[offsets[:-1]].astype(np.int64), **lists})
+        sender = np.full(len(offsets) - 1, shard["shard"][0].as_py(), np.int32)
+        return pa.table({"shard": sender, "bucket": bucket[offsets[:-1]].astype(np.int32), **lists})
 
     def answer(questions: pa.Table) -> pa.Table:
         keys, offsets = flat_values(questions["key"])
@@ -67,10 +67,10 @@ def with_corpus_totals(
         return tallied.finish({name: flat_values(answers[name])[0].to_numpy()[place] for name in figures})
 
     lists = ", ".join(f"{name} array<{kind}>" for name, (kind, _) in figures.items())
-    texts = shards.rows.groupBy("shard")
-    questions = texts.applyInArrow(ask, f"shard long, bucket long, key array<{key_type}>, {lists}")
-    answers = questions.groupBy("bucket").applyInArrow(answer, f"shard long, bucket long, {lists}")
-    return texts.cogroup(answers.groupBy("shard")).applyInArrow(finish, schema)
+    texts = grouped_evenly(shards.rows, "shard", shards.count)
+    questions = texts.applyInArrow(ask, f"shard int, bucket int, key array<{key_type}>, {lists}")
+    answers = grouped_evenly(questions, "bucket", buckets).applyInArrow(answer, f"shard int, bucket int, {lists}")
+    return texts.cogroup(grouped_evenly(answers, "shard", shards.count)).applyInArrow(finish, schema)
 
 
 def _total_by_code(codes: np.ndarray, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
