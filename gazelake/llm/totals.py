@@ -2,20 +2,28 @@
 
 This is ``groupBy(key).agg(...)`` joined back to the rows, for keys as numerous as the words of the corpus.
 A shard sums up its own keys first, and sends them as one array per bucket of keys instead of one row per key.
-The answers come back in the same order and need no key at all. A bucket gets about as many keys as a shard
-has, and even the most frequent key adds only one entry per shard to it. The texts are shuffled once.
+The answers come back in the same order and need no key at all. The texts are shuffled once.
+
+There are about as many buckets as shards, so a bucket gets about as many keys as a shard has. With more than
+``FAN_OUT`` shards the arrays would get short, so the sums are then formed in several levels, like a tree
+aggregation. Even the most frequent key thus adds at most ``FAN_OUT`` entries to any one task's group.
 """
 
+import itertools
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from gazelake.llm.arrays import flat_values, list_column, run_offsets
 from gazelake.llm.corpus import Shards, grouped_evenly, in_stable_order
 
+FAN_OUT = 4096
+
 # For each figure its Spark type, and np.add or np.minimum. A sum stops at the largest value of its type.
 Figures = Mapping[str, tuple[str, np.ufunc]]
 
@@ -34,47 +42,92 @@ def with_corpus_totals(
     shards: Shards, tally: Callable[[pa.Table], Tally], key_type: str, figures: Figures, schema: str
 ) -> DataFrame:
     """Tally every shard, total the figures by key, and let every shard finish with those totals."""
-    buckets = shards.count
-
-    def by_bucket(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        return order, bucket[order]
-
-    def ask(shard: pa.Table) -> pa.Table:
-        hashes, partials = tally(in_stable_order(shard)).partials()
-        order, bucket = by_bucket(hashes)
-        offsets = run_offsets(bucket)
-        lists = {name: list_column(partials[name].take(order), offsets) for name in ("key", *figures)}
-        sender = np.full(len(offsets) - 1, shard["shard"][0].as_py(), np.int32)
-        return pa.table({"shard": sender, "bucket": bucket[offsets[:-1]].astype(np.int32), **lists})
-
-    def answer(questions: pa.Table) -> pa.Table:
-        keys, offsets = flat_values(questions["key"])
-        codes = keys.dictionary_encode().indices.to_numpy().astype(np.intp)
-        lists = {
-            name: list_column(_total_by_code(codes, flat_values(questions[name])[0].to_numpy(), combine), offsets)
-            for name, (_, combine) in figures.items()
-        }
-        return pa.table({"shard": questions["shard"], "bucket": questions["bucket"], **lists})
-
-    def finish(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        tallied = tally(in_stable_order(shard))
-        order, _ = by_bucket(tallied.partials()[0])
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        answers = answers.sort_by("bucket")
-        return tallied.finish({name: flat_values(answers[name])[0].to_numpy()[place] for name in figures})
-
-    lists = ", ".join(f"{name} array<{kind}>" for name, (kind, _) in figures.items())
-    texts = grouped_evenly(shards.rows, "shard", shards.count)
-    questions = texts.applyInArrow(ask, f"shard int, bucket int, key array<{key_type}>, {lists}")
-    answers = grouped_evenly(questions, "bucket", buckets).applyInArrow(answer, f"shard int, bucket int, {lists}")
-    return texts.cogroup(grouped_evenly(answers, "shard", shards.count)).applyInArrow(finish, schema)
-
-
-def _total_by_code(codes: np.ndarray, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
-    largest = np.iinfo(values.dtype).max
-    totals = np.full(len(codes), largest if combine is np.minimum else 0, np.int64)
-    combine.at(totals, codes, values.astype(np.int64))
-    return np.minimum(totals, largest).astype(values.dtype)[codes]
+    levels = next(levels for levels in itertools.count(1) if FAN_OUT**levels >= shards.count)
+    fan_out = next(fan_out for fan_out in itertools.count(1) if fan_out**levels >= shards.count)
+    tree = _Tree(levels, fan_out, key_type, figures)
+    return tree.finished(shards.rows, lambda shard: tally(in_stable_order(shard)), 0, schema)
+
+
+@dataclass(frozen=True)
+class _Tree:
+    """Shards and buckets are numbered with one digit per level. Each level takes a key from the group that has it
+    to the one whose number has that digit of the key's bucket instead."""
+
+    levels: int
+    fan_out: int
+    key_type: str
+    figures: Figures
+
+    def finished(self, rows: DataFrame, tally: Callable[[pa.Table], Tally], level: int, schema: str) -> DataFrame:
+        """What the groups of a level make of the totals of their keys, which they get from the next level."""
+        is_last = level + 1 == self.levels
+        answer_schema = "shard int, sender int, " + ", ".join(f"{n} array<{t}>" for n, (t, _) in self.figures.items())
+        question_schema = f"{answer_schema}, key array<{self.key_type}>" + ("" if is_last else ", route array<int>")
+
+        def ask(group: pa.Table) -> pa.Table:
+            hashes, partials = tally(group).partials()
+            if not is_last:
+                route = hashes // self.fan_out % self.fan_out ** (self.levels - level - 1)
+                partials = partials.append_column("route", pa.array(route.astype(np.int32)))
+            order, digits = self._by_digit(hashes)
+            offsets, sender, unit = run_offsets(digits), group["shard"][0].as_py(), self.fan_out**level
+            receivers = sender + (digits[offsets[:-1]].astype(np.int32) - sender // unit % self.fan_out) * unit
+            lists = {name: list_column(partials[name].take(order), offsets) for name in partials.column_names}
+            return pa.table({"shard": receivers, "sender": np.full_like(receivers, sender), **lists})
+
+        def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
+            tallied, answers = tally(group), answers.sort_by("sender")
+            order, _ = self._by_digit(tallied.partials()[0])
+            place = np.empty_like(order)
+            place[order] = np.arange(len(order))
+            return tallied.finish({name: flat_values(answers[name])[0].to_numpy()[place] for name in self.figures})
+
+        groups, bucket = self._grouped(rows), partial(_Bucket, figures=self.figures)
+        questions = groups.applyInArrow(ask, question_schema)
+        if is_last:
+            answers = self._grouped(questions).applyInArrow(lambda asked: bucket(asked).answers(), answer_schema)
+        else:
+            answers = self.finished(questions, bucket, level + 1, answer_schema)
+        return groups.cogroup(self._grouped(answers)).applyInArrow(finish, schema)
+
+    def _grouped(self, rows: DataFrame) -> GroupedData:
+        return grouped_evenly(rows, "shard", self.fan_out**self.levels)
+
+    def _by_digit(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        digits = (hashes % self.fan_out).astype(np.min_scalar_type(self.fan_out))
+        order = np.argsort(digits, kind="stable")
+        return order, digits[order]
+
+
+class _Bucket:
+    """The keys that reached one bucket, summed up. Below the last level it is a tally in its turn."""
+
+    def __init__(self, questions: pa.Table, figures: Figures) -> None:
+        self._questions = questions.sort_by("sender")
+        self._keys, self._offsets = flat_values(self._questions["key"])
+        codes = self._keys.dictionary_encode().indices.to_numpy().astype(np.int64)
+        if "route" in questions.column_names:
+            codes = np.unique(codes << 32 | self._values("route"), return_inverse=True)[1]
+        self._codes = codes
+        self._sums = {name: self._combined(self._values(name), combine) for name, (_, combine) in figures.items()}
+
+    def partials(self) -> tuple[np.ndarray, pa.RecordBatch]:
+        _, firsts = np.unique(self._codes, return_index=True)
+        return self._values("route")[firsts], pa.record_batch({"key": self._keys.take(firsts), **self._sums})
+
+    def finish(self, totals: Mapping[str, np.ndarray]) -> pa.Table:
+        lists = {name: list_column(values[self._codes], self._offsets) for name, values in totals.items()}
+        return pa.table({"shard": self._questions["sender"], "sender": self._questions["shard"], **lists})
+
+    def answers(self) -> pa.Table:
+        """At the last level, a bucket's own sums are the totals."""
+        return self.finish(self._sums)
+
+    def _values(self, name: str) -> np.ndarray:
+        return flat_values(self._questions[name])[0].to_numpy()
+
+    def _combined(self, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
+        largest = np.iinfo(values.dtype).max
+        sums = np.full(self._codes.max() + 1, largest if combine is np.minimum else 0, np.int64)
+        combine.at(sums, self._codes, values.astype(np.int64))
+        return np.minimum(sums, largest).astype(values.dtype)

@@ -21,11 +21,11 @@ class Words:
     @classmethod
     def of(cls, texts: ArrowColumn) -> "Words":
         pieces, offsets = flat_values(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
-        encoded = pieces.cast(pa.binary()).dictionary_encode()
         # White space at either end of a text leaves an empty piece.
-        empty = np.flatnonzero(pc.binary_length(pieces).to_numpy() == 0)
-        counts = np.diff(offsets - np.searchsorted(empty, offsets))
-        return cls(encoded.dictionary, np.delete(encoded.indices.to_numpy(), empty), counts)
+        is_word = pc.binary_length(pieces).to_numpy() > 0
+        counts = np.diff(offsets - np.searchsorted(np.flatnonzero(~is_word), offsets))
+        encoded = (pieces if is_word.all() else pieces.filter(is_word)).cast(pa.binary()).dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word of the vocabulary, the same in every process."""
