@@ -6,6 +6,7 @@ frequent enough to be spread over several shards is left once in each. The shard
 are merged by binary search, after which only the earliest of all stays. Every decision compares the bytes.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -35,6 +36,10 @@ _ROW = ["doc_id", "row_key"]
 _SPANS = "array<struct<start:long,end:long>>"
 _SPAN_SCHEMA = f"doc_id long, row_key long, spans {_SPANS}"
 
+# Where a window stands. Without the window's bytes, the origins from this many shards fit into one task.
+_ORIGIN = np.dtype([("doc_id", "<i8"), ("row_key", "<i8"), ("start", "<i8")])
+_SHARDS_PER_GROUP = 8
+
 
 def remove_repeated_substrings(
     docs: DataFrame, length: int = 50, shard_bytes: int = 4 * MIB, crowd: int = 256
@@ -70,12 +75,14 @@ def _repeated_spans(passages: DataFrame, length: int, shard_bytes: int) -> DataF
     schema = f"{_SPAN_SCHEMA}, bucket int, windows binary"
     searched = materialize(sharded.applyInArrow(lambda shard: _search_shard(shard, length, shards), schema))
     lists = grouped_evenly(searched.where(F.col("bucket").isNotNull()).select("bucket", "windows"), "bucket", shards)
-    across = lists.applyInArrow(lambda bucket: _merge_shards(bucket, length), _SPAN_SCHEMA)
+    groups = math.ceil(shards / _SHARDS_PER_GROUP)
+    repeats = lists.applyInArrow(lambda bucket: _merge_shards(bucket, length, groups), "group int, origins binary")
+    across = grouped_evenly(repeats, "group", groups).applyInArrow(lambda group: _gather(group, length), _SPAN_SCHEMA)
     return searched.where(F.col("bucket").isNull()).select(*across.columns).union(across)
 
 
 def _window_record(length: int) -> np.dtype:
-    return np.dtype([("window", f"S{length}"), ("doc_id", "<i8"), ("row_key", "<i8"), ("start", "<i8")])
+    return np.dtype([("window", f"S{length}"), ("origin", _ORIGIN)])
 
 
 def _search_shard(passages: pa.Table, length: int, buckets: int) -> pa.Table:
@@ -89,22 +96,22 @@ def _search_shard(passages: pa.Table, length: int, buckets: int) -> pa.Table:
     order, passage = order[whole], passage[whole]
     repeated = _after_the_earliest(passages["doc_id"].to_numpy()[passage], run_offsets(window_number[whole]))
 
-    def origin(positions: np.ndarray) -> dict[str, np.ndarray]:
+    def origins(positions: np.ndarray) -> np.ndarray:
         found = passage_at[positions]
-        row = {name: passages[name].to_numpy()[found] for name in (*_ROW, "start")}
-        return row | {"start": row["start"] + positions - offsets[found]}
+        places = np.rec.fromarrays([passages[name].to_numpy()[found] for name in _ORIGIN.names], _ORIGIN)
+        places["start"] += positions - offsets[found]
+        return places
 
     removed = np.zeros(len(data), bool)
     removed[order[repeated]] = True
     positions = np.flatnonzero(removed)
     runs = run_offsets(positions - np.arange(len(positions)), passage_at[positions])
-    spans = _spans_by_document(origin(positions[runs[:-1]]), np.diff(runs) + length - 1)
+    spans = _spans_by_document(origins(positions[runs[:-1]]), np.diff(runs) + length - 1)
 
     left, bucket = _by_bucket(data, order[~repeated & passages["spread"].to_numpy()[passage]], length, buckets)
     records = np.empty(len(left), _window_record(length))
     records["window"] = sliding_window_view(data, length)[left].view(f"S{length}").ravel()
-    for name, values in origin(left).items():
-        records[name] = values
+    records["origin"] = origins(left)
     runs = run_offsets(bucket)
     lists = {"bucket": bucket[runs[:-1]], "windows": binary_column(records, runs)}
     return pa.concat_tables([spans, pa.table(lists)], promote_options="default")
@@ -120,20 +127,31 @@ def _by_bucket(data: np.ndarray, positions: np.ndarray, length: int, buckets: in
     return positions[order], bucket[order]
 
 
-def _merge_shards(lists: pa.Table, length: int) -> pa.Table:
-    """The spans of those windows that another shard has in an earlier document."""
+def _merge_shards(lists: pa.Table, length: int, groups: int) -> pa.Table:
+    """The origins of those windows that another shard has in an earlier document, by groups of documents."""
     runs = [np.frombuffer(windows, _window_record(length)) for windows in lists["windows"].to_pylist()]
     merged = merge_sorted(runs, "window")
-    repeats = merged[_after_the_earliest(merged["doc_id"], run_offsets(merged["window"]))]
-    return _spans_by_document(repeats, length)
+    repeats = merged["origin"][_after_the_earliest(merged["origin"]["doc_id"], run_offsets(merged["window"]))]
+    repeats = repeats[np.argsort(repeats["row_key"] % groups)]
+    group = (repeats["row_key"] % groups).astype(np.int32)
+    offsets = run_offsets(group)
+    return pa.table({"group": group[offsets[:-1]], "origins": binary_column(repeats, offsets)})
+
+
+def _gather(group: pa.Table, length: int) -> pa.Table:
+    """Join the consecutive windows of a document, which the buckets had scattered, into spans again."""
+    origins = flat_bytes(group["origins"])[0].view(_ORIGIN)
+    origins = origins[np.lexsort([origins[name] for name in reversed(_ORIGIN.names)])]
+    runs = run_offsets(origins["doc_id"], origins["row_key"], origins["start"] - np.arange(len(origins)))
+    return _spans_by_document(origins[runs[:-1]], np.diff(runs) + length - 1)
 
 
-def _spans_by_document(origins: dict[str, np.ndarray] | np.ndarray, sizes: np.ndarray | int) -> pa.Table:
-    """One row per document, for spans of the given sizes that begin at ``doc_id``, ``row_key`` and ``start``."""
+def _spans_by_document(origins: np.ndarray, sizes: np.ndarray) -> pa.Table:
     order = np.lexsort([origins[name] for name in _ROW])
-    runs = run_offsets(*[origins[name][order] for name in _ROW])
-    spans = _span_lists(origins["start"][order], (origins["start"] + sizes)[order], runs)
-    return pa.table({**{name: origins[name][order[runs[:-1]]] for name in _ROW}, "spans": spans})
+    origins, sizes = origins[order], sizes[order]
+    runs = run_offsets(origins["doc_id"], origins["row_key"])
+    spans = _span_lists(origins["start"].copy(), origins["start"] + sizes, runs)
+    return pa.table({**{name: origins[name][runs[:-1]] for name in _ROW}, "spans": spans})
 
 
 def _span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
