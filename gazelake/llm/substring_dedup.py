@@ -7,7 +7,8 @@ are merged by binary search, after which only the earliest of all stays. Every d
 """
 
 import math
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from gazelake.llm.arrays import (
 )
 from gazelake.llm.corpus import MIB, Shards, grouped_evenly, id_and_text, map_texts, row_key, shard_count, workspace
 from gazelake.llm.passages import ANCHOR_FIGURES, PASSAGE_SCHEMA, AnchorTally
+from gazelake.llm.routing import Routing
 from gazelake.llm.suffix_arrays import common_prefixes, merge_sorted, suffix_array
 from gazelake.llm.totals import with_corpus_totals
 from gazelake.scratch import materialize
@@ -35,6 +37,7 @@ from gazelake.scratch import materialize
 _ROW = ["doc_id", "row_key"]
 _SPANS = "array<struct<start:long,end:long>>"
 _SPAN_SCHEMA = f"doc_id long, row_key long, spans {_SPANS}"
+_LIST_SCHEMA = "shard int, windows binary"
 
 # Where a window stands. Without the window's bytes, the origins from this many shards fit into one task.
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("row_key", "<i8"), ("start", "<i8")])
@@ -69,25 +72,66 @@ def remove_repeated_substrings(
 
 
 def _repeated_spans(passages: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    shards = shard_count(passages, "content", shard_bytes)
-    dealt = passages.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards)).cast("int")).drop("home")
-    sharded = grouped_evenly(dealt, "shard", shards)
-    schema = f"{_SPAN_SCHEMA}, bucket int, windows binary"
-    searched = materialize(sharded.applyInArrow(lambda shard: _search_shard(shard, length, shards), schema))
-    lists = grouped_evenly(searched.where(F.col("bucket").isNotNull()).select("bucket", "windows"), "bucket", shards)
-    groups = math.ceil(shards / _SHARDS_PER_GROUP)
-    repeats = lists.applyInArrow(lambda bucket: _merge_shards(bucket, length, groups), "group int, origins binary")
-    across = grouped_evenly(repeats, "group", groups).applyInArrow(lambda group: _gather(group, length), _SPAN_SCHEMA)
-    return searched.where(F.col("bucket").isNull()).select(*across.columns).union(across)
-
-
-def _window_record(length: int) -> np.dtype:
-    return np.dtype([("window", f"S{length}"), ("origin", _ORIGIN)])
-
-
-def _search_shard(passages: pa.Table, length: int, buckets: int) -> pa.Table:
+    routing = Routing.among(shard_count(passages, "content", shard_bytes))
+    merging = _Merging(routing, length, math.ceil(routing.groups / _SHARDS_PER_GROUP))
+    dealt = passages.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(routing.groups)).cast("int")).drop("home")
+    schema = f"{_SPAN_SCHEMA}, {_LIST_SCHEMA}"
+    rows = searched = materialize(routing.grouped(dealt).applyInArrow(lambda shard: _search(shard, merging), schema))
+    repeats = []
+    for level in range(routing.levels):
+        rows = merging.merged(rows.dropna(subset="shard").select("shard", "windows"), level)
+        if level + 1 < routing.levels:
+            rows = materialize(rows)
+        repeats.append(rows.dropna(subset="group").select("group", "origins"))
+    by_documents = grouped_evenly(reduce(DataFrame.union, repeats), "group", merging.document_groups)
+    across = by_documents.applyInArrow(lambda group: _gather(group, length), _SPAN_SCHEMA)
+    return searched.where(F.col("shard").isNull()).select(*across.columns).union(across)
+
+
+@dataclass(frozen=True)
+class _Merging:
+    """Brings together, from all shards, the sorted lists of those windows that are spread over several."""
+
+    routing: Routing
+    length: int
+    document_groups: int
+
+    @property
+    def record(self) -> np.dtype:
+        return np.dtype([("window", f"S{self.length}"), ("origin", _ORIGIN)])
+
+    def lists(self, records: np.ndarray, sender: int, level: int) -> pa.Table:
+        """Deal sorted records into sorted lists, by a hash of all bytes of their windows."""
+        words, hashes = eight_byte_words(records.view(np.uint8)), np.zeros(len(records), np.uint64)
+        for start in range(0, self.length, 8):
+            within_window = np.uint64(256 ** min(self.length - start, 8) - 1)
+            hashes = scramble(hashes + (words[start :: records.itemsize] & within_window))
+        order, offsets, receivers = self.routing.deal(hashes, sender, level)
+        return pa.table({"shard": receivers, "windows": binary_column(records[order], offsets)})
+
+    def merged(self, lists: DataFrame, level: int) -> DataFrame:
+        """Two kinds of rows: by ``group`` of documents, the ``origins`` of the windows that another list has in an
+        earlier document; and lists of the other windows, if a further level follows."""
+        is_last = level + 1 == self.routing.levels
+
+        def merge(received: pa.Table) -> pa.Table:
+            runs = [np.frombuffer(run, self.record) for run in received["windows"].to_pylist()]
+            merged = merge_sorted(runs, "window")
+            repeated = _after_the_earliest(merged["origin"]["doc_id"], run_offsets(merged["window"]))
+            origins = merged["origin"][repeated]
+            origins = origins[np.argsort(origins["row_key"] % self.document_groups)]
+            group = (origins["row_key"] % self.document_groups).astype(np.int32)
+            offsets = run_offsets(group)
+            repeats = pa.table({"group": group[offsets[:-1]], "origins": binary_column(origins, offsets)})
+            onward = self.lists(merged[:0] if is_last else merged[~repeated], received["shard"][0].as_py(), level + 1)
+            return pa.concat_tables([repeats, onward], promote_options="default")
+
+        return self.routing.grouped(lists).applyInArrow(merge, f"group int, origins binary, {_LIST_SCHEMA}")
+
+
+def _search(passages: pa.Table, merging: _Merging) -> pa.Table:
     """Two kinds of rows: the spans that repeat within the shard, and lists of the windows left to compare."""
-    data, offsets = flat_bytes(passages["content"])
+    (data, offsets), length = flat_bytes(passages["content"]), merging.length
     order = suffix_array(data, length)
     window_number = np.cumsum(common_prefixes(data, order, length) < length)
     passage_at = owners(np.diff(offsets))
@@ -108,34 +152,11 @@ def _search_shard(passages: pa.Table, length: int, buckets: int) -> pa.Table:
     runs = run_offsets(positions - np.arange(len(positions)), passage_at[positions])
     spans = _spans_by_document(origins(positions[runs[:-1]]), np.diff(runs) + length - 1)
 
-    left, bucket = _by_bucket(data, order[~repeated & passages["spread"].to_numpy()[passage]], length, buckets)
-    records = np.empty(len(left), _window_record(length))
+    left = order[~repeated & passages["spread"].to_numpy()[passage]]
+    records = np.empty(len(left), merging.record)
     records["window"] = sliding_window_view(data, length)[left].view(f"S{length}").ravel()
     records["origin"] = origins(left)
-    runs = run_offsets(bucket)
-    lists = {"bucket": bucket[runs[:-1]], "windows": binary_column(records, runs)}
-    return pa.concat_tables([spans, pa.table(lists)], promote_options="default")
-
-
-def _by_bucket(data: np.ndarray, positions: np.ndarray, length: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Deal windows into buckets by a hash of all their bytes, keeping their order within each."""
-    words, hashes = eight_byte_words(data), np.zeros(len(positions), np.uint64)
-    for distance in range(0, length, 8):
-        hashes = scramble(hashes + (words[positions + distance] & np.uint64(256 ** min(length - distance, 8) - 1)))
-    bucket = (hashes % buckets).astype(np.int32)
-    order = np.argsort(bucket, kind="stable")
-    return positions[order], bucket[order]
-
-
-def _merge_shards(lists: pa.Table, length: int, groups: int) -> pa.Table:
-    """The origins of those windows that another shard has in an earlier document, by groups of documents."""
-    runs = [np.frombuffer(windows, _window_record(length)) for windows in lists["windows"].to_pylist()]
-    merged = merge_sorted(runs, "window")
-    repeats = merged["origin"][_after_the_earliest(merged["origin"]["doc_id"], run_offsets(merged["window"]))]
-    repeats = repeats[np.argsort(repeats["row_key"] % groups)]
-    group = (repeats["row_key"] % groups).astype(np.int32)
-    offsets = run_offsets(group)
-    return pa.table({"group": group[offsets[:-1]], "origins": binary_column(repeats, offsets)})
+    return pa.concat_tables([spans, merging.lists(records, passages["shard"][0].as_py(), 0)], promote_options="default")
 
 
 def _gather(group: pa.Table, length: int) -> pa.Table:

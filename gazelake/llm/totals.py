@@ -2,27 +2,21 @@
 
 This is ``groupBy(key).agg(...)`` joined back to the rows, for keys as numerous as the words of the corpus.
 A shard sums up its own keys first, and sends them as one array per bucket of keys instead of one row per key.
-The answers come back in the same order and need no key at all. The texts are shuffled once.
-
-There are about as many buckets as shards, so a bucket gets about as many keys as a shard has. With more than
-``FAN_OUT`` shards the arrays would get short, so the sums are then formed in several levels, like a tree
-aggregation. Even the most frequent key thus adds at most ``FAN_OUT`` entries to any one task's group.
+The answers come back in the same order and need no key at all. The texts are shuffled once. There are about as
+many buckets as shards, so a bucket gets about as many keys as a shard has.
 """
 
-import itertools
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-
-from gazelake.llm.arrays import flat_values, list_column, run_offsets
-from gazelake.llm.corpus import Shards, grouped_evenly, in_stable_order
+from pyspark.sql import DataFrame
 
-FAN_OUT = 4096
+from gazelake.llm.arrays import flat_values, list_column
+from gazelake.llm.corpus import Shards, in_stable_order
+from gazelake.llm.routing import Routing
 
 # For each figure its Spark type, and np.add or np.minimum. A sum stops at the largest value of its type.
 Figures = Mapping[str, tuple[str, np.ufunc]]
@@ -42,61 +36,38 @@ def with_corpus_totals(
     shards: Shards, tally: Callable[[pa.Table], Tally], key_type: str, figures: Figures, schema: str
 ) -> DataFrame:
     """Tally every shard, total the figures by key, and let every shard finish with those totals."""
-    levels = next(levels for levels in itertools.count(1) if FAN_OUT**levels >= shards.count)
-    fan_out = next(fan_out for fan_out in itertools.count(1) if fan_out**levels >= shards.count)
-    tree = _Tree(levels, fan_out, key_type, figures)
-    return tree.finished(shards.rows, lambda shard: tally(in_stable_order(shard)), 0, schema)
-
+    routing, bucket = Routing.among(shards.count), partial(_Bucket, figures=figures)
+    answer_schema = ", ".join(["shard int", "sender int", *[f"{name} array<{figures[name][0]}>" for name in figures]])
 
-@dataclass(frozen=True)
-class _Tree:
-    """Shards and buckets are numbered with one digit per level. Each level takes a key from the group that has it
-    to the one whose number has that digit of the key's bucket instead."""
-
-    levels: int
-    fan_out: int
-    key_type: str
-    figures: Figures
-
-    def finished(self, rows: DataFrame, tally: Callable[[pa.Table], Tally], level: int, schema: str) -> DataFrame:
+    def finished(rows: DataFrame, tally_of: Callable[[pa.Table], Tally], level: int, result_schema: str) -> DataFrame:
         """What the groups of a level make of the totals of their keys, which they get from the next level."""
-        is_last = level + 1 == self.levels
-        answer_schema = "shard int, sender int, " + ", ".join(f"{n} array<{t}>" for n, (t, _) in self.figures.items())
-        question_schema = f"{answer_schema}, key array<{self.key_type}>" + ("" if is_last else ", route array<int>")
+        is_last = level + 1 == routing.levels
 
         def ask(group: pa.Table) -> pa.Table:
-            hashes, partials = tally(group).partials()
+            (hashes, partials), sender = tally_of(group).partials(), group["shard"][0].as_py()
             if not is_last:
-                route = hashes // self.fan_out % self.fan_out ** (self.levels - level - 1)
-                partials = partials.append_column("route", pa.array(route.astype(np.int32)))
-            order, digits = self._by_digit(hashes)
-            offsets, sender, unit = run_offsets(digits), group["shard"][0].as_py(), self.fan_out**level
-            receivers = sender + (digits[offsets[:-1]].astype(np.int32) - sender // unit % self.fan_out) * unit
+                partials = partials.append_column("route", pa.array((hashes % routing.groups).astype(np.int32)))
+            order, offsets, receivers = routing.deal(hashes, sender, level)
             lists = {name: list_column(partials[name].take(order), offsets) for name in partials.column_names}
             return pa.table({"shard": receivers, "sender": np.full_like(receivers, sender), **lists})
 
         def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
-            tallied, answers = tally(group), answers.sort_by("sender")
-            order, _ = self._by_digit(tallied.partials()[0])
+            tallied, answers = tally_of(group), answers.sort_by("sender")
+            order, _, _ = routing.deal(tallied.partials()[0], group["shard"][0].as_py(), level)
             place = np.empty_like(order)
             place[order] = np.arange(len(order))
-            return tallied.finish({name: flat_values(answers[name])[0].to_numpy()[place] for name in self.figures})
+            return tallied.finish({name: flat_values(answers[name])[0].to_numpy()[place] for name in figures})
 
-        groups, bucket = self._grouped(rows), partial(_Bucket, figures=self.figures)
+        groups = routing.grouped(rows)
+        question_schema = f"{answer_schema}, key array<{key_type}>" + ("" if is_last else ", route array<int>")
         questions = groups.applyInArrow(ask, question_schema)
         if is_last:
-            answers = self._grouped(questions).applyInArrow(lambda asked: bucket(asked).answers(), answer_schema)
+            answered = routing.grouped(questions).applyInArrow(lambda asked: bucket(asked).answers(), answer_schema)
         else:
-            answers = self.finished(questions, bucket, level + 1, answer_schema)
-        return groups.cogroup(self._grouped(answers)).applyInArrow(finish, schema)
-
-    def _grouped(self, rows: DataFrame) -> GroupedData:
-        return grouped_evenly(rows, "shard", self.fan_out**self.levels)
+            answered = finished(questions, bucket, level + 1, answer_schema)
+        return groups.cogroup(routing.grouped(answered)).applyInArrow(finish, result_schema)
 
-    def _by_digit(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        digits = (hashes % self.fan_out).astype(np.min_scalar_type(self.fan_out))
-        order = np.argsort(digits, kind="stable")
-        return order, digits[order]
+    return finished(shards.rows, lambda shard: tally(in_stable_order(shard)), 0, schema)
 
 
 class _Bucket:

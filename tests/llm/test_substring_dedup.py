@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gazelake.llm import queries
+from gazelake.llm import queries, routing
 from gazelake.llm.substring_dedup import remove_repeated_substrings
 from gazelake.llm.suffix_arrays import common_prefixes, merge_sorted, suffix_array
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, stored_corpus
@@ -56,8 +56,9 @@ def test_merged_runs_are_sorted():
     assert np.bincount(merged["run"]).tolist() == [len(run) for run in keys]
 
 
-@pytest.mark.parametrize(("length", "crowd"), [(50, 256), (50, 2), (13, 4), (1, 8)])
-def test_repeats_go_whether_their_passages_meet_in_one_shard_or_are_spread(large_scale, length, crowd):
+@pytest.mark.parametrize(("length", "crowd", "fan_out"), [(50, 256, 99), (50, 2, 99), (13, 4, 3), (1, 8, 99)])
+def test_repeats_go_whether_they_meet_in_one_shard_or_are_spread(large_scale, monkeypatch, length, crowd, fan_out):
+    monkeypatch.setattr(routing, "FAN_OUT", fan_out)
     common = prose(0, 40)
     rows = [(seed, f"{prose(seed, seed % 30)} {common[seed % 7 :]} {prose(-seed, 9)}") for seed in range(1, 60)]
     rows += [(100 + seed, edited(prose(99, 300), seed, seed)) for seed in range(12)]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gazelake.llm import totals
+from gazelake.llm import routing, totals
 from gazelake.llm.corpus import Shards, id_and_text
 from gazelake.llm.words import Words
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
@@ -21,7 +21,7 @@ def test_a_huge_group_of_copies_spreads_evenly_over_the_shards(spark):
     assert len(sizes) == shards.count > 10 and max(sizes) < 1.3 * np.mean(sizes)
 
 
-@pytest.mark.parametrize(("fan_out", "levels"), [(totals.FAN_OUT, 1), (3, 3)])
+@pytest.mark.parametrize(("fan_out", "levels"), [(routing.FAN_OUT, 1), (3, 3)])
 def test_totals_are_exact_at_any_number_of_levels_and_the_texts_move_once(spark, monkeypatch, fan_out, levels):
     class WordCounts:
         def __init__(self, shard):
@@ -34,7 +34,7 @@ def test_totals_are_exact_at_any_number_of_levels_and_the_texts_move_once(spark,
         def finish(self, found):
             return pa.table({"word": self.words.vocabulary.cast(pa.string()), "uses": found["uses"]})
 
-    monkeypatch.setattr(totals, "FAN_OUT", fan_out)
+    monkeypatch.setattr(routing, "FAN_OUT", fan_out)
     rows = [*ODD_ROWS[:12], *[(number, prose(number, 40)) for number in range(200)]]
     shards = Shards.of(id_and_text(documents(spark, rows)), 3000)
     figures = {"uses": ("long", np.add)}
