@@ -1,13 +1,13 @@
-"""Connected components by alternating small-star and large-star steps, which take few rounds even on long chains.
+"""Connected components by alternating small-star and large-star steps, which take few passes even on long chains.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A node's links are never gathered:
-its smallest neighbour is a partial aggregate, and adaptive execution splits the join of a hub.
+its smallest neighbour is a partial aggregate, and the links of a hub are salted before they meet it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazelake.operators.groups import join_groups
+from gazelake.operators.groups import join_salted
 from gazelake.scratch import materialize
 
 
@@ -30,14 +30,15 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = join_groups(edges, _smallest_neighbours(edges), ["node"])
+    joined = join_salted(edges, _smallest_neighbours(edges), ["node"], ["component"])
     moved = F.when(F.col("component") == F.col("smallest"), F.col("node")).otherwise(F.col("component"))
     return joined.select(moved.alias("node"), F.col("smallest").alias("component"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour, if that is smaller than the node."""
-    joined = join_groups(edges, _smallest_neighbours(edges).toDF("component", "smallest"), ["component"], "left")
+    onward = _smallest_neighbours(edges).toDF("component", "smallest")
+    joined = join_salted(edges, onward, ["component"], ["node"], "left")
     return joined.select("node", F.coalesce("smallest", "component").alias("component"))
 
 

@@ -22,7 +22,7 @@ _ROW_BYTES = 64
 
 
 def whole_text() -> Column:
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from gazelake.llm.totals import with_corpus_totals
 from gazelake.operators.groups import first_row, join_groups, join_salted
 from gazelake.scratch import materialize
 
-# The documents that have one shingle in their prefix are compared in blocks of about this many.
+# The documents that have one shingle in their prefix are spread over the tasks in blocks of about this many.
 _BLOCK = 256
 # Up to this many comparisons per posting, joining the lists costs less than another pass with leaders.
 _AFFORDABLE_COMPARISONS = 16
@@ -36,35 +36,34 @@ def near_duplicate_classes(
 
     Words are split at ASCII white space, and A to Z are put in lower case. A text with fewer words than a shingle
     is one shingle. A null text, or one without words, has none and is linked with nothing. Long texts count whole.
-    A pair exactly at the threshold is linked. Every row gives one row: rows that repeat an id are one document
-    with the links of all, and a row without an id is linked with nothing and has a null component.
-    An empty table gives no rows. Other columns are ignored.
+    A pair exactly at the threshold is linked. Every row gives one row, and a repeated row the same again. A row
+    without an id is linked with nothing and has a null component, and different texts with the same smallest id
+    count as linked. An empty table gives no rows. Other columns are ignored.
     """
     with workspace(docs.sparkSession) as keep:
         return keep(JaccardJoin(docs, similarity, shard_bytes).classes())
 
 
 class JaccardJoin:
-    """The prefix index of a corpus. ``copies`` gives each exact copy's ``doc_id`` and its ``original``."""
+    """The prefix index of a corpus, in which the smallest id of each text stands for all its copies."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), shard_bytes: int = 4 * MIB) -> None:
         self._similarity = similarity
         shards, tally = Shards.of(id_and_text(docs), shard_bytes), partial(ShingleTally, similarity=similarity)
         profiles = with_corpus_totals(shards, tally, "int", {"documents": ("int", np.add)}, PROFILE_SCHEMA)
         self._profiles = materialize(profiles.withColumn("digest", F.unhex(F.sha2("text", 256))))
+        self._indexed = materialize(first_row(self._profiles.dropna(subset="digest"), ["digest"], ["doc_id"]))
 
-        candidates = self._profiles.where(F.col("digest").isNotNull())
-        self._indexed = materialize(first_row(candidates, ["digest"], ["doc_id"]))
-        originals = self._indexed.select("digest", F.col("doc_id").alias("original"))
-        members = join_salted(candidates.select("digest", "doc_id"), originals, ["digest"], ["doc_id"])
-        self.copies = members.where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
+    def representatives(self) -> DataFrame:
+        """Per row ``doc_id``, ``n_shingles``, and the ``representative_id`` that stands for it in :meth:`links`."""
+        return self._labelled(self._no_links()).withColumnRenamed("component_id", "representative_id")
 
     def links(self) -> DataFrame:
         """Every similar pair of different texts: ``left_id``, the larger ``right_id``, ``intersection``, ``union``.
 
         A group of near copies has a link for each of its pairs. Use :meth:`classes` if the groups are enough.
         """
-        return self._links_across_components(self._open_lists(self.copies.limit(0)))
+        return self._links_across_components(self._open_lists(self._no_links()))
 
     def classes(self) -> DataFrame:
         """The connected components of the links, found without comparing documents that are already connected.
@@ -73,7 +72,7 @@ class JaccardJoin:
         later a random one. This connects a group of near copies at a cost linear in its size. Then all candidate
         pairs that are still in different components are verified, so no link that matters is missed.
         """
-        components = self.copies.limit(0)
+        components = self._no_links()
         lists = self._open_lists(components)
         postings, comparisons = _workload(lists)
         for attempt in itertools.count():
@@ -88,18 +87,30 @@ class JaccardJoin:
             if attempt and comparisons > 0.9 * before:
                 break
         rest = self._links_across_components(lists).select("left_id", "right_id")
-        components = connected_components(components.union(rest).union(self.copies)).toDF("doc_id", "component_id")
-        labelled = self._profiles.select("doc_id", "n_shingles").join(components, "doc_id", "left")
-        return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        return self._labelled(connected_components(components.union(rest)))
+
+    def _no_links(self) -> DataFrame:
+        return self._indexed.select("doc_id", F.col("doc_id").alias("component")).limit(0)
+
+    def _with_component(self, components: DataFrame) -> DataFrame:
+        indexed = self._indexed.join(components.toDF("doc_id", "component"), "doc_id", "left")
+        return indexed.withColumn("component", F.coalesce("component", "doc_id"))
+
+    def _labelled(self, components: DataFrame) -> DataFrame:
+        """Hand each text's component on to its copies. A document outside the index is its own component."""
+        rows = self._profiles.select("doc_id", "n_shingles", "digest")
+        labels = self._with_component(components).select("digest", F.col("component").alias("component_id"))
+        indexed = join_salted(rows.dropna(subset="digest"), labels, ["digest"], ["doc_id"])
+        alone = rows.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
+        return indexed.unionByName(alone).drop("digest")
 
     def _open_lists(self, components: DataFrame) -> DataFrame:
         """The postings of those prefix shingles whose documents lie in more than one component.
 
         Each has the ``length`` of its shingle's list, and is an ``outsider`` unless in the list's largest component.
         """
-        postings = self._indexed.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
-            *["doc_id", "n_shingles", "n_shared", "matches", "centrality"],
-            F.coalesce("component", "doc_id").alias("component"),
+        postings = self._with_component(components).select(
+            *["doc_id", "n_shingles", "n_shared", "matches", "centrality", "component"],
             F.posexplode("prefix").alias("position", "shingle"),
         )
         parts = postings.groupBy("shingle", "component").agg(
@@ -122,7 +133,8 @@ class JaccardJoin:
 
         A match counts only if enough shingles follow it on both sides for the pair to reach the threshold.
         """
-        blocks = F.ceil(F.col("length") / _BLOCK)
+        partitions = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = F.least(F.ceil(F.col("length") / _BLOCK), F.lit(partitions))
         a = probes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).alias("a")
         b = lists.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).alias("b")
         matches = F.least("a.matches", "b.matches")

@@ -38,7 +38,7 @@ class Similarity:
 
     @property
     def ratio(self) -> tuple[int, int]:
-        """The threshold as numerator and denominator, so that no comparison rounds."""
+        """The threshold as numerator and denominator, so that every comparison is exact."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:

@@ -53,9 +53,11 @@ def families():
 @pytest.mark.parametrize("similarity", [Similarity(4, 0.85), Similarity(2, 0.5, max_matches=3)], ids=str)
 def test_links_and_classes_are_those_of_all_pairs(large_scale, similarity):
     rows = families()
-    join = JaccardJoin(documents(large_scale, rows), similarity, shard_bytes=20_000)
+    copies = [(1000 + doc_id, text) for doc_id, text in rows[::20]]
+    join = JaccardJoin(documents(large_scale, rows + copies), similarity, shard_bytes=20_000)
+    assert all(row.representative_id == row.doc_id % 1000 for row in join.representatives().collect())
     assert bag(join.links()) == bag(plain_links(rows, similarity))
-    assert bag(join.classes()) == plain_classes(rows, similarity)
+    assert bag(join.classes()) == plain_classes(rows + copies, similarity)
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
