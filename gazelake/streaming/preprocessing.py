@@ -205,9 +205,13 @@ class DeliveryInbox(StreamJob):
         epochs = process_deliveries(batch, self._lines, version, self._settings, superseded)
         epochs = self._epochs.write(version, epochs, chosen)
 
-        counted = {"accepted_lines": "samples", "rejected_lines": "rejected_lines", "epoch_rows": "epochs"}
-        dilations = epochs.groupBy("delivery_id").agg(F.avg(DILATION).alias("mean_dilation"))
-        new = with_row_counts(chosen.select("delivery_id"), version, **counted).join(dilations, "delivery_id", "left")
+        counted = {"accepted_lines": "samples", "rejected_lines": "rejected_lines"}
+        figures = [F.count("*").alias("epoch_rows"), F.avg(DILATION).alias("mean_dilation")]
+        new = (
+            with_row_counts(chosen.select("delivery_id"), version, **counted)
+            .join(epochs.groupBy("delivery_id").agg(*figures), "delivery_id", "left")
+            .fillna(0, ["epoch_rows"])
+        )
         kept = self._status.lookup(arrived, new.schema).join(chosen, "delivery_id", "left_anti")
         status = standing.join(new.unionByName(kept), "delivery_id")
         self._status.write(version, relocate(status, {"session_id": ["delivery_id"]}))
