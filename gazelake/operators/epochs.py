@@ -64,8 +64,9 @@ def unnumbered_trials(stimulus: Timeline, width: int) -> DataFrame:
     Only a corrupt clock value makes a stimulus last that long. It must not stop a whole study, and no sample is
     dropped for it: the samples beyond the last number have a null ``epoch``.
     """
-    reason = F.lit("epoch_number_out_of_range").alias("reason")
-    return epoch_layouts(stimulus, [width]).where(F.col("na_rep").isNull()).select(*TRIAL, "span_ms", reason)
+    spans = stimulus.stretches.groupBy(TRIAL).agg((F.max("last_ms") - F.min("first_ms")).alias("span_ms"))
+    too_long = whole_quotient(F.col("span_ms"), width) >= 2**31 - 1
+    return spans.where(too_long).withColumn("reason", F.lit("epoch_number_out_of_range"))
 
 
 def _full_epoch(time: Column) -> Column:
