@@ -9,16 +9,15 @@ gives an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazelake.llm.corpus import row_key
-from gazelake.llm.exact_dedup import StreamingDeduplicator, as_source
+from gazelake.llm.exact_dedup import StreamingDeduplicator
 from gazelake.llm.jaccard_join import near_duplicate_classes
+from gazelake.llm.locators import as_source, locator, rows_at
 from gazelake.llm.queries import END_ID, standard_scanner, standard_tokenizer, with_checksum
 from gazelake.llm.secret_scan import redact_secrets
 from gazelake.llm.shingles import Similarity
 from gazelake.llm.site_quality import classify_quality
 from gazelake.llm.tiered_packing import pack_in_tiers
-from gazelake.operators.groups import join_groups
-from gazelake.scratch import materialize, scratch_folder, scratch_scope
+from gazelake.scratch import scratch_folder, scratch_scope
 from gazelake.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -30,10 +29,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Repeated rows share one verdict, and a row without an id is judged like any other. A score of exactly one
     half stays, so without labels everything does.
     """
-    verdicts = classify_quality(docs, read_table(spark, sf_dir, "labels"), host=F.col("source"), path=F.col("lang"))
-    row = ["doc_id", "row_key", "source", "lang"]
-    rejected = materialize(verdicts.where(~F.col("kept")).select("doc_id", "row_key", "host", "path").toDF(*row))
-    return join_groups(docs.select(*DOCUMENT_COLUMNS, row_key()), rejected, row, "left_anti").drop("row_key")
+    stored, labels = spark.read.parquet(as_source(docs)), read_table(spark, sf_dir, "labels")
+    verdicts = classify_quality(stored, labels, host=F.col("source"), path=F.col("lang"), key=locator(stored))
+    return rows_at(stored, verdicts.where("kept").withColumnRenamed("row_key", "locator")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +45,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows that repeat an id share its fate. Rows without an id or without words are in no group and stay.
     """
-    classes = near_duplicate_classes(docs, Similarity(words=5, threshold=0.8))
-    later = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.select(*DOCUMENT_COLUMNS).join(later, "doc_id", "left_anti")
+    stored = spark.read.parquet(as_source(docs))
+    later = near_duplicate_classes(stored, Similarity(words=5, threshold=0.8)).where("doc_id != component_id")
+    staying = stored.select("doc_id", locator(stored)).join(later, "doc_id", "left_anti")
+    return rows_at(stored, staying).select(*DOCUMENT_COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

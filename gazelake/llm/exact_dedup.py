@@ -6,15 +6,15 @@ shuffle. A document that hits a digest is compared, byte for byte, with the text
 """
 
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gazelake.llm.corpus import whole_text
+from gazelake.llm.locators import locator, rows_at
 from gazelake.operators.groups import join_salted
-from gazelake.scratch import materialize, scratch_folder, session_settings
+from gazelake.scratch import materialize, session_settings
 from gazelake.sources.outputs import Output, running_stream_id
 
 _DISK_BACKED_STATE = {
@@ -60,7 +60,7 @@ class StreamingDeduplicator:
         # The file source takes a plain path for a folder; as a pattern, the name matches a single file as well.
         documents = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{parent or '.'}/{{{name}}}")
         arrivals = documents.select(
-            F.col("doc_id").cast("long"), self._digest(whole_text()).alias("digest"), _locator(documents)
+            F.col("doc_id").cast("long"), self._digest(whole_text()).alias("digest"), locator(documents)
         )
         # The time is that of the batch, so a later batch never displaces what the state holds.
         timed = arrivals.withColumn("arrived", F.current_timestamp())
@@ -108,7 +108,7 @@ class StreamingDeduplicator:
 
     def survivors(self) -> DataFrame:
         """The rows that stay, with all their columns."""
-        return _rows_at(self._documents(), self.decisions().where("kept"))
+        return rows_at(self._documents(), self.decisions().where("kept"))
 
     def _documents(self) -> DataFrame:
         return self._spark.read.parquet(self._source)
@@ -136,42 +136,8 @@ class StreamingDeduplicator:
         wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
         documents = self._documents()
-        found = _rows_at(documents.where(_locator(documents)["file"].isin(files)), wanted)
-        texts = materialize(found.select(_locator(documents), whole_text().alias("variant")))
+        found = rows_at(documents.where(locator(documents)["file"].isin(files)), wanted)
+        texts = materialize(found.select(locator(documents), whole_text().alias("variant")))
         pairs = join_salted(hits, texts.toDF("original", "retained"), ["original"], ["locator"]).join(texts, "locator")
         differing = F.col("variant").cast("binary") != F.col("retained").cast("binary")
         return pairs.where(differing).select("locator", "variant")
-
-
-def as_source(docs: DataFrame) -> str:
-    """A folder from which a table can be streamed: its own if it is one whole Parquet folder, or else a copy."""
-    spark, files, plan = docs.sparkSession, docs.inputFiles(), docs._jdf.queryExecution().analyzed()
-    if files and plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet":
-        folder = unquote(files[0]).rpartition("/")[0]
-        if set(spark.read.schema(docs.schema).parquet(folder).inputFiles()) == set(files):
-            return folder
-    copy = scratch_folder(spark)
-    docs.write.parquet(copy)
-    return copy
-
-
-def _locator(documents: DataFrame) -> Column:
-    origin = documents.metadataColumn("_metadata")
-    # Listings spell one and the same file as file:/a or as file:///a.
-    file = F.replace(origin["file_path"], F.lit(":///"), F.lit(":/"))
-    return F.struct(file.alias("file"), origin["row_index"].alias("row")).alias("locator")
-
-
-def _rows_at(documents: DataFrame, locators: DataFrame) -> DataFrame:
-    """The rows that the locators point to.
-
-    The locators become one bit per row. Spark then broadcasts them, if their stored size allows it, for far
-    larger tables than it could otherwise, and the texts need no shuffle.
-    """
-    row = F.col("locator.row")
-    words = locators.groupBy("locator.file", F.shiftright(row, 6).alias("word"))
-    masks = materialize(words.agg(F.bit_or(F.expr("shiftleft(1L, int(locator.row % 64))")).alias("mask")))
-    here = _locator(documents)
-    marked = F.getbit(masks["mask"], (here["row"] % 64).cast("int")) == 1
-    same_word = (here["file"] == masks["file"]) & (F.shiftright(here["row"], 6) == masks["word"])
-    return documents.join(masks, same_word & marked, "left_semi")

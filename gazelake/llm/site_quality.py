@@ -79,18 +79,20 @@ def classify_quality(
     path: Column,
     threshold: float = 0.5,
     max_labelled: int = MAX_LABELLED,
+    key: Column | None = None,
 ) -> DataFrame:
     """Judge every document. The text model is fitted on at most ``max_labelled``; the site rates use all.
 
     Returns per row ``doc_id``, ``row_key``, ``host``, ``path``, the ``text_score`` on the text alone, the shrunk
     ``host_rate`` and ``path_rate``, the final probability ``score``, and ``kept`` if that reaches ``threshold``.
-    The texts are read once and never shuffled.
+    ``row_key`` is the given ``key``, by default a hash of id and text. The texts are read once and never shuffled.
 
     Every row gives one row, be it repeated or without an id, and an empty table gives none. A null text is
     judged as an empty one, and a very long one whole. A null host or path is a site like any other. Without
     labels every score is one half, and a score that ties with the threshold is kept. Other columns are ignored.
     """
-    texts = id_and_text(docs, row_key(), host.cast("string").alias("host"), path.cast("string").alias("path"))
+    key = (row_key() if key is None else key).alias("row_key")
+    texts = id_and_text(docs, key, host.cast("string").alias("host"), path.cast("string").alias("path"))
     statistics = materialize(with_statistics(texts).select("doc_id", "row_key", *PATH, *FEATURES))
     model = TextModel.fit(*labelled_sample(statistics, labels, FEATURES, max_labelled))
     evidence, text_score = F.col("evidence"), F.col("text_score")

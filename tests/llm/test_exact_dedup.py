@@ -6,7 +6,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gazelake.llm import queries, sql
-from gazelake.llm.exact_dedup import StreamingDeduplicator, as_source
+from gazelake.llm.exact_dedup import StreamingDeduplicator
+from gazelake.llm.locators import as_source
 from tests.comparing import assert_same
 from tests.llm.corpora import ODD_ROWS, bag, documents, stored_corpus
 
