@@ -6,7 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from gazelake.llm.arrays import offsets_of, owners
+from gazelake.llm.arrays import flat_bytes, offsets_of, owners, portions
+from gazelake.llm.corpus import MIB
 from gazelake.llm.tokenization import BpeTokenizer
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
@@ -24,22 +25,25 @@ class TokenizedShard:
     """The ids of a shard's documents, each followed by ``end_id``."""
 
     def __init__(self, shard: pa.Table, tokenizer: BpeTokenizer, end_id: int) -> None:
-        ids, offsets = tokenizer.encode(shard["text"])
         self.number = shard["shard"][0].as_py()
         self._doc_ids = shard["doc_id"]
-        self._ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
-        self._offsets = offsets + np.arange(len(offsets))
+        self._ids: list[np.ndarray] = []
+        # Encoding takes twenty times the memory of its text.
+        for portion in portions(flat_bytes(shard["text"])[1], 2 * MIB):
+            ids, offsets = tokenizer.encode(shard["text"][portion])
+            ended = np.insert(ids, offsets[1:], end_id).astype("<u4")
+            self._ids += np.split(ended, (offsets + np.arange(len(offsets)))[1:-1])
+        self._lengths = np.array([len(ids) for ids in self._ids])
 
     def pieces(self, longest: int) -> Iterator[Piece]:
         """Each document whole if it fits, and otherwise as full pieces and a rest."""
-        for row, tokens in enumerate(np.diff(self._offsets).tolist()):
+        for row, tokens in enumerate(self._lengths.tolist()):
             for start in range(0, tokens, longest):
                 yield Piece(min(longest, tokens - start), row, start)
 
     def ids(self, piece: Piece) -> np.ndarray:
         """A piece's ids, as little-endian unsigned 32-bit numbers."""
-        first = self._offsets[piece.row] + piece.start
-        return self._ids[first : first + piece.length]
+        return self._ids[piece.row][piece.start : piece.start + piece.length]
 
     def corpus_wide(self, numbers: np.ndarray) -> np.ndarray:
         """Make numbers that are unique within the shard unique among all shards."""
@@ -54,7 +58,7 @@ class TokenizedShard:
             "doc_id": self._doc_ids.take(row),
             "start": start,
             "length": length,
-            "doc_tokens": np.diff(self._offsets)[row],
+            "doc_tokens": self._lengths[row],
             "sequence_id": self.corpus_wide(owners(counts)),
             "offset": before[:-1] - np.repeat(before[offsets_of(counts)[:-1]], counts),
         }
