@@ -1,6 +1,7 @@
 """Many sequences of unequal length, held as one flat array and the offsets at which they start and end."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -90,3 +91,13 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive sequences in portions of about ``size`` elements. A sequence is never cut."""
     borders = run_offsets(offsets[:-1] // size).tolist()
     return map(slice, borders[:-1], borders[1:])
+
+
+def consecutive_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """The runs of rows that agree in the key columns, across the borders of the batches."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise(run_offsets(*[batch[key].to_numpy() for key in keys]))
+    )
+    return (pa.Table.from_batches(parts) for _, parts in groupby(runs, lambda run: run[:1].select(keys)))

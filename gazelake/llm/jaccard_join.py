@@ -1,12 +1,14 @@
 """An exact self-join of a corpus on the Jaccard index of word shingles, by adaptive multi-match prefixes.
 
 Shingles are counted over the whole corpus. A document too few of whose shingles occur elsewhere is settled by
-that alone, and exact copies are represented by their smallest id. The rest are indexed by their prefixes. A pair
-with enough prefix matches is verified on its texts, so a link never rests on a hash.
+that alone, and exact copies are represented by their smallest id. The rest are gathered into *cells* of bounded
+size with those that they share prefix shingles with. The documents of two cells that have such a shingle in common
+form a *tile*, and tiles are joined side by side. Every link is verified on the texts.
 """
 
 import itertools
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,19 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazelake.llm.arrays import consecutive_groups
 from gazelake.llm.components import connected_components
 from gazelake.llm.corpus import MIB, Shards, id_and_text, workspace
 from gazelake.llm.shingles import PROFILE_SCHEMA, ShingleTally, Similarity
+from gazelake.llm.tiles import LINK_SCHEMA, MERGE_SCHEMA, all_links, merged_components
 from gazelake.llm.totals import with_corpus_totals
 from gazelake.operators.groups import first_row, join_groups, join_salted
 from gazelake.scratch import materialize
 
-# The documents that have one shingle in their prefix are spread over the tasks in blocks of about this many.
-_BLOCK = 256
-# Up to this many comparisons per posting, joining the lists costs less than another pass with leaders.
-_AFFORDABLE_COMPARISONS = 16
-
-_LINK_SCHEMA = "left_id long, right_id long, intersection long, union long"
+# A document weighs this many shingles more in its cell, so that short ones cannot pile up there.
+_DOCUMENT_WEIGHT = 64
+# Up to this many tiles per document, joining them all costs less than connecting documents within cells first.
+_AFFORDABLE_TILES = 8
 
 
 def near_duplicate_classes(
@@ -48,11 +50,13 @@ class JaccardJoin:
     """The prefix index of a corpus, in which the smallest id of each text stands for all its copies."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), shard_bytes: int = 4 * MIB) -> None:
-        self._similarity = similarity
+        # A shingle that is being verified takes far more memory than its text.
+        self._similarity, self._cell_weight = similarity, max(shard_bytes // 32, 1)
         shards, tally = Shards.of(id_and_text(docs), shard_bytes), partial(ShingleTally, similarity=similarity)
         profiles = with_corpus_totals(shards, tally, "int", {"documents": ("int", np.add)}, PROFILE_SCHEMA)
         self._profiles = materialize(profiles.withColumn("digest", F.unhex(F.sha2("text", 256))))
         self._indexed = materialize(first_row(self._profiles.dropna(subset="digest"), ["digest"], ["doc_id"]))
+        self._total_weight = self._indexed.agg(F.sum(_weight())).first()[0] or 0
 
     def representatives(self) -> DataFrame:
         """Per row ``doc_id``, ``n_shingles``, and the ``representative_id`` that stands for it in :meth:`links`."""
@@ -63,31 +67,26 @@ class JaccardJoin:
 
         A group of near copies has a link for each of its pairs. Use :meth:`classes` if the groups are enough.
         """
-        return self._links_across_components(self._open_lists(self._no_links()))
+        postings = self._open_postings(self._no_links())
+        return self._joined(_placements(postings, self._cells(postings, seed=0)), all_links, LINK_SCHEMA)
 
     def classes(self) -> DataFrame:
         """The connected components of the links, found without comparing documents that are already connected.
 
-        While that pays, the documents of each list are compared only with one leader: first the most central,
-        later a random one. This connects a group of near copies at a cost linear in its size. Then all candidate
-        pairs that are still in different components are verified, so no link that matters is missed.
+        A huge group of near copies has many cells, and the square of that in tiles. So while there are too many,
+        each cell is joined only with itself, and the cells are dealt anew. Two such passes connect the group at a
+        cost linear in its size. Then all tiles that can still link different components are joined.
         """
-        components = self._no_links()
-        lists = self._open_lists(components)
-        postings, comparisons = _workload(lists)
-        for attempt in itertools.count():
-            if comparisons <= _AFFORDABLE_COMPARISONS * postings:
-                break
-            rank = F.xxhash64("doc_id", F.lit(attempt)) if attempt else F.desc("centrality")
-            leaders = first_row(lists.where("outsider"), ["shingle"], [rank, "doc_id"])
-            led = self._verified(self._candidates(leaders, lists, F.lit(True)))
-            components = connected_components(components.union(led.select("left_id", "right_id")))
-            lists, before = self._open_lists(components), comparisons
-            _, comparisons = _workload(lists)
-            if attempt and comparisons > 0.9 * before:
+        components, before = self._no_links(), math.inf
+        for passes in itertools.count():
+            postings = self._open_postings(components)
+            cells = self._cells(postings, seed=passes)
+            work = cells.agg(F.sum("work")).first()[0] or 0
+            if work <= _AFFORDABLE_TILES * self._total_weight or (passes > 1 and work > 0.9 * before):
                 break
-        rest = self._links_across_components(lists).select("left_id", "right_id")
-        return self._labelled(connected_components(components.union(rest)))
+            within_cells = self._joined(cells.withColumn("partner", F.col("cell")))
+            components, before = connected_components(components.union(within_cells)), work
+        return self._labelled(connected_components(components.union(self._joined(_placements(postings, cells)))))
 
     def _no_links(self) -> DataFrame:
         return self._indexed.select("doc_id", F.col("doc_id").alias("component")).limit(0)
@@ -104,71 +103,65 @@ class JaccardJoin:
         alone = rows.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
         return indexed.unionByName(alone).drop("digest")
 
-    def _open_lists(self, components: DataFrame) -> DataFrame:
-        """The postings of those prefix shingles whose documents lie in more than one component.
+    def _open_postings(self, components: DataFrame) -> DataFrame:
+        """The prefix shingles whose documents lie in several components, each with the ``largest`` of those."""
+        labelled = self._with_component(components).withColumn("weight", _weight())
+        postings = labelled.select("doc_id", "component", "weight", F.explode("prefix").alias("shingle"))
+        mixed = (
+            postings.groupBy("shingle", "component")
+            .count()
+            .groupBy("shingle")
+            .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
+            .where("components > 1")
+        )
+        return materialize(join_salted(postings, mixed.drop("components"), ["shingle"], ["doc_id"]))
+
+    def _cells(self, postings: DataFrame, seed: int) -> DataFrame:
+        """Each open document's ``cell``, which is with its *home*: the largest component that it shares a shingle with.
 
-        Each has the ``length`` of its shingle's list, and is an ``outsider`` unless in the list's largest component.
+        Small homes share a cell and large ones take several. A home's own members need not meet each other, so
+        they are kept apart from the others. ``work`` is what joining those others among themselves would move.
         """
-        postings = self._with_component(components).select(
-            *["doc_id", "n_shingles", "n_shared", "matches", "centrality", "component"],
-            F.posexplode("prefix").alias("position", "shingle"),
+        largest, weight = F.max("largest"), F.col("weight")
+        is_member = (largest["component"] == F.col("component")) & (largest["count"] > 1)
+        housed = postings.groupBy("doc_id", "component").agg(
+            F.max(weight).alias("weight"), largest["component"].alias("home"), is_member.alias("member")
         )
-        parts = postings.groupBy("shingle", "component").agg(
-            F.count("*").alias("size"), F.max("centrality").alias("top")
-        )
-        lists = parts.groupBy("shingle").agg(
-            F.sum("size").alias("length"), F.max(F.struct("size", -F.col("top"), "component")).alias("largest")
-        )
-        mixed = lists.where(F.col("largest.size") < F.col("length")).withColumn("largest", F.col("largest.component"))
-        listed = join_salted(postings, mixed, ["shingle"], ["doc_id"])
-        return materialize(listed.withColumn("outsider", F.col("component") != F.col("largest")).drop("largest"))
+        home = ["home", "member"]
+        homes = housed.groupBy(*home).agg(F.ceil(F.sum(weight) / self._cell_weight).alias("parts"))
+        part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), "parts")
+        cell = F.pmod(F.xxhash64(*home, part), F.lit(self._total_weight // self._cell_weight + 1))
+        work = F.when(~F.col("member"), weight.cast("double") * F.col("parts"))
+        placed = join_salted(housed, homes, home, ["doc_id"])
+        return materialize(placed.select("doc_id", "component", cell.alias("cell"), work.alias("work")))
 
-    def _links_across_components(self, lists: DataFrame) -> DataFrame:
-        """Of two documents in different components one is an outsider, so the largest component is never squared."""
-        once = ~F.col("b.outsider") | (F.col("a.doc_id") < F.col("b.doc_id"))
-        return self._verified(self._candidates(lists.where("outsider"), lists, once))
+    def _joined(self, placed: DataFrame, join: Callable = merged_components, schema: str = MERGE_SCHEMA) -> DataFrame:
+        """Join the tiles, given each document with its ``cell`` once for every ``partner`` cell that it must meet."""
+        similarity = self._similarity
 
-    def _candidates(self, probes: DataFrame, lists: DataFrame, wanted: Column) -> DataFrame:
-        """Pairs of a probe ``a`` and a posting ``b`` with as many prefix matches as the less demanding one asks for.
+        def join_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile in consecutive_groups(batches, "one", "other"):
+                yield from join(tile, similarity)
 
-        A match counts only if enough shingles follow it on both sides for the pair to reach the threshold.
-        """
-        partitions = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = F.least(F.ceil(F.col("length") / _BLOCK), F.lit(partitions))
-        a = probes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).alias("a")
-        b = lists.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).alias("b")
-        matches = F.least("a.matches", "b.matches")
-        following = F.least(*[F.col(f"{side}.n_shared") - F.col(f"{side}.position") for side in "ab"])
-        most_shared = F.least("a.n_shared", "b.n_shared", following + matches - 1)
-        above, below = self._similarity.ratio
-        in_reach = (above + below) * most_shared >= above * (F.col("a.n_shingles") + F.col("b.n_shingles"))
-        apart = F.col("a.component") != F.col("b.component")
-        ends = [F.struct(f"{side}.centrality", f"{side}.doc_id") for side in "ab"]
-        pairs = a.join(b, ["shingle", "block"]).where(apart & wanted & in_reach)
-        pairs = pairs.groupBy(F.greatest(*ends).doc_id.alias("hub"), F.least(*ends).doc_id.alias("spoke"))
-        return materialize(pairs.agg((F.count("*") >= F.min(matches)).alias("enough")).where("enough").drop("enough"))
-
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        texts = self._indexed.select("doc_id", F.col("text").cast("binary"))
-        with_hub = join_salted(pairs, texts.toDF("hub", "hub_text"), ["hub"], ["spoke"])
-        with_both = join_groups(with_hub, texts.toDF("spoke", "spoke_text"), ["spoke"])
-        measured = with_both.mapInArrow(partial(_overlaps, similarity=self._similarity), _LINK_SCHEMA)
-        above, below = self._similarity.ratio
-        return measured.where(below * F.col("intersection") >= above * F.col("union"))
-
-
-def _workload(lists: DataFrame) -> tuple[int, int]:
-    """The number of postings, and how many pairs of them a join across components would look at."""
-    postings, comparisons = lists.agg(F.count("*"), F.sum(F.when(F.col("outsider"), 1.0 * F.col("length")))).first()
-    return postings, int(comparisons or 0)
-
-
-def _overlaps(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for pairs in batches:
-        intersection, union = np.zeros((2, pairs.num_rows), np.int64)
-        for row, texts in enumerate(zip(pairs["hub_text"], pairs["spoke_text"])):
-            one, other = (similarity.shingles(text.as_py()) for text in texts)
-            intersection[row] = len(one & other)
-            union[row] = len(one) + len(other) - intersection[row]
-        left, right = np.sort([pairs["hub"].to_numpy(), pairs["spoke"].to_numpy()], axis=0)
-        yield pa.record_batch({"left_id": left, "right_id": right, "intersection": intersection, "union": union})
+        tile = [F.least("cell", "partner").alias("one"), F.greatest("cell", "partner").alias("other")]
+        sides = placed.select("doc_id", "component", *tile, F.expr("int(cell > partner) AS side"))
+        documents = join_groups(sides, self._indexed.drop("digest"), ["doc_id"]).repartition("one", "other")
+        return documents.sortWithinPartitions("one", "other", "side").mapInArrow(join_each, schema)
+
+
+def _weight() -> Column:
+    return F.col("n_shingles") + _DOCUMENT_WEIGHT
+
+
+def _placements(postings: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each document with every ``partner`` cell that has one of its prefix shingles in another component.
+
+    One of two such documents lies outside the shingle's largest component, so that one is never paired with itself.
+    """
+    outside = (F.col("component") != F.col("largest.component")).alias("outside")
+    placed = postings.select("doc_id", "shingle", outside).join(cells, "doc_id")
+    # An outsider meets every cell with the shingle, and anyone else only the cells with an outsider.
+    met_by = F.explode(F.array_distinct(F.array(F.lit(True), ~F.bool_or("outside")))).alias("outside")
+    partners = placed.groupBy("shingle", F.col("cell").alias("partner")).agg(met_by)
+    met = join_salted(placed, partners, ["shingle", "outside"], ["cell"])
+    return met.select("doc_id", "component", "cell", "partner").distinct()

@@ -8,7 +8,7 @@ The corpus is tokenized once into a stored table, from which the attention model
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from gazelake.llm.arrays import (
     ArrowColumn,
     binary_column,
+    consecutive_groups,
     flat_bytes,
     offsets_of,
     owners,
     portions,
     ranges,
-    run_offsets,
 )
 from gazelake.llm.attention import Architecture, AttentionModel
 from gazelake.llm.corpus import MIB, Shards, id_and_text, map_texts, ship, workspace
@@ -174,9 +174,8 @@ def _train_side_by_side(model: AttentionModel, wave: DataFrame, training: Traini
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         report = np.zeros(slots, np.int64)
-        runs = (batch[slice(*run)] for batch in batches for run in pairwise(run_offsets(batch["shard"].to_numpy())))
-        for _, parts in groupby(runs, lambda run: run["shard"][0].as_py()):
-            ids, offsets = _stored_ids(pa.Table.from_batches(parts)["ids"], model)
+        for shard in consecutive_groups(batches, "shard"):
+            ids, offsets = _stored_ids(shard["ids"], model)
             parameters = model.trained_on(ids, offsets, training.rate, training.batch_windows)
             steps = 1 + len(ids) // (training.batch_windows * model.shape.stride)
             weighted = steps * np.rint(parameters * _FIXED_POINT).astype(np.int64)

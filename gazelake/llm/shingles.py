@@ -16,9 +16,7 @@ import pyarrow as pa
 from gazelake.llm.arrays import HASH_MULTIPLIER, list_column, offsets_of, opens_run, owners, ranges, scramble
 from gazelake.llm.words import Words
 
-PROFILE_SCHEMA = (
-    "doc_id long, n_shingles long, n_shared long, matches long, centrality double, prefix array<long>, text string"
-)
+PROFILE_SCHEMA = "doc_id long, n_shingles long, n_shared long, matches long, prefix array<long>, text string"
 
 
 @dataclass(frozen=True)
@@ -68,7 +66,6 @@ class ShingleTally:
         """Each document's profile. Only one that shares enough shingles with the corpus keeps its text and prefix.
 
         Shingles that no other document has come first in the order but cannot match, so ``prefix`` leaves them out.
-        ``centrality`` is high if even the rarest shingles are common, as in the original of many variants.
         """
         count, frequency = self._shard.num_rows, totals["documents"]
         shared = np.flatnonzero(frequency[self._codes] > 1)
@@ -79,21 +76,18 @@ class ShingleTally:
         candidate = (n_shared >= np.maximum(needed, 1)) & self._shard["doc_id"].is_valid().to_numpy()
 
         codes, offsets = self._codes[shared], offsets_of(n_shared)
-        matches, centrality, prefixes = np.zeros(count, np.int64), np.zeros(count), [self._hashes[:0]] * count
+        matches, prefixes = np.zeros(count, np.int64), [self._hashes[:0]] * count
         for row in np.flatnonzero(candidate):
             own = codes[offsets[row] : offsets[row + 1]]
             own = own[np.lexsort((self._hashes[own], frequency[own]))]
             matches[row] = cheapest_matches(frequency[own], n_shingles[row], needed[row], self._similarity.max_matches)
-            prefix = own[: len(own) - needed[row] + matches[row]]
-            centrality[row] = np.log(frequency[prefix]).sum() / (n_shingles[row] - needed[row] + matches[row])
-            prefixes[row] = self._hashes[prefix]
+            prefixes[row] = self._hashes[own[: len(own) - needed[row] + matches[row]]]
         return pa.table(
             {
                 "doc_id": self._shard["doc_id"],
                 "n_shingles": n_shingles,
                 "n_shared": n_shared,
                 "matches": matches,
-                "centrality": centrality,
                 "prefix": list_column(np.concatenate(prefixes).view(np.int64), offsets_of(list(map(len, prefixes)))),
                 "text": self._shard["text"].take(pa.array(np.arange(count), mask=~candidate)),
             }

@@ -68,17 +68,18 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark, rows):
     assert not rows or {(2, 5, 1), (3, 3, 3)} <= set(classes)
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark):
+def test_a_large_group_of_near_copies_is_not_compared_cell_by_cell(spark):
     class Counting(JaccardJoin):
-        verified = 0
+        placed = 0
 
-        def _verified(self, pairs):
-            self.verified += pairs.count()
-            return super()._verified(pairs)
+        def _joined(self, placed):
+            self.placed += placed.count()
+            return super()._joined(placed)
 
-    join = Counting(documents(spark, [(seed, edited(prose(1, 150), seed, 1)) for seed in range(1500)]))
+    rows = [(seed, edited(prose(1, 150), seed, 1)) for seed in range(1500)]
+    join = Counting(documents(spark, rows), shard_bytes=200_000)
     assert bag(join.classes().select("component_id")) == {(0,): 1500}
-    assert join.verified < 4 * 1500
+    assert join.placed < 5 * len(rows), "pairing its fifty cells would place each document fifty times"
 
 
 def test_a_prefix_grows_while_its_lists_are_short():
