@@ -24,7 +24,7 @@ from gazelake.sources.outputs import Output, Version
 def ingest_samples(deliveries: DataFrame, lines: DataFrame, output_folder: str) -> Version:
     """Publish the typed ``samples`` of all deliveries, and the ``rejected_lines`` with their reasons."""
     with Output(lines.sparkSession, output_folder).publish() as version:
-        _write_samples(SampleFiles(deliveries, lines), version)
+        _write_samples(_parse_samples(SampleFiles(deliveries, lines)), version)
     return version
 
 
@@ -42,10 +42,13 @@ def ingest_logs(deliveries: DataFrame, output_folder: str, layout: LogLayout = L
     return version
 
 
-def _write_samples(files: SampleFiles, version: Version) -> DataFrame:
+def _parse_samples(files: SampleFiles) -> DataFrame:
     # The lines come in time order, so that later jobs can aggregate whole stretches before they shuffle.
-    lines = materialize(files.classified(*standard_measures()))
-    return version.write_all({"samples": accepted_lines(lines), "rejected_lines": rejected_lines(lines)})["samples"]
+    return materialize(files.classified(*standard_measures()))
+
+
+def _write_samples(parsed: DataFrame, version: Version) -> None:
+    version.write_all({"samples": accepted_lines(parsed), "rejected_lines": rejected_lines(parsed)})
 
 
 def _write_logs(files: LogFiles, version: Version) -> DataFrame:
@@ -68,12 +71,16 @@ def process_deliveries(
         return rows if superseded is None else join_groups(rows, superseded, ["delivery_id"], "left_anti")
 
     files = SampleFiles(deliveries, join_groups(lines, deliveries, ["delivery_id"], "left_semi"))
-    samples, trial_log = side_by_side(
+    parsed, trial_log = side_by_side(
         version.spark,
-        lambda: _write_samples(files, version),
+        lambda: _parse_samples(files),
         lambda: _write_logs(LogFiles(deliveries, settings.log), version),
     )
-    study = Study.of(in_force(samples), in_force(trial_log), settings)
+    study, _ = side_by_side(
+        version.spark,
+        lambda: Study.of(in_force(accepted_lines(parsed)), in_force(trial_log), settings),
+        lambda: _write_samples(parsed, version),
+    )
     epochs = study.epochs().join(in_force(deliveries).select("session_id", "delivery_id"), SESSION)
     return relocate(epochs, {"epoch": ["delivery_id"]})
 
