@@ -68,4 +68,5 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 
 def stored_corpus() -> str:
+    assert "TEST_DATA_DIR" in os.environ, "set TEST_DATA_DIR to the folder that holds sf0.01"
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
