@@ -86,12 +86,27 @@ def map_texts(texts: DataFrame, function: Callable[[pa.RecordBatch], dict[str, A
     return texts.mapInArrow(convert, schema)
 
 
+def _on_arrival(model: Any) -> Any:
+    """A worker that gets a new model is done with its earlier work, whose memory its allocators still hold."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return model
+
+
+@dataclass(frozen=True)
+class _Arriving:
+    value: Any
+
+    def __reduce__(self) -> tuple:
+        return _on_arrival, (self.value,)
+
+
 @dataclass(frozen=True)
 class _WithItsCode:
     value: Any
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self.value),)
+        return pickle.loads, (cloudpickle.dumps(_Arriving(self.value)),)
 
 
 def ship(spark: SparkSession, model: Any) -> Broadcast:
