@@ -1,29 +1,37 @@
-"""Ready-made queries over a folder with ``documents`` and ``labels``, each a function of a session and that folder.
+"""Ready-made queries over a folder with ``documents``, ``labels`` and ``conversations``.
 
-They run one operator on the whole corpus and report on every document, with checksums in place of long texts
-and id lists. The vocabularies are read from the folder in ``TOKENIZER_DIR``.
+Each is a function of a session and that folder. It runs one operator on the whole corpus and reports on all of it,
+with checksums in place of long texts and id lists. The vocabularies are read from the folder in ``TOKENIZER_DIR``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazelake.llm.corpus import id_and_text
 from gazelake.llm.decision_lists import judge_by_rules
+from gazelake.llm.digests import id_list_digests
 from gazelake.llm.exact_dedup import StreamingDeduplicator
 from gazelake.llm.jaccard_join import near_duplicate_classes
 from gazelake.llm.lm_scoring import score_corpus
+from gazelake.llm.prefix_trie import PrefixTrie, build_trie
+from gazelake.llm.rendezvous import assign_shards, shard_of
 from gazelake.llm.secret_scan import KNOWN_SHAPES, SecretScanner, describe_spans, find_secrets
 from gazelake.llm.shingles import Similarity
 from gazelake.llm.site_quality import classify_quality
 from gazelake.llm.substring_dedup import remove_repeated_substrings
 from gazelake.llm.tiered_packing import pack_in_tiers
+from gazelake.llm.token_alignment import link_statistics
 from gazelake.llm.token_files import write_token_files
 from gazelake.llm.tokenization import BpeTokenizer, encode_documents, load_tokenizer, vocabulary_file
-from gazelake.scratch import fresh_folder
+from gazelake.llm.tokenizer_pair import TokenizerPair
+from gazelake.scratch import fresh_folder, materialize
 from gazelake.sources.tables import read_table, read_tables
 
 # The id that follows every packed document.
 END_ID = 1
 
+_SHARDS = 8
+
 
 def standard_tokenizer() -> BpeTokenizer:
     return load_tokenizer(vocabulary_file("byte_bpe_50k.json"))
@@ -33,6 +41,10 @@ def standard_scanner() -> SecretScanner:
     return SecretScanner.from_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
 
 
+def standard_pair() -> TokenizerPair:
+    return TokenizerPair.from_files(vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies: shingles of four words, a Jaccard index of at least 0.85."""
     return near_duplicate_classes(read_table(spark, folder, "documents"), Similarity(words=4, threshold=0.85))
@@ -116,3 +128,34 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good. Its source stands for its host, and its language for its path."""
     docs, labels = read_tables(spark, folder, "documents", "labels")
     return classify_quality(docs, labels, host=F.col("source"), path=F.col("lang")).drop("row_key")
+
+
+def shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct start of the conversations, with its members and what sharing its subtree saves."""
+    return trie_report(build_trie(read_table(spark, folder, "conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes, each with a digest of the conversations that end there. A byte counts as a token."""
+    ends = id_list_digests(trie.endings, "prefix", "conv_id")
+    return trie.nodes.join(ends, "prefix", "left").select(
+        *["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"],
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its linked ids are in the corpus."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    documents = link_statistics(read_table(spark, folder, "documents"), standard_pair(), digest).documents
+    return documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place among eight equal shards, which its id decides, and its shard once there is a ninth."""
+    docs, key = id_and_text(read_table(spark, folder, "documents")), F.col("doc_id")
+    size = (F.octet_length("text").cast("long") + 1).alias("size")
+    records = materialize(docs.select(key, size, F.crc32("text").alias("text_crc32"), F.lit("key").alias("law")))
+    assigned = assign_shards(records, key, _SHARDS, ties=[F.col("size"), F.col("text_crc32")])
+    return assigned.withColumn("grown_shard", shard_of(key, _SHARDS + 1))

@@ -1,5 +1,6 @@
 """Byte-level BPE encoding and decoding of whole corpora, with the same results as the tokenizers library."""
 
+import copy
 import json
 import os
 from collections.abc import Iterator, Mapping, Sequence
@@ -42,6 +43,12 @@ class BpeTokenizer:
         # The last entry is empty, and stands for every id that the vocabulary lacks.
         self.spellings = pa.array([spelling_of.get(number, b"") for number in range(self.size + 1)], pa.binary())
 
+    def without_special_tokens(self) -> "BpeTokenizer":
+        """The same tokenizer, except that it encodes the string of a special token like any other text."""
+        plain = copy.copy(self)
+        plain._splitter, plain._special = WordSplitter(), {}
+        return plain
+
     def encode(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets. Each distinct word goes through the automaton only once."""
         data, text_offsets = flat_bytes(valid_text(texts))
@@ -133,8 +140,9 @@ def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer, decode_again: boo
 def decode_documents(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """``doc_id`` and ``text`` for each row of ``doc_id`` and ``ids``.
 
-    Null and unknown ids are skipped, a null list gives the empty text, and bytes that do not form UTF-8
-    give replacement characters.
+    Null and unknown ids are skipped, a null or empty list gives the empty text, and bytes that do not form UTF-8
+    give replacement characters. No list is too long. Every row gives one row, be it repeated or without an id, and
+    an empty table gives none. Other columns are ignored. Nothing is shuffled.
     """
     shipped = ship(encoded.sparkSession, tokenizer)
 
