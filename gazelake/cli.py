@@ -6,6 +6,7 @@ from dataclasses import astuple
 
 from pyspark.sql import SparkSession
 
+from gazelake.operators.upsampling import MAX_GAP_MS
 from gazelake.plans import ingest, legacy, preprocess, raw_study, reports
 from gazelake.plans.resume import ResumableRun
 from gazelake.plans.study import Study
@@ -13,7 +14,7 @@ from gazelake.queries import catalogue
 from gazelake.session import build_session
 from gazelake.settings import SCREEN, STIMULUS_AREA, LegacySettings, LogLayout, Region, StudySettings
 from gazelake.sources.outputs import Output
-from gazelake.sources.raw_files import LOG_SUFFIX, SAMPLE_SUFFIX, FilePair, find_file_pairs
+from gazelake.sources.raw_files import LOG_SUFFIX, SAMPLE_SUFFIX, RawFiles
 from gazelake.sources.tables import read_table, read_tables, stream_table
 from gazelake.streaming.monitoring import LossAlerts, SampleStore, SiteGazeMaps, TrackingWindows
 from gazelake.streaming.preprocessing import DeliveryInbox, EpochTable, LabelledSamples, RunningBaselines
@@ -73,14 +74,25 @@ def _deliveries(spark: SparkSession, arguments: Arguments) -> None:
 
 def _raw_files(spark: SparkSession, arguments: Arguments) -> None:
     """the main job and the report on a tree of raw CSV files, each read under its own header"""
-    pairs = find_file_pairs(spark, arguments.input, arguments.sample_suffix, arguments.log_suffix)
-    raw_study.preprocess_file_pairs(spark, pairs, arguments.output, _settings(arguments), arguments.save_combined)
+    files = RawFiles.below(spark, arguments.input, arguments.sample_suffix, arguments.log_suffix)
+    raw_study.preprocess_raw_files(files, arguments.output, _settings(arguments), arguments.save_combined)
 
 
 def _file_pair(spark: SparkSession, arguments: Arguments) -> None:
     """the same for one participant, whose sample file is the input"""
-    pair = FilePair(arguments.participant, arguments.input, arguments.log)
-    raw_study.preprocess_file_pairs(spark, [pair], arguments.output, _settings(arguments), arguments.save_combined)
+    files = RawFiles.of_pair(spark, arguments.participant, arguments.input, arguments.log)
+    raw_study.preprocess_raw_files(files, arguments.output, _settings(arguments), arguments.save_combined)
+
+
+def _check_logs(spark: SparkSession, arguments: Arguments) -> None:
+    """whether the block times of one raw trial log, or of all in a tree, ever run backwards"""
+    raw_study.check_log_files(spark, arguments.input, arguments.output, arguments.log_suffix)
+
+
+def _resample(spark: SparkSession, arguments: Arguments) -> None:
+    """a copy of the study in which slower trackers have a sample for every millisecond"""
+    samples, trial_log = read_tables(spark, arguments.input, "gaze_samples", "trial_log")
+    preprocess.resample(samples, arguments.output, arguments.max_gap_ms, trial_log)
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
@@ -100,6 +112,11 @@ def _legacy(spark: SparkSession, arguments: Arguments) -> None:
     job(read_table(spark, arguments.input, "legacy_samples"), arguments.output, _legacy_settings(arguments))
 
 
+def _legacy_files(spark: SparkSession, arguments: Arguments) -> None:
+    """the same for one labelled CSV file or a tree of them, with three summary files for each"""
+    legacy.preprocess_legacy_files(spark, arguments.input, arguments.output, _legacy_settings(arguments))
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """a streaming job on the tables' new files, going on where it stopped"""
     job_class, fixed_table, streamed_tables = _STREAMS[arguments.name]
@@ -123,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         job: Callable[[SparkSession, Arguments], None], *options: argparse.ArgumentParser
     ) -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__.strip("_").replace("_", "-"), help=job.__doc__, parents=options)
-        added.add_argument("input", help="the folder to read")
+        added.add_argument("input", help="the folder or file to read")
         added.add_argument("output", help="the folder to publish in")
         added.set_defaults(job=job)
         return added
@@ -152,13 +169,16 @@ def _parser() -> argparse.ArgumentParser:
     pair = command(_file_pair, files)
     pair.add_argument("--log", required=True, metavar="FILE", help="the participant's trial log")
     pair.add_argument("--participant", required=True, metavar="ID")
+    command(_check_logs).add_argument("--log-suffix", default=LOG_SUFFIX)
+    command(_resample).add_argument("--max-gap-ms", type=int, default=MAX_GAP_MS)
     command(_export, study)
     command(_report, study).add_argument("--combined-eye", action="store_true", help="the short report")
-    archive = command(_legacy)
+    archive = argparse.ArgumentParser(add_help=False)
     archive.add_argument("--fixation-window", type=int, default=LegacySettings.fixation_window, metavar="SAMPLES")
     archive.add_argument("--prefixation-window", type=int, default=LegacySettings.prefixation_window, metavar="SAMPLES")
     archive.add_argument("--epoch-ms", type=int, default=LegacySettings.epoch_ms)
-    archive.add_argument("--explore", action="store_true", help="add the exploratory statistics")
+    command(_legacy, archive).add_argument("--explore", action="store_true", help="add the exploratory statistics")
+    command(_legacy_files, archive)
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, for instance every '10 seconds'")

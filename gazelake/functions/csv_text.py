@@ -12,6 +12,7 @@ _QUOTED = rf'"{_QUOTED_TEXT}"?+'
 _FIELD_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
+_OPEN_QUOTE = rf'\A(?:(?:{_QUOTED})?+[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
 def without_bom(text: Column) -> Column:
@@ -23,6 +24,11 @@ def split_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(without_bom(text), F.lit(_RECORD), 1), "")
 
 
+def ends_within_quotes(start_of_record: Column) -> Column:
+    """True if the text stops in the middle of a quoted field, so that a line break after it belongs to that field."""
+    return start_of_record.contains('"') & start_of_record.rlike(_OPEN_QUOTE)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, without their quoting."""
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
@@ -31,7 +37,8 @@ def split_fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     within_quotes = F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1)
-    return F.concat(F.replace(within_quotes, F.lit('""'), F.lit('"')), F.regexp_replace(field, rf"\A{_QUOTED}", ""))
+    unquoted = F.concat(F.replace(within_quotes, F.lit('""'), F.lit('"')), F.regexp_replace(field, rf"\A{_QUOTED}", ""))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def join_fields(cells: Column) -> Column:

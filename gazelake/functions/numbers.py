@@ -43,22 +43,23 @@ def parse_flag(text: str) -> Column:
 
 
 def parse_whole_number(text: str) -> Column:
-    """The value of a decimal number that is whole and fits 64 bits, such as ``3``, ``3.0`` or ``0.3e1``.
+    """The value of a decimal number that is whole and fits 64 bits, such as ``3``, ``3.0`` or ``0.3e1``."""
+    return F.expr(whole_number_sql(text))
 
-    Wholeness is read off the digits, because a double cannot tell large clock values apart.
-    """
+
+def whole_number_sql(text: str) -> str:
+    """:func:`parse_whole_number` as SQL. Wholeness is read off the digits, because a double cannot tell large clock
+    values apart."""
     significant_length = f"length(trim(TRAILING '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', '')))"
     integer_length = f"length(regexp_extract({text}, '^[^0-9.]*([0-9]*)', 1))"
     exponent = f"coalesce(double(regexp_substr({text}, '(?<=[eE])[+-]?[0-9]+')), 0)"
-    return F.expr(
-        f"""CASE
-            WHEN {text} RLIKE {_SHORT_INTEGER} THEN bigint({text})
-            WHEN NOT {text} RLIKE {_DECIMAL} THEN NULL
-            WHEN {significant_length} = 0 THEN 0
-            WHEN {significant_length} <= {integer_length} + {exponent}
-                THEN try_cast(try_cast({text} AS decimal(38, 0)) AS bigint)
-        END"""
-    )
+    return f"""CASE
+        WHEN {text} RLIKE {_SHORT_INTEGER} THEN bigint({text})
+        WHEN NOT {text} RLIKE {_DECIMAL} THEN NULL
+        WHEN {significant_length} = 0 THEN 0
+        WHEN {significant_length} <= {integer_length} + {exponent}
+            THEN try_cast(try_cast({text} AS decimal(38, 0)) AS bigint)
+    END"""
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

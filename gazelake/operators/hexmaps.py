@@ -26,6 +26,7 @@ MIN_SHARE = 0.001
 PUPIL_MEASURES = {"raw": "{eye}_pupil_size", "normalized": "med_{eye}_pupil_norm_fix"}
 
 _EYE_MAP = ["session_id", "eye"]
+_PUPIL_MAP = [*_EYE_MAP, "measure"]
 
 
 def gaze_cells(rows: DataFrame, grid: HexGrid, eyes: Sequence[str], **carried: str) -> DataFrame:
@@ -54,6 +55,12 @@ def gaze_maps(rows: DataFrame, grid: HexGrid, eyes: Sequence[str] = EYES, min_sh
     return dense_cells(counted, grid, _EYE_MAP, min_share)
 
 
+def counted_gaze_maps(counts: DataFrame, grid: HexGrid, min_share: float = MIN_SHARE) -> DataFrame:
+    """:func:`gaze_maps` of rows that stand for ``count`` samples of one ``eye``. Off the grid, ``cell_id`` is null."""
+    counted = counts.dropna(subset="cell_id").groupBy(*_EYE_MAP, "cell_id").agg(F.sum("count").alias("count"))
+    return dense_cells(counted, grid, _EYE_MAP, min_share)
+
+
 def dense_samples(rows: DataFrame, grid: HexGrid, eye: str = "comb", min_share: float = MIN_SHARE) -> DataFrame:
     """Of rows whose gaze lies on the grid, those in dense cells, each with its cell's centre, count and share.
 
@@ -88,18 +95,24 @@ def pupil_maps(
     Normalised sizes are null for whole trials, so their nulls are skipped. A null raw size at tracked gaze
     is a fault, and voids its cell unless ``skip_raw_nulls`` is set.
     """
-    map_keys = [*_EYE_MAP, "measure"]
-    cell = [*map_keys, "cell_id"]
     sizes = gaze_cells(rows, grid, eyes, **{measure: PUPIL_MEASURES[measure] for measure in measures})
     sizes = sizes.unpivot([*_EYE_MAP, "cell_id"], list(measures), "measure", "value")
+    return counted_pupil_maps(value_counts(sizes, [*_PUPIL_MAP, "cell_id"], "value"), grid, min_share, skip_raw_nulls)
+
+
+def counted_pupil_maps(
+    counts: DataFrame, grid: HexGrid, min_share: float = MIN_SHARE, skip_raw_nulls: bool = False
+) -> DataFrame:
+    """:func:`pupil_maps` from a stored ``count`` of each ``value`` per session, eye, measure and cell."""
+    cell = [*_PUPIL_MAP, "cell_id"]
     is_sound = F.lit(skip_raw_nulls) | (F.col("measure") != "raw") | (F.col("nulls") == 0)
-    cells = describe(value_counts(sizes, cell, "value"), cell).select(
+    cells = describe(counts, cell).select(
         *cell,
         (F.col("n") + F.col("nulls")).alias("count"),
         F.when(is_sound, F.col("median")).alias("pupil_med"),
         F.when(is_sound, F.col("sd")).alias("pupil_sd"),
     )
-    return dense_cells(cells, grid, map_keys, min_share)
+    return dense_cells(cells, grid, _PUPIL_MAP, min_share)
 
 
 def side_by_side_measures(maps: DataFrame) -> DataFrame:

@@ -19,16 +19,23 @@ _LOGGED_ORDER = ["row_no", "block_pos"]
 
 def marker_order(trial_log: DataFrame, layout: LogLayout = LogLayout()) -> DataFrame:
     """Per session, how often a marker is earlier than the one logged before it. Null markers are skipped."""
+    rows = log_rows(trial_log, layout).select("session_id", "row_no", F.array(*layout.markers).alias("times"))
+    return listed_marker_order(rows, SESSION)
+
+
+def listed_marker_order(rows: DataFrame, log: Sequence[str]) -> DataFrame:
+    """:func:`marker_order` for logs of any layout, each ``row_no`` once with its markers as an array ``times``.
+
+    A row without any marker counts for nothing, not even among the ``null_markers``.
+    """
     logged, marker = F.col("logged"), F.col("marker_ms")
-    rows = log_rows(trial_log, layout).select(
-        "session_id", "row_no", F.array_compact(F.array(*layout.markers)).alias("logged")
-    )
+    rows = rows.withColumn("logged", F.array_compact("times"))
     rows = with_chunk(rows.withColumn("marker_ms", F.try_element_at(logged, F.lit(-1))), "row_no", ROW_CHUNK_BITS)
-    rows = nearest_values(rows, SESSION, ["row_no"], earlier={"previous_ms": marker})
+    rows = nearest_values(rows, log, ["row_no"], earlier={"previous_ms": marker})
     backward = F.filter(logged, lambda time, index: time < F.coalesce(F.get(logged, index - 1), "previous_ms"))
-    unlogged = F.when(marker.isNotNull(), len(layout.markers) - F.size(logged)).otherwise(0)
+    unlogged = F.when(marker.isNotNull(), F.size("times") - F.size(logged)).otherwise(0)
     return (
-        rows.groupBy(SESSION)
+        rows.groupBy(*log)
         .agg(
             F.sum(F.size(logged)).alias("markers"),
             F.sum(unlogged).alias("null_markers"),

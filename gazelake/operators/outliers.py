@@ -31,24 +31,27 @@ def _by_eye(template: str) -> dict[str, Column]:
     return {label: F.col(template.format(eye=eye)) for eye, label in EYE_LABELS.items()}
 
 
-def _box_counts(rows: DataFrame, baselines: DataFrame) -> DataFrame:
-    """How often each raw and normalised size occurs. Sizes are counted per trial, and only then divided."""
-    sizes, size = _by_eye("{eye}_pupil_size"), F.col("size")
+def _all_known(values: list[Column]) -> Column:
+    return reduce(operator.and_, [value.isNotNull() for value in values])
+
+
+def has_all_sizes() -> Column:
+    return _all_known(list(_by_eye("{eye}_pupil_size").values()))
+
 
-    def all_known(values: list[Column]) -> Column:
-        return reduce(operator.and_, [value.isNotNull() for value in values])
+def _box_counts(counted: DataFrame, baselines: DataFrame) -> DataFrame:
+    """How often each raw and normalised size occurs. Sizes are counted per trial, and only then divided."""
+    size = F.col("pupil_size")
 
     def normalized(stat: str) -> dict[str, Column]:
         by_eye = _by_eye(f"fix_{stat}_{{eye}}_pupil_size")
         own = F.coalesce(*[F.when(F.col("eye") == eye, divisor) for eye, divisor in by_eye.items()])
-        usable = F.col("complete") & all_known([F.nullifzero(divisor) for divisor in by_eye.values()])
+        usable = F.col("complete") & _all_known([F.nullifzero(divisor) for divisor in by_eye.values()])
         return {"usable": usable, "value": F.try_divide(size, own)}
 
     measures = {f"{kind}_norm": normalized(stat) for kind, stat in RATIO_KINDS.items()}
-    per_eye = stack("eye", {eye: {"size": own} for eye, own in sizes.items()})
-    counted = rows.select(*TRIAL, all_known(list(sizes.values())).alias("complete"), per_eye)
     return materialize(
-        join_groups(counted.groupBy(counted.columns).count(), baselines.select(*TRIAL, *divisors()), TRIAL, "left")
+        join_groups(counted, baselines.select(*TRIAL, *divisors()), TRIAL, "left")
         .select("*", stack("measure", {"raw": {"usable": F.lit(True), "value": size}, **measures}))
         .where("usable")
         .groupBy(*_BOX, "value")
@@ -65,7 +68,17 @@ def pupil_box_summary(
     A group with a null size has no outlier counts unless ``skip_nulls`` is set. With ``interpolate``, the box
     spans the interpolated quartiles instead of the hinges.
     """
-    counts = _box_counts(rows, baselines)
+    per_eye = stack("eye", {eye: {"pupil_size": size} for eye, size in _by_eye("{eye}_pupil_size").items()})
+    sizes = rows.select(*TRIAL, has_all_sizes().alias("complete"), per_eye)
+    return counted_box_summary(sizes.groupBy(sizes.columns).count(), baselines, skip_nulls, interpolate)
+
+
+def counted_box_summary(
+    counted: DataFrame, baselines: DataFrame, skip_nulls: bool = False, interpolate: bool = False
+) -> DataFrame:
+    """:func:`pupil_box_summary` from the ``count`` of rows per trial, ``eye``, ``pupil_size`` and whether they are
+    ``complete`` by :func:`has_all_sizes`."""
+    counts = _box_counts(counted, baselines)
     lower, upper = (quantile(0.25), quantile(0.75)) if interpolate else (lower_hinge, upper_hinge)
     hinges = materialize(describe(counts, _BOX, lower=lower, upper=upper).drop("mean", "sd", "min", "max"))
 

@@ -218,6 +218,12 @@ def _slot(bucket: Column) -> Column:
     return F.xxhash64(bucket.cast("long")).bitwiseXOR(F.col("session_id"))
 
 
+def without_floods(samples: DataFrame) -> DataFrame:
+    """The samples, rid of their repeats if some bucket has more of them than one task should get."""
+    most_repeats = clock_buckets(samples).agg(F.max("repeats")).first()[0] or 0
+    return samples.dropDuplicates(SAMPLE) if most_repeats > FLOOD_ROWS else samples
+
+
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Whole recordings with every repeated sample counted once."""
     repeating = clock_buckets(samples).where("repeats > 0").select(*BUCKET, "repeats")

@@ -1,28 +1,35 @@
 """How much gaze the tracker delivered, and how much of it fell where it should.
 
 One pass over the samples gives :func:`block_counts`; every other table here is derived from those counts.
+That includes a session's design: its blocks are those that its rows have, whatever they are called.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import is_tracked, looks_at
 from gazelake.functions.numbers import percent
 from gazelake.operators.columns import stack
+from gazelake.operators.groups import join_groups
 from gazelake.schemas import EYES, SESSION, TRIAL
 from gazelake.settings import Region
 
-# Nobody needs to look at the screen while answering, so the response block is not judged.
-JUDGED_BLOCKS = ("fixation", "stimulus")
+# The blocks that every experiment has, and that the tables with a column per block show.
+VIEWING_BLOCKS = ("fixation", "stimulus")
 
 # Per region: the name of its count, and the blocks during which gaze belongs there.
-_REGIONS = {"screen": ("on_screen", JUDGED_BLOCKS), "stimulus": ("in_stimulus", ("stimulus",))}
+_REGIONS = {"screen": ("on_screen", VIEWING_BLOCKS), "stimulus": ("in_stimulus", ("stimulus",))}
 
 _TRIALS_PER_PAGE = 4096
 
 
+def is_judged() -> Column:
+    """Nobody needs to look at the screen while answering, so every block but the response is judged."""
+    return F.col("block") != "response"
+
+
 def block_counts(combined: DataFrame, screen: Region, stimulus_area: Region, eyes: Sequence[str] = EYES) -> DataFrame:
     """Per trial and block: its rows, and per eye those that are tracked, on screen and on the picture."""
     per_eye = [
@@ -37,8 +44,8 @@ def block_counts(combined: DataFrame, screen: Region, stimulus_area: Region, eye
     return combined.groupBy(*TRIAL, "block").agg(F.count("*").alias("n"), *per_eye)
 
 
-def _total(column: str, blocks: Sequence[str]) -> Column:
-    return F.sum(F.when(F.col("block").isin(*blocks), F.col(column)).otherwise(0))
+def _total(column: str, of_blocks: Column) -> Column:
+    return F.sum(F.when(of_blocks, F.col(column)).otherwise(0))
 
 
 def _of_block(column: str, block: str) -> Column:
@@ -47,26 +54,42 @@ def _of_block(column: str, block: str) -> Column:
 
 def _region_percent(eye: str, region: str) -> Column:
     count, blocks = _REGIONS[region]
-    return percent(_total(f"{eye}_{count}", blocks), _total(f"{eye}_tracked", blocks))
+    belongs = F.col("block").isin(*blocks)
+    return percent(_total(f"{eye}_{count}", belongs), _total(f"{eye}_tracked", belongs))
 
 
 def _trial_count() -> Column:
     return F.max("trial").cast("long") + 1
 
 
-def _judged_blocks_present() -> Column:
-    return F.array_compact(F.array(*[F.when(F.bool_or(F.col("block") == block), block) for block in JUDGED_BLOCKS]))
+def _is_designed() -> Column:
+    return is_judged() & (F.col("trial") >= 0)
+
+
+def _is_lost() -> Column:
+    """A block is lost if its rounded percentage is 0. An absent block is designed but not lost."""
+    return _is_designed() & (percent(F.col("comb_tracked"), F.col("n")) == 0)
+
+
+def _block_domain() -> Column:
+    """Aggregate: the judged blocks that occur. A session has no more of them than its log has columns."""
+    return F.sort_array(F.collect_set(F.when(is_judged(), F.col("block"))))
+
+
+def session_designs(counts: DataFrame) -> DataFrame:
+    """Per session its ``trial_count``, which runs from 0 to the highest trial of any block, and its judged ``blocks``."""
+    return counts.groupBy(SESSION).agg(_trial_count().alias("trial_count"), _block_domain().alias("blocks"))
 
 
 def designed_blocks(counts: DataFrame) -> DataFrame:
-    """Every trial from 0 to a session's highest, with each judged block that the session has anywhere.
+    """Every pair of a trial and a block of :func:`session_designs`.
 
     The trials are counted out page by page, so that no row or task holds all those of a long session.
     """
-    design = counts.groupBy(SESSION).agg(_trial_count().alias("trials"), _judged_blocks_present().alias("blocks"))
-    last_trial, page = F.col("trials") - 1, F.col("page")
+    last_trial, page = F.col("trial_count") - 1, F.col("page")
     return (
-        design.where(last_trial >= 0)
+        session_designs(counts)
+        .where(last_trial >= 0)
         .withColumn("page", F.explode(F.sequence(F.lit(0), last_trial, F.lit(_TRIALS_PER_PAGE))))
         .repartition("session_id", "page")
         .withColumn("trial", F.explode(F.sequence(page, F.least(page + _TRIALS_PER_PAGE - 1, last_trial))))
@@ -74,6 +97,21 @@ def designed_blocks(counts: DataFrame) -> DataFrame:
     )
 
 
+def tracking_by_kind(counts: DataFrame) -> DataFrame:
+    """One row per session and judged block: its tracking over all trials, and in how many it is lost or absent."""
+    kinds = counts.groupBy("session_id", "block").agg(
+        F.sum("n").alias("n"),
+        F.sum("comb_tracked").alias("tracked"),
+        F.count_if(_is_lost()).alias("lost_trials"),
+        F.count_if(_is_designed()).alias("present"),
+        _trial_count().alias("trial_count"),
+    )
+    trials = F.greatest(F.max("trial_count").over(Window.partitionBy(SESSION)), F.lit(0))
+    figures = ["n", "tracked", percent(F.col("tracked"), F.col("n")).alias("perc"), "lost_trials"]
+    absent = (trials - F.col("present")).alias("absent_trials")
+    return kinds.select("session_id", "block", *figures, absent).where(is_judged())
+
+
 def tracking_by_block(counts: DataFrame) -> DataFrame:
     """Rows, tracked rows and their percentage for every designed block; null where the block is absent."""
     return (
@@ -85,18 +123,18 @@ def tracking_by_block(counts: DataFrame) -> DataFrame:
 
 
 def tracking_by_trial(counts: DataFrame) -> DataFrame:
-    """:func:`tracking_by_block` with a trial's blocks side by side."""
+    """:func:`tracking_by_block` with a trial's fixation and stimulus side by side."""
     figures = [
         _of_block(figure, block).alias(f"{figure}_{block}")
-        for block in JUDGED_BLOCKS
+        for block in VIEWING_BLOCKS
         for figure in ("n", "tracked", "perc")
     ]
     return tracking_by_block(counts).groupBy(TRIAL).agg(*figures)
 
 
 def missing_block_labels(counts: DataFrame) -> DataFrame:
-    """The trials with a block that has rows but no gaze. ``missing`` is null if the other block is absent."""
-    no_fixation, no_stimulus = (F.col(block) == 0 for block in JUDGED_BLOCKS)
+    """The trials whose fixation or stimulus has rows but no gaze. ``missing`` is null if the other one is absent."""
+    no_fixation, no_stimulus = (F.col(block) == 0 for block in VIEWING_BLOCKS)
     label = (
         F.when(no_fixation & no_stimulus, "everything")
         .when(no_fixation & ~no_stimulus, "fixation")
@@ -105,7 +143,7 @@ def missing_block_labels(counts: DataFrame) -> DataFrame:
     return (
         counts.where(F.col("trial") >= 0)
         .groupBy(TRIAL)
-        .agg(*[_of_block("comb_tracked", block).alias(block) for block in JUDGED_BLOCKS])
+        .agg(*[_of_block("comb_tracked", block).alias(block) for block in VIEWING_BLOCKS])
         .where(no_fixation | no_stimulus)
         .select(*TRIAL, label.alias("missing"))
     )
@@ -119,19 +157,15 @@ def gaze_in_regions(counts: DataFrame, eyes: Sequence[str] = EYES) -> DataFrame:
 
 
 def headline_figures(counts: DataFrame, eyes: Sequence[str] = EYES) -> DataFrame:
-    """One row per session: overall tracking, designed and lost blocks, and gaze within the regions.
-
-    A block is lost if its rounded percentage is 0. An absent block is designed but not lost.
-    """
-    n, tracked = _total("n", JUDGED_BLOCKS), _total("comb_tracked", JUDGED_BLOCKS)
-    is_designed = F.col("block").isin(*JUDGED_BLOCKS) & (F.col("trial") >= 0)
+    """One row per session: tracking over all judged blocks, designed and lost blocks, and gaze within the regions."""
+    n, tracked = _total("n", is_judged()), _total("comb_tracked", is_judged())
     return counts.groupBy(SESSION).agg(
         _trial_count().alias("trial_count"),
         n.alias("n"),
         tracked.alias("tracked"),
         percent(tracked, n).alias("perc"),
-        (F.greatest(_trial_count(), F.lit(0)) * F.size(_judged_blocks_present())).alias("designed_blocks"),
-        F.count_if(is_designed & (percent(F.col("comb_tracked"), F.col("n")) == 0)).alias("missing_blocks"),
+        (F.greatest(_trial_count(), F.lit(0)) * F.size(_block_domain())).alias("designed_blocks"),
+        F.count_if(_is_lost()).alias("missing_blocks"),
         *[
             _region_percent(eye, region).alias(f"{eye}_{count}_pct")
             for region, (count, _) in _REGIONS.items()
@@ -140,6 +174,13 @@ def headline_figures(counts: DataFrame, eyes: Sequence[str] = EYES) -> DataFrame
     )
 
 
+def overview(by_block: DataFrame, headline: DataFrame, screen_maps: DataFrame) -> DataFrame:
+    """:func:`tracking_by_block` beside its session's headline figures and the samples on its combined eye's map."""
+    mapped = screen_maps.where(F.col("eye") == "comb").groupBy(SESSION).agg(F.sum("count").alias("mapped_samples"))
+    figures = headline.select("session_id", F.col("perc").alias("overall_perc"), "designed_blocks", "missing_blocks")
+    return join_groups(by_block, figures.join(mapped, SESSION, "left").fillna(0, "mapped_samples"), SESSION)
+
+
 def tracking_rollup(figures: DataFrame, recordings: DataFrame, participants: DataFrame) -> DataFrame:
     """The sessions' :func:`headline_figures` by site and cohort, with subtotals and each group's worst session."""
     levels = F.array(*map(F.lit, ("site_cohort", "site", "cohort", "all")))

@@ -5,23 +5,44 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gazelake.functions.csv_text import join_fields
 from gazelake.functions.gaze import looks_at
 from gazelake.operators import baselines, density, epochs, regression
 from gazelake.operators.groups import join_groups
 from gazelake.operators.samples import type_legacy_samples
 from gazelake.operators.timeline import Timeline
-from gazelake.schemas import DOUBLE, EPOCH, INT, LEGACY_ATTRIBUTES, LONG, SUMMARIZED, TEXT, TRACKER_EYES, TRIAL, schema
+from gazelake.schemas import (
+    DOUBLE,
+    EPOCH,
+    INT,
+    LEGACY_ATTRIBUTES,
+    LONG,
+    SESSION,
+    SUMMARIZED,
+    TEXT,
+    TRACKER_EYES,
+    TRIAL,
+    schema,
+)
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import LegacySettings, StudySettings
+from gazelake.sources.legacy_files import LegacyFiles
 from gazelake.sources.outputs import Output, Version
 from gazelake.sources.stage_csv import read_csv, write_csv
 from gazelake.sources.tables import read_table
+from gazelake.sources.text_files import write_csv_files
+
+_FILE_NAMES = {
+    "epochs": "epoch_summary.csv",
+    "fixation": "fixation_summary.csv",
+    "prefixation": "prefixation_summary.csv",
+}
 
 EPOCH_CSV: StructType = schema(
     session_id=LONG,
@@ -125,23 +146,69 @@ def preprocess_legacy(samples: DataFrame, output_folder: str, settings: LegacySe
     return version
 
 
-def _write_preprocessed(study: LegacyStudy, version: Version) -> None:
+def preprocess_legacy_files(
+    spark: SparkSession, root: str, output_folder: str, settings: LegacySettings = LegacySettings()
+) -> Version:
+    """The legacy job on one combined CSV file, or on every ``raw_combined.csv`` below a folder.
+
+    Each recording gets ``epoch_summary.csv``, ``fixation_summary.csv`` and ``prefixation_summary.csv`` in a folder
+    ``preprocessed`` beside its folder ``raw``. Files of an earlier run stay, and the new ones then get a tag in their
+    names. The output folder gets the ``epochs``, ``fixation`` and ``prefixation`` of the whole study, the list of
+    ``saved_files`` and the ``rejected_records``. Their ``session_id`` is the name of the recording's folder.
+    """
+    with Output(spark, output_folder).publish() as version:
+        files = LegacyFiles(spark, root)
+        with LegacyStudy.of(files.samples(), settings).for_several_passes() as study:
+            tables = _preprocessed(study)
+        tables["epochs"] = materialize(tables["epochs"])
+
+        def by_recording(rows: DataFrame) -> DataFrame:
+            named = join_groups(rows, files.manifest.select("session_id", "recording"), SESSION)
+            return named.withColumn("session_id", F.col("recording")).drop("recording")
+
+        version.write_all(
+            {name: by_recording(rows) for name, rows in (tables | {"rejected_records": files.rejected()}).items()}
+            | {"saved_files": lambda: by_recording(_save_by_recording(tables, files.manifest))}
+        )
+    return version
+
+
+def _preprocessed(study: LegacyStudy) -> dict[str, DataFrame]:
     raw, fixation, prefixation = side_by_side(
-        version.spark,
-        partial(materialize, study.raw_epochs()),
-        partial(materialize, study.fixation_baselines()),
-        partial(materialize, study.prefixation_baselines()),
+        study.timeline.samples.sparkSession,
+        lambda: materialize(study.raw_epochs()),
+        lambda: materialize(study.fixation_baselines()),
+        lambda: materialize(study.prefixation_baselines()),
     )
     normalized = epochs.normalize_legacy_epochs(raw, fixation, prefixation)
-    tables = {"epochs": normalized, "fixation": fixation, "prefixation": prefixation}
+    return {"epochs": normalized, "fixation": fixation, "prefixation": prefixation}
+
+
+def _write_preprocessed(study: LegacyStudy, version: Version) -> None:
+    tables = _preprocessed(study)
     side_by_side(
         version.spark,
         # CSV cannot tell a picture called "NA" from none, so the epochs are kept as Parquet too.
-        partial(version.write, "epochs", normalized),
+        partial(version.write, "epochs", tables["epochs"]),
         *[partial(write_csv, table, version.path(f"preprocessed/{name}")) for name, table in tables.items()],
     )
 
 
+def _save_by_recording(tables: dict[str, DataFrame], manifest: DataFrame) -> DataFrame:
+    """One file per recording and table. These are summaries, hundreds of times shorter than their recording."""
+    files, records = [], []
+    for number, (name, rows) in enumerate(tables.items()):
+        file_id, columns = (F.col("session_id") * len(tables) + number).alias("file_id"), rows.columns[1:]
+        path = F.concat("folder", F.lit(f"/preprocessed/{_FILE_NAMES[name]}"))
+        described = {"table": F.lit(name), "file": path, "names": F.lit(columns)}
+        files.append(manifest.withColumns(described).select(file_id, "session_id", *described))
+        cells = F.array(*[F.col(column).cast("string") for column in columns])
+        position = F.array(*[key for key in EPOCH if key in columns]).alias("position")
+        records.append(rows.select(file_id, position, join_fields(cells).alias("line")))
+    saved = write_csv_files(reduce(DataFrame.union, files), reduce(DataFrame.union, records))
+    return saved.select("session_id", "table", "file")
+
+
 def saved_epoch_series(version: Version) -> DataFrame:
     """Each trial's course of normalised pupil size, read back from the epoch CSV of a legacy run."""
     dilation = "stim_med_average_pupil_norm_fix"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.operators import tracking
+from gazelake.operators.upsampling import MAX_GAP_MS, on_millisecond_clock
 from gazelake.plans.study import Study
 from gazelake.scratch import side_by_side
 from gazelake.settings import StudySettings
@@ -60,6 +61,20 @@ def normalize(
     return _publish_stage("normalized", Study.of(samples, trial_log, settings).normalized(), output_folder)
 
 
+def resample(
+    samples: DataFrame, output_folder: str, max_gap_ms: int = MAX_GAP_MS, trial_log: DataFrame | None = None
+) -> Version:
+    """Publish the samples on a one-millisecond clock, as the table ``gaze_samples.parquet``.
+
+    Given the trial log, the version holds that too and is a study folder that the main job can run on.
+    """
+    with Output(samples.sparkSession, output_folder).publish() as version:
+        version.write("gaze_samples.parquet", on_millisecond_clock(samples, max_gap_ms))
+        if trial_log is not None:
+            version.write("trial_log.parquet", trial_log)
+    return version
+
+
 def export_stages(study: Study, output_folder: str) -> Version:
     """Publish the ``combined`` and ``normalized`` samples as CSV per session, in place of any earlier export.
 

@@ -1,54 +1,54 @@
-"""The main job on raw files of any experiment: each file's own header says which columns it has.
+"""Jobs on raw files of any experiment: each file's own header says which columns it has.
 
 Markers, attributes and measures differ from file to file, so a row lists its ``attributes`` and ``measures``
 by name. Every delivery is a recording of its own, and within this module its id stands for the session.
+Of the log layout in the settings, only the trial column is used.
 """
 
-from collections.abc import Sequence
+from __future__ import annotations
+
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazelake.functions.csv_text import join_fields
-from gazelake.functions.numbers import percent
+from gazelake.operators import tracking
 from gazelake.operators.alignment import is_kept_block, label_clock
 from gazelake.operators.groups import join_groups
+from gazelake.operators.log_audits import listed_marker_order
 from gazelake.operators.samples import clean_samples
 from gazelake.operators.sequences import EVENT_CHUNK_BITS, fill_forward, with_chunk
 from gazelake.operators.timeline import Timeline, clock_buckets
-from gazelake.plans.reports import write_quality_tables
+from gazelake.plans.reports import write_gaze_tables, write_quality_tables
 from gazelake.plans.study import Study
-from gazelake.schemas import SESSION
-from gazelake.scratch import materialize
+from gazelake.schemas import MARKER, SESSION
+from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import StudySettings
+from gazelake.sources.combined_files import saved_columns, write_combined_files
 from gazelake.sources.deliveries import (
     LogFiles,
     SampleFiles,
     accepted_lines,
     all_measures,
+    filled_columns,
+    filled_pattern,
+    measure_values,
     rejected_lines,
     standard_measures,
 )
-from gazelake.sources.named_files import write_text_files
+from gazelake.sources.file_trees import FileTree, folder_of, literally
+from gazelake.sources.named_files import qualified
 from gazelake.sources.outputs import Output, Version
-from gazelake.sources.raw_files import FilePair, find_file_pairs, read_file_pairs
-
-_MARKER = ["session_id", "row_no", "block_pos"]
-_CSV_LABELS = ["timestamp_ms", "row_no", "trial", "block"]
+from gazelake.sources.raw_files import LOG_SUFFIX, RawFiles
 
 
 def combine_deliveries(
     deliveries: DataFrame, lines: DataFrame, output_folder: str, settings: StudySettings = StudySettings()
 ) -> Version:
-    """Publish the ``combined`` samples of every delivery. ``marker_pos`` is their marker's place in its header.
-
-    Of the log layout in ``settings``, only the trial column is used.
-    """
+    """Publish the ``combined`` samples of every delivery. ``marker_pos`` is their marker's place in its header."""
     with Output(lines.sparkSession, output_folder).publish() as version:
-        samples = materialize(accepted_lines(SampleFiles(deliveries, lines).classified(all_measures())))
-        samples = samples.withColumnRenamed("session_id", "delivered_session")
-        combined = _label(_as_sessions(samples), LogFiles(deliveries, settings.log), settings).rows()
+        raw = _Recordings.of(deliveries, lines, settings, all_measures(), F.col("session_id").alias("delivered_session"))
+        combined = _without_places(raw.with_attributes()).rows()
         names = {"session_id": "delivery_id", "block_pos": "marker_pos", "delivered_session": "session_id"}
         columns = ["session_id", "timestamp_ms", "row_no", "block_pos", "delivered_session", "trial", "block"]
         renamed = [F.col(column).alias(names.get(column, column)) for column in columns]
@@ -56,6 +56,39 @@ def combine_deliveries(
     return version
 
 
+def report_deliveries(
+    deliveries: DataFrame, lines: DataFrame, output_folder: str, settings: StudySettings = StudySettings()
+) -> Version:
+    """Publish how well each delivery was tracked in every block that its own log names, except the response.
+
+    The tables are those of ``reports.write_gaze_tables`` by ``delivery_id``, and an ``overview`` that puts each
+    designed block beside the figures of its whole recording.
+    """
+    with Output(lines.sparkSession, output_folder).publish() as published:
+        ids = deliveries.select("delivery_id", F.col("delivery_id").alias("session_id"))
+        version = _Named(published.spark, published.folder, ids)
+        raw = _Recordings.of(deliveries, lines, settings, *standard_measures())
+        tables = write_gaze_tables(raw.study(raw.timeline), version)
+        version.write("overview", tracking.overview(tables["tracking_by_block"], tables["headline"], tables["screen_maps"]))
+    return published
+
+
+def save_deliveries(
+    deliveries: DataFrame, lines: DataFrame, output_folder: str, settings: StudySettings = StudySettings()
+) -> Version:
+    """Publish each delivery's labelled samples as ``combined/ID_combined.csv``, without its own empty columns.
+
+    The table ``combined_files`` lists the files, and ``combined_columns`` what their columns hold when read back.
+    """
+    with Output(lines.sparkSession, output_folder).publish() as published:
+        ids = deliveries.select("delivery_id", F.col("delivery_id").alias("session_id"))
+        folder = qualified(published.spark, published.folder)
+        stems = ids.select("session_id", F.concat_ws("/", F.lit(folder), F.lit("combined"), "delivery_id").alias("stem"))
+        raw = _Recordings.of(deliveries, lines, settings, measure_values(), filled_pattern())
+        raw.save(raw.with_attributes(), stems, folder, _Named(published.spark, published.folder, ids))
+    return published
+
+
 def preprocess_folder(
     spark: SparkSession,
     root: str,
@@ -63,82 +96,136 @@ def preprocess_folder(
     settings: StudySettings = StudySettings(),
     save_combined: bool = False,
 ) -> Version:
-    """:func:`preprocess_file_pairs` for all files named ``ID_et.csv`` and ``ID_stim.csv`` below ``root``."""
-    return preprocess_file_pairs(spark, find_file_pairs(spark, root), output_folder, settings, save_combined)
+    """:func:`preprocess_raw_files` for all files named ``ID_et.csv`` and ``ID_stim.csv`` below ``root``."""
+    return preprocess_raw_files(RawFiles.below(spark, root), output_folder, settings, save_combined)
 
 
-def preprocess_file_pairs(
-    spark: SparkSession,
-    pairs: Sequence[FilePair],
-    output_folder: str,
-    settings: StudySettings = StudySettings(),
-    save_combined: bool = False,
+def preprocess_raw_files(
+    files: RawFiles, output_folder: str, settings: StudySettings = StudySettings(), save_combined: bool = False
 ) -> Version:
     """Publish the ``epochs``, the quality report and the rejected input of every pair, each table by ``participant``.
 
-    The table ``participants`` says what became of each, also of those who lack a file. With ``save_combined``,
-    the labelled samples are saved as CSV in a new folder beside their sample file, a quarter of an hour per file.
+    The table ``participants`` says what became of each, also of those who lack a file. With ``save_combined``, the
+    labelled samples are saved as ``ID_combined.csv`` beside their sample file, as in :func:`save_deliveries`.
     """
+    spark = files.manifest.sparkSession
     with Output(spark, output_folder).publish() as published:
-        deliveries, lines = read_file_pairs(spark, pairs)
-        version = _ByParticipant(spark, published.folder, deliveries.select("session_id", "participant"))
-        files, logs = SampleFiles(deliveries, lines), LogFiles(deliveries, settings.log)
-        parsed = materialize(files.classified(*standard_measures(), *[all_measures()] * save_combined))
-        timeline = _label(clean_samples(_as_sessions(accepted_lines(parsed))), logs, settings)
-
-        study = Study(timeline, replace(settings, log=replace(settings.log, attributes=("attributes",))))
-        counts = write_quality_tables(study, version, save_epochs=True)
-        rejected = {"rejected_lines": rejected_lines(parsed), "rejected_records": logs.rejected()}
-        version.write_all({name: _as_sessions(rows) for name, rows in rejected.items()})
-        published.write("participants", _outcomes(deliveries, counts, version.read("epochs")))
+        deliveries, lines = side_by_side(spark, files.deliveries, files.lines)
+        version = _Named(spark, published.folder, deliveries.select("participant", "session_id"))
+        for_saving = [measure_values(), filled_pattern()] if save_combined else []
+        raw = _Recordings.of(deliveries, lines, settings, *standard_measures(), *for_saving)
+        rejected = {"rejected_lines": rejected_lines(raw.parsed), "rejected_records": raw.logs.rejected()}
+        rejected = {name: _as_sessions(rows) for name, rows in rejected.items()}
+        timeline, _ = side_by_side(spark, raw.with_attributes, lambda: version.write_all(rejected))
+
+        tables = write_quality_tables(raw.study(_without_places(timeline)), version, save_epochs=True)
+        published.write("participants", _outcomes(deliveries, raw.timeline, tables["headline"], tables["epochs"]))
         if save_combined:
-            headers = deliveries.join(files.measure_names(), "delivery_id").join(logs.attribute_names(), "delivery_id")
-            _save_beside_input(timeline, headers, published.name)
+            stem = F.concat_ws("/", folder_of("sample_file"), F.translate("participant", "/", "_")).alias("stem")
+            stems = deliveries.dropna(subset="sample_file").select("session_id", stem)
+            raw.save(timeline, stems, files.samples.folder, version)
     return published
 
 
+def log_order(deliveries: DataFrame) -> DataFrame:
+    """For each delivery with a log: its own ``marker_columns``, and the figures of ``log_audits.marker_order``.
+
+    All records count, also those outside the trial loop, and no column is required.
+    """
+    logs = LogFiles(deliveries.dropna(subset="log_csv"))
+    order = listed_marker_order(logs.marker_times(), ["delivery_id"])
+    unmarked = {"markers": 0, "null_markers": 0, "decreases": 0, "in_order": True}
+    return logs.marker_columns().join(order, "delivery_id", "left").fillna(unmarked)
+
+
+def check_log_files(spark: SparkSession, root: str, output_folder: str, log_suffix: str = LOG_SUFFIX) -> Version:
+    """Publish the ``log_order`` of one log ``file``, or of all below a folder. Their sample files are not needed."""
+    with Output(spark, output_folder).publish() as version:
+        texts = FileTree(spark, root, "*" + literally(log_suffix)).texts().toDF("file", "log_csv")
+        logs = materialize(texts.withColumn("delivery_id", F.monotonically_increasing_id()))
+        order = log_order(logs.withColumn("session_id", F.col("delivery_id")))
+        version.write("log_order", logs.drop("log_csv").join(order, "delivery_id").drop("delivery_id", "session_id"))
+    return version
+
+
 @dataclass(frozen=True)
-class _ByParticipant(Version):
-    """A version whose tables name the participant of each session."""
+class _Recordings:
+    """Deliveries whose sample lines are ``parsed`` and stored, with the ``timeline`` under each log's own markers."""
+
+    files: SampleFiles
+    logs: LogFiles
+    parsed: DataFrame
+    timeline: Timeline
+    counting_markers: DataFrame
+    settings: StudySettings
+
+    @classmethod
+    def of(cls, deliveries: DataFrame, lines: DataFrame, settings: StudySettings, *values: Column) -> _Recordings:
+        """The samples get the given values of their cells."""
+        files, logs = SampleFiles(deliveries, lines), LogFiles(deliveries, settings.log)
+        parsed, markers = side_by_side(
+            lines.sparkSession,
+            lambda: materialize(files.classified(*values)),
+            lambda: materialize(_as_sessions(logs.own_markers())),
+        )
+        samples = _as_sessions(accepted_lines(parsed))
+        stretches = label_clock(clock_buckets(samples), markers, settings.match == "exact", ["block_pos"])
+        timeline = Timeline.store(samples, stretches)
+        # A marker counts if it has a stretch. Those of the dropped blocks hand their values on, too.
+        counting = timeline.stretches.select(*MARKER, "marker_ms").distinct()
+        return cls(files, logs, parsed, timeline.where(is_kept_block()), counting, settings)
+
+    def with_attributes(self) -> Timeline:
+        """The timeline with the ``attributes`` that have a value, each with its ``place`` in the header."""
+        markers = with_chunk(self.counting_markers, "marker_ms", EVENT_CHUNK_BITS)
+        values = markers.join(_as_sessions(self.logs.own_attributes()), ["session_id", "row_no"])
+        if self.settings.inherit_attributes:
+            order = ["marker_ms", "row_no", "block_pos"]
+            values = fill_forward(materialize(values), ["session_id", "place"], order, ["value"])
+        attributes = F.sort_array(F.collect_list(F.struct("place", "name", "value"))).alias("attributes")
+        timeline = self.timeline.attach(values.dropna(subset="value").groupBy(MARKER).agg(attributes), MARKER)
+        return _with_attributes_as(timeline, F.coalesce("attributes", F.array()))
+
+    def study(self, timeline: Timeline) -> Study:
+        """The study on a timeline of these recordings, whose samples must have the standard measures."""
+        samples = clean_samples(_as_sessions(accepted_lines(self.parsed)))
+        layout = replace(self.settings.log, attributes=("attributes",))
+        return Study(timeline.over(samples), replace(self.settings, log=layout))
+
+    def save(self, timeline: Timeline, stems: DataFrame, root: str, version: Version) -> None:
+        """Write the combined files, which lie below ``root``, and describe them in the version."""
+        columns = _as_sessions(filled_columns(self.files, self.logs, self.parsed))
+        saved = write_combined_files(timeline, columns, stems)
+        version.write("combined_files", saved.select("session_id", "part", "file", "rows"))
+        version.write("combined_columns", saved_columns(saved, root))
+
 
-    participants: DataFrame
+@dataclass(frozen=True)
+class _Named(Version):
+    """A version whose tables start with the name of each session, which is the first column of ``names``."""
+
+    names: DataFrame
 
     def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        named = join_groups(rows, self.participants, SESSION).select("participant", *rows.columns)
-        return super().write(table, named, *partition_by).drop("participant")
+        name = self.names.columns[0]
+        named = join_groups(rows, self.names, SESSION).select(name, *rows.columns)
+        return super().write(table, named, *partition_by).drop(name)
 
 
 def _as_sessions(rows: DataFrame) -> DataFrame:
     return rows.drop("session_id").withColumnRenamed("delivery_id", "session_id")
 
 
-def _label(samples: DataFrame, logs: LogFiles, settings: StudySettings) -> Timeline:
-    """The timeline under each log's own markers, with the ``attributes`` that have a value, in header order."""
-    markers = _as_sessions(logs.own_markers())
-    stretches = label_clock(clock_buckets(samples), markers, settings.match == "exact", ["block_pos"])
-    timeline = Timeline.store(samples, stretches)
-    # A marker counts if it has a stretch. Those of the dropped blocks hand their values on, too.
-    counting = with_chunk(timeline.stretches.select(*_MARKER, "marker_ms").distinct(), "marker_ms", EVENT_CHUNK_BITS)
-    values = counting.join(_as_sessions(logs.own_attributes()), ["session_id", "row_no"])
-    if settings.inherit_attributes:
-        order = ["marker_ms", "row_no", "block_pos"]
-        values = fill_forward(materialize(values), ["session_id", "place"], order, ["value"])
-    in_order = F.sort_array(F.collect_list(F.struct("place", "name", "value")))
-    attributes = F.transform(in_order, lambda attribute: attribute.dropFields("place")).alias("attributes")
-    listed = values.dropna(subset="value").groupBy(_MARKER).agg(attributes)
-    timeline = timeline.where(is_kept_block()).attach(listed, _MARKER)
-    return replace(timeline, stretches=timeline.stretches.withColumn("attributes", F.coalesce("attributes", F.array())))
-
-
-def _outcomes(deliveries: DataFrame, counts: DataFrame, epochs: DataFrame) -> DataFrame:
-    def outside_response(column: str) -> Column:
-        return F.sum(F.when(F.col("block") != "response", F.col(column)))
-
-    labelled = counts.groupBy(SESSION).agg(
-        F.sum("n").alias("combined_rows"),
-        (F.max("trial").cast("long") + 1).alias("trial_count"),
-        percent(outside_response("comb_tracked"), outside_response("n")).alias("perc"),
-    )
+def _with_attributes_as(timeline: Timeline, attributes: Column) -> Timeline:
+    return replace(timeline, stretches=timeline.stretches.withColumn("attributes", attributes))
+
+
+def _without_places(timeline: Timeline) -> Timeline:
+    return _with_attributes_as(timeline, F.transform("attributes", lambda attribute: attribute.dropFields("place")))
+
+
+def _outcomes(deliveries: DataFrame, timeline: Timeline, headline: DataFrame, epochs: DataFrame) -> DataFrame:
+    labelled = timeline.stretches.groupBy(SESSION).agg(F.sum("samples").alias("combined_rows"))
     summarized = epochs.groupBy(SESSION).agg(
         F.count("*").alias("epoch_rows"), F.avg("stim_med_comb_pupil_norm_fix").alias("mean_dilation")
     )
@@ -151,32 +238,8 @@ def _outcomes(deliveries: DataFrame, counts: DataFrame, epochs: DataFrame) -> Da
     row_counts = ["combined_rows", "epoch_rows"]
     return (
         deliveries.join(labelled, SESSION, "left")
+        .join(headline, SESSION, "left")
         .join(summarized, SESSION, "left")
         .fillna(0, row_counts)
         .select("participant", status.alias("status"), *row_counts, "trial_count", "perc", "mean_dilation")
     )
-
-
-def _save_beside_input(timeline: Timeline, headers: DataFrame, run: str) -> None:
-    """The folders are named after the run, so that nothing of an earlier one is overwritten."""
-
-    def cells(names: str, listed: str) -> Column:
-        def value_of(name: Column) -> Column:
-            return F.get(F.filter(listed, lambda entry: entry["name"] == name), 0)["value"].cast("string")
-
-        return F.transform(names, value_of)
-
-    folder = F.concat(F.regexp_replace("sample_file", "[^/]*$", ""), "participant", F.lit(f"_combined-{run}"))
-    headers = headers.select("session_id", "attribute_names", "measure_names", folder.alias("folder"))
-    timeline = timeline.attach(headers, SESSION)
-
-    def lines(rows: DataFrame, time: str, fields: Column, position: Column) -> DataFrame:
-        path = F.format_string("%s/part-%09d.csv", "folder", F.shiftright(time, EVENT_CHUNK_BITS))
-        return rows.select(path, position, F.concat(join_fields(fields), F.lit("\n"))).toDF("path", "position", "text")
-
-    names = F.concat(F.lit(_CSV_LABELS), "attribute_names", "measure_names")
-    labels = F.array(*[F.col(label).cast("string") for label in _CSV_LABELS])
-    values = F.concat(labels, cells("attribute_names", "attributes"), cells("measure_names", "measures"))
-    first_lines = lines(timeline.stretches, "bucket", names, F.lit(None)).distinct()
-    records = lines(timeline.rows(), "timestamp_ms", values, F.struct("timestamp_ms", "row_no", "block_pos"))
-    write_text_files(records.union(first_lines))

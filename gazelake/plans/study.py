@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import looks_at
+from gazelake.functions.hexgrid import HexGrid
 from gazelake.operators import baselines, epochs, outliers, tracking
 from gazelake.operators.alignment import align
 from gazelake.operators.columns import relocate
 from gazelake.operators.groups import join_groups
 from gazelake.operators.samples import clean_samples
+from gazelake.operators.tallies import GazeTally, PupilTally
 from gazelake.operators.timeline import Timeline
 from gazelake.schemas import EPOCH, EYES, TRIAL, gaze_and_pupil
 from gazelake.settings import Region, StudySettings, require_positive
@@ -73,6 +75,15 @@ class Study:
         """The counts per trial and block from which all tracking tables follow."""
         return tracking.block_counts(self.timeline.rows(), self.settings.screen, self.settings.stimulus_area, eyes)
 
+    def gaze_tally(self) -> GazeTally:
+        """Count, in one pass and right away, what the tracking tables and the screen maps need."""
+        return GazeTally.of(self.timeline.rows(), HexGrid(self.settings.screen), self.settings.stimulus_area)
+
+    def pupil_tally(self) -> PupilTally:
+        """Count, in one pass and right away, what the picture's maps, the boxes and the pupil course need."""
+        rows = epochs.epoch_rows(self.timeline.blocks("stimulus"), self.settings.epoch_ms)
+        return PupilTally.of(rows, self.settings.screen, HexGrid(self.settings.stimulus_area))
+
     def baseline_statistics(self, eyes: Sequence[str] = EYES) -> DataFrame:
         """Each trial's pupil statistics over its baseline window."""
         if self.saved_baselines is not None:

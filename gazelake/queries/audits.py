@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gazelake.operators import log_audits, recording_audits, sketches
 from gazelake.operators.samples import clean_samples
 from gazelake.operators.timeline import Timeline, distinct_samples
-from gazelake.plans import reports
+from gazelake.plans import raw_study, reports
 from gazelake.plans.study import Study
 from gazelake.scratch import fresh_folder
 from gazelake.sources.tables import read_table, read_tables
@@ -22,6 +22,11 @@ def marker_order_check(spark: SparkSession, folder: str) -> DataFrame:
     return log_audits.marker_order(read_table(spark, folder, "trial_log"))
 
 
+def raw_log_order_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the block times of each delivered log ever run backwards, whichever markers its header has."""
+    return raw_study.log_order(read_table(spark, folder, "deliveries"))
+
+
 def sorted_marker_times(spark: SparkSession, folder: str) -> DataFrame:
     """The logged marker times beside the sorted ones, which shows where a log is out of order."""
     return log_audits.sorted_marker_times(read_table(spark, folder, "trial_log"))

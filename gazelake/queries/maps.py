@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazelake.functions.hexgrid import HexGrid
 from gazelake.operators import hexmaps, sketches
-from gazelake.operators.tracking import JUDGED_BLOCKS
+from gazelake.operators.tracking import is_judged
 from gazelake.plans.study import Study
 from gazelake.settings import SCREEN, STIMULUS_AREA
 
@@ -14,7 +14,7 @@ _PUPIL_MAP = ["session_id", "eye", "cell_id", "hex_x", "hex_y", "pupil_med", "pu
 
 
 def _viewing_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return Study.load(spark, folder).timeline.blocks(*JUDGED_BLOCKS).rows()
+    return Study.load(spark, folder).timeline.where(is_judged()).rows()
 
 
 def hex_density_screen(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,6 +98,12 @@ def parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return Study.load(spark, folder).sweep(windows=(100, 200), widths=(100, 200, 400))
 
 
+def resample_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """The recordings on a one-millisecond clock, so that windows and exact markers work for slower trackers too."""
+    version = preprocess.resample(read_table(spark, folder, "gaze_samples"), fresh_folder(spark, "resampled"))
+    return read_table(spark, version.folder, "gaze_samples")
+
+
 def export_stage_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the combined and normalised samples as CSV per session; the manifest of what reads back."""
     return preprocess.export_stages(Study.load(spark, folder), fresh_folder(spark, "export")).read("manifest")

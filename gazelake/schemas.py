@@ -18,6 +18,7 @@ SESSION = ["session_id"]
 SAMPLE = ["session_id", "timestamp_ms"]
 TRIAL = ["session_id", "trial"]
 EPOCH = ["session_id", "trial", "epoch"]
+MARKER = ["session_id", "row_no", "block_pos"]
 
 # The tracker calls its two-eye channel "average"; results of the current study call it "comb".
 TRACKER_EYES = ("average", "left", "right")

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from gazelake.functions import csv_text
-from gazelake.functions.numbers import number_sql, parse_flag, parse_number, parse_whole_number
+from gazelake.functions.numbers import number_sql, parse_flag, parse_number, parse_whole_number, whole_number_sql
 from gazelake.operators.columns import compute_once, require_columns
 from gazelake.operators.groups import first_row, join_groups
 from gazelake.operators.sequences import ROW_CHUNK_BITS, SAMPLE_CHUNK_BITS, with_chunk
 from gazelake.schemas import BOOKKEEPING, DOUBLE, SESSION, TEXT, TRACKER_MEASURES, is_flag
 from gazelake.scratch import materialize
 from gazelake.settings import ANSWER_NAME_PARTS, MARKER_PREFIX, LogLayout
+from gazelake.sources.csv_files import wanted_cell, with_names
 
 _LINE = ["delivery_id", "line_no"]
 _HEADER_FIELD = ["delivery_id", "kind", "position"]
@@ -28,20 +29,6 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return first_row(deliveries, SESSION, [F.desc("delivered_at"), F.desc("delivery_id")])
 
 
-def _with_names(files: DataFrame, header: Column, wanted: list[str]) -> DataFrame:
-    """Add a header's ``raw_names``, its unique snake_case ``names``, and the ``places`` of the wanted columns."""
-    files = compute_once(files, "raw_names", F.transform(csv_text.split_fields(header), csv_text.unpadded))
-    files = compute_once(files, "names", F.transform("raw_names", csv_text.snake_case))
-    files = compute_once(files, "names", csv_text.number_repeats(F.col("names")))
-    places = [F.expr(f"int(array_position(names, '{name}') - 1) AS `{name}`") for name in wanted]
-    return files.withColumns({"width": F.array_size("names"), "places": F.struct(*places)})
-
-
-def _cell(name: str) -> str:
-    """SQL for a record's cell in a wanted column; null if its file lacks the column."""
-    return f"get(cells, places.`{name}`)"
-
-
 def _header_fields(files: DataFrame, kind: str) -> DataFrame:
     return files.select("delivery_id", "names", F.posexplode("raw_names").alias("index", "raw_name")).select(
         "delivery_id",
@@ -52,7 +39,8 @@ def _header_fields(files: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _filled_pattern() -> Column:
+def filled_pattern() -> Column:
+    """For :meth:`SampleFiles.classified`: which of a line's cells are ``filled``. A lone dot fills a cell."""
     return F.transform("cells", lambda cell: csv_text.cell_value(cell).isNotNull()).alias("filled")
 
 
@@ -66,15 +54,16 @@ class SampleFiles:
         first_lines = lines.where(F.col("line_no") == 1).select("delivery_id", "line_text").distinct()
         files = deliveries.select("delivery_id", "session_id").join(first_lines, "delivery_id", "left")
         header = F.nullif(csv_text.without_bom(F.col("line_text")), F.lit(""))
-        files = _with_names(files, header, ["timestamp", *TRACKER_MEASURES]).drop("line_text")
+        files = with_names(files, header, ["timestamp", *TRACKER_MEASURES]).drop("line_text")
         self._files = materialize(files.withColumn("own_measures", _own_measures()))
 
     def headers(self) -> DataFrame:
         return _header_fields(self._files, "samples")
 
-    def measure_names(self) -> DataFrame:
-        """Per delivery, the ``measure_names`` that its own header has."""
-        return self._files.select("delivery_id", F.col("own_measures.name").alias("measure_names"))
+    def own_columns(self) -> DataFrame:
+        """The measures that each header has, with their ``name`` and their ``index`` in :func:`measure_values`."""
+        own = self._files.select("delivery_id", F.posexplode("own_measures").alias("index", "own"))
+        return _own_columns(own, "samples")
 
     def classified(self, *values: Column) -> DataFrame:
         """Every data line once, with the given values of its ``cells``. A rejected one has the first ``reason``
@@ -93,27 +82,30 @@ class SampleFiles:
         judged = _without_later_times(_without_later_times(parsed).withColumn("chunk", minute)).drop("chunk")
         return judged.withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
 
-    def filled_patterns(self) -> DataFrame:
-        """Per accepted line, which of its cells hold a value."""
-        lines = accepted_lines(self.classified(_filled_pattern()))
-        return lines.select("delivery_id", F.lit("samples").alias("kind"), "filled")
-
 
 def standard_measures() -> list[Column]:
     """For :meth:`SampleFiles.classified`: the tracker's usual measures, null if absent, lost or junk."""
 
     def typed(name: str) -> Column:
-        return (parse_flag(_cell(name)).cast("int") if is_flag(name) else parse_number(_cell(name))).alias(name)
+        cell = wanted_cell(name)
+        return (parse_flag(cell).cast("int") if is_flag(name) else parse_number(cell)).alias(name)
 
     return [typed(name) for name in TRACKER_MEASURES]
 
 
-def all_measures() -> Column:
-    """For :meth:`SampleFiles.classified`: ``name`` and ``value`` of each measure that the line has, flags as 0 or 1."""
+def measure_values() -> Column:
+    """For :meth:`SampleFiles.classified`: the value of each measure of the line's own header, flags as 0 or 1."""
     numbers = f"transform(own_measures, own -> {number_sql('get(cells, own.place)')})"
     value = "if(own.is_flag, double(number != 0), number)"
-    named = f"zip_with(own_measures, {numbers}, (own, number) -> named_struct('name', own.name, 'value', {value}))"
-    return F.expr(f"filter({named}, measure -> measure.value IS NOT NULL) AS measures")
+    return F.expr(f"zip_with(own_measures, {numbers}, (own, number) -> {value})").alias("measure_values")
+
+
+def all_measures() -> Column:
+    """For :meth:`SampleFiles.classified`: ``name`` and ``value`` of those :func:`measure_values` that are known."""
+    named = F.zip_with(
+        "own_measures", measure_values(), lambda own, value: F.struct(own["name"].alias("name"), value.alias("value"))
+    )
+    return F.filter(named, lambda measure: measure["value"].isNotNull()).alias("measures")
 
 
 def accepted_lines(classified: DataFrame) -> DataFrame:
@@ -133,7 +125,8 @@ def _screened(lines: DataFrame) -> DataFrame:
         .when(F.array_size("cells") != F.col("width"), "field_count")
         .when(F.col("timestamp_ms").isNull(), "bad_timestamp")
     )
-    return compute_once(lines, "timestamp_ms", parse_whole_number(_cell("timestamp"))).withColumn("reason", fault)
+    lines = compute_once(lines, "timestamp_ms", parse_whole_number(wanted_cell("timestamp")))
+    return lines.withColumn("reason", fault)
 
 
 def _without_later_times(lines: DataFrame) -> DataFrame:
@@ -151,6 +144,15 @@ def _header_columns(wanted: Callable[[Column, Column], Column]) -> Column:
     return F.filter(columns, lambda column: wanted(column["name"], column["place"]))
 
 
+def _markers() -> Column:
+    return _header_columns(lambda name, _: name.startswith(MARKER_PREFIX))
+
+
+def _own_columns(listed: DataFrame, kind: str) -> DataFrame:
+    position = (F.col("own.place") + 1).alias("position")
+    return listed.select("delivery_id", F.lit(kind).alias("kind"), position, "own.name", "index")
+
+
 def _own_measures() -> Column:
     def described(column: Column) -> Column:
         name = F.regexp_replace(column["name"], "^(.*?)average", "$1comb")
@@ -167,7 +169,7 @@ class LogFiles:
         require_columns(deliveries, ["delivery_id", "session_id", "log_csv"], "the deliveries")
         self._schema, self._trial = layout.file_schema, layout.trial
         files = compute_once(deliveries, "records", csv_text.split_records(F.col("log_csv")))
-        self._files = _with_names(files, F.get("records", 0), self._schema.names)
+        self._files = with_names(files, F.get("records", 0), self._schema.names)
         records = self._files.select("*", F.posexplode("records").alias("row_no", "record")).where(F.col("row_no") > 0)
         records = records.withColumn("row_no", F.col("row_no").cast("long"))
         # A log comes as one value, but the records of a long one are parsed by many tasks.
@@ -183,22 +185,33 @@ class LogFiles:
 
     def own_markers(self) -> DataFrame:
         """The markers of all trials, whichever each log's header has. ``block_pos`` is a marker's place there."""
-        markers = _header_columns(lambda name, _: name.startswith(MARKER_PREFIX))
-        return self._trials().select("delivery_id", "row_no", "trial", "cells", F.inline(markers)).select(
+        return self._trials().select("delivery_id", "row_no", "trial", "cells", F.inline(_markers())).select(
             *["delivery_id", "row_no", "trial"],
             F.regexp_replace("name", f"^{MARKER_PREFIX}(?:(.*?)time)?", "$1").alias("block"),
             (F.col("place") + 1).alias("block_pos"),
             parse_whole_number("get(cells, place)").alias("marker_ms"),
         )
 
+    def marker_columns(self) -> DataFrame:
+        """Per delivery, the names of its header's markers."""
+        names = F.coalesce(_markers()["name"], F.array()).alias("marker_columns")
+        return self._files.select("delivery_id", "session_id", names)
+
+    def marker_times(self) -> DataFrame:
+        """Per record, within the trial loop or not, the ``times`` of its header's markers."""
+        cells = self._accepted().withColumn("cells", F.transform(_markers(), lambda own: F.get("cells", own["place"])))
+        times = F.expr(f"transform(cells, cell -> {whole_number_sql('cell')})")
+        return compute_once(cells, "times", times).select("delivery_id", "row_no", "times")
+
     def own_attributes(self) -> DataFrame:
         """The attributes of all trials, whichever each log's header has: ``place``, ``name`` and text ``value``."""
         cells = self._trials().select("delivery_id", "row_no", "cells", F.inline(self._attribute_columns()))
         return cells.withColumn("value", csv_text.cell_value(F.get("cells", "place"))).drop("cells")
 
-    def attribute_names(self) -> DataFrame:
-        """Per delivery, the ``attribute_names`` that its own header has."""
-        return self._files.select("delivery_id", self._attribute_columns()["name"].alias("attribute_names"))
+    def own_columns(self) -> DataFrame:
+        """The attributes that each header has, with their ``name``, and their place as ``index``."""
+        own = self._files.select("delivery_id", F.explode(self._attribute_columns()).alias("own"))
+        return _own_columns(own.withColumn("index", F.col("own.place")), "log")
 
     def _attribute_columns(self) -> Column:
         """The rule of :meth:`LogLayout.detect`, for one header per row."""
@@ -221,19 +234,19 @@ class LogFiles:
 
     def filled_patterns(self) -> DataFrame:
         """Per record within the trial loop, which of its cells hold a value."""
-        return self._trials().select("delivery_id", F.lit("log").alias("kind"), _filled_pattern())
+        return self._trials().select("delivery_id", F.lit("log").alias("kind"), filled_pattern())
 
     def _accepted(self) -> DataFrame:
         return self._records.where(
-            (F.array_size("cells") == F.col("width")) & F.array_contains(_filled_pattern(), True)
+            (F.array_size("cells") == F.col("width")) & F.array_contains(filled_pattern(), True)
         )
 
     @staticmethod
     def _typed(field: StructField) -> Column:
         if field.dataType == TEXT:
-            return csv_text.cell_value(F.expr(_cell(field.name))).alias(field.name)
+            return csv_text.cell_value(F.expr(wanted_cell(field.name))).alias(field.name)
         parse = parse_number if field.dataType == DOUBLE else parse_whole_number
-        return parse(_cell(field.name)).try_cast(field.dataType).alias(field.name)
+        return parse(wanted_cell(field.name)).try_cast(field.dataType).alias(field.name)
 
 
 def header_fields(samples: SampleFiles, logs: LogFiles) -> DataFrame:
@@ -241,10 +254,20 @@ def header_fields(samples: SampleFiles, logs: LogFiles) -> DataFrame:
     return samples.headers().unionByName(logs.headers())
 
 
-def column_profile(samples: SampleFiles, logs: LogFiles) -> DataFrame:
-    """Per file and column, how many usable records hold a value there. Lines are counted by pattern first."""
+def filled_columns(samples: SampleFiles, logs: LogFiles, classified: DataFrame | None = None) -> DataFrame:
+    """Each file's own attributes and measures, without those that its :func:`column_profile` finds empty."""
+    filled = column_profile(samples, logs, classified).where(~F.col("is_empty"))
+    return samples.own_columns().union(logs.own_columns()).join(filled, _HEADER_FIELD, "left_semi")
+
+
+def column_profile(samples: SampleFiles, logs: LogFiles, classified: DataFrame | None = None) -> DataFrame:
+    """Per file and column, how many usable records hold a value there. Lines are counted by pattern first.
+
+    The sample lines are parsed for this, unless they are given ``classified`` with their :func:`filled_pattern`.
+    """
+    lines = accepted_lines(samples.classified(filled_pattern()) if classified is None else classified)
     filled = (
-        samples.filled_patterns()
+        lines.select("delivery_id", F.lit("samples").alias("kind"), "filled")
         .unionByName(logs.filled_patterns())
         .groupBy("delivery_id", "kind", "filled")
         .count()

@@ -1,15 +1,12 @@
-"""Files that must have a certain name or format, which Spark's own writers cannot give. Tasks write them."""
+"""Binary files in formats that Spark has no writer for. Tasks write them through PyArrow's file systems."""
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterable
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gazelake.scratch import hadoop_path
 
@@ -37,22 +34,6 @@ def write_file(path: str, pieces: Iterable[bytes]) -> None:
     files.move(unfinished, place)
 
 
-def write_text_files(pieces: DataFrame) -> None:
-    """Write each qualified ``path`` from its pieces of ``text`` in the order of their ``position``.
-
-    One task streams each file, so a large table should be cut into several.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
-        for path, own in groupby(rows, itemgetter(0)):
-            write_file(path, (text.encode() for _, text in own))
-            yield pa.record_batch({"path": [path]})
-
-    ordered = pieces.repartition("path").sortWithinPartitions("path", "position").select("path", "text")
-    ordered.mapInArrow(write, "path string").write.format("noop").mode("overwrite").save()
-
-
 def _file_system(path: str) -> tuple[FileSystem, str]:
     scheme = re.match(r"(\w+):/", path)
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@") if scheme else path)

@@ -1,97 +1,68 @@
 """Raw CSV files on disk: each participant's sample file and trial log, paired by folder and name."""
 
-import re
-from collections import defaultdict
-from collections.abc import Sequence
-from typing import NamedTuple
-from urllib.parse import unquote
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazelake.operators.groups import join_groups
 from gazelake.scratch import materialize
-from gazelake.sources.named_files import qualified
+from gazelake.sources.file_trees import FileTree, literally, name_of, numbered_lines, numbered_manifest
 
 SAMPLE_SUFFIX = "_et.csv"
 LOG_SUFFIX = "_stim.csv"
 
-
-class AmbiguousParticipantError(ValueError):
-    """Files in different places claim one participant id."""
-
-
-class FilePair(NamedTuple):
-    """A participant's id, which is any text, and the paths of their two files. One of them may be missing."""
-
-    participant: str
-    sample_file: str | None
-    log_file: str | None
-
-
-def find_file_pairs(
-    spark: SparkSession, root: str, sample_suffix: str = SAMPLE_SUFFIX, log_suffix: str = LOG_SUFFIX
-) -> list[FilePair]:
-    """The pairs below ``root``. A participant's id is the whole name before the suffix, and partners share a folder."""
-    partners: dict[str, dict[str, str]] = defaultdict(dict)
-    for listed in spark.read.text(_literally(root), recursiveFileLookup=True).inputFiles():
-        path = unquote(listed).replace(":///", ":/")
-        for suffix in (sample_suffix, log_suffix):
-            if path.endswith(suffix):
-                partners[path.removesuffix(suffix)][suffix] = path
-    return [
-        FilePair(stem.rpartition("/")[2], files.get(sample_suffix), files.get(log_suffix))
-        for stem, files in sorted(partners.items())
-    ]
-
-
-def read_file_pairs(spark: SparkSession, pairs: Sequence[FilePair]) -> tuple[DataFrame, DataFrame]:
-    """The pairs as deliveries with their ``participant``, ``sample_file`` and ``log_file``, and the sample lines.
-
-    A pair's number is both its ``delivery_id`` and its ``session_id``. Raises ``AmbiguousParticipantError`` before
-    reading anything if two pairs have one participant.
-    """
-    numbered = {}
-    for participant, *paths in pairs:
-        paths = [path and qualified(spark, path) for path in paths]
-        if participant in numbered:
-            claims = " and ".join(path for path in (*numbered[participant][2:], *paths) if path)
-            raise AmbiguousParticipantError(f"participant {participant!r} is claimed by more than one pair: {claims}")
-        numbered[participant] = (len(numbered), participant, *paths)
-    schema = "delivery_id long, participant string, sample_file string, log_file string"
-    files = materialize(spark.createDataFrame(list(numbered.values()), schema))
-
-    logs = _text_files(spark, [pair.log_file for pair in pairs], whole=True)
-    deliveries = files.withColumn("session_id", F.col("delivery_id")).join(
-        logs.select(F.col("file").alias("log_file"), F.col("value").alias("log_csv")), "log_file", "left"
-    )
-    pieces = _text_files(spark, [pair.sample_file for pair in pairs], whole=False)
-    pieces = materialize(pieces.withColumn("serial", F.monotonically_increasing_id()))
-    return materialize(deliveries), _numbered_lines(pieces, files)
-
-
-def _literally(path: str) -> str:
-    """A pattern that matches just this path."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-
-
-def _text_files(spark: SparkSession, paths: Sequence[str | None], whole: bool) -> DataFrame:
-    """Each line or whole text as ``value``, with its ``file`` and the ``split`` of it that it was read in."""
-    text = spark.read.text([_literally(path) for path in dict.fromkeys(paths) if path], wholetext=whole)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    file = F.replace(path, F.lit(":///"), F.lit(":/"))
-    return text.select("value", file.alias("file"), F.col("_metadata.file_block_start").alias("split"))
-
-
-def _numbered_lines(pieces: DataFrame, files: DataFrame) -> DataFrame:
-    """Number the lines of files that were read in splits. Within a split, serial numbers are consecutive."""
-    earlier_splits = Window.partitionBy("file").orderBy("split")
-    offsets = (
-        pieces.groupBy("file", "split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("file", "split", (F.sum("lines").over(earlier_splits) - F.col("last_serial")).alias("offset"))
-        .join(files.select("delivery_id", F.col("sample_file").alias("file")), "file")
-    )
-    return join_groups(pieces, materialize(offsets), ["file", "split"]).select(
-        "delivery_id", (F.col("serial") + F.col("offset")).alias("line_no"), F.col("value").alias("line_text")
-    )
+_PATHS = ("sample_file", "log_file")
+
+
+@dataclass(frozen=True)
+class RawFiles:
+    """The ``manifest`` has a row per ``participant``, whose id is any text, with the paths of their ``sample_file``
+    and ``log_file``. One of the two may be missing. The pair's number is its ``delivery_id``."""
+
+    manifest: DataFrame
+    samples: FileTree
+    logs: FileTree
+
+    @classmethod
+    def below(
+        cls, spark: SparkSession, root: str, sample_suffix: str = SAMPLE_SUFFIX, log_suffix: str = LOG_SUFFIX
+    ) -> RawFiles:
+        """The pairs below ``root``. A participant's id is the whole name before the suffix, and partners share a
+        folder. Raises ``AmbiguousParticipantError``, before reading any file, if two folders have one participant."""
+        suffixes = sample_suffix, log_suffix
+        trees = [FileTree(spark, root, "*" + literally(suffix)) for suffix in suffixes]
+        samples, logs = (
+            tree.files().withColumn("stem", F.left("file", F.length("file") - len(suffix)))
+            for tree, suffix in zip(trees, suffixes)
+        )
+        return cls(_manifest(_paired(samples, logs).withColumn("participant", name_of("stem"))), *trees)
+
+    @classmethod
+    def of_pair(cls, spark: SparkSession, participant: str, sample_file: str, log_file: str) -> RawFiles:
+        """One pair of files, whatever their names."""
+        trees = [FileTree(spark, path) for path in (sample_file, log_file)]
+        samples, logs = (tree.files().withColumn("stem", F.lit(participant)) for tree in trees)
+        if (samples.count(), logs.count()) != (1, 1):
+            raise ValueError(f"{sample_file} and {log_file} must be one file each")
+        return cls(_manifest(_paired(samples, logs).withColumn("participant", F.col("stem"))), *trees)
+
+    def deliveries(self) -> DataFrame:
+        """The manifest with each log's text as ``log_csv``. Every pair is a session of its own."""
+        logs = self.logs.texts().toDF("log_file", "log_csv")
+        return materialize(self.manifest.withColumn("session_id", F.col("delivery_id")).join(logs, "log_file", "left"))
+
+    def lines(self) -> DataFrame:
+        """``delivery_id``, ``line_no`` and ``line_text`` of all sample files, each read by as many tasks as it needs."""
+        files = self.manifest.select("delivery_id", F.col("sample_file").alias("file"))
+        return numbered_lines(self.samples.lines(), files)
+
+
+def _paired(samples: DataFrame, logs: DataFrame) -> DataFrame:
+    listed = samples.toDF("sample_file", "stem").unionByName(logs.toDF("log_file", "stem"), allowMissingColumns=True)
+    return listed.groupBy("stem").agg(*[F.max(path).alias(path) for path in _PATHS])
+
+
+def _manifest(pairs: DataFrame) -> DataFrame:
+    return numbered_manifest(pairs.select("participant", *_PATHS), "participant", F.coalesce(*_PATHS), "delivery_id")

@@ -1,6 +1,8 @@
 """Small hand-made inputs."""
 
 from collections.abc import Iterable
+from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,13 @@ def study_of(
     return Study.of(table(spark, "gaze_samples", samples), table(spark, "trial_log", log), settings)
 
 
+def mounted(spark: SparkSession, folder: Path) -> str:
+    """The folder under a path of Hadoop's mount tables, which neither Python nor PyArrow can open."""
+    mount_table = f"lab{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount_table}.link./study", folder.as_uri())
+    return f"viewfs://{mount_table}/study"
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples."""
     chosen = rows.select(*columns or rows.columns)

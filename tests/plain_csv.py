@@ -5,7 +5,9 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
+from itertools import pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gazelake.schemas import BOOKKEEPING, DOUBLE, EPOCH, INT, LOG_FILE, TEXT, TRACKER_MEASURES, is_flag
@@ -61,6 +63,16 @@ def whole(cell: str | None, bits: int = 64) -> int | None:
     return int(value) if value.denominator == 1 and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
 
 
+def as_read_from_csv(table: pa.Table) -> pa.Table:
+    """Texts lose their padding, and are then null if they are empty or NA."""
+
+    def cell(value: object) -> object:
+        value = value.strip(" \t") if isinstance(value, str) else value
+        return None if value in ("", "NA") else value
+
+    return pa.table({name: list(map(cell, table[name].to_pylist())) for name in table.column_names}, table.schema)
+
+
 class LoadedDeliveries:
     """All that the ingestion queries should return for a folder of tables."""
 
@@ -68,6 +80,7 @@ class LoadedDeliveries:
         self.deliveries = pq.read_table(f"{folder}/deliveries.parquet").to_pylist()
         self.headers, self.profile, self.samples, self.rejected, self.log = [], [], [], [], []
         self.misfit_records = 0
+        self.marker_times: dict[int, list[list[int | None]]] = defaultdict(list)
         self.usable: dict[tuple[int, str], tuple[list[str], dict[int, list[str]]]] = {}
         files = defaultdict(dict)
         for line in pq.read_table(f"{folder}/delivery_lines.parquet").to_pylist():
@@ -124,6 +137,8 @@ class LoadedDeliveries:
             parsers = {TEXT: lambda cell: cell, DOUBLE: number, INT: lambda cell: whole(cell, 32)}
             row = {field.name: parsers.get(field.dataType, whole)(by_name.get(field.name)) for field in LOG_FILE}
             self.log.append({"delivery_id": delivery, "row_no": row_no, "session_id": session} | row)
+            markers = [whole(cell) for name, cell in zip(clean_names(header), cells) if name.startswith("et_")]
+            self.marker_times[delivery].append(markers)
             trials |= {row_no: cells} if row[LogLayout.trial] is not None else {}
         self._describe(delivery, "log", header, trials)
 
@@ -187,6 +202,86 @@ def combined_under_own_headers(folder: str) -> list[dict]:
     return combined
 
 
+def log_order(folder: str) -> list[dict]:
+    files, checked = loaded(folder), []
+    for delivery in (delivery for delivery in files.deliveries if delivery["log_csv"] is not None):
+        own = delivery["delivery_id"]
+        entries = [time for times in files.marker_times[own] if set(times) - {None} for time in times]
+        known = [time for time in entries if time is not None]
+        checked.append(
+            {
+                "delivery_id": own,
+                "session_id": delivery["session_id"],
+                "marker_columns": [name for name in files.usable[own, "log"][0] if name.startswith("et_")],
+                "markers": len(known),
+                "null_markers": entries.count(None),
+                "decreases": sum(later < earlier for earlier, later in pairwise(known)),
+                "in_order": known == sorted(known),
+            }
+        )
+    return checked
+
+
+def tracking_overview(folder: str) -> list[dict]:
+    """Every designed block of every delivery, beside the figures of the whole delivery."""
+    overview = []
+    for delivery, rows in _combined_by_delivery(folder).items():
+        gazes = defaultdict(list)
+        for row in (row for row in rows if row["block"] != "response"):
+            measures = {measure["name"]: measure["value"] for measure in row["measures"]}
+            gazes[row["trial"], row["block"]].append((measures.get("comb_gaze_x"), measures.get("comb_gaze_y")))
+        blocks = [
+            {"delivery_id": delivery, "trial": trial, "block": block} | _tracking(gazes.get((trial, block)))
+            for trial in range(max(row["trial"] for row in rows) + 1)
+            for block in {block for _, block in gazes}
+        ]
+        judged = sum(gazes.values(), [])
+        cells = Counter(_nearest_center(x, y) for x, y in judged if None not in (x, y) and 0 <= x <= 1920 and 0 <= y <= 1080)
+        figures = {
+            "overall_perc": _tracking(judged)["perc"],
+            "designed_blocks": len(blocks),
+            "missing_blocks": sum(block["perc"] == 0 for block in blocks),
+            "mapped_samples": sum(count for count in cells.values() if count / cells.total() >= 0.001),
+        }
+        overview += [block | figures for block in blocks]
+    return overview
+
+
+def saved_columns(folder: str) -> list[dict]:
+    """The attributes and measures that each delivery's combined file should have, and what they hold."""
+    files, labelled, saved = loaded(folder), _combined_by_delivery(folder), []
+    for column in (column for column in files.profile if column["delivery_id"] in labelled and not column["is_empty"]):
+        rows, name, is_measure = labelled[column["delivery_id"]], column["clean_name"], column["kind"] == "samples"
+        log_names = tuple(files.usable[column["delivery_id"], "log"][0])
+        if _own_measures([name], ["1"]) if is_measure else column["position"] - 1 in _attribute_places(log_names):
+            name, listed = (name.replace("average", "comb", 1), "measures") if is_measure else (name, "attributes")
+            found = [entry["value"] for row in rows for entry in row[listed] if entry["name"] == name]
+            figures = {"name": name, "row_count": len(rows), "filled_rows": len(found)}
+            figures["value_sum"] = sum(found) if is_measure and found else None
+            saved.append({key: column[key] for key in ("delivery_id", "kind", "position")} | figures)
+    return saved
+
+
+def _combined_by_delivery(folder: str) -> dict[int, list[dict]]:
+    rows = defaultdict(list)
+    for row in combined_under_own_headers(folder):
+        rows[row["delivery_id"]].append(row)
+    return rows
+
+
+def _tracking(gazes: list[tuple] | None) -> dict:
+    if not gazes:
+        return dict.fromkeys(["n", "tracked", "perc"])
+    tracked = sum(None not in gaze for gaze in gazes)
+    return {"n": len(gazes), "tracked": tracked, "perc": round(Fraction(10000 * tracked, len(gazes))) / 100}
+
+
+def _nearest_center(x: float, y: float) -> tuple[float, float]:
+    across, down = 30 * x / 1920, 30 * y / (1080 * math.sqrt(3))
+    centers = [(math.floor(across + 0.5), math.floor(down + 0.5)), (math.floor(across) + 0.5, math.floor(down) + 0.5)]
+    return min(centers, key=lambda center: (across - center[0]) ** 2 + 3 * (down - center[1]) ** 2)
+
+
 @cache
 def _attribute_places(names: tuple[str, ...]) -> list[int]:
     ends = sorted(names.index(name) for name in ("stimuli", LogLayout.trial) if name in names)

@@ -48,6 +48,8 @@ def test_quality_report_writes_every_table(spark, odd_study, tmp_path):
     pupil_maps = version.read("pupil_maps")
     written = {
         "tracking_by_trial": version.read("tracking"),
+        "tracking_by_block": version.read("tracking_by_block"),
+        "quality_report": version.read("headline"),
         "missing_block_labels": version.read("missing_blocks"),
         "hex_density_screen": version.read("screen_maps"),
         "hex_density_stimulus": version.read("stimulus_maps"),

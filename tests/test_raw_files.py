@@ -5,13 +5,20 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from py4j.java_gateway import GatewayClient
 
 from gazelake import cli
-from gazelake.queries import ingestion
+from gazelake.plans import raw_study
+from gazelake.queries import audits, ingestion
+from gazelake.settings import LogLayout, StudySettings
+from gazelake.sources import combined_files
+from gazelake.sources.file_trees import AmbiguousParticipantError
 from gazelake.sources.outputs import Version
-from gazelake.sources.raw_files import AmbiguousParticipantError, find_file_pairs, read_file_pairs
-from tests.building import values
-from tests.plain_csv import combined_under_own_headers
+from gazelake.sources.raw_files import RawFiles
+from gazelake.sources.tables import read_tables
+from tests.building import mounted, values
+from tests.comparing import assert_same
+from tests.plain_csv import combined_under_own_headers, log_order, saved_columns, tracking_overview
 
 
 def write_pair(folder: Path, participant: str, valence: str, pupil: int) -> None:
@@ -53,8 +60,7 @@ def test_participants_in_one_folder_each_get_their_own_log_and_columns(spark, tm
     epochs = values(version.read("epochs", participant="B_12"), "epoch", "stim_n", "attributes")
     assert epochs == [(1, 201, attributes), (2, 199, attributes)]
     assert values(version.read("tracking", participant="A_12"), "n_fixation", "n_stimulus") == [(300, 400)]
-    (saved,) = (lab / "raw").glob("A_12_combined-*/*")
-    *_, last = rows = list(csv.DictReader(saved.read_text().splitlines()))
+    *_, last = rows = list(csv.DictReader((lab / "raw" / "A_12_combined.csv").read_text().splitlines()))
     wanted = itemgetter("timestamp_ms", "block", "stimuli", "valence", "comb_velocity_x")
     assert len(rows) == 702 and wanted(last) == ("701", "rating", "a,b.png", "sad", "350.5")
 
@@ -72,7 +78,7 @@ def test_two_pairs_may_not_claim_one_participant(spark, tmp_path):
     for visit in ("first", "second"):
         write_pair(tmp_path / visit, "p_41", "sad", 500)
     with pytest.raises(AmbiguousParticipantError, match="'p_41'.*first.*second"):
-        read_file_pairs(spark, find_file_pairs(spark, str(tmp_path)))
+        RawFiles.below(spark, str(tmp_path))
 
 
 def test_files_on_disk_are_numbered_across_splits(spark, tmp_path):
@@ -85,7 +91,92 @@ def test_files_on_disk_are_numbered_across_splits(spark, tmp_path):
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "4096")
 
-    deliveries, numbered = read_file_pairs(small_splits, find_file_pairs(small_splits, str(tmp_path)))
+    files = RawFiles.below(small_splits, str(tmp_path))
+    deliveries, numbered = files.deliveries(), files.lines()
     assert values(deliveries, "participant", "log_csv") == [("visit 007", None), ("visit 12", 'stimuli\n"a\nb"\n')]
     found = values(numbered.join(deliveries, "delivery_id"), "participant", "line_no", "line_text")
     assert found == [(name, *line) for name in ("visit 007", "visit 12") for line in enumerate(lines, start=1)]
+
+
+def test_pairing_takes_no_more_calls_to_the_jvm_for_more_files(spark, tmp_path, monkeypatch):
+    calls, send = [], GatewayClient.send_command
+    monkeypatch.setattr(GatewayClient, "send_command", lambda *given, **named: calls.append(given[1]) or send(*given, **named))
+    counted = {}
+    for pairs in (2, 300):
+        for number in range(pairs):
+            folder = tmp_path / str(pairs) / f"site {number % 7}"
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / f"p{number}_et.csv").touch()
+            (folder / f"p{number}_stim.csv").touch()
+        calls.clear()
+        manifest = RawFiles.below(spark, str(tmp_path / str(pairs))).manifest
+        counted[pairs] = sum(not command.startswith("m\n") for command in calls)
+        assert manifest.dropna().select("delivery_id").distinct().count() == pairs
+    assert counted[300] <= counted[2]
+
+
+def test_every_block_of_a_logs_own_is_judged_and_saved_on_a_path_that_only_spark_opens(spark, tmp_path):
+    """Half of each recording is a rating block, which one participant lost and the other spent in a corner."""
+    for participant, rating_gaze, left in (("lost", ".,.", ""), ("seen", "10,1000", ".")):
+        lines = [f"{time},{'900,300' if time < 700 else rating_gaze},400,{left}" for time in range(1500)]
+        header = "timestamp,average_gaze_x,average_gaze_y,average_pupil_size,left_pupil_size"
+        (tmp_path / f"{participant}_et.csv").write_text("\n".join([header, *lines]))
+        markers = "et_fixationtime,et_stimulustime,et_ratingtime,et_responsetime"
+        (tmp_path / f"{participant}_stim.csv").write_text(f"stimuli,block,n,key_rt,{markers}\na.png,x,0,NA,0,300,700,1400")
+    root, settings = mounted(spark, tmp_path), StudySettings(log=LogLayout(trial="n"))
+    version = raw_study.preprocess_folder(spark, root, f"{root}/output", settings, save_combined=True)
+
+    headline = values(version.read("headline"), "participant", "perc", "designed_blocks", "missing_blocks")
+    assert headline == [("lost", 50, 3, 1), ("seen", 100, 3, 0)]
+    assert values(version.read("participants"), "participant", "perc") == [("lost", 50), ("seen", 100)]
+    by_block = [("fixation", 300, 100), ("rating", 700, 0), ("stimulus", 400, 100)]
+    assert values(version.read("tracking_by_block", participant="lost"), "block", "n", "perc") == by_block
+    assert values(version.read("blocks", participant="lost", lost_trials=1), "block", "absent_trials") == [("rating", 0)]
+    cells = values(version.read("screen_maps", eye="comb"), "participant", "count")
+    assert cells == [("lost", 700), ("seen", 700), ("seen", 700)]
+
+    lost, seen = ((tmp_path / f"{name}_combined.csv").read_text().splitlines() for name in ("lost", "seen"))
+    header = "timestamp_ms,row_no,trial,block,stimuli,block_2,comb_gaze_x,comb_gaze_y,comb_pupil_size"
+    assert (lost[0], lost[701]) == (header, "700,1,0,rating,a.png,x,NA,NA,400.0")
+    assert (seen[0], seen[701]) == (f"{header},left_pupil_size", "700,1,0,rating,a.png,x,10.0,1000.0,400.0,NA")
+    assert [int(line.partition(",")[0]) for line in seen[1:]] == list(range(1500))
+    assert not list(tmp_path.glob("_*"))
+
+
+def test_report_on_deliveries_equals_a_plain_count(large_scale, odd_study, tmp_path):
+    inputs = read_tables(large_scale, odd_study, "deliveries", "delivery_lines")
+    version = raw_study.report_deliveries(*inputs, str(tmp_path))
+    assert_same(version.read("overview").drop("session_id"), tracking_overview(odd_study))
+
+
+def test_saved_deliveries_keep_just_their_own_filled_columns(large_scale, odd_study, tmp_path, monkeypatch):
+    monkeypatch.setattr(combined_files, "ROWS_PER_FILE", 100)
+    inputs = read_tables(large_scale, odd_study, "deliveries", "delivery_lines")
+    version = raw_study.save_deliveries(*inputs, str(tmp_path))
+    assert_same(version.read("combined_columns").drop("session_id"), saved_columns(odd_study))
+    files = version.read("combined_files").collect()
+    assert any(file.part > 1 for file in files)
+    for file in files:
+        with open(file.file.removeprefix("file:"), newline="") as saved:
+            assert sum(1 for _ in csv.DictReader(saved)) == file.rows
+
+
+def test_order_of_delivered_logs_equals_a_plain_walk(spark, study):
+    found = audits.raw_log_order_check(spark, study).toArrow().to_pylist()
+    assert sorted(found, key=itemgetter("delivery_id")) == sorted(log_order(study), key=itemgetter("delivery_id"))
+
+
+def test_logs_are_checked_without_their_sample_files(spark, tmp_path, capsys):
+    logs = {
+        "backward": 'note,ET_cue,et_probe_off\n"two\nlines",5,9\nno marker,,\nx,8,junk\ny,8,8.0\n',
+        "empty": "",
+        "sound": "etProbe\r\n1\r\n2\r\n",
+    }
+    for name, text in logs.items():
+        (tmp_path / f"{name}_stim.csv").write_text(text)
+    cli.main(["check-logs", str(tmp_path), str(tmp_path / "output")])
+    assert values(Version(spark, capsys.readouterr().out.strip()).read("log_order")) == [
+        (f"file:{tmp_path}/backward_stim.csv", ["et_cue", "et_probe_off"], 5, 1, 1, False),
+        (f"file:{tmp_path}/empty_stim.csv", [], 0, 0, 0, True),
+        (f"file:{tmp_path}/sound_stim.csv", ["et_probe"], 2, 0, 0, True),
+    ]

@@ -116,7 +116,7 @@ def test_missing_blocks_are_named(spark):
     rows = [
         (1, trial, block, count)
         for trial, counts in enumerate(tracked)
-        for block, count in zip(tracking.JUDGED_BLOCKS, counts)
+        for block, count in zip(tracking.VIEWING_BLOCKS, counts)
     ]
     labels = tracking.missing_block_labels(
         spark.createDataFrame(rows, ["session_id", "trial", "block", "comb_tracked"])

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from gazelake.operators import timeline
 from gazelake.operators.baselines import last_samples
 from gazelake.operators.groups import arranged_for_joins, join_groups, join_salted
+from gazelake.operators.upsampling import on_millisecond_clock
+from gazelake.plans.reports import quality_report
 from gazelake.plans.study import Study
 from gazelake.queries import catalogue
-from tests.building import logged, sample, study_of, values
+from tests.building import logged, sample, study_of, table, values
 from tests.plans import exchanges_below_scans, plan_of
 
 
@@ -34,6 +36,27 @@ def test_several_passes_share_one_shuffle_and_leave_nothing_cached(large_study):
     assert not shared.timeline.samples.is_cached
 
 
+def test_the_quality_report_takes_three_passes_over_the_samples(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    samples = table(spark, "gaze_samples", map(sample, range(1000)))
+    log = table(spark, "trial_log", [logged(0, fixation=0, stimulus=300, response=900)])
+    study = Study.of(samples.mapInArrow(counting, samples.schema), log)
+    aligned = rows_read.value
+    quality_report(study, str(tmp_path))
+    assert rows_read.value - aligned == 3 * 1000
+
+
+def test_resampling_shuffles_the_samples_once_by_the_minute(large_scale):
+    resampled = on_millisecond_clock(table(large_scale, "gaze_samples", map(sample, [0, 4, 4, 8])))
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(resampled)) == ["session_id, chunk"]
+
+
 @pytest.mark.parametrize("stage", [Study.epochs, Study.normalized, Study.normalized_stimulus_rows])
 def test_baselines_and_their_consumers_share_one_scan_and_one_exchange(large_study, stage):
     rows = stage(large_study)
