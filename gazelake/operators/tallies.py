@@ -116,7 +116,8 @@ def _cell(grid: HexGrid) -> Column:
 def _raw_and_normalized(sizes: DataFrame, baselines: DataFrame, kept: list[str]) -> DataFrame:
     """Each ``pupil_size`` as the ``value`` of two measures: itself, and relative to its eye's baseline median."""
     medians = {eye: f"fix_median_{eye}_pupil_size" for eye in EYES}
-    size, baseline = F.col("pupil_size"), F.coalesce(*[F.when(F.col("eye") == eye, F.col(medians[eye])) for eye in EYES])
+    size = F.col("pupil_size")
+    baseline = F.coalesce(*[F.when(F.col("eye") == eye, F.col(medians[eye])) for eye in EYES])
     measures = {"raw": {"value": size}, "normalized": {"value": F.try_divide(size, baseline)}}
     joined = join_groups(sizes, baselines.select(*TRIAL, *medians.values()), TRIAL, "left")
     return joined.select(*kept, stack("measure", measures))

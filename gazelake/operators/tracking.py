@@ -77,7 +77,7 @@ def _block_domain() -> Column:
 
 
 def session_designs(counts: DataFrame) -> DataFrame:
-    """Per session its ``trial_count``, which runs from 0 to the highest trial of any block, and its judged ``blocks``."""
+    """Per session its ``trial_count``, from 0 to the highest trial of any block, and its judged ``blocks``."""
     return counts.groupBy(SESSION).agg(_trial_count().alias("trial_count"), _block_domain().alias("blocks"))
 
 

@@ -47,7 +47,8 @@ def combine_deliveries(
 ) -> Version:
     """Publish the ``combined`` samples of every delivery. ``marker_pos`` is their marker's place in its header."""
     with Output(lines.sparkSession, output_folder).publish() as version:
-        raw = _Recordings.of(deliveries, lines, settings, all_measures(), F.col("session_id").alias("delivered_session"))
+        session = F.col("session_id").alias("delivered_session")
+        raw = _Recordings.of(deliveries, lines, settings, all_measures(), session)
         combined = _without_places(raw.with_attributes()).rows()
         names = {"session_id": "delivery_id", "block_pos": "marker_pos", "delivered_session": "session_id"}
         columns = ["session_id", "timestamp_ms", "row_no", "block_pos", "delivered_session", "trial", "block"]
@@ -69,7 +70,8 @@ def report_deliveries(
         version = _Named(published.spark, published.folder, ids)
         raw = _Recordings.of(deliveries, lines, settings, *standard_measures())
         tables = write_gaze_tables(raw.study(raw.timeline), version)
-        version.write("overview", tracking.overview(tables["tracking_by_block"], tables["headline"], tables["screen_maps"]))
+        overview = tracking.overview(tables["tracking_by_block"], tables["headline"], tables["screen_maps"])
+        version.write("overview", overview)
     return published
 
 
@@ -83,7 +85,7 @@ def save_deliveries(
     with Output(lines.sparkSession, output_folder).publish() as published:
         ids = deliveries.select("delivery_id", F.col("delivery_id").alias("session_id"))
         folder = qualified(published.spark, published.folder)
-        stems = ids.select("session_id", F.concat_ws("/", F.lit(folder), F.lit("combined"), "delivery_id").alias("stem"))
+        stems = ids.select("session_id", F.concat_ws("/", F.lit(f"{folder}/combined"), "delivery_id").alias("stem"))
         raw = _Recordings.of(deliveries, lines, settings, measure_values(), filled_pattern())
         raw.save(raw.with_attributes(), stems, folder, _Named(published.spark, published.folder, ids))
     return published
@@ -206,10 +208,10 @@ class _Named(Version):
 
     names: DataFrame
 
-    def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, *partition_by: str, **options: int | str) -> DataFrame:
         name = self.names.columns[0]
         named = join_groups(rows, self.names, SESSION).select(name, *rows.columns)
-        return super().write(table, named, *partition_by).drop(name)
+        return super().write(table, named, *partition_by, **options).drop(name)
 
 
 def _as_sessions(rows: DataFrame) -> DataFrame:

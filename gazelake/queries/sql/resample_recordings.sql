@@ -21,7 +21,8 @@ SELECT
     average_gaze_y + if(step = 0, 0, (next.average_gaze_y - average_gaze_y) * step / gap) AS average_gaze_y,
     average_in_blink,
     average_in_saccade,
-    average_pupil_size + if(step = 0, 0, (next.average_pupil_size - average_pupil_size) * step / gap) AS average_pupil_size,
+    average_pupil_size + if(step = 0, 0, (next.average_pupil_size - average_pupil_size) * step / gap)
+        AS average_pupil_size,
     left_gaze_x + if(step = 0, 0, (next.left_gaze_x - left_gaze_x) * step / gap) AS left_gaze_x,
     left_gaze_y + if(step = 0, 0, (next.left_gaze_y - left_gaze_y) * step / gap) AS left_gaze_y,
     left_in_blink,

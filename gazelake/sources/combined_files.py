@@ -38,7 +38,9 @@ def write_combined_files(timeline: Timeline, columns: DataFrame, stems: DataFram
     rows_before = F.sum("rows").over(Window.partitionBy(SESSION).orderBy("chunk")) - F.col("rows")
     chunks = timeline.stretches.groupBy("session_id", "chunk").agg(F.sum("samples").alias("rows"))
     chunks = chunks.withColumn("part", whole_quotient(rows_before, ROWS_PER_FILE) + 1)
-    files = chunks.groupBy("session_id", "part").agg(F.sum("rows").alias("rows"), F.collect_list("chunk").alias("chunks"))
+    files = chunks.groupBy("session_id", "part").agg(
+        F.sum("rows").alias("rows"), F.collect_list("chunk").alias("chunks")
+    )
     described = {
         "file": F.concat_ws(".", F.concat("stem", F.lit("_combined")), F.nullif("part", F.lit(1)), F.lit("csv")),
         "names": csv_text.number_repeats(F.concat(F.lit(_LABELS), "columns.name")),

@@ -5,7 +5,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Protocol
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,22 +15,31 @@ from pyspark.sql.types import StructType
 from gazelake.operators.groups import join_groups
 from gazelake.sources.outputs import Output, Version
 
-# Stored rows are partitioned into this many shelves by a hash of their key. Existing outputs depend on the number.
-SHELVES = 16
+# A hash of its key gives each row one of these spots, and ranges of spots form the shelves. Existing outputs depend
+# on both numbers.
+SPOTS, SHELVES = 2**20, 16
+
+# A lookup hands the scan at most this many ranges of spots.
+MAX_RANGES = 512
 
 # When this many versions of about the same size have piled up, they are folded into one.
 FOLD = 8
 
-_BOOKKEEPING = ("version", "cleared", "shelf")
+_BOOKKEEPING = ("version", "cleared", "spot", "shelf")
+
+
+class Foldable(Protocol):
+    def fold(self, versions: Sequence[Version], snapshot: Version, holds_all: bool) -> None:
+        """Save in the snapshot what the versions hold of one table. ``holds_all`` if no older version remains."""
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The rows of a key are those of the last version that touched it, which may be none.
 
-    If the table ``accumulates``, they are those of all versions. Rows are partitioned by a hash of the keys
-    ``shelved_by``, by default all, and sorted by key. A lookup opens only the shelves of the wanted keys, and
-    within those only the row groups and pages whose range of keys can hold one.
+    If the table ``accumulates``, they are those of all versions. Rows are partitioned and sorted by a hash of
+    the keys ``shelved_by``, by default all. A lookup hands the scan the hashes of the wanted keys, however far those
+    lie apart, and Parquet's indexes leave about one page of ``rows_per_page`` to be read per key and file.
     """
 
     output: Output
@@ -36,13 +47,16 @@ class KeyedTable:
     keys: Sequence[str]
     accumulates: bool = False
     shelved_by: Sequence[str] = ()
+    rows_per_page: int = 100
 
     def write(self, version: Version, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Save the new rows of the ``touched`` keys, by default the keys of those rows, and return them."""
         entries = rows.withColumn("cleared", F.lit(False))
         if touched is not None:
             entries = entries.unionByName(touched.select(*self.keys, F.lit(True).alias("cleared")).distinct(), True)
-        saved = self._save(version, entries.withColumns({"version": F.lit(version.number), "shelf": self._shelf()}))
+        shelf = (self._spot() / (SPOTS // SHELVES)).cast("int")
+        filed = entries.withColumns({"version": F.lit(version.number), "spot": self._spot(), "shelf": shelf})
+        saved = self._save(version, filed)
         return saved.where(~F.col("cleared")).drop(*_BOOKKEEPING)
 
     def read(self) -> DataFrame:
@@ -67,19 +81,20 @@ class KeyedTable:
         entries = self._current(versions).where(~(F.col("cleared") & holds_all))
         self._save(snapshot, entries.hint("rebalance", "shelf"))
 
-    def _shelf(self) -> Column:
-        return F.pmod(F.hash(*[F.col(key).cast("string") for key in self.shelved_by or self.keys]), F.lit(SHELVES))
+    def _spot(self) -> Column:
+        return F.pmod(F.hash(*[F.col(key).cast("string") for key in self.shelved_by or self.keys]), F.lit(SPOTS))
 
     def _save(self, version: Version, entries: DataFrame) -> DataFrame:
         # A partitioned table without rows has no file that could tell its schema.
         version.write_note(f"{self.name}.schema", entries.schema.json())
-        return version.write(self.name, entries.sortWithinPartitions("shelf", *self.keys), "shelf")
+        in_order = entries.sortWithinPartitions("shelf", "spot", *self.keys)
+        return version.write(self.name, in_order, "shelf", **{"parquet.page.row.count.limit": self.rows_per_page})
 
     def _within_reach(self, wanted: DataFrame) -> Column:
-        """A filter of literals, which reaches the scan: the keys' shelves, and the range of each key column."""
+        """A filter of literals, which reaches the scan: the keys' shelves and spots, and each column's range."""
         limits = [F.struct(F.min(key), F.max(key), F.bool_or(F.col(key).isNull())) for key in wanted.columns]
-        shelves, *ranges = wanted.agg(F.collect_set(self._shelf()), *limits).first()
-        condition = F.col("shelf").isin(shelves)
+        spots, *ranges = wanted.agg(F.collect_set(self._spot()), *limits).first()
+        condition = F.col("shelf").isin({spot // (SPOTS // SHELVES) for spot in spots}) & _at_spots(spots)
         for key, (lowest, highest, has_null) in zip(wanted.columns, ranges):
             if not has_null:
                 condition &= F.col(key).between(lowest, highest)
@@ -97,7 +112,17 @@ class KeyedTable:
         return join_groups(entries, last_touched, last_touched.columns, "left_semi")
 
 
-def compact(output: Output, tables: Sequence[KeyedTable], newest: int | None = None) -> None:
+def _at_spots(spots: Sequence[int]) -> Column:
+    """Ranges that cover the spots. If there are too many, the narrowest gaps between them are closed."""
+    if not spots:
+        return F.lit(False)
+    ordered = np.sort(spots)
+    widest_gaps = np.sort(np.argsort(-np.diff(ordered))[: MAX_RANGES - 1])
+    ranges = np.split(ordered, widest_gaps + 1)
+    return F.expr(" OR ".join(f"(spot >= {covered[0]} AND spot <= {covered[-1]})" for covered in ranges))
+
+
+def compact(output: Output, tables: Sequence[Foldable], newest: int | None = None) -> None:
     """Fold the ``newest`` versions of an output's tables, by default all, into one snapshot.
 
     Nothing else may write there meanwhile. After this, the folded versions are unused and can be cleared away.
@@ -109,7 +134,7 @@ def compact(output: Output, tables: Sequence[KeyedTable], newest: int | None = N
             table.fold(versions, snapshot, holds_all=versions == standing)
 
 
-def compact_when_due(output: Output, tables: Sequence[KeyedTable]) -> None:
+def compact_when_due(output: Output, tables: Sequence[Foldable]) -> None:
     """Fold versions like the digits of a counter. After n batches, about log n versions are in force, and each
     row has been rewritten about log n times."""
 

@@ -56,9 +56,9 @@ class Version:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
-    def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, *partition_by: str, **options: int | str) -> DataFrame:
         """Save a table as Parquet and return it from there."""
-        rows.write.partitionBy(*partition_by).parquet(self.path(table))
+        rows.write.partitionBy(*partition_by).options(**options).parquet(self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:

@@ -54,7 +54,7 @@ class RawFiles:
         return materialize(self.manifest.withColumn("session_id", F.col("delivery_id")).join(logs, "log_file", "left"))
 
     def lines(self) -> DataFrame:
-        """``delivery_id``, ``line_no`` and ``line_text`` of all sample files, each read by as many tasks as it needs."""
+        """``delivery_id``, ``line_no`` and ``line_text`` of all sample files, a large one read by many tasks."""
         files = self.manifest.select("delivery_id", F.col("sample_file").alias("file"))
         return numbered_lines(self.samples.lines(), files)
 

@@ -36,7 +36,8 @@ def write_text_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         ordered.write.partitionBy("file_id").options(maxRecordsPerFile=0, compression="none").text(f"{staging}/files")
         file_id = F.regexp_extract("file", r"/file_id=(-?\d+)/[^/]*\z", 1).cast("long").alias("file_id")
         staged = FileTree(spark, f"{staging}/files").files().select(file_id, F.col("file").alias("staged"))
-        taken = FileTree(spark, root).files().withColumn("tagged", F.regexp_replace("file", r"(\.[^./]*)\z", f"-{tag}$1"))
+        tagged = F.regexp_replace("file", r"(?s)\A(.*?)(\.[^./]*|)\z", f"$1-{tag}$2")
+        taken = FileTree(spark, root).files().withColumn("tagged", tagged)
         moves = files.join(staged, "file_id").join(taken, "file", "left")
         moves = materialize(moves.withColumn("file", F.coalesce("tagged", "file")))
         waiting = moves.select("staged", "file").toLocalIterator()

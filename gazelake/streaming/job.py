@@ -21,6 +21,8 @@ from gazelake.sources.outputs import Output, Version, running_stream_id
 # State is filed by session and minute, so a batch pays for the minutes it touches and not for the session.
 MINUTE = ("session_id", "chunk")
 
+_SAMPLES_PER_PAGE = 20_000
+
 
 class StreamJob(ABC):
     """A job that folds a stream into the tables of one output folder."""
@@ -29,13 +31,15 @@ class StreamJob(ABC):
         self.output = Output(spark, output_folder)
         self._tables: list[KeyedTable] = []
 
-    def table(
-        self, name: str, keys: Sequence[str], accumulates: bool = False, shelved_by: Sequence[str] = ()
-    ) -> KeyedTable:
-        """Declare one of the tables that hold the job's state."""
-        self._tables.append(KeyedTable(self.output, name, keys, accumulates, shelved_by))
+    def table(self, name: str, keys: Sequence[str], **layout: bool | int | Sequence[str]) -> KeyedTable:
+        """Declare one of the tables that hold the job's state. ``layout`` has the further fields of ``KeyedTable``."""
+        self._tables.append(KeyedTable(self.output, name, keys, **layout))
         return self._tables[-1]
 
+    def sample_table(self, name: str, keys: Sequence[str], accumulates: bool = True) -> KeyedTable:
+        """A table whose keys have so many rows each that pages of the usual size suit it."""
+        return self.table(name, keys, accumulates=accumulates, rows_per_page=_SAMPLES_PER_PAGE)
+
     def prepare(self, *inputs: DataFrame) -> DataFrame:
         """The job's work on single rows, which makes one stream of its inputs.
 

@@ -30,7 +30,7 @@ class SampleStore(StreamJob):
     def __init__(self, spark: SparkSession, output_folder: str) -> None:
         super().__init__(spark, output_folder)
         self._seen = SeenSamples(self)
-        self._samples = self.table("samples", SESSION, accumulates=True)
+        self._samples = self.sample_table("samples", SESSION)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return clean_samples(rows)
@@ -123,7 +123,7 @@ class LossAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, output_folder)
         self._max_step_ms, self._min_duration_ms = max_step_ms, min_duration_ms
-        self._lost = self.table("lost_samples", MINUTE, accumulates=True)
+        self._lost = self.sample_table("lost_samples", MINUTE)
         self._pieces = self.table("pieces", MINUTE, shelved_by=SESSION)
         self._alerts = self.table("alerts", SESSION)
 

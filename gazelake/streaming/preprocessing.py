@@ -40,7 +40,7 @@ class EpochTable(StreamJob):
     def __init__(self, trial_log: DataFrame, output_folder: str, settings: StudySettings = StudySettings()) -> None:
         super().__init__(trial_log.sparkSession, output_folder)
         self._trial_log, self._settings = trial_log, settings
-        self._samples = self.table("samples", MINUTE, accumulates=True)
+        self._samples = self.sample_table("samples", MINUTE)
         self._clock = self.table("clock", MINUTE, shelved_by=SESSION)
         self._trials = self.table("trials", TRIAL, shelved_by=SESSION)
         self._epochs = self.table("epochs", TRIAL, shelved_by=SESSION)
@@ -132,10 +132,10 @@ class LabelledSamples(StreamJob):
         super().__init__(spark, output_folder)
         _require_as_of(settings)
         self._settings = settings
-        self._samples = self.table("samples", MINUTE, accumulates=True)
+        self._samples = self.sample_table("samples", MINUTE)
         self._minutes = self.table("minutes", MINUTE, shelved_by=SESSION)
         self._trial_log = self.table("trial_log", SESSION, accumulates=True)
-        self._labelled = self.table("labelled", MINUTE)
+        self._labelled = self.sample_table("labelled", MINUTE, accumulates=False)
 
     def prepare(self, samples: DataFrame, trial_log: DataFrame) -> DataFrame:
         """Both streams as one, so that a batch advances them together under a single checkpoint."""

@@ -236,7 +236,8 @@ def tracking_overview(folder: str) -> list[dict]:
             for block in {block for _, block in gazes}
         ]
         judged = sum(gazes.values(), [])
-        cells = Counter(_nearest_center(x, y) for x, y in judged if None not in (x, y) and 0 <= x <= 1920 and 0 <= y <= 1080)
+        tracked = [gaze for gaze in judged if None not in gaze]
+        cells = Counter(_nearest_center(x, y) for x, y in tracked if 0 <= x <= 1920 and 0 <= y <= 1080)
         figures = {
             "overall_perc": _tracking(judged)["perc"],
             "designed_blocks": len(blocks),

@@ -100,7 +100,12 @@ def test_files_on_disk_are_numbered_across_splits(spark, tmp_path):
 
 def test_pairing_takes_no_more_calls_to_the_jvm_for_more_files(spark, tmp_path, monkeypatch):
     calls, send = [], GatewayClient.send_command
-    monkeypatch.setattr(GatewayClient, "send_command", lambda *given, **named: calls.append(given[1]) or send(*given, **named))
+
+    def counting(client, command, *more, **named):
+        calls.append(command)
+        return send(client, command, *more, **named)
+
+    monkeypatch.setattr(GatewayClient, "send_command", counting)
     counted = {}
     for pairs in (2, 300):
         for number in range(pairs):
@@ -122,7 +127,8 @@ def test_every_block_of_a_logs_own_is_judged_and_saved_on_a_path_that_only_spark
         header = "timestamp,average_gaze_x,average_gaze_y,average_pupil_size,left_pupil_size"
         (tmp_path / f"{participant}_et.csv").write_text("\n".join([header, *lines]))
         markers = "et_fixationtime,et_stimulustime,et_ratingtime,et_responsetime"
-        (tmp_path / f"{participant}_stim.csv").write_text(f"stimuli,block,n,key_rt,{markers}\na.png,x,0,NA,0,300,700,1400")
+        log = f"stimuli,block,n,key_rt,{markers}\na.png,x,0,NA,0,300,700,1400"
+        (tmp_path / f"{participant}_stim.csv").write_text(log)
     root, settings = mounted(spark, tmp_path), StudySettings(log=LogLayout(trial="n"))
     version = raw_study.preprocess_folder(spark, root, f"{root}/output", settings, save_combined=True)
 
@@ -131,7 +137,7 @@ def test_every_block_of_a_logs_own_is_judged_and_saved_on_a_path_that_only_spark
     assert values(version.read("participants"), "participant", "perc") == [("lost", 50), ("seen", 100)]
     by_block = [("fixation", 300, 100), ("rating", 700, 0), ("stimulus", 400, 100)]
     assert values(version.read("tracking_by_block", participant="lost"), "block", "n", "perc") == by_block
-    assert values(version.read("blocks", participant="lost", lost_trials=1), "block", "absent_trials") == [("rating", 0)]
+    assert values(version.read("blocks", lost_trials=1), "participant", "block") == [("lost", "rating")]
     cells = values(version.read("screen_maps", eye="comb"), "participant", "count")
     assert cells == [("lost", 700), ("seen", 700), ("seen", 700)]
 

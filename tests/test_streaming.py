@@ -158,6 +158,21 @@ def test_a_lookup_after_compaction_reads_one_shelf_and_skips_other_minutes(spark
     assert values(stored) == [(1, 750)] and rows_scanned(stored) < 200 and rows_scanned(new) == 0
 
 
+def test_a_lookup_of_keys_spread_over_all_sessions_reads_a_small_part_of_the_state(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    state = KeyedTable(Output(session, str(tmp_path)), "state", MINUTE)
+    minutes = session.range(120_000).selectExpr("id div 60 AS session_id", "id % 60 AS chunk")
+    with state.output.publish() as version:
+        state.write(version, minutes)
+    compact(state.output, [state])
+    wanted = minutes.where("(session_id * 60 + chunk) % 2401 = 7")
+    found = state.lookup(wanted, minutes.schema)
+    assert values(found) == values(wanted) and wanted.count() == 50 and rows_scanned(found) < 120_000 / 20
+    monkeypatch.setattr(keyed_tables, "MAX_RANGES", 3)
+    assert values(state.lookup(wanted, minutes.schema)) == values(wanted)
+
+
 def test_versions_fold_by_themselves_and_a_cleared_key_stays_cleared(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_tables, "FOLD", 2)
     state = KeyedTable(Output(spark, str(tmp_path)), "state", ["id"])
