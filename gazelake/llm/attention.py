@@ -1,23 +1,24 @@
-"""A small causal self-attention language model over subword ids, with its gradients, in NumPy.
+"""A causal self-attention language model over subword ids, with its gradients, in NumPy.
 
-One attention head looks back over a window of ids and predicts how the next subword opens: whether it starts a
-word, and with which group of bytes. Counts from the corpus then choose among the subwords that open that way.
-This two-step softmax (Goodman, "Classes for Fast Maximum Entropy Training", 2001) sums to one over the whole
-vocabulary, yet is cheap enough to train on every token of a corpus.
+An attention head looks back over a window of ids, and a feed-forward layer follows. From the result the next id is
+predicted in two learned steps: its class, and then the id within that class (Goodman, "Classes for Fast Maximum
+Entropy Training", 2001). Both steps see the context, and together they sum to one over the whole vocabulary.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from gazelake.llm.arrays import offsets_of, owners, ranges
+from gazelake.llm.arrays import offsets_of, owners, ranges, run_offsets
 
 # Scores are held within this bound, so that their exponentials fit single precision.
-_LARGEST_SCORE = 30.0
+_LARGEST_SCORE = 40.0
+_WARM_UP_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -25,14 +26,13 @@ class Architecture:
     """The model's shape.
 
     A window reads ``context`` ids. Its first ``overlap`` positions repeat the end of the window before and only
-    serve as context. Ids share ``embedding_rows`` vectors of ``width`` numbers, by their remainder.
+    serve as context. An id is a vector of ``width`` numbers, and the feed-forward layer has ``units``.
     """
 
     context: int = 16
     overlap: int = 4
-    width: int = 8
-    embedding_rows: int = 4096
-    byte_groups: int = 7
+    width: int = 16
+    units: int = 16
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.context:
@@ -42,25 +42,47 @@ class Architecture:
     def stride(self) -> int:
         return self.context - self.overlap
 
-    @property
-    def openings(self) -> int:
-        """Each group of bytes within a word and at its start, and the end of the text."""
-        return 2 * self.byte_groups + 1
+
+class Vocabulary:
+    """The model's *rows*: one for each id that the training texts have, by falling count, and one for all others.
+
+    Neighbouring rows form classes with equal sums of the square roots of their frequencies. That, with as many
+    classes as those roots add up to, makes the two steps of a prediction cheapest.
+    """
+
+    def __init__(self, counts: np.ndarray) -> None:
+        seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        unseen = len(counts) - len(seen)
+        self.ids_per_row = np.array([1] * len(seen) + [unseen] * bool(unseen))
+        self.row_of = np.full(len(counts), len(seen), np.min_scalar_type(len(counts)))
+        self.row_of[seen] = np.arange(len(seen))
+        uses = np.append(counts[seen], 1)[: len(self.ids_per_row)]
+        self.frequencies = uses / uses.sum()
+        roots = np.sqrt(self.frequencies)
+        self.class_offsets = run_offsets(np.floor(np.cumsum(roots) - roots))
+        self.class_of = owners(np.diff(self.class_offsets)).astype(np.int16)
 
 
 class Weights(NamedTuple):
-    """Views into one flat vector, so that an update or an average treats all parameters at once."""
+    """Views into one flat vector, so that an update or an average treats all parameters at once.
+
+    The last columns of ``to_class`` and ``to_row`` are biases.
+    """
 
     embedding: np.ndarray
     position: np.ndarray
     query: np.ndarray
     key: np.ndarray
+    distance: np.ndarray
     value: np.ndarray
-    output: np.ndarray
+    expand: np.ndarray
+    contract: np.ndarray
+    to_class: np.ndarray
+    to_row: np.ndarray
 
 
 class Windows(NamedTuple):
-    """A batch of windows: the ids read, the ids to predict, which of those lie within the text, and the text."""
+    """A batch of windows: the rows read, the rows to predict, which of those lie within the text, and the text."""
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -69,154 +91,185 @@ class Windows(NamedTuple):
 
 
 class _Activations(NamedTuple):
-    rows: np.ndarray
     read: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
+    attended: np.ndarray
+    active: np.ndarray
     hidden: np.ndarray
-    odds: np.ndarray
 
 
 class AttentionModel:
-    """A model over the ids of ``spellings`` and one more id, which stands before and after every text."""
-
-    def __init__(self, spellings: list[bytes], shape: Architecture, seed: int = 0) -> None:
-        self.shape = shape
-        self.end_id = len(spellings)
-        self.counts = np.zeros(self.end_id + 1, np.int64)
-        openings = [self._opening(spelling) for spelling in spellings]
-        # Openings that no subword has are left out, or they would take probability from the others.
-        used, opening_of = np.unique([*openings, shape.openings - 1], return_inverse=True)
-        self._opening_of = opening_of.astype(np.int32)
-        square = (shape.width, shape.width)
-        self._shapes = [(shape.embedding_rows, shape.width), (shape.context, shape.width), square, square, square]
-        self._shapes.append((len(used), shape.width))
-        size = sum(rows * columns for rows, columns in self._shapes)
-        self.parameters = np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32)
-        self._visible = np.tri(shape.context, dtype=np.float32)[shape.overlap :]
-
-    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 512) -> np.ndarray:
+    """A model over the ids that have ``counts``. The last of them stands before and after every text.
+
+    It starts out close to the unigram model of those counts.
+    """
+
+    def __init__(self, counts: np.ndarray, shape: Architecture, seed: int = 0) -> None:
+        self.shape, self.end_id, self.vocabulary = shape, len(counts) - 1, Vocabulary(counts)
+        frequencies, class_of = self.vocabulary.frequencies, self.vocabulary.class_of
+        class_frequencies, width = np.bincount(class_of, frequencies), shape.width
+        per_row, square = (len(frequencies), width), (width, width)
+        self._shapes = [per_row, (shape.context, width), square, square, (shape.context,), square]
+        self._shapes += [(width, shape.units), (shape.units, width), (len(class_frequencies), width), per_row]
+        size = sum(map(math.prod, self._shapes))
+        self.parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
+        start = self.weights()
+        start.distance[:] = -np.log1p(np.arange(shape.context))
+        start.to_class[:, -1] = np.log(class_frequencies)
+        start.to_row[:, -1] = np.log(frequencies / class_frequencies[class_of])
+        distances = np.arange(shape.overlap, shape.context)[:, None] - np.arange(shape.context)
+        self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
+
+    def weights(self, parameters: np.ndarray | None = None) -> Weights:
+        flat = self.parameters if parameters is None else parameters
+        borders = pairwise(offsets_of(list(map(math.prod, self._shapes))))
+        return Weights(*[flat[first:end].reshape(shape) for (first, end), shape in zip(borders, self._shapes)])
+
+    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 768) -> np.ndarray:
         """The log10 probability of each text, its end included. Each id is predicted in exactly one window."""
-        smoothed = self.counts + 1
-        within_opening = (smoothed / np.bincount(self._opening_of, smoothed)[self._opening_of]).astype(np.float32)
-        totals = np.zeros(len(offsets) - 1)
+        weights, totals = self.weights(), np.zeros(len(offsets) - 1)
         for windows in self.windows(ids, offsets, batch_windows):
-            odds, targets = self._forward(windows.inputs).odds, windows.targets.ravel()
-            logs = np.log(odds.take(self._cells(targets)) / odds.sum(axis=0) * within_opening.take(targets))
-            per_window = _row_sums(logs.reshape(windows.counted.shape) * windows.counted)
-            np.add.at(totals, windows.text, per_window.ravel().astype(np.float64))
-        return totals / math.log(10)
-
-    def trained_on(self, ids: np.ndarray, offsets: np.ndarray, rate: float, batch_windows: int) -> np.ndarray:
-        """The parameters after one pass of Adam over all windows of the texts, in random order."""
+            order, targets, steps = self._by_class(windows)
+            hidden = self._forward(windows.inputs, weights).hidden.take(order, axis=0)
+            probabilities = 1 / self.vocabulary.ids_per_row.take(targets)
+            for name, choices, own, chosen in steps:
+                odds = _exponentials(getattr(weights, name)[choices] @ hidden[own].T)
+                probabilities[own] *= odds.take(chosen) / odds.sum(axis=0)
+            np.add.at(totals, windows.text.take(order // self.shape.stride), np.log10(probabilities))
+        return totals
+
+    def trained_on(
+        self, ids: np.ndarray, offsets: np.ndarray, rates: tuple[float, float], batch_windows: int
+    ) -> np.ndarray:
+        """The parameters after one pass of Adam over all windows of the texts, in random order.
+
+        The learning rate moves from the first of the ``rates`` to the second.
+        """
         # An unpickled array brings its own dtype object, with which ``ufunc.at`` is twenty times slower.
         parameters = self.parameters.copy().view(np.float32)
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-        for step, windows in enumerate(self.windows(ids, offsets, batch_windows, shuffled=True), 1):
+        steps = math.ceil((np.diff(offsets) // self.shape.stride + 1).sum() / batch_windows)
+        batches = self.windows(ids, offsets, batch_windows, shuffled=True)
+        for step, (rate, windows) in enumerate(zip(np.linspace(*rates, steps, False).tolist(), batches), 1):
             gradient = self.gradient(windows, parameters)
+            # The offset keeps the averages of rows that go unused from decaying into slow subnormal numbers.
+            gradient += 1e-15
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             unbiased = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            parameters -= rate * unbiased * mean / (np.sqrt(square) + 1e-7)
+            parameters -= rate * min(1, step / _WARM_UP_STEPS) * unbiased * mean / (np.sqrt(square) + 1e-5)
         return parameters
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray, batch: int, shuffled: bool = False) -> Iterator[Windows]:
         """The windows of all texts in batches. None reaches into another text."""
-        stride, lead = self.shape.stride, self.shape.overlap + 1
+        stride, lead, row_of = self.shape.stride, self.shape.overlap + 1, self.vocabulary.row_of
         lengths = np.diff(offsets)
         counts = lengths // stride + 1
         starts = offsets_of(lead + counts * stride)
-        tape = np.full(starts[-1], self.end_id, np.min_scalar_type(self.end_id))
-        for start, text_ids in zip(starts + lead, np.split(ids, offsets[1:-1])):
-            tape[start : start + len(text_ids)] = text_ids
+        tape = np.full(starts[-1], row_of[self.end_id])
+        for start, rows in zip(starts + lead, np.split(row_of.take(ids), offsets[1:-1])):
+            tape[start : start + len(rows)] = rows
         order = np.random.default_rng(0).permutation(counts.sum()) if shuffled else slice(None)
         texts, skipped = owners(counts)[order], ranges(0, counts)[order] * stride
         spans = sliding_window_view(tape, lead + stride)[starts[texts] + skipped]
         counted = np.tri(stride, dtype=bool).take(lengths[texts] - skipped, axis=0, mode="clip")
         for chosen in (slice(first, first + batch) for first in range(0, len(texts), batch)):
-            yield Windows(spans[chosen, :-1], spans[chosen, lead:].astype(np.intp), counted[chosen], texts[chosen])
-
-    def opening_probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        """By window, predicted position and opening: the probability that the next subword opens that way."""
-        odds = self._forward(inputs).odds
-        return (odds / odds.sum(axis=0)).T.reshape(len(inputs), self.shape.stride, -1)
+            yield Windows(spans[chosen, :-1].astype(np.intp), spans[chosen, lead:], counted[chosen], texts[chosen])
 
     def gradient(self, windows: Windows, parameters: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative natural log probability of the counted targets."""
-        weights, width = self._weights(parameters), self.shape.width
-        rows, read, current, queries, attention, mixed, hidden, odds = self._forward(windows.inputs, parameters)
-        share = windows.counted.ravel() * parameters.dtype.type(1 / np.count_nonzero(windows.counted))
-        d_logits = np.multiply(odds, share / odds.sum(axis=0), out=odds)
-        np.subtract.at(d_logits.ravel(), self._cells(windows.targets.ravel()), share)
-
-        d_hidden = d_logits.T @ weights.output
-        d_mixed = (d_hidden @ weights.value.T).reshape(queries.shape)
+        gradient, width = np.zeros_like(parameters), self.shape.width
+        weights, into = self.weights(parameters), self.weights(gradient)
+        read, current, queries, attention, mixed, attended, active, hidden = self._forward(windows.inputs, weights)
+        d_hidden = self._prediction_gradient(windows, hidden, weights, into)
+
+        d_active = d_hidden @ weights.contract.T
+        d_active *= active > 0
+        into.expand[:], into.contract[:] = attended.T @ d_active, active.T @ d_hidden
+        d_attended = d_active @ weights.expand.T
+        d_attended += d_hidden
+
+        d_mixed = (d_attended @ weights.value.T).reshape(queries.shape)
         d_scores = d_mixed @ read.transpose(0, 2, 1)
         d_scores -= _row_sums(d_mixed * mixed.reshape(queries.shape))
         d_scores *= attention
         d_queries = (d_scores @ read).reshape(-1, width)
-        d_read = attention.transpose(0, 2, 1) @ d_mixed + d_scores.transpose(0, 2, 1) @ queries
-        d_current = d_hidden + d_queries @ (weights.key @ weights.query.T * width**-0.5)
+        d_read = attention.transpose(0, 2, 1) @ d_mixed
+        d_read += d_scores.transpose(0, 2, 1) @ queries
+        d_current = d_queries @ (weights.key @ weights.query.T * width**-0.5)
+        d_current += d_attended
         d_read[:, self.shape.overlap :] += d_current.reshape(queries.shape)
         d_match = current.T @ d_queries * width**-0.5
 
-        gradient = np.zeros_like(parameters)
-        into = self._weights(gradient)
-        for column, d_column in zip(into.embedding.T, d_read.reshape(-1, width).T):
-            np.add.at(column, rows.ravel(), d_column)
-        into.position[:] = d_read.sum(axis=0)
+        cells = (windows.inputs * width)[..., None] + np.arange(width)
+        np.add.at(into.embedding.ravel(), cells.ravel(), d_read.ravel())
+        into.position[:], into.value[:] = d_read.sum(axis=0), mixed.T @ d_attended
         into.query[:], into.key[:] = d_match @ weights.key, d_match.T @ weights.query
-        into.value[:], into.output[:] = mixed.T @ d_hidden, d_logits @ hidden
+        np.add.at(into.distance, self._distances.ravel(), d_scores.sum(axis=0).ravel())
         return gradient
 
-    def _forward(self, inputs: np.ndarray, parameters: np.ndarray | None = None) -> _Activations:
+    def _forward(self, inputs: np.ndarray, weights: Weights) -> _Activations:
         """The key and value projections are applied to the queries and the mixtures, of which there are fewer."""
-        weights, width = self._weights(self.parameters if parameters is None else parameters), self.shape.width
-        rows = (inputs % self.shape.embedding_rows).astype(np.intp)
-        read = weights.embedding.take(rows, axis=0)
+        width = self.shape.width
+        read = weights.embedding.take(inputs, axis=0)
         read += weights.position
         current = read[:, self.shape.overlap :].reshape(-1, width)
         queries = (current @ (weights.query @ weights.key.T * width**-0.5)).reshape(len(inputs), -1, width)
         attention = _exponentials(queries @ read.transpose(0, 2, 1))
-        attention *= self._visible
+        attention *= np.exp(weights.distance).take(self._distances) * self._visible
         attention *= 1 / _row_sums(attention)
         mixed = (attention @ read).reshape(-1, width)
-        hidden = current + mixed @ weights.value
-        odds = _exponentials(weights.output @ hidden.T)
-        return _Activations(rows, read, current, queries, attention, mixed, hidden, odds)
-
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
-        """Where the openings of the targets lie in a flattened table of openings by positions."""
-        return self._opening_of.take(targets) * len(targets) + np.arange(len(targets), dtype=np.int32)
-
-    def _weights(self, parameters: np.ndarray) -> Weights:
-        parts, first = [], 0
-        for rows, columns in self._shapes:
-            parts.append(parameters[first : first + rows * columns].reshape(rows, columns))
-            first += rows * columns
-        return Weights(*parts)
-
-    def _opening(self, spelling: bytes) -> int:
-        first_byte = (spelling.lstrip(b" ") or b" ")[0]
-        return 2 * (first_byte % self.shape.byte_groups) + spelling.startswith(b" ")
+        attended = mixed @ weights.value
+        attended += current
+        active = attended @ weights.expand
+        np.maximum(active, 0, out=active)
+        hidden = active @ weights.contract
+        hidden += attended
+        hidden[:, -1] = 1
+        return _Activations(read, current, queries, attention, mixed, attended, active, hidden)
+
+    def _by_class(self, windows: Windows) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """The counted positions in the order of their targets' classes, those targets, and the softmaxes to take.
+
+        Each softmax has the name of its weights, their rows, its positions, and where the right choices lie in its
+        flattened table of choices by positions. The first picks the class. A class of one row needs no other.
+        """
+        counted = np.flatnonzero(windows.counted)
+        targets = windows.targets.take(counted).astype(np.intp)
+        classes = self.vocabulary.class_of.take(targets)
+        by_class, places = np.argsort(classes, kind="stable"), np.arange(len(counted))
+        targets, sizes = targets.take(by_class), np.bincount(classes)
+        steps = [("to_class", slice(None), slice(None), owners(sizes) * len(counted) + places)]
+        spans = zip(pairwise(self.vocabulary.class_offsets.tolist()), pairwise(offsets_of(sizes).tolist()))
+        for (first_row, end_row), (first, end) in spans:
+            if end > first and end_row > first_row + 1:
+                chosen = (targets[first:end] - first_row) * (end - first) + places[: end - first]
+                steps.append(("to_row", slice(first_row, end_row), slice(first, end), chosen))
+        return counted.take(by_class), targets, steps
+
+    def _prediction_gradient(self, windows: Windows, hidden: np.ndarray, weights: Weights, into: Weights) -> np.ndarray:
+        """Fill in the gradients of both steps of the prediction, and return that of ``hidden``."""
+        order, _, steps = self._by_class(windows)
+        ordered = hidden.take(order, axis=0)
+        d_ordered, d_hidden, share = np.zeros_like(ordered), np.zeros_like(hidden), 1 / len(order)
+        for name, choices, own, chosen in steps:
+            output = getattr(weights, name)[choices]
+            d_logits = _exponentials(output @ ordered[own].T)
+            d_logits *= share / d_logits.sum(axis=0)
+            d_logits.ravel()[chosen] -= share
+            getattr(into, name)[choices] = d_logits @ ordered[own]
+            d_ordered[own] += d_logits.T @ output
+        d_ordered[:, -1] = 0
+        d_hidden[order] = d_ordered
+        return d_hidden
 
 
 def _exponentials(scores: np.ndarray) -> np.ndarray:
-    """The numerators of a softmax.
-
-    In single precision a scaled score is written straight into the bits of a float (Schraudolph, "A Fast, Compact
-    Approximation of the Exponential Function", 1999). That is five times as fast and within 3 percent of a
-    multiple of ``exp``. The softmax divides by the sum of these very numbers, so it still adds up to one.
-    """
-    np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
-    if scores.dtype != np.float32:
-        return np.exp(scores)
-    scores *= 2**23 / math.log(2)
-    bits = scores.astype(np.int32)
-    bits += np.float32(1).view(np.int32)
-    return bits.view(np.float32)
+    """The numerators of a softmax, in place."""
+    return np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ The corpus is tokenized once into a stored table, from which the attention model
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,6 +21,8 @@ from gazelake.llm.arrays import (
     binary_column,
     consecutive_groups,
     flat_bytes,
+    flat_values,
+    list_column,
     offsets_of,
     owners,
     portions,
@@ -35,16 +37,18 @@ from gazelake.scratch import materialize
 
 # Parameters are summed as whole multiples of one over this, so that the order of the sum does not matter.
 _FIXED_POINT = 2**16
+_NUMBERS_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the attention model learns: ``epochs`` passes over all texts, in steps of ``batch_windows`` windows."""
+    """How the attention model learns: ``epochs`` passes over all texts, in steps of ``batch_windows`` windows,
+    with a learning rate that falls from ``rate`` to zero."""
 
     shape: Architecture = Architecture()
     epochs: int = 1
-    rate: float = 0.02
-    batch_windows: int = 512
+    rate: float = 0.03
+    batch_windows: int = 256
     shard_bytes: int = 4 * MIB
 
 
@@ -63,13 +67,19 @@ def score_corpus(
     """
     with workspace(docs.sparkSession) as keep:
         encoded = _encode_and_count(docs, tokenizer, held_out, training.shard_bytes)
-        model = AttentionModel(tokenizer.spellings[: tokenizer.size].to_pylist(), training.shape)
-        _train(model, encoded, training)
+        learned = Shards(encoded.rows.where(~F.col("held_out")).select("shard", "ids"), encoded.count)
+        model = AttentionModel(_subword_counts(learned.rows, tokenizer.size), training.shape)
+        _train(model, learned, training)
         return keep(_with_attention_scores(_with_unigram_scores(encoded.rows), model)), model
 
 
 def score_texts(docs: DataFrame, tokenizer: BpeTokenizer, model: AttentionModel) -> DataFrame:
-    """``doc_id`` and ``score`` of further documents, under a model from :func:`score_corpus`. Nothing is shuffled."""
+    """``doc_id`` and ``score`` of further documents, under a model from :func:`score_corpus`.
+
+    Every row gives one row, be it repeated or without an id, and an empty table gives none. A null or empty text is
+    just its end, a very long one is scored whole, and equal texts tie. Subwords that training never had share one
+    small probability. Other columns are ignored. Nothing is shuffled.
+    """
     shipped = ship(docs.sparkSession, tokenizer)
 
     def score(texts: pa.RecordBatch) -> dict[str, pa.Array | np.ndarray]:
@@ -87,9 +97,9 @@ def _subword_ids(words: Words, tokenizer: BpeTokenizer) -> tuple[np.ndarray, np.
     return ids, offsets_of(lengths)[offsets_of(words.counts)]
 
 
-def _stored_ids(column: ArrowColumn, model: AttentionModel) -> tuple[np.ndarray, np.ndarray]:
+def _stored_ids(column: ArrowColumn, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(column)
-    kind = np.min_scalar_type(model.end_id)
+    kind = np.min_scalar_type(end_id)
     return data.view(kind), offsets // kind.itemsize
 
 
@@ -154,48 +164,73 @@ def _with_unigram_scores(encoded: DataFrame) -> DataFrame:
     )
 
 
-def _train(model: AttentionModel, encoded: Shards, training: Training) -> None:
-    """Shards train copies of the model side by side, and the copies are averaged.
+def _subword_counts(learned: DataFrame, end_id: int) -> np.ndarray:
+    def count(shard: pa.Table) -> np.ndarray:
+        return np.append(np.bincount(_stored_ids(shard["ids"], end_id)[0], minlength=end_id), shard.num_rows)
+
+    return _summed_over_shards(learned, count, end_id + 1)
+
 
-    An average is only good among copies that start from a trained model, so an epoch takes one shard first,
-    then a few, then all the rest.
+def waves(shards: int) -> list[tuple[int, int]]:
+    """The ranges of shards that train side by side: one shard, then three, then five and so forth.
+
+    An average is only good among copies that start from a trained model, so the first waves are small. Both the
+    number of waves and their width grow with the square root of the corpus.
     """
-    borders = sorted({0, 1, math.isqrt(encoded.count), encoded.count})
-    for _ in range(training.epochs):
-        model.counts[:] = 0
-        for first, end in pairwise(borders):
-            wave = encoded.rows.where(~F.col("held_out") & F.col("shard").between(first, end - 1))
-            _train_side_by_side(model, wave.select("shard", "ids"), training)
+    return list(pairwise([*(wave * wave for wave in range(math.isqrt(shards - 1) + 1)), shards]))
+
+
+def _train(model: AttentionModel, learned: Shards, training: Training) -> None:
+    """The shards of a wave train copies of the model, and the next wave starts from their average."""
+    schedule = waves(learned.count) * training.epochs
+    rates = pairwise(np.linspace(training.rate, 0, len(schedule) + 1).tolist())
+    for (first, end), wave_rates in zip(schedule, rates):
+        wave = learned.rows.where(F.col("shard").between(first, end - 1))
+        model.parameters = _averaged_copies(model, wave, wave_rates, training.batch_windows)
 
 
-def _train_side_by_side(model: AttentionModel, wave: DataFrame, training: Training) -> None:
-    """Replace the parameters by the shards' average, weighted by their steps, and add up the subword counts."""
-    slots = 1 + len(model.parameters) + len(model.counts)
+def _averaged_copies(model: AttentionModel, wave: DataFrame, rates: tuple[float, float], batch: int) -> np.ndarray:
+    """The average of the parameters that the shards arrive at, weighted by their numbers of steps."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        report = np.zeros(slots, np.int64)
+    def train(shard: pa.Table) -> np.ndarray:
+        ids, offsets = _stored_ids(shard["ids"], model.end_id)
+        parameters = model.trained_on(ids, offsets, rates, batch)
+        steps = 1 + len(ids) // (batch * model.shape.stride)
+        return steps * np.append(np.rint(parameters * _FIXED_POINT).astype(np.int64), _FIXED_POINT)
+
+    totals = _summed_over_shards(wave, train, len(model.parameters) + 1)
+    return (totals[:-1] / totals[-1]).astype(np.float32) if totals[-1] else model.parameters
+
+
+def _summed_over_shards(rows: DataFrame, vector_of: Callable[[pa.Table], np.ndarray], size: int) -> np.ndarray:
+    """The sum of one vector of whole numbers per shard. Tasks add up their own, and then meet block by block."""
+    shape, schema = (math.ceil(size / _NUMBERS_PER_BLOCK), _NUMBERS_PER_BLOCK), "block long, numbers array<long>"
+
+    def add_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(math.prod(shape), np.int64)
         for shard in consecutive_groups(batches, "shard"):
-            ids, offsets = _stored_ids(shard["ids"], model)
-            parameters = model.trained_on(ids, offsets, training.rate, training.batch_windows)
-            steps = 1 + len(ids) // (training.batch_windows * model.shape.stride)
-            weighted = steps * np.rint(parameters * _FIXED_POINT).astype(np.int64)
-            report += np.concatenate([[steps], weighted, np.bincount(ids, minlength=model.end_id), [len(offsets) - 1]])
-        yield pa.record_batch({"slot": np.flatnonzero(report), "value": report[report != 0]})
-
-    summed = wave.mapInArrow(train, "slot long, value long").groupBy("slot").agg(F.sum("value").alias("sum")).toArrow()
-    totals = np.zeros(slots, np.int64)
-    totals[summed["slot"].to_numpy()] = summed["sum"].to_numpy()
-    steps, parameters, counts = np.split(totals, [1, 1 + len(model.parameters)])
-    if steps[0]:
-        model.parameters = (parameters / (steps * _FIXED_POINT)).astype(np.float32)
-        model.counts += counts
+            total[:size] += vector_of(shard)
+        if total.any():
+            blocks = np.arange(shape[0] + 1)
+            yield pa.record_batch({"block": blocks[:-1], "numbers": list_column(total, blocks * shape[1])})
+
+    def as_matrix(blocks: pa.Table) -> np.ndarray:
+        return flat_values(blocks["numbers"])[0].to_numpy().reshape(-1, shape[1])
+
+    def add_tasks(block: pa.Table) -> pa.Table:
+        return pa.table({"block": block["block"][:1], "numbers": [as_matrix(block).sum(axis=0)]})
+
+    summed = rows.mapInArrow(add_shards, schema).groupBy("block").applyInArrow(add_tasks, schema).toArrow()
+    totals = np.zeros(shape, np.int64)
+    totals[summed["block"].to_numpy()] = as_matrix(summed)
+    return totals.ravel()[:size]
 
 
 def _with_attention_scores(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(flat_bytes(batch["ids"])[1], 4 * MIB):
-                scores = model.log10_probabilities(*_stored_ids(batch["ids"][portion], model))
+                scores = model.log10_probabilities(*_stored_ids(batch["ids"][portion], model.end_id))
                 yield batch[portion].drop_columns("ids").append_column("score", pa.array(scores))
 
     return encoded.mapInArrow(score, f"{encoded.drop('ids').schema.toNullable().toDDL()}, score double")

@@ -3,87 +3,139 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gazelake.llm import queries
 from gazelake.llm.arrays import offsets_of
 from gazelake.llm.attention import Architecture, AttentionModel
-from gazelake.llm.lm_scoring import Training, score_corpus, score_texts
-from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from gazelake.llm.lm_scoring import Training, score_corpus, score_texts, waves
+from tests.llm.corpora import ODD_ROWS, documents, prose, stored_corpus, words_of
 
-SMALL = Architecture(context=5, overlap=2, width=4, embedding_rows=16)
+SMALL = Architecture(context=5, overlap=2, width=4, units=3)
 
 
-def small_model(letters=b"bcdefg", shape=SMALL):
-    """Each letter has an opening of its own, so an id is also the number of its opening."""
-    return AttentionModel([bytes([letter]) for letter in letters], shape)
+def small_model(shape=SMALL):
+    """Six ids that training has seen, two that it has not, and the end."""
+    return AttentionModel(np.array([40, 9, 7, 3, 3, 1, 0, 0, 5]), shape)
 
 
 def flat(texts):
     return np.array([token for text in texts for token in text], int), offsets_of([len(text) for text in texts])
 
 
-def test_gradient_matches_finite_differences():
-    model = small_model()
-    parameters = model.parameters.astype(float) * 3
-    windows = next(model.windows(*flat([[0, 1, 2, 3, 4, 5, 0], [], [2, 2]]), batch=10))
+def softmax(scores):
+    return np.exp(scores - scores.max()) / np.exp(scores - scores.max()).sum()
+
+
+def next_id_probabilities(model, before):
+    """The textbook forward pass in double precision, for one position that has read the ids before it."""
+    weights, vocabulary = model.weights(model.parameters.astype(float)), model.vocabulary
+    read = np.array([weights.embedding[vocabulary.row_of[own]] + weights.position[at] for at, own in enumerate(before)])
+    query, keys, values = read[-1] @ weights.query, read @ weights.key, read @ weights.value
+    attention = softmax(keys @ query / math.sqrt(len(query)) + weights.distance[: len(before)][::-1])
+    attended = read[-1] + attention @ values
+    hidden = np.append((attended + np.maximum(attended @ weights.expand, 0) @ weights.contract)[:-1], 1)
+    classes = zip(softmax(weights.to_class @ hidden), pairwise(vocabulary.class_offsets))
+    rows = np.concatenate([chance * softmax(weights.to_row[first:end] @ hidden) for chance, (first, end) in classes])
+    return (rows / np.bincount(vocabulary.row_of))[vocabulary.row_of]
+
+
+def token_by_token(model, text):
+    padded, lead = [model.end_id] * (model.shape.overlap + 1) + text, model.shape.overlap + 1
+    return sum(
+        math.log10(next_id_probabilities(model, padded[place - place % model.shape.stride : place + lead])[token])
+        for place, token in enumerate([*text, model.end_id])
+    )
+
+
+def subwords(library_tokenizer, text):
+    return library_tokenizer.encode("".join(f" {word}" for word in words_of(text))).ids
+
+
+def test_the_gradient_of_real_runs_matches_finite_differences_of_the_textbook_pass():
+    model, texts = small_model(), [[0, 1, 2, 3, 4, 5, 0, 7], [], [2, 2]]
+    parameters = model.parameters * 3
+    found = model.gradient(next(model.windows(*flat(texts), batch=10)), parameters)
 
     def loss(values):
         model.parameters = values
-        chances = np.take_along_axis(model.opening_probabilities(windows.inputs), windows.targets[..., None], 2)
-        return -np.log(chances[..., 0][windows.counted]).mean()
+        return -math.log(10) * sum(token_by_token(model, text) for text in texts) / 13
 
     expected = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
-    assert model.gradient(windows, parameters) == pytest.approx(expected, abs=1e-7)
+    assert found.dtype == np.float32 and found == pytest.approx(expected, abs=2e-6)
 
 
-def test_no_position_sees_a_later_one():
-    before, after = small_model().opening_probabilities(np.array([[0, 1, 2, 3, 4], [0, 1, 2, 3, 5]]))
-    assert np.allclose(before[:-1], after[:-1]) and not np.allclose(before[-1], after[-1])
+def test_every_id_has_a_probability_that_depends_on_earlier_ids_and_they_sum_to_one():
+    one, other = (next_id_probabilities(small_model(), [first, 1, 2]) for first in (0, 3))
+    assert one.sum() == pytest.approx(1) and one[6] == one[7] > 0
+    assert len(set(np.round(one / other, 12))) == len(one) - 1
 
 
-def test_overlapping_windows_score_each_token_once():
+def test_overlapping_windows_score_each_token_once_from_earlier_ones_alone():
     model, draw = small_model(), random.Random(0)
-    texts = [draw.choices(range(6), k=length) for length in range(14)]
-
-    def token_by_token(text):
-        padded, total = [model.end_id] * 3 + text + [model.end_id] * 5, 0.0
-        for place, token in enumerate([*text, model.end_id]):
-            window, slot = divmod(place, 3)
-            total += math.log10(model.opening_probabilities(np.array([padded[3 * window :][:5]]))[0, slot, token])
-        return total
-
+    model.parameters *= 3
+    texts = [draw.choices(range(8), k=length) for length in range(14)]
     scores = model.log10_probabilities(*flat(texts), batch_windows=4)
-    assert scores == pytest.approx([token_by_token(text) for text in texts], rel=1e-5)
-
-
-def test_subwords_that_open_alike_share_their_probability_by_their_counts():
-    model = AttentionModel([b"b", b"be", b"c"], Architecture(context=2, overlap=0, width=2, embedding_rows=1))
-    model.counts[:] = 5, 1, 9, 3
-    common, rare = 10 ** model.log10_probabilities(*flat([[0], [1]]))
-    first, second = model.opening_probabilities(np.zeros((1, 2), int))[0]
-    assert common / rare == pytest.approx(3) and common + rare == pytest.approx(first[0] * second[-1])
+    assert scores == pytest.approx([token_by_token(model, text) for text in texts], rel=1e-5)
 
 
 def test_attention_learns_what_the_last_token_alone_cannot_tell():
     draw = random.Random(0)
     texts = [draw.choices(range(6), k=2) * 12 for _ in range(6000)]
-    model = small_model(shape=Architecture(context=6, overlap=3, width=16, embedding_rows=8))
-    model.parameters = model.trained_on(*flat(texts[100:]), rate=0.02, batch_windows=64)
+    model = small_model(Architecture(context=6, overlap=3))
+    model.parameters = model.trained_on(*flat(texts[100:]), rates=(0.03, 0), batch_windows=64)
     per_token = model.log10_probabilities(*flat(texts[:100])).mean() / 25
     assert per_token > -0.4 > -math.log10(6)
 
 
+def test_a_larger_corpus_gets_more_waves_and_every_shard_is_in_one():
+    assert [len(waves(shards)) for shards in (1, 2, 9, 10, 10_000)] == [1, 2, 3, 4, 100]
+    assert all([shard for wave in waves(count) for shard in range(*wave)] == [*range(count)] for count in range(1, 40))
+
+
 def test_training_reads_every_token_however_the_input_is_partitioned(spark, tokenizer, library_tokenizer):
     rows, training = [(number, prose(number, 80)) for number in range(100)], Training(shard_bytes=10_000)
     docs = documents(spark, rows)
     (_, one), (_, other) = (score_corpus(docs.repartition(n), tokenizer, F.lit(False), training) for n in (1, 4))
-    assert one.counts.sum() == sum(len(library_tokenizer.encode(f" {text}").ids) + 1 for _, text in rows)
+    counts = Counter(token for _, text in rows for token in [*subwords(library_tokenizer, text), one.end_id])
+    own_rows = one.vocabulary.row_of[list(counts)]
+    assert len(set(own_rows)) == len(counts)
+    assert one.vocabulary.frequencies[own_rows] * (counts.total() + 1) == pytest.approx(list(counts.values()))
     assert np.array_equal(one.parameters, other.parameters)
 
 
+def test_the_report_holds_out_a_seventh_and_beats_a_smoothed_bigram_on_it(spark, library_tokenizer, monkeypatch):
+    results = []
+    monkeypatch.setattr(queries, "score_corpus", lambda *given: results.append(score_corpus(*given)) or results[0])
+    scored = {row.doc_id: row for row in queries.language_model_scores(spark, stored_corpus()).collect()}
+    model, stored = results[0][1], pq.read_table(f"{stored_corpus()}/documents.parquet").to_pylist()
+    ids = {row["doc_id"]: subwords(library_tokenizer, row["text"]) for row in stored}
+    held_out = {doc_id for doc_id in ids if crc32(str(doc_id).encode()) % 7 == 2}
+    assert {doc_id for doc_id, row in scored.items() if row.held_out} == held_out and scored.keys() == ids.keys()
+    for doc_id in sorted(ids, key=lambda doc_id: len(ids[doc_id]))[:200:20]:
+        assert scored[doc_id].score == pytest.approx(token_by_token(model, ids[doc_id]), rel=1e-5)
+
+    def bigrams(doc_ids):
+        return [pair for doc_id in doc_ids for pair in pairwise([model.end_id, *ids[doc_id], model.end_id])]
+
+    learned = bigrams(ids.keys() - held_out)
+    pairs, singles = Counter(learned), Counter(first for first, _ in learned)
+    followers = Counter(first for first, _ in pairs)
+
+    def witten_bell(first, second):
+        unigram, kinds = (singles[second] + 1) / (len(learned) + model.end_id + 1), max(followers[first], 1)
+        return (pairs[first, second] + kinds * unigram) / (singles[first] + kinds)
+
+    by_bigram = sum(math.log10(witten_bell(*pair)) for pair in bigrams(held_out))
+    assert sum(scored[doc_id].score for doc_id in held_out) > by_bigram
+
+
 def test_held_out_text_in_order_beats_the_same_words_shuffled(spark, tokenizer):
     words, draw = "the quick brown fox jumps over a lazy dog while six men sing".split() * 6, random.Random(0)
     rows = [(number, " ".join(words[number % 13 :])) for number in range(300)]
@@ -107,6 +159,9 @@ def test_every_row_is_scored_and_the_baseline_is_that_of_plain_counts(spark, tok
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
         expected.append((doc_id, held_out, len(own), sum(token in counts for token in own), total, round(base, 5)))
     held_out = F.col("doc_id") >= held_out_from
-    scored = score_corpus(documents(spark, rows), tokenizer, held_out, Training(shard_bytes=60_000))[0].collect()
+    scores, model = score_corpus(documents(spark, rows), tokenizer, held_out, Training(shard_bytes=60_000))
+    scored, again = scores.collect(), score_texts(documents(spark, rows), tokenizer, model).collect()
+    assert sorted(row.score for row in again) == pytest.approx(sorted(row.score for row in scored), rel=1e-5)
+    assert Counter(row.doc_id for row in again) == Counter(doc_id for doc_id, _ in rows)
     assert Counter((*row[:5], round(row.base_score, 5)) for row in scored) == Counter(expected)
     assert all(-math.inf < row.score < 0 for row in scored)
