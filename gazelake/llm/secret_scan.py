@@ -35,15 +35,16 @@ KNOWN_SHAPES = {
 _UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 _NAME = r"(?>(?:[A-Z]{1,4}[a-z]{2,}|[a-z]+)(?:[0-9]{0,3}[A-Z]{1,4}[a-z]{2,})*|[A-Z]+)[0-9]*+|[0-9]++"
 
-# MD5 to SHA-512 in hexadecimal, digests that name their algorithm, UUIDs, bank account numbers, and names in
-# snake, kebab or camel case, alone or joined into paths and assignments.
-_DIGEST_OR_IDENTIFIER = re.compile(
+# MD5 to SHA-512 in hexadecimal, digests that name their algorithm, and bank account numbers.
+_DIGEST = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|(?i:md5|sha-?[0-9]+)[-=_].+"
     r"|[A-Z]{2}[0-9]{2}[A-Z]{0,4}[0-9]{7,}"
-    rf"|[-+/_=]*+(?:(?>{_UUID}|{_NAME})(?:[-+/_=]++|$))*+"
 )
 
+# UUIDs, and names in snake, kebab or camel case, alone or joined into paths and assignments.
+_IDENTIFIER = re.compile(rf"[-+/_=]*+(?:(?>{_UUID}|{_NAME})(?:[-+/_=]++|$))*+")
+
 _SECRETS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -60,11 +61,14 @@ class SecretScanner:
     """Reports the known shapes, and as ``random`` any other string of key characters that tokenizes badly.
 
     Such a string has at least ``min_length`` characters, and fewer than ``min_chars_per_token`` per token.
+    What has the form of an identifier is excused, unless it has ``min_letters`` letters of one case in a row that
+    tokenize as badly. Shorter runs say too little: many a rare word falls apart like that.
     """
 
     encoding: tiktoken.Encoding
     min_length: int = 16
     min_chars_per_token: float = 2.0
+    min_letters: int = 24
 
     @classmethod
     def from_ranks(cls, path: str, **limits: float) -> "SecretScanner":
@@ -90,9 +94,13 @@ class SecretScanner:
         return sorted(found, key=lambda secret: secret.start)
 
     def looks_random(self, candidate: str) -> bool:
-        if _DIGEST_OR_IDENTIFIER.fullmatch(candidate):
+        if _DIGEST.fullmatch(candidate):
             return False
-        return len(candidate) < self.min_chars_per_token * len(self.encoding.encode_ordinary(candidate))
+        if not _IDENTIFIER.fullmatch(candidate):
+            return self._tokenizes_badly(candidate)
+        # The vocabulary has few words in capitals, so those are judged in lower case.
+        runs = re.findall(f"[a-z]{{{self.min_letters},}}|[A-Z]{{{self.min_letters},}}", candidate)
+        return any(self._tokenizes_badly(run.lower()) for run in runs)
 
     def redacted(self, text: str, mask: str) -> str:
         """The text with ``mask`` in place of each stretch that secrets cover."""
@@ -108,6 +116,9 @@ class SecretScanner:
         patterns = [pattern for pattern, _ in KNOWN_SHAPES.values()] + [self._candidate_pattern]
         return pc.match_substring_regex(texts.cast(pa.binary()), "|".join(patterns)).fill_null(False)
 
+    def _tokenizes_badly(self, text: str) -> bool:
+        return len(text) < self.min_chars_per_token * len(self.encoding.encode_ordinary(text))
+
     @property
     def _candidate_pattern(self) -> str:
         return f"[A-Za-z0-9+/_-]{{{self.min_length},}}={{0,2}}"
@@ -133,7 +144,11 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mask: str = "[REDACTED]") -> DataFrame:
-    """All rows and columns, with ``mask`` in place of the secrets in ``text``. A null text stays null."""
+    """All rows and columns, with ``mask`` in place of the secrets in ``text``.
+
+    A null text stays null and an empty one empty, and no text is too long. Secrets that overlap get one mask. Every
+    row gives one row, be it repeated or without an id, and an empty table gives none. Nothing is shuffled.
+    """
     shipped = ship(docs.sparkSession, scanner)
 
     @F.arrow_udf("string")

@@ -3,14 +3,16 @@
 import base64
 import hashlib
 import random
+import re
 import string
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from gazelake.llm import queries
 from gazelake.llm.secret_scan import find_secrets, redact_secrets
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, stored_corpus
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP0123456789"
@@ -57,6 +59,14 @@ def test_random_keys_are_exposed_but_not_digests_identifiers_or_words(scanner):
     assert [scanner.secrets(text) for text in harmless] == [[]] * len(harmless)
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_random_keys_of_one_case_are_no_identifiers(scanner, letters):
+    draw = random.Random(1)
+    keys = [prefix + "".join(draw.choices(letters, k=32)) for prefix in ("", "live_key_") for _ in range(300)]
+    assert sum(map(scanner.looks_random, keys)) >= 0.9 * len(keys)
+    assert not scanner.secrets("DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT get_internationalizationsettings_v2")
+
+
 def test_very_long_candidates_take_linear_time(scanner):
     assert [kind for kind, *_ in scanner.secrets("Xyz" * 50_000 + "9Q " + RANDOM * 5000)][-1:] == ["random"]
 
@@ -81,3 +91,28 @@ def test_query_counts_and_digests_the_known_shapes(spark, tmp_path):
             (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
         ]
     )
+
+
+def test_report_equals_plain_patterns_and_finds_the_planted_keys(spark, tmp_path):
+    patterns = [
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
+    stored = pq.read_table(f"{stored_corpus()}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
+    rows = [*ODD_ROWS, *((row["doc_id"], f"{row['text']} {RANDOM * (row['doc_id'] % 2)}") for row in stored)]
+    expected = []
+    for doc_id, text in rows:
+        found = sorted(
+            (match.start(group), rank, kind, match.end(group))
+            for rank, (kind, pattern, group, shortest) in enumerate(patterns)
+            for match in re.finditer(pattern, text or "")
+            if len(match[group]) >= shortest
+        )
+        known = [f"{kind}:{start}:{end}" for start, _, kind, end in found]
+        planted = [f"random:{len(text) - len(RANDOM)}:{len(text)}"] if (text or "").endswith(RANDOM) else []
+        counts = [sum(span.startswith(kind) for span in known) for kind, *_ in patterns]
+        digest = hashlib.sha256(",".join(known).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, ",".join(known + planted)))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(queries.secret_findings(spark, str(tmp_path))) == bag(expected)
