@@ -3,7 +3,8 @@
 Shingles are counted over the whole corpus. A document too few of whose shingles occur elsewhere is settled by
 that alone, and exact copies are represented by their smallest id. The rest are gathered into *cells* of bounded
 size with those that they share prefix shingles with. The documents of two cells that have such a shingle in common
-form a *tile*, and tiles are joined side by side. Every link is verified on the texts.
+form a *tile*, and tiles are joined side by side, on their prefixes alone. Texts are then fetched for the documents
+that have enough matches with another, and every link is verified on them.
 """
 
 import itertools
@@ -20,7 +21,7 @@ from gazelake.llm.arrays import consecutive_groups
 from gazelake.llm.components import connected_components
 from gazelake.llm.corpus import MIB, Shards, id_and_text, workspace
 from gazelake.llm.shingles import PROFILE_SCHEMA, ShingleTally, Similarity
-from gazelake.llm.tiles import LINK_SCHEMA, MERGE_SCHEMA, all_links, merged_components
+from gazelake.llm.tiles import LINK_SCHEMA, MERGE_SCHEMA, SIDE_SCHEMA, all_links, candidate_rows, merged_components
 from gazelake.llm.totals import with_corpus_totals
 from gazelake.operators.groups import first_row, join_groups, join_salted
 from gazelake.scratch import materialize
@@ -29,6 +30,8 @@ from gazelake.scratch import materialize
 _DOCUMENT_WEIGHT = 64
 # Up to this many tiles per document, joining them all costs less than connecting documents within cells first.
 _AFFORDABLE_TILES = 8
+# A tile is split if it has more rows than this many shuffle partitions should get, but never below the second number.
+_PARTITIONS_PER_TILE, _SMALLEST_SPLIT_TILE = 8, 256
 
 
 def near_duplicate_classes(
@@ -137,16 +140,41 @@ class JaccardJoin:
 
     def _joined(self, placed: DataFrame, join: Callable = merged_components, schema: str = MERGE_SCHEMA) -> DataFrame:
         """Join the tiles, given each document with its ``cell`` once for every ``partner`` cell that it must meet."""
+        prefixes = self._indexed.drop("digest", "text")
+        candidates = materialize(self._in_tiles(_sides(placed), prefixes, candidate_rows, SIDE_SCHEMA))
+        return self._in_tiles(candidates, self._indexed.drop("digest"), join, schema)
+
+    def _in_tiles(self, sides: DataFrame, profiles: DataFrame, function: Callable, schema: str) -> DataFrame:
+        """Send each document's profile to its tiles, and run a function on every tile."""
         similarity = self._similarity
 
-        def join_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run_on_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tile in consecutive_groups(batches, "one", "other"):
-                yield from join(tile, similarity)
+                yield from function(tile, similarity)
+
+        documents = join_groups(sides, profiles, ["doc_id"]).repartition("one", "other")
+        return documents.sortWithinPartitions("one", "other", "side").mapInArrow(run_on_each, schema)
+
 
-        tile = [F.least("cell", "partner").alias("one"), F.greatest("cell", "partner").alias("other")]
-        sides = placed.select("doc_id", "component", *tile, F.expr("int(cell > partner) AS side"))
-        documents = join_groups(sides, self._indexed.drop("digest"), ["doc_id"]).repartition("one", "other")
-        return documents.sortWithinPartitions("one", "other", "side").mapInArrow(join_each, schema)
+def _sides(placed: DataFrame) -> DataFrame:
+    """Each placement with its tile, ``one`` and ``other``, and its ``side`` there.
+
+    The tiles are measured first. One that would hold up the stage is split: both its cells are cut into parts, and
+    every pair of parts is a tile.
+    """
+    tile = {"one": F.least("cell", "partner"), "other": F.greatest("cell", "partner")}
+    placed = materialize(placed.select("doc_id", "component", "cell", "partner")).withColumns(tile)
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(math.ceil(_PARTITIONS_PER_TILE * placed.count() / partitions), _SMALLEST_SPLIT_TILE)
+    # Fewer tiles than partitions can be that large.
+    heavy = placed.groupBy(*tile).agg(F.ceil(F.count("*") / limit).alias("parts")).where("parts > 1")
+    parts, first_partner = F.coalesce("parts", F.lit(1)), F.col("partner") * partitions
+    split = placed.join(F.broadcast(heavy), list(tile), "left").select(
+        *["doc_id", "component"],
+        (F.col("cell") * partitions + F.pmod(F.hash("doc_id"), parts)).alias("cell"),
+        F.explode(F.sequence(first_partner, first_partner + parts - 1)).alias("partner"),
+    )
+    return split.withColumns(tile | {"side": F.expr("int(cell > partner)")}).drop("cell", "partner")
 
 
 def _weight() -> Column:

@@ -11,6 +11,15 @@ from gazelake.llm.shingles import Similarity
 
 LINK_SCHEMA = "left_id long, right_id long, intersection long, union long"
 MERGE_SCHEMA = "component long, merged long"
+SIDE_SCHEMA = "doc_id long, component long, one long, other long, side int"
+
+
+def candidate_rows(tile: pa.Table, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The rows of ``SIDE_SCHEMA`` that have enough prefix matches with some other row. No text is needed for this."""
+    found = np.zeros(tile.num_rows, bool)
+    for row, partners, _ in _candidates(tile, tile["component"].to_numpy(), similarity, found):
+        found[partners] = found[row] = True
+    yield from tile.select(["doc_id", "component", "one", "other", "side"]).filter(found).to_batches()
 
 
 def all_links(tile: pa.Table, similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -54,11 +63,13 @@ def _similar(tile: pa.Table, labels: np.ndarray, similarity: Similarity) -> Iter
             yield row, partners[linked], shared[linked]
 
 
-def _candidates(tile: pa.Table, labels: np.ndarray, similarity: Similarity) -> Iterator[tuple]:
+def _candidates(
+    tile: pa.Table, labels: np.ndarray, similarity: Similarity, found: np.ndarray | None = None
+) -> Iterator[tuple]:
     """Rows of the first ``side`` with the later rows that have enough prefix matches, and the overlaps they need.
 
     A pair needs as many matches as the less demanding of the two asks for. A match counts only if enough shingles
-    follow it on both sides for the pair to reach the threshold.
+    follow it on both sides for the pair to reach the threshold. Pairs of which both rows are ``found`` are left out.
     """
     sizes, n_shared, matches, side = (tile[name].to_numpy() for name in ("n_shingles", "n_shared", "matches", "side"))
     prefixes, offsets = flat_values(tile["prefix"])
@@ -72,8 +83,10 @@ def _candidates(tile: pa.Table, labels: np.ndarray, similarity: Similarity) -> I
     above, below = similarity.ratio
     for row in np.flatnonzero(side == 0).tolist():
         needed, demanded = -(-above * (sizes + sizes[row]) // (above + below)), np.minimum(matches, matches[row])
-        possible = (labels != labels[row]) & (np.minimum(n_shared, n_shared[row]) >= needed)
+        possible = (side == side[-1]) & (labels != labels[row]) & (np.minimum(n_shared, n_shared[row]) >= needed)
         possible[:row] = False
+        if found is not None and found[row]:
+            possible &= ~found
         if not possible.any():
             continue
         own = slice(offsets[row], offsets[row + 1])

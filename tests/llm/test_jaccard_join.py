@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from gazelake.llm import queries, sql
+from gazelake.llm import jaccard_join, queries, sql
 from gazelake.llm.components import connected_components
 from gazelake.llm.jaccard_join import JaccardJoin, near_duplicate_classes
 from gazelake.llm.shingles import Similarity, cheapest_matches
@@ -82,6 +82,25 @@ def test_a_large_group_of_near_copies_is_not_compared_cell_by_cell(spark):
     assert join.placed < 5 * len(rows), "pairing its fifty cells would place each document fifty times"
 
 
+def test_texts_move_only_for_candidates_and_heavy_tiles_are_split(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_PARTITIONS_PER_TILE", 2)
+    monkeypatch.setattr(jaccard_join, "_SMALLEST_SPLIT_TILE", 1)
+    sent = {}
+
+    class Watching(JaccardJoin):
+        def _in_tiles(self, sides, profiles, function, schema):
+            sent["texts" if "text" in profiles.columns else "prefixes"] = sides.collect()
+            return super()._in_tiles(sides, profiles, function, schema)
+
+    draw, similarity = random.Random(3), Similarity(4, 0.85)
+    rows = [(number, " ".join(draw.choices("abcdefg", k=200))) for number in range(400)]
+    rows += [(1000 + number, f"{text} a") for number, text in rows[:20]]
+    links = Watching(documents(spark, rows), similarity).links()
+    assert bag(links) == bag(plain_links(rows, similarity)) and links.count() == 20
+    assert len({row.doc_id for row in sent["prefixes"]}) == len(rows) and len(sent["texts"]) < 60
+    assert max(bag((row.one, row.other) for row in sent["prefixes"]).values()) < 0.6 * len(rows)
+
+
 def test_a_prefix_grows_while_its_lists_are_short():
     assert cheapest_matches(np.array([2] * 100), size=100, needed=80, most=8) == 8
     assert cheapest_matches(np.array([2] * 23 + [5000] * 77), size=100, needed=80, most=8) == 3
