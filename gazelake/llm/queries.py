@@ -52,14 +52,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 512, 1,024 and 2,048 tokens."""
-    pieces = pack_in_tiers(read_table(spark, folder, "documents"), standard_tokenizer(), END_ID)
-    return with_checksum(pieces).drop("token_ids")
-
-
-def with_checksum(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids after their ``length``."""
-    first = ["doc_id", "start", "length"]
-    return pieces.select(*first, F.crc32("token_ids").alias("ids_crc32"), *pieces.drop(*first).columns)
+    return pack_in_tiers(read_table(spark, folder, "documents"), standard_tokenizer(), END_ID, with_ids=False)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The scheme follows Yao et al., "Hierarchical Balance Packing" (2025). Short documents need no long window, so
 each is routed to the shortest tier that holds it. The tiers are packed from the longest down, and the gaps in
 long windows are filled from the shorter tiers. Last, sequences of one tier and of similar attention cost are
-grouped into steps, so that no device waits for another.
+grouped into steps, so that no device waits for another. What a shard has left over joins the leftovers of the others.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -14,40 +14,57 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gazelake.functions.numbers import whole_quotient
 from gazelake.llm.arrays import binary_column, offsets_of, opens_run, ranges, run_offsets
 from gazelake.llm.corpus import MIB, Shards, id_and_text, ship
 from gazelake.llm.pieces import PIECE_SCHEMA, Piece, TokenizedShard
 from gazelake.llm.tokenization import BpeTokenizer
+from gazelake.operators.sequences import ROW_CHUNK_BITS, running_count
+from gazelake.scratch import materialize
+
+# Leftover sequences are ordered by their attention cost in this many levels.
+_COST_LEVELS = 256
 
 
 @dataclass(frozen=True)
 class Tiers:
     """The context lengths in rising order, and the tokens of one training step.
 
-    With ``close_gaps``, a gap that no whole piece fits is closed by cutting one. All sequences but a shard's
-    last are then exactly full. Without it, only documents beyond the longest tier are cut.
+    With ``close_gaps``, a gap that no one or two whole pieces fill is closed by cutting a piece, once at most. Both
+    parts have at least ``min_cut`` ids, unless a single piece has left a smaller gap. Without ``close_gaps``, only
+    documents beyond the longest tier are cut.
     """
 
     lengths: tuple[int, ...] = (512, 1024, 2048)
     step_tokens: int = 32768
     close_gaps: bool = True
+    min_cut: int = 16
 
     def __post_init__(self) -> None:
         if not self.lengths or self.lengths[0] < 1 or list(self.lengths) != sorted(set(self.lengths)):
             raise ValueError("the context lengths must be positive and rising")
         if self.step_tokens < self.lengths[-1]:
             raise ValueError("a step must hold at least one sequence of the longest tier")
+        if self.min_cut < 1:
+            raise ValueError("a cut must leave at least one id on either side")
 
 
 def pack_in_tiers(
-    docs: DataFrame, tokenizer: BpeTokenizer, end_id: int, tiers: Tiers = Tiers(), shard_bytes: int = 8 * MIB
+    docs: DataFrame,
+    tokenizer: BpeTokenizer,
+    end_id: int,
+    tiers: Tiers = Tiers(),
+    shard_bytes: int = 8 * MIB,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Pack the ids of all documents, each followed by ``end_id``, and return one row per piece of a document.
 
     A piece has ``length`` ids from ``start`` on, out of its document's ``doc_tokens``. It lies at ``offset`` in
     sequence ``sequence_id``, which has the ``context_length`` of its tier and is trained in step ``step_id``.
-    ``token_ids`` holds the ids as little-endian unsigned 32-bit numbers.
+    ``token_ids`` holds the ids as little-endian unsigned 32-bit numbers, if they are wanted, and ``ids_crc32`` is
+    their checksum. A document that fits a window has at most two pieces. Each tier has at most one short step.
 
     The texts are shuffled once, into random shards of ``shard_bytes`` that are packed on their own. This mixes
     the sources and gives the same result however the input is partitioned. Ties in length go by that random order.
@@ -60,36 +77,65 @@ def pack_in_tiers(
         shard = TokenizedShard(texts, shipped.value, end_id)
         sequences = plan_sequences(shard.pieces(tiers.lengths[-1]), tiers)
         contexts, steps = plan_steps(sequences, tiers)
+        left_over = np.bincount(steps)[steps] < tiers.step_tokens // contexts
         layout, counts = shard.layout(sequences), [len(pieces) for pieces in sequences]
         ids = np.concatenate([shard.ids(piece) for pieces in sequences for piece in pieces])
         return pa.table(
             {
                 **layout,
                 "context_length": np.repeat(contexts, counts),
-                "step_id": np.repeat(shard.corpus_wide(steps), counts),
+                "step_id": pa.array(np.repeat(shard.corpus_wide(steps), counts), mask=np.repeat(left_over, counts)),
                 "token_ids": binary_column(ids, offsets_of(layout["length"])),
             }
         )
 
     schema = f"{PIECE_SCHEMA}, context_length long, step_id long, token_ids binary"
-    return Shards.of(id_and_text(docs), shard_bytes).apply(pack, schema)
+    packed, first = Shards.of(id_and_text(docs), shard_bytes).apply(pack, schema), ["doc_id", "start", "length"]
+    pieces = packed.select(*first, F.crc32("token_ids").alias("ids_crc32"), *packed.drop(*first).columns)
+    return _with_shared_steps(materialize(pieces if with_ids else pieces.drop("token_ids")), tiers)
+
+
+def _with_shared_steps(pieces: DataFrame, tiers: Tiers) -> DataFrame:
+    """Group the sequences that filled no step of their shard into steps across shards, which get negative ids.
+
+    They are ranked on their lengths alone, in chunks, and only their own pieces meet a join.
+    """
+    context, length = F.col("context_length"), F.col("length")
+    leftovers = pieces.where(F.col("step_id").isNull()).drop("step_id")
+    cost = whole_quotient(F.sum(length * length) * _COST_LEVELS, context * context).alias("cost")
+    chunk = F.struct("cost", F.shiftright("sequence_id", 32 + ROW_CHUNK_BITS))
+    sequences = leftovers.groupBy("context_length", "sequence_id").agg(cost).withColumn("chunk", chunk)
+    step_in_tier = whole_quotient(F.col("preceding"), whole_quotient(F.lit(tiers.step_tokens), context))
+    step_id = -(step_in_tier * len(tiers.lengths) + F.array_position(F.lit(list(tiers.lengths)), context))
+    ranked = running_count(sequences, ["context_length"], ["sequence_id"])
+    steps = ranked.select("sequence_id", step_id.alias("step_id"))
+    return pieces.dropna(subset="step_id").unionByName(leftovers.join(steps, "sequence_id"))
 
 
 def plan_sequences(pieces: Iterable[Piece], tiers: Tiers) -> list[list[Piece]]:
-    """Empty the tiers from the longest down. A sequence always takes the longest waiting piece that fits."""
-    queues = _Queues(tiers.lengths)
+    """Empty the tiers from the longest down. The gaps of a sequence are filled from all tiers."""
+    queues = _Queues(tiers)
     for piece in sorted(pieces):
-        queues.route(piece)
+        queues.route(piece, tiers.lengths[-1])
     sequences = []
     for context in reversed(tiers.lengths):
         while queues.waiting[context]:
-            sequence, gap = [], context
-            while gap and (piece := queues.take_longest(gap)):
+            sequence = [queues.take_first(context)]
+            gap = context - sequence[0].length
+            while gap and (piece := queues.take_for(gap)):
                 sequence.append(piece)
                 gap -= piece.length
-            if gap and tiers.close_gaps and (piece := queues.cut_shortest(gap)):
-                sequence.append(piece)
             sequences.append(sequence)
+    return _with_one_open_end(sequences, tiers) if tiers.close_gaps else sequences
+
+
+def _with_one_open_end(sequences: list[list[Piece]], tiers: Tiers) -> list[list[Piece]]:
+    """The last few sequences can stay open for want of pieces to cut. They are joined while a window holds them."""
+    while len(sequences) > 1:
+        before, last = (sum(piece.length for piece in pieces) for pieces in sequences[-2:])
+        if before in tiers.lengths or before + last > tiers.lengths[-1]:
+            break
+        sequences[-2:] = [sequences[-2] + sequences[-1]]
     return sequences
 
 
@@ -106,26 +152,55 @@ def plan_steps(sequences: Sequence[Sequence[Piece]], tiers: Tiers) -> tuple[np.n
 
 
 class _Queues:
-    """The pieces that wait in each tier, shortest first."""
-
-    def __init__(self, lengths: Sequence[int]) -> None:
-        self._lengths = lengths
-        self.waiting: dict[int, list[Piece]] = {length: [] for length in lengths}
-
-    def route(self, piece: Piece) -> None:
-        insort(self.waiting[self._lengths[bisect_left(self._lengths, piece.length)]], piece)
-
-    def take_longest(self, gap: int) -> Piece | None:
-        for queue in reversed(self.waiting.values()):
-            if fitting := bisect_right(queue, gap, key=attrgetter("length")):
-                return queue.pop(fitting - 1)
-        return None
-
-    def cut_shortest(self, gap: int) -> Piece | None:
-        """The first ``gap`` ids of the shortest piece, which must be longer. Its rest waits again."""
-        for queue in self.waiting.values():
-            if queue:
-                length, row, start = queue.pop(0)
-                self.route(Piece(length - gap, row, start + gap))
-                return Piece(gap, row, start)
-        return None
+    """The pieces that wait in each tier, shortest first. The rests of cuts go first, so that they do not pile up."""
+
+    def __init__(self, tiers: Tiers) -> None:
+        self.waiting: dict[int, list[Piece]] = {length: [] for length in tiers.lengths}
+        self._margin = tiers.min_cut if tiers.close_gaps else 0
+        self._tier_of: dict[Piece, int] = {}
+        self._rests: set[Piece] = set()
+        self._of_length = np.zeros(tiers.lengths[-1] + 1, np.int64)
+
+    def route(self, piece: Piece, longest: int) -> None:
+        """To the shortest tier that the piece fills or leaves a closable gap in, but to none beyond the ``longest``."""
+        roomy = [size for size in self.waiting if piece.length == size or piece.length <= size - self._margin]
+        self._tier_of[piece] = min([*roomy, longest])
+        insort(self.waiting[self._tier_of[piece]], piece)
+        self._of_length[piece.length] += 1
+
+    def take_first(self, context: int) -> Piece:
+        rests = [rest for rest in self._rests if self._tier_of[rest] == context]
+        return self._take(max(rests, default=self.waiting[context][-1]), context)
+
+    def take_for(self, gap: int) -> Piece | None:
+        """An exact fit, a rest, one of two that fit exactly, what leaves a closable gap, a cut, or whatever fits."""
+        chosen = self._longest_within(gap)
+        if self._margin and not self._of_length[gap]:
+            rest = max((rest for rest in self._rests if rest.length <= gap - self._margin), default=None)
+            whole = rest or self._longest_within(self._longer_of_a_pair(gap) or gap - self._margin)
+            chosen = whole or self._longest_uncut(shortest=gap + self._margin) or chosen
+        return chosen and self._take(chosen, gap)
+
+    def _take(self, piece: Piece, gap: int) -> Piece:
+        """As much of a waiting piece as the gap holds. Its rest waits again."""
+        context = self._tier_of.pop(piece)
+        del self.waiting[context][bisect_left(self.waiting[context], piece)]
+        self._of_length[piece.length] -= 1
+        self._rests.discard(piece)
+        if piece.length > gap:
+            rest = Piece(piece.length - gap, piece.row, piece.start + gap)
+            self.route(rest, longest=context)
+            self._rests.add(rest)
+        return piece._replace(length=min(piece.length, gap))
+
+    def _longest_within(self, gap: int) -> Piece | None:
+        ends = [(queue, bisect_right(queue, gap, key=attrgetter("length"))) for queue in self.waiting.values()]
+        return max((queue[end - 1] for queue, end in ends if end), default=None)
+
+    def _longer_of_a_pair(self, gap: int) -> int:
+        counts, is_half = self._of_length[: gap + 1], 2 * np.arange(gap + 1) == gap
+        return int(np.flatnonzero(np.minimum(counts, counts[::-1]) > is_half).max(initial=0))
+
+    def _longest_uncut(self, shortest: int) -> Piece | None:
+        ends = {piece for queue in self.waiting.values() for piece in queue[-len(self._rests) - 1 :]}
+        return max((piece for piece in ends - self._rests if piece.length >= shortest), default=None)

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -45,7 +45,52 @@ def test_long_windows_are_filled_from_shorter_tiers_and_the_rest_stays_short():
     pieces = as_pieces([13, 10, 7, 5, 3, 3, 2, 2])
     uncut = plan_sequences(pieces, Tiers((4, 8, 16), close_gaps=False))
     assert lengths_of(uncut) == [[13, 3], [10, 5], [7], [3], [2, 2]]
-    assert lengths_of(plan_sequences(pieces, Tiers((4, 8, 16)))) == [[13, 3], [10, 5, 1], [7, 1], [3, 1], [1]]
+    closed = plan_sequences(pieces, Tiers((4, 8, 16), min_cut=1))
+    assert lengths_of(closed) == [[13, 3], [10, 5, 1], [6, 2], [3, 1], [1]]
+    assert lengths_of(plan_sequences(pieces, Tiers((4, 8, 16), min_cut=2))) == [[13, 3], [10, 3, 3], [5, 2], [4], [2]]
+
+
+def plain_sequences(pieces, tiers):
+    """The same rules by a search of all waiting pieces."""
+
+    def tier(length, longest):
+        closable = [size for size in tiers.lengths if size == length or size - length >= tiers.min_cut]
+        return min([*closable, longest])
+
+    waiting, cut, sequences = {piece: tier(piece.length, tiers.lengths[-1]) for piece in pieces}, set(), []
+    while waiting:
+        gap, _, piece = max((size, piece.row in cut, piece) for piece, size in waiting.items())
+        sequences.append([])
+        while piece:
+            size = waiting.pop(piece)
+            if piece.length > gap:
+                cut.add(piece.row)
+                waiting[Piece(piece.length - gap, piece.row, piece.start + gap)] = tier(piece.length - gap, size)
+            sequences[-1].append(piece._replace(length=min(piece.length, gap)))
+            gap -= sequences[-1][-1].length
+            cuttable = [own for own in waiting if gap and own.row not in cut and own.length - gap >= tiers.min_cut]
+            have = Counter(own.length for own in waiting)
+            piece = (
+                max((own for own in waiting if own.length == gap), default=None)
+                or max((own for own in waiting if own.row in cut and own.length <= gap - tiers.min_cut), default=None)
+                or max((own for own in waiting if have[gap - own.length] > (2 * own.length == gap)), default=None)
+                or max((own for own in waiting if own.length <= gap - tiers.min_cut), default=None)
+                or max(cuttable, default=None)
+                or max((own for own in waiting if own.length <= gap), default=None)
+            )
+    while len(ends := [*map(sum, lengths_of(sequences[-2:]))]) == 2 and ends[0] not in tiers.lengths:
+        if sum(ends) > tiers.lengths[-1]:
+            break
+        sequences.append(sequences.pop(-2) + sequences.pop())
+    return sequences
+
+
+@pytest.mark.parametrize("min_cut", [1, 3, 9])
+def test_the_queues_pick_what_a_search_of_all_pieces_picks(min_cut):
+    draw, tiers = random.Random(min_cut), Tiers((16, 32, 64), min_cut=min_cut)
+    for count in (5, 30, 300):
+        pieces = as_pieces([min(64, 1 + int(draw.expovariate(1 / 20))) for _ in range(count)])
+        assert plan_sequences(pieces, tiers) == plain_sequences(pieces, tiers)
 
 
 def test_a_step_has_sequences_of_one_tier_and_similar_cost():
@@ -56,7 +101,7 @@ def test_a_step_has_sequences_of_one_tier_and_similar_cost():
 
 
 def test_tiers_hold_every_token_once_however_the_input_is_partitioned(spark, tokenizer, library_tokenizer):
-    docs, tiers = documents(spark, ROWS), Tiers((32, 64, 128), step_tokens=512)
+    docs, tiers = documents(spark, ROWS), Tiers((32, 64, 128), step_tokens=512, min_cut=1)
     pieces = pack_in_tiers(docs, tokenizer, 1, tiers, shard_bytes=100_000).collect()
     assert tokens_of(pieces, lambda piece: np.frombuffer(piece.token_ids, "<u4")) == all_tokens(library_tokenizer, ROWS)
     lengths, contexts = gapless_lengths(pieces), {piece.sequence_id: piece.context_length for piece in pieces}
@@ -65,6 +110,22 @@ def test_tiers_hold_every_token_once_however_the_input_is_partitioned(spark, tok
     assert bag(pack_in_tiers(docs.repartition(5), tokenizer, 1, tiers, shard_bytes=100_000)) == bag(pieces)
 
 
+def test_many_shards_leave_one_short_step_per_tier_and_shred_no_document(large_scale, tokenizer):
+    docs, tiers = large_scale.read.parquet(f"{stored_corpus()}/documents.parquet"), Tiers()
+    pieces = pack_in_tiers(docs, tokenizer, 1, tiers, shard_bytes=500_000, with_ids=False).collect()
+    lengths = gapless_lengths(pieces)
+    assert len({sequence >> 32 for sequence in lengths}) > 4
+    placed = {(piece.step_id, piece.context_length, piece.sequence_id) for piece in pieces}
+    steps = Counter((step, context) for step, context, _ in placed)
+    assert len(placed) == len(lengths) and len(steps) == len({step for step, _ in steps})
+    short = Counter(context for (_, context), count in steps.items() if count * context != tiers.step_tokens)
+    assert set(short.values()) <= {1}
+    fitting = [piece for piece in pieces if piece.doc_tokens <= 2048]
+    assert max(Counter(piece.doc_id for piece in fitting).values()) == 2
+    assert sum(piece.length < min(tiers.min_cut, piece.doc_tokens) for piece in fitting) < 0.01 * len(fitting)
+    assert sum(lengths.values()) > 0.99 * sum(context for _, context, _ in placed)
+
+
 def test_packing_query_leaves_little_padding(spark, library_tokenizer):
     packed = queries.packed_pieces(spark, stored_corpus())
     assert packed.columns[:7] == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -73,7 +134,12 @@ def test_packing_query_leaves_little_padding(spark, library_tokenizer):
     for piece in pieces[::10]:
         ids = np.array([*library_tokenizer.encode(texts[piece.doc_id]).ids, 1], "<u4")
         assert piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length])
-    assert sum(length not in (512, 1024, 2048) for length in gapless_lengths(pieces).values()) <= 1
+    lengths = gapless_lengths(pieces).values()
+    assert sum(length not in (512, 1024, 2048) for length in lengths) <= 1
+
+    tokens = [len(library_tokenizer.encode(text).ids) + 1 for text in texts.values()]
+    whole = as_pieces([min(2048, count - start) for count in tokens for start in range(0, count, 2048)])
+    assert sorted(lengths) == sorted(map(sum, lengths_of(plain_sequences(whole, Tiers()))))
 
 
 @pytest.mark.parametrize("capacity", [1, 7, 16, 100])

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from gazelake.llm import stages
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose
 
 CLEAN = [(number, prose(number, 120 + number)) for number in range(40)]
@@ -31,10 +32,10 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, l
 @pytest.mark.parametrize(
     ("stage", "dropped"),
     [
-        (corpus_pipeline.drop_low_quality, []),
-        (corpus_pipeline.drop_exact_copies, [900, 906, None, None, -5]),
-        (corpus_pipeline.drop_near_copies, [904, 2**62]),
-        (corpus_pipeline.mask_secrets, []),
+        (stages.drop_low_quality, []),
+        (stages.drop_exact_copies, [900, 906, None, None, -5]),
+        (stages.drop_near_copies, [904, 2**62]),
+        (stages.mask_secrets, []),
     ],
 )
 def test_cleaning_stages_on_odd_rows(spark, tmp_path, rows, stage, dropped):
@@ -46,5 +47,14 @@ def test_cleaning_stages_on_odd_rows(spark, tmp_path, rows, stage, dropped):
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_packing_stage_on_odd_rows(spark, tmp_path, rows):
-    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, rows), str(tmp_path))
+    pieces = stages.pack_sequences(spark, documents(spark, rows), str(tmp_path))
     assert bag(pieces.where("start = 0").select("doc_id")) == bag(row[:1] for row in rows)
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
+def test_the_whole_run_on_odd_rows(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    write_labels(spark, tmp_path, [])
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    staying = [901, 902, 903, 905, 906, 907, 908, 2**62] if rows else []
+    assert sorted(row.doc_id for row in pieces.where("start = 0").collect()) == staying
