@@ -1,78 +1,25 @@
-"""From raw documents to packed training sequences, in five stages built on ``gazelake.llm``.
-
-A stage is a function of a session, the documents that its predecessor kept, and the folder of the tables.
-All but the last return the ``DOCUMENT_COLUMNS`` and drop any others, whatever their names. Nulls in ``lang``,
-``source`` and ``n_chars`` pass through, a null text counts as empty, no text is too long, and an empty table
-gives an empty table.
-"""
+"""From raw documents to packed training sequences, in the five stages of ``gazelake.llm.stages``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gazelake.llm.exact_dedup import StreamingDeduplicator
-from gazelake.llm.jaccard_join import near_duplicate_classes
-from gazelake.llm.locators import as_source, locator, rows_at
-from gazelake.llm.queries import END_ID, standard_scanner, standard_tokenizer, with_checksum
-from gazelake.llm.secret_scan import redact_secrets
-from gazelake.llm.shingles import Similarity
-from gazelake.llm.site_quality import classify_quality
-from gazelake.llm.tiered_packing import pack_in_tiers
-from gazelake.scratch import scratch_folder, scratch_scope
+from gazelake.llm import stages
+from gazelake.scratch import scratch_scope
 from gazelake.sources.tables import read_table
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
-
-def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which learns from the folder's ``labels``.
-
-    Repeated rows share one verdict, and a row without an id is judged like any other. A score of exactly one
-    half stays, so without labels everything does.
-    """
-    stored, labels = spark.read.parquet(as_source(docs)), read_table(spark, sf_dir, "labels")
-    verdicts = classify_quality(stored, labels, host=F.col("source"), path=F.col("lang"), key=locator(stored))
-    return rows_at(stored, verdicts.where("kept").withColumnRenamed("row_key", "locator")).select(*DOCUMENT_COLUMNS)
-
-
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. A null id is the smallest, and a tie leaves one row."""
-    stream = StreamingDeduplicator(spark, as_source(docs), scratch_folder(spark))
-    return stream.catch_up().survivors().select(*DOCUMENT_COLUMNS)
-
-
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are linked by a Jaccard index of 0.8 or more.
-
-    Rows that repeat an id share its fate. Rows without an id or without words are in no group and stay.
-    """
-    stored = spark.read.parquet(as_source(docs))
-    later = near_duplicate_classes(stored, Similarity(words=5, threshold=0.8)).where("doc_id != component_id")
-    staying = stored.select("doc_id", locator(stored)).join(later, "doc_id", "left_anti")
-    return rows_at(stored, staying).select(*DOCUMENT_COLUMNS)
-
-
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by ``[REDACTED]``, and set ``n_chars`` to the length of the text. Every row stays."""
-    masked = redact_secrets(docs.select(*DOCUMENT_COLUMNS), standard_scanner())
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeated or without an id, and return each piece with its place and its ``token_ids``."""
-    return with_checksum(pack_in_tiers(docs, standard_tokenizer(), END_ID))
-
-
 STAGES = [
-    ("quality_classifier", drop_low_quality),
-    ("exact_dedup", drop_exact_copies),
-    ("ngram_jaccard_join", drop_near_copies),
-    ("secret_scan", mask_secrets),
-    ("packing", pack_sequences),
+    ("quality_classifier", stages.drop_low_quality),
+    ("exact_dedup", stages.drop_exact_copies),
+    ("ngram_jaccard_join", stages.drop_near_copies),
+    ("secret_scan", stages.mask_secrets),
+    ("packing", stages.pack_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage.
+
+    Odd rows fare as each stage says, and an empty table gives no rows.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
     with scratch_scope() as keep:
