@@ -5,7 +5,9 @@ that had it and a *locator*, the file and row where that document lies. Texts en
 shuffle. A document that hits a digest is compared, byte for byte, with the text that the locator points to.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gazelake.llm.corpus import whole_text
 from gazelake.llm.locators import locator, rows_at
 from gazelake.operators.groups import join_salted
-from gazelake.scratch import materialize, session_settings
-from gazelake.sources.outputs import Output, running_stream_id
+from gazelake.scratch import hadoop_path, materialize, session_settings
+from gazelake.sources.file_trees import literally
+from gazelake.sources.keyed_tables import compact_when_due
+from gazelake.sources.outputs import Output, Version, running_stream_id
 
 _DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,6 +31,7 @@ _DISK_BACKED_STATE = {
 }
 
 _LEDGER = "doc_id long, digest string, locator struct<file:string,row:long>, first_id long, variant string"
+_FILES_PER_LOOKUP = 10_000
 
 
 def sha256(text: Column) -> Column:
@@ -36,8 +41,9 @@ def sha256(text: Column) -> Column:
 class StreamingDeduplicator:
     """Finds the equal texts among the Parquet files that ``source`` has and will get. Files must not change.
 
-    ``folder`` holds the checkpoint and a ledger with one version per batch, so a stopped stream goes on without
-    losing or repeating a row. The result is exact whatever the ``digest``, even one that collides often.
+    The source is a file or a folder, which may be partitioned. ``folder`` holds the checkpoint and a ledger, whose
+    batches are folded as they pile up. So a stopped stream goes on without losing or repeating a row. The result is
+    exact whatever the ``digest``, even one that collides often.
 
     Texts are equal if their bytes are, at any length, and null equals empty. Every row counts, be it repeated
     or without an id. Of equal texts the largest ``doc_id`` stays, null being the smallest, and a tie goes to
@@ -55,10 +61,8 @@ class StreamingDeduplicator:
 
     def start(self, files_per_batch: int = 2000, **trigger: str | bool) -> StreamingQuery:
         """Start the stream, with a trigger such as ``processingTime="1 minute"``. The source must have a file."""
-        parent, _, name = self._source.rpartition("/")
-        reader = self._spark.readStream.schema(self._documents().select("doc_id", "text").schema)
-        # The file source takes a plain path for a folder; as a pattern, the name matches a single file as well.
-        documents = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{parent or '.'}/{{{name}}}")
+        reader = self._spark.readStream.schema(self._documents().schema)
+        documents = reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._streamed_path())
         arrivals = documents.select(
             F.col("doc_id").cast("long"), self._digest(whole_text()).alias("digest"), locator(documents)
         )
@@ -71,6 +75,7 @@ class StreamingDeduplicator:
         def record(batch: DataFrame, batch_id: int) -> None:
             with self._output.remembering(versions):
                 self._record(batch, batch_id)
+                compact_when_due(self._output, [_Ledger()])
 
         writer = writer.foreachBatch(record).option("checkpointLocation", self._checkpoint)
         with session_settings(self._spark, _DISK_BACKED_STATE):
@@ -113,6 +118,12 @@ class StreamingDeduplicator:
     def _documents(self) -> DataFrame:
         return self._spark.read.parquet(self._source)
 
+    def _streamed_path(self) -> str:
+        """The file source takes a plain path for a folder, and a single file only if a pattern matches it."""
+        files, location = hadoop_path(self._spark, self._source)
+        parent, _, name = self._source.rpartition("/")
+        return f"{parent or '.'}/{{{literally(name)}}}" if files.isFile(location) else self._source
+
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         """Enter a batch into the ledger. It has the rows that arrived, and the state of their digests."""
         stream_id = running_stream_id(batch)
@@ -134,10 +145,25 @@ class StreamingDeduplicator:
         """The hits whose bytes differ from those retained. Only files that hold one side of a hit are read."""
         hits = hits.select("locator", F.col("first.locator").alias("original"))
         wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        documents = self._documents()
-        found = rows_at(documents.where(locator(documents)["file"].isin(files)), wanted)
-        texts = materialize(found.select(locator(documents), whole_text().alias("variant")))
+        texts = self._texts_at(wanted)
         pairs = join_salted(hits, texts.toDF("original", "retained"), ["original"], ["locator"]).join(texts, "locator")
         differing = F.col("variant").cast("binary") != F.col("retained").cast("binary")
         return pairs.where(differing).select("locator", "variant")
+
+    def _texts_at(self, wanted: DataFrame) -> DataFrame:
+        """A scan skips files only by a list of their names, so they are fetched a bounded number at a time."""
+        documents, names = self._documents(), materialize(wanted.select("locator.file").distinct()).toLocalIterator()
+        columns = locator(documents), whole_text().alias("variant")
+        fetched = [documents.select(*columns).limit(0)]
+        while files := [row.file for row in islice(names, _FILES_PER_LOOKUP)]:
+            found = rows_at(documents.where(locator(documents)["file"].isin(files)), wanted)
+            fetched.append(materialize(found.select(*columns)))
+        return reduce(DataFrame.union, fetched)
+
+
+class _Ledger:
+    """Rows are only ever added, so a snapshot is just those of its versions in fewer files."""
+
+    def fold(self, versions: Sequence[Version], snapshot: Version, holds_all: bool) -> None:
+        rows = snapshot.spark.read.parquet(*[version.path("rows") for version in versions])
+        snapshot.write("rows", rows.hint("rebalance"))

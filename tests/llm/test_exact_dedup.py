@@ -5,9 +5,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from gazelake.llm import queries, sql
+from gazelake.llm import exact_dedup, queries, sql, stages
 from gazelake.llm.exact_dedup import StreamingDeduplicator
 from gazelake.llm.locators import as_source
+from gazelake.sources import keyed_tables
+from gazelake.sources.outputs import Output
 from tests.comparing import assert_same
 from tests.llm.corpora import ODD_ROWS, bag, documents, stored_corpus
 
@@ -55,6 +57,31 @@ def test_bytes_decide_when_digests_collide_across_restarts(spark, tmp_path):
     assert list((tmp_path / "state" / "checkpoint" / "state").rglob("*.changelog")), "the state is kept by RocksDB"
 
 
+def test_a_partitioned_table_in_the_report_and_in_the_stage(spark, tmp_path):
+    docs = documents(spark, ODD_ROWS).withColumn("lang", F.expr("elt(pmod(hash(doc_id), 3) + 1, 'en', 'd e', NULL)"))
+    docs.write.partitionBy("lang").parquet(f"{tmp_path}/documents.parquet")
+    expected = plain_decisions(ODD_ROWS)
+    assert bag(queries.exact_duplicates(spark, str(tmp_path)).drop("text_sha256")) == expected
+    kept = stages.drop_exact_copies(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert bag(kept.select("doc_id")) == bag(row[:1] for row in expected if row[3])
+    assert bag(kept) <= bag(docs.select(kept.columns))
+
+
+def test_new_partitions_arrive_between_restarts_and_the_ledger_is_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "FOLD", 2)
+    monkeypatch.setattr(exact_dedup, "_FILES_PER_LOOKUP", 2)
+    arrivals = {"en": [(5, "aa"), (6, "b")], "de": [(1, "aa"), (7, "c")], "fr": [(9, "b"), (2, "c"), (3, "zz")]}
+    for lang, rows in arrivals.items():
+        docs = documents(spark, rows).withColumn("lang", F.lit(lang)).repartition(3, "doc_id")
+        docs.write.mode("append").partitionBy("lang").parquet(f"{tmp_path}/inbox")
+        stream = StreamingDeduplicator(
+            spark, f"{tmp_path}/inbox", f"{tmp_path}/state", lambda text: F.length(text).cast("string")
+        ).catch_up()
+    assert decisions(stream) == plain_decisions(sum(arrivals.values(), []))
+    versions = Output(spark, f"{tmp_path}/state/ledger").versions()
+    assert [(version.since, version.number) for version in versions] == [(0, 1), (2, 2)]
+
+
 def test_a_batch_that_was_recorded_but_not_committed_counts_once(spark, tmp_path):
     class Dying(StreamingDeduplicator):
         def _record(self, batch, batch_id):
