@@ -36,7 +36,7 @@ class PrefixTrie:
     endings: DataFrame
 
     def with_turns(self, conversations: DataFrame) -> DataFrame:
-        """The nodes below the root with the ``role`` and ``text`` of their last turn: the corpus without its repeats."""
+        """The nodes below the root with the ``role`` and ``text`` of their last turn: the corpus without repeats."""
         turns = whole_turns(conversations).select("conv_id", _turn_digest(), "role", "text").distinct()
         return join_groups(self.nodes, turns, ["conv_id", "turn_digest"])
 

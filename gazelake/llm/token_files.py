@@ -83,6 +83,8 @@ def write_token_files(
     padding = np.uint16(end_id) if max(tokenizer.size - 1, end_id) < 2**16 else np.uint32(end_id)
     with Output(spark, folder).publish() as version:
         blocks = qualified(spark, version.path("blocks"))
+        # A folder that PyArrow cannot write to fails here, before any text is tokenized.
+        write_file(qualified(spark, version.path("context")), [str(context).encode()])
 
         def write_block(texts: pa.Table) -> pa.Table:
             shard = TokenizedShard(texts, shipped.value, end_id)

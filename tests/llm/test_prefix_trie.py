@@ -49,8 +49,8 @@ def plain_report(rows, turnless=()) -> list[tuple]:
             leaves[node[:depth]] += not children[node]
             saved[node[:depth]] += (len(own) - 1) * len(node[-1][1].encode()) if node else 0
     return [
-        (own[0], len(node), members[node[:-1]][0] if node else None, len(own), children[node], leaves[node], saved[node])
-        + (sha256(",".join(str(member) for member in own if conversations[member] == node).encode()).hexdigest(),)
+        (own[0], len(node), members[node[:-1]][0] if node else None, len(own), children[node], leaves[node])
+        + (saved[node], sha256(",".join(str(one) for one in own if conversations[one] == node).encode()).hexdigest(),)
         for node, own in members.items()
     ]
 
@@ -96,7 +96,8 @@ def test_odd_conversations_equal_a_plain_trie(large_scale):
     stored = trie.with_turns(conversations).collect()
     all_bytes = sum(len((text or "").encode()) for conv_id, _, _, text in ODD_TURNS if conv_id is not None)
     assert len(stored) == trie.nodes.count() - 1
-    assert sum(len(node.text.encode()) for node in stored) + trie.nodes.where("depth = 0").first().saved_bytes == all_bytes
+    saved = trie.nodes.where("depth = 0").first().saved_bytes
+    assert sum(len(node.text.encode()) for node in stored) + saved == all_bytes
 
 
 def test_turns_in_many_chunks_meet_those_in_one(spark):

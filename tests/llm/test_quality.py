@@ -1,7 +1,9 @@
 """Text statistics against plain counting, and both quality models on documents whose labels they have not seen."""
 
+import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -130,3 +132,84 @@ def test_queries_report_on_every_document(spark):
     rules, sites = queries.rule_verdicts(spark, stored_corpus()), queries.quality_scores(spark, stored_corpus())
     assert rules.columns[:8] == ["doc_id", *COUNTS, "base_failed", "kept"]
     assert rules.count() == sites.count() == spark.read.parquet(f"{stored_corpus()}/documents.parquet").count()
+
+
+def plain_decision_list(rows, bad, min_precision=0.8, min_support=3):
+    """Sequential covering that tries every border of every feature, in that order, and keeps the first best."""
+
+    def covered(rule, among):
+        return [row for row in among if all(test.holds(rows[row][test.feature]) for test in rule)]
+
+    def hits(among):
+        return sum(bad[row] for row in among)
+
+    def grown(among):
+        tests = [
+            Threshold(feature, comparison, (low + high) / 2)
+            for feature in rows[0]
+            for comparison in ("<=", ">")
+            for low, high in pairwise(sorted({rows[row][feature] for row in among}))
+        ]
+        parts, share = [covered([test], among) for test in tests], hits(among) / len(among)
+        gains = [hits(part) and hits(part) * math.log2(hits(part) / len(part) / share) for part in parts]
+        best = gains.index(max(gains)) if max(gains, default=0) > 0 else None
+        return () if best is None else (tests[best], *grown(parts[best]))
+
+    rules, left = [], sorted(range(len(rows)), key=bad.__getitem__)
+    while hits(left) and (rule := grown([row for place, row in enumerate(left) if place % 3 != 2])):
+        tested = {rule[:size]: covered(rule[:size], left[2::3]) for size in range(1, len(rule) + 1)}
+        rule = max(tested, key=lambda start: (hits(tested[start]) + 1) / (len(tested[start]) + 2))
+        met = covered(rule, left)
+        if hits(met) < min_support or any(hits(part) < min_precision * len(part) for part in (met, tested[rule])):
+            break
+        rules.append(rule)
+        left = [row for row in left if row not in met]
+    return DecisionList(tuple(rules))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_learner_equals_an_exhaustive_search_and_ties_go_to_the_earlier_feature(seed):
+    draw = np.random.default_rng(seed)
+    features = {name: draw.integers(0, 12, 300).astype(float) for name in "abc"}
+    features["same_as_a"] = features["a"]
+    bad = ((features["a"] > 8) & (features["b"] <= 6) | (features["c"] < 2)) ^ (draw.random(300) < 0.02)
+    learned = learn_decision_list(features, bad)
+    assert learned == plain_decision_list([dict(zip(features, row)) for row in zip(*features.values())], bad.tolist())
+    assert learned.rules and "same_as_a" not in str(learned)
+
+
+def test_site_rates_of_the_report_equal_a_plain_calculation(spark, tmp_path):
+    draw, rows, labels = random.Random(0), [], []
+    quality = {"fine": 0.9, "spam": 0.25, None: 0.6, "sparse": 0.5}
+    for number in range(300):
+        host, path = draw.choices(list(quality), [10, 10, 5, 0.3])[0], draw.choice(["en", "de", None])
+        good = draw.random() < quality[host] * (0.4 if path == "de" else 1)
+        rows.append((number, prose(number, 60).replace(" ", " # ", draw.randrange(12) + 8 * (not good)), path, host))
+        labels += [(number, int(good))] * (number % 2)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels_of(spark, labels).write.parquet(f"{tmp_path}/labels.parquet")
+    found = queries.quality_scores(spark, str(tmp_path)).collect()
+
+    def scores(**site):
+        return np.array([row.text_score for row in found if all(row[level] == name for level, name in site.items())])
+
+    def strength(families):
+        groups = [group for family in families for group in family]
+        within = sum(len(group) * group.var() for group in groups) / (len(found) - len(groups))
+        between = sum(len(own) * (own.mean() - np.hstack(kin).mean()) ** 2 for kin in families for own in kin)
+        weight = len(found) - sum(len(own) ** 2 / len(np.hstack(kin)) for kin in families for own in kin)
+        return max(within * weight / (between - (len(groups) - len(families)) * within), 1)
+
+    paths = {host: {row.path for row in found if row.host == host} for host in quality}
+    of_corpus = strength([[scores(host=host) for host in paths]])
+    of_host = strength([[scores(host=host, path=path) for path in paths[host]] for host in paths])
+    base_rate = (sum(good for _, good in labels) + 1) / (len(labels) + 2)
+    corpus_rate = (scores().sum() + base_rate) / (len(found) + 1)
+    for row in found:
+        on_host, on_path = scores(host=row.host), scores(host=row.host, path=row.path)
+        host_rate = (on_host.sum() - row.text_score + of_corpus * corpus_rate) / (len(on_host) - 1 + of_corpus)
+        path_rate = (on_path.sum() - row.text_score + of_host * host_rate) / (len(on_path) - 1 + of_host)
+        odds = path_rate / (1 - path_rate) * row.text_score / (1 - row.text_score) * (1 - base_rate) / base_rate
+        assert (row.host_rate, row.path_rate, row.score) == pytest.approx((host_rate, path_rate, odds / (1 + odds)))
+    assert any(row.kept != (row.text_score >= 0.5) for row in found)
