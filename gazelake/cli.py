@@ -84,6 +84,11 @@ def _file_pair(spark: SparkSession, arguments: Arguments) -> None:
     raw_study.preprocess_raw_files(files, arguments.output, _settings(arguments), arguments.save_combined)
 
 
+def _combined_files(spark: SparkSession, arguments: Arguments) -> None:
+    """the main job and the report again, from combined CSV files that were saved earlier"""
+    raw_study.reprocess_combined_files(spark, arguments.input, arguments.output, _settings(arguments))
+
+
 def _check_logs(spark: SparkSession, arguments: Arguments) -> None:
     """whether the block times of one raw trial log, or of all in a tree, ever run backwards"""
     raw_study.check_log_files(spark, arguments.input, arguments.output, arguments.log_suffix)
@@ -114,7 +119,8 @@ def _legacy(spark: SparkSession, arguments: Arguments) -> None:
 
 def _legacy_files(spark: SparkSession, arguments: Arguments) -> None:
     """the same for one labelled CSV file or a tree of them, with three summary files for each"""
-    legacy.preprocess_legacy_files(spark, arguments.input, arguments.output, _legacy_settings(arguments))
+    settings = _legacy_settings(arguments)
+    legacy.preprocess_legacy_files(spark, arguments.input, arguments.output, settings, arguments.explore)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -169,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     pair = command(_file_pair, files)
     pair.add_argument("--log", required=True, metavar="FILE", help="the participant's trial log")
     pair.add_argument("--participant", required=True, metavar="ID")
+    command(_combined_files, study)
     command(_check_logs).add_argument("--log-suffix", default=LOG_SUFFIX)
     command(_resample).add_argument("--max-gap-ms", type=int, default=MAX_GAP_MS)
     command(_export, study)
@@ -177,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--fixation-window", type=int, default=LegacySettings.fixation_window, metavar="SAMPLES")
     archive.add_argument("--prefixation-window", type=int, default=LegacySettings.prefixation_window, metavar="SAMPLES")
     archive.add_argument("--epoch-ms", type=int, default=LegacySettings.epoch_ms)
-    command(_legacy, archive).add_argument("--explore", action="store_true", help="add the exploratory statistics")
+    archive.add_argument("--explore", action="store_true", help="add the exploratory statistics")
+    command(_legacy, archive)
     command(_legacy_files, archive)
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -32,11 +32,13 @@ from gazelake.schemas import (
 )
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import LegacySettings, StudySettings
+from gazelake.sources.csv_files import read_by_header
+from gazelake.sources.file_trees import FileTree
 from gazelake.sources.legacy_files import LegacyFiles
 from gazelake.sources.outputs import Output, Version
 from gazelake.sources.stage_csv import read_csv, write_csv
 from gazelake.sources.tables import read_table
-from gazelake.sources.text_files import write_csv_files
+from gazelake.sources.text_files import common_folder, write_csv_files
 
 _FILE_NAMES = {
     "epochs": "epoch_summary.csv",
@@ -122,6 +124,10 @@ class LegacyStudy:
             F.try_divide("stim_med_average_pupil_size", "current_baseline").alias("current_norm"),
         )
 
+    def center_figures(self) -> DataFrame:
+        """How often each session's gaze stays near the centre, and how pupil size correlates with its distance."""
+        return regression.center_gaze_and_correlation(self.samples(), self.settings.screen, self.settings.stimulus_area)
+
     def distance_pupil_pairs(self) -> DataFrame:
         return regression.distance_pupil_pairs(self.timeline, self.settings.screen)
 
@@ -147,7 +153,11 @@ def preprocess_legacy(samples: DataFrame, output_folder: str, settings: LegacySe
 
 
 def preprocess_legacy_files(
-    spark: SparkSession, root: str, output_folder: str, settings: LegacySettings = LegacySettings()
+    spark: SparkSession,
+    root: str,
+    output_folder: str,
+    settings: LegacySettings = LegacySettings(),
+    explore: bool = False,
 ) -> Version:
     """The legacy job on one combined CSV file, or on every ``raw_combined.csv`` below a folder.
 
@@ -155,21 +165,23 @@ def preprocess_legacy_files(
     ``preprocessed`` beside its folder ``raw``. Files of an earlier run stay, and the new ones then get a tag in their
     names. The output folder gets the ``epochs``, ``fixation`` and ``prefixation`` of the whole study, the list of
     ``saved_files`` and the ``rejected_records``. Their ``session_id`` is the name of the recording's folder.
+    With ``explore`` it also gets the tables of :func:`explore_legacy`.
     """
     with Output(spark, output_folder).publish() as version:
         files = LegacyFiles(spark, root)
-        with LegacyStudy.of(files.samples(), settings).for_several_passes() as study:
-            tables = _preprocessed(study)
-        tables["epochs"] = materialize(tables["epochs"])
 
-        def by_recording(rows: DataFrame) -> DataFrame:
-            named = join_groups(rows, files.manifest.select("session_id", "recording"), SESSION)
-            return named.withColumn("session_id", F.col("recording")).drop("recording")
+        def write_by_recording(name: str, table: Callable[[], DataFrame]) -> None:
+            named = join_groups(table(), files.manifest.select("session_id", "recording"), SESSION)
+            version.write(name, named.withColumn("session_id", F.col("recording")).drop("recording"))
 
-        version.write_all(
-            {name: by_recording(rows) for name, rows in (tables | {"rejected_records": files.rejected()}).items()}
-            | {"saved_files": lambda: by_recording(_save_by_recording(tables, files.manifest))}
-        )
+        with LegacyStudy.of(files.samples(), settings).for_several_passes() as study:
+            summaries = _preprocessed(study)
+            saved = _save_by_recording(summaries, files.manifest)
+            tables = {name: partial(summaries.get, name) for name in summaries}
+            tables |= {"saved_files": lambda: saved, "rejected_records": files.rejected}
+            if explore:
+                tables |= _explorations(study) | {"epoch_series": lambda: _epoch_series(_saved_epochs(saved))}
+            side_by_side(spark, *[partial(write_by_recording, name, table) for name, table in tables.items()])
     return version
 
 
@@ -209,32 +221,36 @@ def _save_by_recording(tables: dict[str, DataFrame], manifest: DataFrame) -> Dat
     return saved.select("session_id", "table", "file")
 
 
+def _saved_epochs(saved: DataFrame) -> DataFrame:
+    files = saved.where(F.col("table") == "epochs").drop("table")
+    if (root := common_folder(files)) is None:
+        return files.sparkSession.createDataFrame([], EPOCH_CSV)
+    return read_by_header(FileTree(files.sparkSession, root, "epoch_summary*.csv"), files, EPOCH_CSV[1:], EPOCH[1:])
+
+
 def saved_epoch_series(version: Version) -> DataFrame:
     """Each trial's course of normalised pupil size, read back from the epoch CSV of a legacy run."""
+    return _epoch_series(read_csv(version.spark, version.path("preprocessed/epochs"), EPOCH_CSV))
+
+
+def _epoch_series(saved: DataFrame) -> DataFrame:
     dilation = "stim_med_average_pupil_norm_fix"
-    saved = read_csv(version.spark, version.path("preprocessed/epochs"), EPOCH_CSV)
     return saved.select(*EPOCH, dilation, "stim_med_average_pupil_norm_pf", "stim_n").dropna(subset=dilation)
 
 
+def _explorations(study: LegacyStudy) -> dict[str, Callable[[], DataFrame]]:
+    return {"figures": study.center_figures, "gaze_density": study.gaze_density, "pupil_fit": study.pupil_fit}
+
+
 def explore_legacy(samples: DataFrame, output_folder: str, settings: LegacySettings = LegacySettings()) -> Version:
     """Publish each session's ``figures`` on central gaze and pupil correlation, its ``gaze_density`` curves,
     its ``pupil_fit`` line and, beside the preprocessed tables, the ``epoch_series``."""
     output = Output(samples.sparkSession, output_folder)
     with output.publish() as version, LegacyStudy.of(samples, settings).for_several_passes() as study:
 
-        def figures() -> DataFrame:
-            return regression.center_gaze_and_correlation(study.samples(), settings.screen, settings.stimulus_area)
-
         def epoch_series() -> DataFrame:
             _write_preprocessed(study, version)
             return saved_epoch_series(version)
 
-        version.write_all(
-            {
-                "figures": figures,
-                "gaze_density": study.gaze_density,
-                "pupil_fit": study.pupil_fit,
-                "epoch_series": epoch_series,
-            }
-        )
+        version.write_all(_explorations(study) | {"epoch_series": epoch_series})
     return version

@@ -2,7 +2,7 @@
 
 Markers, attributes and measures differ from file to file, so a row lists its ``attributes`` and ``measures``
 by name. Every delivery is a recording of its own, and within this module its id stands for the session.
-Of the log layout in the settings, only the trial column is used.
+Of the log layout in the settings, raw files need only the trial column.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from gazelake.plans.study import Study
 from gazelake.schemas import MARKER, SESSION
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import StudySettings
-from gazelake.sources.combined_files import saved_columns, write_combined_files
+from gazelake.sources.combined_files import read_combined_files, saved_columns, write_combined_files
 from gazelake.sources.deliveries import (
     LogFiles,
     SampleFiles,
@@ -129,6 +129,20 @@ def preprocess_raw_files(
     return published
 
 
+def reprocess_combined_files(
+    spark: SparkSession, root: str, output_folder: str, settings: StudySettings = StudySettings()
+) -> Version:
+    """Publish the ``epochs`` and the quality report by ``participant``, from saved combined files alone.
+
+    So other windows or regions can be tried, or labels corrected by hand, without the raw files. The epochs carry
+    the attributes that the settings name.
+    """
+    with Output(spark, output_folder).publish() as published:
+        participants, timeline = read_combined_files(spark, root, settings.log)
+        write_quality_tables(Study(timeline, settings), _Named(spark, published.folder, participants), save_epochs=True)
+    return published
+
+
 def log_order(deliveries: DataFrame) -> DataFrame:
     """For each delivery with a log: its own ``marker_columns``, and the figures of ``log_audits.marker_order``.
 

@@ -13,8 +13,11 @@ def names() -> set[str]:
     return {file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql")}
 
 
-def statement(name: str) -> str:
-    """A statement that runs on its own, with all that it builds on as common table expressions."""
+def statement(name: str, **amended: str) -> str:
+    """A statement that runs on its own, with all that it builds on as common table expressions.
+
+    A step can be ``amended`` by a query that selects from it under the name ``original``.
+    """
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
@@ -22,7 +25,7 @@ def statement(name: str) -> str:
         for listed in re.findall(r"^-- builds on: (.+)$", text, re.MULTILINE):
             for earlier in listed.split(", "):
                 add(earlier)
-        steps.setdefault(step, text)
+        steps.setdefault(step, f"WITH original AS (\n{text})\n{amended[step]}" if step in amended else text)
 
     add(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"

@@ -2,7 +2,7 @@
 WITH measured AS (
     SELECT DISTINCT
         session_id, timestamp_ms, recording_session_label, COLUMNS('_in_(blink|saccade)$'),
-        nullif(nullif(nullif(COLUMNS('(acceleration|gaze)_.$|pupil_size'), 'NaN'), 'Infinity'), '-Infinity')
+        if(isfinite(COLUMNS('_(x|y|size)$')), COLUMNS('_(x|y|size)$'), NULL)
     FROM gaze_samples
 ),
 paired AS (

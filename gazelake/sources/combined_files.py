@@ -2,24 +2,30 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gazelake.functions import csv_text
 from gazelake.functions.numbers import whole_quotient
 from gazelake.operators.groups import join_groups
 from gazelake.operators.sequences import EVENT_CHUNK_BITS, with_chunk
 from gazelake.operators.timeline import Timeline
-from gazelake.schemas import MARKER, SESSION
+from gazelake.schemas import DOUBLE, INT, LONG, MARKER, SESSION, TEXT, gaze_and_pupil, schema
 from gazelake.scratch import materialize
-from gazelake.sources.csv_files import CsvFiles
-from gazelake.sources.file_trees import FileTree
+from gazelake.settings import LogLayout
+from gazelake.sources.csv_files import CsvFiles, read_by_header
+from gazelake.sources.file_trees import FileTree, name_of, numbered_manifest
 from gazelake.sources.text_files import write_csv_files
 
 # Once a file has this many rows, over two hours at 1,000 Hz, the next quarter of an hour starts another one.
 ROWS_PER_FILE = 8_000_000
 
-_LABELS = ["timestamp_ms", "row_no", "trial", "block"]
+_LABEL_TYPES = schema(timestamp_ms=LONG, row_no=LONG, trial=INT, block=TEXT)
+_LABELS = _LABEL_TYPES.names
+
+# A file's name ends with its part, unless that is the first, and with a tag if the plain name was taken.
+_NAMES, _NAME_END = "*_combined*.csv", r"_combined(\.\d+)?(-\w+)?\.csv\z"
 
 
 def write_combined_files(timeline: Timeline, columns: DataFrame, stems: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def saved_columns(files: DataFrame, root: str) -> DataFrame:
     Each saved attribute and measure of a session gets the ``row_count`` of its files, its ``filled_rows``, and if
     it is a measure the ``value_sum``.
     """
-    read_back = CsvFiles(FileTree(files.sparkSession, root, "*_combined*.csv"), files.select("session_id", "file"))
+    read_back = CsvFiles(FileTree(files.sparkSession, root, _NAMES), files.select("session_id", "file"))
     cells = read_back.records().select("session_id", F.inline(F.arrays_zip("names", "cells")).alias("header", "cell"))
     value = csv_text.cell_value(F.col("cell"))
     figures = cells.groupBy("session_id", "header").agg(
@@ -79,6 +85,28 @@ def saved_columns(files: DataFrame, root: str) -> DataFrame:
     )
 
 
+def read_combined_files(spark: SparkSession, root: str, layout: LogLayout) -> tuple[DataFrame, Timeline]:
+    """Each ``participant`` of one saved file or a tree of them with a ``session_id``, and the labelled samples.
+
+    These have gaze, pupil sizes and the layout's attributes, null where a file has left a column out. A row that
+    lacks a label is skipped. Raises ``AmbiguousParticipantError`` if a participant was saved more than once.
+    """
+    tree = FileTree(spark, root, _NAMES)
+    saving, stem = (F.regexp_replace("file", _NAME_END, kept) for kept in ("$2", ""))
+    files = tree.files().withColumns({"saving": saving, "participant": name_of(stem)})
+    manifest = numbered_manifest(files.drop("file").distinct(), "participant", F.col("saving"), "session_id")
+
+    attributes = [layout.file_schema[name] for name in layout.attributes]
+    wanted = StructType([*_LABEL_TYPES, *attributes, *schema(**dict.fromkeys(gaze_and_pupil(), DOUBLE))])
+    rows = read_by_header(tree, files.join(manifest, "saving").select("session_id", "file"), wanted, _LABELS)
+    rows = materialize(rows).dropna(subset=_LABELS)
+    timeline, marker = Timeline.of(rows.drop(*layout.attributes), _LABELS[1:]), [*SESSION, *_LABELS[1:]]
+    if attributes:
+        of_marker = rows.groupBy(marker).agg(*[F.min(name).alias(name) for name in layout.attributes])
+        timeline = timeline.attach(of_marker, marker)
+    return manifest.select("participant", "session_id"), timeline
+
+
 def _indexes(kind: str) -> Column:
     return F.filter("columns", lambda column: column["kind"] == kind)["index"].alias("indexes")
 

@@ -9,11 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from gazelake.functions import csv_text
+from gazelake.functions.numbers import parse_flag, parse_number, parse_whole_number
 from gazelake.operators.columns import MissingColumnsError, compute_once
 from gazelake.operators.groups import first_row, join_groups, join_salted
 from gazelake.operators.sequences import ROW_CHUNK_BITS, fill_forward, nearest_values, running_count, with_chunk
+from gazelake.schemas import BOOLEAN, DOUBLE, TEXT
 from gazelake.scratch import materialize
 from gazelake.sources.file_trees import SPLIT, FileTree, numbered_lines
 
@@ -35,6 +38,31 @@ def wanted_cell(name: str) -> str:
     return f"get(cells, places.`{name}`)"
 
 
+def typed_cell(field: StructField) -> Column:
+    """A record's cell in a wanted column, as text, flag or number. It is null if absent, empty, ``NA`` or junk."""
+    cell = wanted_cell(field.name)
+    if field.dataType == TEXT:
+        value = csv_text.cell_value(F.expr(cell))
+    elif field.dataType == BOOLEAN:
+        value = F.coalesce(parse_flag(cell), F.expr(cell).try_cast(BOOLEAN))
+    else:
+        value = (parse_number if field.dataType == DOUBLE else parse_whole_number)(cell).try_cast(field.dataType)
+    return value.alias(field.name)
+
+
+def read_by_header(tree: FileTree, files: DataFrame, schema: StructType, required: Sequence[str]) -> DataFrame:
+    """The listed ``files`` as one table: their own other columns, and those of the schema as :func:`typed_cell`.
+
+    A file may have these in any order, lack all that are not ``required``, and have others. A record that does not
+    fit its header is an error.
+    """
+    csv_files = CsvFiles(tree, files, schema.names)
+    csv_files.require(required)
+    misfit = F.raise_error(F.format_string("a record does not fit the header of %s: %s", "file", "record"))
+    fitting = csv_files.records().where(F.when(F.col("fits"), True).otherwise(misfit))
+    return fitting.select(*files.drop("file").columns, *map(typed_cell, schema))
+
+
 class CsvFiles:
     """Those files of a tree that a table lists by ``file``. Its other columns are handed on to their records.
 

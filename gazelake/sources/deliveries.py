@@ -8,17 +8,16 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from gazelake.functions import csv_text
 from gazelake.functions.numbers import number_sql, parse_flag, parse_number, parse_whole_number, whole_number_sql
 from gazelake.operators.columns import compute_once, require_columns
 from gazelake.operators.groups import first_row, join_groups
 from gazelake.operators.sequences import ROW_CHUNK_BITS, SAMPLE_CHUNK_BITS, with_chunk
-from gazelake.schemas import BOOKKEEPING, DOUBLE, SESSION, TEXT, TRACKER_MEASURES, is_flag
+from gazelake.schemas import BOOKKEEPING, SESSION, TRACKER_MEASURES, is_flag
 from gazelake.scratch import materialize
 from gazelake.settings import ANSWER_NAME_PARTS, MARKER_PREFIX, LogLayout
-from gazelake.sources.csv_files import wanted_cell, with_names
+from gazelake.sources.csv_files import typed_cell, wanted_cell, with_names
 
 _LINE = ["delivery_id", "line_no"]
 _HEADER_FIELD = ["delivery_id", "kind", "position"]
@@ -181,7 +180,7 @@ class LogFiles:
 
     def trial_log(self) -> DataFrame:
         """The records that fit their header and hold anything, as typed log rows."""
-        return self._accepted().select("delivery_id", "row_no", "session_id", *map(self._typed, self._schema))
+        return self._accepted().select("delivery_id", "row_no", "session_id", *map(typed_cell, self._schema))
 
     def own_markers(self) -> DataFrame:
         """The markers of all trials, whichever each log's header has. ``block_pos`` is a marker's place there."""
@@ -225,7 +224,7 @@ class LogFiles:
         return _header_columns(is_attribute)
 
     def _trials(self) -> DataFrame:
-        return self._accepted().withColumn("trial", self._typed(self._schema[self._trial])).dropna(subset="trial")
+        return self._accepted().withColumn("trial", typed_cell(self._schema[self._trial])).dropna(subset="trial")
 
     def rejected(self) -> DataFrame:
         """The records with more or fewer fields than their header."""
@@ -241,13 +240,6 @@ class LogFiles:
             (F.array_size("cells") == F.col("width")) & F.array_contains(filled_pattern(), True)
         )
 
-    @staticmethod
-    def _typed(field: StructField) -> Column:
-        if field.dataType == TEXT:
-            return csv_text.cell_value(F.expr(wanted_cell(field.name))).alias(field.name)
-        parse = parse_number if field.dataType == DOUBLE else parse_whole_number
-        return parse(wanted_cell(field.name)).try_cast(field.dataType).alias(field.name)
-
 
 def header_fields(samples: SampleFiles, logs: LogFiles) -> DataFrame:
     """Every field of every header, with the column name that it becomes."""

@@ -1,20 +1,21 @@
 """The earlier study as it lies on disk: one labelled CSV file per recording, with its columns in any order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazelake.functions.csv_text import cell_value
-from gazelake.functions.numbers import parse_number, parse_whole_number
+from gazelake.functions.numbers import parse_whole_number
 from gazelake.operators.columns import compute_once
-from gazelake.schemas import TRACKER_EYES, TRACKER_MEASURES, gaze_and_pupil
+from gazelake.schemas import DOUBLE, INT, TEXT, TRACKER_EYES, TRACKER_MEASURES, gaze_and_pupil, schema
 from gazelake.scratch import materialize
-from gazelake.sources.csv_files import CsvFiles, wanted_cell
+from gazelake.sources.csv_files import CsvFiles, typed_cell, wanted_cell
 from gazelake.sources.file_trees import FileTree, folder_of, literally, name_of, numbered_manifest
 
 COMBINED_NAME = "raw_combined.csv"
 
-# The headers of the labels in such a file. All of them, and gaze and pupil size of each eye, must be there.
-_LABELS = ("timestamp", "trials_this_n", "block", "stimuli", "group", "key_resp_rt", "key_resp_corr", "correct_ans")
+# The labels in such a file. All of them must be there, as must the clock and each eye's gaze and pupil size.
+_LABELS = schema(
+    trials_this_n=INT, block=TEXT, stimuli=TEXT, group=TEXT, key_resp_rt=DOUBLE, key_resp_corr=INT, correct_ans=TEXT
+)
 
 
 class LegacyFiles:
@@ -31,13 +32,16 @@ class LegacyFiles:
         folder = F.regexp_replace(folder_of("file"), r"/raw\z", "")
         listed = tree.files().withColumns({"folder": folder, "recording": name_of(folder)})
         self.manifest = numbered_manifest(listed, "recording", F.col("file"), "session_id")
-        files = CsvFiles(tree, self.manifest.select("session_id", "file"), [*_LABELS, *TRACKER_MEASURES])
-        files.require([*_LABELS, *gaze_and_pupil(TRACKER_EYES)])
+        headers = ["timestamp", *_LABELS.names]
+        files = CsvFiles(tree, self.manifest.select("session_id", "file"), [*headers, *TRACKER_MEASURES])
+        files.require([*headers, *gaze_and_pupil(TRACKER_EYES)])
 
         records = compute_once(files.records(), "timestamp_ms", parse_whole_number(wanted_cell("timestamp")))
         reason = F.when(~F.col("fits"), "field_count").when(F.col("timestamp_ms").isNull(), "bad_timestamp")
         fault = [reason.alias("reason"), F.when(reason.isNotNull(), F.col("record")).alias("record")]
-        self._parsed = materialize(records.select("session_id", "timestamp_ms", *_sample_columns(), *fault))
+        measures = [F.expr(wanted_cell(name)).alias(name) for name in TRACKER_MEASURES]
+        parsed = records.select("session_id", "timestamp_ms", *map(typed_cell, _LABELS), *measures, *fault)
+        self._parsed = materialize(parsed.withColumnRenamed("group", "group_label"))
 
     def samples(self) -> DataFrame:
         """The sound records, with the columns of the stored table ``legacy_samples``."""
@@ -46,20 +50,3 @@ class LegacyFiles:
     def rejected(self) -> DataFrame:
         """Each ``record`` with too many or too few cells or without a time, and that ``reason``."""
         return self._parsed.dropna(subset="reason").select("session_id", "reason", "record")
-
-
-def _sample_columns() -> list[Column]:
-    def text(header: str) -> Column:
-        return cell_value(F.expr(wanted_cell(header)))
-
-    labels = {
-        "trials_this_n": parse_whole_number(wanted_cell("trials_this_n")).try_cast("int"),
-        "block": text("block"),
-        "stimuli": text("stimuli"),
-        "group_label": text("group"),
-        "key_resp_rt": parse_number(wanted_cell("key_resp_rt")),
-        "key_resp_corr": parse_whole_number(wanted_cell("key_resp_corr")).try_cast("int"),
-        "correct_ans": text("correct_ans"),
-    }
-    measures = {name: F.expr(wanted_cell(name)) for name in TRACKER_MEASURES}
-    return [value.alias(name) for name, value in (labels | measures).items()]

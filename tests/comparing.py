@@ -25,6 +25,10 @@ TABLES = (
 
 def by_sql(name: str, folder: str, **replaced: pa.Table) -> pa.Table:
     """What a query's SQL definition gives on a folder of tables, some of which can be replaced."""
+    return run_sql(sql.statement(name), folder, **replaced)
+
+
+def run_sql(statement: str, folder: str, **replaced: pa.Table) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
             path = Path(folder, f"{table}.parquet")
@@ -32,7 +36,14 @@ def by_sql(name: str, folder: str, **replaced: pa.Table) -> pa.Table:
                 database.register(table, replaced[table])
             else:
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return database.sql(sql.statement(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
+
+
+def _with_lists_as_text(table: pa.Table) -> pa.Table:
+    def as_text(column: pa.ChunkedArray) -> pa.Array:
+        return pa.array(map(repr, column.to_pylist()), pa.string())
+
+    return pa.table([as_text(own) if pa.types.is_list(own.type) else own for own in table.columns], table.column_names)
 
 
 def assert_same(
@@ -43,6 +54,7 @@ def assert_same(
     if isinstance(expected, list):
         assert all(list(row) == actual.column_names for row in expected), (list(expected[0]), actual.column_names)
         expected = pa.Table.from_pylist(expected, pa.schema([(field.name, field.type) for field in actual.schema]))
+    actual, expected = map(_with_lists_as_text, (actual, expected))
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from gazelake import cli
 from gazelake.operators.columns import MissingColumnsError
 from gazelake.plans.legacy import preprocess_legacy_files
-from gazelake.schemas import TRACKER_EYES, gaze_and_pupil
+from gazelake.schemas import BOOLEAN, DOUBLE, INT, TEXT, TRACKER_EYES, gaze_and_pupil, schema
 from gazelake.sources import csv_files
-from gazelake.sources.csv_files import CsvFiles
+from gazelake.sources.csv_files import CsvFiles, read_by_header
 from gazelake.sources.file_trees import AmbiguousParticipantError, FileTree
 from gazelake.sources.legacy_files import LegacyFiles
 from gazelake.sources.outputs import Version
@@ -64,6 +64,17 @@ def test_records_equal_the_plain_parser_wherever_the_splits_fall(small_splits, t
     assert tree.lines().where(F.col("file").endswith("plain")).select("split").distinct().count() > 3
 
 
+def test_files_with_different_columns_become_one_typed_table(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Trial,inBlink,note,other\n0,TRUE,"x, y",?\n1.0,0, NA ,?\nTrial,inBlink,note,other')
+    (tmp_path / "b.csv").write_text("size,in_blink,trial\n2.5e2,1.0,2\n.,junk,3\n")
+    tree, wanted = FileTree(spark, str(tmp_path)), schema(trial=INT, in_blink=BOOLEAN, size=DOUBLE, note=TEXT)
+    found = values(read_by_header(tree, tree.files(), wanted, required=["trial"]))
+    assert found == [(0, True, None, "x, y"), (1, False, None, None), (2, True, 250, None), (3, None, None, None)]
+    (tmp_path / "c.csv").write_text("trial,size\n4")
+    with pytest.raises((PySparkException, Py4JJavaError), match="does not fit the header of .*c.csv: 4"):
+        read_by_header(tree, tree.files(), wanted, required=["trial"]).count()
+
+
 def test_a_quote_that_is_never_closed_does_not_swallow_a_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 50)
     (tmp_path / "cut.csv").write_text('a,b\n1,2\n3,"oops\n' + "4,5\n" * 60)
@@ -127,9 +138,12 @@ def write_legacy_file(path: Path, header: str = LEGACY_HEADER) -> None:
 
 def test_one_legacy_file_of_any_name(spark, tmp_path, capsys):
     write_legacy_file(tmp_path / "p 07" / "raw" / "export.csv")
-    cli.main(["legacy-files", str(tmp_path / "p 07" / "raw" / "export.csv"), str(tmp_path / "output")])
+    cli.main(["legacy-files", str(tmp_path / "p 07" / "raw" / "export.csv"), str(tmp_path / "output"), "--explore"])
     ratios = ["stim_med_average_pupil_norm_fix", "stim_med_average_pupil_norm_pf"]
-    epochs = Version(spark, capsys.readouterr().out.strip()).read("epochs")
+    version = Version(spark, capsys.readouterr().out.strip())
+    assert values(version.read("epoch_series")) == [("p 07", 0, 1, 1.25, 2, 10)]
+    assert values(version.read("figures"), "session_id") == [("p 07",)]
+    epochs = version.read("epochs")
     assert values(epochs, "session_id", "group_label", "stim_n", *ratios) == [("p 07", "young", 10, 1.25, 2)]
     (saved,) = csv.DictReader((tmp_path / "p 07" / "preprocessed" / "epoch_summary.csv").read_text().splitlines())
     assert [saved[name] for name in ratios] == ["1.25", "2.0"]

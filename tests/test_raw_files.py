@@ -9,7 +9,7 @@ from py4j.java_gateway import GatewayClient
 
 from gazelake import cli
 from gazelake.plans import raw_study
-from gazelake.queries import audits, ingestion
+from gazelake.queries import ingestion
 from gazelake.settings import LogLayout, StudySettings
 from gazelake.sources import combined_files
 from gazelake.sources.file_trees import AmbiguousParticipantError
@@ -17,7 +17,7 @@ from gazelake.sources.outputs import Version
 from gazelake.sources.raw_files import RawFiles
 from gazelake.sources.tables import read_tables
 from tests.building import mounted, values
-from tests.comparing import assert_same
+from tests.comparing import assert_same, by_sql
 from tests.plain_csv import combined_under_own_headers, log_order, saved_columns, tracking_overview
 
 
@@ -64,6 +64,13 @@ def test_participants_in_one_folder_each_get_their_own_log_and_columns(spark, tm
     wanted = itemgetter("timestamp_ms", "block", "stimuli", "valence", "comb_velocity_x")
     assert len(rows) == 702 and wanted(last) == ("701", "rating", "a,b.png", "sad", "350.5")
 
+    cli.main(["combined-files", str(lab), str(tmp_path / "again"), "--attributes", "stimuli", "valence", "absent"])
+    again = Version(spark, capsys.readouterr().out.strip())
+    for table in ("epochs", "headline", "baselines", "pupil_boxes"):
+        shared = [name for name in version.read(table).columns if name not in ("session_id", "attributes")]
+        assert_same(again.read(table).select(shared), version.read(table).select(shared))
+    assert values(again.read("epochs", epoch=1), "valence", "absent") == [("glad", None), ("sad", None)]
+
 
 def test_one_named_pair_of_files(spark, tmp_path, capsys):
     write_pair(tmp_path, "p", "sad", 500)
@@ -167,9 +174,12 @@ def test_saved_deliveries_keep_just_their_own_filled_columns(large_scale, odd_st
             assert sum(1 for _ in csv.DictReader(saved)) == file.rows
 
 
-def test_order_of_delivered_logs_equals_a_plain_walk(spark, study):
-    found = audits.raw_log_order_check(spark, study).toArrow().to_pylist()
-    assert sorted(found, key=itemgetter("delivery_id")) == sorted(log_order(study), key=itemgetter("delivery_id"))
+@pytest.mark.parametrize(
+    ("definition", "plainly"),
+    [("raw_log_order_check", log_order), ("tracking_overview", tracking_overview), ("combined_columns", saved_columns)],
+)
+def test_the_sql_definitions_agree_with_the_plain_parser(study, definition, plainly):
+    assert_same(by_sql(definition, study), plainly(study))
 
 
 def test_logs_are_checked_without_their_sample_files(spark, tmp_path, capsys):
