@@ -20,6 +20,9 @@ MIB = 2**20
 # What a row weighs in a shard besides its text, so that empty texts cannot pile up in one.
 _ROW_BYTES = 64
 
+# A task takes at most this many groups, so that losing it costs no more in a large corpus than in a small one.
+_GROUPS_PER_TASK = 64
+
 
 def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -62,7 +65,8 @@ def grouped_evenly(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group by an int column from 0 to below ``count``. The groups are dealt to the tasks in turn, because
     hashing so few keys would give some tasks several times their share."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(min(count, partitions), number).groupBy(number)
+    tasks = max(min(count, partitions), math.ceil(count / _GROUPS_PER_TASK))
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def shard_count(rows: DataFrame, content: str, shard_bytes: int) -> int:
