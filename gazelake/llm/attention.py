@@ -16,8 +16,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from gazelake.llm.arrays import offsets_of, owners, ranges, run_offsets
 
-# Scores are held within this bound, so that their exponentials fit single precision.
-_LARGEST_SCORE = 40.0
+# Scores are taken in bits, because powers of two are quicker than exponentials, and held within single precision.
+_BITS, _MOST_BITS = math.log2(math.e), 58.0
 _WARM_UP_STEPS = 20
 
 
@@ -37,6 +37,8 @@ class Architecture:
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.context:
             raise ValueError("the overlap must be shorter than the context")
+        if self.width < 2 or self.width % 2:
+            raise ValueError("the width must be even")
 
     @property
     def stride(self) -> int:
@@ -92,6 +94,7 @@ class Windows(NamedTuple):
 
 class _Activations(NamedTuple):
     read: np.ndarray
+    read_across: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -114,30 +117,30 @@ class AttentionModel:
         per_row, square = (len(frequencies), width), (width, width)
         self._shapes = [per_row, (shape.context, width), square, square, (shape.context,), square]
         self._shapes += [(width, shape.units), (shape.units, width), (len(class_frequencies), width), per_row]
-        size = sum(map(math.prod, self._shapes))
-        self.parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
+        self._borders = offsets_of(list(map(math.prod, self._shapes))).tolist()
+        self.parameters = np.random.default_rng(seed).normal(0, 0.1, self._borders[-1]).astype(np.float32)
         start = self.weights()
         start.distance[:] = -np.log1p(np.arange(shape.context))
         start.to_class[:, -1] = np.log(class_frequencies)
         start.to_row[:, -1] = np.log(frequencies / class_frequencies[class_of])
         distances = np.arange(shape.overlap, shape.context)[:, None] - np.arange(shape.context)
         self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
+        self._embedding_pairs = np.arange(start.embedding.size // 2).reshape(len(frequencies), -1)
 
     def weights(self, parameters: np.ndarray | None = None) -> Weights:
         flat = self.parameters if parameters is None else parameters
-        borders = pairwise(offsets_of(list(map(math.prod, self._shapes))))
-        return Weights(*[flat[first:end].reshape(shape) for (first, end), shape in zip(borders, self._shapes)])
+        parts = zip(pairwise(self._borders), self._shapes)
+        return Weights(*[flat[first:end].reshape(shape) for (first, end), shape in parts])
 
-    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 768) -> np.ndarray:
+    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 512) -> np.ndarray:
         """The log10 probability of each text, its end included. Each id is predicted in exactly one window."""
         weights, totals = self.weights(), np.zeros(len(offsets) - 1)
         for windows in self.windows(ids, offsets, batch_windows):
             order, targets, steps = self._by_class(windows)
             hidden = self._forward(windows.inputs, weights).hidden.take(order, axis=0)
             probabilities = 1 / self.vocabulary.ids_per_row.take(targets)
-            for name, choices, own, chosen in steps:
-                odds = _exponentials(getattr(weights, name)[choices] @ hidden[own].T)
-                probabilities[own] *= odds.take(chosen) / odds.sum(axis=0)
+            for softmax, output in zip(steps, (weights.to_class, weights.to_row)):
+                probabilities *= softmax.probabilities(hidden, output)
             np.add.at(totals, windows.text.take(order // self.shape.stride), np.log10(probabilities))
         return totals
 
@@ -157,10 +160,15 @@ class AttentionModel:
             gradient = self.gradient(windows, parameters)
             # The offset keeps the averages of rows that go unused from decaying into slow subnormal numbers.
             gradient += 1e-15
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            unbiased = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            parameters -= rate * min(1, step / _WARM_UP_STEPS) * unbiased * mean / (np.sqrt(square) + 1e-5)
+            mean *= 0.9
+            mean += gradient
+            square *= 0.99
+            square += np.square(gradient, out=gradient)
+            change = np.sqrt(square, out=gradient)
+            change += 1e-4
+            np.divide(mean, change, out=change)
+            change *= rate * min(1, step / _WARM_UP_STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            parameters -= change
         return parameters
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray, batch: int, shuffled: bool = False) -> Iterator[Windows]:
@@ -183,17 +191,18 @@ class AttentionModel:
         """The gradient of the mean negative natural log probability of the counted targets."""
         gradient, width = np.zeros_like(parameters), self.shape.width
         weights, into = self.weights(parameters), self.weights(gradient)
-        read, current, queries, attention, mixed, attended, active, hidden = self._forward(windows.inputs, weights)
+        activations = self._forward(windows.inputs, weights)
+        read, read_across, current, queries, attention, mixed, attended, active, hidden = activations
         d_hidden = self._prediction_gradient(windows, hidden, weights, into)
 
-        d_active = d_hidden @ weights.contract.T
+        d_active = d_hidden @ weights.contract.T.copy()
         d_active *= active > 0
         into.expand[:], into.contract[:] = attended.T @ d_active, active.T @ d_hidden
-        d_attended = d_active @ weights.expand.T
+        d_attended = d_active @ weights.expand.T.copy()
         d_attended += d_hidden
 
-        d_mixed = (d_attended @ weights.value.T).reshape(queries.shape)
-        d_scores = d_mixed @ read.transpose(0, 2, 1)
+        d_mixed = (d_attended @ weights.value.T.copy()).reshape(queries.shape)
+        d_scores = d_mixed @ read_across
         d_scores -= _row_sums(d_mixed * mixed.reshape(queries.shape))
         d_scores *= attention
         d_queries = (d_scores @ read).reshape(-1, width)
@@ -204,8 +213,9 @@ class AttentionModel:
         d_read[:, self.shape.overlap :] += d_current.reshape(queries.shape)
         d_match = current.T @ d_queries * width**-0.5
 
-        cells = (windows.inputs * width)[..., None] + np.arange(width)
-        np.add.at(into.embedding.ravel(), cells.ravel(), d_read.ravel())
+        # Neighbouring numbers are added as one complex number, which halves the scattered additions.
+        pairs = self._embedding_pairs.take(windows.inputs, axis=0).ravel().view(np.intp)
+        np.add.at(into.embedding.ravel().view(np.complex64), pairs, d_read.ravel().view(np.complex64))
         into.position[:], into.value[:] = d_read.sum(axis=0), mixed.T @ d_attended
         into.query[:], into.key[:] = d_match @ weights.key, d_match.T @ weights.query
         np.add.at(into.distance, self._distances.ravel(), d_scores.sum(axis=0).ravel())
@@ -218,58 +228,87 @@ class AttentionModel:
         read += weights.position
         current = read[:, self.shape.overlap :].reshape(-1, width)
         queries = (current @ (weights.query @ weights.key.T * width**-0.5)).reshape(len(inputs), -1, width)
-        attention = _exponentials(queries @ read.transpose(0, 2, 1))
+        read_across = read.transpose(0, 2, 1).copy()
+        attention = _powers_of_two((queries * _BITS) @ read_across)
         attention *= np.exp(weights.distance).take(self._distances) * self._visible
         attention *= 1 / _row_sums(attention)
         mixed = (attention @ read).reshape(-1, width)
         attended = mixed @ weights.value
         attended += current
         active = attended @ weights.expand
-        np.maximum(active, 0, out=active)
+        active.clip(0, np.inf, out=active)
         hidden = active @ weights.contract
         hidden += attended
         hidden[:, -1] = 1
-        return _Activations(read, current, queries, attention, mixed, attended, active, hidden)
+        return _Activations(read, read_across, current, queries, attention, mixed, attended, active, hidden)
 
-    def _by_class(self, windows: Windows) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-        """The counted positions in the order of their targets' classes, those targets, and the softmaxes to take.
-
-        Each softmax has the name of its weights, their rows, its positions, and where the right choices lie in its
-        flattened table of choices by positions. The first picks the class. A class of one row needs no other.
-        """
-        counted = np.flatnonzero(windows.counted)
+    def _by_class(self, windows: Windows) -> tuple[np.ndarray, np.ndarray, tuple["_Softmax", "_Softmax"]]:
+        """The counted positions in the order of their targets' classes, those targets, and the two steps to them."""
+        counted, class_offsets = np.flatnonzero(windows.counted), self.vocabulary.class_offsets
         targets = windows.targets.take(counted).astype(np.intp)
         classes = self.vocabulary.class_of.take(targets)
-        by_class, places = np.argsort(classes, kind="stable"), np.arange(len(counted))
-        targets, sizes = targets.take(by_class), np.bincount(classes)
-        steps = [("to_class", slice(None), slice(None), owners(sizes) * len(counted) + places)]
-        spans = zip(pairwise(self.vocabulary.class_offsets.tolist()), pairwise(offsets_of(sizes).tolist()))
-        for (first_row, end_row), (first, end) in spans:
-            if end > first and end_row > first_row + 1:
-                chosen = (targets[first:end] - first_row) * (end - first) + places[: end - first]
-                steps.append(("to_row", slice(first_row, end_row), slice(first, end), chosen))
-        return counted.take(by_class), targets, steps
+        by_class, sizes = np.argsort(classes, kind="stable"), np.bincount(classes, minlength=len(class_offsets) - 1)
+        targets = targets.take(by_class)
+        of_class = _Softmax(np.array([len(targets)]), np.array([0, len(sizes)]), owners(sizes))
+        return counted.take(by_class), targets, (of_class, _Softmax(sizes, class_offsets, targets))
 
     def _prediction_gradient(self, windows: Windows, hidden: np.ndarray, weights: Weights, into: Weights) -> np.ndarray:
         """Fill in the gradients of both steps of the prediction, and return that of ``hidden``."""
-        order, _, steps = self._by_class(windows)
+        order, _, (of_class, of_row) = self._by_class(windows)
         ordered = hidden.take(order, axis=0)
-        d_ordered, d_hidden, share = np.zeros_like(ordered), np.zeros_like(hidden), 1 / len(order)
-        for name, choices, own, chosen in steps:
-            output = getattr(weights, name)[choices]
-            d_logits = _exponentials(output @ ordered[own].T)
-            d_logits *= share / d_logits.sum(axis=0)
-            d_logits.ravel()[chosen] -= share
-            getattr(into, name)[choices] = d_logits @ ordered[own]
-            d_ordered[own] += d_logits.T @ output
-        d_ordered[:, -1] = 0
-        d_hidden[order] = d_ordered
-        return d_hidden
-
-
-def _exponentials(scores: np.ndarray) -> np.ndarray:
+        # The last row stays zero, for the positions that are not counted.
+        d_ordered, place = np.zeros((len(order) + 1, hidden.shape[1]), np.float32), np.full(len(hidden), len(order))
+        d_ordered[:-1] = of_class.gradient(ordered, weights.to_class, into.to_class)
+        d_ordered[:-1] += of_row.gradient(ordered, weights.to_row, into.to_row)
+        d_ordered[:, -1], place[order] = 0, np.arange(len(order))
+        return d_ordered.take(place, axis=0)
+
+
+class _Softmax:
+    """One step of a prediction. Positions come in groups of the given ``sizes``, and each group picks its
+    ``targets`` among its own range of output rows. The tables of all groups lie in one flat array."""
+
+    def __init__(self, sizes: np.ndarray, row_offsets: np.ndarray, targets: np.ndarray) -> None:
+        cells = offsets_of(np.repeat(np.diff(row_offsets), sizes))
+        self._chosen = cells[:-1] + targets - np.repeat(row_offsets[:-1], sizes)
+        self._odds = np.empty(cells[-1], np.float32)
+        self._groups = [
+            (slice(first, end), slice(*rows), self._odds[cells[first] : cells[end]].reshape(end - first, -1))
+            for (first, end), rows in zip(pairwise(offsets_of(sizes).tolist()), pairwise(row_offsets.tolist()))
+            if end > first
+        ]
+
+    def probabilities(self, hidden: np.ndarray, output: np.ndarray) -> np.ndarray:
+        sums = self._fill(hidden, output)
+        return self._odds.take(self._chosen) / sums
+
+    def gradient(self, hidden: np.ndarray, output: np.ndarray, d_output: np.ndarray) -> np.ndarray:
+        """Fill in the gradient of ``output`` for the mean loss, and return that of ``hidden``."""
+        sums = self._fill(hidden, output)
+        np.subtract.at(self._odds, self._chosen, sums)
+        scale = np.repeat(1 / (len(sums) * sums), hidden.shape[1]).reshape(hidden.shape)
+        scaled, d_hidden = hidden * scale, np.empty_like(hidden)
+        for own, rows, table in self._groups:
+            np.dot(table.T, scaled[own], out=d_output[rows])
+            np.dot(table, output[rows], out=d_hidden[own])
+        return np.multiply(d_hidden, scale, out=d_hidden)
+
+    def _fill(self, hidden: np.ndarray, output: np.ndarray) -> np.ndarray:
+        """Compute the odds of all choices, and return their sum for each position."""
+        in_bits, ones, sums = output * _BITS, np.ones(len(output), np.float32), np.empty(len(hidden), np.float32)
+        for own, rows, table in self._groups:
+            np.dot(hidden[own], in_bits[rows].T.copy(), out=table)
+        _powers_of_two(self._odds)
+        for own, rows, table in self._groups:
+            np.dot(table, ones[rows], out=sums[own])
+        return sums
+
+
+def _powers_of_two(bits: np.ndarray) -> np.ndarray:
     """The numerators of a softmax, in place."""
-    return np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+    if max(bits.max(), -bits.min()) > _MOST_BITS:
+        bits.clip(-_MOST_BITS, _MOST_BITS, out=bits)
+    return np.exp2(bits, out=bits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -33,7 +33,7 @@ from gazelake.llm.corpus import MIB, Shards, id_and_text, map_texts, ship, works
 from gazelake.llm.tokenization import BpeTokenizer
 from gazelake.llm.totals import with_corpus_totals
 from gazelake.llm.words import Words
-from gazelake.scratch import materialize
+from gazelake.scratch import scratch_folder
 
 # Parameters are summed as whole multiples of one over this, so that the order of the sum does not matter.
 _FIXED_POINT = 2**16
@@ -67,7 +67,7 @@ def score_corpus(
     """
     with workspace(docs.sparkSession) as keep:
         encoded = _encode_and_count(docs, tokenizer, held_out, training.shard_bytes)
-        learned = Shards(encoded.rows.where(~F.col("held_out")).select("shard", "ids"), encoded.count)
+        learned = Shards(encoded.rows.where(~F.col("held_out")).select("wave", "shard", "ids"), encoded.count)
         model = AttentionModel(_subword_counts(learned.rows, tokenizer.size), training.shape)
         _train(model, learned, training)
         return keep(_with_attention_scores(_with_unigram_scores(encoded.rows), model)), model
@@ -104,14 +104,19 @@ def _stored_ids(column: ArrowColumn, end_id: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _encode_and_count(docs: DataFrame, tokenizer: BpeTokenizer, held_out: Column, shard_bytes: int) -> Shards:
-    """Store each document's subword ``ids``, and what the corpus-wide counts say about its words."""
+    """Store each document's subword ``ids``, and what the corpus-wide counts say about its words.
+
+    The table is partitioned by the ``wave`` of training, so that each wave reads only its own shards.
+    """
     shards = Shards.of(id_and_text(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")), shard_bytes)
     shipped = ship(docs.sparkSession, tokenizer)
     figures = {"uses": ("long", np.add), "first_shard": ("int", np.minimum)}
     sums = "words long, known long, log_counts double, vocabulary long"
-    schema = f"doc_id long, shard int, held_out boolean, {sums}, ids binary"
+    schema = f"doc_id long, shard int, row_key long, held_out boolean, {sums}, ids binary"
     encoded = with_corpus_totals(shards, lambda shard: _WordTally(shard, shipped.value), "binary", figures, schema)
-    return Shards(materialize(encoded), shards.count)
+    encoded, folder = encoded.withColumn("wave", F.floor(F.sqrt("shard"))), scratch_folder(docs.sparkSession)
+    encoded.sortWithinPartitions("wave", "shard", "row_key").write.partitionBy("wave").parquet(folder)
+    return Shards(docs.sparkSession.read.schema(encoded.schema).parquet(folder), shards.count)
 
 
 class _WordTally:
@@ -138,7 +143,7 @@ class _WordTally:
         vocabulary[0] = np.count_nonzero(known & (totals["first_shard"] == self._number))
         return pa.table(
             {
-                **{name: self._shard[name] for name in ("doc_id", "shard", "held_out")},
+                **{name: self._shard[name] for name in ("doc_id", "shard", "row_key", "held_out")},
                 "words": self._words.counts,
                 "known": per_document(known, np.int64),
                 "log_counts": per_document(np.log10(totals["uses"] + 1), np.float64),
@@ -171,22 +176,16 @@ def _subword_counts(learned: DataFrame, end_id: int) -> np.ndarray:
     return _summed_over_shards(learned, count, end_id + 1)
 
 
-def waves(shards: int) -> list[tuple[int, int]]:
-    """The ranges of shards that train side by side: one shard, then three, then five and so forth.
+def _train(model: AttentionModel, learned: Shards, training: Training) -> None:
+    """The shards of a wave train copies of the model side by side, and the next wave starts from their average.
 
-    An average is only good among copies that start from a trained model, so the first waves are small. Both the
-    number of waves and their width grow with the square root of the corpus.
+    An average is only good among copies that start from a trained model, so the waves have one shard, then three,
+    then five and so forth. Both their number and their width grow with the square root of the corpus.
     """
-    return list(pairwise([*(wave * wave for wave in range(math.isqrt(shards - 1) + 1)), shards]))
-
-
-def _train(model: AttentionModel, learned: Shards, training: Training) -> None:
-    """The shards of a wave train copies of the model, and the next wave starts from their average."""
-    schedule = waves(learned.count) * training.epochs
-    rates = pairwise(np.linspace(training.rate, 0, len(schedule) + 1).tolist())
-    for (first, end), wave_rates in zip(schedule, rates):
-        wave = learned.rows.where(F.col("shard").between(first, end - 1))
-        model.parameters = _averaged_copies(model, wave, wave_rates, training.batch_windows)
+    waves = [*range(math.isqrt(learned.count - 1) + 1)] * training.epochs
+    for wave, rates in zip(waves, pairwise(np.linspace(training.rate, 0, len(waves) + 1).tolist())):
+        shards = learned.rows.where(F.col("wave") == wave)
+        model.parameters = _averaged_copies(model, shards, rates, training.batch_windows)
 
 
 def _averaged_copies(model: AttentionModel, wave: DataFrame, rates: tuple[float, float], batch: int) -> np.ndarray:

@@ -11,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gazelake.llm import queries
+from gazelake.llm import lm_scoring, queries
 from gazelake.llm.arrays import offsets_of
 from gazelake.llm.attention import Architecture, AttentionModel
-from gazelake.llm.lm_scoring import Training, score_corpus, score_texts, waves
+from gazelake.llm.lm_scoring import Training, score_corpus, score_texts
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_corpus, words_of
+from tests.plans import plan_of
 
 SMALL = Architecture(context=5, overlap=2, width=4, units=3)
 
@@ -94,11 +95,6 @@ def test_attention_learns_what_the_last_token_alone_cannot_tell():
     assert per_token > -0.4 > -math.log10(6)
 
 
-def test_a_larger_corpus_gets_more_waves_and_every_shard_is_in_one():
-    assert [len(waves(shards)) for shards in (1, 2, 9, 10, 10_000)] == [1, 2, 3, 4, 100]
-    assert all([shard for wave in waves(count) for shard in range(*wave)] == [*range(count)] for count in range(1, 40))
-
-
 def test_training_reads_every_token_however_the_input_is_partitioned(spark, tokenizer, library_tokenizer):
     rows, training = [(number, prose(number, 80)) for number in range(100)], Training(shard_bytes=10_000)
     docs = documents(spark, rows)
@@ -110,6 +106,20 @@ def test_training_reads_every_token_however_the_input_is_partitioned(spark, toke
     assert np.array_equal(one.parameters, other.parameters)
 
 
+def test_a_larger_corpus_gets_more_waves_and_each_reads_only_its_own_files(spark, tokenizer, monkeypatch):
+    waves = []
+
+    def watching(model, wave, *_):
+        waves.append({row.shard for row in wave.select("shard").collect()})
+        assert "PartitionFilters: [isnotnull(wave)" in plan_of(wave)
+        return model.parameters
+
+    monkeypatch.setattr(lm_scoring, "_averaged_copies", watching)
+    docs = documents(spark, [(number, "x" * 36) for number in range(240)])
+    score_corpus(docs, tokenizer, F.lit(False), Training(shard_bytes=2000))
+    assert waves == [{0}, {1, 2, 3}, {4, 5, 6, 7, 8}, {9, 10, 11}]
+
+
 def test_the_report_holds_out_a_seventh_and_beats_a_smoothed_bigram_on_it(spark, library_tokenizer, monkeypatch):
     results = []
     monkeypatch.setattr(queries, "score_corpus", lambda *given: results.append(score_corpus(*given)) or results[0])
