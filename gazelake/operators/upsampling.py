@@ -13,7 +13,6 @@ from gazelake.settings import require_positive
 # Samples that lie further apart have a pause or a loss between them, not just a slow clock.
 MAX_GAP_MS = 10
 
-_VALUES = ["recording_session_label", *TRACKER_MEASURES]
 _INTERPOLATED = [name for name in TRACKER_MEASURES if not is_flag(name)]
 
 
@@ -27,12 +26,13 @@ def on_millisecond_clock(samples: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> Da
     where they serve only as the last sample's successor.
     """
     require_positive(max_gap_ms=max_gap_ms)
-    require_columns(samples, [*SAMPLE, *_VALUES], "the gaze samples")
+    require_columns(samples, [*SAMPLE, *TRACKER_MEASURES], "the gaze samples")
+    kept = [name for name in ("recording_session_label", *TRACKER_MEASURES) if name in samples.columns]
     time, step, gap = F.col("timestamp_ms"), F.col("step"), F.col("gap")
     minute, reach = F.shiftright(time, SAMPLE_CHUNK_BITS), F.coalesce(F.try_subtract(time, F.lit(max_gap_ms)), time)
     placed = without_floods(samples).select(
         *SAMPLE,
-        *[finite(name).alias(name) if name in _INTERPOLATED else name for name in _VALUES],
+        *[finite(name).alias(name) if name in _INTERPOLATED else name for name in kept],
         F.explode(F.sequence(F.shiftright(reach, SAMPLE_CHUNK_BITS), minute)).alias("chunk"),
     )
     successor = F.lead(F.struct(time, *_INTERPOLATED)).over(Window.partitionBy("session_id", "chunk").orderBy(time))
@@ -47,5 +47,5 @@ def on_millisecond_clock(samples: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> Da
         # Of a repeated sample, only the last copy has a successor with another time.
         .where((F.col("chunk") == minute) & ~gap.eqNullSafe(0))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.when(gap <= max_gap_ms, gap - 1).otherwise(0))))
-        .select("session_id", (time + step).alias("timestamp_ms"), (step == 0).alias("measured"), *map(value, _VALUES))
+        .select("session_id", (time + step).alias("timestamp_ms"), (step == 0).alias("measured"), *map(value, kept))
     )

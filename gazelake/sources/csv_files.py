@@ -7,7 +7,7 @@ files in which some line ends within quotes. Only the lines of those are numbere
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -72,19 +72,19 @@ class CsvFiles:
 
     def __init__(self, tree: FileTree, files: DataFrame, wanted: Sequence[str] = ()) -> None:
         lines = tree.lines(line_end="\n")
-        whole_lines = _as_records(lines, F.col("line_text"))
+        whole_lines = _as_records(lines)
         splits = materialize(_survey(whole_lines).join(files, "file", "left_semi"))
-        tangled = splits.where("has_open_quote").select("file").distinct()
-        plain = splits.join(tangled, "file", "left_anti")
-        firsts = plain.groupBy("file").agg(F.min_by("first_record", "split").alias("header"))
+        plain, tangled = splits.where("NOT is_tangled"), splits.where("is_tangled").select(SPLIT)
         rejoined = None if tangled.isEmpty() else materialize(_rejoined_records(lines, tangled))
+
+        firsts = plain.groupBy("file").agg(F.min_by("first_record", "split").alias("header"))
         if rejoined is not None:
             firsts = firsts.union(first_row(rejoined, ["file"], ["line_no"]).select("file", "record"))
-
         header = csv_text.without_bom(F.col("header"))
         self.headers = materialize(with_names(files.join(firsts, "file", "left"), header, wanted).drop("raw_names"))
-        records = join_groups(whole_lines, materialize(plain.select(SPLIT).join(self.headers, "file")), SPLIT)
-        records = records.drop("split")
+
+        header_of_split = materialize(plain.select(SPLIT).join(self.headers, "file"))
+        records = join_groups(whole_lines, header_of_split, SPLIT).drop("split", "serial")
         if rejoined is not None:
             records = records.unionByName(join_salted(rejoined, self.headers, ["file"], ["line_no"]).drop("line_no"))
         records = records.where(F.col("record") != F.col("header"))
@@ -101,29 +101,30 @@ class CsvFiles:
         return self._records.withColumn("fits", F.array_size("cells") == F.col("width"))
 
 
-def _as_records(rows: DataFrame, text: Column) -> DataFrame:
-    """The texts that are not empty as ``record``, without the rest of a CRLF."""
+def _as_records(rows: DataFrame) -> DataFrame:
+    """Each ``line_text`` that is not empty as ``record``, without the rest of a CRLF."""
+    text = F.col("line_text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return rows.where(~text.isin("", "\r")).withColumn("record", record).drop("line_text")
 
 
 def _survey(records: DataFrame) -> DataFrame:
-    is_open = csv_text.ends_within_quotes(F.col("record")).alias("is_open")
-    in_order = records.select("*", is_open, F.monotonically_increasing_id().alias("serial"))
-    return in_order.groupBy(SPLIT).agg(
-        F.min_by("record", "serial").alias("first_record"), F.bool_or("is_open").alias("has_open_quote")
-    )
+    """Per split its ``first_record``, and whether its file ``is_tangled``: whether any line ends within quotes."""
+    is_open = F.bool_or(csv_text.ends_within_quotes(F.col("record"))).alias("is_tangled")
+    splits = records.groupBy(SPLIT).agg(F.min_by("record", "serial").alias("first_record"), is_open)
+    return splits.withColumn("is_tangled", F.bool_or("is_tangled").over(Window.partitionBy("file")))
 
 
-def _rejoined_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``file``, first ``line_no`` and ``record`` for files whose records can span several lines.
+def _rejoined_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """``file``, first ``line_no`` and ``record`` for the splits of files whose records can span several lines.
 
     Whether a line starts within quotes depends on all lines before it. But each line either keeps that state,
     flips it, or ends in one state however it started. So the state is that after the latest line of the third kind,
     flipped as often as lines have flipped it since. Both are running aggregates, which are taken in chunks.
     """
     text, file, order = F.col("line_text"), ["path"], ["line_no"]
-    lines = numbered_lines(lines, files.withColumn("path", F.col("file")))
+    files = splits.select("file", F.col("file").alias("path")).distinct()
+    lines = numbered_lines(join_groups(lines, splits, SPLIT, "left_semi"), files)
     lines = with_chunk(lines, "line_no", ROW_CHUNK_BITS).withColumns(
         {
             "opens": csv_text.ends_within_quotes(text),
@@ -142,4 +143,4 @@ def _rejoined_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     start = F.when(F.col("line_no") - F.col("start") < MAX_RECORD_LINES, F.col("start"))
     grouped = lines.groupBy(F.col("path").alias("file"), start.otherwise(F.raise_error(unclosed)).alias("line_no"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
-    return _as_records(grouped.agg(F.array_join(in_order, "\n").alias("line_text")), text)
+    return _as_records(grouped.agg(F.array_join(in_order, "\n").alias("line_text")))

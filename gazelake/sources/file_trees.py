@@ -47,10 +47,14 @@ class FileTree:
         return self.files().join(filled, "file", "left").fillna("", "text")
 
     def lines(self, line_end: str | None = None) -> DataFrame:
-        """Each ``line_text`` with its ``file``, and the ``split`` of that file in which a task read it."""
-        split = F.col("_metadata.file_block_start").alias("split")
-        line_text = F.col("value").alias("line_text")
-        return self._text(lineSep=line_end).select(_plain_path("_metadata.file_path"), split, line_text)
+        """Each ``line_text`` with its ``file``, the ``split`` of that file in which a task read it, and a ``serial``
+        number. Within a split those are consecutive."""
+        return self._text(lineSep=line_end).select(
+            _plain_path("_metadata.file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
 
     def _text(self, **options: str | bool | None) -> DataFrame:
         files, location = hadoop_path(self.spark, self.root)
@@ -87,10 +91,9 @@ def numbered_manifest(files: DataFrame, participant: str, place: Column, number:
 def numbered_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The ``line_text`` of :meth:`FileTree.lines` with its ``line_no``, from 1, and the other columns of its file.
 
-    Within a split, serial numbers are consecutive. So only the number of lines per split is summed, and no file
-    is sorted or held by one task.
+    Only the number of lines per split is summed for this, and no file is sorted or held by one task.
     """
-    lines = materialize(lines.withColumn("serial", F.monotonically_increasing_id()))
+    lines = materialize(lines)
     through_split = F.sum("lines").over(Window.partitionBy("file").orderBy("split"))
     offsets = (
         lines.groupBy(SPLIT)

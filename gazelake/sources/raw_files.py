@@ -31,10 +31,10 @@ class RawFiles:
     ) -> RawFiles:
         """The pairs below ``root``. A participant's id is the whole name before the suffix, and partners share a
         folder. Raises ``AmbiguousParticipantError``, before reading any file, if two folders have one participant."""
-        suffixes = sample_suffix, log_suffix
+        suffixes, file = (sample_suffix, log_suffix), F.col("file")
         trees = [FileTree(spark, root, "*" + literally(suffix)) for suffix in suffixes]
         samples, logs = (
-            tree.files().withColumn("stem", F.left("file", F.length("file") - len(suffix)))
+            tree.files().where(file.endswith(suffix)).withColumn("stem", F.left(file, F.length(file) - len(suffix)))
             for tree, suffix in zip(trees, suffixes)
         )
         return cls(_manifest(_paired(samples, logs).withColumn("participant", name_of("stem"))), *trees)
