@@ -18,8 +18,8 @@ def dying_after(last_table: str) -> Iterator[None]:
     """Within the block, a job dies as soon as it has written the given table."""
     write = Version.write
 
-    def write_and_die(version: Version, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        saved = write(version, table, rows, *partition_by)
+    def write_and_die(version: Version, table: str, rows: DataFrame, *partition_by: str, **options: int) -> DataFrame:
+        saved = write(version, table, rows, *partition_by, **options)
         if table == last_table:
             raise Died
         return saved
