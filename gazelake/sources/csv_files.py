@@ -73,7 +73,7 @@ class CsvFiles:
     def __init__(self, tree: FileTree, files: DataFrame, wanted: Sequence[str] = ()) -> None:
         lines = tree.lines(line_end="\n")
         whole_lines = _as_records(lines)
-        splits = materialize(_survey(whole_lines).join(files, "file", "left_semi"))
+        splits = materialize(_split_summaries(whole_lines).join(files, "file", "left_semi"))
         plain, tangled = splits.where("NOT is_tangled"), splits.where("is_tangled").select(SPLIT)
         rejoined = None if tangled.isEmpty() else materialize(_rejoined_records(lines, tangled))
 
@@ -108,7 +108,7 @@ def _as_records(rows: DataFrame) -> DataFrame:
     return rows.where(~text.isin("", "\r")).withColumn("record", record).drop("line_text")
 
 
-def _survey(records: DataFrame) -> DataFrame:
+def _split_summaries(records: DataFrame) -> DataFrame:
     """Per split its ``first_record``, and whether its file ``is_tangled``: whether any line ends within quotes."""
     is_open = F.bool_or(csv_text.ends_within_quotes(F.col("record"))).alias("is_tangled")
     splits = records.groupBy(SPLIT).agg(F.min_by("record", "serial").alias("first_record"), is_open)
