@@ -12,12 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazelake.functions.numbers import whole_quotient
 from gazelake.llm.corpus import whole_text, workspace
 from gazelake.llm.tree_contraction import subtree_sums
-from gazelake.operators.groups import join_groups, join_salted
-from gazelake.operators.sequences import ROW_CHUNK_BITS, running_count
+from gazelake.operators.groups import join_groups, join_salted, split_by_size
+from gazelake.operators.sequences import running_count
 from gazelake.scratch import materialize
 
+# A conversation with more turns than this is worked on by several tasks.
+CHUNK_TURNS = 50_000
+
 _HALVES = ("high", "low")
 _FIGURES = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_bytes"]
 
@@ -41,7 +45,9 @@ class PrefixTrie:
         return join_groups(self.nodes, turns, ["conv_id", "turn_digest"])
 
 
-def build_trie(conversations: DataFrame, all_ids: DataFrame | None = None) -> PrefixTrie:
+def build_trie(
+    conversations: DataFrame, all_ids: DataFrame | None = None, chunk_turns: int = CHUNK_TURNS
+) -> PrefixTrie:
     """The trie of a table with a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A ``conv_id`` that only ``all_ids`` has is a conversation without turns, which ends at the root. Turns go by
@@ -52,7 +58,7 @@ def build_trie(conversations: DataFrame, all_ids: DataFrame | None = None) -> Pr
     with workspace(conversations.sparkSession) as keep:
         size = F.octet_length("text").cast("long").alias("size")
         turns = materialize(whole_turns(conversations).select("conv_id", "turn", _turn_digest(), size))
-        visits = materialize(_visits(numbered_turns(turns, ["turn_digest"])))
+        visits = materialize(_visits(numbered_turns(turns, ["turn_digest"], chunk_turns)))
         visits = visits.unionByName(_root_visits(visits, all_ids), allowMissingColumns=True)
         totals = {
             "n_leaves": (F.col("n_children") == 0).cast("long"),
@@ -72,14 +78,28 @@ def whole_turns(conversations: DataFrame) -> DataFrame:
     ).dropna(subset="conv_id")
 
 
-def numbered_turns(turns: DataFrame, ties: Sequence[str]) -> DataFrame:
-    """Add ``depth``, which counts a conversation's turns from 1, ``is_last``, and the ``chunk`` of turn numbers."""
-    chunked = turns.withColumn("chunk", F.coalesce(F.shiftright("turn", ROW_CHUNK_BITS), F.lit(-(2**63))))
-    depth = F.col("preceding") + 1
-    counted = running_count(chunked, ["conv_id"], ["turn", *ties])
+def numbered_turns(turns: DataFrame, ties: Sequence[str], chunk_turns: int = CHUNK_TURNS) -> DataFrame:
+    """Add ``depth``, which counts a conversation's turns from 1, ``is_last``, and a ``chunk`` that rises with it."""
+    order, depth = ["turn", *ties], F.col("preceding") + 1
+    counted = running_count(_in_chunks(turns, order, chunk_turns), ["conv_id"], order)
     return counted.withColumns({"depth": depth, "is_last": depth == F.col("total")}).drop("preceding", "total")
 
 
+def _in_chunks(turns: DataFrame, order: Sequence[str], chunk_turns: int) -> DataFrame:
+    """Cut each conversation into chunks of at most ``chunk_turns`` neighbouring turns.
+
+    Long ones are cut by their places in a distributed sort, for their turn numbers may be far apart, tied or null.
+    """
+    short, long = split_by_size(turns, ["conv_id"], chunk_turns)
+    short = short.withColumn("chunk", F.lit(0).cast("long"))
+    if long is None:
+        return short
+    # Serial numbers hold only once they are stored. The first lets the sort split even the copies of one row.
+    in_order = materialize(long.withColumn("serial", F.monotonically_increasing_id())).sort("conv_id", *order, "serial")
+    chunk = whole_quotient(F.monotonically_increasing_id(), chunk_turns)
+    return short.union(materialize(in_order.withColumn("chunk", chunk).drop("serial")))
+
+
 def _turn_digest() -> Column:
     """The role's length keeps the border between role and text from shifting."""
     spelled = F.concat_ws(":", F.octet_length("role"), "role", "text")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gazelake.llm import queries, tree_contraction
 from gazelake.llm.digests import id_list_digests
-from gazelake.llm.prefix_trie import build_trie
+from gazelake.llm.prefix_trie import build_trie, numbered_turns
 from gazelake.llm.tree_contraction import subtree_sums
 from gazelake.scratch import materialize
 from tests.llm.corpora import bag, stored_corpus
@@ -107,7 +107,27 @@ def test_turns_in_many_chunks_meet_those_in_one(spark):
         for conv_id, spacing in enumerate([1, 1500, 5000] * 8)
         for turn in range(draw.randint(10, 16))
     ]
-    assert bag(queries.trie_report(build_trie(spark.createDataFrame(rows, SCHEMA)))) == bag(plain_report(rows))
+    trie = build_trie(spark.createDataFrame(rows, SCHEMA), chunk_turns=11)
+    assert bag(queries.trie_report(trie)) == bag(plain_report(rows))
+
+
+def test_odd_conversations_may_be_cut_after_every_turn(large_scale):
+    trie = build_trie(large_scale.createDataFrame(ODD_TURNS, SCHEMA), chunk_turns=1)
+    assert bag(queries.trie_report(trie)) == bag(plain_report(ODD_TURNS))
+
+
+def test_long_conversations_fill_bounded_chunks_whatever_their_turn_numbers(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(0, None, "user", "again")] * 600
+    rows += [(1, 7, "user", f"{place:03d}") for place in range(600)]
+    rows += [(2, place << 40, "user", "far apart") for place in range(600)]
+    turns = session.createDataFrame(random.Random(3).sample(rows, len(rows)), SCHEMA)
+    found = numbered_turns(turns, ["text"], chunk_turns=50).sort("conv_id", "depth").collect()
+    assert [(row.conv_id, row.turn, row.role, row.text) for row in found] == rows
+    assert [(row.depth, row.is_last) for row in found] == [(depth, depth == 600) for depth in range(1, 601)] * 3
+    sizes = Counter((row.conv_id, row.chunk) for row in found)
+    assert max(sizes.values()) <= 50 and len(sizes) < 2 * len(rows) / 50 and list(sizes) == sorted(sizes)
 
 
 def test_stored_conversations_equal_a_plain_trie(spark):
