@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gazelake import schemas
+from gazelake.scratch import hadoop_path
 
 _STREAM_SCHEMAS = {
     "gaze_samples": schemas.GAZE_SAMPLES,
@@ -20,7 +21,10 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """A table as a stream of the files that it has and will get."""
-    reader = spark.readStream.schema(_STREAM_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a plain path for a folder; as a pattern, the name matches a single file as well.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    """A table as a stream of the files that it has and will get. A partitioned one must have a file already."""
+    path, schema = f"{folder}/{name}.parquet", _STREAM_SCHEMAS[name]
+    files, location = hadoop_path(spark, path)
+    # The file source finds partitions only below a plain path, and a single file only by a pattern.
+    source = path if files.isDirectory(location) else f"{folder}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source).select(schema.names)

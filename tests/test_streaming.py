@@ -268,3 +268,12 @@ def test_inbox_keeps_the_latest_delivery_whatever_arrives_last(spark, odd_study,
         status = job.catch_up(stream_table(spark, str(tmp_path), "deliveries"))
     assert_same(status, expected_status(odd_study))
     assert_same(job.epochs(), delivered_epochs(odd_study))
+
+
+def test_a_partitioned_table_streams_and_may_get_new_partitions(spark, odd_study, tmp_path):
+    samples = read_table(spark, odd_study, "gaze_samples")
+    for arrived in (samples.where("session_id < 4"), samples.where("session_id >= 3")):
+        arrived.write.partitionBy("session_id").mode("append").parquet(str(tmp_path / "gaze_samples.parquet"))
+        job = SampleStore(spark, str(tmp_path / "output"))
+        stored = job.catch_up(stream_table(spark, str(tmp_path), "gaze_samples"))
+    assert_same(stored, by_sql("stream_sample_store", odd_study))
