@@ -6,6 +6,7 @@ from dataclasses import astuple
 
 from pyspark.sql import SparkSession
 
+from gazelake.operators.coverage import TOLERANCE
 from gazelake.operators.upsampling import MAX_GAP_MS
 from gazelake.plans import ingest, legacy, preprocess, raw_study, reports
 from gazelake.plans.resume import ResumableRun
@@ -111,6 +112,12 @@ def _report(spark: SparkSession, arguments: Arguments) -> None:
     report(_study(spark, arguments), arguments.output)
 
 
+def _coverage(spark: SparkSession, arguments: Arguments) -> None:
+    """whether each logged block has as many samples as it lasted"""
+    inputs = read_tables(spark, arguments.input, "gaze_samples", "trial_log")
+    reports.check_coverage(*inputs, arguments.output, _settings(arguments), arguments.tolerance)
+
+
 def _legacy(spark: SparkSession, arguments: Arguments) -> None:
     """epochs of recordings that were archived already labelled"""
     job = legacy.explore_legacy if arguments.explore else legacy.preprocess_legacy
@@ -180,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_resample).add_argument("--max-gap-ms", type=int, default=MAX_GAP_MS)
     command(_export, study)
     command(_report, study).add_argument("--combined-eye", action="store_true", help="the short report")
+    command(_coverage, study).add_argument("--tolerance", type=float, default=TOLERANCE, metavar="SHARE")
     archive = argparse.ArgumentParser(add_help=False)
     archive.add_argument("--fixation-window", type=int, default=LegacySettings.fixation_window, metavar="SAMPLES")
     archive.add_argument("--prefixation-window", type=int, default=LegacySettings.prefixation_window, metavar="SAMPLES")

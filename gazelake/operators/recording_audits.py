@@ -82,12 +82,21 @@ def _step_counts(buckets: DataFrame) -> DataFrame:
     )
 
 
+def _usual_steps(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(SESSION).agg(F.max_by("step", F.struct("count", -F.col("step"))).alias("period_ms"))
+
+
+def sample_periods(buckets: DataFrame) -> DataFrame:
+    """Per session with two samples or more, its most frequent step as ``period_ms``; of tied steps the shortest."""
+    return _usual_steps(_step_counts(buckets))
+
+
 def clock_audit(samples: DataFrame, recordings: DataFrame) -> DataFrame:
     """Each recording's usual step between samples, its gaps, and whether the registered rate agrees."""
     step, count = F.col("step"), F.col("count")
     buckets = materialize(clock_buckets(samples))
     steps = materialize(_step_counts(buckets))
-    periods = steps.groupBy(SESSION).agg(F.max_by(step, F.struct(count, -step)).alias("period_ms"))
+    periods = _usual_steps(steps)
     excess = F.greatest(step - F.col("period_ms"), F.lit(0))
     rhythm = (
         join_groups(steps, periods, SESSION)

@@ -62,13 +62,14 @@ def _trial_count() -> Column:
     return F.max("trial").cast("long") + 1
 
 
-def _is_designed() -> Column:
+def is_designed() -> Column:
+    """The design has the judged blocks of the trials from 0 on."""
     return is_judged() & (F.col("trial") >= 0)
 
 
 def _is_lost() -> Column:
     """A block is lost if its rounded percentage is 0. An absent block is designed but not lost."""
-    return _is_designed() & (percent(F.col("comb_tracked"), F.col("n")) == 0)
+    return is_designed() & (percent(F.col("comb_tracked"), F.col("n")) == 0)
 
 
 def _block_domain() -> Column:
@@ -103,7 +104,7 @@ def tracking_by_kind(counts: DataFrame) -> DataFrame:
         F.sum("n").alias("n"),
         F.sum("comb_tracked").alias("tracked"),
         F.count_if(_is_lost()).alias("lost_trials"),
-        F.count_if(_is_designed()).alias("present"),
+        F.count_if(is_designed()).alias("present"),
         _trial_count().alias("trial_count"),
     )
     trials = F.greatest(F.max("trial_count").over(Window.partitionBy(SESSION)), F.lit(0))

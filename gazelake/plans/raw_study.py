@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gazelake.operators import tracking
 from gazelake.operators.alignment import is_kept_block, label_clock
+from gazelake.operators.coverage import block_coverage
 from gazelake.operators.groups import join_groups
 from gazelake.operators.log_audits import listed_marker_order
 from gazelake.operators.samples import clean_samples
@@ -62,8 +63,8 @@ def report_deliveries(
 ) -> Version:
     """Publish how well each delivery was tracked in every block that its own log names, except the response.
 
-    The tables are those of ``reports.write_gaze_tables`` by ``delivery_id``, and an ``overview`` that puts each
-    designed block beside the figures of its whole recording.
+    The tables are those of ``reports.write_gaze_tables`` by ``delivery_id``, an ``overview`` that puts each designed
+    block beside the figures of its whole recording, and the ``coverage`` of each logged block by samples.
     """
     with Output(lines.sparkSession, output_folder).publish() as published:
         ids = deliveries.select("delivery_id", F.col("delivery_id").alias("session_id"))
@@ -71,7 +72,7 @@ def report_deliveries(
         raw = _Recordings.of(deliveries, lines, settings, *standard_measures())
         tables = write_gaze_tables(raw.study(raw.timeline), version)
         overview = tracking.overview(tables["tracking_by_block"], tables["headline"], tables["screen_maps"])
-        version.write("overview", overview)
+        version.write_all({"overview": overview, "coverage": lambda: raw.coverage(tables["tracking_by_block"])})
     return published
 
 
@@ -121,7 +122,12 @@ def preprocess_raw_files(
         timeline, _ = side_by_side(spark, raw.with_attributes, lambda: version.write_all(rejected))
 
         tables = write_quality_tables(raw.study(_without_places(timeline)), version, save_epochs=True)
-        published.write("participants", _outcomes(deliveries, raw.timeline, tables["headline"], tables["epochs"]))
+        outcomes = _outcomes(deliveries, raw.timeline, tables["headline"], tables["epochs"])
+        side_by_side(
+            spark,
+            lambda: published.write("participants", outcomes),
+            lambda: version.write("coverage", raw.coverage(tables["tracking_by_block"])),
+        )
         if save_combined:
             stem = F.concat_ws("/", folder_of("sample_file"), F.translate("participant", "/", "_")).alias("stem")
             stems = deliveries.dropna(subset="sample_file").select("session_id", stem)
@@ -171,6 +177,8 @@ class _Recordings:
     files: SampleFiles
     logs: LogFiles
     parsed: DataFrame
+    markers: DataFrame
+    clock: DataFrame
     timeline: Timeline
     counting_markers: DataFrame
     settings: StudySettings
@@ -185,11 +193,15 @@ class _Recordings:
             lambda: materialize(_as_sessions(logs.own_markers())),
         )
         samples = _as_sessions(accepted_lines(parsed))
-        stretches = label_clock(clock_buckets(samples), markers, settings.match == "exact", ["block_pos"])
+        clock = clock_buckets(samples)
+        stretches = label_clock(clock, markers, settings.match == "exact", ["block_pos"])
         timeline = Timeline.store(samples, stretches)
         # A marker counts if it has a stretch. Those of the dropped blocks hand their values on, too.
         counting = timeline.stretches.select(*MARKER, "marker_ms").distinct()
-        return cls(files, logs, parsed, timeline.where(is_kept_block()), counting, settings)
+        return cls(files, logs, parsed, markers, clock, timeline.where(is_kept_block()), counting, settings)
+
+    def coverage(self, by_block: DataFrame) -> DataFrame:
+        return block_coverage(self.markers, materialize(self.clock), by_block)
 
     def with_attributes(self) -> Timeline:
         """The timeline with the ``attributes`` that have a value, each with its ``place`` in the header."""
