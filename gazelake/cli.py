@@ -55,6 +55,11 @@ def _study(spark: SparkSession, arguments: Arguments) -> Study:
     return Study.load(spark, arguments.input, _settings(arguments))
 
 
+def _run_on_files(files: RawFiles, arguments: Arguments) -> None:
+    saving = arguments.save_combined, arguments.save_normalized
+    raw_study.preprocess_raw_files(files, arguments.output, _settings(arguments), *saving)
+
+
 def _preprocess(spark: SparkSession, arguments: Arguments) -> None:
     """from samples and trial logs to epochs and quality figures"""
     inputs = read_tables(spark, arguments.input, "gaze_samples", "trial_log")
@@ -76,13 +81,13 @@ def _deliveries(spark: SparkSession, arguments: Arguments) -> None:
 def _raw_files(spark: SparkSession, arguments: Arguments) -> None:
     """the main job and the report on a tree of raw CSV files, each read under its own header"""
     files = RawFiles.below(spark, arguments.input, arguments.sample_suffix, arguments.log_suffix)
-    raw_study.preprocess_raw_files(files, arguments.output, _settings(arguments), arguments.save_combined)
+    _run_on_files(files, arguments)
 
 
 def _file_pair(spark: SparkSession, arguments: Arguments) -> None:
     """the same for one participant, whose sample file is the input"""
     files = RawFiles.of_pair(spark, arguments.participant, arguments.input, arguments.log)
-    raw_study.preprocess_raw_files(files, arguments.output, _settings(arguments), arguments.save_combined)
+    _run_on_files(files, arguments)
 
 
 def _combined_files(spark: SparkSession, arguments: Arguments) -> None:
@@ -171,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--attributes", nargs="+", default=LogLayout.attributes, metavar="COLUMN")
     files = argparse.ArgumentParser(add_help=False, parents=[rules])
     files.add_argument("--save-combined", action="store_true", help="save the labelled samples beside their input")
+    files.add_argument("--save-normalized", action="store_true", help="save them there with their pupil ratios")
     files.set_defaults(markers=(), attributes=())
 
     command(_preprocess, study).add_argument("--save-samples", action="store_true", help="save the samples as CSV too")

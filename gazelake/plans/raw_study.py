@@ -25,7 +25,12 @@ from gazelake.plans.study import Study
 from gazelake.schemas import MARKER, SESSION
 from gazelake.scratch import materialize, side_by_side
 from gazelake.settings import StudySettings
-from gazelake.sources.combined_files import read_combined_files, saved_columns, write_combined_files
+from gazelake.sources.combined_files import (
+    read_combined_files,
+    saved_columns,
+    write_combined_files,
+    write_normalized_files,
+)
 from gazelake.sources.deliveries import (
     LogFiles,
     SampleFiles,
@@ -77,18 +82,25 @@ def report_deliveries(
 
 
 def save_deliveries(
-    deliveries: DataFrame, lines: DataFrame, output_folder: str, settings: StudySettings = StudySettings()
+    deliveries: DataFrame,
+    lines: DataFrame,
+    output_folder: str,
+    settings: StudySettings = StudySettings(),
+    normalized: bool = False,
 ) -> Version:
     """Publish each delivery's labelled samples as ``combined/ID_combined.csv``, without its own empty columns.
 
     The table ``combined_files`` lists the files, and ``combined_columns`` what their columns hold when read back.
+    If ``normalized``, the files have the pupil ratios too, and that word takes the place of ``combined`` in all names.
     """
+    stage, for_baselines = ("normalized", standard_measures()) if normalized else ("combined", [])
     with Output(lines.sparkSession, output_folder).publish() as published:
         ids = deliveries.select("delivery_id", F.col("delivery_id").alias("session_id"))
         folder = qualified(published.spark, published.folder)
-        stems = ids.select("session_id", F.concat_ws("/", F.lit(f"{folder}/combined"), "delivery_id").alias("stem"))
-        raw = _Recordings.of(deliveries, lines, settings, measure_values(), filled_pattern())
-        raw.save(raw.with_attributes(), stems, folder, _Named(published.spark, published.folder, ids))
+        stems = ids.select("session_id", F.concat_ws("/", F.lit(f"{folder}/{stage}"), "delivery_id").alias("stem"))
+        raw = _Recordings.of(deliveries, lines, settings, *for_baselines, measure_values(), filled_pattern())
+        baselines = materialize(raw.study(raw.timeline).baselines()) if normalized else None
+        raw.save(raw.with_attributes(), stems, folder, _Named(published.spark, published.folder, ids), baselines)
     return published
 
 
@@ -98,41 +110,60 @@ def preprocess_folder(
     output_folder: str,
     settings: StudySettings = StudySettings(),
     save_combined: bool = False,
+    save_normalized: bool = False,
 ) -> Version:
     """:func:`preprocess_raw_files` for all files named ``ID_et.csv`` and ``ID_stim.csv`` below ``root``."""
-    return preprocess_raw_files(RawFiles.below(spark, root), output_folder, settings, save_combined)
+    return preprocess_raw_files(RawFiles.below(spark, root), output_folder, settings, save_combined, save_normalized)
 
 
 def preprocess_raw_files(
-    files: RawFiles, output_folder: str, settings: StudySettings = StudySettings(), save_combined: bool = False
+    files: RawFiles,
+    output_folder: str,
+    settings: StudySettings = StudySettings(),
+    save_combined: bool = False,
+    save_normalized: bool = False,
 ) -> Version:
     """Publish the ``epochs``, the quality report and the rejected input of every pair, each table by ``participant``.
 
-    The table ``participants`` says what became of each, also of those who lack a file. With ``save_combined``, the
-    labelled samples are saved as ``ID_combined.csv`` beside their sample file, as in :func:`save_deliveries`.
+    The table ``participants`` says what became of each, also of those who lack a file. On request the samples are
+    saved beside their sample file, as in :func:`save_deliveries`: as ``ID_combined.csv`` and ``ID_normalized.csv``.
     """
-    spark = files.manifest.sparkSession
-    with Output(spark, output_folder).publish() as published:
-        deliveries, lines = side_by_side(spark, files.deliveries, files.lines)
-        version = _Named(spark, published.folder, deliveries.select("participant", "session_id"))
-        for_saving = [measure_values(), filled_pattern()] if save_combined else []
-        raw = _Recordings.of(deliveries, lines, settings, *standard_measures(), *for_saving)
-        rejected = {"rejected_lines": rejected_lines(raw.parsed), "rejected_records": raw.logs.rejected()}
-        rejected = {name: _as_sessions(rows) for name, rows in rejected.items()}
-        timeline, _ = side_by_side(spark, raw.with_attributes, lambda: version.write_all(rejected))
-
-        tables = write_quality_tables(raw.study(_without_places(timeline)), version, save_epochs=True)
-        outcomes = _outcomes(deliveries, raw.timeline, tables["headline"], tables["epochs"])
-        side_by_side(
-            spark,
-            lambda: published.write("participants", outcomes),
-            lambda: version.write("coverage", raw.coverage(tables["tracking_by_block"])),
-        )
-        if save_combined:
-            stem = F.concat_ws("/", folder_of("sample_file"), F.translate("participant", "/", "_")).alias("stem")
-            stems = deliveries.dropna(subset="sample_file").select("session_id", stem)
-            raw.save(timeline, stems, files.samples.folder, version)
-    return published
+    with Output(files.manifest.sparkSession, output_folder).publish() as version:
+        write_participant_tables(files, version, settings, save_combined, save_normalized)
+    return version
+
+
+def write_participant_tables(
+    files: RawFiles,
+    published: Version,
+    settings: StudySettings,
+    save_combined: bool = False,
+    save_normalized: bool = False,
+) -> None:
+    """Write the tables and files of :func:`preprocess_raw_files` into an open version."""
+    spark = published.spark
+    deliveries, lines = side_by_side(spark, files.deliveries, files.lines)
+    version = _Named(spark, published.folder, deliveries.select("participant", "session_id"))
+    for_saving = [measure_values(), filled_pattern()] if save_combined or save_normalized else []
+    raw = _Recordings.of(deliveries, lines, settings, *standard_measures(), *for_saving)
+    rejected = {"rejected_lines": rejected_lines(raw.parsed), "rejected_records": raw.logs.rejected()}
+    rejected = {name: _as_sessions(rows) for name, rows in rejected.items()}
+    timeline, _ = side_by_side(spark, raw.with_attributes, lambda: version.write_all(rejected))
+
+    tables = write_quality_tables(raw.study(_without_places(timeline)), version, save_epochs=True)
+    outcomes = _outcomes(deliveries, raw.timeline, tables["headline"], tables["epochs"])
+    side_by_side(
+        spark,
+        lambda: published.write("participants", outcomes),
+        lambda: version.write("coverage", raw.coverage(tables["tracking_by_block"])),
+    )
+
+    stem = F.concat_ws("/", folder_of("sample_file"), F.translate("participant", "/", "_")).alias("stem")
+    stems = deliveries.dropna(subset="sample_file").select("session_id", stem)
+    if save_combined:
+        raw.save(timeline, stems, files.samples.folder, version)
+    if save_normalized:
+        raw.save(timeline, stems, files.samples.folder, version, tables["baselines"])
 
 
 def reprocess_combined_files(
@@ -220,12 +251,17 @@ class _Recordings:
         layout = replace(self.settings.log, attributes=("attributes",))
         return Study(timeline.over(samples), replace(self.settings, log=layout))
 
-    def save(self, timeline: Timeline, stems: DataFrame, root: str, version: Version) -> None:
-        """Write the combined files, which lie below ``root``, and describe them in the version."""
+    def save(
+        self, timeline: Timeline, stems: DataFrame, root: str, version: Version, baselines: DataFrame | None = None
+    ) -> None:
+        """Write the combined files below ``root``, or given baselines the normalised ones, and describe them."""
         columns = _as_sessions(filled_columns(self.files, self.logs, self.parsed))
-        saved = write_combined_files(timeline, columns, stems)
-        version.write("combined_files", saved.select("session_id", "part", "file", "rows"))
-        version.write("combined_columns", saved_columns(saved, root))
+        if baselines is None:
+            stage, saved = "combined", write_combined_files(timeline, columns, stems)
+        else:
+            stage, saved = "normalized", write_normalized_files(timeline, baselines, columns, stems)
+        version.write(f"{stage}_files", saved.select("session_id", "part", "file", "rows"))
+        version.write(f"{stage}_columns", saved_columns(saved, root, stage))
 
 
 @dataclass(frozen=True)

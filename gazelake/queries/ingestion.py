@@ -67,3 +67,10 @@ def combine_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivery's labelled samples, with whichever markers, attributes and measures its own files have."""
     version = raw_study.combine_deliveries(*read_tables(spark, folder, *_INPUTS), fresh_folder(spark, "combined"))
     return version.read("combined")
+
+
+def save_normalized_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Save each delivery's normalised samples as CSV with its own columns; what each holds when read back."""
+    inputs = read_tables(spark, folder, *_INPUTS)
+    version = raw_study.save_deliveries(*inputs, fresh_folder(spark, "normalized-files"), normalized=True)
+    return version.read("normalized_columns").drop("session_id")

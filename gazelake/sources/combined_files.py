@@ -1,5 +1,6 @@
-"""Each recording's labelled samples as one wide CSV file, with just the columns that its own raw files fill."""
+"""Each recording's samples as one wide CSV file per stage, with just the columns that its own raw files fill."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,10 +9,12 @@ from pyspark.sql.types import StructType
 
 from gazelake.functions import csv_text
 from gazelake.functions.numbers import whole_quotient
+from gazelake.operators.baselines import RATIO_KINDS, divisors, with_pupil_ratios
+from gazelake.operators.columns import compute_once
 from gazelake.operators.groups import join_groups
 from gazelake.operators.sequences import EVENT_CHUNK_BITS, with_chunk
 from gazelake.operators.timeline import Timeline
-from gazelake.schemas import DOUBLE, INT, LONG, MARKER, SESSION, TEXT, gaze_and_pupil, schema
+from gazelake.schemas import DOUBLE, EYES, INT, LONG, MARKER, SESSION, TEXT, TRIAL, gaze_and_pupil, schema
 from gazelake.scratch import materialize
 from gazelake.settings import LogLayout
 from gazelake.sources.csv_files import CsvFiles, read_by_header
@@ -24,6 +27,10 @@ ROWS_PER_FILE = 8_000_000
 _LABEL_TYPES = schema(timestamp_ms=LONG, row_no=LONG, trial=INT, block=TEXT)
 _LABELS = _LABEL_TYPES.names
 
+# Each ratio of a normalised file, with the column that it follows there.
+_RATIOS = {f"{kind}_{eye}_pupil_norm_fix": f"{eye}_pupil_size" for eye in EYES for kind in RATIO_KINDS}
+_DERIVED = [*_RATIOS, "missing_samples"]
+
 # A file's name ends with its part, unless that is the first, and with a tag if the plain name was taken.
 _NAMES, _NAME_END = "*_combined*.csv", r"_combined(\.\d+)?(-\w+)?\.csv\z"
 
@@ -36,7 +43,46 @@ def write_combined_files(timeline: Timeline, columns: DataFrame, stems: DataFram
     has each session's path as ``stem``. A very long recording goes on in ``STEM_combined.2.csv`` and so forth, so
     that no task has to write all of it. Returns each ``file`` with its session, its ``rows`` and its ``columns``.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("kind", "position", "name", "index")))
+    return _write_stage("combined", timeline, columns.withColumn("follows", F.lit(0)), stems, Timeline.rows)
+
+
+def write_normalized_files(timeline: Timeline, baselines: DataFrame, columns: DataFrame, stems: DataFrame) -> DataFrame:
+    """:func:`write_combined_files` as ``STEM_normalized.csv``, for samples that have the standard measures too.
+
+    Each pupil size that a file has is followed by its ratios to the median and the mean of the trial's baseline, and
+    the last column has that baseline's ``missing_samples``. In a trial without a baseline they are all ``NA``.
+    """
+
+    def rows_of(placed: Timeline) -> DataFrame:
+        rows = with_pupil_ratios(placed.rows().withColumnRenamed("average_pupil_size", "comb_pupil_size"))
+        derived = F.array(*[F.col(name).cast("string") for name in _DERIVED])
+        return compute_once(rows, "measure_values", F.concat(derived, F.col("measure_values").cast("array<string>")))
+
+    timeline = timeline.attach(baselines.select(*TRIAL, *divisors(), "missing_samples"))
+    return _write_stage("normalized", timeline, _with_derived_columns(columns, stems), stems, rows_of)
+
+
+def _with_derived_columns(columns: DataFrame, stems: DataFrame) -> DataFrame:
+    """The columns of normalised files, whose ``measure_values`` start with the derived ones."""
+
+    def derived(name: str) -> dict[str, Column]:
+        index = _DERIVED.index(name)
+        return {"name": F.lit(name), "index": F.lit(index), "follows": F.lit(index + 1)}
+
+    columns, is_measure = materialize(columns), F.col("kind") == "samples"
+    shift = is_measure.cast("int") * len(_DERIVED)
+    listed = columns.withColumns({"index": F.col("index") + shift, "follows": F.lit(0)})
+    for ratio, pupil in _RATIOS.items():
+        listed = listed.unionByName(columns.where(is_measure & (F.col("name") == pupil)).withColumns(derived(ratio)))
+    last = {"kind": F.lit("trial"), "position": F.lit(1)} | derived("missing_samples")
+    return listed.unionByName(stems.select(SESSION).withColumns(last))
+
+
+def _write_stage(
+    stage: str, timeline: Timeline, columns: DataFrame, stems: DataFrame, rows_of: Callable[[Timeline], DataFrame]
+) -> DataFrame:
+    """Columns go by their kind and position, and then by how far each ``follows`` the raw column at that position."""
+    in_order = F.sort_array(F.collect_list(F.struct("kind", "position", "follows", "name", "index")))
     layouts = stems.join(columns.groupBy(SESSION).agg(in_order.alias("columns")), SESSION, "left")
     layouts = materialize(layouts.withColumn("columns", F.coalesce("columns", F.array())))
 
@@ -48,28 +94,28 @@ def write_combined_files(timeline: Timeline, columns: DataFrame, stems: DataFram
         F.sum("rows").alias("rows"), F.collect_list("chunk").alias("chunks")
     )
     described = {
-        "file": F.concat_ws(".", F.concat("stem", F.lit("_combined")), F.nullif("part", F.lit(1)), F.lit("csv")),
+        "file": F.concat_ws(".", F.concat("stem", F.lit(f"_{stage}")), F.nullif("part", F.lit(1)), F.lit("csv")),
         "names": csv_text.number_repeats(F.concat(F.lit(_LABELS), "columns.name")),
         "file_id": F.monotonically_increasing_id(),
     }
     files = materialize(files.join(layouts, SESSION).withColumns(described))
 
-    placement = files.select("session_id", F.explode("chunks").alias("chunk"), "file_id", _indexes("samples"))
+    placement = files.select("session_id", F.explode("chunks").alias("chunk"), "file_id", _indexes("samples", "trial"))
     timeline = timeline.attach(_label_cells(timeline, layouts), MARKER).attach(placement, ["session_id", "chunk"])
     measures = F.transform("indexes", lambda index: F.get("measure_values", index)).cast("array<string>")
     cells = F.concat(F.array(F.col("timestamp_ms").cast("string"), "label_cells"), measures)
     position = F.struct("timestamp_ms", "row_no", "block_pos").alias("position")
-    records = timeline.rows().select("file_id", position, F.array_join(cells, ",", "NA").alias("line"))
+    records = rows_of(timeline).select("file_id", position, F.array_join(cells, ",", "NA").alias("line"))
     return write_csv_files(files, records).select("session_id", "part", "file", "rows", "names", "columns")
 
 
-def saved_columns(files: DataFrame, root: str) -> DataFrame:
-    """Read the files below ``root`` back by their own headers, so that a recipient can check their copy.
+def saved_columns(files: DataFrame, root: str, stage: str = "combined") -> DataFrame:
+    """Read a stage's files below ``root`` back by their own headers, so that a recipient can check their copy.
 
-    Each saved attribute and measure of a session gets the ``row_count`` of its files, its ``filled_rows``, and if
-    it is a measure the ``value_sum``.
+    Each saved column of a session, but for the labels, gets the ``row_count`` of its files, its ``filled_rows``, and
+    unless it is an attribute the ``value_sum``.
     """
-    read_back = CsvFiles(FileTree(files.sparkSession, root, _NAMES), files.select("session_id", "file"))
+    read_back = CsvFiles(FileTree(files.sparkSession, root, f"*_{stage}*.csv"), files.select("session_id", "file"))
     cells = read_back.records().select("session_id", F.inline(F.arrays_zip("names", "cells")).alias("header", "cell"))
     value = csv_text.cell_value(F.col("cell"))
     figures = cells.groupBy("session_id", "header").agg(
@@ -79,7 +125,7 @@ def saved_columns(files: DataFrame, root: str) -> DataFrame:
     )
     headed = F.transform("columns", lambda own, place: own.withField("header", F.get("names", place + len(_LABELS))))
     listed = files.where(F.col("part") == 1).select("session_id", F.inline(headed))
-    value_sum = F.when(F.col("kind") == "samples", F.col("value_sum")).alias("value_sum")
+    value_sum = F.when(F.col("kind") != "log", F.col("value_sum")).alias("value_sum")
     return listed.join(figures, ["session_id", "header"]).select(
         "session_id", "kind", "position", "name", "row_count", "filled_rows", value_sum
     )
@@ -107,8 +153,8 @@ def read_combined_files(spark: SparkSession, root: str, layout: LogLayout) -> tu
     return manifest.select("participant", "session_id"), timeline
 
 
-def _indexes(kind: str) -> Column:
-    return F.filter("columns", lambda column: column["kind"] == kind)["index"].alias("indexes")
+def _indexes(*kinds: str) -> Column:
+    return F.filter("columns", lambda column: column["kind"].isin(*kinds))["index"].alias("indexes")
 
 
 def _label_cells(timeline: Timeline, layouts: DataFrame) -> DataFrame:

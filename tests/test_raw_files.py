@@ -72,14 +72,23 @@ def test_participants_in_one_folder_each_get_their_own_log_and_columns(spark, tm
     assert values(again.read("epochs", epoch=1), "valence", "absent") == [("glad", None), ("sad", None)]
 
 
-def test_one_named_pair_of_files(spark, tmp_path, capsys):
+def test_one_named_pair_of_files_and_its_normalized_samples(spark, tmp_path, capsys):
     write_pair(tmp_path, "p", "sad", 500)
     files = [str(tmp_path / "p_et.csv"), str(tmp_path / "output"), "--log", str(tmp_path / "p_stim.csv")]
-    cli.main(["file-pair", *files, "--participant", "007 b", "--trial-column", "loop_this_n"])
+    cli.main(["file-pair", *files, "--participant", "007 b", "--trial-column", "loop_this_n", "--save-normalized"])
     epochs = Version(spark, capsys.readouterr().out.strip()).read("epochs")
     found = values(epochs, "participant", "epoch", "stim_n", "stim_med_comb_pupil_norm_fix")
     assert found == [("007 b", 1, 201, 1.25), ("007 b", 2, 199, 1.25)]
 
+    header, first, *others, last = (tmp_path / "007 b_normalized.csv").read_text().splitlines()
+    assert header == (
+        "timestamp_ms,row_no,trial,block,stimuli,valence,comb_gaze_x,comb_gaze_y,"
+        "comb_pupil_size,med_comb_pupil_norm_fix,mean_comb_pupil_norm_fix,comb_velocity_x,missing_samples"
+    )
+    assert first == '0,1,0,fixation,"a,b.png",sad,900.0,300.0,400.0,1.0,1.0,0.0,0'
+    assert last == '701,1,0,rating,"a,b.png",sad,900.0,300.0,500.0,1.25,1.25,350.5,0'
+    assert len(others) == 700 and not list(tmp_path.glob("*_combined.csv"))
+
 
 def test_two_pairs_may_not_claim_one_participant(spark, tmp_path):
     for visit in ("first", "second"):
