@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from gazelake.operators.coverage import TOLERANCE
 from gazelake.operators.upsampling import MAX_GAP_MS
 from gazelake.plans import ingest, legacy, preprocess, raw_study, reports
+from gazelake.plans.growing_folder import PAIRS_PER_WAVE, GrowingFolder
 from gazelake.plans.resume import ResumableRun
 from gazelake.plans.study import Study
 from gazelake.queries import catalogue
@@ -90,6 +91,12 @@ def _file_pair(spark: SparkSession, arguments: Arguments) -> None:
     _run_on_files(files, arguments)
 
 
+def _update_files(spark: SparkSession, arguments: Arguments) -> None:
+    """the main job and the report for just those raw files of a tree that are new or have changed"""
+    files = RawFiles.below(spark, arguments.input, arguments.sample_suffix, arguments.log_suffix)
+    GrowingFolder(spark, arguments.output).update(files, _settings(arguments), arguments.pairs_per_wave)
+
+
 def _combined_files(spark: SparkSession, arguments: Arguments) -> None:
     """the main job and the report again, from combined CSV files that were saved earlier"""
     raw_study.reprocess_combined_files(spark, arguments.input, arguments.output, _settings(arguments))
@@ -182,9 +189,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_preprocess, study).add_argument("--save-samples", action="store_true", help="save the samples as CSV too")
     command(_resume, study).add_argument("--waves", type=int, default=8)
     command(_deliveries, study)
-    tree = command(_raw_files, files)
+    tree = argparse.ArgumentParser(add_help=False)
     tree.add_argument("--sample-suffix", default=SAMPLE_SUFFIX)
     tree.add_argument("--log-suffix", default=LOG_SUFFIX)
+    command(_raw_files, files, tree)
+    update = command(_update_files, rules, tree)
+    update.add_argument("--pairs-per-wave", type=int, default=PAIRS_PER_WAVE)
+    update.set_defaults(markers=(), attributes=())
     pair = command(_file_pair, files)
     pair.add_argument("--log", required=True, metavar="FILE", help="the participant's trial log")
     pair.add_argument("--participant", required=True, metavar="ID")

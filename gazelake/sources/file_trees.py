@@ -1,7 +1,9 @@
-"""Folder trees of text files as tables. No list of files passes through Python."""
+"""Folder trees of text files as tables. No list of all files passes through Python."""
+
+from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,15 @@ class FileTree:
     spark: SparkSession
     root: str
     name_pattern: str = "*"
+    condition: str = "true"
+
+    def only(self, files: DataFrame) -> FileTree:
+        """The tree with just each listed ``file``, of which there should be some thousands at most.
+
+        The list becomes a filter that Spark applies to its listing, so the other files are never opened.
+        """
+        hashes = [str(row[0]) for row in files.select(F.xxhash64("file")).collect()]
+        return replace(self, condition=f"({self.condition}) AND xxhash64(file) IN ({', '.join(hashes) or 'NULL'})")
 
     @property
     def folder(self) -> str:
@@ -37,29 +48,36 @@ class FileTree:
         """The path of each ``file``, with its file system."""
         # A scan would skip the empty files. So Spark's own listing becomes a table, without leaving the JVM.
         jvm = self.spark._jvm
-        listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._text()._jdf.inputFiles())
+        listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._read("text")._jdf.inputFiles())
         paths = self.spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
-        return DataFrame(paths.toDF(), self.spark).select(_plain_path("value"))
+        return DataFrame(paths.toDF(), self.spark).select(_plain_path("value")).where(self.condition)
+
+    def stamps(self) -> DataFrame:
+        """Each ``file`` that is not empty, with its size and time of change as ``stamp``. None is opened."""
+        stamp = F.concat_ws(" ", "length", F.unix_millis("modificationTime")).alias("stamp")
+        return self._by_file(self._read("binaryFile"), stamp)
 
     def texts(self) -> DataFrame:
         """Each ``file`` with its whole ``text``."""
-        filled = self._text(wholetext=True).select(_plain_path("_metadata.file_path"), F.col("value").alias("text"))
+        filled = self._by_file(self._read("text", wholetext=True), F.col("value").alias("text"))
         return self.files().join(filled, "file", "left").fillna("", "text")
 
     def lines(self, line_end: str | None = None) -> DataFrame:
         """Each ``line_text`` with its ``file``, the ``split`` of that file in which a task read it, and a ``serial``
         number. Within a split those are consecutive."""
-        return self._text(lineSep=line_end).select(
-            _plain_path("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-
-    def _text(self, **options: str | bool | None) -> DataFrame:
+        split, text = F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line_text")
+        lines = self._by_file(self._read("text", lineSep=line_end), split, text)
+        return lines.select(*SPLIT, F.monotonically_increasing_id().alias("serial"), "line_text")
+
+    def _read(self, source: str, **options: str | bool | None) -> DataFrame:
         files, location = hadoop_path(self.spark, self.root)
         names = "*" if files.isFile(location) else self.name_pattern
-        return self.spark.read.text(literally(self.root), recursiveFileLookup=True, pathGlobFilter=names, **options)
+        given = {name: value for name, value in options.items() if value is not None}
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=names, **given)
+        return reader.load(literally(self.root), source)
+
+    def _by_file(self, scan: DataFrame, *columns: Column) -> DataFrame:
+        return scan.select(_plain_path("_metadata.file_path"), *columns).where(self.condition)
 
 
 def literally(path: str) -> str:

@@ -48,6 +48,20 @@ class RawFiles:
             raise ValueError(f"{sample_file} and {log_file} must be one file each")
         return cls(_manifest(_paired(samples, logs).withColumn("participant", F.col("stem"))), *trees)
 
+    def stamps(self) -> DataFrame:
+        """Each ``participant`` with a ``stamp`` that changes with the path, size or time of either of their files."""
+        stamped = self.manifest
+        for path, tree in zip(_PATHS, (self.samples, self.logs)):
+            stamped = stamped.join(tree.stamps().toDF(path, f"{path}_stamp"), path, "left")
+        described = F.struct(*_PATHS, *[f"{path}_stamp" for path in _PATHS])
+        return stamped.select("participant", F.to_json(described).alias("stamp"))
+
+    def only(self, participants: DataFrame) -> RawFiles:
+        """The pairs of some thousand participants at most. The files of the others are never opened."""
+        manifest = materialize(self.manifest.join(participants, "participant", "left_semi"))
+        samples, logs = (manifest.select(path).dropna().toDF("file") for path in _PATHS)
+        return RawFiles(manifest, self.samples.only(samples), self.logs.only(logs))
+
     def deliveries(self) -> DataFrame:
         """The manifest with each log's text as ``log_csv``. Every pair is a session of its own."""
         logs = self.logs.texts().toDF("log_file", "log_csv")
