@@ -22,6 +22,7 @@ from gazelake.scratch import materialize
 # A conversation with more turns than this is worked on by several tasks.
 CHUNK_TURNS = 50_000
 
+_CHUNK = ["conv_id", "chunk"]
 _HALVES = ("high", "low")
 _FIGURES = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_bytes"]
 
@@ -58,7 +59,7 @@ def build_trie(
     with workspace(conversations.sparkSession) as keep:
         size = F.octet_length("text").cast("long").alias("size")
         turns = materialize(whole_turns(conversations).select("conv_id", "turn", _turn_digest(), size))
-        visits = materialize(_visits(numbered_turns(turns, ["turn_digest"], chunk_turns)))
+        visits = materialize(_visits(*_numbered_by_length(turns, ["turn_digest"], chunk_turns)))
         visits = visits.unionByName(_root_visits(visits, all_ids), allowMissingColumns=True)
         totals = {
             "n_leaves": (F.col("n_children") == 0).cast("long"),
@@ -80,24 +81,38 @@ def whole_turns(conversations: DataFrame) -> DataFrame:
 
 def numbered_turns(turns: DataFrame, ties: Sequence[str], chunk_turns: int = CHUNK_TURNS) -> DataFrame:
     """Add ``depth``, which counts a conversation's turns from 1, ``is_last``, and a ``chunk`` that rises with it."""
+    short, long = _numbered_by_length(turns, ties, chunk_turns)
+    return short if long is None else short.unionByName(long)
+
+
+def _numbered_by_length(turns: DataFrame, ties: Sequence[str], chunk_turns: int) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`numbered_turns` of the conversations that are one chunk, which take a single shuffle and no join, and of
+    the longer ones if there are any."""
     order, depth = ["turn", *ties], F.col("preceding") + 1
-    counted = running_count(_in_chunks(turns, order, chunk_turns), ["conv_id"], order)
-    return counted.withColumns({"depth": depth, "is_last": depth == F.col("total")}).drop("preceding", "total")
+    short, long = split_by_size(turns, ["conv_id"], chunk_turns)
+    in_order = Window.partitionBy("conv_id").orderBy(*order)
+    short = short.withColumns(
+        {
+            "chunk": F.lit(0).cast("long"),
+            "depth": F.row_number().over(in_order).cast("long"),
+            "is_last": F.lead("conv_id").over(in_order).isNull(),
+        }
+    )
+    if long is None:
+        return short, None
+    counted = running_count(_in_chunks(long, order, chunk_turns), ["conv_id"], order)
+    return short, counted.withColumns({"depth": depth, "is_last": depth == F.col("total")}).drop("preceding", "total")
 
 
-def _in_chunks(turns: DataFrame, order: Sequence[str], chunk_turns: int) -> DataFrame:
+def _in_chunks(long: DataFrame, order: Sequence[str], chunk_turns: int) -> DataFrame:
     """Cut each conversation into chunks of at most ``chunk_turns`` neighbouring turns.
 
-    Long ones are cut by their places in a distributed sort, for their turn numbers may be far apart, tied or null.
+    They are cut by their places in a distributed sort, for their turn numbers may be far apart, tied or null.
     """
-    short, long = split_by_size(turns, ["conv_id"], chunk_turns)
-    short = short.withColumn("chunk", F.lit(0).cast("long"))
-    if long is None:
-        return short
     # Serial numbers hold only once they are stored. The first lets the sort split even the copies of one row.
     in_order = materialize(long.withColumn("serial", F.monotonically_increasing_id())).sort("conv_id", *order, "serial")
     chunk = whole_quotient(F.monotonically_increasing_id(), chunk_turns)
-    return short.union(materialize(in_order.withColumn("chunk", chunk).drop("serial")))
+    return materialize(in_order.withColumn("chunk", chunk).drop("serial"))
 
 
 def _turn_digest() -> Column:
@@ -106,23 +121,30 @@ def _turn_digest() -> Column:
     return F.unhex(F.sha2(spelled, 256)).alias("turn_digest")
 
 
-def _visits(numbered: DataFrame) -> DataFrame:
+def _visits(short: DataFrame, long: DataFrame | None) -> DataFrame:
     """Each turn with the ``prefix`` that it completes and the ``parent_prefix`` that it continues."""
-    chunk = ["conv_id", "chunk"]
-    hashed = numbered.withColumns({half: F.xxhash64(F.lit(half), "depth", "turn_digest") for half in _HALVES})
+    hashes = {half: F.xxhash64(F.lit(half), "depth", "turn_digest") for half in _HALVES}
+    visits = _with_prefixes(short.withColumns(hashes | {f"carried_{half}": F.lit(0) for half in _HALVES}))
+    return visits if long is None else visits.union(_with_prefixes(_with_carried_hashes(long.withColumns(hashes))))
+
+
+def _with_carried_hashes(hashed: DataFrame) -> DataFrame:
+    """Add what each half of the prefix is at the start of the turn's chunk."""
     earlier_chunks = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        hashed.groupBy(chunk)
+        hashed.groupBy(_CHUNK)
         .agg(*[F.bit_xor(half).alias(half) for half in _HALVES])
-        .select(*chunk, *[F.bit_xor(half).over(earlier_chunks).alias(f"carried_{half}") for half in _HALVES])
-        .fillna(0)
+        .select(*_CHUNK, *[F.bit_xor(half).over(earlier_chunks).alias(f"carried_{half}") for half in _HALVES])
     )
-    so_far = Window.partitionBy(chunk).orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hashed.join(carried.fillna(0), _CHUNK)
+
+
+def _with_prefixes(hashed: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy(_CHUNK).orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prefix = [F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"carried_{half}")).alias(half) for half in _HALVES]
     parent_prefix = [F.col(f"prefix.{half}").bitwiseXOR(F.col(half)).alias(half) for half in _HALVES]
     return (
-        hashed.join(carried, chunk)
-        .withColumn("prefix", F.struct(*prefix))
+        hashed.withColumn("prefix", F.struct(*prefix))
         .withColumn("parent_prefix", F.struct(*parent_prefix))
         .select("conv_id", "depth", "is_last", "prefix", "parent_prefix", "turn_digest", "size")
     )

@@ -6,19 +6,22 @@ Each round removes a fixed share of the nodes, so their number grows with the lo
 that is. The removed nodes then come back in the opposite order, each adding the total of the child that it had.
 
 A node knows its children only by their number and by the exclusive or of their ids, which is the child itself once
-a single one is left. Both are partial aggregates. So every join is on a unique key, and the children of a hub are
-never gathered.
+a single one is left. Both are partial aggregates. So no join meets a key more than twice, and the children of a hub
+are never gathered. A round and its undoing each cost what is left of the forest, so all together take linear work.
 """
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gazelake.scratch import materialize
 
+# As the forest shrinks it is kept in fewer files, because a task is not worth starting for fewer nodes than this.
+_LEAST_NODES_PER_TASK = 10_000
+
 
 def subtree_sums(nodes: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
     """The nodes with ``n_children``, and with the sum of each figure over the node and all below it.
@@ -42,19 +45,24 @@ def subtree_sums(nodes: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
 
 
 def _contracted(forest: DataFrame, sums: Sequence[str]) -> list[DataFrame]:
-    """The stored forest after each round, including the nodes ``removed`` in it. The last leaves only roots."""
-    rounds, is_left = [], ~F.col("removed") & F.col("parent").isNotNull()
+    """The stored forest after each round, including the nodes ``removed`` in it. The last leaves only roots.
+
+    The first still has every node, so it alone keeps their ``original`` columns.
+    """
+    rounds, tasks, is_left = [], None, ~F.col("removed") & F.col("parent").isNotNull()
     for seed in itertools.count():
         raked = _without(forest, F.col("n_children") == 0, sums)
         compressed = _without(raked, (F.col("n_children") == 1) & _beats_its_neighbours(seed), sums)
-        seen, is_own_parent = Observation(), F.col("node") == F.col("parent")
-        counts = F.count_if(is_left).alias("left"), F.count_if(is_own_parent).alias("cycles")
-        rounds.append(materialize(compressed.observe(seen, *counts)))
+        counted = {"left": is_left, "staying": ~F.col("removed"), "cycles": F.col("node") == F.col("parent")}
+        seen = Observation()
+        observed = compressed.observe(seen, *[F.count_if(holds).alias(name) for name, holds in counted.items()])
+        rounds.append(materialize(observed.coalesce(tasks) if tasks else observed))
         if seen.get["cycles"]:
             raise ValueError("the nodes do not form a forest: one of them is its own ancestor")
         if not seen.get["left"]:
             return rounds
-        forest = rounds[-1].where(~F.col("removed"))
+        forest = rounds[-1].where(~F.col("removed")).drop("original")
+        tasks = math.ceil(seen.get["staying"] / _LEAST_NODES_PER_TASK)
 
 
 def _beats_its_neighbours(seed: int) -> Column:
@@ -91,13 +99,17 @@ def _without(forest: DataFrame, chosen: Column, sums: Sequence[str]) -> DataFram
 
 
 def _expanded(rounds: Sequence[DataFrame], sums: Sequence[str]) -> DataFrame:
-    """Every node with its totals. A root or a raked leaf has them already, and a spliced node lacks those of its
-    child, which outlasted it."""
-    columns = ["node", "original", *sums]
-    known = [rounds[-1].where(~F.col("removed") | (F.col("n_children") == 0)).select(columns)]
+    """Every node with its totals, from one join per round with the totals of the round after it.
+
+    A node that outlasted the round finds its own there, a spliced node adds those of its child, and a raked leaf
+    has them already.
+    """
+    totals, removed = rounds[-1], F.col("removed")
+    source = F.when(removed & (F.col("n_children") == 1), F.col("child_ids")).otherwise(F.col("node"))
+    completed = {
+        name: F.when(removed, F.col(name)).otherwise(0) + F.coalesce(f"known.{name}", F.lit(0)) for name in sums
+    }
     for forest in reversed(rounds[:-1]):
-        below = reduce(DataFrame.union, known).select(F.col("node").alias("child_ids"), F.struct(*sums).alias("below"))
-        spliced = forest.where("removed AND n_children = 1").join(below, "child_ids")
-        completed = spliced.withColumns({name: F.col(name) + F.col(f"below.{name}") for name in sums})
-        known += [forest.where("removed AND n_children = 0").select(columns), materialize(completed.select(columns))]
-    return reduce(DataFrame.union, known)
+        known = materialize(totals.select(F.col("node").alias("source"), F.struct(*sums).alias("known")))
+        totals = forest.withColumn("source", source).join(known, "source", "left").withColumns(completed)
+    return totals

@@ -14,6 +14,7 @@ from gazelake.llm.prefix_trie import build_trie, numbered_turns
 from gazelake.llm.tree_contraction import subtree_sums
 from gazelake.scratch import materialize
 from tests.llm.corpora import bag, stored_corpus
+from tests.plans import plan_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 CLASHING = "depth chunk prefix size node parent high total is_last turn_digest n_children".split()
@@ -79,6 +80,8 @@ def test_sums_over_forests_of_every_shape_take_few_rounds(large_scale, monkeypat
     children = Counter(parents.values())
     assert bag(found) == bag((*row, children[row[0]], totals[row[0]], sizes[row[0]]) for row in rows)
     assert len(stored) <= 2 * 14
+    assert sum("original" in table.columns for table in stored) == 1
+    assert max(len({file.rpartition("/")[0] for file in table.inputFiles()}) for table in (*stored, found)) <= 2
 
 
 def test_a_cycle_is_refused(spark):
@@ -130,6 +133,11 @@ def test_long_conversations_fill_bounded_chunks_whatever_their_turn_numbers(spar
     assert max(sizes.values()) <= 50 and len(sizes) < 2 * len(rows) / 50 and list(sizes) == sorted(sizes)
 
 
+def test_short_conversations_are_numbered_in_one_shuffle(large_scale):
+    plan = plan_of(numbered_turns(large_scale.createDataFrame(ODD_TURNS, SCHEMA), ["text"]))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_stored_conversations_equal_a_plain_trie(spark):
     rows = [tuple(row.values()) for row in pq.read_table(f"{stored_corpus()}/conversations.parquet").to_pylist()]
     assert bag(queries.shared_prefixes(spark, stored_corpus())) == bag(plain_report(rows))
