@@ -1,7 +1,5 @@
 """A folder of raw files that gains, changes and loses participants between runs."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +8,8 @@ from gazelake.settings import LogLayout, StudySettings
 from gazelake.sources.file_trees import FileTree
 from gazelake.sources.outputs import Output
 from gazelake.sources.raw_files import RawFiles
-from tests.building import mounted, values
+from tests.building import mounted, values, write_pair
 from tests.failing import Died, dying_after
-from tests.test_raw_files import write_pair
 
 SETTINGS = StudySettings(log=LogLayout(trial="loop_this_n"))
 

@@ -2,7 +2,6 @@
 
 import csv
 from operator import itemgetter
-from pathlib import Path
 
 import pytest
 from py4j.java_gateway import GatewayClient
@@ -16,22 +15,11 @@ from gazelake.sources.file_trees import AmbiguousParticipantError
 from gazelake.sources.outputs import Version
 from gazelake.sources.raw_files import RawFiles
 from gazelake.sources.tables import read_tables
-from tests.building import mounted, values
+from tests.building import mounted, values, write_pair
 from tests.comparing import assert_same, by_sql
 from tests.plain_csv import combined_under_own_headers, log_order, saved_columns, tracking_overview
 
 
-def write_pair(folder: Path, participant: str, valence: str, pupil: int) -> None:
-    """A recording with a marker, a condition and a measure that the library has never heard of."""
-    folder.mkdir(parents=True, exist_ok=True)
-    lines = [f"{time},900,300,{400 if time < 300 else pupil},{time / 2}" for time in range(702)]
-    header = "TIMESTAMP,AVERAGE_GAZE_X,AVERAGE_GAZE_Y,AVERAGE_PUPIL_SIZE,AVERAGE_VELOCITY_X"
-    (folder / f"{participant}_et.csv").write_text("\n".join([header, *lines]))
-    (folder / f"{participant}_stim.csv").write_text(
-        f'stimuli,Valence,loop.thisN,et_fixationtime,et_stimulustime,et_ratingtime\n"a,b.png",{valence},0.0,0,300,700\n'
-    )
-
-
 def test_deliveries_are_combined_under_their_own_headers(spark, study):
     key = itemgetter("delivery_id", "timestamp_ms", "row_no", "marker_pos")
     found = ingestion.combine_delivered_files(spark, study).toArrow()
