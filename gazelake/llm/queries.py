@@ -4,6 +4,8 @@ Each is a function of a session and that folder. It runs one operator on the who
 with checksums in place of long texts and id lists. The vocabularies are read from the folder in ``TOKENIZER_DIR``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those with a known shape, and the spans of all."""
-    found = find_secrets(read_table(spark, folder, "documents"), standard_scanner())
+    """Each document's secrets: counts and a digest of those with a known shape, and the spans of all.
+
+    The span of a known shape is its whole match, so that of an assignment includes the name.
+    """
+    found = find_secrets(read_table(spark, folder, "documents"), replace(standard_scanner(), whole_matches=True))
     known = F.filter("secrets", lambda secret: secret.kind.isin(*KNOWN_SHAPES))
     counts = {kind: F.size("secrets") - F.size(F.array_remove("secrets.kind", kind)) for kind in KNOWN_SHAPES}
     return found.select(

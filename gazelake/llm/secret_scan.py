@@ -63,12 +63,15 @@ class SecretScanner:
     Such a string has at least ``min_length`` characters, and fewer than ``min_chars_per_token`` per token.
     What has the form of an identifier is excused, unless it has ``min_letters`` letters of one case in a row that
     tokenize as badly. Shorter runs say too little: many a rare word falls apart like that.
+
+    The span of an assignment is its value, which is what must be masked. With ``whole_matches`` it starts at the name.
     """
 
     encoding: tiktoken.Encoding
     min_length: int = 16
     min_chars_per_token: float = 2.0
     min_letters: int = 24
+    whole_matches: bool = False
 
     @classmethod
     def from_ranks(cls, path: str, **limits: float) -> "SecretScanner":
@@ -80,7 +83,7 @@ class SecretScanner:
     def secrets(self, text: str) -> list[Secret]:
         """All secrets of a text by start, and then by kind in the order of ``KNOWN_SHAPES``."""
         found = [
-            Secret(kind, *match.span(1))
+            Secret(kind, *match.span(0 if self.whole_matches else 1))
             for kind, (pattern, shortest) in KNOWN_SHAPES.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= shortest

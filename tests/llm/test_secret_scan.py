@@ -6,6 +6,7 @@ import random
 import re
 import string
 import uuid
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -43,6 +44,12 @@ def test_spans(scanner, text, expected):
     assert scanner.secrets(text) == expected
 
 
+def test_a_whole_match_starts_at_the_name_but_only_its_value_must_be_long_enough(scanner):
+    text = "🙂 PassWord = 'hunter22' secret=short"
+    assert replace(scanner, whole_matches=True).secrets(text) == [("assign", 2, 22)]
+    assert scanner.redacted(text, "#") == "🙂 PassWord = '#' secret=short"
+
+
 def test_random_keys_are_exposed_but_not_digests_identifiers_or_words(scanner):
     draw = random.Random(0)
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(20, 48))) for _ in range(300)]
@@ -84,7 +91,7 @@ def test_every_row_is_scanned_whole_and_redacted(spark, scanner, rows):
 def test_query_counts_and_digests_the_known_shapes(spark, tmp_path):
     rows = [(1, f"{RANDOM} token={HEX} {ACCESS} {HEX}"), (2, None)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    known = "assign:31:63,hex:31:63,access:64:84,hex:85:117"
+    known = "assign:25:63,hex:31:63,access:64:84,hex:85:117"
     assert bag(queries.secret_findings(spark, str(tmp_path))) == bag(
         [
             (1, 1, 1, 2, hashlib.sha256(known.encode()).hexdigest(), f"random:0:24,{known}"),
@@ -104,7 +111,7 @@ def test_report_equals_plain_patterns_and_finds_the_planted_keys(spark, tmp_path
     expected = []
     for doc_id, text in rows:
         found = sorted(
-            (match.start(group), rank, kind, match.end(group))
+            (match.start(), rank, kind, match.end())
             for rank, (kind, pattern, group, shortest) in enumerate(patterns)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
