@@ -23,6 +23,8 @@ from gazelake.llm.arrays import (
 )
 
 ANCHOR_FIGURES = {"documents": ("int", np.add), "occurrences": ("int", np.add), "home": ("int", np.minimum)}
+# A passage without its bytes: where it lies among the texts of its shard, laid end to end.
+EXTENT_SCHEMA = "shard int, position long, size long, home long, spread boolean"
 PASSAGE_SCHEMA = "doc_id long, row_key long, start long, content binary, home long, spread boolean"
 
 # A home stands for this many windows of one document, so that a long document has many.
@@ -70,7 +72,7 @@ class AnchorTally:
         return self._hashes >> 32, pa.record_batch({"key": self._hashes.astype(np.int32), **figures})
 
     def finish(self, totals: Mapping[str, np.ndarray]) -> pa.Table:
-        """The passages: the longest stretches of windows with shared anchors that go to one home."""
+        """The extents of the passages: the longest stretches of windows with shared anchors that go to one home."""
         shared = np.flatnonzero(totals["documents"][self._codes] > 1)
         codes, starts, ends, rows = self._codes[shared], self._starts[shared], self._ends[shared], self._rows[shared]
         # Powers of two, so that neighbouring anchors with slightly different counts mostly agree.
@@ -80,19 +82,40 @@ class AnchorTally:
 
         runs = run_offsets(shared - np.arange(len(shared)), rows, home, spread)
         first, last = runs[:-1], runs[1:] - 1
-        sizes = ends[last] - starts[first] + self._length - 1
         return pa.table(
             {
-                "doc_id": self._shard["doc_id"].take(rows[first]),
-                "row_key": self._shard["row_key"].take(rows[first]),
-                "start": starts[first] - self._offsets[rows[first]],
-                "content": binary_column(self._data[ranges(starts[first], sizes)], offsets_of(sizes)),
+                "shard": self._shard["shard"].take(rows[first]),
+                "position": starts[first],
+                "size": ends[last] - starts[first] + self._length - 1,
                 "home": home[first],
                 "spread": spread[first],
             }
         )
 
 
+def shared_totals(totals: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """All that :meth:`AnchorTally.finish` needs of the totals: zeros for an anchor that only one document has."""
+    needed = {**totals, "documents": np.minimum(totals["documents"], 2)}
+    return {name: values * (totals["documents"] > 1) for name, values in needed.items()}
+
+
+def cut_passages(shard: pa.Table, extents: pa.Table) -> pa.Table:
+    """The passages at some of the extents that :class:`AnchorTally` found in this shard."""
+    data, offsets = flat_bytes(shard["text"])
+    positions, sizes = extents["position"].to_numpy(), extents["size"].to_numpy()
+    rows = np.searchsorted(offsets, positions, "right") - 1
+    return pa.table(
+        {
+            "doc_id": shard["doc_id"].take(rows),
+            "row_key": shard["row_key"].take(rows),
+            "start": positions - offsets[rows],
+            "content": binary_column(data[ranges(positions, sizes)], offsets_of(sizes)),
+            "home": extents["home"],
+            "spread": extents["spread"],
+        }
+    )
+
+
 def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions from which on the windows have another anchor, and those anchors."""
     gram = max(length // 2, 1)

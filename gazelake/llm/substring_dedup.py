@@ -4,16 +4,20 @@ The passages that can hold a repeat are dealt into shards. In a shard's suffix a
 neighbours with a long enough common prefix, and all but those of the earliest document go. A window that is
 frequent enough to be spread over several shards is left once in each. The shards' sorted lists of such windows
 are merged by binary search, after which only the earliest of all stays. Every decision compares the bytes.
+
+The larger a corpus, the more of it repeats, and its overlapping passages can outweigh the texts. So only their extents
+are stored. The passages are cut out and searched in waves, each of which frees its files before the next begins.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.llm.arrays import (
@@ -27,12 +31,19 @@ from gazelake.llm.arrays import (
     run_offsets,
     scramble,
 )
-from gazelake.llm.corpus import MIB, Shards, grouped_evenly, id_and_text, map_texts, row_key, shard_count, workspace
-from gazelake.llm.passages import ANCHOR_FIGURES, PASSAGE_SCHEMA, AnchorTally
+from gazelake.llm.corpus import MIB, Shards, grouped_evenly, id_and_text, in_stable_order, map_texts, row_key, workspace
+from gazelake.llm.passages import (
+    ANCHOR_FIGURES,
+    EXTENT_SCHEMA,
+    PASSAGE_SCHEMA,
+    AnchorTally,
+    cut_passages,
+    shared_totals,
+)
 from gazelake.llm.routing import Routing
 from gazelake.llm.suffix_arrays import common_prefixes, merge_sorted, suffix_array
 from gazelake.llm.totals import with_corpus_totals
-from gazelake.scratch import materialize
+from gazelake.scratch import materialize, scratch_scope
 
 _ROW = ["doc_id", "row_key"]
 _SPANS = "array<struct<start:long,end:long>>"
@@ -43,6 +54,12 @@ _LIST_SCHEMA = "shard int, windows binary"
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("row_key", "<i8"), ("start", "<i8")])
 _SHARDS_PER_GROUP = 8
 
+# What a passage weighs besides its bytes.
+_PASSAGE_BYTES = 64
+# A wave moves about as many bytes as the texts have, or as this many shards hold. Each wave reads the texts again,
+# so beyond the largest number they grow instead.
+_LEAST_WAVE_SHARDS, _MOST_WAVES = 256, 8
+
 
 def remove_repeated_substrings(
     docs: DataFrame, length: int = 50, shard_bytes: int = 4 * MIB, crowd: int = 256
@@ -51,8 +68,8 @@ def remove_repeated_substrings(
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans as byte offsets ``start`` and ``end``,
     and the ``remaining`` bytes, which may begin or end within a character. Windows are judged on the input and
-    never reach across documents. A passage with more than ``crowd`` occurrences is spread over several shards;
-    like ``shard_bytes``, that changes only the cost.
+    never reach across documents. A passage with more than ``crowd`` occurrences is spread over several shards
+    if they overfill one; like ``shard_bytes``, that changes only the cost.
 
     A null text is empty, a very long one counts whole, and repeats within one document stay. Every row gives one
     row. Rows that tie in their id take nothing from each other, and a row without an id neither loses bytes nor
@@ -62,17 +79,54 @@ def remove_repeated_substrings(
         raise ValueError("a window needs at least one byte")
     texts = id_and_text(docs)
     with workspace(docs.sparkSession) as keep:
-        tally = partial(AnchorTally, length=length, crowd=crowd)
-        passages = with_corpus_totals(Shards.of(texts, shard_bytes), tally, "int", ANCHOR_FIGURES, PASSAGE_SCHEMA)
+        shards, tally = Shards.of(texts, shard_bytes), partial(AnchorTally, length=length, crowd=crowd)
+        extents = materialize(with_corpus_totals(shards, tally, "int", ANCHOR_FIGURES, EXTENT_SCHEMA, shared_totals))
         # A suffix array takes about four times as much memory per byte as the other steps.
-        spans = _repeated_spans(materialize(passages), length, max(shard_bytes // 4, 1))
+        search_bytes, wave_bytes = max(shard_bytes // 4, 1), max(shards.count, _LEAST_WAVE_SHARDS) * shard_bytes
+        found = []
+        for wave, size in _waves(_spread_if_overfull(extents, search_bytes), length, wave_bytes):
+            with scratch_scope() as keep_spans:
+                routing = Routing.among(max(1, math.ceil(size / search_bytes)))
+                found.append(keep_spans(_repeated_spans(_passages(shards, wave), length, routing)))
+        spans = reduce(DataFrame.union, found)
         spans = keep(spans.groupBy(*_ROW).agg(F.flatten(F.collect_list("spans")).alias("spans")))
     marked = texts.select("*", row_key()).join(spans, _ROW, "left")
     return map_texts(marked, _cut_out, f"doc_id long, n_bytes long, removed {_SPANS}, remaining binary")
 
 
-def _repeated_spans(passages: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    routing = Routing.among(shard_count(passages, "content", shard_bytes))
+def _whole_home() -> Column:
+    """A home without the number of its part. Equal windows agree in it even if they are spread."""
+    return F.col("home").bitwiseAND(-(2**32))
+
+
+def _spread_if_overfull(extents: DataFrame, shard_bytes: int) -> DataFrame:
+    """Reunite the parts of every home that one shard can hold, because merging costs a whole record per window."""
+    loads = extents.where("spread").groupBy(_whole_home().alias("overfull")).agg(F.sum("size").alias("load"))
+    overfull = materialize(loads.where(F.col("load") > shard_bytes).select("overfull"))
+    marked = extents.where("spread").join(overfull, _whole_home() == F.col("overfull"), "left")
+    spread = F.col("overfull").isNotNull()
+    revised = marked.withColumns({"home": F.when(spread, F.col("home")).otherwise(_whole_home()), "spread": spread})
+    return extents.where("NOT spread").unionByName(revised.drop("overfull"))
+
+
+def _waves(extents: DataFrame, length: int, wave_bytes: int) -> Iterator[tuple[DataFrame, int]]:
+    """All extents, in waves that keep equal windows together, each with the weight of its passages."""
+    weight = F.col("size") + _PASSAGE_BYTES
+    records = F.when(F.col("spread"), (F.col("size") - length + 1) * (length + _ORIGIN.itemsize)).otherwise(0)
+    moved = extents.agg(F.sum(weight + records)).first()[0] or 1
+    count = min(math.ceil(moved / wave_bytes), _MOST_WAVES)
+    wave = F.pmod(F.hash(_whole_home()), F.lit(count))
+    for number, size in sorted(extents.groupBy(wave).agg(F.sum(weight)).collect()) or [(0, 0)]:
+        yield extents.where(wave == number), size
+
+
+def _passages(shards: Shards, extents: DataFrame) -> DataFrame:
+    texts, wanted = (grouped_evenly(rows, "shard", shards.count) for rows in (shards.rows, extents))
+    paired = texts.cogroup(wanted)
+    return paired.applyInArrow(lambda shard, own: cut_passages(in_stable_order(shard), own), PASSAGE_SCHEMA)
+
+
+def _repeated_spans(passages: DataFrame, length: int, routing: Routing) -> DataFrame:
     merging = _Merging(routing, length, math.ceil(routing.groups / _SHARDS_PER_GROUP))
     dealt = passages.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(routing.groups)).cast("int")).drop("home")
     schema = f"{_SPAN_SCHEMA}, {_LIST_SCHEMA}"

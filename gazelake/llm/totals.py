@@ -20,6 +20,7 @@ from gazelake.llm.routing import Routing
 
 # For each figure its Spark type, and np.add or np.minimum. A sum stops at the largest value of its type.
 Figures = Mapping[str, tuple[str, np.ufunc]]
+Totals = Mapping[str, np.ndarray]
 
 
 class Tally(Protocol):
@@ -33,9 +34,17 @@ class Tally(Protocol):
 
 
 def with_corpus_totals(
-    shards: Shards, tally: Callable[[pa.Table], Tally], key_type: str, figures: Figures, schema: str
+    shards: Shards,
+    tally: Callable[[pa.Table], Tally],
+    key_type: str,
+    figures: Figures,
+    schema: str,
+    trimmed: Callable[[Totals], Totals] = dict,
 ) -> DataFrame:
-    """Tally every shard, total the figures by key, and let every shard finish with those totals."""
+    """Tally every shard, total the figures by key, and let every shard finish with those totals.
+
+    ``trimmed`` can blank the totals that no shard will look at, so that the answers compress.
+    """
     routing, bucket = Routing.among(shards.count), partial(_Bucket, figures=figures)
     answer_schema = ", ".join(["shard int", "sender int", *[f"{name} array<{figures[name][0]}>" for name in figures]])
 
@@ -62,7 +71,8 @@ def with_corpus_totals(
         question_schema = f"{answer_schema}, key array<{key_type}>" + ("" if is_last else ", route array<int>")
         questions = groups.applyInArrow(ask, question_schema)
         if is_last:
-            answered = routing.grouped(questions).applyInArrow(lambda asked: bucket(asked).answers(), answer_schema)
+            buckets = routing.grouped(questions)
+            answered = buckets.applyInArrow(lambda asked: bucket(asked).answers(trimmed), answer_schema)
         else:
             answered = finished(questions, bucket, level + 1, answer_schema)
         return groups.cogroup(routing.grouped(answered)).applyInArrow(finish, result_schema)
@@ -90,9 +100,9 @@ class _Bucket:
         lists = {name: list_column(values[self._codes], self._offsets) for name, values in totals.items()}
         return pa.table({"shard": self._questions["sender"], "sender": self._questions["shard"], **lists})
 
-    def answers(self) -> pa.Table:
+    def answers(self, trimmed: Callable[[Totals], Totals]) -> pa.Table:
         """At the last level, a bucket's own sums are the totals."""
-        return self.finish(self._sums)
+        return self.finish(trimmed(self._sums))
 
     def _values(self, name: str) -> np.ndarray:
         return flat_values(self._questions[name])[0].to_numpy()

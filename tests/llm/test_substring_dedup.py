@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gazelake.llm import queries, routing
+from gazelake.llm import queries, routing, substring_dedup
 from gazelake.llm.substring_dedup import remove_repeated_substrings
 from gazelake.llm.suffix_arrays import common_prefixes, merge_sorted, suffix_array
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, stored_corpus
@@ -67,6 +67,34 @@ def test_repeats_go_whether_they_meet_in_one_shard_or_are_spread(large_scale, mo
     assert found == bag(plain_removal(rows, length))
 
 
+def test_passages_that_outweigh_the_texts_go_in_waves_that_free_their_tables(spark, monkeypatch):
+    stored, standing, materialize = [], [], substring_dedup.materialize
+
+    def watching(table):
+        assert "content" not in table.columns
+        saved = materialize(table)
+        if "windows" in table.columns:
+            standing.append(sum(map(os.path.exists, stored)))
+            stored.extend(path.removeprefix("file://") for path in saved.inputFiles())
+            assert os.path.exists(stored[-1])
+        return saved
+
+    monkeypatch.setattr(substring_dedup, "materialize", watching)
+    monkeypatch.setattr(substring_dedup, "_LEAST_WAVE_SHARDS", 1)
+    draw, sentences = random.Random(0), [prose(seed, 16) for seed in range(40)]
+    rows = [(number, " ".join(draw.choices(sentences, k=6))) for number in range(80)]
+    assert removal(documents(spark, rows), shard_bytes=16_000) == bag(plain_removal(rows, 50))
+    assert len(standing) > 1 and not any(standing)
+
+
+def test_frequent_passages_stay_spread_only_if_they_overfill_a_shard(spark):
+    light, heavy = -3 << 32, 5 << 32
+    rows = [(60, light, True), (61, light + 1, True), (600, heavy, True), (601, heavy + 1, True), (70, heavy, False)]
+    extents = spark.createDataFrame(rows, "size long, home long, spread boolean")
+    expected = [(60, light, False), (61, light, False), *rows[2:]]
+    assert bag(substring_dedup._spread_if_overfull(extents, 1000)) == bag(expected)
+
+
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (906, prose(5, 60)), (999, prose(907, 9000))], []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     assert removal(documents(spark, rows), shard_bytes=60_000) == bag(plain_removal(rows, 50))
