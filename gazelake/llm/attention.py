@@ -6,7 +6,7 @@ Entropy Training", 2001). Both steps see the context, and together they sum to o
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -229,7 +229,8 @@ class AttentionModel:
         current = read[:, self.shape.overlap :].reshape(-1, width)
         queries = (current @ (weights.query @ weights.key.T * width**-0.5)).reshape(len(inputs), -1, width)
         read_across = read.transpose(0, 2, 1).copy()
-        attention = _powers_of_two((queries * _BITS) @ read_across)
+        attention = (queries * _BITS) @ read_across
+        _powers_of_two(attention, [attention], self._visible)
         attention *= np.exp(weights.distance).take(self._distances) * self._visible
         attention *= 1 / _row_sums(attention)
         mixed = (attention @ read).reshape(-1, width)
@@ -298,17 +299,23 @@ class _Softmax:
         in_bits, ones, sums = output * _BITS, np.ones(len(output), np.float32), np.empty(len(hidden), np.float32)
         for own, rows, table in self._groups:
             np.dot(hidden[own], in_bits[rows].T.copy(), out=table)
-        _powers_of_two(self._odds)
+        _powers_of_two(self._odds, (table for _, _, table in self._groups))
         for own, rows, table in self._groups:
             np.dot(table, ones[rows], out=sums[own])
         return sums
 
 
-def _powers_of_two(bits: np.ndarray) -> np.ndarray:
-    """The numerators of a softmax, in place."""
+def _powers_of_two(bits: np.ndarray, tables: Iterable[np.ndarray], visible: np.ndarray | bool = True) -> None:
+    """The numerators of softmaxes, in place. Each row of the ``tables``, which are views of ``bits``, is one softmax.
+
+    Only the differences within a row matter, so nothing keeps its scores from drifting off together. If any is out
+    of range, all are measured from their row's highest ``visible`` one. Clipping alone would make them equal.
+    """
     if max(bits.max(), -bits.min()) > _MOST_BITS:
-        bits.clip(-_MOST_BITS, _MOST_BITS, out=bits)
-    return np.exp2(bits, out=bits)
+        for table in tables:
+            table -= table.max(axis=-1, keepdims=True, where=visible, initial=-np.inf)
+        bits.clip(-_MOST_BITS, 0, out=bits)
+    np.exp2(bits, out=bits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

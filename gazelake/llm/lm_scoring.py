@@ -39,17 +39,31 @@ from gazelake.scratch import scratch_folder
 _FIXED_POINT = 2**16
 _NUMBERS_PER_BLOCK = 512
 
+# With more readings a small corpus is learned by heart, and with smaller batches the steps are mostly noise.
+_MOST_READINGS, _SMALLEST_BATCH = 8, 8
+
 
 @dataclass(frozen=True)
 class Training:
     """How the attention model learns: ``epochs`` passes over all texts, in steps of ``batch_windows`` windows,
-    with a learning rate that falls from ``rate`` to zero."""
+    with a learning rate that falls from ``rate`` to zero.
+
+    The model needs about ``least_steps`` to learn how words are spelled. Within an epoch, a corpus that gives fewer
+    is read several times, and then in smaller batches.
+    """
 
     shape: Architecture = Architecture()
     epochs: int = 1
     rate: float = 0.03
     batch_windows: int = 256
     shard_bytes: int = 4 * MIB
+    least_steps: int = 1000
+
+    def pace(self, subwords: int) -> tuple[int, int]:
+        """How often an epoch reads a corpus of that many subwords, and how many windows a step takes."""
+        windows = subwords // self.shape.stride + 1
+        readings = min(self.least_steps * self.batch_windows // windows + 1, _MOST_READINGS)
+        return readings, min(max(readings * windows // max(self.least_steps, 1), _SMALLEST_BATCH), self.batch_windows)
 
 
 def score_corpus(
@@ -68,8 +82,9 @@ def score_corpus(
     with workspace(docs.sparkSession) as keep:
         encoded = _encode_and_count(docs, tokenizer, held_out, training.shard_bytes)
         learned = Shards(encoded.rows.where(~F.col("held_out")).select("wave", "shard", "ids"), encoded.count)
-        model = AttentionModel(_subword_counts(learned.rows, tokenizer.size), training.shape)
-        _train(model, learned, training)
+        counts = _subword_counts(learned.rows, tokenizer.size)
+        model = AttentionModel(counts, training.shape)
+        _train(model, learned, training, counts)
         return keep(_with_attention_scores(_with_unigram_scores(encoded.rows), model)), model
 
 
@@ -176,24 +191,40 @@ def _subword_counts(learned: DataFrame, end_id: int) -> np.ndarray:
     return _summed_over_shards(learned, count, end_id + 1)
 
 
-def _train(model: AttentionModel, learned: Shards, training: Training) -> None:
+def _train(model: AttentionModel, learned: Shards, training: Training, counts: np.ndarray) -> None:
     """The shards of a wave train copies of the model side by side, and the next wave starts from their average.
 
     An average is only good among copies that start from a trained model, so the waves have one shard, then three,
     then five and so forth. Both their number and their width grow with the square root of the corpus.
     """
     waves = [*range(math.isqrt(learned.count - 1) + 1)] * training.epochs
+    (readings, batch), disguises = training.pace(int(counts.sum())), _disguises(counts)
     for wave, rates in zip(waves, pairwise(np.linspace(training.rate, 0, len(waves) + 1).tolist())):
         shards = learned.rows.where(F.col("wave") == wave)
-        model.parameters = _averaged_copies(model, shards, rates, training.batch_windows)
+        model.parameters = _averaged_copies(model, shards, rates, batch, readings, disguises)
 
 
-def _averaged_copies(model: AttentionModel, wave: DataFrame, rates: tuple[float, float], batch: int) -> np.ndarray:
-    """The average of the parameters that the shards arrive at, weighted by their numbers of steps."""
+def _disguises(counts: np.ndarray) -> np.ndarray:
+    """For each id itself, or an unseen one if it occurs just once. New texts have about as many unseen subwords as
+    the training texts have single ones, so these show the model where to expect them."""
+    ids = np.arange(len(counts), dtype=np.min_scalar_type(len(counts)))
+    if not counts[:-1].all():
+        ids[:-1][counts[:-1] == 1] = counts[:-1].argmin()
+    return ids
+
+
+def _averaged_copies(
+    model: AttentionModel, wave: DataFrame, rates: tuple[float, float], batch: int, readings: int, disguises: np.ndarray
+) -> np.ndarray:
+    """The average of the parameters that the shards arrive at, weighted by their numbers of steps.
+
+    In every second of a shard's ``readings``, its ids wear their ``disguises``.
+    """
 
     def train(shard: pa.Table) -> np.ndarray:
         ids, offsets = _stored_ids(shard["ids"], model.end_id)
-        parameters = model.trained_on(ids, offsets, rates, batch)
+        ids = np.concatenate([disguises.take(ids) if reading % 2 else ids for reading in range(readings)])
+        parameters = model.trained_on(ids, offsets_of(np.tile(np.diff(offsets), readings)), rates, batch)
         steps = 1 + len(ids) // (batch * model.shape.stride)
         return steps * np.append(np.rint(parameters * _FIXED_POINT).astype(np.int64), _FIXED_POINT)
 

@@ -86,6 +86,33 @@ def test_overlapping_windows_score_each_token_once_from_earlier_ones_alone():
     assert scores == pytest.approx([token_by_token(model, text) for text in texts], rel=1e-5)
 
 
+@pytest.mark.parametrize("drift", [-90, 90])
+def test_output_scores_that_drift_together_change_neither_probabilities_nor_gradient(drift):
+    model, texts = small_model(), flat([[0, 1, 2, 3, 4, 5, 0, 7], [2, 2]])
+    windows = next(model.windows(*texts, batch=10))
+    scores, gradient = model.log10_probabilities(*texts), model.gradient(windows, model.parameters)
+    model.weights().to_class[:, -1] += drift
+    model.weights().to_row[:, -1] += drift
+    assert model.log10_probabilities(*texts) == pytest.approx(scores, rel=1e-4)
+    assert model.gradient(windows, model.parameters) == pytest.approx(gradient, abs=1e-4)
+
+
+def test_very_sharp_attention_is_that_of_the_textbook_pass():
+    model, text = small_model(), [0, 1, 2, 3, 4, 5, 0, 7]
+    model.parameters *= 5
+    model.weights().query[:] *= 2000
+    assert model.log10_probabilities(*flat([text])) == pytest.approx([token_by_token(model, text)], rel=1e-4)
+
+
+def test_a_small_corpus_is_learned_about_as_well_as_by_counting_its_words(spark, tokenizer):
+    draw, words = random.Random(0), prose(0, 150).split()
+    weights = [1 / rank for rank in range(1, 151)]
+    rows = [(number, " ".join(draw.choices(words, weights, k=number % 60))) for number in range(400)]
+    scored, _ = score_corpus(documents(spark, rows), tokenizer, F.col("doc_id") % 7 == 2)
+    score, base_score = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert 0 > score > 1.1 * base_score
+
+
 def test_attention_learns_what_the_last_token_alone_cannot_tell():
     draw = random.Random(0)
     texts = [draw.choices(range(6), k=2) * 12 for _ in range(6000)]
