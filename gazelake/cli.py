@@ -115,7 +115,7 @@ def _resample(spark: SparkSession, arguments: Arguments) -> None:
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
     """the combined and normalised samples as CSV per session"""
-    preprocess.export_stages(_study(spark, arguments), arguments.output)
+    preprocess.export_stages(_study(spark, arguments), arguments.output, compress=not arguments.plain)
 
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:
@@ -202,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_combined_files, study)
     command(_check_logs).add_argument("--log-suffix", default=LOG_SUFFIX)
     command(_resample).add_argument("--max-gap-ms", type=int, default=MAX_GAP_MS)
-    command(_export, study)
+    command(_export, study).add_argument("--plain", action="store_true", help="write .csv instead of .csv.gz")
     command(_report, study).add_argument("--combined-eye", action="store_true", help="the short report")
     command(_coverage, study).add_argument("--tolerance", type=float, default=TOLERANCE, metavar="SHARE")
     archive = argparse.ArgumentParser(add_help=False)

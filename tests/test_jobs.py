@@ -1,5 +1,6 @@
 """What the batch jobs leave in their output folders."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 
@@ -43,6 +44,18 @@ def test_a_second_export_replaces_the_first(spark, odd_study, tmp_path):
     assert_same(exported, as_csv_holds_it(rows))
 
 
+def test_an_export_is_compressed_and_its_waves_hold_every_session_once(spark, odd_study, tmp_path, monkeypatch):
+    study = Study.load(spark, odd_study)
+    monkeypatch.setattr(preprocess, "ROWS_PER_WAVE", study.combined().count() - 1)
+    assert len(list(study.in_waves(preprocess.ROWS_PER_WAVE))) == 2
+    version = preprocess.export_stages(study, str(tmp_path))
+    assert_same(version.read("manifest"), by_sql("export_stage_csv", odd_study))
+    assert not list(tmp_path.rglob("*.csv"))
+    (file,) = Path(version.path("combined"), "session_id=20").glob("*.csv.gz")
+    header, row = gzip.decompress(file.read_bytes()).decode().splitlines()
+    assert header.startswith("timestamp_ms,row_no,block,trial,") and row.startswith("7,1,response,3,NA,NA")
+
+
 def test_quality_report_writes_every_table(spark, odd_study, tmp_path):
     version = reports.quality_report(Study.load(spark, odd_study), str(tmp_path))
     pupil_maps = version.read("pupil_maps")
