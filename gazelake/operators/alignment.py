@@ -33,7 +33,7 @@ def align(
     own = [name for name in settings.log.attributes if name not in inherited]
     clock = clock_buckets(samples) if clock is None else clock
     stretches = label_clock(clock, trial_markers(trial_log, settings.log), settings.match == "exact", own, inherited)
-    return Timeline.store(samples, stretches.where(is_kept_block() | (F.col("repeats") > 0))).where(is_kept_block())
+    return Timeline.store(samples, stretches, kept=is_kept_block())
 
 
 def label_clock(

@@ -1,5 +1,6 @@
 """Joins and per-group limits that stay parallel when one group holds much of a table."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -8,6 +9,29 @@ from pyspark.sql import functions as F
 
 from gazelake.scratch import materialize
 
+# A task can hash or sort this many samples within a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+# Beyond 200 receivers, every sender of a shuffle sorts its whole output. Tasks may grow eightfold to put that off.
+_UNSORTED_RECEIVERS, _MOST_GROWTH = 200, 8
+
+
+def task_count(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks should share that many rows; ``None`` if they are so few that Spark may decide.
+
+    Spark sizes its tasks by shuffled bytes. Samples compress so well that a task would get millions of them.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return None
+    wanted, cores = math.ceil(row_count / ROWS_PER_TASK), spark.sparkContext.defaultParallelism
+    return max(min(wanted, _UNSORTED_RECEIVERS), math.ceil(wanted / _MOST_GROWTH), cores)
+
+
+def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition up to ``row_count`` rows by keys that have few rows each, among :func:`task_count` tasks."""
+    tasks = task_count(rows.sparkSession, row_count)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
 
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table of per-group figures to the rows of those groups. Null is a key like any other.

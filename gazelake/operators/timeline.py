@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gazelake.functions.ticks import bucket_of, collect_ticks, collect_word, word_of
 from gazelake.operators.columns import compute_once
-from gazelake.operators.groups import broadcast_limit, join_groups, join_salted
+from gazelake.operators.groups import broadcast_limit, in_bounded_tasks, join_groups, join_salted, task_count
 from gazelake.operators.sequences import EVENT_CHUNK_BITS
 from gazelake.schemas import SAMPLE, SESSION, TRIAL
 from gazelake.scratch import materialize
@@ -63,7 +63,8 @@ class Timeline:
 
     A sample belongs to every stretch that spans its time and agrees with it on the ``shared`` labels, which
     both tables hold. The stretches are broadcast if their measured size, with all that was attached to them,
-    is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    is within the session's ``spark.sql.autoBroadcastJoinThreshold``. Shuffles of the samples are sized by
+    ``row_count``, the number of their rows, or by ``repeating_row_count``, that of the rows in buckets with repeats.
     """
 
     samples: DataFrame
@@ -73,6 +74,8 @@ class Timeline:
     most_repeats: int
     stretch_count: int
     stretch_bytes: int
+    row_count: int
+    repeating_row_count: int
     is_arranged: bool = False
 
     @classmethod
@@ -81,16 +84,25 @@ class Timeline:
         return cls.store(samples, clock_buckets(samples, labels), labels)
 
     @classmethod
-    def store(cls, samples: DataFrame, stretches: DataFrame, shared: Sequence[str] = ()) -> Timeline:
+    def store(
+        cls, samples: DataFrame, stretches: DataFrame, shared: Sequence[str] = (), kept: Column | bool = True
+    ) -> Timeline:
         """Compute the stretches once, and measure them to see whether they may be broadcast.
 
-        Every bucket with repeats must be among them.
+        They must cover all samples. The timeline gets those that are ``kept``.
         """
-        stored = materialize(stretches)
-        row_bytes = _ROW_BYTES + _column_bytes(stored.drop("ticks"))
-        count, size, most_repeats = stored.agg(F.count("*"), F.sum(row_bytes), F.max("repeats")).first()
-        repeating_slots = stored.where("repeats > 0").select(_slot(F.col("bucket")).alias("slot"))
-        return cls(_with_slot(samples), stored, tuple(shared), repeating_slots, most_repeats or 0, count, size or 0)
+        stored, kept, repeats = materialize(stretches), F.lit(kept), F.col("repeats")
+        row_bytes, rows = _ROW_BYTES + _column_bytes(stored.drop("ticks")), F.col("samples") + repeats
+        measured = stored.agg(
+            F.max(repeats).alias("most_repeats"),
+            F.count_if(kept).alias("stretch_count"),
+            F.sum(F.when(kept, row_bytes)).alias("stretch_bytes"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(repeats > 0, rows)).alias("repeating_row_count"),
+        )
+        figures = {name: value or 0 for name, value in measured.first().asDict().items()}
+        repeating_slots = stored.where(repeats > 0).select(_slot(F.col("bucket")).alias("slot"))
+        return cls(_with_slot(samples), stored.where(kept), tuple(shared), repeating_slots, **figures)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -122,9 +134,12 @@ class Timeline:
     def rows(self, condition: Column | None = None) -> DataFrame:
         """The samples whose measures meet the condition, each once, with their labels."""
         stretches = self.stretches.withColumn("slot", _slot(F.col("bucket"))).drop("session_id")
+        samples = self._distinct_samples(condition)
+        join_shuffles = not (self.fits_broadcast or self.is_arranged or self._repeats_meet_in_join)
+        if join_shuffles and task_count(samples.sparkSession, self.row_count):
+            samples = self._by_slot(samples, self.row_count)
         return (
-            self._distinct_samples(condition)
-            .join(stretches.hint("broadcast" if self.fits_broadcast else "shuffle_hash"), ["slot", *self.shared])
+            samples.join(stretches.hint("broadcast" if self.fits_broadcast else "shuffle_hash"), ["slot", *self.shared])
             .where(_WITHIN_STRETCH)
             .drop("slot", *STRETCH_COLUMNS)
         )
@@ -172,7 +187,10 @@ class Timeline:
     def _arranged_samples(self) -> DataFrame:
         """The distinct samples, partitioned for the join with the stretches."""
         distinct = self._distinct_samples(None)
-        return distinct if self._repeats_meet_in_join else distinct.repartition("slot", *self.shared)
+        return distinct if self._repeats_meet_in_join else self._by_slot(distinct, self.row_count)
+
+    def _by_slot(self, samples: DataFrame, row_count: int) -> DataFrame:
+        return in_bounded_tasks(samples, row_count, "slot", *self.shared)
 
     @property
     def _repeats_meet_in_join(self) -> bool:
@@ -188,10 +206,12 @@ class Timeline:
         if self.fits_broadcast:
             # Only the rows of buckets with repeats are shuffled.
             repeating = F.broadcast(self.repeating_slots)
-            repeated = samples.join(repeating, "slot", "left_semi").dropDuplicates(identity)
-            return samples.join(repeating, "slot", "left_anti").union(repeated)
+            repeated = samples.join(repeating, "slot", "left_semi")
+            if self._repeats_meet_in_join:
+                repeated = self._by_slot(repeated, self.repeating_row_count)
+            return samples.join(repeating, "slot", "left_anti").union(repeated.dropDuplicates(identity))
         if self._repeats_meet_in_join:
-            samples = samples.repartition("slot", *self.shared)
+            samples = self._by_slot(samples, self.row_count)
         return samples.dropDuplicates(identity)
 
 
@@ -226,5 +246,5 @@ def without_floods(samples: DataFrame) -> DataFrame:
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Whole recordings with every repeated sample counted once."""
-    repeating = clock_buckets(samples).where("repeats > 0").select(*BUCKET, "repeats")
-    return Timeline.store(samples, repeating).unlabelled_rows()
+    buckets = clock_buckets(samples).select(*BUCKET, "samples", "repeats")
+    return Timeline.store(samples, buckets, kept=F.col("repeats") > 0).unlabelled_rows()

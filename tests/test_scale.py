@@ -1,11 +1,12 @@
 """The properties of the plans on which the library's scaling rests."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from gazelake.operators import timeline
+from gazelake.operators import groups, timeline
 from gazelake.operators.baselines import last_samples
 from gazelake.operators.groups import arranged_for_joins, join_groups, join_salted
 from gazelake.operators.upsampling import on_millisecond_clock
@@ -27,6 +28,23 @@ def test_labelling_shuffles_the_samples_once_and_never_by_session_alone(large_st
     assert not re.search("Window|Sort|Broadcast", plan)
 
 
+@pytest.mark.parametrize(("copies", "broadcast_limit"), [(2, "-1"), (1, "-1"), (2, "10m")])
+def test_more_samples_get_more_tasks_instead_of_larger_ones(spark, monkeypatch, copies, broadcast_limit):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 100)
+    session, times = spark.newSession(), range(0, 500_000, 500)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    study = study_of(session, map(sample, [*times] * copies), [logged(0, stimulus=100_000)])
+    placed = study.stimulus_rows().select("timestamp_ms", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.timestamp_ms for row in placed) == [time for time in times if time >= 100_000]
+    assert max(Counter(row.task for row in placed).values()) * copies < 150
+    assert study.timeline.row_count >= len(times) * copies
+
+
+def test_tasks_grow_only_up_to_a_bound_to_spare_the_senders_a_sort(spark):
+    counts = [groups.task_count(spark, rows) for rows in (0, 10**8, 6 * 10**8, 10**10, 10**11)]
+    assert counts == [None, 200, 200, 2500, 25_000]
+
+
 def test_several_passes_share_one_shuffle_and_leave_nothing_cached(large_study):
     with large_study.for_several_passes() as shared:
         counts = shared.block_counts()
