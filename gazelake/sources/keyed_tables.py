@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gazelake.operators.groups import join_groups
+from gazelake.operators.groups import join_groups, task_count
 from gazelake.sources.outputs import Output, Version
 
 # A hash of its key gives each row one of these spots, and ranges of spots form the shelves. Existing outputs depend
@@ -59,6 +59,15 @@ class KeyedTable:
         saved = self._save(version, filed)
         return saved.where(~F.col("cleared")).drop(*_BOOKKEEPING)
 
+    def write_evenly(self, version: Version, rows: DataFrame) -> DataFrame:
+        """:meth:`write` for many rows with few to a key, so that no task has to sort a whole split of the input.
+
+        The rows are counted first. Each task gets one range of spots, and thus writes to hardly more than one shelf.
+        """
+        if tasks := task_count(version.spark, rows.count()):
+            rows = rows.repartitionById(tasks, (self._spot() / SPOTS * tasks).cast("int"))
+        return self.write(version, rows)
+
     def read(self) -> DataFrame:
         """The whole table as of the last complete version, even if a writer finishes another meanwhile."""
         return self._current(self.output.require_versions()).where(~F.col("cleared")).drop(*_BOOKKEEPING)

@@ -49,7 +49,7 @@ class EpochTable(StreamJob):
         return clean_samples(rows).select(*SAMPLE, *gaze_and_pupil())
 
     def update(self, batch: DataFrame, version: Version) -> None:
-        arrived = self._samples.write(version, with_chunk(batch))
+        arrived = self._samples.write_evenly(version, with_chunk(batch))
         timeline, sessions = self._realigned(arrived, version)
         changed = self._changed_trials(timeline, sessions, version)
         timeline = replace(timeline, stretches=join_groups(timeline.stretches, changed, TRIAL, "left_semi"))
@@ -147,7 +147,7 @@ class LabelledSamples(StreamJob):
     def update(self, batch: DataFrame, version: Version) -> None:
         new_samples, new_log = side_by_side(
             version.spark,
-            lambda: self._samples.write(version, with_chunk(batch.dropna(subset="sample").select("sample.*"))),
+            lambda: self._samples.write_evenly(version, with_chunk(batch.dropna(subset="sample").select("sample.*"))),
             lambda: self._trial_log.write(version, batch.dropna(subset="log_row").select("log_row.*")),
         )
         minutes = self._minutes.write(version, new_samples.select(*MINUTE).distinct())
