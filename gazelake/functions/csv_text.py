@@ -44,11 +44,16 @@ def _unquote(field: Column) -> Column:
 def join_fields(cells: Column) -> Column:
     """A record of an array of texts, with quotes where they are needed and ``NA`` for null."""
 
+    def needs_quotes(text: Column) -> Column:
+        return text.rlike('[",\r\n]')
+
     def field(cell: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
+        return F.when(needs_quotes(cell), quoted).otherwise(cell)
 
-    return F.array_join(F.transform(cells, field), ",", "NA")
+    # Most records need no quotes, and one look at the whole record is far cheaper than one at each cell.
+    fields = F.when(needs_quotes(F.array_join(cells, "")), F.transform(cells, field)).otherwise(cells)
+    return F.array_join(fields, ",", "NA")
 
 
 def unpadded(cell: Column) -> Column:

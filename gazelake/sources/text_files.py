@@ -6,8 +6,8 @@ They are then renamed into place. A reader thus sees a file whole or not at all,
 
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -40,10 +40,10 @@ def write_text_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         taken = FileTree(spark, root).files().withColumn("tagged", tagged)
         moves = files.join(staged, "file_id").join(taken, "file", "left")
         moves = materialize(moves.withColumn("file", F.coalesce("tagged", "file")))
-        waiting = moves.select("staged", "file").toLocalIterator()
+        waiting, move = moves.select("staged", "file").toLocalIterator(), _mover(spark, staging)
         with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
             while some := list(islice(waiting, _RENAMES_AT_ONCE)):
-                list(pool.map(partial(_move_into_place, spark), some))
+                list(pool.map(move, some))
         return moves.select(files.columns)
     finally:
         file_system, folder = hadoop_path(spark, staging)
@@ -62,13 +62,20 @@ def common_folder(files: DataFrame) -> str | None:
     return first and os.path.commonprefix([first, last]).rpartition("/")[0]
 
 
-def _move_into_place(spark: SparkSession, move: Row) -> None:
-    file_system, target = hadoop_path(spark, move.file)
-    if move.file.startswith("file:"):
+def _mover(spark: SparkSession, staging: str) -> Callable[[Row], None]:
+    """A function that renames a ``staged`` file into place. Calls into the JVM are slow, so what all files share
+    is looked up only once."""
+    file_system, path = hadoop_path(spark, staging)[0], spark._jvm.org.apache.hadoop.fs.Path
+    if staging.startswith("file:"):
         # This leaves the checksum file behind, which would make the file unreadable once somebody edits it.
         file_system = file_system.getRawFileSystem()
-    if file_system.exists(target):
-        raise FileExistsError(f"{move.file} is in the way")
-    file_system.mkdirs(target.getParent())
-    if not file_system.rename(hadoop_path(spark, move.staged)[1], target):
-        raise OSError(f"could not move a finished file to {move.file}")
+
+    def move_into_place(move: Row) -> None:
+        target = path(move.file)
+        if file_system.exists(target):
+            raise FileExistsError(f"{move.file} is in the way")
+        file_system.mkdirs(target.getParent())
+        if not file_system.rename(path(move.staged), target):
+            raise OSError(f"could not move a finished file to {move.file}")
+
+    return move_into_place
