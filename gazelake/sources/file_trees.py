@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import re
+import threading
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gazelake.operators.groups import join_groups
-from gazelake.scratch import hadoop_path, materialize
+from gazelake.scratch import hadoop_path, materialize, session_settings
 
 SPLIT = ["file", "split"]
 
+# Spark would list each folder in a task of its own, whose report to the driver is far longer than the list.
+_LISTING_TASKS, _LISTING_TASKS_PER_CORE = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 2
+# That setting is the whole session's, so listings take turns.
+_listing = threading.Lock()
+
 
 class AmbiguousParticipantError(ValueError):
     """Files in different places claim one participant id."""
@@ -74,7 +80,9 @@ class FileTree:
         names = "*" if files.isFile(location) else self.name_pattern
         given = {name: value for name, value in options.items() if value is not None}
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=names, **given)
-        return reader.load(literally(self.root), source)
+        tasks = _LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        with _listing, session_settings(self.spark, {_LISTING_TASKS: str(tasks)}):
+            return reader.load(literally(self.root), source)
 
     def _by_file(self, scan: DataFrame, *columns: Column) -> DataFrame:
         return scan.select(_plain_path("_metadata.file_path"), *columns).where(self.condition)
