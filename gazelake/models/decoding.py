@@ -76,7 +76,10 @@ def _fit(trials: DataFrame) -> PipelineModel | None:
     if trials.select("is_old").distinct().count() < 2:
         return None
     stages = [VectorAssembler(inputCols=list(_FEATURES), outputCol="features"), LogisticRegression(regParam=0.05)]
-    return Pipeline(stages=stages).fit(trials.withColumn("label", F.col("is_old").cast("double")))
+    model = Pipeline(stages=stages).fit(trials.withColumn("label", F.col("is_old").cast("double")))
+    # The training summary holds the session, which cannot be sent to tasks once it has run an Observation.
+    model.stages[-1]._java_obj.setSummary(trials.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def area_under_curve(scores: DataFrame) -> DataFrame:
