@@ -16,6 +16,7 @@ from gazelake.llm.arrays import (
     binary_column,
     eight_byte_words,
     flat_bytes,
+    list_column,
     offsets_of,
     ranges,
     run_offsets,
@@ -23,12 +24,14 @@ from gazelake.llm.arrays import (
 )
 
 ANCHOR_FIGURES = {"documents": ("int", np.add), "occurrences": ("int", np.add), "home": ("int", np.minimum)}
-# A passage without its bytes: where it lies among the texts of its shard, laid end to end.
-EXTENT_SCHEMA = "shard int, position long, size long, home long, spread boolean"
-PASSAGE_SCHEMA = "doc_id long, row_key long, start long, content binary, home long, spread boolean"
+# The bytes of overlapping passages, once, and where each passage lies among them.
+_EXTENTS = "array<struct<offset:int,size:int,home:long,spread:boolean>>"
+EXCERPT_SCHEMA = f"doc_id long, row_key long, start long, excerpt binary, extents {_EXTENTS}"
 
 # A home stands for this many windows of one document, so that a long document has many.
 _HOME_WINDOWS = 4096
+# The passages of an excerpt start within this many bytes, so that a long document makes no long row.
+_EXCERPT_BYTES = 2048
 # Anchors are computed for this many windows at a time, which keeps the work in the processor's cache.
 _STRIP = 32768
 
@@ -72,7 +75,7 @@ class AnchorTally:
         return self._hashes >> 32, pa.record_batch({"key": self._hashes.astype(np.int32), **figures})
 
     def finish(self, totals: Mapping[str, np.ndarray]) -> pa.Table:
-        """The extents of the passages: the longest stretches of windows with shared anchors that go to one home."""
+        """Excerpts with the passages: the longest stretches of windows with shared anchors that go to one home."""
         shared = np.flatnonzero(totals["documents"][self._codes] > 1)
         codes, starts, ends, rows = self._codes[shared], self._starts[shared], self._ends[shared], self._rows[shared]
         # Powers of two, so that neighbouring anchors with slightly different counts mostly agree.
@@ -82,13 +85,23 @@ class AnchorTally:
 
         runs = run_offsets(shared - np.arange(len(shared)), rows, home, spread)
         first, last = runs[:-1], runs[1:] - 1
+        return self._excerpts(rows[first], starts[first], ends[last] + self._length - 1, home[first], spread[first])
+
+    def _excerpts(
+        self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, home: np.ndarray, spread: np.ndarray
+    ) -> pa.Table:
+        """Join the passages that overlap or touch. They come in the order of the shard's texts, laid end to end."""
+        runs = run_offsets(rows, starts // _EXCERPT_BYTES, np.cumsum(starts > np.roll(ends, 1)))
+        rows, positions = rows[runs[:-1]], starts[runs[:-1]]
+        sizes, offsets = ends[runs[1:] - 1] - positions, starts - np.repeat(positions, np.diff(runs))
+        fields = [offsets.astype(np.int32), (ends - starts).astype(np.int32), home, spread]
         return pa.table(
             {
-                "shard": self._shard["shard"].take(rows[first]),
-                "position": starts[first],
-                "size": ends[last] - starts[first] + self._length - 1,
-                "home": home[first],
-                "spread": spread[first],
+                "doc_id": self._shard["doc_id"].take(rows),
+                "row_key": self._shard["row_key"].take(rows),
+                "start": positions - self._offsets[rows],
+                "excerpt": binary_column(self._data[ranges(positions, sizes)], offsets_of(sizes)),
+                "extents": list_column(pa.StructArray.from_arrays(fields, ["offset", "size", "home", "spread"]), runs),
             }
         )
 
@@ -99,23 +112,6 @@ def shared_totals(totals: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
     return {name: values * (totals["documents"] > 1) for name, values in needed.items()}
 
 
-def cut_passages(shard: pa.Table, extents: pa.Table) -> pa.Table:
-    """The passages at some of the extents that :class:`AnchorTally` found in this shard."""
-    data, offsets = flat_bytes(shard["text"])
-    positions, sizes = extents["position"].to_numpy(), extents["size"].to_numpy()
-    rows = np.searchsorted(offsets, positions, "right") - 1
-    return pa.table(
-        {
-            "doc_id": shard["doc_id"].take(rows),
-            "row_key": shard["row_key"].take(rows),
-            "start": positions - offsets[rows],
-            "content": binary_column(data[ranges(positions, sizes)], offsets_of(sizes)),
-            "home": extents["home"],
-            "spread": extents["spread"],
-        }
-    )
-
-
 def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions from which on the windows have another anchor, and those anchors."""
     gram = max(length // 2, 1)

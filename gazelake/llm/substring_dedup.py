@@ -5,8 +5,9 @@ neighbours with a long enough common prefix, and all but those of the earliest d
 frequent enough to be spread over several shards is left once in each. The shards' sorted lists of such windows
 are merged by binary search, after which only the earliest of all stays. Every decision compares the bytes.
 
-The larger a corpus, the more of it repeats, and its overlapping passages can outweigh the texts. So only their extents
-are stored. The passages are cut out and searched in waves, each of which frees its files before the next begins.
+The larger a corpus, the more of it repeats, and its overlapping passages can outweigh the texts. So they are stored as
+extents within excerpts, which share the overlaps. The passages are cut out of those and searched in waves, each of
+which frees its files before the next begins. No wave reads or shuffles the texts.
 """
 
 import math
@@ -31,19 +32,12 @@ from gazelake.llm.arrays import (
     run_offsets,
     scramble,
 )
-from gazelake.llm.corpus import MIB, Shards, grouped_evenly, id_and_text, in_stable_order, map_texts, row_key, workspace
-from gazelake.llm.passages import (
-    ANCHOR_FIGURES,
-    EXTENT_SCHEMA,
-    PASSAGE_SCHEMA,
-    AnchorTally,
-    cut_passages,
-    shared_totals,
-)
+from gazelake.llm.corpus import MIB, Shards, grouped_evenly, id_and_text, map_texts, row_key, workspace
+from gazelake.llm.passages import ANCHOR_FIGURES, EXCERPT_SCHEMA, AnchorTally, shared_totals
 from gazelake.llm.routing import Routing
 from gazelake.llm.suffix_arrays import common_prefixes, merge_sorted, suffix_array
 from gazelake.llm.totals import with_corpus_totals
-from gazelake.scratch import materialize, scratch_scope
+from gazelake.scratch import materialize, scratch_scope, session_settings
 
 _ROW = ["doc_id", "row_key"]
 _SPANS = "array<struct<start:long,end:long>>"
@@ -56,7 +50,7 @@ _SHARDS_PER_GROUP = 8
 
 # What a passage weighs besides its bytes.
 _PASSAGE_BYTES = 64
-# A wave moves about as many bytes as the texts have, or as this many shards hold. Each wave reads the texts again,
+# A wave moves about as many bytes as the texts have, or as this many shards hold. Each wave reads all excerpts,
 # so beyond the largest number they grow instead.
 _LEAST_WAVE_SHARDS, _MOST_WAVES = 256, 8
 
@@ -80,50 +74,65 @@ def remove_repeated_substrings(
     texts = id_and_text(docs)
     with workspace(docs.sparkSession) as keep:
         shards, tally = Shards.of(texts, shard_bytes), partial(AnchorTally, length=length, crowd=crowd)
-        extents = materialize(with_corpus_totals(shards, tally, "int", ANCHOR_FIGURES, EXTENT_SCHEMA, shared_totals))
+        excerpts = with_corpus_totals(shards, tally, "int", ANCHOR_FIGURES, EXCERPT_SCHEMA, shared_totals)
+        # They are written while the shuffled texts and anchors still take up the disk.
+        with session_settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+            excerpts = materialize(excerpts)
         # A suffix array takes about four times as much memory per byte as the other steps.
         search_bytes, wave_bytes = max(shard_bytes // 4, 1), max(shards.count, _LEAST_WAVE_SHARDS) * shard_bytes
         found = []
-        for wave, size in _waves(_spread_if_overfull(extents, search_bytes), length, wave_bytes):
+        for wave, size in _waves(excerpts, length, search_bytes, wave_bytes):
             with scratch_scope() as keep_spans:
                 routing = Routing.among(max(1, math.ceil(size / search_bytes)))
-                found.append(keep_spans(_repeated_spans(_passages(shards, wave), length, routing)))
+                passages = _spread_if_overfull(_passages(wave), search_bytes).drop("size")
+                found.append(keep_spans(_repeated_spans(passages, length, routing)))
         spans = reduce(DataFrame.union, found)
         spans = keep(spans.groupBy(*_ROW).agg(F.flatten(F.collect_list("spans")).alias("spans")))
     marked = texts.select("*", row_key()).join(spans, _ROW, "left")
     return map_texts(marked, _cut_out, f"doc_id long, n_bytes long, removed {_SPANS}, remaining binary")
 
 
-def _whole_home() -> Column:
+def _whole_home(home: Column) -> Column:
     """A home without the number of its part. Equal windows agree in it even if they are spread."""
-    return F.col("home").bitwiseAND(-(2**32))
+    return home.bitwiseAND(-(2**32))
 
 
 def _spread_if_overfull(extents: DataFrame, shard_bytes: int) -> DataFrame:
     """Reunite the parts of every home that one shard can hold, because merging costs a whole record per window."""
-    loads = extents.where("spread").groupBy(_whole_home().alias("overfull")).agg(F.sum("size").alias("load"))
+    whole_home = _whole_home(F.col("home"))
+    loads = extents.where("spread").groupBy(whole_home.alias("overfull")).agg(F.sum("size").alias("load"))
     overfull = materialize(loads.where(F.col("load") > shard_bytes).select("overfull"))
-    marked = extents.where("spread").join(overfull, _whole_home() == F.col("overfull"), "left")
+    marked = extents.where("spread").join(overfull, whole_home == F.col("overfull"), "left")
     spread = F.col("overfull").isNotNull()
-    revised = marked.withColumns({"home": F.when(spread, F.col("home")).otherwise(_whole_home()), "spread": spread})
+    revised = marked.withColumns({"home": F.when(spread, F.col("home")).otherwise(whole_home), "spread": spread})
     return extents.where("NOT spread").unionByName(revised.drop("overfull"))
 
 
-def _waves(extents: DataFrame, length: int, wave_bytes: int) -> Iterator[tuple[DataFrame, int]]:
-    """All extents, in waves that keep equal windows together, each with the weight of its passages."""
-    weight = F.col("size") + _PASSAGE_BYTES
-    records = F.when(F.col("spread"), (F.col("size") - length + 1) * (length + _ORIGIN.itemsize)).otherwise(0)
-    moved = extents.agg(F.sum(weight + records)).first()[0] or 1
+def _waves(excerpts: DataFrame, length: int, shard_bytes: int, wave_bytes: int) -> Iterator[tuple[DataFrame, int]]:
+    """For each wave the excerpts with just its extents, and the weight of its passages. Equal windows share a wave."""
+    extents, weight = excerpts.select(F.inline("extents")), F.col("size").cast("long") + _PASSAGE_BYTES
+    homes = extents.groupBy("spread", F.when(F.col("spread"), _whole_home(F.col("home")))).agg(
+        F.sum(weight).alias("weight"), F.sum("size").alias("load"), F.sum(F.col("size") - length + 1).alias("windows")
+    )
+    is_overfull = F.col("spread") & (F.col("load") > shard_bytes)
+    records = F.when(is_overfull, F.col("windows") * (length + _ORIGIN.itemsize)).otherwise(0)
+    moved = homes.agg(F.sum(F.col("weight") + records)).first()[0] or 1
     count = min(math.ceil(moved / wave_bytes), _MOST_WAVES)
-    wave = F.pmod(F.hash(_whole_home()), F.lit(count))
-    for number, size in sorted(extents.groupBy(wave).agg(F.sum(weight)).collect()) or [(0, 0)]:
-        yield extents.where(wave == number), size
+
+    def wave_of(home: Column) -> Column:
+        return F.pmod(F.hash(_whole_home(home)), F.lit(count))
+
+    def wave(number: int) -> DataFrame:
+        return excerpts.withColumn("extents", F.filter("extents", lambda extent: wave_of(extent["home"]) == number))
+
+    for number, size in sorted(extents.groupBy(wave_of(F.col("home"))).agg(F.sum(weight)).collect()) or [(0, 0)]:
+        yield wave(number), size
 
 
-def _passages(shards: Shards, extents: DataFrame) -> DataFrame:
-    texts, wanted = (grouped_evenly(rows, "shard", shards.count) for rows in (shards.rows, extents))
-    paired = texts.cogroup(wanted)
-    return paired.applyInArrow(lambda shard, own: cut_passages(in_stable_order(shard), own), PASSAGE_SCHEMA)
+def _passages(excerpts: DataFrame) -> DataFrame:
+    start, content = F.col("start") + F.col("offset"), F.substring("excerpt", F.col("offset") + 1, F.col("size"))
+    extents = excerpts.select(*_ROW, "start", "excerpt", F.inline("extents"))
+    return extents.select(*_ROW, start.alias("start"), content.alias("content"), "size", "home", "spread")
 
 
 def _repeated_spans(passages: DataFrame, length: int, routing: Routing) -> DataFrame:

@@ -87,6 +87,33 @@ def test_passages_that_outweigh_the_texts_go_in_waves_that_free_their_tables(spa
     assert len(standing) > 1 and not any(standing)
 
 
+def test_more_waves_do_not_read_the_texts_more_often(spark, monkeypatch):
+    rows_read, waves, excerpt_bytes = spark.sparkContext.accumulator(0), [], []
+    materialize = substring_dedup.materialize
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def watching(table):
+        saved = materialize(table)
+        waves.append("windows" in table.columns)
+        if "excerpt" in table.columns:
+            excerpt_bytes.extend(len(row.excerpt) for row in saved.collect())
+        return saved
+
+    monkeypatch.setattr(substring_dedup, "materialize", watching)
+    monkeypatch.setattr(substring_dedup, "_LEAST_WAVE_SHARDS", 1)
+    draw, sentences = random.Random(0), [prose(seed, 16) for seed in range(40)]
+    rows = [(number, " ".join(draw.choices(sentences, k=6 if number else 90))) for number in range(80)]
+    docs = documents(spark, rows)
+    assert removal(docs.mapInArrow(counting, docs.schema), shard_bytes=16_000) == bag(plain_removal(rows, 50))
+    # To size the shards, to find the passages, and to cut the repeats out.
+    assert sum(waves) > 1 and rows_read.value == 3 * len(rows)
+    assert 0 < sum(excerpt_bytes) <= 1.03 * sum(len(text.encode()) for _, text in rows)
+
+
 def test_frequent_passages_stay_spread_only_if_they_overfill_a_shard(spark):
     light, heavy = -3 << 32, 5 << 32
     rows = [(60, light, True), (61, light + 1, True), (600, heavy, True), (601, heavy + 1, True), (70, heavy, False)]
