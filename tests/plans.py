@@ -10,6 +10,21 @@ def plan_of(rows: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString()).split("== Initial Plan ==")[0]
 
 
+def rows_out_of(rows: DataFrame, pattern: str) -> list[int]:
+    """How many rows each operator gave whose description has the pattern, once the rows have been collected."""
+    waiting, counts = [rows._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif re.search(pattern, node.simpleString(100)):
+            counts.append(node.longMetric("numOutputRows").value())
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+    return counts
+
+
 def exchanges_below_scans(plan: str, measure: str) -> list[str]:
     """The keys of every exchange that rows with the measure pass between their scan and their first aggregate."""
     lines, found = plan.splitlines(), []

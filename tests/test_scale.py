@@ -14,7 +14,7 @@ from gazelake.plans.reports import quality_report
 from gazelake.plans.study import Study
 from gazelake.queries import catalogue
 from tests.building import logged, sample, study_of, table, values
-from tests.plans import exchanges_below_scans, plan_of
+from tests.plans import exchanges_below_scans, plan_of, rows_out_of
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,24 @@ def test_more_samples_get_more_tasks_instead_of_larger_ones(spark, monkeypatch,
     assert study.timeline.row_count >= len(times) * copies
 
 
+def _one_second_twice(spark):
+    """A session that can broadcast a few slots but not the stretches, and times of which only the first two repeat."""
+    session, times = spark.newSession(), [*range(0, 200_000, 500)]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    return session, times, times + times[:2]
+
+
+@pytest.mark.parametrize(
+    "stage", [Study.stimulus_rows, Study.normalized, lambda study: study.timeline.unlabelled_rows()]
+)
+def test_only_buckets_with_repeats_are_held_although_the_stretches_are_shuffled(spark, stage):
+    session, times, repeated = _one_second_twice(spark)
+    study = study_of(session, map(sample, repeated), [logged(0, stimulus=0)])
+    rows = stage(study)
+    assert sorted(row.timestamp_ms for row in rows.collect()) == times and not study.timeline.fits_broadcast
+    assert set(rows_out_of(rows, r"Aggregate\(keys?=\[slot\S* session_id\S* timestamp_ms")) == {3}
+
+
 def test_tasks_grow_only_up_to_a_bound_to_spare_the_senders_a_sort(spark):
     counts = [groups.task_count(spark, rows) for rows in (0, 10**8, 6 * 10**8, 10**10, 10**11)]
     assert counts == [None, 200, 200, 2500, 25_000]
