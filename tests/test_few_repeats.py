@@ -28,6 +28,7 @@ def _write_study(folder, repeated_times) -> str:
     [
         "approx_pupil_quantiles",
         "stream_gaze_map",
+        "resume_study_run",
     ],
 )
 def test_repeats_count_once_and_only_their_buckets_are_compared(spark, tmp_path, monkeypatch, query):
