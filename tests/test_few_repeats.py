@@ -29,6 +29,7 @@ def _write_study(folder, repeated_times) -> str:
         "approx_pupil_quantiles",
         "stream_gaze_map",
         "resume_study_run",
+        "align_samples_asof",
     ],
 )
 def test_repeats_count_once_and_only_their_buckets_are_compared(spark, tmp_path, monkeypatch, query):
