@@ -31,6 +31,7 @@ def _write_study(folder, repeated_times) -> str:
         "resume_study_run",
         "align_samples_asof",
         "interest_area_dwell",
+        "hex_pupil_raw",
     ],
 )
 def test_repeats_count_once_and_only_their_buckets_are_compared(spark, tmp_path, monkeypatch, query):
