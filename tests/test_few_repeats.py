@@ -32,6 +32,7 @@ def _write_study(folder, repeated_times) -> str:
         "align_samples_asof",
         "interest_area_dwell",
         "hex_pupil_raw",
+        "hex_density_stimulus",
     ],
 )
 def test_repeats_count_once_and_only_their_buckets_are_compared(spark, tmp_path, monkeypatch, query):
