@@ -148,9 +148,13 @@ class Timeline:
             .drop("slot", *STRETCH_COLUMNS)
         )
 
-    def unlabelled_rows(self) -> DataFrame:
-        """All samples, each once, whether or not a stretch holds them."""
-        return self._distinct_samples(None).drop("slot")
+    def unlabelled_rows(self, for_sorting: bool = False) -> DataFrame:
+        """All samples, each once, whether or not a stretch holds them.
+
+        They may be left in the splits of the input. ``for_sorting``, many are dealt to smaller tasks than those.
+        """
+        is_dealt = for_sorting and task_count(self.samples.sparkSession, self.row_count)
+        return (self._arranged_samples() if is_dealt else self._distinct_samples(None)).drop("slot")
 
     def shuffled_once(self, columns: Sequence[str] | None = None, condition: Column | None = None) -> Timeline:
         """The timeline for one query that reads the samples in several places, which then share one exchange.

@@ -96,11 +96,11 @@ class SeenSamples:
     def __init__(self, job: StreamJob) -> None:
         self._ticks = job.table("seen", MINUTE, accumulates=True)
 
-    def admit(self, samples: DataFrame, version: Version) -> DataFrame:
-        """Record the samples of a batch, and return those that are new, each once."""
+    def admit(self, samples: DataFrame, version: Version, for_sorting: bool = False) -> DataFrame:
+        """Record the samples of a batch, and return those that are new, each once; ``for_sorting``, in small tasks."""
         timeline = Timeline.of(samples)
         arrived = self._ticks.write(version, with_chunk(timeline.stretches.select(*BUCKET, "ticks"), "bucket"))
         earlier = self._ticks.lookup(arrived, arrived.schema).join(arrived, BUCKET, "left_semi")
         offsets = earlier.withColumn("offset", F.explode(tick_offsets(F.col("ticks.words"))))
         seen = offsets.select("session_id", (F.col("bucket") + F.col("offset")).alias("timestamp_ms"))
-        return timeline.unlabelled_rows().join(seen, seen.columns, "left_anti")
+        return timeline.unlabelled_rows(for_sorting).join(seen, seen.columns, "left_anti")

@@ -36,7 +36,7 @@ class SampleStore(StreamJob):
         return clean_samples(rows)
 
     def update(self, batch: DataFrame, version: Version) -> None:
-        self._samples.write(version, self._seen.admit(batch, version))
+        self._samples.write(version, self._seen.admit(batch, version, for_sorting=True))
 
     def result(self) -> DataFrame:
         return self._samples.read()

@@ -33,6 +33,7 @@ def _write_study(folder, repeated_times) -> str:
         "interest_area_dwell",
         "hex_pupil_raw",
         "hex_density_stimulus",
+        "stream_sample_store",
     ],
 )
 def test_repeats_count_once_and_only_their_buckets_are_compared(spark, tmp_path, monkeypatch, query):

@@ -13,6 +13,7 @@ from gazelake.operators.upsampling import on_millisecond_clock
 from gazelake.plans.reports import quality_report
 from gazelake.plans.study import Study
 from gazelake.queries import catalogue
+from gazelake.streaming.monitoring import SampleStore
 from tests.building import logged, sample, study_of, table, values
 from tests.plans import exchanges_below_scans, plan_of, rows_out_of
 
@@ -58,6 +59,15 @@ def test_only_buckets_with_repeats_are_held_although_the_stretches_are_shuffled(
     assert set(rows_out_of(rows, r"Aggregate\(keys?=\[slot\S* session_id\S* timestamp_ms")) == {3}
 
 
+def test_the_sample_store_sorts_a_large_split_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 50)
+    _, times, repeated = _one_second_twice(spark)
+    store = SampleStore(spark, str(tmp_path))
+    store.process(table(spark, "gaze_samples", map(sample, repeated)).coalesce(1), batch_id=0)
+    assert values(store.result(), "timestamp_ms") == [(time,) for time in times]
+    assert max(size for _, size in store.result().groupBy(F.input_file_name()).count().collect()) < 100
+
+
 def test_tasks_grow_only_up_to_a_bound_to_spare_the_senders_a_sort(spark):
     counts = [groups.task_count(spark, rows) for rows in (0, 10**8, 6 * 10**8, 10**10, 10**11)]
     assert counts == [None, 200, 200, 2500, 25_000]
