@@ -35,6 +35,7 @@ def _write_study(folder, repeated_times) -> str:
         "hex_density_stimulus",
         "stream_sample_store",
         "hex_density_screen",
+        "calibration_offset",
     ],
 )
 def test_repeats_count_once_and_only_their_buckets_are_compared(spark, tmp_path, monkeypatch, query):
