@@ -37,6 +37,7 @@ def _write_study(folder, repeated_times) -> str:
         "hex_density_screen",
         "calibration_offset",
         "gaze_in_region_pct",
+        "block_coverage",
     ],
 )
 def test_repeats_count_once_and_only_their_buckets_are_compared(spark, tmp_path, monkeypatch, query):
