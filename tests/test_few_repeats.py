@@ -39,6 +39,7 @@ def _write_study(folder, repeated_times) -> str:
         "gaze_in_region_pct",
         "block_coverage",
         "fixation_baseline",
+        "baseline_panels",
     ],
 )
 def test_repeats_count_once_and_only_their_buckets_are_compared(spark, tmp_path, monkeypatch, query):
