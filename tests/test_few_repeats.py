@@ -40,6 +40,7 @@ def _write_study(folder, repeated_times) -> str:
         "block_coverage",
         "fixation_baseline",
         "baseline_panels",
+        "baseline_drift",
     ],
 )
 def test_repeats_count_once_and_only_their_buckets_are_compared(spark, tmp_path, monkeypatch, query):
