@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazelake.functions.statistics import varies
-from gazelake.operators.groups import split_by_size
+from gazelake.operators.groups import split_by_size, task_count
 from gazelake.operators.sequences import running_count
-from gazelake.scratch import materialize
+from gazelake.scratch import materialize, session_settings
 
 Position = Callable[[Column], Column]
 
@@ -22,6 +22,9 @@ MAX_VALUES_PER_TASK = 200_000
 _SLICES_PER_OCTAVE_AND_PARTITION = 32
 _SMALLEST_EXPONENT = -1075
 
+# A count takes about ten times as many bytes in a task's hash table as in the shuffle by which Spark sizes the task.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def quantile(probability: float) -> Position:
     """Where the interpolated quantile stands among n sorted values, counting from 1."""
@@ -40,7 +43,13 @@ def upper_hinge(n: Column) -> Column:
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
     """A stored table of how often each ``value`` occurs in each group, in ``count``. Null counts as a value."""
     value = F.col(value) if isinstance(value, str) else value
-    return materialize(rows.groupBy(*keys, value.alias("value")).count())
+    return stored_counts(rows.groupBy(*keys, value.alias("value")).count())
+
+
+def stored_counts(counts: DataFrame) -> DataFrame:
+    """Store an aggregate that may have nearly as many groups as its input has rows, adding it up in small tasks."""
+    with session_settings(counts.sparkSession, _SMALL_TASKS):
+        return materialize(counts)
 
 
 def describe(counts: DataFrame, keys: Sequence[str], **positions: Position) -> DataFrame:
@@ -50,6 +59,8 @@ def describe(counts: DataFrame, keys: Sequence[str], **positions: Position) -> D
     skipped. Values must be finite and keys not null.
     """
     small, large = split_by_size(counts, keys, MAX_VALUES_PER_TASK)
+    if tasks := task_count(counts.sparkSession, counts.count()):
+        small = small.repartition(tasks, *keys)
     described = _describe_ranked(_rank_whole(small, keys), keys, positions)
     if large is None:
         return described

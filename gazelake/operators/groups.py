@@ -15,6 +15,9 @@ ROWS_PER_TASK = 500_000
 # Beyond 200 receivers, every sender of a shuffle sorts its whole output. Tasks may grow eightfold to put that off.
 _UNSORTED_RECEIVERS, _MOST_GROWTH = 200, 8
 
+# Groups are pooled by hash into this many counters, which take a task a few megabytes however many groups there are.
+_SIZE_POOLS = 2**16
+
 
 def task_count(spark: SparkSession, row_count: int) -> int | None:
     """How many tasks should share that many rows; ``None`` if they are so few that Spark may decide.
@@ -99,12 +102,16 @@ def arranged_for_joins(
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups with at most ``limit`` rows, and those of the larger groups if there are any.
 
-    The sizes are counted right away, so ``rows`` should be a stored table.
+    The sizes are counted right away, so ``rows`` should be a stored table. A group is no larger than its pool,
+    so only the groups in pools above the limit are counted one by one.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    pool, is_large = F.pmod(F.xxhash64(*keys), F.lit(_SIZE_POOLS)), F.col("count") > limit
+    full_pools = [number for number, _ in rows.groupBy(pool).count().where(is_large).collect()]
+    if not full_pools:
+        return rows, None
+    large = materialize(rows.where(pool.isin(full_pools)).groupBy(*keys).count().where(is_large).select(*keys))
     if large.isEmpty():
         return rows, None
-    large = materialize(large)
     return join_groups(rows, large, keys, "left_anti"), join_groups(rows, large, keys, "left_semi")
 
 
