@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazelake.functions.gaze import gaze, is_tracked
-from gazelake.operators.distributions import describe
+from gazelake.operators.distributions import describe, stored_counts
 from gazelake.operators.sequences import nearest_values, with_chunk
 from gazelake.schemas import TRIAL
 from gazelake.scratch import materialize
@@ -26,7 +26,7 @@ def area_dwell(rows: DataFrame, baselines: DataFrame, areas: DataFrame) -> DataF
     showings = rows.groupBy(_SHOWING).agg(
         F.count_if(is_tracked()).alias("tracked"), F.min("timestamp_ms").alias("onset_ms")
     )
-    sizes = materialize(
+    sizes = stored_counts(
         _hits(rows, areas)
         .groupBy(*visit, F.col("comb_pupil_size").alias("value"))
         .agg(F.count("*").alias("count"), F.min("timestamp_ms").alias("entered_ms"))
