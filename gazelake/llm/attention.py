@@ -6,9 +6,10 @@ Entropy Training", 2001). Both steps see the context, and together they sum to o
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,15 @@ from gazelake.llm.arrays import offsets_of, owners, ranges, run_offsets
 _BITS, _MOST_BITS = math.log2(math.e), 58.0
 _WARM_UP_STEPS = 20
 
+# This many parameters stay in the processor's cache with their gradient and both of its averages.
+_PARAMETERS_PER_BLOCK = 2**15
+
+# BLAS multiplies about this many narrow rows as they lie. Of more, it first makes a packed copy.
+_ROWS_PER_PRODUCT = 1500
+
+# Scoring sorts this many batches by class at once, so that every class has many positions to a call.
+_BATCHES_PER_SORT = 16
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -62,7 +72,7 @@ class Vocabulary:
         self.frequencies = uses / uses.sum()
         roots = np.sqrt(self.frequencies)
         self.class_offsets = run_offsets(np.floor(np.cumsum(roots) - roots))
-        self.class_of = owners(np.diff(self.class_offsets)).astype(np.int16)
+        self.class_of = owners(np.diff(self.class_offsets)).astype(np.min_scalar_type(len(self.class_offsets)))
 
 
 class Weights(NamedTuple):
@@ -125,6 +135,7 @@ class AttentionModel:
         start.to_row[:, -1] = np.log(frequencies / class_frequencies[class_of])
         distances = np.arange(shape.overlap, shape.context)[:, None] - np.arange(shape.context)
         self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
+        self._veil = np.where(self._visible, 0, -np.inf).astype(np.float32)
         self._embedding_pairs = np.arange(start.embedding.size // 2).reshape(len(frequencies), -1)
 
     def weights(self, parameters: np.ndarray | None = None) -> Weights:
@@ -132,16 +143,19 @@ class AttentionModel:
         parts = zip(pairwise(self._borders), self._shapes)
         return Weights(*[flat[first:end].reshape(shape) for (first, end), shape in parts])
 
-    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 512) -> np.ndarray:
+    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch_windows: int = 256) -> np.ndarray:
         """The log10 probability of each text, its end included. Each id is predicted in exactly one window."""
         weights, totals = self.weights(), np.zeros(len(offsets) - 1)
-        for windows in self.windows(ids, offsets, batch_windows):
-            order, targets, steps = self._by_class(windows)
-            hidden = self._forward(windows.inputs, weights).hidden.take(order, axis=0)
-            probabilities = 1 / self.vocabulary.ids_per_row.take(targets)
-            for softmax, output in zip(steps, (weights.to_class, weights.to_row)):
-                probabilities *= softmax.probabilities(hidden, output)
-            np.add.at(totals, windows.text.take(order // self.shape.stride), np.log10(probabilities))
+        predictor, stride = _Predictor(weights, self.vocabulary), self.shape.stride
+        for windows in self.windows(ids, offsets, batch_windows * _BATCHES_PER_SORT):
+            hidden = np.empty((windows.counted.size, self.shape.width), np.float32)
+            for first, end in pairwise([*range(0, len(windows.text), batch_windows), len(windows.text)]):
+                hidden[first * stride : end * stride] = self._forward(windows.inputs[first:end], weights).hidden
+            (order, targets, class_offsets), logs = self._by_class(windows), np.zeros(len(hidden))
+            for number, (first, end) in enumerate(pairwise(class_offsets.tolist())):
+                for own in _pieces(first, end):
+                    logs[order[own]] = predictor.log10(hidden.take(order[own], axis=0), number, targets[own])
+            np.add.at(totals, windows.text, _row_sums(logs.reshape(windows.counted.shape)))
         return totals
 
     def trained_on(
@@ -153,22 +167,26 @@ class AttentionModel:
         """
         # An unpickled array brings its own dtype object, with which ``ufunc.at`` is twenty times slower.
         parameters = self.parameters.copy().view(np.float32)
-        mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+        embedding, row_of = self.weights(parameters).embedding, self.vocabulary.row_of
+        # The embeddings that these texts never read have no gradient. They are put first, and the steps pass them by.
+        is_read = np.zeros(len(embedding), bool)
+        is_read[row_of[np.append(np.flatnonzero(np.bincount(ids)), self.end_id)]] = True
+        order = is_read.argsort(kind="stable")
+        embedding[:], place = embedding[order], order.argsort()
+        gradient, mean, square = np.zeros((3, len(parameters)), np.float32)
+        weights, into = self.weights(parameters), self.weights(gradient)
+        blocks = [
+            [vector[first : first + _PARAMETERS_PER_BLOCK] for vector in (parameters, gradient, mean, square)]
+            for first in range(np.count_nonzero(~is_read) * self.shape.width, len(parameters), _PARAMETERS_PER_BLOCK)
+        ]
         steps = math.ceil((np.diff(offsets) // self.shape.stride + 1).sum() / batch_windows)
         batches = self.windows(ids, offsets, batch_windows, shuffled=True)
         for step, (rate, windows) in enumerate(zip(np.linspace(*rates, steps, False).tolist(), batches), 1):
-            gradient = self.gradient(windows, parameters)
-            # The offset keeps the averages of rows that go unused from decaying into slow subnormal numbers.
-            gradient += 1e-15
-            mean *= 0.9
-            mean += gradient
-            square *= 0.99
-            square += np.square(gradient, out=gradient)
-            change = np.sqrt(square, out=gradient)
-            change += 1e-4
-            np.divide(mean, change, out=change)
-            change *= rate * min(1, step / _WARM_UP_STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            parameters -= change
+            self._fill_gradient(windows._replace(inputs=place.take(windows.inputs)), weights, into)
+            pace = rate * min(1, step / _WARM_UP_STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            for block in blocks:
+                _adam_step(*block, pace)
+        embedding[:] = embedding[place]
         return parameters
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray, batch: int, shuffled: bool = False) -> Iterator[Windows]:
@@ -189,50 +207,55 @@ class AttentionModel:
 
     def gradient(self, windows: Windows, parameters: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative natural log probability of the counted targets."""
-        gradient, width = np.zeros_like(parameters), self.shape.width
-        weights, into = self.weights(parameters), self.weights(gradient)
-        activations = self._forward(windows.inputs, weights)
+        gradient = np.zeros_like(parameters)
+        self._fill_gradient(windows, self.weights(parameters), self.weights(gradient))
+        return gradient
+
+    def _fill_gradient(self, windows: Windows, weights: Weights, into: Weights) -> None:
+        """``into`` must be zero. A result overwrites an array that has just had its last use, and is still cached."""
+        activations, width = self._forward(windows.inputs, weights), self.shape.width
         read, read_across, current, queries, attention, mixed, attended, active, hidden = activations
         d_hidden = self._prediction_gradient(windows, hidden, weights, into)
 
         d_active = d_hidden @ weights.contract.T.copy()
         d_active *= active > 0
         into.expand[:], into.contract[:] = attended.T @ d_active, active.T @ d_hidden
-        d_attended = d_active @ weights.expand.T.copy()
+        d_attended = np.matmul(d_active, weights.expand.T.copy(), out=attended)
         d_attended += d_hidden
 
-        d_mixed = (d_attended @ weights.value.T.copy()).reshape(queries.shape)
+        d_mixed = np.matmul(d_attended, weights.value.T.copy(), out=d_hidden).reshape(queries.shape)
+        into.value[:] = mixed.T @ d_attended
+        mixed *= d_mixed.reshape(mixed.shape)
         d_scores = d_mixed @ read_across
-        d_scores -= _row_sums(d_mixed * mixed.reshape(queries.shape))
+        d_scores -= _spread(_row_sums(mixed), d_scores.shape)
         d_scores *= attention
-        d_queries = (d_scores @ read).reshape(-1, width)
-        d_read = attention.transpose(0, 2, 1) @ d_mixed
-        d_read += d_scores.transpose(0, 2, 1) @ queries
-        d_current = d_queries @ (weights.key @ weights.query.T * width**-0.5)
+        np.add.at(into.distance, self._distances.ravel(), d_scores.sum(axis=0).ravel())
+        d_read = np.matmul(attention.transpose(0, 2, 1), d_mixed, out=read_across.reshape(read.shape))
+        d_queries = np.matmul(d_scores, read, out=d_mixed).reshape(-1, width)
+        d_read += np.matmul(d_scores.transpose(0, 2, 1), queries, out=read)
+        d_match = current.T @ d_queries * width**-0.5
+        d_current = np.matmul(d_queries, weights.key @ weights.query.T * width**-0.5, out=current)
         d_current += d_attended
         d_read[:, self.shape.overlap :] += d_current.reshape(queries.shape)
-        d_match = current.T @ d_queries * width**-0.5
 
         # Neighbouring numbers are added as one complex number, which halves the scattered additions.
         pairs = self._embedding_pairs.take(windows.inputs, axis=0).ravel().view(np.intp)
         np.add.at(into.embedding.ravel().view(np.complex64), pairs, d_read.ravel().view(np.complex64))
-        into.position[:], into.value[:] = d_read.sum(axis=0), mixed.T @ d_attended
+        into.position[:] = d_read.sum(axis=0)
         into.query[:], into.key[:] = d_match @ weights.key, d_match.T @ weights.query
-        np.add.at(into.distance, self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        return gradient
 
     def _forward(self, inputs: np.ndarray, weights: Weights) -> _Activations:
         """The key and value projections are applied to the queries and the mixtures, of which there are fewer."""
         width = self.shape.width
         read = weights.embedding.take(inputs, axis=0)
         read += weights.position
-        current = read[:, self.shape.overlap :].reshape(-1, width)
-        queries = (current @ (weights.query @ weights.key.T * width**-0.5)).reshape(len(inputs), -1, width)
         read_across = read.transpose(0, 2, 1).copy()
+        current = read[:, self.shape.overlap :].copy().reshape(-1, width)
+        queries = (current @ (weights.query @ weights.key.T * width**-0.5)).reshape(len(inputs), -1, width)
         attention = (queries * _BITS) @ read_across
-        _powers_of_two(attention, [attention], self._visible)
+        _powers_of_two(attention, lambda: _spread(_row_maxima(attention + self._veil), attention.shape))
         attention *= np.exp(weights.distance).take(self._distances) * self._visible
-        attention *= 1 / _row_sums(attention)
+        attention *= _spread(1 / _row_sums(attention), attention.shape)
         mixed = (attention @ read).reshape(-1, width)
         attended = mixed @ weights.value
         attended += current
@@ -243,82 +266,148 @@ class AttentionModel:
         hidden[:, -1] = 1
         return _Activations(read, read_across, current, queries, attention, mixed, attended, active, hidden)
 
-    def _by_class(self, windows: Windows) -> tuple[np.ndarray, np.ndarray, tuple["_Softmax", "_Softmax"]]:
-        """The counted positions in the order of their targets' classes, those targets, and the two steps to them."""
-        counted, class_offsets = np.flatnonzero(windows.counted), self.vocabulary.class_offsets
+    def _by_class(self, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The counted positions in the order of their targets' classes, those targets, and where each class starts."""
+        counted = np.flatnonzero(windows.counted)
         targets = windows.targets.take(counted).astype(np.intp)
         classes = self.vocabulary.class_of.take(targets)
-        by_class, sizes = np.argsort(classes, kind="stable"), np.bincount(classes, minlength=len(class_offsets) - 1)
-        targets = targets.take(by_class)
-        of_class = _Softmax(np.array([len(targets)]), np.array([0, len(sizes)]), owners(sizes))
-        return counted.take(by_class), targets, (of_class, _Softmax(sizes, class_offsets, targets))
+        by_class = classes.argsort(kind="stable")
+        offsets = classes.searchsorted(np.arange(len(self.vocabulary.class_offsets)), sorter=by_class)
+        return counted.take(by_class), targets.take(by_class), offsets
 
     def _prediction_gradient(self, windows: Windows, hidden: np.ndarray, weights: Weights, into: Weights) -> np.ndarray:
         """Fill in the gradients of both steps of the prediction, and return that of ``hidden``."""
-        order, _, (of_class, of_row) = self._by_class(windows)
-        ordered = hidden.take(order, axis=0)
-        # The last row stays zero, for the positions that are not counted.
-        d_ordered, place = np.zeros((len(order) + 1, hidden.shape[1]), np.float32), np.full(len(hidden), len(order))
-        d_ordered[:-1] = of_class.gradient(ordered, weights.to_class, into.to_class)
-        d_ordered[:-1] += of_row.gradient(ordered, weights.to_row, into.to_row)
-        d_ordered[:, -1], place[order] = 0, np.arange(len(order))
+        order, targets, offsets = self._by_class(windows)
+        ordered, sizes = hidden.take(order, axis=0), offsets[1:] - offsets[:-1]
+        of_class = _Softmax(np.array([len(targets)]), np.array([0, len(sizes)]), owners(sizes))
+        of_row = _Softmax(sizes, self.vocabulary.class_offsets, targets)
+        # The last row is zero, for the positions that are not counted.
+        d_ordered, place = np.empty((len(order) + 1, hidden.shape[1]), np.float32), np.full(len(hidden), len(order))
+        d_class = of_class.gradient(ordered, weights.to_class, into.to_class)
+        np.add(d_class, of_row.gradient(ordered, weights.to_row, into.to_row), out=d_ordered[:-1])
+        d_ordered[-1], d_ordered[:, -1], place[order] = 0, 0, np.arange(len(order))
         return d_ordered.take(place, axis=0)
 
 
+class _Predictor:
+    """Both steps of a prediction in one table, for scoring. A position is a column, so sums run along long rows."""
+
+    def __init__(self, weights: Weights, vocabulary: Vocabulary) -> None:
+        self._first_rows, self._shares = vocabulary.class_offsets[:-1], 1 / vocabulary.ids_per_row
+        own_rows = np.split(weights.to_row, self._first_rows[1:])
+        self._outputs = [np.vstack([weights.to_class, rows]) * _BITS for rows in own_rows]
+
+    def log10(self, hidden: np.ndarray, number: int, targets: np.ndarray) -> np.ndarray:
+        """The log10 probability of each position's target. All targets are rows of the class with that ``number``."""
+        odds, classes = self._outputs[number] @ hidden.T, len(self._first_rows)
+        of_class, of_row = steps = odds[:classes], odds[classes:]
+        for table in steps:
+            _powers_of_two(table, partial(table.max, axis=0))
+        chosen = (targets - self._first_rows[number]) * len(targets) + np.arange(len(targets))
+        probabilities = self._shares.take(targets)
+        for own, table in zip((of_class[number], of_row.take(chosen)), steps):
+            probabilities *= own / (np.ones(len(table), table.dtype) @ table)
+        return np.log10(probabilities)
+
+
 class _Softmax:
-    """One step of a prediction. Positions come in groups of the given ``sizes``, and each group picks its
+    """One step of a prediction in training. Positions come in groups of the given ``sizes``, and each group picks its
     ``targets`` among its own range of output rows. The tables of all groups lie in one flat array."""
 
     def __init__(self, sizes: np.ndarray, row_offsets: np.ndarray, targets: np.ndarray) -> None:
-        cells = offsets_of(np.repeat(np.diff(row_offsets), sizes))
-        self._chosen = cells[:-1] + targets - np.repeat(row_offsets[:-1], sizes)
-        self._odds = np.empty(cells[-1], np.float32)
+        widths, ends = row_offsets[1:] - row_offsets[:-1], sizes.cumsum()
+        end_cells = (sizes * widths).cumsum()
+        self._widths = widths.repeat(sizes)
+        self._starts = np.arange(len(targets)) * self._widths + (end_cells - ends * widths).repeat(sizes)
+        self._chosen = self._starts + targets - row_offsets[:-1].repeat(sizes)
+        self._odds = np.empty(end_cells[-1], np.float32)
+        spans = zip(pairwise([0, *ends.tolist()]), pairwise(row_offsets.tolist()), pairwise([0, *end_cells.tolist()]))
         self._groups = [
-            (slice(first, end), slice(*rows), self._odds[cells[first] : cells[end]].reshape(end - first, -1))
-            for (first, end), rows in zip(pairwise(offsets_of(sizes).tolist()), pairwise(row_offsets.tolist()))
+            (slice(first, end), slice(*rows), self._odds[first_cell:end_cell].reshape(end - first, -1))
+            for (first, end), rows, (first_cell, end_cell) in spans
             if end > first
         ]
 
-    def probabilities(self, hidden: np.ndarray, output: np.ndarray) -> np.ndarray:
-        sums = self._fill(hidden, output)
-        return self._odds.take(self._chosen) / sums
-
     def gradient(self, hidden: np.ndarray, output: np.ndarray, d_output: np.ndarray) -> np.ndarray:
         """Fill in the gradient of ``output`` for the mean loss, and return that of ``hidden``."""
         sums = self._fill(hidden, output)
         np.subtract.at(self._odds, self._chosen, sums)
-        scale = np.repeat(1 / (len(sums) * sums), hidden.shape[1]).reshape(hidden.shape)
-        scaled, d_hidden = hidden * scale, np.empty_like(hidden)
+        scale = _spread(1 / (len(sums) * sums), hidden.shape)
+        d_hidden = hidden * scale
         for own, rows, table in self._groups:
-            np.dot(table.T, scaled[own], out=d_output[rows])
-            np.dot(table, output[rows], out=d_hidden[own])
+            scaled = d_hidden[own]
+            table.T.dot(scaled, d_output[rows])
+            _multiply(table, output[rows], out=scaled)
         return np.multiply(d_hidden, scale, out=d_hidden)
 
     def _fill(self, hidden: np.ndarray, output: np.ndarray) -> np.ndarray:
         """Compute the odds of all choices, and return their sum for each position."""
-        in_bits, ones, sums = output * _BITS, np.ones(len(output), np.float32), np.empty(len(hidden), np.float32)
+        in_bits, ones = output * _BITS, np.ones(len(output), np.float32)
         for own, rows, table in self._groups:
-            np.dot(hidden[own], in_bits[rows].T.copy(), out=table)
-        _powers_of_two(self._odds, (table for _, _, table in self._groups))
-        for own, rows, table in self._groups:
-            np.dot(table, ones[rows], out=sums[own])
-        return sums
-
-
-def _powers_of_two(bits: np.ndarray, tables: Iterable[np.ndarray], visible: np.ndarray | bool = True) -> None:
-    """The numerators of softmaxes, in place. Each row of the ``tables``, which are views of ``bits``, is one softmax.
-
-    Only the differences within a row matter, so nothing keeps its scores from drifting off together. If any is out
-    of range, all are measured from their row's highest ``visible`` one. Clipping alone would make them equal.
+            _multiply(hidden[own], in_bits[rows].T.copy(), out=table)
+        _powers_of_two(self._odds, lambda: np.maximum.reduceat(self._odds, self._starts).repeat(self._widths))
+        return np.concatenate([table.dot(ones[rows]) for _, rows, table in self._groups])
+
+
+def _adam_step(parameters: np.ndarray, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, pace: float) -> None:
+    """Move the parameters and both averages in place, and leave the gradient zero for the next step."""
+    # The offset keeps the averages of rows that go unused from decaying into slow subnormal numbers.
+    gradient += 1e-15
+    mean *= 0.9
+    mean += gradient
+    square *= 0.99
+    square += np.square(gradient, out=gradient)
+    change = np.sqrt(square, out=gradient)
+    change += 1e-4
+    np.divide(mean, change, out=change)
+    change *= pace
+    parameters -= change
+    gradient.fill(0)
+
+
+def _powers_of_two(bits: np.ndarray, highest: Callable[[], np.ndarray]) -> None:
+    """The numerators of many softmaxes, in place. For each score, ``highest`` gives the highest one of its softmax.
+
+    Only the differences within a softmax matter, so nothing keeps its scores from drifting off together. If any is out
+    of range, all are measured from their highest. Clipping alone would make them equal.
     """
-    if max(bits.max(), -bits.min()) > _MOST_BITS:
-        for table in tables:
-            table -= table.max(axis=-1, keepdims=True, where=visible, initial=-np.inf)
+    if bits.min() < -_MOST_BITS or bits.max() > _MOST_BITS:
+        bits -= highest()
         bits.clip(-_MOST_BITS, 0, out=bits)
     np.exp2(bits, out=bits)
 
 
+def _pieces(start: int, end: int) -> Iterator[slice]:
+    """A range in even pieces, each with fewer than twice ``_ROWS_PER_PRODUCT`` rows."""
+    count = (end - start) // _ROWS_PER_PRODUCT or min(end - start, 1)
+    return starmap(slice, pairwise([*(start + (end - start) * piece // count for piece in range(count)), end]))
+
+
+def _multiply(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> None:
+    """Put ``rows @ matrix`` into ``out``, in pieces if the rows are many."""
+    if len(rows) < _ROWS_PER_PRODUCT:
+        rows.dot(matrix, out)
+        return
+    for own in _pieces(0, len(rows)):
+        np.matmul(rows[own], matrix, out[own])
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis. As a matrix product they are several times faster than ``sum``."""
     size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)
+    return values.reshape(-1, size) @ np.ones(size, values.dtype)
+
+
+def _row_maxima(values: np.ndarray) -> np.ndarray:
+    """Maxima over a short last axis. Comparing neighbours in all rows at once is many times faster than ``max``."""
+    size, values = values.shape[-1], values.ravel()
+    while size % 2 == 0:
+        size, values = size // 2, np.maximum(values[::2], values[1::2])
+    return values if size == 1 else np.maximum.reduceat(values, np.arange(0, len(values), size))
+
+
+def _spread(per_row: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """Each row's number in all its places. As a matrix product this is faster than broadcasting along short rows."""
+    padded = np.zeros((len(per_row), 2), per_row.dtype)
+    padded[:, 0] = per_row
+    return (padded @ np.ones((2, shape[-1]), per_row.dtype)).reshape(shape)

@@ -104,6 +104,25 @@ def test_very_sharp_attention_is_that_of_the_textbook_pass():
     assert model.log10_probabilities(*flat([text])) == pytest.approx([token_by_token(model, text)], rel=1e-4)
 
 
+def test_training_is_plain_adam_and_spends_nothing_on_embeddings_that_are_never_read():
+    model, texts = small_model(), flat([[0, 2, 4, 0, 7], [4, 4], [2, 0, 0, 2]])
+    unread = model.vocabulary.row_of[[1, 3, 5]]
+    model.weights().embedding[unread] = 0
+    expected, mean, square = model.parameters.copy(), 0, 0
+    for step, windows in enumerate(model.windows(*texts, batch=2, shuffled=True), 1):
+        gradient = model.gradient(windows, expected)
+        mean, square = 0.9 * mean + gradient, 0.99 * square + gradient**2
+        expected -= 0.03 * step / 20 * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-4)
+    found = model.trained_on(*texts, rates=(0.03, 0.03), batch_windows=2)
+    assert found == pytest.approx(expected, abs=1e-6)
+    assert not model.weights(found).embedding[unread].any()
+
+
+def test_a_class_with_thousands_of_positions_is_scored_whole():
+    model, text = small_model(), [0] * 8 + [1, 7]
+    assert model.log10_probabilities(*flat([text] * 1000)) == pytest.approx(token_by_token(model, text), rel=1e-5)
+
+
 def test_a_small_corpus_is_learned_about_as_well_as_by_counting_its_words(spark, tokenizer):
     draw, words = random.Random(0), prose(0, 150).split()
     weights = [1 / rank for rank in range(1, 151)]
